@@ -3,29 +3,28 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether the text is exactly one well-formed JSON object.
+def parse_object(text: Column, schema: str) -> Column:
+    """The declared fields of a text that is exactly one well-formed JSON object; else null.
+
+    Spark's parsers stop after the first value and would accept anything behind it. The text is therefore put in an
+    envelope that ends with the text's own hash, which the parser reaches only after one complete value. A field of an
+    unexpected type counts as damage too, so damaged texts are read a second time, for their syntax alone.
 
-    Spark's parsers stop after the first value and would accept anything behind it. The text is therefore placed in
-    an envelope that ends with its own hash, which the parser only reaches if the text is one complete value.
+    The result is a generator of one row. Filters on it are thus not pushed down with a copy of the parser each.
     """
     seal = F.xxhash64(text)
     envelope = F.concat(F.lit('{"value":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    is_complete = F.from_json(envelope, "seal bigint", _STANDARD_JSON)["seal"].eqNullSafe(seal)
-    return is_complete & text.rlike(r"\A\s*\{")
-
-
-def parse_object(text: Column, schema: str) -> Column:
-    """The declared fields of a JSON object, or null if the text is not one."""
-    return F.when(is_json_object(text), F.from_json(text, schema, _STANDARD_JSON))
+    seal_by_syntax = F.from_json(envelope, "seal bigint", _STANDARD_JSON)["seal"]
 
+    def checked(parsed: Column) -> Column:
+        found_seal = F.when(parsed["damage"].isNull(), parsed["seal"]).otherwise(seal_by_syntax)
+        return F.when(found_seal == seal, parsed["value"])
 
-def evaluated_once(value: Column) -> Column:
-    """Select a costly value such that later filters use the result, instead of being pushed down with a copy of it."""
-    return F.explode(F.array(value))
+    parsed = F.from_json(envelope, f"value struct<{schema}>, seal bigint, damage string", _STANDARD_JSON)
+    return F.explode(F.transform(F.array(parsed), checked))
 
 
 def string_at(value: Column, path: str = "$") -> Column:

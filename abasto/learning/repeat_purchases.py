@@ -4,12 +4,13 @@ The model is fitted one period back: features as of an earlier day, and as the l
 and the cutoff. It is then applied to the same features as of the cutoff, so nothing later can influence a score.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from abasto.functions.times import day, instant, months_before
@@ -25,27 +26,37 @@ _STEPS_PER_UNIT = 4
 _SCORE_DECIMALS = 5
 
 
-def observations(sold: DataFrame, cutoff: date, until: date, months: int) -> DataFrame:
-    """One row per customer and product bought in the ``months`` before ``cutoff``: features and ``bought_again``."""
+def observations(sold: DataFrame, periods: Mapping[str, tuple[date, date]], months: int) -> DataFrame:
+    """For each named ``period``, a row per customer and product bought in the ``months`` before it starts.
+
+    The features look only at that earlier time, and ``bought_again`` at the period. All periods share one pass.
+    """
     issued = F.col("issued_at")
-    before = issued < instant(cutoff)
+
+    def seen_from(name: str, start: date, end: date) -> Column:
+        age = F.when(issued < instant(start), F.datediff(day(start), issued))
+        in_view = (issued >= months_before(start, months)) & (issued < instant(end))
+        return F.when(in_view, F.struct(F.lit(name).alias("period"), age.alias("age")))
+
     pairs = (
-        sold.where((issued >= months_before(cutoff, months)) & (issued < instant(until)))
-        .groupBy(*PURCHASE)
+        sold.select(*PURCHASE, F.inline(F.array(*(seen_from(name, *period) for name, period in periods.items()))))
+        .where("period IS NOT NULL")
+        .groupBy("period", *PURCHASE)
         .agg(
-            F.count_if(before).alias("n_lines"),
-            F.min(F.when(before, F.datediff(day(cutoff), issued))).alias("idle_days"),
-            F.bool_or(~before).alias("bought_again"),
+            F.count("age").alias("n_lines"),
+            F.min("age").alias("idle_days"),
+            F.bool_or(F.isnull("age")).alias("bought_again"),
         )
         .where("n_lines > 0")
     )
     pairs = materialize(pairs, "purchase-pairs")
-    customers = pairs.groupBy(*CUSTOMER).agg(
+    customer, product = [*CUSTOMER, "period"], [*PRODUCT, "period"]
+    customers = pairs.groupBy(*customer).agg(
         F.sum("n_lines").alias("customer_lines"), F.min("idle_days").alias("customer_idle_days")
     )
-    products = pairs.groupBy(*PRODUCT).agg(F.avg("n_lines").alias("product_lines_per_buyer"))
-    on_grid = {name: F.round(F.log1p(name) * _STEPS_PER_UNIT) / _STEPS_PER_UNIT for name in FEATURES}
-    return skew_join(skew_join(pairs, customers, CUSTOMER), products, PRODUCT).withColumns(on_grid)
+    products = pairs.groupBy(*product).agg(F.avg("n_lines").alias("product_lines_per_buyer"))
+    on_grid = {name: F.rint(F.log1p(name) * _STEPS_PER_UNIT) / _STEPS_PER_UNIT for name in FEATURES}
+    return skew_join(skew_join(pairs, customers, customer), products, product).withColumns(on_grid)
 
 
 def train(examples: DataFrame) -> PipelineModel:
@@ -61,7 +72,7 @@ def train(examples: DataFrame) -> PipelineModel:
     regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=25, tol=1e-4, family="binomial")
     stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"), regression]
     # Sorted cells are summed in the same order however the invoices were partitioned.
-    return Pipeline(stages=stages).fit(cells.unionByName(prior).repartition(1).sortWithinPartitions(cells.columns))
+    return Pipeline(stages=stages).fit(materialize(cells.unionByName(prior).orderBy(cells.columns), "training-cells"))
 
 
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:

@@ -28,19 +28,19 @@ def merged_choices(carts: DataFrame, accepted: DataFrame) -> DataFrame:
 
     The last word on a product stands, unless it was a removal or the whole cart was cleared after it.
     """
-    stored = carts.select("cart_id", F.inline("choices"))
+    stored = carts.select("cart_id", F.inline("choices"), F.lit(True).alias("is_set"))
     edits = accepted.where("sku IS NOT NULL").selectExpr(
-        "cart_id", "sku", f"IF(tool = '{CHOOSE}', promo_id, NULL) AS promo_id", "call_id AS set_by"
+        "cart_id", "sku", "promo_id", f"tool = '{CHOOSE}' AS is_set", "call_id AS set_by"
     )
     cleared = accepted.where("sku IS NULL").groupBy("cart_id").agg(F.max("call_id").alias("cleared_by"))
     latest = (
         stored.unionByName(edits, allowMissingColumns=True)
         .groupBy("cart_id", "sku")
-        .agg(F.expr("max(struct(set_by, promo_id)) AS last"))
+        .agg(F.expr("max(struct(set_by, is_set, promo_id)) AS last"))
     )
     return (
         skew_join(latest, cleared, ["cart_id"], "left")
-        .where("last.promo_id IS NOT NULL AND (cleared_by IS NULL OR last.set_by > cleared_by)")
+        .where("last.is_set AND (cleared_by IS NULL OR last.set_by > cleared_by)")
         .select("cart_id", "sku", "last.promo_id", "last.set_by")
     )
 

@@ -5,69 +5,69 @@ three. For misspelt searches they are also filed under their sound code with one
 codes share exactly when they agree in three positions or more. Only entries that some search asks for are kept.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abasto.functions.text import SOUND_CODE_LENGTH, search_tokens, sound_code, sound_score
+from abasto.operators.catalog.contexts import CONTEXT
 from abasto.operators.catalog.shelves import OFFERED
-from abasto.operators.joins import skew_join
+from abasto.operators.joins import is_small, on_all_cores, unfolded_join
 from abasto.sources.schemas import STORE
+from abasto.sources.scratch import materialize
 
 GRAM_LENGTH = 3
 # How much of a product's text its sound code is taken from.
 SOUND_SPAN = 60
 
 
-def _grams(text: str) -> Column:
-    """The distinct runs of up to three characters, and the empty run under which an empty search finds everything."""
-    runs = [F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))")) for n in range(1, GRAM_LENGTH + 1)]
-    return F.array_distinct(F.concat(F.array(F.lit("")), *runs))
-
-
-def _sound_keys(code: str) -> Column:
-    """Longer than any gram, so the two kinds of entry never meet."""
-    blanked = [F.overlay(code, F.lit("?"), i) for i in range(1, SOUND_CODE_LENGTH + 1)]
-    return F.when(F.col(code).isNull(), F.array()).otherwise(F.array(*blanked))
-
-
 def candidates(searches: DataFrame, shelves: DataFrame, by_token: bool = True, by_sound: bool = True) -> DataFrame:
     """One row per search and product on offer to it that contains one of its words or sounds like it.
 
     ``searches`` has a ``search_id``, a context and a lower-case ``query``. ``hits`` counts the words found, repeats
     included; a query without words is looked for whole. ``score`` is the agreement of the sound codes, 0 to 4.
     """
-    searches = searches.withColumns({"tokens": search_tokens("query"), "query_sound": sound_code("query")})
-    shelves = shelves.withColumn("sound", sound_code(F.left("search_text", F.lit(SOUND_SPAN))))
-    probes, entries = [], []
-    if by_token:
-        terms = F.expr("IF(size(tokens) = 0, array(query), tokens)")
-        probes.append(F.transform(terms, lambda term: _probe(F.left(term, F.lit(GRAM_LENGTH)), term)))
-        entries.append(_grams("search_text"))
-    if by_sound:
-        probes.append(F.transform(_sound_keys("query_sound"), lambda key: _probe(key, F.lit(None).cast("string"))))
-        entries.append(_sound_keys("sound"))
-
-    lookups = searches.select(
-        *("search_id", *STORE, "list_id", "profile_id", "query_sound"),
-        F.size("tokens").alias("n_tokens"),
-        F.inline(F.concat(*probes)),
-    )
-    index = shelves.select(
-        *(*STORE, "sku", "name", "stock", "lists", "profiles", "search_text", "sound"),
-        F.explode(F.concat(*entries)).alias("entry"),
-    ).join(lookups.select("entry").distinct(), "entry", "left_semi")
+    lookups = _lookups(searches, by_token, by_sound)
+    index = _index(shelves, by_token, by_sound)
+    asked_for = materialize(lookups.select("entry").distinct(), "search-entries")
+    if is_small(asked_for):
+        index = index.join(F.broadcast(asked_for), "entry", "left_semi")
+    # A word counts where it first occurs, and equal sound codes meet under their first entry only.
+    is_match = "IF(term IS NULL, place = 1 OR sound != query_sound, instr(search_text, term) = place)"
+    score = sound_score(F.col("sound"), F.col("query_sound")).alias("score")
     return (
-        skew_join(index, lookups, ["entry", *STORE])
-        .where(f"(term IS NULL OR contains(search_text, term)) AND {OFFERED}")
-        .groupBy("search_id", "sku", "name", "stock", "n_tokens", "sound", "query_sound")
+        unfolded_join(index, lookups, ["entry", *STORE])
+        .where(f"{is_match} AND {OFFERED}")
+        .groupBy("search_id", "sku", "name", "stock", "n_tokens", score)
         .agg(F.count("term").cast("int").alias("hits"))
-        .select(
-            *("search_id", "sku", "name", "stock", "n_tokens", "hits"),
-            F.expr("hits > 0 AND hits = n_tokens AS is_exact"),
-            sound_score(F.col("sound"), F.col("query_sound")).alias("score"),
-        )
+        .withColumn("is_exact", F.expr("hits > 0 AND hits = n_tokens"))
     )
 
 
-def _probe(entry: Column, term: Column) -> Column:
-    return F.struct(entry.alias("entry"), term.alias("term"))
+def _lookups(searches: DataFrame, by_token: bool, by_sound: bool) -> DataFrame:
+    """One row per ``entry`` that a search looks under, with the ``term`` to find there; null for a sound."""
+    words = f"transform(IF(size(tokens) = 0, array(query), tokens), term -> struct(left(term, {GRAM_LENGTH}) AS entry, term))"
+    sounds = f"""transform(sequence(1, {SOUND_CODE_LENGTH}),
+                           place -> struct(overlay(query_sound, '?', place) AS entry, string(NULL) AS term))"""
+    probes = ", ".join([words] * by_token + [sounds] * by_sound)
+    return searches.withColumns({"tokens": search_tokens("query"), "query_sound": sound_code("query")}).selectExpr(
+        "search_id", *CONTEXT, "query_sound", "size(tokens) AS n_tokens", f"inline(concat({probes}))"
+    )
+
+
+def _index(shelves: DataFrame, by_token: bool, by_sound: bool) -> DataFrame:
+    """One row per shelf row and ``entry``, with the ``place`` where it starts or is blanked out.
+
+    The empty entry is where an empty search finds everything. Sound entries are longer than all others.
+    """
+    lengths = [*range(GRAM_LENGTH + 1)] * by_token + [SOUND_CODE_LENGTH] * by_sound
+    places = f"""CASE span WHEN 0 THEN 1 WHEN {SOUND_CODE_LENGTH} THEN span
+                           ELSE greatest(length(search_text) - span + 1, 1) END"""
+    entry = f"IF(span = {SOUND_CODE_LENGTH}, overlay(sound, '?', place), substring(search_text, place, span)) AS entry"
+    sound = sound_code(F.left("search_text", F.lit(SOUND_SPAN))).alias("sound")
+    return (
+        on_all_cores(shelves.select(*STORE, "sku", "name", "stock", "lists", "profiles", "search_text"))
+        .select("*", sound)
+        .withColumn("span", F.explode(F.lit(lengths)))
+        .selectExpr("*", f"explode(sequence(1, {places})) AS place")
+        .selectExpr("*", entry)
+    )

@@ -44,12 +44,12 @@ def with_text(messages: DataFrame) -> DataFrame:
 
 
 def classified(messages: DataFrame, customers: DataFrame, phrases: Phrases = FIXED_PHRASES) -> DataFrame:
-    """Add ``customer_id``, ``intent``, ``search_query`` and ``page`` to each message, judging its ``text`` alone."""
+    """Add ``customer_id``, ``intent``, ``search_query`` and ``page``, judging the ``words`` of each ``text`` alone."""
     words = plain_words("text")
     if phrases.fillers:
         filler = "|".join(map(_ignoring_accents, phrases.fillers))
         words = F.regexp_replace(words, rf"\A(?:(?:{filler}) ){{1,3}}|(?: (?:{filler})){{1,3}}\z", "")
-    folded = fold_accents("_words")
+    folded = fold_accents("words")
     intent = (
         F.when(F.isnull("customer_id"), "unidentified")
         .when(folded.isin(*phrases.categories), "categories")
@@ -60,15 +60,15 @@ def classified(messages: DataFrame, customers: DataFrame, phrases: Phrases = FIX
     )
     return (
         identified(messages, "sender", customers)
-        .withColumn("_words", words)
-        .withColumn("_product", _product(F.col("_words"), phrases))
+        .withColumn("words", words)
+        .withColumn("_product", _product(F.col("words"), phrases))
         .withColumn("intent", intent)
         .selectExpr(
             "*",
             "IF(intent = 'search', _product, NULL) AS search_query",
             "IF(intent IN ('search', 'promotions'), 1, NULL) AS page",
         )
-        .drop("_words", "_product")
+        .drop("_product")
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from abasto.functions.json_text import evaluated_once, parse_object, string_at, string_list
+from abasto.functions.json_text import parse_object, string_at, string_list
 
 # What the speech model writes instead of a transcript.
 NO_SPEECH_MARKERS = ("[AUDIO_INAUDIBLE]", "[SIN_VOZ]")
@@ -31,7 +31,7 @@ def with_transcript(events: DataFrame) -> DataFrame:
     """Add ``transcript``: the words of the event's voice note, or null if there is none or it was inaudible."""
     text = F.btrim(_answer_text(F.col("_response")), F.lit(_SPACES_AND_BREAKS))
     return (
-        events.withColumn("_response", evaluated_once(parse_object(F.col("audio_response"), _RESPONSE_SCHEMA)))
+        events.withColumn("_response", parse_object(F.col("audio_response"), _RESPONSE_SCHEMA))
         .withColumn("transcript", F.when(~text.isin("", *NO_SPEECH_MARKERS), text))
         .drop("_response")
     )
@@ -56,9 +56,9 @@ def with_image_result(events: DataFrame) -> DataFrame:
         query.when(kind != UNKNOWN_PRODUCT, kind).otherwise("").alias("search_query"),
     )
     return (
-        events.withColumn("_response", evaluated_once(parse_object(F.col("image_response"), _RESPONSE_SCHEMA)))
+        events.withColumn("_response", parse_object(F.col("image_response"), _RESPONSE_SCHEMA))
         .withColumn("_text", unfenced)
-        .withColumn("_answer", evaluated_once(answer))
+        .withColumn("_answer", answer)
         .withColumn("photo", F.when(F.isnotnull("_answer"), photo))
         .drop("_response", "_text", "_answer")
     )

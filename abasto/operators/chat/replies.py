@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abasto.functions.money import price_text
-from abasto.functions.text import in_order
+from abasto.functions.text import fold_accents, in_order, plain_words, search_tokens
 from abasto.operators.catalog.contexts import at_route_store
 from abasto.operators.catalog.search import ProductSearch, page_summaries, promotion_pages
-from abasto.operators.catalog.shelves import category_menus
+from abasto.operators.catalog.shelves import category_menus, listable_products
+from abasto.operators.changes import with_match
 from abasto.operators.chat.intents import FIXED_PHRASES, Phrases, classified, continued, with_text
 from abasto.operators.chat.model_output import with_image_result
 from abasto.operators.chat.rendering import product_list
@@ -23,7 +24,7 @@ from abasto.sources.tables import Tables
 EVERYDAY_PHRASES = Phrases(
     categories=(*FIXED_PHRASES.categories, "catalogo", "categorias", "muestrame las secciones", "que lineas manejan"),
     promotions=(*FIXED_PHRASES.promotions, "algo rebajado hoy", "hay ofertas", "hay promociones", "promos"),
-    search=(*FIXED_PHRASES.search, "ando viendo si hay X", "precio de X", "tendras X", "tienen X", "tienes X"),
+    search=(*FIXED_PHRASES.search, "ando viendo si hay X", "precio de X", "tendra X por ahi", "tendra X", "tienes X"),
     more=(*FIXED_PHRASES.more, "otros", "sigue la lista", "ver mas", "y que otros"),
     fillers=("buenas", "disculpa", "gracias", "hola", "oye", "por favor", "porfa"),
 )
@@ -72,7 +73,7 @@ def agent_replies(messages: DataFrame, tables: Tables, book: PromotionBook, defa
     The session's memory is its last list: "more" turns the page of the latest search or list of promotions. Every
     product and price in a reply comes from the customer's own catalog.
     """
-    turns = _turns(messages, tables["customer_master"])
+    turns = _turns(messages, tables)
     searches = _search_pages(turns.where("action = 'search'"), tables, default_list)
     offers = turns.where("action = 'promotions'").selectExpr("event_id", *CUSTOMER, "page", "string(NULL) AS store")
     offers = at_route_store(offers, tables["customer_master"])
@@ -89,15 +90,18 @@ def agent_replies(messages: DataFrame, tables: Tables, book: PromotionBook, defa
     )
 
 
-def _turns(messages: DataFrame, customers: DataFrame) -> DataFrame:
+def _turns(messages: DataFrame, tables: Tables) -> DataFrame:
     """Every message with its ``intent`` and the ``action``, ``search_query`` and ``page`` that answer it."""
-    heard = classified(with_image_result(with_text(messages)), customers, EVERYDAY_PHRASES)
-    is_silent, is_photo = "intent = 'other' AND text IS NULL", "photo.search_query != ''"
-    turns = heard.selectExpr(
+    heard = classified(with_image_result(with_text(messages)), tables["customer_master"], EVERYDAY_PHRASES)
+    heard = with_match(heard.withColumn("lead", _lead("words")), _catalog_leads(tables), ["lead", "tenant"], "names_goods")
+    # A photo is a search too, and so is a message that simply starts with a product, category or brand.
+    implied = "IF(text IS NULL, nullif(photo.search_query, ''), IF(names_goods, words, NULL))"
+    turns = heard.withColumn("implied", F.expr(f"IF(intent = 'other', {implied}, NULL)")).selectExpr(
         *("event_id", "tenant", "sender", "customer_id"),
-        f"IF({is_silent}, IF({is_photo}, 'search', 'unreadable'), intent) AS intent",
-        f"IF({is_silent} AND {is_photo}, photo.search_query, search_query) AS search_query",
-        f"IF({is_silent} AND {is_photo}, 1, page) AS page",
+        """CASE WHEN implied IS NOT NULL THEN 'search'
+                WHEN intent = 'other' AND text IS NULL THEN 'unreadable' ELSE intent END AS intent""",
+        "coalesce(implied, search_query) AS search_query",
+        "IF(implied IS NULL, page, 1) AS page",
     )
     turns = materialize(turns, "chat-turns")
     follow_ups = continued(turns, ("search", "promotions")).withColumns(
@@ -111,6 +115,16 @@ def _turns(messages: DataFrame, customers: DataFrame) -> DataFrame:
     return materialize(direct.unionByName(follow_ups.drop("continues")), "chat-actions")
 
 
+def _lead(words: Column | str) -> Column:
+    return F.get(search_tokens(fold_accents(F.substring_index(words, " ", 1))), 0)
+
+
+def _catalog_leads(tables: Tables) -> DataFrame:
+    """The words that a tenant's product, category and brand names start with."""
+    names = listable_products(tables).selectExpr("tenant", "explode(array(name, category, brand)) AS label")
+    return names.select("tenant", _lead(plain_words("label")).alias("lead")).distinct()
+
+
 def _search_pages(turns: DataFrame, tables: Tables, default_list: str) -> DataFrame:
     requests = turns.selectExpr(
         *("event_id", "tenant", "nullif(customer_id, '') AS customer_id", "search_query", "page"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abasto.operators.joins import skew_join
+from abasto.operators.ordering import aggregated
 
 
 def identified(rows: DataFrame, identifier: str, customers: DataFrame) -> DataFrame:
@@ -12,12 +13,9 @@ def identified(rows: DataFrame, identifier: str, customers: DataFrame) -> DataFr
     A code beats a phone, and of several customers who share a phone the lowest code wins. Unfolding the four
     identifiers turns what would be an OR join into an equi-join, with one candidate per identifier.
     """
-    directory = (
-        customers.selectExpr(
-            "tenant", "customer_id", f"posexplode(array(customer_id, phone1, phone2, phone3)) AS (place, {identifier})"
-        )
-        .where(F.col(identifier) != "")
-        .groupBy(identifier, "tenant")
-        .agg(F.expr("min(struct(place > 0, customer_id)).customer_id AS customer_id"))
-    )
-    return skew_join(rows, directory, [identifier, "tenant"], "left")
+    keys = [identifier, "tenant"]
+    listings = customers.selectExpr(
+        "tenant", "customer_id", f"posexplode(array(customer_id, phone1, phone2, phone3)) AS (place, {identifier})"
+    ).where(F.col(identifier) != "")
+    directory = aggregated(listings, keys, F.expr("min(struct(place > 0, customer_id)).customer_id AS customer_id"))
+    return skew_join(rows, directory, keys, "left")

@@ -13,7 +13,7 @@ from abasto.functions.money import MONEY_SUM
 from abasto.functions.times import months_before
 from abasto.operators.catalog.products import described
 from abasto.operators.joins import skew_join
-from abasto.operators.ordering import first_per
+from abasto.operators.ordering import aggregated, first_per
 from abasto.sources.schemas import CUSTOMER, INVOICE, PRODUCT
 
 PURCHASE = ["customer_id", "sku", "tenant"]
@@ -31,7 +31,7 @@ def recent_invoices(invoices: DataFrame, as_of: date, months: int) -> DataFrame:
 def sold_lines(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines that name a product, with the ``customer_id`` and ``issued_at`` of their invoice."""
     headers = invoices.where("customer_id IS NOT NULL").select(*INVOICE, "customer_id", "issued_at")
-    return lines.where("sku IS NOT NULL").select(*INVOICE, "sku", "qty").join(headers, INVOICE)
+    return skew_join(lines.where("sku IS NOT NULL").select(*INVOICE, "sku", "qty"), headers, INVOICE)
 
 
 def purchase_history(sold: DataFrame) -> DataFrame:
@@ -73,16 +73,13 @@ def favourite_products(invoices: DataFrame, lines: DataFrame, products: DataFram
         .groupBy(*number, "customer_id")
         .agg(F.count("*").cast("int").alias("n_invoices"), F.max("issued_at").alias("issued_at"))
     )
-    bought = (
-        lines.where(f"{_VALID} AND sku IS NOT NULL")
-        .join(headers, number)
-        .groupBy(*PURCHASE)
-        .agg(
-            F.expr("sum(qty * n_invoices)").cast(MONEY_SUM).alias("qty"),
-            F.max("issued_at").alias("last_purchase"),
-            F.max("price").alias("price"),
-            F.max("description").alias("description"),
-        )
+    bought = aggregated(
+        skew_join(lines.where(f"{_VALID} AND sku IS NOT NULL"), headers, number),
+        PURCHASE,
+        F.expr("sum(qty * n_invoices)").cast(MONEY_SUM).alias("qty"),
+        F.max("issued_at").alias("last_purchase"),
+        F.max("price").alias("price"),
+        F.max("description").alias("description"),
     )
     names = described(products, companies).select(*PRODUCT, "name", "category")
     return skew_join(first_per(bought, CUSTOMER, most_bought_first()), names, PRODUCT, "left").selectExpr(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
 
 
 def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,11 +20,29 @@ def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str =
     return rows.select("*", key_hash).join(table.select("*", key_hash), ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def unfolded_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A :func:`skew_join` of sides whose lists were unfolded into rows, which is never broadcast.
+
+    Spark estimates such a side at its size before unfolding, and would broadcast many times what it reckons with.
+    """
+    return skew_join(rows.hint("merge"), table, keys)
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a table is safe to broadcast, going by the size of the files behind it."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= BROADCAST_LIMIT_BYTES
+
+
 def join_settings(
     rows: DataFrame, settings: DataFrame, keys: Sequence[str] = ("tenant",), how: str = "left"
 ) -> DataFrame:
-    """Attach per-tenant settings: broadcast if their files are small, else by a shuffle that splits large tenants."""
-    size = int(settings._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if size <= BROADCAST_LIMIT_BYTES:
+    """Attach per-tenant settings: by broadcast if they are small, else by a shuffle that splits large tenants."""
+    if is_small(settings):
         return rows.join(F.broadcast(settings), list(keys), how)
     return skew_join(rows, settings, keys, how)
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out rows that come from fewer files than there are cores, ahead of a step that is costly per row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows

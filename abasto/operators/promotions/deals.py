@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from abasto.functions.money import money, percent_of
 from abasto.operators.joins import skew_join
+from abasto.operators.ordering import aggregated
 from abasto.operators.promotions.eligibility import PromotionBook
 from abasto.sources.schemas import CUSTOMER, LINE
 from abasto.sources.tables import named_customer
@@ -98,7 +99,9 @@ def best_deals(offers: DataFrame, *carried: str) -> DataFrame:
     """
     discount = "struct(-pct AS rank, promo_id, pct, note)"
     bonus = "struct(-bonus_qty AS rank, bonus_sku, promo_id, bonus_qty)"
-    return offers.groupBy(*LINE, *carried).agg(
+    return aggregated(
+        offers,
+        [*LINE, *carried],
         F.expr(f"min(IF(pct IS NULL, NULL, {discount})) AS discount"),
         F.expr(f"min(IF(bonus_qty IS NULL, NULL, {bonus})) AS bonus"),
     )

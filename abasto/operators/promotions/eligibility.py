@@ -15,9 +15,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from abasto.operators.joins import skew_join
-from abasto.operators.promotions.hierarchy import ancestor_paths
 from abasto.functions.times import day
+from abasto.operators.joins import skew_join, unfolded_join
+from abasto.operators.promotions.hierarchy import ancestor_paths
 from abasto.sources.schemas import CUSTOMER
 from abasto.sources.scratch import materialize
 from abasto.sources.tables import Tables
@@ -28,17 +28,17 @@ SEGMENT = 13
 
 # One entry per way in which a promotion can apply: the handles to match and the segments then required.
 _PRICING_RULES = f"""
-    inline(CASE
+    CASE
         WHEN customer_id IS NULL THEN transform(assignments, a -> struct(
             array_distinct(a.targets.node_id) AS handles,
             filter(a.targets, t -> t.kind = {SEGMENT} AND t.node_id IS NOT NULL).node_id AS segments))
         WHEN size(assignments) > 0 THEN array(struct(array(customer_id) AS handles, array() AS segments))
-    END)
+    END AS rules
 """
 _DISPLAY_RULES = """
-    inline(array(struct(
+    array(struct(
         IF(customer_id IS NULL, array_distinct(flatten(assignments.targets).node_id), array(customer_id)) AS handles,
-        CAST(array() AS array<string>) AS segments)))
+        CAST(array() AS array<string>) AS segments)) AS rules
 """
 
 
@@ -89,18 +89,17 @@ class PromotionBook:
         return self._reach(located, "concat(geo_path, segment_path)", _DISPLAY_RULES, details, by_sku)
 
     def _reach(self, located: DataFrame, nodes: str, rules: str, details: tuple, by_sku: bool) -> DataFrame:
-        filed = self.promotions.withColumn("sku", F.explode(F.array_distinct("skus"))) if by_sku else self.promotions
-        keys = ["handle", "is_named", "tenant", *(["sku"] if by_sku else [])]
-        filed = (
-            filed.selectExpr("*", "customer_id IS NOT NULL AS is_named", "territory AS only_in", rules)
-            .withColumn("handle", F.explode("handles"))
-            .select(*keys, "only_in", "segments", "promo_id", *details)
-        )
+        scope = ("customer_id IS NOT NULL AS is_named", "territory AS only_in", "array_distinct(skus) AS covers", rules)
+        filed = self.promotions.select("promo_id", "tenant", *map(F.expr, scope), *details)
+        filed = filed.selectExpr("*", "inline(rules)").selectExpr("*", "explode(handles) AS handle")
+        keys = ["handle", "is_named", "tenant"]
+        if by_sku:
+            filed, keys = filed.selectExpr("*", "explode(covers) AS sku"), [*keys, "sku"]
         handles = located.selectExpr(
             "*", f"posexplode(concat(array(customer_id), {nodes})) AS (place, handle)"
         ).withColumn("is_named", F.expr("place = 0"))
         return (
-            skew_join(handles, filed, keys)
+            unfolded_join(handles, filed.drop("covers", "rules", "handles"), keys)
             .where("only_in IS NULL OR only_in = territory")
             .where("size(segments) = 0 OR arrays_overlap(segments, segment_path)")
             .drop("handle", "is_named", "place", "only_in", "segments", "territory", "geo_path", "segment_path")

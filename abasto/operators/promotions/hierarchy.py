@@ -1,9 +1,6 @@
-"""Walking the geography and segment trees, which are stored as parent pointers and may be broken.
+"""Walking the geography and segment trees, which are stored as parent pointers and may be broken."""
 
-Both walks double the distance covered with each self-join, so a depth of ``d`` takes about ``log2(d)`` joins.
-"""
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from abasto.settings import MAX_HIERARCHY_DEPTH
@@ -13,14 +10,16 @@ from abasto.sources.scratch import materialize
 def ancestor_paths(nodes: DataFrame, max_depth: int = MAX_HIERARCHY_DEPTH) -> DataFrame:
     """For every active node, ``path``: itself and up to ``max_depth`` distinct ancestors, nearest first.
 
-    The path stops before a parent that is missing or inactive.
+    The path stops before a parent that is missing or inactive. Every step joins the same table of active nodes, which
+    Spark shuffles or broadcasts only once.
     """
-    walks = nodes.where("status = 1").selectExpr("node_id", "tenant", "array(node_id) AS path", "parent_id AS next")
-    for _ in range(max_depth.bit_length()):
-        walks = _with_continuation(walks).selectExpr(
-            "walk.node_id", "walk.tenant", "concat(walk.path, coalesce(rest.path, array())) AS path", "rest.next"
+    active = nodes.where("status = 1").select("node_id", "tenant", "parent_id")
+    walks = active.selectExpr("node_id AS start", "tenant AS owner", "array(node_id) AS path", "parent_id AS next")
+    for _ in range(max_depth):
+        walks = walks.join(active, _leads_to("start", "owner", "next"), "left").selectExpr(
+            "start", "owner", "array_append(path, node_id) AS path", "parent_id AS next"
         )
-    return walks.select("node_id", "tenant", F.array_distinct(F.slice("path", 1, max_depth + 1)).alias("path"))
+    return walks.selectExpr("start AS node_id", "owner AS tenant", "array_except(path, array(NULL)) AS path")
 
 
 def ancestors(nodes: DataFrame, max_depth: int = MAX_HIERARCHY_DEPTH) -> DataFrame:
@@ -32,6 +31,7 @@ def ancestors(nodes: DataFrame, max_depth: int = MAX_HIERARCHY_DEPTH) -> DataFra
 def defects(nodes: DataFrame, max_depth: int = MAX_HIERARCHY_DEPTH) -> DataFrame:
     """Follow every node to the end of its path, however deep, and say how the path ends.
 
+    Each self-join doubles the distance covered, so a depth of ``d`` takes about ``log2(d)`` of them.
     If some node is ``n`` steps from the end of its path, or from an inactive node, then others on that path lie at
     every smaller distance. So once a doubling finishes no walk and flags none, the open walks are the endless ones.
     """
@@ -67,7 +67,9 @@ def defects(nodes: DataFrame, max_depth: int = MAX_HIERARCHY_DEPTH) -> DataFrame
 
 
 def _doubled(walks: DataFrame) -> DataFrame:
-    return _with_continuation(walks).selectExpr(
+    """Extend each ``walk`` by the ``rest`` that starts at its next node."""
+    continues = _leads_to("walk.node_id", "walk.tenant", "walk.next", "rest.")
+    return walks.alias("walk").join(walks.alias("rest"), continues, "left").selectExpr(
         "walk.node_id",
         "walk.tenant",
         "rest.next",
@@ -77,12 +79,6 @@ def _doubled(walks: DataFrame) -> DataFrame:
     )
 
 
-def _with_continuation(walks: DataFrame) -> DataFrame:
-    """Pair each ``walk`` with the ``rest`` that starts at its next node.
-
-    Finished walks are shuffled by their own id, or they would all land on the null key.
-    """
-    continues = F.expr(
-        "coalesce(walk.next, walk.node_id) = rest.node_id AND walk.tenant = rest.tenant AND walk.next IS NOT NULL"
-    )
-    return walks.alias("walk").join(walks.alias("rest"), continues, "left")
+def _leads_to(start: str, tenant: str, next_node: str, other: str = "") -> Column:
+    """Joins a walk to its next node. Finished walks are shuffled by their start, or all would land on the null key."""
+    return F.expr(f"coalesce({next_node}, {start}) = {other}node_id AND {tenant} = {other}tenant AND {next_node} IS NOT NULL")

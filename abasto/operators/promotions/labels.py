@@ -12,13 +12,18 @@ from pyspark.sql import functions as F
 
 from abasto.functions.money import plain_text, whole_text
 from abasto.operators.joins import skew_join
+from abasto.operators.ordering import aggregated
 from abasto.operators.promotions.deals import FREE_GOODS, PERCENT_OFF
-from abasto.operators.promotions.eligibility import PromotionBook
+from abasto.operators.promotions.eligibility import PromotionBook, displayable_pairs
 from abasto.sources.schemas import CUSTOMER, PRODUCT
 from abasto.sources.scratch import materialize
 
 LABEL_KEY = ["customer_id", "sku", "tenant"]
 
+# A discount's text travels behind digits that sort the highest percent first; plain text merges faster than structs.
+_RANK_DIGITS = 9
+_RANK = f"lpad(bigint((100000 - pct) * 10000), {_RANK_DIGITS}, '0')"
+
 
 @dataclass(frozen=True)
 class LabelStyle:
@@ -62,10 +67,22 @@ class Labeller:
         self._style = style
 
     def all_labels(self) -> DataFrame:
-        """``label`` for every customer and every product that has one for them."""
-        shown = self._book.displayable(self._book.audiences, "skus", "discounts", "bonuses")
-        # Shuffling by customer before the products are unfolded moves several times fewer rows.
-        return self._merged(shown.repartition(*CUSTOMER).withColumn("sku", F.explode("skus")))
+        """``label`` for every customer and every product that has one for them.
+
+        Customers who see the same promotions form a *circle*, known by a 128-bit sum over those promotions. Labels are
+        written for one member of each circle and handed to the others.
+        """
+        book, circle = self._book, ["circle", "tenant"]
+        members = (
+            displayable_pairs(book)
+            .groupBy(*CUSTOMER)
+            .agg(F.expr("struct(bit_xor(xxhash64(1, promo_id)), bit_xor(xxhash64(2, promo_id))) AS circle"))
+        )
+        members = materialize(members, "promotion-circles")
+        speakers = members.groupBy(*circle).agg(F.min("customer_id").alias("customer_id"))
+        shown = book.displayable(book.locate(speakers), "skus", "discounts", "bonuses")
+        labels = self._merged(shown.withColumn("sku", F.explode("skus")), ["sku", *circle])
+        return skew_join(labels, members, circle).select("tenant", "customer_id", "sku", "label")
 
     def labelled_skus(self, customers: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Each ``sku`` that has a label for a row of ``customers``, beside that row's ``keys``. No text is built."""
@@ -76,24 +93,30 @@ class Labeller:
         """Add ``promo_label`` for each row's customer and product, or null."""
         rows = materialize(rows, "rows-to-label")
         asked = self._book.locate(rows.select(*LABEL_KEY).distinct())
-        labels = self._merged(self._book.displayable(asked, "discounts", "bonuses", by_sku=True))
+        labels = self._merged(self._book.displayable(asked, "discounts", "bonuses", by_sku=True), LABEL_KEY)
         return skew_join(rows, labels.withColumnRenamed("label", "promo_label"), LABEL_KEY, "left")
 
-    def _merged(self, shown: DataFrame) -> DataFrame:
+    def _merged(self, shown: DataFrame, keys: Sequence[str]) -> DataFrame:
         style = self._style
         after_heading, between_items = ("\n", "\n") if style.detailed else (" ", ", ")
 
-        def section(heading: str, items: str) -> Column:
-            texts = F.array_distinct(F.sort_array(F.flatten(F.collect_list(items))))["text"]
-            body = F.nullif(F.array_join(texts, between_items), F.lit(""))
-            return F.concat(F.lit(heading + after_heading), body)
+        def merged(items: str) -> Column:
+            return F.sort_array(F.array_distinct(F.flatten(F.collect_list(items)))).alias(items)
 
-        label = F.concat_ws("\n", section(style.discounts_heading, "discounts"), section(style.bonus_heading, "bonuses"))
-        return shown.groupBy(*LABEL_KEY).agg(label.alias("label")).select("tenant", "customer_id", "sku", "label")
+        def section(heading: str, items: str, texts: Column) -> Column:
+            return F.when(F.size(items) > 0, F.concat(F.lit(heading + after_heading), F.array_join(texts, between_items)))
+
+        discounts = F.expr(f"transform(discounts, item -> substring(item, {_RANK_DIGITS + 1}))")
+        label = F.concat_ws(
+            "\n",
+            section(style.discounts_heading, "discounts", discounts),
+            section(style.bonus_heading, "bonuses", F.col("bonuses")),
+        )
+        return aggregated(shown, keys, merged("discounts"), merged("bonuses")).select(*keys, label.alias("label"))
 
 
 def _items(promotions: DataFrame, products: DataFrame, style: LabelStyle) -> DataFrame:
-    """The ``discounts`` and ``bonuses`` of each promotion that has any, as lists of sort ``rank`` and ``text``."""
+    """The texts of the ``discounts`` and ``bonuses`` of each promotion that has any."""
     lo, pct = F.col("lo"), F.col("pct")
     quantities = F.format_string(style.closed_range, whole_text(lo), whole_text(F.col("hi")))
     if style.detailed:
@@ -119,7 +142,7 @@ def _items(promotions: DataFrame, products: DataFrame, style: LabelStyle) -> Dat
         .where("text IS NOT NULL")
         .groupBy("promo_id")
         .agg(
-            F.expr(f"collect_set(IF(kind = {PERCENT_OFF}, struct(-pct AS rank, text), NULL)) AS discounts"),
-            F.expr(f"collect_set(IF(kind = {FREE_GOODS}, struct(text), NULL)) AS bonuses"),
+            F.expr(f"collect_set(IF(kind = {PERCENT_OFF}, {_RANK} || text, NULL)) AS discounts"),
+            F.expr(f"collect_set(IF(kind = {FREE_GOODS}, text, NULL)) AS bonuses"),
         )
     )

@@ -56,9 +56,11 @@ def learn_repeat_purchases(
     """Learn how likely each customer is to buy a past product again. Returns the scores beside what happened."""
     with updating(spark, source, "learn_repeat_purchases", output) as update:
         sold = sold_lines(update.tables["invoices"], update.tables["invoice_lines"])
-        cutoff, until = holdout_period(as_of, holdout_days)
-        model = repeat_purchases.train(repeat_purchases.observations(sold, *holdout_period(cutoff, holdout_days), months))
-        scores = repeat_purchases.score(model, repeat_purchases.observations(sold, cutoff, until, months))
+        held_out = holdout_period(as_of, holdout_days)
+        periods = {"training": holdout_period(held_out[0], holdout_days), "held_out": held_out}
+        examples = repeat_purchases.observations(sold, periods, months)
+        model = repeat_purchases.train(examples.where("period = 'training'"))
+        scores = materialize(repeat_purchases.score(model, examples.where("period = 'held_out'")), "repeat-scores")
         tables = {"repeat_scores": scores, "repeat_quality": repeat_purchases.area_under_roc(scores)}
         return update.publish(tables, model=_saved(model, update)).read("repeat_scores")
 

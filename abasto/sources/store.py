@@ -169,7 +169,7 @@ class Store:
                 writer = writer.options(ignoreNullFields=not keep_nulls, **_JSON_TIME)
                 entry["increments"] = [*earlier, paths] if append else [paths]
             case Append():
-                entry["increments"] = [*earlier, paths]
+                entry.update(keys=base.tables[name].get("keys"), increments=[*earlier, paths])
             case Upsert(keys=keys, scope=scope):
                 entry.update(keys=list(keys), increments=[*earlier, paths])
                 paths["scope"] = paths["rows"] if scope is None else f"data/{attempt}/{name}.scope"

@@ -14,6 +14,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # A join that loses its keys fails instead of running.
+        "spark.sql.crossJoin.enabled": "false",
         # A zone with daylight saving time: no result may depend on it.
         "spark.sql.session.timeZone": "America/Santiago",
     }
