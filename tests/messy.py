@@ -104,6 +104,7 @@ def _company(dice: Dice, tenant: str) -> dict:
     def listing(key: str, codes: list[str]) -> list[dict]:
         return [{key: code, "name": dice.maybe(["Panadería", "Bebidas", "Bebidas", ""])} for code in codes]
 
+    capabilities = {"VOICE_RECOGNITION": False, "IMAGE_ANALYSIS": None if tenant else True, "image_analysis": False}
     components = [
         {
             "component_id": f"k{n}",
@@ -135,8 +136,8 @@ def _company(dice: Dice, tenant: str) -> dict:
             for value in ("7", "0041", "abc", "99.5", " 500", "600\n", "-3", "2147483648", "٧٠٠", None)
         ],
         "capabilities": [
-            {"capability_code": code, "is_editable_by_admin": dice.switch(), "active": dice.switch()}
-            for code in ("VOICE_RECOGNITION", "IMAGE_ANALYSIS", "image_analysis")
+            {"capability_code": code, "is_editable_by_admin": is_editable, "active": dice.switch()}
+            for code, is_editable in capabilities.items()
         ],
         "templates": [
             {"template_id": code, "name": dice.name(), "active": dice.maybe([True]), "is_deleted": dice.maybe([False])}
