@@ -74,4 +74,6 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
         case tuple():
             command.add_argument(flag, nargs="+", default=default, help=shown_default)
         case _:
-            command.add_argument(flag, type=str if default is None else type(default), default=default, help=shown_default)
+            command.add_argument(
+                flag, type=str if default is None else type(default), default=default, help=shown_default
+            )

@@ -48,4 +48,5 @@ def merged_choices(carts: DataFrame, accepted: DataFrame) -> DataFrame:
 def with_choices(carts: DataFrame, choices: DataFrame) -> DataFrame:
     """The headers with ``choices`` as their complete lists of choices."""
     lists = choices.groupBy("cart_id").agg(F.expr("sort_array(collect_list(struct(sku, promo_id))) AS chosen"))
-    return carts.join(lists, "cart_id", "left").withColumn("choices", F.expr("coalesce(chosen, array())")).drop("chosen")
+    joined = carts.join(lists, "cart_id", "left")
+    return joined.withColumn("choices", F.coalesce("chosen", F.array())).drop("chosen")

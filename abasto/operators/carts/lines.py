@@ -88,7 +88,8 @@ def remove(lines: DataFrame, carts: DataFrame, requests: DataFrame) -> Revision:
     at_risk = skew_join(lines, selectors.select("cart_id").distinct(), ["cart_id"], "left_semi")
     origins = at_risk.selectExpr("cart_id", "line_id AS bonus_origin_line", "sku AS origin_sku")
     filed = skew_join(at_risk, origins, ["cart_id", "bonus_origin_line"], "left").selectExpr(
-        *LINE, "explode(array_distinct(array('line ' || line_id, 'sku ' || sku, 'sku ' || origin_sku, 'all'))) AS selector"
+        *LINE,
+        "explode(array_distinct(array('line ' || line_id, 'sku ' || sku, 'sku ' || origin_sku, 'all'))) AS selector",
     )
     named = materialize(skew_join(filed, selectors, ["cart_id", "selector"]), "removed-lines")
 

@@ -12,7 +12,7 @@ from abasto.operators.carts.state import AMOUNTS, LINE_BLOCK_BITS, is_pending, i
 from abasto.operators.catalog.products import active_products
 from abasto.operators.joins import skew_join
 from abasto.operators.ordering import id_block, numbered
-from abasto.sources.schemas import CART, CUSTOMER, PRODUCT
+from abasto.sources.schemas import CART, CUSTOMER, LINE, PRODUCT
 
 _LINE_FIELDS = ["line_id", "sku", "line_type", "qty", "unit_price", "line_total"]
 _SHOWN_LINE_FIELDS = ["line_id", "sku", "name", "line_type", "qty", "unit_price", "line_total"]
@@ -22,10 +22,9 @@ def read_carts(requests: DataFrame, carts: DataFrame, lines: DataFrame) -> DataF
     """The header of each request's cart with the line that it names, or all lines if it names none."""
     header = ["customer_id", "store", *AMOUNTS, "status", "created_at", "expires_at"]
     found = skew_join(requests, carts.select(*CART, *header), CART)
-    # A line answers to its own id and to "no id", which keeps the choice inside the join key.
-    wanted = found.withColumn("wanted", F.array("line_id")).drop("line_id")
-    filed = lines.selectExpr("cart_id", *_LINE_FIELDS, "explode(array(array(line_id), array(NULL))) AS wanted")
-    return skew_join(wanted, filed, ["cart_id", "wanted"], "left").select("call_id", *CART, *header, *_LINE_FIELDS)
+    one_line = skew_join(found.where("line_id IS NOT NULL"), lines, LINE, "left")
+    all_lines = _with_lines(found.where("line_id IS NULL").drop("line_id"), lines, lines)
+    return one_line.unionByName(all_lines).select("call_id", *CART, *header, *_LINE_FIELDS)
 
 
 def shown_amounts() -> dict[str, Column]:
@@ -59,14 +58,14 @@ def with_delivery(carts: DataFrame, customers: DataFrame) -> DataFrame:
     return skew_join(carts, deliveries, CUSTOMER, "left")
 
 
-def summary_rows(headers: DataFrame, lines: DataFrame) -> DataFrame:
+def summary_rows(headers: DataFrame, lines: DataFrame, stored_lines: DataFrame) -> DataFrame:
     """One row per named line, in display order, beside its header; an empty cart gives one row at position 0."""
     block = id_block(display_order()["origin"], LINE_BLOCK_BITS)
-    placed = numbered(lines, ["cart_id"], block, [display_order()])
-    return skew_join(headers, placed, ["cart_id"], "left").select(
+    placed = numbered(lines, ["cart_id"], block, [display_order()]).select("cart_id", "position", *_SHOWN_LINE_FIELDS)
+    return _with_lines(headers, placed, stored_lines).select(
         "cart_id",
         or_zero("position").cast("int").alias("position"),
-        *("customer_id", "status", "total", *_SHOWN_LINE_FIELDS, "delivery.*"),
+        "customer_id", "status", "total", *_SHOWN_LINE_FIELDS, "delivery.*",
     )
 
 
@@ -95,3 +94,9 @@ def checkout_links(requests: DataFrame, carts: DataFrame, as_of: date) -> DataFr
             "IF(cart_id IS NULL OR contains(url, 'mode='), url, url || '&mode=modify') AS url",
         )
     )
+
+
+def _with_lines(headers: DataFrame, lines: DataFrame, stored_lines: DataFrame) -> DataFrame:
+    """A left join of headers to lines, in two parts because Spark cannot split the right side of a left join."""
+    empty = skew_join(headers, stored_lines.select("cart_id").distinct(), ["cart_id"], "left_anti")
+    return skew_join(headers, lines, ["cart_id"]).unionByName(empty, allowMissingColumns=True)

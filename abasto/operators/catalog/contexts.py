@@ -38,7 +38,9 @@ def customer_contexts(
         route_store().alias("store"),
         F.expr("array_min(filter(routes, r -> r.route_id IS NOT NULL)).profile_id AS profile_id"),
         F.coalesce(own_list, F.lit(default_list)).alias("catalog_list"),
-        F.expr("IF(active = 'S' AND array_contains(usable_lists, alt_list_id), alt_list_id, base_list) AS recommend_list"),
+        F.expr(
+            "IF(active = 'S' AND array_contains(usable_lists, alt_list_id), alt_list_id, base_list) AS recommend_list"
+        ),
         *carried,
     )
 

@@ -45,7 +45,8 @@ def candidates(searches: DataFrame, shelves: DataFrame, by_token: bool = True, b
 
 def _lookups(searches: DataFrame, by_token: bool, by_sound: bool) -> DataFrame:
     """One row per ``entry`` that a search looks under, with the ``term`` to find there; null for a sound."""
-    words = f"transform(IF(size(tokens) = 0, array(query), tokens), term -> struct(left(term, {GRAM_LENGTH}) AS entry, term))"
+    words = f"""transform(IF(size(tokens) = 0, array(query), tokens),
+                          term -> struct(left(term, {GRAM_LENGTH}) AS entry, term))"""
     sounds = f"""transform(sequence(1, {SOUND_CODE_LENGTH}),
                            place -> struct(overlay(query_sound, '?', place) AS entry, string(NULL) AS term))"""
     probes = ", ".join([words] * by_token + [sounds] * by_sound)

@@ -72,7 +72,7 @@ def described(products: DataFrame, companies: DataFrame) -> DataFrame:
         join_settings(products, companies.select("tenant", "categories", "brands", "units"))
         .withColumns(listings)
         .select(
-            *(*PRODUCT, "name", "active", "profiles"),
+            *PRODUCT, "name", "active", "profiles",
             *(F.expr(f"{name}.name AS {name}") for name in listings),
             *(F.expr(f"{name} IS NOT NULL AS has_{name}") for name in listings),
             selling_prices().alias("prices"),

@@ -40,7 +40,9 @@ class ProductSearch:
             *CUSTOMER, "store AS route_store", "profile_id", "catalog_list"
         )
         resolved = (
-            join_settings(skew_join(requests, contexts, CUSTOMER, "left"), tables["companies"].select("tenant", "base_list"))
+            join_settings(
+                skew_join(requests, contexts, CUSTOMER, "left"), tables["companies"].select("tenant", "base_list")
+            )
             .withColumns(
                 {
                     "store": F.coalesce("route_store", "store"),
@@ -82,7 +84,9 @@ class ProductSearch:
         return candidates(searches, shelves(self._tables), **kinds)
 
 
-def promotion_pages(requests: DataFrame, tables: Tables, labeller: Labeller, default_list: str = DEFAULT_LIST) -> DataFrame:
+def promotion_pages(
+    requests: DataFrame, tables: Tables, labeller: Labeller, default_list: str = DEFAULT_LIST
+) -> DataFrame:
     """The labelled products, by name, on each request's integer ``page``, as sold in the request's own ``store``."""
     contexts = customer_contexts(tables["customer_master"], tables["companies"], default_list).selectExpr(
         *CUSTOMER, "catalog_list AS list_id", "profile_id"
@@ -157,7 +161,9 @@ def _fingerprint(*columns: str) -> Column:
 
 
 def _with_details(pages: DataFrame, tables: Tables) -> DataFrame:
-    details = described(tables["products"], tables["companies"]).select(*PRODUCT, "category", "brand", "image", "prices")
+    details = described(tables["products"], tables["companies"]).select(
+        *PRODUCT, "category", "brand", "image", "prices"
+    )
     detailed = with_list_price(skew_join(pages, details, PRODUCT), tables["companies"])
     whole_stock = F.floor("stock").cast("bigint")
     return detailed.withColumn("stock", whole_stock).drop("search_id", "prices", "units", "tax_rate")

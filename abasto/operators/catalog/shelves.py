@@ -38,8 +38,8 @@ def sellable_catalog(contexts: DataFrame, tables: Tables) -> DataFrame:
     """One row per context and product that its customers can buy."""
     offered = skew_join(shelves(tables), contexts.select(*CONTEXT), STORE).where(OFFERED)
     return with_list_price(offered, tables["companies"]).select(
-        *("tenant", "store", "list_id", "profile_id", "sku", "name", "category", "brand", "unit"),
-        *("gross_price", "stock", "image", "search_text"),
+        "tenant", "store", "list_id", "profile_id", "sku", "name", "category", "brand", "unit",
+        "gross_price", "stock", "image", "search_text",
     )
 
 

@@ -28,7 +28,9 @@ def with_entries(table: DataFrame, additions: DataFrame, keys: Sequence[str], **
     )
 
 
-def patched(table: DataFrame, patches: DataFrame, keys: Sequence[str], fields: Sequence[str], stamp: Column) -> DataFrame:
+def patched(
+    table: DataFrame, patches: DataFrame, keys: Sequence[str], fields: Sequence[str], stamp: Column
+) -> DataFrame:
     """Give each field the non-null value of the highest ``call_id``, and stamp ``updated_at`` on patched rows.
 
     The patches of a row are combined by partial aggregation, so their number does not matter.

@@ -29,8 +29,8 @@ def ticketed(escalations: DataFrame, companies: DataFrame, issued: DataFrame | N
         last_tickets = known.groupBy("tenant").agg(F.max("last_ticket").alias("last_ticket"))
     placed = numbered(escalations.where("tenant IS NOT NULL"), ["tenant"], id_block("call_id"), ["call_id"])
     return join_settings(placed, last_tickets).select(
-        *("call_id", "tenant", F.expr("coalesce(last_ticket, 0) + position AS ticket")),
-        *("handoff.phone", "handoff.message_id"),
+        "call_id", "tenant", F.expr("coalesce(last_ticket, 0) + position AS ticket"),
+        "handoff.phone", "handoff.message_id",
         F.lit("TEXT").alias("message_type"),
         F.col("input_text").alias("message_text"),
         non_empty("handoff.customer_name").alias("customer_name"),
@@ -40,7 +40,7 @@ def ticketed(escalations: DataFrame, companies: DataFrame, issued: DataFrame | N
 
 def handoff_documents(tickets: DataFrame) -> DataFrame:
     return tickets.selectExpr(
-        *("call_id", "tenant", "phone", "message_id", "message_type", "message_text"),
+        "call_id", "tenant", "phone", "message_id", "message_type", "message_text",
         f"struct(CAST(ticket AS string) AS {TICKET_KEY}, customer_name, contact_reason) AS context",
     )
 

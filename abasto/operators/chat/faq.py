@@ -107,31 +107,31 @@ def answer_by_meaning(questions: DataFrame, companies: DataFrame, min_similarity
     return skew_join(asked, join_settings(best, entries, _ENTRY), _QUESTION, "left").fillna({"source": "none"})
 
 
-def _topics(wording: Column | str) -> Column:
+def _topics(wording: str) -> Column:
     """The distinct meaningful words of a comparable text, each as its synonym group or else without its ending."""
-
-    def topic(word: Column) -> Column:
-        groups = (F.when(word.rlike(rf"\A(?:{'|'.join(starts)})"), name) for name, starts in SYNONYMS.items())
-        return F.coalesce(*groups, F.regexp_replace(word, r"(?<=.{3})(?:[aei]r|[ae]n|[aeo]s|[aeos])\z", ""))
-
-    return F.array_distinct(F.transform(F.array_except(F.split(wording, " "), F.split(F.lit(" ".join(STOP_WORDS)), " ")), topic))
+    groups = " ".join(f"WHEN word RLIKE '^(?:{'|'.join(starts)})' THEN '{name}'" for name, starts in SYNONYMS.items())
+    stem = "regexp_replace(word, '(?<=.{3})(?:[aei]r|[ae]n|[aeo]s|[aeos])$', '')"
+    words = f"array_except(split({wording}, ' '), split('{' '.join(STOP_WORDS)}', ' '))"
+    return F.expr(f"array_distinct(transform({words}, word -> CASE {groups} ELSE {stem} END))")
 
 
 def _weighted_topics(entries: DataFrame) -> DataFrame:
-    """One row per entry and topic, with the topic's ``rarity`` and its ``weight`` in the entry's unit vector."""
+    """One row per entry and topic, with the topic's ``rarity`` and its ``weight`` in the entry's unit vector.
+
+    The windows hold the FAQ of one company, which fits in one row of the companies table.
+    """
     fields = F.array(
         F.struct(F.col("entry").alias("words"), F.lit(1.0).alias("share")),
         F.struct(comparable("answer").alias("words"), F.lit(_ANSWER_WEIGHT).alias("share")),
     )
-    shares = (
+    return (
         entries.selectExpr("*", "count(*) OVER (PARTITION BY tenant) AS n_entries")
         .select(*_ENTRY, "n_entries", F.inline(fields))
         .withColumn("topic", F.explode(_topics("words")))
         .groupBy(*_ENTRY, "n_entries", "topic")
         .agg(F.max("share").alias("share"))
+        .selectExpr("*", "ln(1 + n_entries / count(*) OVER (PARTITION BY tenant, topic)) AS rarity")
+        .selectExpr("*", "sqrt(sum(IF(share = 1, rarity * rarity, 0)) OVER (PARTITION BY tenant, entry)) AS length")
+        .where("length > 0")
+        .selectExpr(*_ENTRY, "topic", "rarity", "share * rarity / length AS weight")
     )
-    # These windows hold the FAQ of one company, which fits in one row of the companies table.
-    return shares.selectExpr("*", "ln(1 + n_entries / count(*) OVER (PARTITION BY tenant, topic)) AS rarity").selectExpr(
-        *(*_ENTRY, "topic", "rarity"),
-        "try_divide(share * rarity, sqrt(sum(IF(share = 1, rarity * rarity, 0)) OVER (PARTITION BY tenant, entry))) AS weight",
-    ).where("weight IS NOT NULL")

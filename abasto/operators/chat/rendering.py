@@ -49,12 +49,14 @@ def product_cards() -> Column:
 def receipts(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """The closing summary of every cart that has lines, from headers with a ``delivery`` and named lines."""
     shown = shown_amounts()
-    item = F.format_string(RECEIPT_ITEM, plain_text(or_zero("qty")), _or_blank("name"), price_text(or_zero("line_total")))
+    item = F.format_string(
+        RECEIPT_ITEM, plain_text(or_zero("qty")), _or_blank("name"), price_text(or_zero("line_total"))
+    )
     note = F.when(shown["pct"] > 0, F.format_string(RECEIPT_DISCOUNT, shown["pct"], price_text(shown["discount"])))
     bodies = lines.groupBy("cart_id").agg(_lines(display_order(), F.concat_ws("\n", item, note)).alias("items"))
     message = F.concat_ws(
         "\n",
-        *(F.lit(RECEIPT_TITLE), F.lit(RECEIPT_RULE), "items", F.lit(RECEIPT_RULE)),
+        F.lit(RECEIPT_TITLE), F.lit(RECEIPT_RULE), "items", F.lit(RECEIPT_RULE),
         F.format_string(RECEIPT_TOTAL, price_text(or_zero("total"))),
         F.concat(F.lit(RECEIPT_DELIVERY), "delivery.address"),
     )

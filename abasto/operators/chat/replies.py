@@ -47,13 +47,15 @@ FALLBACK_REPLIES = {
 }
 
 
-def search_answers(requests: DataFrame, tables: Tables, labeller: Labeller, default_list: str = DEFAULT_LIST) -> DataFrame:
+def search_answers(
+    requests: DataFrame, tables: Tables, labeller: Labeller, default_list: str = DEFAULT_LIST
+) -> DataFrame:
     """Add the paging state and the ``reply`` text to classified requests that have a ``search_query`` and ``page``."""
     pages = labeller.with_label(_search_pages(requests, tables, default_list))
     asked = requests.selectExpr("event_id", "tenant", "sender", "customer_id", "search_query", "page AS asked_page")
     return page_summaries(asked, pages, "event_id", product_list().alias("reply")).selectExpr(
-        *("event_id", "tenant", "sender", "customer_id", "search_query", "asked_page AS page"),
-        *("n_found", "total", "has_more", "match_kind", "reply"),
+        "event_id", "tenant", "sender", "customer_id", "search_query", "asked_page AS page",
+        "n_found", "total", "has_more", "match_kind", "reply",
     )
 
 
@@ -67,7 +69,9 @@ def photo_matches(messages: DataFrame, tables: Tables, default_list: str = DEFAU
     return _search_pages(identified(photos, "sender", tables["customer_master"]), tables, default_list)
 
 
-def agent_replies(messages: DataFrame, tables: Tables, book: PromotionBook, default_list: str = DEFAULT_LIST) -> DataFrame:
+def agent_replies(
+    messages: DataFrame, tables: Tables, book: PromotionBook, default_list: str = DEFAULT_LIST
+) -> DataFrame:
     """A ``reply`` to every message, typed, spoken or photographed, with the ``action`` that was taken.
 
     The session's memory is its last list: "more" turns the page of the latest search or list of promotions. Every
@@ -84,7 +88,7 @@ def agent_replies(messages: DataFrame, tables: Tables, book: PromotionBook, defa
     )
     fallbacks = F.create_map(*(F.lit(text) for pair in FALLBACK_REPLIES.items() for text in pair))
     return turns.join(lists, "event_id", "left").select(
-        *("event_id", "tenant", "sender", "customer_id", "intent", "action", "search_query", "page"),
+        "event_id", "tenant", "sender", "customer_id", "intent", "action", "search_query", "page",
         F.expr("int(coalesce(n_listed, 0)) AS n_listed"),
         F.coalesce("text", fallbacks[F.expr("IF(page > 1, 'list_ended', action)")]).alias("reply"),
     )
@@ -93,11 +97,13 @@ def agent_replies(messages: DataFrame, tables: Tables, book: PromotionBook, defa
 def _turns(messages: DataFrame, tables: Tables) -> DataFrame:
     """Every message with its ``intent`` and the ``action``, ``search_query`` and ``page`` that answer it."""
     heard = classified(with_image_result(with_text(messages)), tables["customer_master"], EVERYDAY_PHRASES)
-    heard = with_match(heard.withColumn("lead", _lead("words")), _catalog_leads(tables), ["lead", "tenant"], "names_goods")
+    heard = with_match(
+        heard.withColumn("lead", _lead("words")), _catalog_leads(tables), ["lead", "tenant"], "names_goods"
+    )
     # A photo is a search too, and so is a message that simply starts with a product, category or brand.
     implied = "IF(text IS NULL, nullif(photo.search_query, ''), IF(names_goods, words, NULL))"
     turns = heard.withColumn("implied", F.expr(f"IF(intent = 'other', {implied}, NULL)")).selectExpr(
-        *("event_id", "tenant", "sender", "customer_id"),
+        "event_id", "tenant", "sender", "customer_id",
         """CASE WHEN implied IS NOT NULL THEN 'search'
                 WHEN intent = 'other' AND text IS NULL THEN 'unreadable' ELSE intent END AS intent""",
         "coalesce(implied, search_query) AS search_query",
@@ -127,8 +133,8 @@ def _catalog_leads(tables: Tables) -> DataFrame:
 
 def _search_pages(turns: DataFrame, tables: Tables, default_list: str) -> DataFrame:
     requests = turns.selectExpr(
-        *("event_id", "tenant", "nullif(customer_id, '') AS customer_id", "search_query", "page"),
-        *("search_query AS input_text", "string(NULL) AS store"),
+        "event_id", "tenant", "nullif(customer_id, '') AS customer_id", "search_query", "page",
+        "search_query AS input_text", "string(NULL) AS store",
     )
     return ProductSearch(requests, tables, default_list).pages()
 

@@ -35,7 +35,7 @@ def flattened(documents: DataFrame) -> DataFrame:
         return F.get(F.filter("components", lambda component: component["component_type"] == component_type), 0)
 
     return documents.select(
-        *("tenant", "template_id", "name", "language"),
+        "tenant", "template_id", "name", "language",
         non_empty(first("HEADER")["text_content"]).alias("header_text"),
         non_empty(first("HEADER")["component_format"]).alias("header_format"),
         non_empty(first("BODY")["text_content"]).alias("body_text"),

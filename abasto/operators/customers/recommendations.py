@@ -9,7 +9,13 @@ from abasto.functions.times import instant, months_before
 from abasto.operators.catalog.contexts import customer_contexts
 from abasto.operators.catalog.products import price_on
 from abasto.operators.catalog.shelves import in_stock, listable_products
-from abasto.operators.customers.purchases import PURCHASE, most_bought_first, purchase_history, recent_invoices, sold_lines
+from abasto.operators.customers.purchases import (
+    PURCHASE,
+    most_bought_first,
+    purchase_history,
+    recent_invoices,
+    sold_lines,
+)
 from abasto.operators.joins import join_settings, skew_join
 from abasto.operators.ordering import top_per
 from abasto.settings import HISTORY_MONTHS, RECOMMENDATIONS
@@ -38,12 +44,14 @@ def recommend(
     offers = skew_join(offers.where("array_contains(lists, list_id)"), in_cart, ["sku", "cart"], "left_anti")
     offers = offers.withColumn("price", price_on(F.col("prices"), F.col("list_id"))["price"])
     return skew_join(requests, top_per(offers, _SITUATION, most_bought_first(), top), _SITUATION).selectExpr(
-        *("call_id", "position", "sku", "name", "category", "brand", "own_unit AS unit", "price", "stock", "image"),
-        *("n_purchases", "last_purchase"),
+        "call_id", "position", "sku", "name", "category", "brand", "own_unit AS unit", "price", "stock", "image",
+        "n_purchases", "last_purchase",
     )
 
 
-def backtest(sold: DataFrame, cutoff: date, until: date, top: int = RECOMMENDATIONS, months: int = HISTORY_MONTHS) -> DataFrame:
+def backtest(
+    sold: DataFrame, cutoff: date, until: date, top: int = RECOMMENDATIONS, months: int = HISTORY_MONTHS
+) -> DataFrame:
     """Recommend as of ``cutoff`` and count, per tenant and position, what was bought again before ``until``."""
     issued = F.col("issued_at")
     before = issued < instant(cutoff)
@@ -73,7 +81,7 @@ def _situated(requests: DataFrame, tables: Tables) -> DataFrame:
     return (
         join_settings(known, tables["companies"].select("tenant", "base_list"))
         .selectExpr(
-            *("call_id", *CUSTOMER),
+            "call_id", *CUSTOMER,
             "coalesce(store, cart_store) AS store",
             "coalesce(recommend_list, base_list) AS list_id",
             "coalesce(cart, array()) AS cart",

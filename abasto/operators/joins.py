@@ -2,22 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
 
 
+def key_hash(keys: Sequence[str]) -> Column:
+    """A leading key that makes sorting by ``keys`` cheap without changing which rows belong together.
+
+    Spark sorts by eight bytes of the first key and compares whole rows only on a tie. Zero-padded codes always tie.
+    """
+    return F.expr(f"xxhash64({', '.join(keys)})")
+
+
 def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join that adaptive execution can always split on a hot key, or on the null key.
 
     Spark splits a skewed partition only if both sides come straight out of a shuffle and nothing downstream counts
     on the join's partitioning. Joining to an aggregate on its own keys, or grouping by the join keys afterwards,
-    silently rules that out. Joining on a hash of the keys as well gives the join shuffles of its own. It also hands
-    the sort a well-spread 64-bit prefix. Small sides are still broadcast, by their measured size.
+    silently rules that out. Joining on a hash of the keys as well gives the join shuffles of its own. Spark still
+    broadcasts a side that is below its size threshold.
     """
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    return rows.select("*", key_hash).join(table.select("*", key_hash), ["_key_hash", *keys], how).drop("_key_hash")
+    left, right = (side.withColumn("_key_hash", key_hash(keys)) for side in (rows, table))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def unfolded_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

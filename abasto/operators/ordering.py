@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from abasto.operators.joins import key_hash
+
 # Ids are unique, so a block of 2**bits consecutive values holds at most that many rows.
 ID_BLOCK_BITS = 20
 
@@ -14,17 +16,9 @@ def id_block(ids: Column | str, bits: int = ID_BLOCK_BITS) -> Column:
     return F.shiftright(ids, bits)
 
 
-def sort_hash(keys: Sequence[str]) -> Column:
-    """A leading key that makes sorting by ``keys`` cheap without changing which rows belong together.
-
-    Spark sorts by eight bytes of the first key and compares whole rows only on a tie. Zero-padded codes always tie.
-    """
-    return F.xxhash64(*keys)
-
-
 def aggregated(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """``groupBy().agg()`` for aggregates over text, structs or lists, which Spark computes by sorting."""
-    return rows.groupBy(sort_hash(keys).alias("_key_hash"), *keys).agg(*aggregates).drop("_key_hash")
+    return rows.groupBy(key_hash(keys).alias("_key_hash"), *keys).agg(*aggregates).drop("_key_hash")
 
 
 def top_per(
@@ -34,7 +28,7 @@ def top_per(
 
     With a literal limit, Spark keeps only that many rows per key in each task before it shuffles them.
     """
-    window = Window.partitionBy(sort_hash(keys), *keys).orderBy(*order)
+    window = Window.partitionBy(key_hash(keys), *keys).orderBy(*order)
     return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= limit)
 
 

@@ -71,7 +71,9 @@ class PromotionBook:
 
     @classmethod
     def on(cls, tables: Tables, as_of: date) -> "PromotionBook":
-        return cls(in_force(tables["promotions"], as_of), audiences(tables["customer_master"], tables["hierarchy_nodes"]))
+        return cls(
+            in_force(tables["promotions"], as_of), audiences(tables["customer_master"], tables["hierarchy_nodes"])
+        )
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add the territory and paths of each row's customer. Rows of unknown customers are dropped."""

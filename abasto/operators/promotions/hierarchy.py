@@ -1,6 +1,6 @@
 """Walking the geography and segment trees, which are stored as parent pointers and may be broken."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from abasto.settings import MAX_HIERARCHY_DEPTH
@@ -13,13 +13,16 @@ def ancestor_paths(nodes: DataFrame, max_depth: int = MAX_HIERARCHY_DEPTH) -> Da
     The path stops before a parent that is missing or inactive. Every step joins the same table of active nodes, which
     Spark shuffles or broadcasts only once.
     """
-    active = nodes.where("status = 1").select("node_id", "tenant", "parent_id")
-    walks = active.selectExpr("node_id AS start", "tenant AS owner", "array(node_id) AS path", "parent_id AS next")
-    for _ in range(max_depth):
-        walks = walks.join(active, _leads_to("start", "owner", "next"), "left").selectExpr(
-            "start", "owner", "array_append(path, node_id) AS path", "parent_id AS next"
-        )
-    return walks.selectExpr("start AS node_id", "owner AS tenant", "array_except(path, array(NULL)) AS path")
+    steps = (
+        f"LEFT JOIN {{active}} n{depth} ON {_leads_to('n0', f'n{depth - 1}.parent_id', f'n{depth}')}"
+        for depth in range(1, max_depth + 1)
+    )
+    path = ", ".join(f"n{depth}.node_id" for depth in range(max_depth + 1))
+    return nodes.sparkSession.sql(
+        f"""SELECT n0.node_id, n0.tenant, array_except(array({path}), array(NULL)) AS path
+            FROM {{active}} n0 {" ".join(steps)}""",
+        active=nodes.where("status = 1"),
+    )
 
 
 def ancestors(nodes: DataFrame, max_depth: int = MAX_HIERARCHY_DEPTH) -> DataFrame:
@@ -68,7 +71,7 @@ def defects(nodes: DataFrame, max_depth: int = MAX_HIERARCHY_DEPTH) -> DataFrame
 
 def _doubled(walks: DataFrame) -> DataFrame:
     """Extend each ``walk`` by the ``rest`` that starts at its next node."""
-    continues = _leads_to("walk.node_id", "walk.tenant", "walk.next", "rest.")
+    continues = F.expr(_leads_to("walk", "walk.next", "rest"))
     return walks.alias("walk").join(walks.alias("rest"), continues, "left").selectExpr(
         "walk.node_id",
         "walk.tenant",
@@ -79,6 +82,7 @@ def _doubled(walks: DataFrame) -> DataFrame:
     )
 
 
-def _leads_to(start: str, tenant: str, next_node: str, other: str = "") -> Column:
+def _leads_to(start: str, next_node: str, target: str) -> str:
     """Joins a walk to its next node. Finished walks are shuffled by their start, or all would land on the null key."""
-    return F.expr(f"coalesce({next_node}, {start}) = {other}node_id AND {tenant} = {other}tenant AND {next_node} IS NOT NULL")
+    return f"""coalesce({next_node}, {start}.node_id) = {target}.node_id AND {start}.tenant = {target}.tenant
+               AND {next_node} IS NOT NULL"""

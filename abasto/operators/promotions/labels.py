@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abasto.functions.money import plain_text, whole_text
-from abasto.operators.joins import skew_join
+from abasto.operators.joins import on_all_cores, skew_join
 from abasto.operators.ordering import aggregated
 from abasto.operators.promotions.deals import FREE_GOODS, PERCENT_OFF
 from abasto.operators.promotions.eligibility import PromotionBook, displayable_pairs
@@ -81,7 +81,7 @@ class Labeller:
         members = materialize(members, "promotion-circles")
         speakers = members.groupBy(*circle).agg(F.min("customer_id").alias("customer_id"))
         shown = book.displayable(book.locate(speakers), "skus", "discounts", "bonuses")
-        labels = self._merged(shown.withColumn("sku", F.explode("skus")), ["sku", *circle])
+        labels = self._merged(on_all_cores(shown).withColumn("sku", F.explode("skus")), ["sku", *circle])
         return skew_join(labels, members, circle).select("tenant", "customer_id", "sku", "label")
 
     def labelled_skus(self, customers: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -104,7 +104,9 @@ class Labeller:
             return F.sort_array(F.array_distinct(F.flatten(F.collect_list(items)))).alias(items)
 
         def section(heading: str, items: str, texts: Column) -> Column:
-            return F.when(F.size(items) > 0, F.concat(F.lit(heading + after_heading), F.array_join(texts, between_items)))
+            return F.when(
+                F.size(items) > 0, F.concat(F.lit(heading + after_heading), F.array_join(texts, between_items))
+            )
 
         discounts = F.expr(f"transform(discounts, item -> substring(item, {_RANK_DIGITS + 1}))")
         label = F.concat_ws(

@@ -17,7 +17,9 @@ from abasto.operators.promotions.eligibility import PromotionBook
 from abasto.sources.schemas import LINE
 
 
-def preview_offers(located_lines: DataFrame, keys: Sequence[str], book: PromotionBook, products: DataFrame) -> DataFrame:
+def preview_offers(
+    located_lines: DataFrame, keys: Sequence[str], book: PromotionBook, products: DataFrame
+) -> DataFrame:
     """One row per line (named by ``keys``), promotion and distinct benefit of the highest tier that it reaches."""
     description = F.coalesce("public_description", "description").alias("description")
     kind, per_each, subtotal = F.col("kind"), F.col("tier.per_each"), F.col("line_subtotal")
@@ -32,8 +34,8 @@ def preview_offers(located_lines: DataFrame, keys: Sequence[str], book: Promotio
         .where("tier_id = tier.tier_id")
         .select(
             *keys,
-            *("promo_id", "kind", "pct", "bonus_sku", "free_qty", "description"),
-            *("tier.min_value", "tier.max_value", "tier.per_each"),
+            "promo_id", "kind", "pct", "bonus_sku", "free_qty", "description",
+            "tier.min_value", "tier.max_value", "tier.per_each",
             bonus_qty.otherwise(money(0)).alias("bonus_qty"),
             discount.otherwise(money(0)).alias("discount_amount"),
         )

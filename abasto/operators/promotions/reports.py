@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abasto.functions.money import MONEY_SUM, or_zero, percent_of
-from abasto.operators.joins import skew_join
 from abasto.operators.promotions.deals import best_deals, tier_offers
 from abasto.operators.promotions.eligibility import PromotionBook
 from abasto.sources.schemas import CUSTOMER, LINE
@@ -81,7 +80,7 @@ def shown_not_applied(book: PromotionBook) -> DataFrame:
         .where("n_shown > n_eligible")
     )
     return gaps.join(book.promotions, "promo_id").selectExpr(
-        *("promo_id", "tenant", "n_shown", "n_eligible"),
+        "promo_id", "tenant", "n_shown", "n_eligible",
         "n_shown - n_eligible AS n_gap",
         "IF(size(assignments) = 0, 'no_assignment', 'targets') AS reason",
         "first_customer",

@@ -98,20 +98,20 @@ def create(promotions: DataFrame, definitions: DataFrame, start: date, end: date
     numeric_id = r"try_cast(regexp_extract(promo_id, '\\A[0-9]{1,30}\\z', 0) AS decimal(30,0))"
     digits = (_highest(promotions, numeric_id) + serial).cast("string")
     created = _in_call_order(fresh).select(
-        *("tenant", "name", "call_id"),
+        "tenant", "name", "call_id",
         F.lpad(digits, F.greatest(F.length(digits), F.lit(_PROMO_ID_DIGITS)), "0").alias("promo_id"),
         (_highest(promotions, "array_max(concat(tiers.tier_id, benefits.tier_id))") + serial).alias("tier_id"),
         (_highest(promotions, "array_max(assignments.assignment_id)") + serial).alias("assignment_id"),
         day(start).alias("start_date"),
         day(end).alias("end_date"),
         F.lit(1).alias("status"),
-        *("sku", "min_value", "max_value", "per_each", "kind", "pct", "free_qty"),
+        "sku", "min_value", "max_value", "per_each", "kind", "pct", "free_qty",
         F.expr(f"IF(kind = {FREE_GOODS}, sku, NULL) AS bonus_sku"),
-        *("geo_node", "segment_node"),
+        "geo_node", "segment_node",
     )
     created = materialize(created, "created-promotions")
     complete = created.selectExpr(
-        *(*PROMOTION, "name", "start_date", "end_date", "status"),
+        *PROMOTION, "name", "start_date", "end_date", "status",
         "name AS description",
         "array(sku) AS skus",
         "array(struct(tier_id, min_value, max_value, per_each, false AS is_monetary)) AS tiers",

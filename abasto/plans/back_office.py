@@ -18,6 +18,7 @@ from abasto.operators.joins import skew_join
 from abasto.operators.promotions import upkeep as promotions
 from abasto.plans.update import Update, updating
 from abasto.settings import AS_OF, DEFAULT_LIST
+from abasto.sources import relational
 from abasto.sources.flags import normalise_flags
 from abasto.sources.schemas import CART
 from abasto.sources.scratch import new_folder
@@ -48,7 +49,9 @@ def insert_missing_prices(
     """Load supplied prices where the product has none on that list. Returns every price afterwards."""
     with updating(spark, source, "insert_missing_prices", output, calls) as update:
         requests = update.tables.calls("add_price", "sku", "list_id", "unit_price")
-        return _publish(update, "products", catalog.insert_missing_prices(update.tables["products"], requests), "prices")
+        return _publish(
+            update, "products", catalog.insert_missing_prices(update.tables["products"], requests), "prices"
+        )
 
 
 def backfill_prices(
@@ -91,7 +94,9 @@ def extend_promotions(
 ) -> DataFrame:
     """Move the end date of the listed enabled promotions to ``new_end``. Returns the before-and-after audit."""
     with updating(spark, source, "extend_promotions", output, calls) as update:
-        revision = promotions.extend(update.tables["promotions"], update.tables.calls("extend_promo", "promo_id"), new_end)
+        revision = promotions.extend(
+            update.tables["promotions"], update.tables.calls("extend_promo", "promo_id"), new_end
+        )
         return _publish(update, "promotions", revision, "promotion_extensions")
 
 
@@ -142,7 +147,9 @@ def enable_capabilities(
 ) -> DataFrame:
     """Let administrators edit their agent's voice and image capabilities. Returns every capability afterwards."""
     with updating(spark, source, "enable_capabilities", output) as update:
-        return _publish(update, "companies", make_editable(update.tables["companies"], codes, actor, as_of), "capabilities")
+        return _publish(
+            update, "companies", make_editable(update.tables["companies"], codes, actor, as_of), "capabilities"
+        )
 
 
 def publish_table_snapshot(
@@ -171,5 +178,16 @@ def publish_table_snapshot(
     return rows.groupBy("table_name", "tenant").agg(F.count("*").alias("n_rows"), F.sum("is_active").alias("n_active"))
 
 
+def export_relational_tables(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+    """Publish the nested tables as flat parent and child tables, for a relational database. Returns row counts."""
+    tables, store = Tables(spark, source), Store(spark, output or new_folder(spark, "relational"))
+    flat = {
+        child: rows for name in relational.PARENTS for child, rows in relational.flatten(name, tables[name]).items()
+    }
+    version = store.publish(store.latest(), flat)
+    names = (version.read(name).select(F.lit(name).alias("table_name")) for name in flat)
+    return reduce(DataFrame.union, names).groupBy("table_name").agg(F.count("*").alias("n_rows"))
+
+
 def _publish(update: Update, table: str, revision: Revision, report: str) -> DataFrame:
     return update.publish({table: revision.table, report: revision.report}).read(report)

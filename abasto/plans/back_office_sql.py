@@ -22,7 +22,8 @@ WHERE r.list_id IS NOT NULL
 """
 
 ENABLE_PRODUCTS_SQL = f"""
-SELECT r.tenant, r.sku, 'price' AS addition, r.list_id, base.unit_id, NULL::BIGINT AS profile_id, base.price, base.factor
+SELECT r.tenant, r.sku, 'price' AS addition, r.list_id, base.unit_id, NULL::BIGINT AS profile_id,
+       base.price, base.factor
 FROM ({calls("enable_product")}) r
 JOIN ({PRICES}) base ON base.tenant = r.tenant AND base.sku = r.sku AND base.list_id = 'P1' AND base.price > 0
 ANTI JOIN ({PRICES}) e ON e.tenant = r.tenant AND e.sku = r.sku AND e.list_id = r.list_id AND e.unit_id = base.unit_id

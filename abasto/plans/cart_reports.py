@@ -40,7 +40,7 @@ def cart_summary(spark: SparkSession, source: Source, *, output: str | None = No
     with updating(spark, source, "cart_summary", output) as update:
         headers, cart_lines = _shown_carts(update.tables, named)
         update.publish({"cart_documents": Documents(views.documents(headers, cart_lines))})
-    return views.summary_rows(headers, cart_lines)
+    return views.summary_rows(headers, cart_lines, update.tables["cart_lines"])
 
 
 def render_cart_receipts(spark: SparkSession, source: Source) -> DataFrame:

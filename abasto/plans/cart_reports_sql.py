@@ -116,7 +116,8 @@ FROM (SELECT r.call_id, r.add_all, coalesce(s.stock, 0) AS available, coalesce(h
              {wide("CASE WHEN r.add_all THEN greatest(available - in_cart, 0) ELSE coalesce(r.qty, 0) END")} AS wanted
       FROM ({calls("add_product")}) r
       LEFT JOIN ({CUSTOMER_CONTEXTS_SQL}) x ON x.tenant = r.tenant AND x.customer_id = nullif(r.customer_id, '')
-      LEFT JOIN ({STOCK_ON_HAND_SQL}) s ON s.tenant = r.tenant AND s.store = coalesce(x.store, r.store) AND s.sku = r.sku
+      LEFT JOIN ({STOCK_ON_HAND_SQL}) s
+             ON s.tenant = r.tenant AND s.store = coalesce(x.store, r.store) AND s.sku = r.sku
       LEFT JOIN ({PENDING_CARTS}) c ON c.tenant = r.tenant AND c.customer_id = r.customer_id
       LEFT JOIN (SELECT cart_id, sku, {_total("qty")} AS held FROM cart_lines GROUP BY cart_id, sku) h
              ON h.cart_id = c.cart_id AND h.sku = r.sku)

@@ -76,10 +76,8 @@ def remove_from_cart(
     """Remove a product, and the free goods that it earned, from each customer's pending cart, then reprice it."""
     with updating(spark, source, "remove_from_cart", output, calls) as update:
         state, outcomes = _edited(update, REMOVE, as_of, default_list)
-        outcomes = outcomes.selectExpr(
-            "call_id", "outcome != 'invalid' AS ok", "stored_cart_id", "rows_affected", "n_lines", "cart_total", "cart_id"
-        )
-        update.publish(state.tables(), outcomes)
+        columns = ["call_id", "outcome != 'invalid' AS ok", "stored_cart_id", "rows_affected", "n_lines", "cart_total"]
+        update.publish(state.tables(), outcomes.selectExpr(*columns, "cart_id"))
         return update.outcomes().drop("cart_id")
 
 
@@ -96,7 +94,9 @@ def start_carts(
     with updating(spark, source, "start_carts", output, calls) as update:
         requests = update.new_calls("start_cart", named_customer(), "store")
         carts, started = headers.start(update.tables["carts"], requests, update.tables, as_of, default_list)
-        update.publish({"carts": carts}, started.select("call_id", "outcome", "stored_cart_id", "created_by", "cart_id"))
+        update.publish(
+            {"carts": carts}, started.select("call_id", "outcome", "stored_cart_id", "created_by", "cart_id")
+        )
         return update.outcomes()
 
 
@@ -128,7 +128,9 @@ def patch_carts(
 ) -> DataFrame:
     """Merge partial updates into the cart headers, field by field. Returns all headers afterwards."""
     with updating(spark, source, "patch_carts", output, calls) as update:
-        patches = update.new_calls("patch_cart", "cart_id", "customer_id", "store", "status", "expires_at", *_amounts(*AMOUNTS))
+        patches = update.new_calls(
+            "patch_cart", "cart_id", "customer_id", "store", "status", "expires_at", *_amounts(*AMOUNTS)
+        )
         carts, outcomes = headers.patch(update.tables["carts"], patches, as_of)
         return update.publish({"carts": carts}, outcomes).read("carts").select(*CART, *headers.PATCHABLE, "updated_at")
 
@@ -227,7 +229,9 @@ def remove_cart_lines(
     with updating(spark, source, "remove_cart_lines", output, calls) as update:
         requests = update.new_calls("remove_line", *LINE, "sku")
         remaining, outcomes = lines.remove(update.tables["cart_lines"], update.tables["carts"], requests)
-        return _lines(update.publish(_repriced(update, as_of, _cart_ids(outcomes.where("ok")), lines=remaining), outcomes))
+        return _lines(
+            update.publish(_repriced(update, as_of, _cart_ids(outcomes.where("ok")), lines=remaining), outcomes)
+        )
 
 
 def repair_orphan_lines(

@@ -158,7 +158,8 @@ FROM carts c ANTI JOIN ({calls("delete_cart")}) USING (cart_id, tenant)
 CHOOSE_PROMOTIONS_SQL = f"""
 WITH accepted AS (
     SELECT c.cart_id, r.call_id, r.tool, r.sku, r.promo_id
-    FROM ({calls("choose_promo", "clear_promo")}) r JOIN ({newest_carts("status = 'ACTIVE'")}) c USING (tenant, customer_id)
+    FROM ({calls("choose_promo", "clear_promo")}) r
+    JOIN ({newest_carts("status = 'ACTIVE'")}) c USING (tenant, customer_id)
     WHERE r.tool = 'clear_promo' OR r.sku IS NOT NULL AND r.promo_id IS NOT NULL
 )
 SELECT * FROM (

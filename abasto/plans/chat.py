@@ -56,7 +56,7 @@ def export_template_documents(
         found = templates.find_templates(update.tables.calls("get_templates", "input_text"), documents)
         published = update.publish({"template_documents": Documents(found)}).read("template_documents")
     return published.selectExpr(
-        *("call_id", "template_id", "size(components) AS n_components"),
+        "call_id", "template_id", "size(components) AS n_components",
         "size(flatten(components.buttons)) AS n_buttons",
         "size(flatten(components.examples)) AS n_examples",
     )
@@ -101,7 +101,7 @@ def escalate_to_human(
     """
     with updating(spark, source, "escalate_to_human", output, calls) as update:
         requests = update.new_calls("escalate", "input_text", "handoff")
-        tickets = escalations.ticketed(requests, update.tables["companies"], issued=update.outcomes())
+        tickets = escalations.ticketed(requests, update.tables["companies"], issued=update.earlier_outcomes)
         documents = Documents(escalations.handoff_documents(tickets), keep_nulls=False, append=True)
         update.publish({"handoffs": documents}, tickets)
         return update.outcomes()

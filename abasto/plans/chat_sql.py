@@ -15,7 +15,8 @@ def _string(document: str, path: str) -> str:
     return f"CASE WHEN json_type({document}, '{path}') = 'VARCHAR' THEN nullif({document} ->> '{path}', '') END"
 
 
-_ANSWER = f"coalesce({', '.join(_string('response', p) for p in ('$.content.parts[0].text', '$.response.text', '$.text'))})"
+_ANSWER_PATHS = ("$.content.parts[0].text", "$.response.text", "$.text")
+_ANSWER = f"coalesce({', '.join(_string('response', path) for path in _ANSWER_PATHS)})"
 
 MESSAGES = f"""
 SELECT event_id, received_at, c.tenant, c.agent, document ->> '$.messages[0].from' AS sender,
@@ -36,7 +37,8 @@ FROM (SELECT event_id, trim(coalesce({_ANSWER}, ''), {_BLANKS}) AS words
 
 PARSE_IMAGE_RESULTS_SQL = f"""
 WITH texts AS (
-    SELECT event_id, replace(regexp_replace(coalesce({_ANSWER}, image_response), '```json', '', 'gi'), '```', '') AS text
+    SELECT event_id,
+           replace(regexp_replace(coalesce({_ANSWER}, image_response), '```json', '', 'gi'), '```', '') AS text
     FROM (SELECT *, {_parsed("image_response")} AS response FROM chat_events WHERE image_response IS NOT NULL)
 ), answers AS (
     SELECT event_id, {_string("answer", "$.tipo_producto")} AS kind, {_string("answer", "$.marca")} AS brand,
@@ -105,7 +107,8 @@ WHERE t.active AND NOT t.is_deleted
 GET_TEMPLATES_SQL = f"""
 WITH firsts AS (
     SELECT *,
-           (SELECT list(e.parameter_name ORDER BY e.parameter_name NULLS FIRST) FROM unnest(examples) u(e)) AS variables,
+           (SELECT list(e.parameter_name ORDER BY e.parameter_name NULLS FIRST)
+            FROM unnest(examples) u(e)) AS variables,
            (SELECT list(b.button_text ORDER BY b.sort_order NULLS FIRST, b.button_text NULLS FIRST)
             FROM unnest(buttons) u(b)) AS button_texts
     FROM ({_COMPONENTS})
@@ -136,7 +139,8 @@ SELECT call_id, tenant, coalesce(last_ticket, 0) + row_number() OVER (PARTITION
 FROM ({calls("escalate")})
 LEFT JOIN (SELECT tenant, max(TRY_CAST(entry_value AS INTEGER)) AS last_ticket
            FROM ({entries("companies", "chat_context", "tenant")})
-           WHERE entry_key = 'customer_code' AND regexp_full_match(entry_value, '[0-9]+') GROUP BY tenant) USING (tenant)
+           WHERE entry_key = 'customer_code' AND regexp_full_match(entry_value, '[0-9]+')
+           GROUP BY tenant) USING (tenant)
 WHERE tenant IS NOT NULL
 """
 

@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from abasto.functions.times import holdout_period
 from abasto.operators.customers import identity, profiles, purchases, recommendations
 from abasto.settings import AS_OF, HISTORY_MONTHS, HOLDOUT_DAYS, RECOMMENDATIONS
-from abasto.functions.times import holdout_period
 from abasto.sources.tables import Source, Tables, named_customer
 
 
@@ -33,10 +33,14 @@ def customer_order_stats(spark: SparkSession, source: Source) -> DataFrame:
 def favourite_products(spark: SparkSession, source: Source) -> DataFrame:
     """Find every customer's most-bought product over all their invoices."""
     tables = Tables(spark, source)
-    return purchases.favourite_products(tables["invoices"], tables["invoice_lines"], tables["products"], tables["companies"])
+    return purchases.favourite_products(
+        tables["invoices"], tables["invoice_lines"], tables["products"], tables["companies"]
+    )
 
 
-def purchase_history(spark: SparkSession, source: Source, *, as_of: date = AS_OF, months: int = HISTORY_MONTHS) -> DataFrame:
+def purchase_history(
+    spark: SparkSession, source: Source, *, as_of: date = AS_OF, months: int = HISTORY_MONTHS
+) -> DataFrame:
     """Summarise what every customer bought of every product in the last ``months``."""
     tables = Tables(spark, source)
     invoices = purchases.recent_invoices(tables["invoices"], as_of, months)

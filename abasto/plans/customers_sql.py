@@ -97,7 +97,8 @@ QUALIFY position <= 5
 RECOMMENDATION_BACKTEST_SQL = f"""
 WITH sold AS ({_SOLD}), recommended AS (
     SELECT tenant, customer_id, sku, (row_number() OVER (
-        PARTITION BY tenant, customer_id ORDER BY sum(qty) DESC NULLS LAST, max(issued_at) DESC, sku))::INTEGER AS position
+        PARTITION BY tenant, customer_id
+        ORDER BY sum(qty) DESC NULLS LAST, max(issued_at) DESC, sku))::INTEGER AS position
     FROM sold WHERE issued_at >= TIMESTAMP '2025-04-01' AND issued_at < TIMESTAMP '2026-04-01'
     GROUP BY tenant, customer_id, sku QUALIFY position <= 5
 ), bought AS (

@@ -39,7 +39,9 @@ def learn_request_intents(
         )
         messages = materialize(messages, "intent-messages")
         model = intents.train(messages.where("NOT is_held_out"))
-        predicted = intents.predict(model, messages.where("is_held_out")).select("event_id", "intent_label", "predicted_intent")
+        predicted = intents.predict(model, messages.where("is_held_out")).select(
+            "event_id", "intent_label", "predicted_intent"
+        )
         tables = {"intent_predictions": predicted, "intent_quality": intents.accuracy(predicted)}
         return update.publish(tables, model=_saved(model, update)).read("intent_predictions")
 

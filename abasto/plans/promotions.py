@@ -117,4 +117,5 @@ def _sale_lines(tables: Tables, as_of: date) -> tuple[DataFrame, PromotionBook]:
 
 
 def _tier_rows(reached: DataFrame) -> DataFrame:
-    return reached.select(*LINE, "promo_id", "tier.tier_id", "pivot_value", "tier.min_value", "tier.max_value").distinct()
+    tiers = reached.select(*LINE, "promo_id", "tier.tier_id", "pivot_value", "tier.min_value", "tier.max_value")
+    return tiers.distinct()

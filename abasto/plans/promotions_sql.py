@@ -152,7 +152,9 @@ def _previews(matches: str, line: str) -> str:
     """
 
 
-MATCH_TIERS_SQL = f"SELECT cart_id, line_id, promo_id, tier_id, pivot_value, min_value, max_value FROM ({tier_matches()})"
+MATCH_TIERS_SQL = f"""
+SELECT cart_id, line_id, promo_id, tier_id, pivot_value, min_value, max_value FROM ({tier_matches()})
+"""
 BEST_TIERS_SQL = f"SELECT * FROM ({MATCH_TIERS_SQL}) QUALIFY {_HIGHEST_TIER.format(line='cart_id, line_id')}"
 BEST_DISCOUNTS_SQL = discounts(tier_matches())
 BEST_BONUSES_SQL = bonuses(tier_matches())

@@ -26,8 +26,8 @@ def search_products(
     tables = Tables(spark, source, calls)
     labeller = Labeller(PromotionBook.on(tables, as_of), tables["products"], DETAILED)
     return labeller.with_label(_search(tables, default_list).pages()).select(
-        *("call_id", "position", "page", "total", "sku", "name", "category", "brand", "unit", "gross_price"),
-        *("stock", "image", "promo_label", "hits", "is_exact"),
+        "call_id", "position", "page", "total", "sku", "name", "category", "brand", "unit", "gross_price",
+        "stock", "image", "promo_label", "hits", "is_exact",
     )
 
 
@@ -44,8 +44,8 @@ def search_promotions(
     requests = tables.calls("search_promotions", named_customer(), "store", text.page_number("page").alias("page"))
     labeller = Labeller(PromotionBook.on(tables, as_of), tables["products"], COMPACT)
     return promotion_pages(requests, tables, labeller, default_list).select(
-        *("call_id", "position", "page", "total", "has_more", "sku", "name", "unit", "gross_price", "stock"),
-        *("image", "promo_label"),
+        "call_id", "position", "page", "total", "has_more", "sku", "name", "unit", "gross_price", "stock",
+        "image", "promo_label",
     )
 
 
@@ -112,4 +112,6 @@ def unmet_searches(
 
 def _search(tables: Tables, default_list: str) -> ProductSearch:
     page = text.page_number("page").alias("page")
-    return ProductSearch(tables.calls("search_products", named_customer(), "store", "input_text", page), tables, default_list)
+    return ProductSearch(
+        tables.calls("search_products", named_customer(), "store", "input_text", page), tables, default_list
+    )

@@ -34,7 +34,8 @@ def _scored(requests: str) -> str:
     """
     return f"""
     WITH pairs AS ({sellable(f"SELECT *, {_TOKENS} AS tokens, {_soundex('query')} AS query_sound FROM ({placed})")}),
-    sounds AS (SELECT search_text, {_soundex("search_text[:60]")} AS sound FROM (SELECT DISTINCT search_text FROM pairs))
+    sounds AS (SELECT search_text, {_soundex("search_text[:60]")} AS sound
+               FROM (SELECT DISTINCT search_text FROM pairs))
     SELECT pairs.*, len(tokens)::INTEGER AS n_tokens,
            CASE WHEN len(tokens) = 0 THEN contains(search_text, query)::INTEGER
                 ELSE len([t FOR t IN tokens IF contains(search_text, t)]) END::INTEGER AS hits,
@@ -49,7 +50,8 @@ def search_pages(requests: str) -> str:
     SELECT m.call_id, position, page, total, m.sku, name, category, brand, unit, gross_price,
            floor(stock)::BIGINT AS stock, image, l.label AS promo_label, hits, hits > 0 AND hits = n_tokens AS is_exact
     FROM (SELECT *, count(*) OVER (PARTITION BY call_id) AS total,
-                 (row_number() OVER (PARTITION BY call_id ORDER BY hits DESC, score DESC, name, sku))::INTEGER AS position
+                 (row_number() OVER (
+                     PARTITION BY call_id ORDER BY hits DESC, score DESC, name, sku))::INTEGER AS position
           FROM (SELECT * FROM ({_scored(requests)})
                 QUALIFY hits > 0 OR score >= 3 AND max(hits) OVER (PARTITION BY call_id) = 0)) m
     LEFT JOIN ({PROMO_LABELS_DETAILED_SQL}) l USING (tenant, customer_id, sku)
@@ -95,7 +97,8 @@ RENDER_PRODUCT_CARDS_SQL = rf"""
 SELECT call_id, count(*)::INTEGER AS n_cards, concat_ws(chr(10),
     '[SEND_PRODUCTS]',
     string_agg(array_to_string([regexp_replace(coalesce(v, ''), '[|\r\n]', ' ', 'g')
-                                FOR v IN [sku, name, gross_price::VARCHAR, image, '']], '|'), chr(10) ORDER BY position),
+                                FOR v IN [sku, name, gross_price::VARCHAR, image, '']], '|'),
+               chr(10) ORDER BY position),
     '[/SEND_PRODUCTS]') AS message
 FROM ({SEARCH_PRODUCTS_SQL}) GROUP BY call_id
 """

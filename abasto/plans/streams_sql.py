@@ -39,7 +39,8 @@ WITH texts AS (
     FROM intents
 )
 SELECT event_id, tenant, sender, customer_id, intent,
-       CASE WHEN intent IN ('search', 'more') AND thread IS NOT NULL THEN first(product) OVER so_far END AS search_query,
+       CASE WHEN intent IN ('search', 'more') AND thread IS NOT NULL
+            THEN first(product) OVER so_far END AS search_query,
        CASE WHEN intent = 'promotions' THEN 1
             WHEN search_query IS NOT NULL THEN 1 + count(*) FILTER (intent = 'more') OVER so_far END::INTEGER AS page
 FROM threads WINDOW so_far AS (PARTITION BY thread ORDER BY event_id)

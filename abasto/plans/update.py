@@ -17,34 +17,40 @@ class Update:
     handed out again, so a restart, or a rerun over a longer table of calls, applies no call twice.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, job: str, output: str | None, calls: str | DataFrame | None):
+    def __init__(
+        self, spark: SparkSession, source: Source, job: str, output: str | None, calls: str | DataFrame | None
+    ):
         self.output = str(output or new_folder(spark, job))
         self._store = Store(spark, self.output)
         self._version = self._store.latest()
-        self._source = source_note(spark, source)
+        self.tables = Tables(spark, source, calls, changed=self._version)
+        self._source = self._version.notes.get("source") or source_note(spark, source)
         self._log = f"{job}_outcomes"
+        self.earlier_outcomes = self.tables.published(self._log)
         self._new_calls: DataFrame | None = None
-        self.tables = Tables(spark, source, calls, changed=self._version)
 
     def new_calls(self, tools: str | Sequence[str], *arguments: str | Column) -> DataFrame:
         """The distinct calls of ``tools`` that have no outcome yet."""
-        calls = self.tables.calls(tools, *arguments)
-        self._new_calls = calls.join(self.outcomes(), "call_id", "left_anti") if self._log in self._version else calls
+        self._new_calls = self.tables.calls(tools, *arguments)
+        if self.earlier_outcomes is not None:
+            self._new_calls = self._new_calls.join(self.earlier_outcomes, "call_id", "left_anti")
         return self._new_calls
 
     def publish(self, changes: Mapping[str, Change], outcomes: DataFrame | None = None, **notes: object) -> Version:
-        """Publish the changes as the next version, unless they come from calls and no call is new."""
+        """Publish the changes, and the ``outcomes`` of the new calls, as the next version. No new call, no version."""
         if outcomes is not None:
-            if self._log in self._version and self._new_calls.isEmpty():
-                return self._version
+            if self._log in self._version:
+                if self._new_calls.isEmpty():
+                    return self._version
+            elif self.earlier_outcomes is not None:
+                outcomes = outcomes.unionByName(self.earlier_outcomes)
             changes = {**changes, self._log: Append(outcomes)}
-        source = self._version.notes.get("source", self._source)
-        self._version = self._store.publish(self._version, changes, source=source, **notes)
+        self._version = self._store.publish(self._version, changes, source=self._source, **notes)
         return self._version
 
-    def outcomes(self) -> DataFrame | None:
-        """The outcomes of all calls that this job has applied under ``output``; None before its first run."""
-        return self._version.get(self._log)
+    def outcomes(self) -> DataFrame:
+        """After publishing: the outcomes of all calls that this job has applied, in this run or an earlier one."""
+        return self._version.read(self._log)
 
 
 @contextmanager

@@ -68,6 +68,10 @@ class Tables:
         """The distinct calls of the given tools: ``call_id``, ``tenant`` and the named arguments."""
         return distinct_calls(self["tool_calls"], tools, *arguments)
 
+    def published(self, name: str) -> DataFrame | None:
+        """A table as an earlier job last published it; None if none did."""
+        return next((version.read(name) for version in self._versions if name in version), None)
+
     def _follow(self, folder: str) -> str:
         """Pin the latest version of each store on the way back to the original tables, and return their folder."""
         visited = set()
@@ -78,9 +82,8 @@ class Tables:
         return folder
 
     def _find(self, name: str) -> str | DataFrame:
-        for version in self._versions:
-            if name in version:
-                return version.read(name)
+        if (published := self.published(name)) is not None:
+            return published
         if name in self._given:
             given = self._given[name]
             return given if isinstance(given, DataFrame) else str(given)

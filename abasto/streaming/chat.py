@@ -76,5 +76,7 @@ class AnswerSearches:
 
     def __call__(self, events: DataFrame, latest: Version) -> dict[str, Upsert]:
         requests = materialize(ClassifyRequests(self.tables).changed_requests(events, latest), "changed-requests")
-        answers = search_answers(requests.where("search_query IS NOT NULL"), self.tables, self.labeller, self.default_list)
+        answers = search_answers(
+            requests.where("search_query IS NOT NULL"), self.tables, self.labeller, self.default_list
+        )
         return {REQUESTS: Upsert(requests, ["event_id"]), OUTBOX: Upsert(answers, ["event_id"])}

@@ -39,7 +39,9 @@ class UpdateHistory:
 
         parts = sales.selectExpr(*PURCHASE, "qty", "IF(is_counted, 0L, 1L) AS n_purchases", "last_purchase")
         if HISTORY in latest:
-            parts = parts.unionByName(latest.read(HISTORY).join(sales, PURCHASE, "left_semi"))
+            parts = parts.unionByName(
+                latest.read(HISTORY).join(sales.select(PURCHASE).distinct(), PURCHASE, "left_semi")
+            )
         history = parts.groupBy("tenant", "customer_id", "sku").agg(
             F.sum("qty").cast(MONEY_SUM).alias("qty"),
             F.sum("n_purchases").alias("n_purchases"),

@@ -21,14 +21,18 @@ PROMOTIONS = [f"{n:02d}" for n in range(60)] + ["x", ""]
 STATUSES = ["ACTIVE", "ACTIVE", "ACTIVE", "LINK_SENT", "LINK_SENT", "READY", "CANCELLED", "CANCELLED", "active", ""]
 QUANTITIES = [-1, 0, 0.5, 1, 1, 2, 3, 4, 6, 7.25, 13, 100]
 PRICES = [-2, 0, 0.0005, 1, 2.125, 3.3333, 10, 10, 99.995]
-MOMENTS = ["2025-03-31", "2025-04-01", "2025-06-30T11:59:59", "2025-06-30T12:00", "2025-09-07T00:30", "2026-03-31T23:59"]
+MOMENTS = [
+    "2025-03-31", "2025-04-01", "2025-06-30T11:59:59", "2025-06-30T12:00", "2025-09-07T00:30", "2026-03-31T23:59"
+]
 MOMENTS += ["2026-04-01", "2026-06-29", "2026-06-30", "2026-06-30T12:00", "2026-06-30T12:00:01", "2027-01-01"]
 WORDS = ["Café", "cafe", "PAN", "panes", "Ñame", "100%", "a_e", "[x]", "té", "3 leches", "🙂", "Ashcraft", "pam", "x|y"]
 WORDS += ["línea\nnueva", "fin:", " sal ", ""]
 QUESTIONS = ["¿Cobran el flete?", "COBRAN  el flete", "¿Dan crédito?", "dan credito", "?", "", "¿Abren de noche?"]
 CHAT_TEXTS = ["¿Qué tienes?", "OFERTAS!", "más", "Más opciones\n", "otras", "mas", "busco café", "BUSCO panes", "busco"]
 CHAT_TEXTS += ["qué té tienes", "a ver tus  ñames", "necesito pam", "búsco a", "que que tienes", "hola", ""]
-FAQ_FILE = 'P,R\r\n¿Cobran el flete?,No, nunca\r\n\n dan crédito , "Sí, ""algo"""\nsin coma\n?,x\n¿Abren?,""\na,"\n,b\nc,d\r'
+FAQ_FILE = (
+    'P,R\r\n¿Cobran el flete?,No, nunca\r\n\n dan crédito , "Sí, ""algo"""\nsin coma\n?,x\n¿Abren?,""\na,"\n,b\nc,d\r'
+)
 CALLS_PER_TOOL = {
     "add_product": 400,
     "search_products": 250,
@@ -69,8 +73,12 @@ def tables(seed: int) -> dict[str, list[dict]]:
     tenants = list(dict.fromkeys(TENANTS))
     carts = [_cart(dice, cart_id) for cart_id in CARTS[:-3]]
     promotions = [_promotion(dice, promo_id) for promo_id in PROMOTIONS]
-    invoice_keys = {(dice.randrange(50), dice.choice(TENANTS), dice.choice(STORES), dice.choice("12")) for _ in range(400)}
-    invoice_keys = [dict(zip(("tx_no", "tenant", "store", "register"), key, strict=True)) for key in sorted(invoice_keys)]
+    invoice_keys = {
+        (dice.randrange(50), dice.choice(TENANTS), dice.choice(STORES), dice.choice("12")) for _ in range(400)
+    }
+    invoice_keys = [
+        dict(zip(("tx_no", "tenant", "store", "register"), key, strict=True)) for key in sorted(invoice_keys)
+    ]
     tools = [tool for tool, count in CALLS_PER_TOOL.items() for _ in range(count)]
     calls = [_call(dice, call_id, tool, carts) for call_id, tool in zip(dice.ids(len(tools)), tools, strict=True)]
     return {
@@ -89,7 +97,11 @@ def tables(seed: int) -> dict[str, list[dict]]:
         ],
         "promotions": promotions,
         "invoices": [
-            key | {"customer_id": dice.maybe(CUSTOMERS), "issued_at": dice.maybe(MOMENTS), "status": dice.maybe(list("VVVA"))}
+            key | {
+                "customer_id": dice.maybe(CUSTOMERS),
+                "issued_at": dice.maybe(MOMENTS),
+                "status": dice.maybe(list("VVVA")),
+            }
             for key in invoice_keys[5:]
         ],
         "invoice_lines": [dice.choice(invoice_keys) | _sale(dice) for _ in range(1200)],
@@ -115,7 +127,9 @@ def _company(dice: Dice, tenant: str) -> dict:
             "sort_order": dice.maybe([1, 2]),
             "media": dice.some(lambda: dice.choice("xyz"), 2),
             "examples": dice.some(lambda: {"parameter_name": dice.maybe(WORDS, 0.2), "example_value": "1"}, 3),
-            "buttons": dice.some(lambda: {"button_text": dice.maybe(WORDS, 0.2), "sort_order": dice.maybe([1, 2], 0.2)}, 3),
+            "buttons": dice.some(
+                lambda: {"button_text": dice.maybe(WORDS, 0.2), "sort_order": dice.maybe([1, 2], 0.2)}, 3
+            ),
         }
         for n in range(30)
     ]
@@ -125,7 +139,9 @@ def _company(dice: Dice, tenant: str) -> dict:
         "tax_rate": dice.maybe([0, 0.15], 0.3),
         "phone_number_id": "n2" if tenant == "" else "n1",
         "agent": dice.maybe(["007", "", "a/b"]),
-        "price_lists": [{"list_id": code, "active": dice.maybe(["S", "S", "N"], 0.2)} for code in ("P1", "P2", "P3", "")],
+        "price_lists": [
+            {"list_id": code, "active": dice.maybe(["S", "S", "N"], 0.2)} for code in ("P1", "P2", "P3", "")
+        ],
         "categories": listing("category_id", list("0123456")),
         "brands": listing("brand_id", list("0123456")),
         "units": listing("unit_id", UNITS[:2]),
@@ -257,7 +273,9 @@ def _cart(dice: Dice, cart_id: str) -> dict:
         "created_at": dice.choice(MOMENTS[-4:]),
         "updated_at": dice.maybe(MOMENTS),
         "expires_at": dice.maybe(MOMENTS[-4:], 0.3),
-        "choices": [{"sku": sku, "promo_id": dice.maybe(PROMOTIONS)} for sku in dice.sample(BUSY_SKUS, dice.randint(0, 4))],
+        "choices": [
+            {"sku": sku, "promo_id": dice.maybe(PROMOTIONS)} for sku in dice.sample(BUSY_SKUS, dice.randint(0, 4))
+        ],
     }
 
 
@@ -280,12 +298,19 @@ def _model_response(dice: Dice, texts: list) -> str:
 
 
 def _damaged(dice: Dice, text: str) -> str:
-    return dice.choice([text] * 40 + [text[:-1], text + "}", text + text, f"[{text}]", f" {text}\n", text.replace('"', "'"), ""])
+    return dice.choice(
+        [text] * 40 + [text[:-1], text + "}", text + text, f"[{text}]", f" {text}\n", text.replace('"', "'"), ""]
+    )
 
 
 def _event(dice: Dice, event_id: int) -> dict:
     def message() -> dict:
-        return {"from": dice.maybe(PHONES + ["c3"] * 5), "id": "m", "type": "text", "text": {"body": dice.maybe(CHAT_TEXTS, 0.2)}}
+        return {
+            "from": dice.maybe(PHONES + ["c3"] * 5),
+            "id": "m",
+            "type": "text",
+            "text": {"body": dice.maybe(CHAT_TEXTS, 0.2)},
+        }
 
     def photo() -> str:
         fields = {
@@ -294,9 +319,13 @@ def _event(dice: Dice, event_id: int) -> dict:
             "palabras_clave_busqueda": dice.maybe([["a", "", "b"], [], "a", [1, 2]]),
             "confianza": dice.maybe(["alta", True]),
         }
-        return dice.choice(["{}", "```json\n{}\n```", "```JSON{}```", "Aquí va: {}"]).format(_damaged(dice, json.dumps(fields)))
+        return dice.choice(["{}", "```json\n{}\n```", "```JSON{}```", "Aquí va: {}"]).format(
+            _damaged(dice, json.dumps(fields))
+        )
 
-    payload = {"metadata": {"phone_number_id": dice.maybe(["n1"] * 6 + ["n2", "n1 "])}, "messages": dice.some(message, 9)[:2]}
+    payload = {
+        "metadata": {"phone_number_id": dice.maybe(["n1"] * 6 + ["n2", "n1 "])}, "messages": dice.some(message, 9)[:2]
+    }
     if dice.random() < 0.1:
         payload["statuses"] = dice.choice([None, [], [{"id": "m", "status": "read"}]])
     voice_note = _model_response(dice, [*CHAT_TEXTS, " \n", "[SIN_VOZ]", "\t[AUDIO_INAUDIBLE] ", "[sin_voz]", 7])
@@ -320,7 +349,9 @@ def _call(dice: Dice, call_id: int, tool: str, carts: list[dict]) -> dict:
         "identify": PHONES + CUSTOMERS,
         "ask_faq": QUESTIONS,
         "checkout_link": ["u?a=1", "u?mode=x", "u?MODE=x", ""],
-        "search_products": [*WORDS, "a", "é", " ", "e p", "pan pan cafés", "PANES bebidas", "kafe", "pim", "asc", "%", ".*"],
+        "search_products": [
+            *WORDS, "a", "é", " ", "e p", "pan pan cafés", "PANES bebidas", "kafe", "pim", "asc", "%", ".*"
+        ],
     }
     return {
         "call_id": call_id,
@@ -342,7 +373,9 @@ def _call(dice: Dice, call_id: int, tool: str, carts: list[dict]) -> dict:
         "status": dice.maybe(STATUSES, 0.1),
         "expires_at": dice.maybe(MOMENTS, 0.5),
         "amounts": dice.maybe([{name: dice.maybe(PRICES, 0.4) for name in ("subtotal", "discounts", "total")}], 0.3),
-        "handoff": dice.maybe([{"phone": dice.maybe(PHONES + ["c3"] * 9), "customer_name": dice.maybe(["Ana", "", " "])}]),
+        "handoff": dice.maybe(
+            [{"phone": dice.maybe(PHONES + ["c3"] * 9), "customer_name": dice.maybe(["Ana", "", " "])}]
+        ),
         "setup": dice.maybe(
             [
                 {

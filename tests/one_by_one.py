@@ -60,14 +60,18 @@ class Shop:
         qty = max(available - in_cart, ZERO) if call["add_all"] else call["qty"] or ZERO
         result.update(available=available, in_cart=in_cart, qty=qty)
         if not (qty > 0 and in_cart + qty <= available):
-            return result | {"outcome": "too_few" if not call["add_all"] else "all_in_cart" if available > 0 else "no_stock"}
+            return result | {
+                "outcome": "too_few" if not call["add_all"] else "all_in_cart" if available > 0 else "no_stock"
+            }
         if self.products.get((call["tenant"], sku), {}).get("active") != "S":
             return result | {"outcome": "unknown_sku"}
 
         homes = [line for line in cart["lines"] if line["sku"] == sku and line["line_type"] == "SALE"]
         if not homes:
             line_id = max((line["line_id"] for line in cart["lines"]), default=0) + 1
-            homes = [dict.fromkeys(LINE_FIELDS) | dict(line_id=line_id, sku=sku, line_type="SALE", qty=0, unit_price=ZERO)]
+            homes = [
+                dict.fromkeys(LINE_FIELDS) | dict(line_id=line_id, sku=sku, line_type="SALE", qty=0, unit_price=ZERO)
+            ]
             cart["lines"] += homes
         line = min(homes, key=lambda line: line["line_id"])
         line["qty"] = None if line["qty"] is None else line["qty"] + qty
@@ -109,7 +113,9 @@ class Shop:
         return cart
 
     def reprice(self, cart):
-        lines = sorted((line for line in cart["lines"] if line["line_type"] != "BONUS"), key=lambda line: line["line_id"])
+        lines = sorted(
+            (line for line in cart["lines"] if line["line_type"] != "BONUS"), key=lambda line: line["line_id"]
+        )
         cart["ledger"] = []
         for line in [line for line in lines if line["line_type"] == "SALE"]:
             discounts, gifts = self.offers(cart, line)
@@ -117,7 +123,9 @@ class Shop:
             if discounts:
                 pct, promo_id = min(discounts, key=lambda offer: (-offer[0], offer[1]))
                 line["line_discounts"] = times(line["line_subtotal"], pct / 100)
-                cart["ledger"].append({"line_id": line["line_id"], "promo_id": promo_id, "amount": line["line_discounts"]})
+                cart["ledger"].append(
+                    {"line_id": line["line_id"], "promo_id": promo_id, "amount": line["line_discounts"]}
+                )
             known = None not in (line["line_subtotal"], line["line_discounts"])
             line["line_total"] = line["line_subtotal"] - line["line_discounts"] if known else None
             if gifts:
@@ -145,7 +153,9 @@ class Shop:
                 if tiers and benefit["kind"] == 2 and (benefit["free_qty"] or 0) > 0:
                     tier = min(tiers, key=lambda tier: (-tier["min_value"], tier["tier_id"]))
                     if (tier["per_each"] or 0) > 0 and tier["pivot"] >= tier["per_each"]:
-                        gifts.append((math.floor(tier["pivot"] / tier["per_each"]) * benefit["free_qty"], benefit["bonus_sku"]))
+                        gifts.append(
+                            (math.floor(tier["pivot"] / tier["per_each"]) * benefit["free_qty"], benefit["bonus_sku"])
+                        )
         return discounts, gifts
 
     def is_eligible(self, cart, promotion):
@@ -161,7 +171,9 @@ class Shop:
         geography, segments = self.ancestors(customer, "geo_node"), self.ancestors(customer, "segment_node")
         for assignment in promotion["assignments"]:
             required = {target["node_id"] for target in assignment["targets"] if target["kind"] == 13} - {None}
-            if geography & {target["node_id"] for target in assignment["targets"]} and (not required or required & segments):
+            if geography & {target["node_id"] for target in assignment["targets"]} and (
+                not required or required & segments
+            ):
                 return True
         return False
 

@@ -65,7 +65,9 @@ def promotion(promo_id: str, sku: str = "tea", tiers=(), benefits=(), **fields)
 
 
 def cart(cart_id: str = "k", status: str | None = "ACTIVE", **fields) -> dict:
-    return {"cart_id": cart_id, "tenant": "t", "customer_id": "c", "status": status, "created_at": "2026-06-01", **fields}
+    return {
+        "cart_id": cart_id, "tenant": "t", "customer_id": "c", "status": status, "created_at": "2026-06-01", **fields
+    }
 
 
 def line(line_id: int, sku: str, qty, cart_id: str = "k", **fields) -> dict:

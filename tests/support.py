@@ -30,6 +30,10 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def table_paths(folder: str) -> dict[str, str]:
+    return {name: f"{folder}/{name}.parquet" for name in TABLES}
+
+
 def read_table(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 

@@ -9,7 +9,7 @@ from abasto.plans.promotions import best_bonuses
 from abasto.sources.store import Store
 from abasto.sources.tables import SchemaError
 from tests.rows import TREES, assignment, call, cart, company, customer, line, price, product, promotion
-from tests.support import TABLES, assert_same_rows, by_key, records
+from tests.support import TABLES, assert_same_rows, by_key, records, table_paths
 
 # Each job with the condition under which a row of its result reports a change.
 CHANGES = [
@@ -43,7 +43,9 @@ def test_a_created_promotion_prices_carts(spark, shop, tmp_path):
         cart_lines=[line(1, "rice", 13)],
         tool_calls=[call(1, "define_promo", input_text="Arroz", sku="rice", setup=setup)],
     )
-    back_office.create_promotions(spark, source, output=tmp_path, start_date=date(2027, 1, 1), end_date=date(2027, 1, 2))
+    back_office.create_promotions(
+        spark, source, output=tmp_path, start_date=date(2027, 1, 1), end_date=date(2027, 1, 2)
+    )
     assert by_key(best_bonuses(spark, tmp_path, as_of=date(2027, 1, 2)), "promo_id", "bonus_qty") == {"000000042": 4}
 
 
@@ -59,7 +61,9 @@ def test_a_new_assignment_gets_an_unused_id(spark, shop, tmp_path):
 
 
 def test_backfill_takes_the_lowest_unit_of_the_given_list(spark, shop):
-    tea = product("tea", prices=[price(1), price(0, "P5", "1"), price(9, "P5", "2"), price(3, "P5", "3")], profiles=[7, 7])
+    tea = product(
+        "tea", prices=[price(1), price(0, "P5", "1"), price(9, "P5", "2"), price(3, "P5", "3")], profiles=[7, 7]
+    )
     source = shop(products=[tea], tool_calls=[call(1, "backfill_prices", list_id="P8", setup={"profile_id": 7})])
     assert by_key(back_office.backfill_prices(spark, source, source_list="P5"), "list_id", "price") == {"P8": 9}
 
@@ -79,14 +83,16 @@ def test_snapshot_has_boolean_flags_and_exact_codes(spark, shop, tmp_path):
     }
     snapshot = Store(spark, tmp_path).version(5)
     assert [entry["active"] for entry in records(snapshot.read("companies"))[0]["price_lists"]] == [True, False, None]
-    assert by_key(snapshot.read("products"), "sku", "active", "images") == {"01": (False, [{"url": "u", "active": False}])}
+    assert by_key(snapshot.read("products"), "sku", "active", "images") == {
+        "01": (False, [{"url": "u", "active": False}])
+    }
     assert records(snapshot.read("promotions"))[0]["assignments"][0]["status"] is True
     assert [path.name for path in tmp_path.glob("data/*/products.parquet/*=*")] == ["tenant_folder=007"]
 
 
 def test_a_stopped_snapshot_is_invisible_and_a_rerun_completes_it(spark, shop, tmp_path):
     folder = shop(carts=[cart()], cart_lines=[line(1, "tea", 1)])
-    source = {name: f"{folder}/{name}.parquet" for name in TABLES}
+    source = table_paths(folder)
     failing = spark.read.parquet(source["cart_lines"]).where("assert_true(qty < 0) IS NULL")
     with pytest.raises(Exception, match="is not true"):
         back_office.publish_table_snapshot(spark, source | {"cart_lines": failing}, output=tmp_path)
@@ -99,7 +105,7 @@ def test_a_stopped_snapshot_is_invisible_and_a_rerun_completes_it(spark, shop, t
 def test_a_missing_or_mistyped_column_stops_the_snapshot(spark, shop, tmp_path):
     folder = shop()
     spark.sql("SELECT 1 AS store, 't' AS tenant, 'tea' AS sku").write.parquet(f"{tmp_path}/lots")
-    source = {name: f"{folder}/{name}.parquet" for name in TABLES} | {"inventory": f"{tmp_path}/lots"}
+    source = table_paths(folder) | {"inventory": f"{tmp_path}/lots"}
     with pytest.raises(SchemaError, match="inventory.store is int, not string; inventory.qty is missing"):
         back_office.publish_table_snapshot(spark, source, output=tmp_path / "out")
     assert not (tmp_path / "out").exists()

@@ -8,7 +8,7 @@ import pytest
 from abasto.plans import cart_reports, cart_updates
 from abasto.sources.store import Store
 from tests.rows import TREES, bonus, call, cart, company, customer, free, line, lot, percent, product, promotion, tier
-from tests.support import assert_same_rows, by_key, records
+from tests.support import assert_same_rows, by_key, records, table_paths
 
 NOW = datetime(2026, 6, 30, 12)
 
@@ -24,7 +24,9 @@ def tea_shop(shop):
         "inventory": [lot("tea", 10), lot("rice", 50)],
         "promotions": [promotion("1", "tea", [tier(2, 6, 2)], [percent(6), free(1, "tea")])],
         "carts": [cart(total=1), cart("sent", "LINK_SENT", customer_id="other")],
-        "cart_lines": [line(1, "tea", 4), line(2, "ghost", 1), bonus(3, "tea", 2, origin=1), line(1, "rice", 2, "sent")],
+        "cart_lines": [
+            line(1, "tea", 4), line(2, "ghost", 1), bonus(3, "tea", 2, origin=1), line(1, "rice", 2, "sent")
+        ],
     }
     return lambda *calls: shop(tool_calls=list(calls), **tables)
 
@@ -35,7 +37,9 @@ def published(spark, output, table):
 
 def test_free_units_count_against_stock(spark, tea_shop):
     wishes = [{"qty": 4}, {"qty": 5}, {"add_all": True}]
-    checks = cart_reports.check_stock(spark, tea_shop(*(call(n, "add_product", sku="tea", **w) for n, w in enumerate(wishes))))
+    checks = cart_reports.check_stock(
+        spark, tea_shop(*(call(n, "add_product", sku="tea", **w) for n, w in enumerate(wishes)))
+    )
     assert by_key(checks, "call_id", "qty", "reason") == {0: (4, None), 1: (5, "too_few"), 2: (4, None)}
 
 
@@ -48,7 +52,9 @@ def test_a_rerun_applies_only_the_calls_that_are_new(spark, tea_shop, tmp_path):
 
     outcomes = cart_updates.add_to_cart(spark, tea_shop(first, second), output=tmp_path)
     assert by_key(outcomes, "call_id", "in_cart", "line_id") == {1: (0, 4), 2: (20, 4)}
-    assert by_key(published(spark, tmp_path, "cart_lines").where("sku = 'rice'"), "cart_id", "qty") == {"k": 40, "sent": 2}
+    assert by_key(published(spark, tmp_path, "cart_lines").where("sku = 'rice'"), "cart_id", "qty") == {
+        "k": 40, "sent": 2
+    }
 
 
 def test_merging_reprices_the_whole_line_and_reports_every_call(spark, tea_shop, tmp_path):
@@ -94,12 +100,20 @@ def test_jobs_under_one_output_build_on_each_other(spark, tea_shop, tmp_path):
     assert carts == {"other": ("CANCELLED", NOW, None, None), "new": ("ACTIVE", NOW, "annex", "P1")}
     assert by_key(published(spark, tmp_path, "cart_lines"), "cart_id", "sku") == {"sent": "rice"}
     assert by_key(published(spark, tmp_path, "delete_carts_outcomes"), "call_id", "rows_affected") == {4: 1, 5: 0}
-    assert by_key(cart_updates.start_carts(spark, tmp_path), "call_id", "outcome") == {1: "created", 2: "reused"}
+
+    # With that output as the source, the two calls are known and only their later copies are applied.
+    calls = spark.read.parquet(f"{source}/tool_calls.parquet")
+    again = cart_updates.start_carts(
+        spark, tmp_path, calls=calls.union(calls.withColumn("call_id", calls.call_id + 10))
+    )
+    assert by_key(again, "call_id", "outcome") == {1: "reopened", 2: "created", 11: "created", 12: "reused"}
 
 
 def test_a_cart_is_not_created_twice_even_without_the_outcomes(spark, tea_shop, tmp_path):
-    cart_updates.create_carts(spark, tea_shop(call(1, "create_cart")), output=tmp_path / "first")
-    cart_updates.create_carts(spark, tmp_path / "first", output=tmp_path / "second")
+    source = tea_shop(call(1, "create_cart"))
+    cart_updates.create_carts(spark, source, output=tmp_path / "first")
+    written = table_paths(source) | {"carts": published(spark, tmp_path / "first", "carts")}
+    cart_updates.create_carts(spark, written, output=tmp_path / "second")
     assert published(spark, tmp_path / "first", "carts").count() == 3
     assert_same_rows(published(spark, tmp_path / "second", "carts"), published(spark, tmp_path / "first", "carts"))
 
@@ -148,6 +162,8 @@ def test_cart_documents_put_each_bonus_after_its_origin(spark, tea_shop, tmp_pat
     files = tmp_path.glob("data/*/cart_documents.json/part-*")
     documents = {doc["cart_id"]: doc for file in files for doc in map(json.loads, file.read_text().splitlines())}
     assert sorted(documents) == ["k", "sent"]
-    assert [(entry["line_id"], entry["name"]) for entry in documents["k"]["lines"]] == list(zip([1, 3, 2], names, strict=True))
+    assert [(entry["line_id"], entry["name"]) for entry in documents["k"]["lines"]] == list(
+        zip([1, 3, 2], names, strict=True)
+    )
     assert documents["k"]["address"] == {"address": "Calle 1", "municipality": None, "province": None}
     assert documents["sent"]["header"]["status"] == "LINK_SENT"

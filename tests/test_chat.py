@@ -18,7 +18,9 @@ FAQ = {
 
 
 def test_faq_files_are_read_from_a_folder(spark, tmp_path):
-    (tmp_path / "007.csv").write_bytes('﻿P,R\r\n¿Abren?,Sí, a diario\r\n\nsin coma\nb,"x, ""y"""\n'.encode() + b"\xff\n")
+    (tmp_path / "007.csv").write_bytes(
+        '﻿P,R\r\n¿Abren?,Sí, a diario\r\n\nsin coma\nb,"x, ""y"""\n'.encode() + b"\xff\n"
+    )
     (tmp_path / "empty.csv").write_text("")
     entries = by_key(chat.read_faq_file(spark, {}, folder=tmp_path), "line_no", "tenant", "question", "answer")
     assert entries == {2: ("007", "¿Abren?", "Sí, a diario"), 5: ("007", "b", 'x, "y"')}
@@ -92,13 +94,17 @@ def test_the_agent_follows_a_conversation(spark, shop):
 
 def test_the_agent_answers_every_turn(spark, messy_tables):
     replies = by_key(chat.catalog_agent_replies(spark, messy_tables), "event_id", "reply")
-    assert sorted(replies) == sorted(run_sql(messy_tables, streams_sql.ROUTE_INBOUND_MESSAGES_SQL)["event_id"].to_pylist())
+    assert sorted(replies) == sorted(
+        run_sql(messy_tables, streams_sql.ROUTE_INBOUND_MESSAGES_SQL)["event_id"].to_pylist()
+    )
     assert all(replies.values())
 
 
 def test_tickets_are_kept_and_continued_by_later_runs(spark, shop, tmp_path):
     on_record = [{"entry_key": "customer_code", "entry_value": value} for value in ("7", "abc", "41")]
-    first = call(5, "escalate", input_text="queja", handoff={"phone": "555", "customer_name": "Ana", "contact_reason": ""})
+    first = call(
+        5, "escalate", input_text="queja", handoff={"phone": "555", "customer_name": "Ana", "contact_reason": ""}
+    )
     for calls in ([first], [first], [call(2, "escalate"), first]):
         source = shop(companies=[company(chat_context=on_record)], tool_calls=calls)
         tickets = chat.escalate_to_human(spark, source, output=tmp_path)

@@ -15,7 +15,8 @@ def test_every_job_is_listed_with_its_purpose():
 
 def test_options_reach_the_job(spark, shop, tmp_path):
     source = shop(promotions=[promotion("1")], tool_calls=[call(1, "extend_promo", promo_id="1")])
-    main(["extend_promotions", source, "--new-end", "2027-03-01", f"--output={tmp_path}/out", f"--result={tmp_path}/audit"])
+    places = [f"--output={tmp_path}/out", f"--result={tmp_path}/audit"]
+    main(["extend_promotions", source, "--new-end", "2027-03-01", *places])
     assert by_key(spark.read.parquet(f"{tmp_path}/audit"), "promo_id", "changed") == {"1": True}
     promotions = Store(spark, tmp_path / "out").latest().read("promotions")
     assert by_key(promotions, "promo_id", "end_date") == {"1": date(2027, 3, 1)}

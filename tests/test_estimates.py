@@ -12,7 +12,7 @@ from abasto.plans.customers import order_quantity_quantiles
 from abasto.plans.models import learn_repeat_purchases, learn_request_intents
 from abasto.sources.store import Store
 from tests.rows import company, message
-from tests.support import TABLES, assert_same_rows, by_key, read_table, records, run_sql
+from tests.support import assert_same_rows, by_key, read_table, records, run_sql, table_paths
 
 BOUGHT_AGAIN = """
     SELECT tenant, customer_id, sku, bool_or(issued_at >= '2026-04-01') AS bought_again
@@ -23,7 +23,7 @@ BOUGHT_AGAIN = """
 
 
 def altered(spark, folder, table, change):
-    paths = {name: f"{folder}/{name}.parquet" for name in TABLES}
+    paths = table_paths(folder)
     return paths | {table: change(spark.read.parquet(paths[table]))}
 
 
@@ -57,7 +57,9 @@ def test_intents_are_learnt_without_the_held_out_labels(spark, sample, tmp_path)
     # Made-up messages for the saved model.
     unseen = spark.sql("SELECT explode(array('BUSCO escobas', 'Quiero poner una queja')) AS body")
     scored = intents.predict(PipelineModel.load(version.notes["model"]), unseen)
-    assert by_key(scored, "body", "predicted_intent") == {"BUSCO escobas": "search", "Quiero poner una queja": "escalate"}
+    assert by_key(scored, "body", "predicted_intent") == {
+        "BUSCO escobas": "search", "Quiero poner una queja": "escalate"
+    }
 
 
 @pytest.mark.parametrize("label", [None, "", "faq"])

@@ -58,6 +58,10 @@ def test_a_top_k_is_trimmed_before_the_shuffle(sales):
 def test_running_aggregates_by_block_equal_one_window(sales):
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     rare_note = F.expr("IF(id % 700 = 0, note, NULL)")
-    expected = sales.withColumns({"total": F.coalesce(F.sum("id").over(earlier), F.lit(0)), "top": F.max(rare_note).over(earlier)})
-    by_block = over_earlier(sales, ["key"], id_block("id", 8), ["id"], sums={"total": F.col("id")}, maxima={"top": rare_note})
+    expected = sales.withColumns(
+        {"total": F.coalesce(F.sum("id").over(earlier), F.lit(0)), "top": F.max(rare_note).over(earlier)}
+    )
+    by_block = over_earlier(
+        sales, ["key"], id_block("id", 8), ["id"], sums={"total": F.col("id")}, maxima={"top": rare_note}
+    )
     assert_same_rows(by_block, expected)

@@ -11,7 +11,9 @@ from tests.support import assert_same_rows, run_sql
 
 def stated_result(name: str) -> str | None:
     module = f"{jobs()[name].__module__}_sql"
-    return getattr(importlib.import_module(module), f"{name.upper()}_SQL", None) if importlib.util.find_spec(module) else None
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), f"{name.upper()}_SQL", None)
 
 
 @pytest.mark.parametrize("name", [name for name in jobs() if stated_result(name)])

@@ -8,7 +8,21 @@ import pytest
 from abasto.plans import promotions
 from abasto.plans.cart_updates import apply_chosen_promotions, apply_promotions
 from abasto.sources.store import Store
-from tests.rows import TREES, assignment, bonus, call, cart, customer, free, line, node, percent, product, promotion, tier
+from tests.rows import (
+    TREES,
+    assignment,
+    bonus,
+    call,
+    cart,
+    customer,
+    free,
+    line,
+    node,
+    percent,
+    product,
+    promotion,
+    tier,
+)
 from tests.support import assert_same_rows, by_key, records
 
 OFFERS = [
@@ -72,7 +86,9 @@ def test_only_the_given_carts_are_repriced_on_the_given_day(spark, offers):
     source = offers(carts=[cart("a"), cart("b")], cart_lines=[line(1, "salt", 8, "a"), line(1, "salt", 8, "b")])
     only_a = spark.sql("SELECT 'a' AS cart_id")
     assert by_key(apply_promotions(spark, source, carts=only_a), "cart_id", "line_total") == {"a": 70, "b": 80}
-    assert by_key(apply_promotions(spark, source, as_of=date(2026, 7, 1)), "cart_id", "line_total") == {"a": 80, "b": 80}
+    assert by_key(apply_promotions(spark, source, as_of=date(2026, 7, 1)), "cart_id", "line_total") == {
+        "a": 80, "b": 80
+    }
 
 
 def test_an_eligible_choice_excludes_other_promotions_even_if_it_gives_nothing(spark, offers):
@@ -122,7 +138,9 @@ def test_defects_are_found_at_any_depth(spark, shop):
     chain = [node(f"chain{n}", f"chain{n - 1}" if n else None) for n in range(150)]
     ring = [node(f"ring{n}", f"ring{(n + 1) % 300}", status=None if n == 299 else 1) for n in range(300)]
     source = shop(hierarchy_nodes=[*chain, *ring, node("tail", "ring0"), node("own", "own"), node("lost", "nowhere")])
-    found = by_key(promotions.hierarchy_defects(spark, source), "node_id", "outcome", "top_node", "depth", "has_inactive")
+    found = by_key(
+        promotions.hierarchy_defects(spark, source), "node_id", "outcome", "top_node", "depth", "has_inactive"
+    )
     assert found == {
         **{f"chain{n}": ("root", "chain0", n, False) for n in range(150)},
         **{f"ring{n}": ("cycle", None, None, True) for n in range(300)},

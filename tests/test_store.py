@@ -40,7 +40,9 @@ def test_a_failed_write_publishes_none_of_its_tables(spark, tmp_path):
     folder = Store(spark, tmp_path)
     first = folder.publish(folder.latest(), {"left": pairs(spark, ("a", 1)), "right": pairs(spark, ("a", 1))})
     with pytest.raises(Exception, match="is not true"):
-        folder.publish(first, {"left": pairs(spark, ("a", 2)), "right": spark.range(2).where("assert_true(id = 0) IS NULL")})
+        folder.publish(
+            first, {"left": pairs(spark, ("a", 2)), "right": spark.range(2).where("assert_true(id = 0) IS NULL")}
+        )
     assert folder.numbers() == [1]
     assert contents(folder.latest(), "left") == [("a", 1)]
 
