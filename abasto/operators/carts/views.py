@@ -23,6 +23,7 @@ def read_carts(requests: DataFrame, carts: DataFrame, lines: DataFrame) -> DataF
     header = ["customer_id", "store", *AMOUNTS, "status", "created_at", "expires_at"]
     found = skew_join(requests, carts.select(*CART, *header), CART)
     one_line = skew_join(found.where("line_id IS NOT NULL"), lines, LINE, "left")
+    one_line = one_line.withColumn("line_id", F.expr("IF(line_type IS NULL, NULL, line_id)"))
     all_lines = _with_lines(found.where("line_id IS NULL").drop("line_id"), lines, lines)
     return one_line.unionByName(all_lines).select("call_id", *CART, *header, *_LINE_FIELDS)
 
