@@ -20,7 +20,7 @@ from abasto.sources.schemas import CUSTOMER, PRODUCT
 from abasto.sources.scratch import materialize
 
 # Counts and ages, all taken on a logarithmic scale.
-FEATURES = ["n_lines", "idle_days", "customer_lines", "customer_idle_days", "product_lines_per_buyer"]
+FEATURES = ["n_lines", "idle_days", "customer_lines", "customer_products", "customer_idle_days", "lines_per_buyer"]
 
 _STEPS_PER_UNIT = 4
 _SCORE_DECIMALS = 5
@@ -52,9 +52,11 @@ def observations(sold: DataFrame, periods: Mapping[str, tuple[date, date]], mont
     pairs = materialize(pairs, "purchase-pairs")
     customer, product = [*CUSTOMER, "period"], [*PRODUCT, "period"]
     customers = pairs.groupBy(*customer).agg(
-        F.sum("n_lines").alias("customer_lines"), F.min("idle_days").alias("customer_idle_days")
+        F.sum("n_lines").alias("customer_lines"),
+        F.count("*").alias("customer_products"),
+        F.min("idle_days").alias("customer_idle_days"),
     )
-    products = pairs.groupBy(*product).agg(F.avg("n_lines").alias("product_lines_per_buyer"))
+    products = pairs.groupBy(*product).agg(F.avg("n_lines").alias("lines_per_buyer"))
     on_grid = {name: F.rint(F.log1p(name) * _STEPS_PER_UNIT) / _STEPS_PER_UNIT for name in FEATURES}
     return skew_join(skew_join(pairs, customers, customer), products, product).withColumns(on_grid)
 
@@ -62,8 +64,8 @@ def observations(sold: DataFrame, periods: Mapping[str, tuple[date, date]], mont
 def train(examples: DataFrame) -> PipelineModel:
     """Fit a logistic regression.
 
-    The features lie on a coarse grid, so the examples collapse into weighted cells and the optimizer's passes cost the
-    same at any data size. One cell of each outcome is added, which keeps the fit defined without any history.
+    The features lie on a coarse grid, so the examples collapse into weighted cells and the optimizer's passes hardly
+    grow with the data. One cell of each outcome is added, which keeps the fit defined without any history.
     """
     cells = examples.groupBy(*FEATURES, F.col("bought_again").cast("double").alias("label")).count()
     prior = examples.sparkSession.range(0, 2, numPartitions=1).selectExpr(
@@ -84,8 +86,8 @@ def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
 
 
 def area_under_roc(scores: DataFrame) -> DataFrame:
-    """One row with the exact area, ties counting half. The window holds one row per rounded score."""
-    lower_scores = Window.partitionBy(F.col("score").isNull()).orderBy("score")
+    """One row with the exact area, ties counting half. Scores are rounded, so the window has 100,001 rows at most."""
+    lower_scores = Window.orderBy("score")
     return (
         scores.groupBy("score")
         .agg(F.count_if("bought_again").alias("hits"), F.count_if(~F.col("bought_again")).alias("misses"))

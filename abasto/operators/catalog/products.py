@@ -9,6 +9,12 @@ from abasto.settings import DEFAULT_TAX_RATE
 from abasto.sources.schemas import PRODUCT, STOCK
 
 _CURRENT_IMAGES = "filter(images, i -> i.active = 'S' AND i.url IS NOT NULL).url"
+# Each name that a product takes from its company, with the company's list and the product's code in it.
+_LISTED_IN = [
+    ("category", "categories", "category_id"),
+    ("brand", "brands", "brand_id"),
+    ("own_unit", "units", "unit_id"),
+]
 
 
 def stock_levels(inventory: DataFrame) -> DataFrame:
@@ -31,16 +37,12 @@ def selling_prices() -> Column:
 
 def price_on(prices: Column, list_id: Column) -> Column:
     """The entry of :func:`selling_prices` that applies on a list; null if there is none. No other list is tried."""
-    return entry_of(prices, "list_id", list_id)
+    return F.get(prices, (F.array_position(prices["list_id"], list_id) - 1).cast("int"))
 
 
-def entry_of(entries: Column, field: str, code: Column) -> Column:
-    """The first entry of a list of structs whose ``field`` is ``code``, or null."""
-    return F.get(entries, (F.array_position(entries[field], code) - 1).cast("int"))
-
-
-def with_tax(price: Column, tax_rate: Column) -> Column:
-    return cents(price * (F.coalesce(tax_rate, F.lit(DEFAULT_TAX_RATE)) + 1))
+def with_tax(price: str) -> Column:
+    """A price after the ``tax_rate`` of its row, to two places."""
+    return cents(F.col(price) * (F.coalesce("tax_rate", F.lit(DEFAULT_TAX_RATE)) + 1))
 
 
 def active_products(products: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def list_prices(products: DataFrame, companies: DataFrame) -> DataFrame:
         .select(*PRODUCT, "tax_rate", selling_prices().alias("prices"))
         .selectExpr("*", "inline(filter(prices, (p, i) -> NOT get(prices, i - 1).list_id <=> p.list_id))")
     )
-    gross_price = with_tax(F.col("price"), F.col("tax_rate")).alias("gross_price")
+    gross_price = with_tax("price").alias("gross_price")
     return entries.select("tenant", "sku", "list_id", "unit_id", "price", gross_price)
 
 
@@ -63,20 +65,14 @@ def described(products: DataFrame, companies: DataFrame) -> DataFrame:
 
     Also adds ``image`` and ``search_text``, and cuts ``prices`` down to the selling prices.
     """
-    listings = {
-        "category": entry_of(F.col("categories"), "category_id", F.col("category_id")),
-        "brand": entry_of(F.col("brands"), "brand_id", F.col("brand_id")),
-        "own_unit": entry_of(F.col("units"), "unit_id", F.col("unit_id")),
-    }
+    listings = companies.selectExpr("tenant", *(_names(column) for _, column, _ in _LISTED_IN))
+    sorted_out = products.withColumns({"prices": selling_prices(), "image": current_image()})
     return (
-        join_settings(products, companies.select("tenant", "categories", "brands", "units"))
-        .withColumns(listings)
-        .select(
-            *PRODUCT, "name", "active", "profiles",
-            *(F.expr(f"{name}.name AS {name}") for name in listings),
-            *(F.expr(f"{name} IS NOT NULL AS has_{name}") for name in listings),
-            selling_prices().alias("prices"),
-            current_image(),
+        join_settings(sorted_out, listings)
+        .selectExpr(
+            *PRODUCT, "name", "active", "profiles", "prices", "image",
+            *(f"{column}[{code}] AS {name}" for name, column, code in _LISTED_IN),
+            *(f"map_contains_key({column}, {code}) <=> true AS has_{name}" for name, column, code in _LISTED_IN),
         )
         .withColumn("search_text", F.expr("lower(concat(name, ' ', coalesce(category, ''), ' ', coalesce(brand, '')))"))
     )
@@ -84,10 +80,14 @@ def described(products: DataFrame, companies: DataFrame) -> DataFrame:
 
 def with_list_price(rows: DataFrame, companies: DataFrame) -> DataFrame:
     """Add the ``unit`` name and ``gross_price`` that described products have on each row's ``list_id``."""
-    entry = price_on(F.col("prices"), F.col("list_id"))
-    return join_settings(rows, companies.select("tenant", "tax_rate", "units")).withColumns(
-        {
-            "unit": entry_of(F.col("units"), "unit_id", entry["unit_id"])["name"],
-            "gross_price": with_tax(entry["price"], F.col("tax_rate")),
-        }
+    return (
+        join_settings(rows, companies.selectExpr("tenant", "tax_rate", _names("units")))
+        .withColumn("entry", price_on(F.col("prices"), F.col("list_id")))
+        .withColumns({"unit": F.expr("units[entry.unit_id]"), "gross_price": with_tax("entry.price")})
+        .drop("entry", "prices", "units", "tax_rate")
     )
+
+
+def _names(listing: str) -> str:
+    """One of a company's lists of codes and names, as a map."""
+    return f"map_from_entries({listing}) AS {listing}"

@@ -39,10 +39,9 @@ class ProductSearch:
         contexts = customer_contexts(tables["customer_master"], tables["companies"], default_list).selectExpr(
             *CUSTOMER, "store AS route_store", "profile_id", "catalog_list"
         )
+        base_lists = tables["companies"].select("tenant", "base_list")
         resolved = (
-            join_settings(
-                skew_join(requests, contexts, CUSTOMER, "left"), tables["companies"].select("tenant", "base_list")
-            )
+            join_settings(skew_join(requests, contexts, CUSTOMER, "left"), base_lists)
             .withColumns(
                 {
                     "store": F.coalesce("route_store", "store"),
@@ -96,7 +95,7 @@ def promotion_pages(
     searches = requests.select("search_id", "customer_id", *CONTEXT).distinct()
     promoted = labeller.labelled_skus(searches, ["search_id", *CONTEXT])
     matches = skew_join(promoted, shelves(tables), STOCK).where(OFFERED).select("search_id", "sku", "name", "stock")
-    pages = paginate(requests, materialize(matches, "promotion-matches"), ["name", "sku"], F.count("*"))
+    pages = paginate(requests, materialize(matches.distinct(), "promotion-matches"), ["name", "sku"], F.count("*"))
     return labeller.with_label(_with_details(pages, tables))
 
 
@@ -166,4 +165,4 @@ def _with_details(pages: DataFrame, tables: Tables) -> DataFrame:
     )
     detailed = with_list_price(skew_join(pages, details, PRODUCT), tables["companies"])
     whole_stock = F.floor("stock").cast("bigint")
-    return detailed.withColumn("stock", whole_stock).drop("search_id", "prices", "units", "tax_rate")
+    return detailed.withColumn("stock", whole_stock).drop("search_id")

@@ -34,9 +34,9 @@ def ancestors(nodes: DataFrame, max_depth: int = MAX_HIERARCHY_DEPTH) -> DataFra
 def defects(nodes: DataFrame, max_depth: int = MAX_HIERARCHY_DEPTH) -> DataFrame:
     """Follow every node to the end of its path, however deep, and say how the path ends.
 
-    Each self-join doubles the distance covered, so a depth of ``d`` takes about ``log2(d)`` of them.
-    If some node is ``n`` steps from the end of its path, or from an inactive node, then others on that path lie at
-    every smaller distance. So once a doubling finishes no walk and flags none, the open walks are the endless ones.
+    Each self-join doubles the distance covered, so a depth of ``d`` takes about ``log2(d)`` of them. If some node
+    is ``n`` steps from the end of its path, or from an inactive node, then others on that path lie at every smaller
+    distance. So once a pass finishes no walk and flags none, the open walks are the endless ones.
     """
     parents = nodes.selectExpr("node_id AS parent_id", "tenant", "node_id AS next")
     walks = nodes.join(parents, ["parent_id", "tenant"], "left").selectExpr(

@@ -85,9 +85,9 @@ class Labeller:
         return skew_join(labels, members, circle).select("tenant", "customer_id", "sku", "label")
 
     def labelled_skus(self, customers: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Each ``sku`` that has a label for a row of ``customers``, beside that row's ``keys``. No text is built."""
+        """Each ``sku`` that has a label for a row of ``customers``, beside that row's ``keys``; rows may repeat."""
         shown = self._book.displayable(self._book.locate(customers), "skus")
-        return shown.select(*keys, F.explode("skus").alias("sku")).distinct()
+        return shown.select(*keys, F.explode("skus").alias("sku"))
 
     def with_label(self, rows: DataFrame) -> DataFrame:
         """Add ``promo_label`` for each row's customer and product, or null."""

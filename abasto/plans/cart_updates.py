@@ -260,7 +260,7 @@ def _repriced(update: Update, as_of: date, cart_ids: DataFrame | None, **changed
 def _edited(update: Update, tool: str, as_of: date, default_list: str) -> tuple[CartState, DataFrame]:
     commands = update.new_calls(tool, "tool", named_customer(), "store", "sku", "qty", "unit_price", "add_all")
     desk = CommandDesk(update.tables, PromotionBook.on(update.tables, as_of), as_of, default_list)
-    return desk.edit(CartState.of(update.tables), commands)
+    return desk.edit(CartState.of(update.tables), tool, commands)
 
 
 def _amounts(*names: str) -> list[Column]:

@@ -1,4 +1,4 @@
-"""Per-batch steps over the chat event stream. Each reads only the sessions that its batch touches."""
+"""Per-batch steps over the chat event stream. Each recomputes and writes only the sessions that its batch touches."""
 
 from dataclasses import dataclass
 

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,10 +17,21 @@ def stated_result(name: str) -> str | None:
     return getattr(importlib.import_module(module), f"{name.upper()}_SQL", None)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, sample, messy_tables):
+    """The selected jobs, started side by side: on tables this small, one job alone leaves most cores idle."""
+    folders = {"sample": sample, "messy_tables": messy_tables}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(folders[params["source"]], params["name"]) for params in selected]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {case: pool.submit(lambda source, name: jobs()[name](spark, source).toArrow(), *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in jobs() if stated_result(name)])
-def test_job_matches_its_sql(spark, source, name):
+def test_job_matches_its_sql(results, source, name):
     expected = run_sql(source, stated_result(name))
-    result = jobs()[name](spark, source)
+    result = results[source, name].result()
     assert expected.num_rows > 0
-    assert result.columns == expected.column_names
+    assert result.column_names == expected.column_names
     assert_same_rows(result, expected)
