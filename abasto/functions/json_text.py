@@ -6,27 +6,34 @@ from pyspark.sql import functions as F
 _STANDARD_JSON = {
     "allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"
 }
+_SEAL = "_seal bigint"
 
 
 def parse_object(text: Column, schema: str) -> Column:
     """The declared fields of a text that is exactly one well-formed JSON object; else null.
 
-    Spark's parsers stop after the first value and would accept anything behind it. The text is therefore put in an
-    envelope that ends with the text's own hash, which the parser reaches only after one complete value. A field of an
-    unexpected type counts as damage too, so damaged texts are read a second time, for their syntax alone.
+    Spark's parsers stop after the first value and would accept anything behind it. The text is therefore put first in
+    a list of two, before a seal made of its own hash, which comes second only if the text is one complete value. A
+    field of an unexpected type counts as damage too, so damaged texts are read again, for their syntax alone.
 
     The result is a generator of one row. Filters on it are thus not pushed down with a copy of the parser each.
     """
     seal = F.xxhash64(text)
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    seal_by_syntax = F.from_json(envelope, "seal bigint", _STANDARD_JSON)["seal"]
+    envelope = F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
 
-    def checked(parsed: Column) -> Column:
-        found_seal = F.when(parsed["damage"].isNull(), parsed["seal"]).otherwise(seal_by_syntax)
-        return F.when(found_seal == seal, parsed["value"])
+    def opened(*fields: str) -> Column:
+        return F.from_json(envelope, f"pair array<struct<{', '.join(fields)}>>, damage string", _STANDARD_JSON)
 
-    parsed = F.from_json(envelope, f"value struct<{schema}>, seal bigint, damage string", _STANDARD_JSON)
-    return F.explode(F.transform(F.array(parsed), checked))
+    def is_intact(parsed: Column) -> Column:
+        seals = parsed["pair"]["_seal"]
+        return parsed["damage"].isNull() & (F.size(seals) == 2) & (F.get(seals, 1) == seal)
+
+    has_valid_syntax = F.exists(F.array(opened(_SEAL)), is_intact)
+
+    def contents(parsed: Column) -> Column:
+        return F.when(is_intact(parsed) | has_valid_syntax, F.get(parsed["pair"], 0))
+
+    return F.explode(F.transform(F.array(opened(schema, _SEAL)), contents))
 
 
 def string_at(value: Column, path: str = "$") -> Column:

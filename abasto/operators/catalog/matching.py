@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abasto.functions.text import SOUND_CODE_LENGTH, search_tokens, sound_code, sound_score
-from abasto.operators.catalog.contexts import CONTEXT
-from abasto.operators.catalog.shelves import OFFERED
+from abasto.operators.catalog.shelves import OFFERED, SECTION, in_sections
 from abasto.operators.joins import is_small, on_all_cores, unfolded_join
-from abasto.sources.schemas import STORE
 from abasto.sources.scratch import materialize
 
 GRAM_LENGTH = 3
@@ -26,16 +24,17 @@ def candidates(searches: DataFrame, shelves: DataFrame, by_token: bool = True, b
     ``searches`` has a ``search_id``, a context and a lower-case ``query``. ``hits`` counts the words found, repeats
     included; a query without words is looked for whole. ``score`` is the agreement of the sound codes, 0 to 4.
     """
-    lookups = _lookups(searches, by_token, by_sound)
+    queries = searches.select("query").distinct()
+    asked_for = materialize(_lookups(queries, by_token, by_sound).select("entry").distinct(), "search-entries")
+    shelves, searches = in_sections(shelves, searches)
     index = _index(shelves, by_token, by_sound)
-    asked_for = materialize(lookups.select("entry").distinct(), "search-entries")
     if is_small(asked_for):
         index = index.join(F.broadcast(asked_for), "entry", "left_semi")
     # A word counts where it first occurs, and equal sound codes meet under their first entry only.
     is_match = "IF(term IS NULL, place = 1 OR sound != query_sound, instr(search_text, term) = place)"
     score = sound_score(F.col("sound"), F.col("query_sound")).alias("score")
     return (
-        unfolded_join(index, lookups, ["entry", *STORE])
+        unfolded_join(index, _lookups(searches, by_token, by_sound), ["entry", *SECTION])
         .where(f"{is_match} AND {OFFERED}")
         .groupBy("search_id", "sku", "name", "stock", "n_tokens", score)
         .agg(F.count("term").cast("int").alias("hits"))
@@ -50,9 +49,8 @@ def _lookups(searches: DataFrame, by_token: bool, by_sound: bool) -> DataFrame:
     sounds = f"""transform(sequence(1, {SOUND_CODE_LENGTH}),
                            place -> struct(overlay(query_sound, '?', place) AS entry, string(NULL) AS term))"""
     probes = ", ".join([words] * by_token + [sounds] * by_sound)
-    return searches.withColumns({"tokens": search_tokens("query"), "query_sound": sound_code("query")}).selectExpr(
-        "search_id", *CONTEXT, "query_sound", "size(tokens) AS n_tokens", f"inline(concat({probes}))"
-    )
+    parsed = searches.withColumns({"tokens": search_tokens("query"), "query_sound": sound_code("query")})
+    return parsed.selectExpr("*", "size(tokens) AS n_tokens", f"inline(concat({probes}))")
 
 
 def _index(shelves: DataFrame, by_token: bool, by_sound: bool) -> DataFrame:
@@ -66,7 +64,7 @@ def _index(shelves: DataFrame, by_token: bool, by_sound: bool) -> DataFrame:
     entry = f"IF(span = {SOUND_CODE_LENGTH}, overlay(sound, '?', place), substring(search_text, place, span)) AS entry"
     sound = sound_code(F.left("search_text", F.lit(SOUND_SPAN))).alias("sound")
     return (
-        on_all_cores(shelves.select(*STORE, "sku", "name", "stock", "lists", "profiles", "search_text"))
+        on_all_cores(shelves.select(*SECTION, "sku", "name", "stock", "lists", "profiles", "search_text"))
         .select("*", sound)
         .withColumn("span", F.explode(F.lit(lengths)))
         .selectExpr("*", f"explode(sequence(1, {places})) AS place")

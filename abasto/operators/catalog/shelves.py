@@ -1,7 +1,7 @@
 """What each store has on its shelf, and which part of it a customer's context lets them buy.
 
-A shelf row carries the product's price lists and portfolios as short lists. All contexts of a store therefore share
-one shelf and test it in the join, instead of each building a catalog of its own.
+A shelf row carries the product's price lists and portfolios as short lists, so one shelf serves all contexts of its
+store and no context builds a catalog of its own.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -18,6 +18,10 @@ LISTABLE = "active = 'S' AND has_category AND has_brand"
 IN_PORTFOLIO = "(profile_id IS NULL OR array_contains(profiles, profile_id))"
 OFFERED = f"array_contains(lists, list_id) AND {IN_PORTFOLIO}"
 
+SECTION = ["section", *STORE]
+# Up to this many portfolios may share a store's whole shelf, where splitting it would cost more than it saves.
+MAX_SHARING_PORTFOLIOS = 16
+
 
 def in_stock(inventory: DataFrame) -> DataFrame:
     return stock_levels(inventory).where("stock > 0").drop("n_lots")
@@ -34,9 +38,25 @@ def shelves(tables: Tables) -> DataFrame:
     return skew_join(in_stock(tables["inventory"]), listable_products(tables), PRODUCT)
 
 
+def in_sections(shelf: DataFrame, contexts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Shelf rows and contexts, each with the ``section`` of their store in which they meet.
+
+    Most stores have a single section. One that serves many portfolios gets a section for each, plus one with
+    everything for contexts without a portfolio, so that it never pairs every portfolio with all of its stock.
+    """
+    is_crowded = F.approx_count_distinct("profile_id") > MAX_SHARING_PORTFOLIOS
+    stores = contexts.groupBy(*STORE).agg(is_crowded.alias("is_crowded"))
+    shelf_sections = "array_union(array(''), IF(is_crowded, CAST(profiles AS array<string>), array()))"
+    context_section = "IF(is_crowded AND profile_id IS NOT NULL, string(profile_id), '')"
+    return (
+        skew_join(shelf, stores, STORE).withColumn("section", F.explode(F.expr(shelf_sections))),
+        skew_join(contexts, stores, STORE).withColumn("section", F.expr(context_section)),
+    )
+
+
 def sellable_catalog(contexts: DataFrame, tables: Tables) -> DataFrame:
     """One row per context and product that its customers can buy."""
-    offered = skew_join(shelves(tables), contexts.select(*CONTEXT), STORE).where(OFFERED)
+    offered = skew_join(*in_sections(shelves(tables), contexts.select(*CONTEXT)), SECTION).where(OFFERED)
     return with_list_price(offered, tables["companies"]).select(
         "tenant", "store", "list_id", "profile_id", "sku", "name", "category", "brand", "unit",
         "gross_price", "stock", "image", "search_text",
@@ -76,15 +96,18 @@ def category_menus(requests: DataFrame, tables: Tables, default_list: str = DEFA
         .where("active = 'S' AND category != ''")
         .select(*PRODUCT, "category", "profiles", "prices")
     )
-    stocked = skew_join(in_stock(tables["inventory"]), entries, PRODUCT).select("*", F.inline("prices"))
+    stocked = skew_join(in_stock(tables["inventory"]), entries, PRODUCT)
     contexts = customer_contexts(tables["customer_master"], tables["companies"], default_list)
     requests = skew_join(requests, contexts.withColumnRenamed("catalog_list", "list_id"), CUSTOMER)
     requests = requests.withColumn("context", F.struct(*CONTEXT))
     # The window holds one row per category of a company.
     by_size = Window.partitionBy("context").orderBy(F.desc("n_products"), "category")
     menus = (
-        skew_join(stocked, requests.select(*CONTEXT).distinct(), ["list_id", *STORE])
+        skew_join(*in_sections(stocked, requests.select(*CONTEXT).distinct()), SECTION)
         .where(IN_PORTFOLIO)
+        .withColumn("entry", F.explode("prices"))
+        .where("entry.list_id = list_id")
+        .withColumn("price", F.col("entry.price"))
         .groupBy(*CONTEXT, "category")
         .agg(F.count("*").alias("n_products"), F.min("price").alias("min_price"), F.max("price").alias("max_price"))
         .select(F.struct(*CONTEXT).alias("context"), "category", "n_products", "min_price", "max_price")

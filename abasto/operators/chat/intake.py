@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abasto.functions.json_text import parse_object
-from abasto.operators.joins import join_settings
+from abasto.operators.joins import join_settings, on_all_cores
 from abasto.operators.ordering import top_per
 from abasto.sources.schemas import SESSION
 
@@ -20,7 +20,8 @@ def inbound_messages(events: DataFrame) -> DataFrame:
     """Keep the events that carry a message from someone, and add its fields. Receipts and broken JSON are dropped."""
     message = F.get("document.messages", 0)
     return (
-        events.withColumn("document", parse_object(F.col("payload"), PAYLOAD_SCHEMA))
+        on_all_cores(events)
+        .withColumn("document", parse_object(F.col("payload"), PAYLOAD_SCHEMA))
         .where("document.statuses IS NULL")
         .withColumns(
             {

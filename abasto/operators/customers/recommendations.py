@@ -23,27 +23,39 @@ from abasto.sources.schemas import CART, CUSTOMER, PRODUCT, STOCK, STORE
 from abasto.sources.scratch import materialize
 from abasto.sources.tables import Tables
 
+_SHOPPER = ["customer_id", "store", "list_id", "tenant"]
 # Requests that agree in all of these get the same answer. ``cart`` is a list of one id, or empty.
-_SITUATION = ["customer_id", "store", "list_id", "cart", "tenant"]
+_SITUATION = [*_SHOPPER, "cart"]
 
 
 def recommend(
     requests: DataFrame, tables: Tables, as_of: date, top: int = RECOMMENDATIONS, months: int = HISTORY_MONTHS
 ) -> DataFrame:
-    """For each request, the customer's most-bought products that are in stock, priced and not in the cart."""
+    """For each request, the customer's most-bought products that are in stock, priced and not in the cart.
+
+    A customer's products are ranked once per store. A cart with ``n`` lines can then push the answer no further
+    than ``n`` places down that ranking, so each cart looks only that deep.
+    """
     requests = materialize(_situated(requests, tables), "recommendation-requests")
-    situations = requests.select(*_SITUATION).distinct()
     invoices = recent_invoices(tables["invoices"], as_of, months)
     invoices = skew_join(invoices, requests.select(*CUSTOMER).distinct(), CUSTOMER, "left_semi")
     history = materialize(purchase_history(sold_lines(invoices, tables["invoice_lines"])), "purchase-history")
     stock = materialize(in_stock(tables["inventory"]), "stock")
 
-    products = listable_products(tables).where("has_own_unit")
-    in_cart = tables["cart_lines"].select(F.array("cart_id").alias("cart"), "sku").distinct()
-    offers = skew_join(_bought_and_stocked(situations, history, stock), products, PRODUCT)
-    offers = skew_join(offers.where("array_contains(lists, list_id)"), in_cart, ["sku", "cart"], "left_anti")
-    offers = offers.withColumn("price", price_on(F.col("prices"), F.col("list_id"))["price"])
-    return skew_join(requests, top_per(offers, _SITUATION, most_bought_first(), top), _SITUATION).selectExpr(
+    known = _bought_and_stocked(requests.select(*_SHOPPER).distinct(), history, stock)
+    offers = (
+        skew_join(known, listable_products(tables), PRODUCT)
+        .where("has_own_unit AND array_contains(lists, list_id)")
+        .withColumn("price", price_on(F.col("prices"), F.col("list_id"))["price"])
+    )
+    fullest_cart = requests.agg(F.max("n_in_cart")).first()[0] or 0
+    ranked = top_per(offers, _SHOPPER, most_bought_first(), top + fullest_cart, "rank")
+
+    within_reach = skew_join(requests.select(*_SITUATION, "n_in_cart").distinct(), ranked, _SHOPPER)
+    within_reach = within_reach.where(F.col("rank") <= F.col("n_in_cart") + top)
+    in_carts = tables["cart_lines"].selectExpr("array(cart_id) AS cart", "sku").distinct()
+    free = skew_join(within_reach, in_carts, ["sku", "cart"], "left_anti")
+    return skew_join(requests, top_per(free, _SITUATION, ["rank"], top), _SITUATION).selectExpr(
         "call_id", "position", "sku", "name", "category", "brand", "own_unit AS unit", "price", "stock", "image",
         "n_purchases", "last_purchase",
     )
@@ -76,6 +88,7 @@ def backtest(
 def _situated(requests: DataFrame, tables: Tables) -> DataFrame:
     """Resolve each request's cart, store and list; drop those that can have no answer."""
     carts = tables["carts"].selectExpr(*CART, "store AS cart_store", "array(cart_id) AS cart")
+    carts = carts.join(tables["cart_lines"].groupBy("cart_id").count(), "cart_id", "left")
     lists = customer_contexts(tables["customer_master"], tables["companies"]).select(*CUSTOMER, "recommend_list")
     known = skew_join(skew_join(requests, carts, CART, "left"), lists, CUSTOMER, "left")
     return (
@@ -85,12 +98,13 @@ def _situated(requests: DataFrame, tables: Tables) -> DataFrame:
             "coalesce(store, cart_store) AS store",
             "coalesce(recommend_list, base_list) AS list_id",
             "coalesce(cart, array()) AS cart",
+            "coalesce(count, 0) AS n_in_cart",
         )
         .dropna()
     )
 
 
-def _bought_and_stocked(situations: DataFrame, history: DataFrame, stock: DataFrame) -> DataFrame:
+def _bought_and_stocked(shoppers: DataFrame, history: DataFrame, stock: DataFrame) -> DataFrame:
     """Intersect each customer's history with their store's stock, walking whichever of the two is shorter.
 
     A counter-sales account has bought the tenant's whole range and asks at every store; walking its history each
@@ -98,7 +112,7 @@ def _bought_and_stocked(situations: DataFrame, history: DataFrame, stock: DataFr
     """
     history_sizes = history.groupBy(*CUSTOMER).agg(F.count("*").alias("n_bought"))
     stock_sizes = stock.groupBy(*STORE).agg(F.count("*").alias("n_stocked"))
-    sized = skew_join(skew_join(situations, history_sizes, CUSTOMER), stock_sizes, STORE)
+    sized = skew_join(skew_join(shoppers, history_sizes, CUSTOMER), stock_sizes, STORE)
     by_history = skew_join(skew_join(sized.where("n_bought <= n_stocked"), history, CUSTOMER), stock, STOCK)
     by_stock = skew_join(skew_join(sized.where("n_bought > n_stocked"), stock, STORE), history, PURCHASE)
     return by_history.unionByName(by_stock)

@@ -51,6 +51,7 @@ def join_settings(
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out rows that come from fewer files than there are cores, ahead of a step that is costly per row."""
+    """Deal out rows that come in fewer pieces than there are cores, ahead of a step that is costly per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    pieces = cores if rows.isStreaming else len(rows.inputFiles()) or rows.rdd.getNumPartitions()
+    return rows.repartition(cores) if pieces < cores else rows

@@ -158,7 +158,7 @@ def publish_table_snapshot(
     """Publish the business tables, or one tenant's, with boolean flags and split by tenant. Returns their row counts.
 
     A table with a missing or mistyped column stops the job before anything is written. A version that is already
-    published is left as it is.
+    published is left as it is. The snapshot can be the ``source`` of any other job, but not its ``output``.
     """
     store = Store(spark, output or new_folder(spark, "snapshot"))
     if version not in store.numbers():
@@ -167,7 +167,7 @@ def publish_table_snapshot(
         snapshot["cart_lines"] = skew_join(snapshot["cart_lines"], snapshot["carts"].select(*CART), ["cart_id"], "left")
         wanted = F.lit(True) if tenant is None else F.col("tenant") == tenant
         changes = {name: Replace(table.where(wanted), split_by="tenant") for name, table in snapshot.items()}
-        store.publish(Version(spark, store.root, version - 1), changes)
+        store.publish(Version(spark, store.root, version - 1), changes, is_snapshot=True)
 
     published = store.version(version)
     flagged = (

@@ -23,6 +23,8 @@ class Update:
         self.output = str(output or new_folder(spark, job))
         self._store = Store(spark, self.output)
         self._version = self._store.latest()
+        if self._version.notes.get("is_snapshot"):
+            raise ValueError(f"{self.output} holds snapshots, which never change; give it as the source instead")
         self.tables = Tables(spark, source, calls, changed=self._version)
         self._source = self._version.notes.get("source") or source_note(spark, source)
         self._log = f"{job}_outcomes"

@@ -1,36 +1,56 @@
-"""Turning the ordering system's ``'S'`` and ``1`` flags into booleans, for analysts who read a snapshot."""
+"""Converting between the ordering system's ``'S'`` and ``1`` flags and the booleans of a published snapshot."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-# Lists whose null flag means something else than "off": a price list without a flag serves recommendations only.
+# Each kind of flag, by column name and type, with its values for on and off.
+_FLAGS = {("active", StringType()): ("S", "N"), ("status", IntegerType()): (1, 0)}
+# Lists in which a null flag does not mean "off": a price list without a flag still serves recommendations.
 _NULL_MATTERS = {"price_lists"}
 
+# Converts one flag, given its values for on and off and the name of the list that it is in, if any.
+Conversion = Callable[[Column, object, object, str | None], Column]
+
 
 def normalise_flags(table: DataFrame) -> DataFrame:
     """Make every text ``active`` and integer ``status`` a boolean, also inside lists. Null becomes false."""
-    return table.withColumns(_flags(table.schema, table, keep_null=False))
+
+    def to_boolean(flag: Column, on: object, _off: object, within: str | None) -> Column:
+        return flag == on if within in _NULL_MATTERS else flag.eqNullSafe(on)
+
+    return table.withColumns(_converted(table.schema, table, None, to_boolean))
 
 
-def _flags(schema: StructType, parent: DataFrame | Column, keep_null: bool) -> dict[str, Column]:
-    return {f.name: _normalised(f, parent[f.name], keep_null) for f in schema if _holds_flag(f)}
+def restore_flags(table: DataFrame, declared: StructType) -> DataFrame:
+    """Give a snapshot's table the flags of its ``declared`` schema again, so that jobs can read it."""
+
+    def from_boolean(flag: Column, on: object, off: object, _within: str | None) -> Column:
+        return F.when(flag, on).when(~flag, off)
+
+    return table.withColumns(_converted(declared, table, None, from_boolean))
 
 
 def _holds_flag(column: StructField) -> bool:
     if isinstance(column.dataType, ArrayType) and isinstance(column.dataType.elementType, StructType):
         return any(map(_holds_flag, column.dataType.elementType))
-    return (column.name, column.dataType) in (("active", StringType()), ("status", IntegerType()))
+    return (column.name, column.dataType) in _FLAGS
+
+
+def _converted(schema: StructType, parent: DataFrame | Column, within: str | None, convert: Conversion) -> dict:
+    """New values for those columns of ``parent`` that are or hold flags."""
 
+    def value(column: StructField) -> Column:
+        if not isinstance(column.dataType, ArrayType):
+            return convert(parent[column.name], *_FLAGS[column.name, column.dataType], within)
 
-def _normalised(column: StructField, value: Column, keep_null: bool) -> Column:
-    if not isinstance(column.dataType, ArrayType):
-        on = "S" if column.name == "active" else 1
-        return value == on if keep_null else value.eqNullSafe(on)
+        def converted_entry(entry: Column) -> Column:
+            for name, flag in _converted(column.dataType.elementType, entry, column.name, convert).items():
+                entry = entry.withField(name, flag)
+            return entry
 
-    def entry_with_booleans(entry: Column) -> Column:
-        for name, flag in _flags(column.dataType.elementType, entry, column.name in _NULL_MATTERS).items():
-            entry = entry.withField(name, flag)
-        return entry
+        return F.transform(parent[column.name], converted_entry)
 
-    return F.transform(value, entry_with_booleans)
+    return {column.name: value(column) for column in schema if _holds_flag(column)}

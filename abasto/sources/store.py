@@ -87,6 +87,15 @@ class Version:
     def get(self, name: str) -> DataFrame | None:
         return self.read(name) if name in self else None
 
+    def read_folder(self, name: str, value: str) -> DataFrame:
+        """The rows of a split table that have one value in its ``split_by`` column, reading no other folder."""
+        table = self.tables[name]
+        column, (paths,) = table["split_by"], table["increments"]
+        schema = StructType.fromJson(table["schema"]).add(f"{column}_folder", "string")
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{paths['rows']}")
+        in_folder = F.col(f"{column}_folder").eqNullSafe(value or None)
+        return rows.where(in_folder & (F.col(column) == value)).drop(f"{column}_folder")
+
     def read(self, name: str) -> DataFrame:
         """The table's increments, less the rows that a later upsert replaced."""
         table = self.tables[name]
@@ -164,6 +173,7 @@ class Store:
         writer = rows.write
         match change:
             case Replace(split_by=str(column)):
+                entry["split_by"] = column
                 writer = rows.withColumn(f"{column}_folder", F.col(column)).write.partitionBy(f"{column}_folder")
             case Documents(keep_nulls=keep_nulls, append=append):
                 writer = writer.options(ignoreNullFields=not keep_nulls, **_JSON_TIME)

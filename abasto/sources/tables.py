@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from abasto.sources.files import Location
+from abasto.sources.flags import restore_flags
 from abasto.sources.schemas import OPTIONAL_TABLES, SCHEMAS
 from abasto.sources.store import Store, Version
 
@@ -70,7 +71,11 @@ class Tables:
 
     def published(self, name: str) -> DataFrame | None:
         """A table as an earlier job last published it; None if none did."""
-        return next((version.read(name) for version in self._versions if name in version), None)
+        version = next((version for version in self._versions if name in version), None)
+        if version is None:
+            return None
+        table = version.read(name)
+        return restore_flags(table, StructType.fromDDL(SCHEMAS[name])) if version.notes.get("is_snapshot") else table
 
     def _follow(self, folder: str) -> str:
         """Pin the latest version of each store on the way back to the original tables, and return their folder."""

@@ -5,11 +5,14 @@ from datetime import date
 import pytest
 
 from abasto.plans import back_office
+from abasto.plans.customers import recommend_products
+from abasto.plans.customers_sql import RECOMMEND_PRODUCTS_SQL
 from abasto.plans.promotions import best_bonuses
+from abasto.plans.promotions_sql import BEST_BONUSES_SQL
 from abasto.sources.store import Store
 from abasto.sources.tables import SchemaError
 from tests.rows import TREES, assignment, call, cart, company, customer, line, price, product, promotion
-from tests.support import TABLES, assert_same_rows, by_key, records, table_paths
+from tests.support import TABLES, assert_same_rows, by_key, read_table, records, run_sql, table_paths
 
 # Each job with the condition under which a row of its result reports a change.
 CHANGES = [
@@ -109,3 +112,19 @@ def test_a_missing_or_mistyped_column_stops_the_snapshot(spark, shop, tmp_path):
     with pytest.raises(SchemaError, match="inventory.store is int, not string; inventory.qty is missing"):
         back_office.publish_table_snapshot(spark, source, output=tmp_path / "out")
     assert not (tmp_path / "out").exists()
+
+
+def test_a_snapshot_serves_jobs_and_single_tenants(spark, messy_tables, tmp_path):
+    back_office.publish_table_snapshot(spark, messy_tables, output=tmp_path)
+    assert_same_rows(
+        recommend_products(spark, tmp_path, calls=f"{messy_tables}/tool_calls.parquet"),
+        run_sql(messy_tables, RECOMMEND_PRODUCTS_SQL),
+    )
+    assert_same_rows(best_bonuses(spark, tmp_path), run_sql(messy_tables, BEST_BONUSES_SQL))
+    with pytest.raises(ValueError, match="never change"):
+        back_office.enable_capabilities(spark, messy_tables, output=tmp_path)
+
+    snapshot = Store(spark, tmp_path).latest()
+    for tenant in ("01", "1", ""):
+        expected = [lot for lot in read_table(messy_tables, "inventory") if lot["tenant"] == tenant]
+        assert_same_rows(snapshot.read_folder("inventory", tenant), expected)

@@ -5,8 +5,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from abasto.operators import joins
+from abasto.operators.catalog import shelves
 from abasto.operators.ordering import id_block, over_earlier, top_per
-from tests.support import assert_same_rows
+from abasto.plans import catalog, catalog_sql, search, search_sql
+from tests.support import assert_same_rows, run_sql
 
 # Thresholds under which a few thousand rows behave as a large table does.
 AS_IF_LARGE = {
@@ -65,3 +67,20 @@ def test_running_aggregates_by_block_equal_one_window(sales):
         sales, ["key"], id_block("id", 8), ["id"], sums={"total": F.col("id")}, maxima={"top": rare_note}
     )
     assert_same_rows(by_block, expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (catalog.sellable_catalog, catalog_sql.SELLABLE_CATALOG_SQL),
+        (catalog.list_categories, catalog_sql.LIST_CATEGORIES_SQL),
+        (search.search_result_pages, search_sql.SEARCH_RESULT_PAGES_SQL),
+    ],
+    ids=["catalog", "categories", "search"],
+)
+def test_results_are_the_same_when_stores_are_split_and_nothing_is_small(
+    spark, messy_tables, monkeypatch, job, expected
+):
+    monkeypatch.setattr(shelves, "MAX_SHARING_PORTFOLIOS", 1)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    assert_same_rows(job(spark, messy_tables), run_sql(messy_tables, expected))
