@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from abasto.functions.text import SOUND_CODE_LENGTH, search_tokens, sound_code, sound_score
 from abasto.operators.catalog.shelves import OFFERED, SECTION, in_sections
 from abasto.operators.joins import is_small, on_all_cores, unfolded_join
+from abasto.sources.schemas import STORE
 from abasto.sources.scratch import materialize
 
 GRAM_LENGTH = 3
@@ -26,6 +27,7 @@ def candidates(searches: DataFrame, shelves: DataFrame, by_token: bool = True, b
     """
     queries = searches.select("query").distinct()
     asked_for = materialize(_lookups(queries, by_token, by_sound).select("entry").distinct(), "search-entries")
+    shelves = on_all_cores(shelves.select(*STORE, "sku", "name", "stock", "lists", "profiles", "search_text"))
     shelves, searches = in_sections(shelves, searches)
     index = _index(shelves, by_token, by_sound)
     if is_small(asked_for):
@@ -64,8 +66,7 @@ def _index(shelves: DataFrame, by_token: bool, by_sound: bool) -> DataFrame:
     entry = f"IF(span = {SOUND_CODE_LENGTH}, overlay(sound, '?', place), substring(search_text, place, span)) AS entry"
     sound = sound_code(F.left("search_text", F.lit(SOUND_SPAN))).alias("sound")
     return (
-        on_all_cores(shelves.select(*SECTION, "sku", "name", "stock", "lists", "profiles", "search_text"))
-        .select("*", sound)
+        shelves.select("*", sound)
         .withColumn("span", F.explode(F.lit(lengths)))
         .selectExpr("*", f"explode(sequence(1, {places})) AS place")
         .selectExpr("*", entry)

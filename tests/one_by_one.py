@@ -1,6 +1,6 @@
 """A deliberately naive shop that applies cart calls one at a time and reprices the whole cart after each.
 
-It shares no code with the library, and is what the batched and streamed jobs are compared with.
+It shares no logic with the library, and is what the batched and streamed jobs are compared with.
 """
 
 import math
@@ -8,7 +8,8 @@ from collections import defaultdict
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
-from tests.support import read_table
+from abasto.sources.store import Store
+from tests.support import assert_same_rows, read_table
 
 TODAY = date(2026, 6, 30)
 ZERO = Decimal(0)
@@ -198,3 +199,16 @@ class Shop:
     def name(cart) -> dict:
         """New carts have no id here, but a customer has at most one."""
         return {"tenant": cart["tenant"], "customer_id": cart["customer_id"], "stored_cart_id": cart["cart_id"]}
+
+
+def assert_published_carts_match(spark, source, output, shop):
+    """The headers, lines and ledger of the latest version under ``output`` are those of the shop."""
+    version = Store(spark, output).latest()
+    stored = spark.read.parquet(f"{source}/carts.parquet").selectExpr("cart_id", "cart_id AS stored_cart_id")
+    carts = version.read("carts").join(stored, "cart_id", "left")
+    name = ["tenant", "customer_id", "stored_cart_id"]
+    headers = [{key: value for key, value in header.items() if key != "n_lines"} for header in shop.headers()]
+    assert_same_rows(carts.select(*name, "status", "subtotal", "discounts_total", "total"), headers)
+    assert_same_rows(carts.join(version.read("cart_lines"), "cart_id").select(*name, *LINE_FIELDS), shop.lines())
+    ledger = carts.join(version.read("cart_discounts"), "cart_id")
+    assert_same_rows(ledger.select(*name, "line_id", "promo_id", "amount"), shop.ledger())

@@ -6,22 +6,10 @@ from abasto.plans.cart_updates import add_to_cart, remove_from_cart
 from abasto.plans.streams import stream_cart_state
 from abasto.sources.store import Store
 from abasto.streaming.carts import OUTCOMES
-from tests.one_by_one import LINE_FIELDS, Shop
+from tests.one_by_one import Shop, assert_published_carts_match
 from tests.support import assert_same_rows, by_key
 
 
-def assert_published_carts_match(spark, source, output, shop):
-    version = Store(spark, output).latest()
-    stored = spark.read.parquet(f"{source}/carts.parquet").selectExpr("cart_id", "cart_id AS stored_cart_id")
-    carts = version.read("carts").join(stored, "cart_id", "left")
-    name = ["tenant", "customer_id", "stored_cart_id"]
-    headers = [{key: value for key, value in header.items() if key != "n_lines"} for header in shop.headers()]
-    assert_same_rows(carts.select(*name, "status", "subtotal", "discounts_total", "total"), headers)
-    assert_same_rows(carts.join(version.read("cart_lines"), "cart_id").select(*name, *LINE_FIELDS), shop.lines())
-    ledger = carts.join(version.read("cart_discounts"), "cart_id")
-    assert_same_rows(ledger.select(*name, "line_id", "promo_id", "amount"), shop.ledger())
-
-
 @pytest.mark.parametrize(("job", "tool"), [(add_to_cart, "add_product"), (remove_from_cart, "remove_product")])
 def test_batch_equals_one_call_at_a_time(spark, source, tmp_path, job, tool):
     shop = Shop(source)
