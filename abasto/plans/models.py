@@ -1,9 +1,10 @@
 """Jobs that train a model, save it, and test it on the latest days, which it has not seen.
 
-Each publishes its predictions and their quality as a version whose ``model`` note is the path to load with
-``PipelineModel.load``.
+Each logs the model's quality and publishes it beside the predictions, in a version whose ``model`` note is the path of
+the saved model. Given that path as ``model``, a later run scores new data without training again.
 """
 
+import logging
 import uuid
 from datetime import date
 
@@ -20,12 +21,15 @@ from abasto.settings import AS_OF, HISTORY_MONTHS, HOLDOUT_DAYS, INTENT_HOLDOUT_
 from abasto.sources.scratch import materialize
 from abasto.sources.tables import Source
 
+logger = logging.getLogger(__name__)
+
 
 def learn_request_intents(
     spark: SparkSession,
     source: Source,
     *,
     output: str | None = None,
+    model: str | None = None,
     as_of: date = AS_OF,
     holdout_days: int = INTENT_HOLDOUT_DAYS,
 ) -> DataFrame:
@@ -38,12 +42,9 @@ def learn_request_intents(
             .select("event_id", "intent_label", "body", (F.col("received_at") >= instant(cutoff)).alias("is_held_out"))
         )
         messages = materialize(messages, "intent-messages")
-        model = intents.train(messages.where("NOT is_held_out"))
-        predicted = intents.predict(model, messages.where("is_held_out")).select(
-            "event_id", "intent_label", "predicted_intent"
-        )
-        tables = {"intent_predictions": predicted, "intent_quality": intents.accuracy(predicted)}
-        return update.publish(tables, model=_saved(model, update)).read("intent_predictions")
+        fitted = PipelineModel.load(model) if model else intents.train(messages.where("NOT is_held_out"))
+        predicted = intents.predict(fitted, messages.where("is_held_out")).drop("body", "is_held_out")
+        return _publish(update, "intent", predicted, intents.accuracy(predicted), model or _save(fitted, update))
 
 
 def learn_repeat_purchases(
@@ -51,6 +52,7 @@ def learn_repeat_purchases(
     source: Source,
     *,
     output: str | None = None,
+    model: str | None = None,
     as_of: date = AS_OF,
     holdout_days: int = HOLDOUT_DAYS,
     months: int = HISTORY_MONTHS,
@@ -59,17 +61,24 @@ def learn_repeat_purchases(
     with updating(spark, source, "learn_repeat_purchases", output) as update:
         sold = sold_lines(update.tables["invoices"], update.tables["invoice_lines"])
         held_out = holdout_period(as_of, holdout_days)
-        periods = {"training": holdout_period(held_out[0], holdout_days), "held_out": held_out}
+        periods = {"held_out": held_out} | ({} if model else {"training": holdout_period(held_out[0], holdout_days)})
         examples = repeat_purchases.observations(sold, periods, months)
-        model = repeat_purchases.train(examples.where("period = 'training'"))
-        scores = materialize(repeat_purchases.score(model, examples.where("period = 'held_out'")), "repeat-scores")
-        tables = {"repeat_scores": scores, "repeat_quality": repeat_purchases.area_under_roc(scores)}
-        return update.publish(tables, model=_saved(model, update)).read("repeat_scores")
+        fitted = PipelineModel.load(model) if model else repeat_purchases.train(examples.where("period = 'training'"))
+        scores = materialize(repeat_purchases.score(fitted, examples.where("period = 'held_out'")), "repeat-scores")
+        quality = repeat_purchases.area_under_roc(scores)
+        return _publish(update, "repeat", scores, quality, model or _save(fitted, update))
 
 
-def _saved(model: PipelineModel | None, update: Update) -> str | None:
-    if model is None:
+def _save(fitted: PipelineModel | None, update: Update) -> str | None:
+    if fitted is None:
         return None
     path = f"{update.output}/models/{uuid.uuid4().hex}"
-    model.save(path)
+    fitted.save(path)
     return path
+
+
+def _publish(update: Update, kind: str, predictions: DataFrame, quality: DataFrame, model: str | None) -> DataFrame:
+    version = update.publish({f"{kind}_predictions": predictions, f"{kind}_quality": quality}, model=model)
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("held-out quality of %s: %s", model, version.read(f"{kind}_quality").first().asDict())
+    return version.read(f"{kind}_predictions")

@@ -17,6 +17,7 @@ PROMOTION = ["promo_id", "tenant"]
 SESSION = ["sender", "tenant"]
 
 SCHEMAS = {
+    # One row per tenant: its settings, small lookup lists, FAQ and message templates.
     "companies": """
         tenant string, base_list string, tax_rate decimal(9,4), phone_number_id string, agent string,
         price_lists array<struct<list_id: string, active: string>>,
@@ -39,6 +40,7 @@ SCHEMAS = {
             buttons: array<struct<
                 button_type: string, button_text: string, button_url: string, button_phone: string, sort_order: int>>>>
     """,
+    # One row per shop that buys. Its routes name the stores that serve it and the portfolio that it may order from.
     "customer_master": """
         customer_id string, tenant string, name string, legal_name string, phone1 string, phone2 string,
         phone3 string, active string, territory string, geo_node string, segment_node string, list_id string,
@@ -46,14 +48,18 @@ SCHEMAS = {
         addresses array<struct<address: string, municipality: string, province: string, active: string>>,
         routes array<struct<route_id: bigint, profile_id: bigint, store: string>>
     """,
+    # The geography and segment trees that promotions target. A root has no parent.
     "hierarchy_nodes": "node_id string, tenant string, parent_id string, status int",
+    # One row per SKU, with its net prices by list and unit, and the portfolios (``profiles``) that hold it.
     "products": """
         sku string, tenant string, name string, category_id string, brand_id string, unit_id string, active string,
         prices array<struct<list_id: string, unit_id: string, price: decimal(18,4), factor: decimal(18,4)>>,
         images array<struct<url: string, active: string>>,
         profiles array<bigint>
     """,
+    # One row per lot. Equal rows are separate lots.
     "inventory": "store string, tenant string, sku string, qty decimal(18,4)",
+    # Tiers say from which quantity or amount a promotion holds, benefits what it gives, assignments to whom.
     "promotions": """
         promo_id string, tenant string, name string, description string, public_description string,
         start_date date, end_date date, status int, territory string, customer_id string, skus array<string>,
@@ -64,33 +70,40 @@ SCHEMAS = {
         assignments array<struct<
             assignment_id: bigint, status: int, targets: array<struct<node_id: string, kind: int>>>>
     """,
+    # Registers of one store may reuse a number. Status ``A`` is void.
     "invoices": """
         tx_no bigint, tenant string, store string, register string, customer_id string, issued_at timestamp_ntz,
         status string
     """,
+    # Equal rows are separate sales, and a negative quantity is a return.
     "invoice_lines": """
         tx_no bigint, tenant string, store string, register string, sku string, qty decimal(18,4),
         price decimal(18,4), description string, status string
     """,
+    # Cart headers. ``choices`` are the promotions that the customer picked.
     "carts": """
         cart_id string, tenant string, customer_id string, store string, warehouse string, status string,
         subtotal decimal(18,4), discounts_total decimal(18,4), total decimal(18,4), created_at timestamp_ntz,
         updated_at timestamp_ntz, expires_at timestamp_ntz, delivery_at timestamp_ntz, list_id string,
         address string, tax_id string, choices array<struct<sku: string, promo_id: string>>
     """,
+    # SALE lines and the BONUS lines that they earned. A line belongs to the tenant of its cart.
     "cart_lines": """
         cart_id string, line_id bigint, sku string, line_type string, qty decimal(18,4), unit_price decimal(18,4),
         line_subtotal decimal(18,4), line_discounts decimal(18,4), line_total decimal(18,4),
         bonus_origin_line bigint, updated_at timestamp_ntz
     """,
+    # The discount ledger: one row per discounted line, written by repricing.
     "cart_discounts": """
         cart_id string, line_id bigint, discount_seq int, promo_id string, pct decimal(9,4), amount decimal(18,4),
         note string, state string
     """,
+    # Raw webhook deliveries, ordered by ``event_id``, with what the media models answered and a label to learn from.
     "chat_events": """
         event_id bigint, received_at timestamp_ntz, payload string, image_response string, audio_response string,
         intent_label string
     """,
+    # Requests from the assistant and the back office, ordered by ``call_id``. Unused arguments are null.
     "tool_calls": """
         call_id bigint, called_at timestamp_ntz, tool string, tenant string, customer_id string, store string,
         input_text string, page string, cart_id string, line_id bigint, sku string, qty decimal(18,4),

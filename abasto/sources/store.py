@@ -9,6 +9,7 @@ ever overwritten. A store has one writer at a time::
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 
 from abasto.sources.files import Location
 
+logger = logging.getLogger(__name__)
+
 # A table that has grown to this many increments is rewritten in one piece by its next change.
 MAX_INCREMENTS = 16
 
@@ -153,6 +156,7 @@ class Store:
         draft.create(json.dumps(manifest))
         self._manifests.make_folder()
         draft.rename(self._manifest(number))
+        logger.info("published version %d of %s: %s", number, self.root, ", ".join(changes))
         return Version(self.spark, self.root, number, **manifest)
 
     def _manifest(self, number: int) -> Location:

@@ -4,10 +4,8 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from abasto.learning import intents
 from abasto.plans.customers import order_quantity_quantiles
 from abasto.plans.models import learn_repeat_purchases, learn_request_intents
 from abasto.sources.store import Store
@@ -43,7 +41,7 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark, source):
             assert bisect_right(values, row[name]) >= (share - 0.01) * len(values) - 1
 
 
-def test_intents_are_learnt_without_the_held_out_labels(spark, sample, tmp_path):
+def test_intents_are_learnt_without_the_held_out_labels(spark, sample, shop, tmp_path):
     predictions = learn_request_intents(spark, sample, output=tmp_path)
     hits = [row["predicted_intent"] == row["intent_label"] for row in records(predictions) if row["intent_label"]]
     version = Store(spark, tmp_path).latest()
@@ -55,11 +53,9 @@ def test_intents_are_learnt_without_the_held_out_labels(spark, sample, tmp_path)
     assert_same_rows(learn_request_intents(spark, blind).drop("intent_label"), predictions.drop("intent_label"))
 
     # Made-up messages for the saved model.
-    unseen = spark.sql("SELECT explode(array('BUSCO escobas', 'Quiero poner una queja')) AS body")
-    scored = intents.predict(PipelineModel.load(version.notes["model"]), unseen)
-    assert by_key(scored, "body", "predicted_intent") == {
-        "BUSCO escobas": "search", "Quiero poner una queja": "escalate"
-    }
+    unseen = shop(companies=[company()], chat_events=[message(1, "BUSCO escobas"), message(2, "Tengo una queja")])
+    scored = learn_request_intents(spark, unseen, model=version.notes["model"])
+    assert by_key(scored, "event_id", "predicted_intent") == {1: "search", 2: "escalate"}
 
 
 @pytest.mark.parametrize("label", [None, "", "faq"])
@@ -78,7 +74,7 @@ def test_repeat_purchases_are_ranked_well_without_looking_past_the_cutoff(spark,
     version = Store(spark, tmp_path).latest()
     assert area >= 0.68
     assert version.read("repeat_quality").first()["area_under_roc"] == pytest.approx(area)
-    assert PipelineModel.load(version.notes["model"]).stages[-1].numClasses == 2
+    assert_same_rows(learn_repeat_purchases(spark, sample, model=version.notes["model"]), scores)
 
     past = altered(spark, sample, "invoices", lambda invoices: invoices.where("issued_at < TIMESTAMP_NTZ '2026-04-01'"))
     assert_same_rows(learn_repeat_purchases(spark, past).drop("bought_again"), scores.drop("bought_again"))
