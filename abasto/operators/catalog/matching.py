@@ -50,7 +50,7 @@ def _lookups(searches: DataFrame, by_token: bool, by_sound: bool) -> DataFrame:
                           term -> struct(left(term, {GRAM_LENGTH}) AS entry, term))"""
     sounds = f"""transform(sequence(1, {SOUND_CODE_LENGTH}),
                            place -> struct(overlay(query_sound, '?', place) AS entry, string(NULL) AS term))"""
-    probes = ", ".join([words] * by_token + [sounds] * by_sound)
+    probes = ", ".join(probe for probe, is_wanted in ((words, by_token), (sounds, by_sound)) if is_wanted)
     parsed = searches.withColumns({"tokens": search_tokens("query"), "query_sound": sound_code("query")})
     return parsed.selectExpr("*", "size(tokens) AS n_tokens", f"inline(concat({probes}))")
 
@@ -58,16 +58,18 @@ def _lookups(searches: DataFrame, by_token: bool, by_sound: bool) -> DataFrame:
 def _index(shelves: DataFrame, by_token: bool, by_sound: bool) -> DataFrame:
     """One row per shelf row and ``entry``, with the ``place`` where it starts or is blanked out.
 
-    The empty entry is where an empty search finds everything. Sound entries are longer than all others.
+    ``span`` is the entry's length. Span 0 is where an empty search finds everything, and the longest is for sounds.
     """
-    lengths = [*range(GRAM_LENGTH + 1)] * by_token + [SOUND_CODE_LENGTH] * by_sound
+    spans = list(range(GRAM_LENGTH + 1)) if by_token else []
+    if by_sound:
+        spans.append(SOUND_CODE_LENGTH)
     places = f"""CASE span WHEN 0 THEN 1 WHEN {SOUND_CODE_LENGTH} THEN span
                            ELSE greatest(length(search_text) - span + 1, 1) END"""
     entry = f"IF(span = {SOUND_CODE_LENGTH}, overlay(sound, '?', place), substring(search_text, place, span)) AS entry"
     sound = sound_code(F.left("search_text", F.lit(SOUND_SPAN))).alias("sound")
     return (
         shelves.select("*", sound)
-        .withColumn("span", F.explode(F.lit(lengths)))
+        .withColumn("span", F.explode(F.lit(spans)))
         .selectExpr("*", f"explode(sequence(1, {places})) AS place")
         .selectExpr("*", entry)
     )

@@ -91,15 +91,26 @@ class PromotionBook:
         return self._reach(located, "concat(geo_path, segment_path)", _DISPLAY_RULES, details, by_sku)
 
     def _reach(self, located: DataFrame, nodes: str, rules: str, details: tuple, by_sku: bool) -> DataFrame:
-        scope = ("customer_id IS NOT NULL AS is_named", "territory AS only_in", "array_distinct(skus) AS covers", rules)
-        filed = self.promotions.select("promo_id", "tenant", *map(F.expr, scope), *details)
-        filed = filed.selectExpr("*", "inline(rules)").selectExpr("*", "explode(handles) AS handle")
         keys = ["handle", "is_named", "tenant"]
+        filed = (
+            self.promotions.select(
+                "promo_id",
+                "tenant",
+                F.isnotnull("customer_id").alias("is_named"),
+                F.col("territory").alias("only_in"),
+                F.array_distinct("skus").alias("covers"),
+                F.expr(rules),
+                *details,
+            )
+            .selectExpr("*", "inline(rules)")
+            .withColumn("handle", F.explode("handles"))
+        )
         if by_sku:
-            filed, keys = filed.selectExpr("*", "explode(covers) AS sku"), [*keys, "sku"]
-        handles = located.selectExpr(
-            "*", f"posexplode(concat(array(customer_id), {nodes})) AS (place, handle)"
-        ).withColumn("is_named", F.expr("place = 0"))
+            filed = filed.withColumn("sku", F.explode("covers"))
+            keys.append("sku")
+        # A customer's own code comes first. ``is_named`` keeps it apart from a node that happens to have the same code.
+        handles = located.selectExpr("*", f"posexplode(concat(array(customer_id), {nodes})) AS (place, handle)")
+        handles = handles.withColumn("is_named", F.expr("place = 0"))
         return (
             unfolded_join(handles, filed.drop("covers", "rules", "handles"), keys)
             .where("only_in IS NULL OR only_in = territory")

@@ -50,9 +50,3 @@ class Location:
         """Move to a name that is still free."""
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"cannot rename {self} to {target}")
-
-    def delete(self) -> None:
-        self._fs.delete(self._path, True)
-
-    def delete_on_exit(self) -> None:
-        self._fs.deleteOnExit(self._path)

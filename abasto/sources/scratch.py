@@ -14,7 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from abasto.sources.files import Location
 
-_made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
+
+class _ScratchFolder(Location):
+    """A folder under a fresh, random name. It cannot be pointed at anything else, and only it can be removed."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__(spark, new_folder(spark, f"scratch/{label}"))
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)
+
+
+_made_in_scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,24 +54,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     The table lives until the enclosing :func:`scratch_scope` ends or, outside any, until the application does.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, f"scratch/{label}")
-    rows.write.parquet(path)
+    folder = _ScratchFolder(spark, label)
+    rows.write.parquet(str(folder))
     made = _made_in_scope.get()
     if made is None:
-        Location(spark, path).delete_on_exit()
+        folder.remove_on_exit()
     else:
-        made.append(Location(spark, path))
-    return spark.read.schema(rows.schema).parquet(path)
+        made.append(folder)
+    return spark.read.schema(rows.schema).parquet(str(folder))
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, at the end of the block, the intermediate tables that were made inside it."""
-    made: list[Location] = []
+    made: list[_ScratchFolder] = []
     token = _made_in_scope.set(made)
     try:
         yield
     finally:
         _made_in_scope.reset(token)
-        for table in made:
-            table.delete()
+        for folder in made:
+            folder.remove()
