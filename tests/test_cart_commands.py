@@ -7,6 +7,7 @@ from abasto.plans.streams import stream_cart_state
 from abasto.sources.store import Store
 from abasto.streaming.carts import OUTCOMES
 from tests.one_by_one import Shop, assert_published_carts_match
+from tests.rows import TREES, call, cart, customer, free, line, lot, product, promotion, tier
 from tests.support import assert_same_rows, by_key
 
 
@@ -24,3 +25,30 @@ def test_stream_equals_one_call_at_a_time(spark, source, tmp_path):
     assert_published_carts_match(spark, source, tmp_path, shop)
     outcomes = {r["call_id"]: r.get("outcome") or ("removed" if r["ok"] else "invalid") for r in results}
     assert by_key(Store(spark, tmp_path).latest().read(OUTCOMES), "call_id", "outcome") == outcomes
+
+
+def test_a_line_goes_with_the_regenerated_bonus_line_that_it_names_as_origin(spark, shop):
+    source = shop(
+        customer_master=[customer()],
+        hierarchy_nodes=TREES,
+        promotions=[promotion("1", "tea", [tier(1, None, 1)], [free(1, "cup")])],
+        carts=[cart()],
+        cart_lines=[line(1, "tea", 1), line(2, "saucer", 1, bonus_origin_line=3)],
+        tool_calls=[call(n, "remove_product", sku="cup") for n in (1, 2, 3)],
+    )
+    # The first call only reprices, which makes the free cup line 3. The cup comes back after every removal.
+    removed = by_key(remove_from_cart(spark, source), "call_id", "rows_affected", "n_lines")
+    assert removed == {1: (0, 3), 2: (2, 2), 3: (1, 2)}
+
+
+def test_one_cart_with_more_calls_than_fit_in_a_batch(spark, shop):
+    source = shop(
+        customer_master=[customer()],
+        hierarchy_nodes=TREES,
+        products=[product("tea")],
+        inventory=[lot("tea", 18_000)],
+        promotions=[promotion("1", "tea", [tier(1, None, 2)], [free(1, "tea")])],
+        tool_calls=[call(n, "add_product", sku="tea", qty=1, unit_price=1) for n in range(25_000)],
+    )
+    outcomes = add_to_cart(spark, source).groupBy("outcome").count()
+    assert by_key(outcomes, "outcome", "count") == {"added": 12_000, "too_few": 13_000}
