@@ -15,7 +15,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column expression makes long plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and stream batches repeat the same stages; compile each of them once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
