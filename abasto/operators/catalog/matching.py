@@ -1,8 +1,9 @@
-"""Matching search text to products through an inverted index, so that no search is compared with a whole shelf.
+"""Matching search text to products through an inverted index per store.
 
-Products are filed under every run of up to three characters of their text, and a search word looks under its first
-three. For misspelt searches they are also filed under their sound code with one position blanked out, which two
-codes share exactly when they agree in three positions or more. Only entries that some search asks for are kept.
+Products are filed under every run of three characters of their text, and a search word looks under its first three.
+The few possible searches that are shorter than that look under the empty entry, which every product has. For misspelt
+searches, products are also filed under their sound code with one position blanked out, which two codes share exactly
+when they agree in three positions or more. Only entries that some search asks for are kept.
 """
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,13 @@ GRAM_LENGTH = 3
 # How much of a product's text its sound code is taken from.
 SOUND_SPAN = 60
 
+# Nothing is found twice: equal sound codes meet under their first entry only, and a word where it first occurs.
+_IS_MATCH = """
+    CASE WHEN term IS NULL THEN place = 1 OR sound != query_sound
+         WHEN entry = '' THEN contains(search_text, term)
+         ELSE instr(search_text, term) = place END
+"""
+
 
 def candidates(searches: DataFrame, shelves: DataFrame, by_token: bool = True, by_sound: bool = True) -> DataFrame:
     """One row per search and product on offer to it that contains one of its words or sounds like it.
@@ -32,12 +40,10 @@ def candidates(searches: DataFrame, shelves: DataFrame, by_token: bool = True, b
     index = _index(shelves, by_token, by_sound)
     if is_small(asked_for):
         index = index.join(F.broadcast(asked_for), "entry", "left_semi")
-    # A word counts where it first occurs, and equal sound codes meet under their first entry only.
-    is_match = "IF(term IS NULL, place = 1 OR sound != query_sound, instr(search_text, term) = place)"
     score = sound_score(F.col("sound"), F.col("query_sound")).alias("score")
     return (
         unfolded_join(index, _lookups(searches, by_token, by_sound), ["entry", *SECTION])
-        .where(f"{is_match} AND {OFFERED}")
+        .where(f"{_IS_MATCH} AND {OFFERED}")
         .groupBy("search_id", "sku", "name", "stock", "n_tokens", score)
         .agg(F.count("term").cast("int").alias("hits"))
         .withColumn("is_exact", F.expr("hits > 0 AND hits = n_tokens"))
@@ -46,8 +52,8 @@ def candidates(searches: DataFrame, shelves: DataFrame, by_token: bool = True, b
 
 def _lookups(searches: DataFrame, by_token: bool, by_sound: bool) -> DataFrame:
     """One row per ``entry`` that a search looks under, with the ``term`` to find there; null for a sound."""
-    words = f"""transform(IF(size(tokens) = 0, array(query), tokens),
-                          term -> struct(left(term, {GRAM_LENGTH}) AS entry, term))"""
+    gram = f"IF(length(term) < {GRAM_LENGTH}, '', left(term, {GRAM_LENGTH}))"
+    words = f"transform(IF(size(tokens) = 0, array(query), tokens), term -> struct({gram} AS entry, term))"
     sounds = f"""transform(sequence(1, {SOUND_CODE_LENGTH}),
                            place -> struct(overlay(query_sound, '?', place) AS entry, string(NULL) AS term))"""
     probes = ", ".join(probe for probe, is_wanted in ((words, by_token), (sounds, by_sound)) if is_wanted)
@@ -58,9 +64,9 @@ def _lookups(searches: DataFrame, by_token: bool, by_sound: bool) -> DataFrame:
 def _index(shelves: DataFrame, by_token: bool, by_sound: bool) -> DataFrame:
     """One row per shelf row and ``entry``, with the ``place`` where it starts or is blanked out.
 
-    ``span`` is the entry's length. Span 0 is where an empty search finds everything, and the longest is for sounds.
+    ``span`` is the entry's length: 0 for the empty entry, then that of a run of characters, then of a sound code.
     """
-    spans = list(range(GRAM_LENGTH + 1)) if by_token else []
+    spans = [0, GRAM_LENGTH] if by_token else []
     if by_sound:
         spans.append(SOUND_CODE_LENGTH)
     places = f"""CASE span WHEN 0 THEN 1 WHEN {SOUND_CODE_LENGTH} THEN span
