@@ -38,11 +38,11 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def create(self, text: str) -> None:
+    def create(self, content: str | bytes) -> None:
         """Write a new file; fails if it exists."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         finally:
             stream.close()
 
