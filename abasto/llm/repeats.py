@@ -11,6 +11,7 @@ has its pieces cut into single windows, each under an anchor of its own.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +30,23 @@ _PIECES_PER_CUT = 1 << 14
 _CROWDED_BATCHES = 8
 
 
+class Windows(NamedTuple):
+    """All windows of a batch of pieces, with positions counted over all its bytes."""
+
+    piece: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    # Only windows of one alignment are compared. A window that lies in several sites has another in each.
+    alignment: np.ndarray | int = 0
+
+
 @dataclass(frozen=True)
 class Matcher:
-    """How repeats are found among pieces. Both functions take the pieces' bytes and bounds first."""
+    """How repeats are found in a batch of pieces, which have an ``anchor``, their ``copies`` and their ``bytes``."""
 
-    # Also takes the pieces' copies. Gives each piece's repeated bytes as ``[start, end)``; none if the end is 0.
-    repeated_part: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
-    # Gives the piece, start and end of every window, with positions counted over all the bytes.
-    windows: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+    # Gives each piece's repeated bytes as ``[start, end)``; none if the end is 0.
+    repeated_part: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+    windows: Callable[[pa.RecordBatch], Windows]
     # A matcher sees about this many pieces at once. An anchor with several times as many is crowded.
     batch_pieces: int
 
@@ -91,7 +101,7 @@ def _repeated_spans(texts: DataFrame, sites: DataFrame, matcher: Matcher) -> Dat
 
 def _match(pieces: DataFrame, matcher: Matcher) -> DataFrame:
     def match(rows: pa.RecordBatch) -> Columns:
-        starts, ends = matcher.repeated_part(*flat_bytes(rows["bytes"]), rows["copies"].to_numpy())
+        starts, ends = matcher.repeated_part(rows)
         found = np.flatnonzero(ends)
         return rows["anchor"].take(found), rows["digest"].take(found), starts[found], ends[found]
 
@@ -105,9 +115,9 @@ def _match_window_by_window(pieces: DataFrame, matcher: Matcher) -> DataFrame:
 
     def window_sites(rows: pa.RecordBatch) -> Columns:
         data, bounds = flat_bytes(rows["bytes"])
-        piece, starts, ends = matcher.windows(data, bounds)
+        piece, starts, ends, alignment = matcher.windows(rows)
         digest, (doc_id, copies) = digests(data, starts, ends), rows.select(["doc_id", "copies"]).take(piece).columns
-        return digest, digest, doc_id, starts - bounds[piece], ends - starts, copies
+        return digest ^ alignment, digest, doc_id, starts - bounds[piece], ends - starts, copies
 
     sites = settle(map_texts(texts, window_sites, f"{SITE_SCHEMA}, copies long"), "window-sites")
     shared = sites.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor")

@@ -33,7 +33,7 @@ from abasto.llm.arrays import (
     word_edges,
 )
 from abasto.llm.corpus import utf8_texts
-from abasto.llm.repeats import SITE_SCHEMA, Matcher, digests, span_lists, spans_of, with_repeats
+from abasto.llm.repeats import SITE_SCHEMA, Matcher, Windows, digests, span_lists, spans_of, with_repeats
 from abasto.llm.rolling import rolling_hashes
 from abasto.llm.tasks import map_texts, settle, ship_library, small_batches
 
@@ -137,8 +137,9 @@ class _BlockAnchors:
             found.append(pa.record_batch(site))
         return pa.Table.from_batches(found)
 
-    def extend(self, data: np.ndarray, bounds: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def extend(self, contexts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The longest stretch around each hit that is made of repeated windows."""
+        (data, bounds), copies = flat_bytes(contexts["bytes"]), contexts["copies"].to_numpy()
         edges = self._context_edges(data, bounds)
         n_hits, reach = len(edges), edges.shape[1] - 1 - self.window
         words = classes(binary_array(data, np.append(edges[:, :-1], len(data)))).reshape(n_hits, -1).T
@@ -147,7 +148,7 @@ class _BlockAnchors:
             return classes(together * words.size + by)
 
         # Hits are together while their numbers are equal: at first, if their blocks are really the same words.
-        together = np.zeros(n_hits, np.int64)
+        together = classes(contexts["anchor"])
         for word in words[reach : self.window]:
             together = refined(together, word)
         leftwards, rightwards = [together], [together]
@@ -165,11 +166,11 @@ class _BlockAnchors:
             ends = np.where(is_repeated, edges[:, first + self.window] - bounds[:-1], ends)
         return starts, ends
 
-    def windows(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        edges = self._context_edges(data, bounds)
+    def windows(self, contexts: pa.RecordBatch) -> Windows:
+        edges = self._context_edges(*flat_bytes(contexts["bytes"]))
         is_word = np.diff(edges) > 1
         hit, first = np.nonzero(is_word[:, : self.reach + 1] & is_word[:, self.window - 1 :])
-        return hit, edges[hit, first], edges[hit, first + self.window]
+        return Windows(hit, edges[hit, first], edges[hit, first + self.window], alignment=first)
 
     def cut(self, text: bytes, repeats: pa.ListScalar) -> tuple[int, tuple[np.ndarray, np.ndarray], bytes]:
         """A text's number of words, its repeats in words, and the text without them and the blanks after them."""

@@ -29,7 +29,16 @@ from abasto.llm.arrays import (
 )
 from abasto.llm.bwt import build_index, round_files
 from abasto.llm.corpus import utf8_texts
-from abasto.llm.repeats import SITE_SCHEMA, Matcher, digests, span_lists, spans_of, with_repeats, with_shared_anchor
+from abasto.llm.repeats import (
+    SITE_SCHEMA,
+    Matcher,
+    Windows,
+    digests,
+    span_lists,
+    spans_of,
+    with_repeats,
+    with_shared_anchor,
+)
 from abasto.llm.rolling import STEP, rolling_hashes, rolling_minima
 from abasto.llm.tasks import Columns, map_texts, settle
 from abasto.sources.files import Location
@@ -105,10 +114,9 @@ def _sites(window: int, rows: pa.RecordBatch) -> Columns:
     return anchors, digests(data, starts, ends), rows["doc_id"].take(text), starts - bounds[text], ends - starts
 
 
-def _repeated_part(
-    window: int, folder: str, data: np.ndarray, bounds: np.ndarray, copies: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def _repeated_part(window: int, folder: str, strings: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """From the first to the last repeated window of each string of a collection."""
+    (data, bounds), copies = flat_bytes(strings["bytes"]), strings["copies"].to_numpy()
     lengths, gram = np.diff(bounds), _gram_bytes(window)
     short_data, saved = _abbreviated(data, bounds, gram)
     with round_files(folder) as files:
@@ -145,10 +153,11 @@ def _gram_bytes(window: int) -> int:
     return -(-window // 3)
 
 
-def _windows(window: int, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _windows(window: int, strings: pa.RecordBatch) -> Windows:
+    bounds = flat_bytes(strings["bytes"])[1]
     counts = np.diff(bounds) - window + 1
     starts = ranges(bounds[:-1], counts)
-    return owners(counts), starts, starts + window
+    return Windows(owners(counts), starts, starts + window)
 
 
 def _widened(text: bytes | None, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

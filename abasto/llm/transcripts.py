@@ -191,7 +191,9 @@ def _prior_counts() -> list[np.ndarray]:
     tables = [np.full((_N_STATES, size), 0.1) for size in (*_FEATURE_SIZES, _N_STATES + 1)]
     markers, before = tables[0].reshape(_N_STATES, _N_MARKERS, 2), tables[-1]
     for role in range(len(ROLES)):
-        markers[2 * role, role, 1] = markers[2 * role, _NAMED, 0] = markers[2 * role + 1, _UNMARKED] = _PRIOR_LINES
+        # Where roles are named outright, any other name before a colon is most likely part of what is said.
+        markers[2 * role, role, 1] = markers[2 * role, _NAMED, 0] = _PRIOR_LINES
+        markers[2 * role + 1, _UNMARKED], markers[2 * role + 1, _NAMED, 1] = _PRIOR_LINES, _PRIOR_LINES / 10
         before[2 * role] = _PRIOR_LINES / 10
         before[2 * role + 1, 2 * role : 2 * role + 2] = _PRIOR_LINES
     system, user, assistant = (2 * ROLES.index(role) for role in ("system", "user", "assistant"))

@@ -1,12 +1,17 @@
 """Small corpora, all made up for the tests."""
 
 import random
+import struct
 from collections.abc import Mapping
+from functools import cache
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+from abasto.llm.tasks import tokenizer_file
 
 # Names that the operators use for columns of their own.
 CLASHING = (
@@ -65,6 +70,19 @@ def documents_sql(folder: str, query: str) -> pa.Table:
         return database.sql(query).to_arrow_table()
 
 
+def token_ids(tokenizer_name: str, text: str) -> list[int]:
+    return _tokenizer(tokenizer_name).encode(text, add_special_tokens=False).ids
+
+
+def packed_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+@cache
+def _tokenizer(name: str) -> Tokenizer:
+    return Tokenizer.from_file(str(tokenizer_file(name)))
+
+
 def _frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     ids, texts = (pa.array([row[column] for row in rows], kind) for column, kind in enumerate((pa.int64(), pa.string())))
     return spark.createDataFrame(pa.table({"doc_id": ids, "text": texts})).coalesce(3)
