@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from abasto.llm.arrays import as_list, binary_array, bounds_of, flat_bytes, owners, stretches, take_items
+from abasto.llm.arrays import binary_array, bounds_of, flat_bytes, owners, stretches, take_items
 from abasto.llm.corpus import utf8_texts
 from abasto.llm.pretokenizer import slice_starts
 from abasto.llm.slice_cache import ID, SliceCache

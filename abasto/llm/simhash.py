@@ -8,7 +8,6 @@ Only distinct fingerprints meet, so a bucket is bounded by the ignored bits and
 has a 48-bit key and at most 2**16 members. It emits one link per member at most, never its pairs.
 """
 
-from collections.abc import Iterator
 from itertools import combinations, islice, repeat
 
 import numpy as np
