@@ -32,7 +32,15 @@ def utf8_texts(docs: DataFrame) -> DataFrame:
     return identified(docs).select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("bytes"))
 
 
+def per_document(notes: DataFrame) -> DataFrame:
+    """Mark a table with a small row per document for joining to texts.
+
+    It grows with the corpus, so it is never broadcast. Each partition of it is hashed, so the texts are never sorted.
+    """
+    return notes.hint("shuffle_hash")
+
+
 def only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in ``wanted``, with their columns unchanged."""
-    ids = wanted.select(F.col("doc_id").alias("wanted_id"))
+    ids = per_document(wanted.select(F.col("doc_id").alias("wanted_id")))
     return identified(docs).join(ids, F.col("doc_id") == ids["wanted_id"], "left_semi")

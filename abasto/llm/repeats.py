@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from abasto.llm.arrays import flat_bytes, merged_spans, owners
+from abasto.llm.corpus import per_document
 from abasto.llm.tasks import Columns, map_partitions, map_texts, map_whole_keys, settle, small_batches
 from abasto.operators.joins import skew_join
 
@@ -67,7 +68,7 @@ def with_repeats(texts: DataFrame, matched_texts: DataFrame, sites: DataFrame, m
     spans = _repeated_spans(matched_texts, sites.withColumn("copies", F.lit(1)), matcher)
     packed = spans.groupBy("doc_id").agg(F.expr("collect_list(shiftleft(CAST(start AS long), 32) | end) AS repeats"))
     merged = map_partitions(packed, lambda batches: map(_merge_repeats, batches), "doc_id long, repeats array<long>")
-    return texts.join(settle(merged, "repeats"), "doc_id", "left")
+    return texts.join(per_document(settle(merged, "repeats")), "doc_id", "left")
 
 
 def spans_of(repeats: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +141,7 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
                 part = slice(first, first + _PIECES_PER_CUT)
                 yield *(column[part] for column in known), list(map(bytes, _cut(data, starts[part], ends[part])))
 
-    sources = settle(texts.join(wanted, "doc_id").select("bytes", "wanted"), "texts-with-pieces")
+    sources = settle(texts.join(per_document(wanted), "doc_id").select("bytes", "wanted"), "texts-with-pieces")
     return map_partitions(sources, cut_out, "anchor long, digest long, copies long, bytes binary")
 
 
