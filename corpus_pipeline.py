@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from abasto.llm.corpus import identified, only, read_table
+from abasto.llm.corpus import identified, only, per_document, read_table
 from abasto.llm.exact_dedup import exact_duplicates
 from abasto.llm.quality import learn_quality
 from abasto.llm.queries import MAX_BIT_DISTANCE, REPEAT_BYTES, SHINGLE_WORDS, packing_layout
@@ -43,7 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     others = identified(docs).drop("text", "n_chars").select("doc_id", F.struct("*").alias("row"))
     text = F.col("kept").cast("string")
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    return cut.join(others, "doc_id").select(
+    return cut.join(per_document(others), "doc_id").select(
         *(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns)
     )
 
