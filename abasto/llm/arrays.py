@@ -30,8 +30,8 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
 
 def take_items(values: np.ndarray, bounds: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The chosen items of a ragged array, as another."""
-    lengths = np.diff(bounds)[items]
-    return values[ranges(bounds[items], lengths)], bounds_of(lengths)
+    data, byte_bounds = flat_bytes(binary_array(values, bounds).take(items))
+    return data.view(values.dtype), byte_bounds // values.itemsize
 
 
 def stretches(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:

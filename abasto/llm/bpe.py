@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from abasto.llm.arrays import binary_array, bounds_of, flat_bytes, owners, stretches, take_items
+from abasto.llm.arrays import as_list, binary_array, bounds_of, flat_bytes, owners, stretches, take_items
 from abasto.llm.corpus import utf8_texts
 from abasto.llm.pretokenizer import slice_starts
 from abasto.llm.slice_cache import ID, SliceCache
@@ -101,11 +101,12 @@ class Vocabulary:
         data, token_bounds = take_items(self._spelling, bounds_of(self._lengths), ids)
         return pc.if_else(is_sound, binary_array(data, token_bounds[bounds]), None)
 
-    def _merge(self, slices: list[bytes]) -> list[bytes]:
-        ranks = self._ranks
+    def _merge(self, new: pa.Array) -> pa.Array:
+        slices, ranks = as_list(new), self._ranks
         short = [text for text in slices if len(text) <= _SHORT_SLICE_BYTES and text not in ranks]
         merged = dict(zip(short, self._merge_side_by_side(short)))
-        return [merged.get(text) or np.array(self._merge_one(text), ID).tobytes() for text in slices]
+        packed = [merged.get(text) or np.array(self._merge_one(text), ID).tobytes() for text in slices]
+        return pa.array(packed, pa.large_binary())
 
     def _merge_side_by_side(self, slices: list[bytes]) -> list[bytes]:
         """Every pass makes the best merge of each slice, and sets aside the slices that have none left."""

@@ -3,41 +3,70 @@
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
-from abasto.llm.arrays import as_list, binary_array, bounds_of, take_items
+from abasto.llm.arrays import as_list, binary_array, flat_bytes, take_items
 
 # Token ids travel as little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
 
-# Together these keep a cache under about 70 MB for ordinary words.
-_MAX_SLICES = 400_000
-_MAX_SLICE_BYTES = 48
+# Together about 100 MB, which hold over a million ordinary words.
+_SLOTS = 1 << 23
+_MAX_ENTRY_BYTES = 64 << 20
 
 
 class SliceCache:
-    """Wraps ``encode``, which maps slices to their packed ids. A full cache starts afresh; results never change."""
+    """Wraps ``encode``, which maps slices to their packed ids.
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]]):
+    A slice's hash names a slot, and the slot an entry, which counts only if its bytes are the slice's. A newcomer takes
+    the slot over and a full cache starts afresh, so results never depend on what is cached.
+    """
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
+        self._clear()
 
     def ids(self, data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids and their bounds for texts that are sliced at ``cuts``, which hold every text's start."""
         slices = binary_array(data, np.append(cuts, len(data))).dictionary_encode()
-        packed = self._look_up(as_list(slices.dictionary))
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // ID.itemsize
-        ids, by_slice = take_items(np.frombuffer(b"".join(packed), ID), bounds_of(lengths), slices.indices.to_numpy())
+        packed, packed_bounds = flat_bytes(self._look_up(slices.dictionary))
+        ids, by_slice = take_items(packed.view(ID), packed_bounds // ID.itemsize, slices.indices)
         return ids, by_slice[np.searchsorted(cuts, bounds)]
 
-    def _look_up(self, slices: list[bytes]) -> list[bytes]:
-        known = self._known
-        packed = list(map(known.get, slices))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        if len(known) + len(missing) > _MAX_SLICES:
-            known.clear()
-        new = [slices[place] for place in missing]
-        for place, text, ids in zip(missing, new, self._encode(new)):
-            packed[place] = ids
-            if len(text) <= _MAX_SLICE_BYTES:
-                known[text] = ids
-        return packed
+    def _look_up(self, slices: pa.Array) -> pa.Array:
+        if self._texts.nbytes + self._ids.nbytes > _MAX_ENTRY_BYTES:
+            self._clear()
+        slots = np.fromiter(map(xxh3_64_intdigest, as_list(slices)), np.uint64, len(slices)) % _SLOTS
+        entries = self._slots[slots]
+        missing = np.flatnonzero(pc.not_equal(self._texts.take(entries), slices))
+        new = slices.take(missing)
+        self._ids.extend(self._encode(new))
+        self._slots[slots[missing]] = entries[missing] = self._texts.extend(new)
+        return self._ids.take(entries)
+
+    def _clear(self) -> None:
+        self._slots, self._texts, self._ids = np.zeros(_SLOTS, np.int32), _Entries(), _Entries()
+
+
+class _Entries:
+    """A growing list of byte strings in two buffers. Entry 0 is empty, as no slice is."""
+
+    def __init__(self):
+        self._data, self._bounds = bytearray(), bytearray(np.zeros(2, np.int64))
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + len(self._bounds)
+
+    def extend(self, items: pa.Array) -> np.ndarray:
+        """Append the items and return their numbers."""
+        (data, bounds), first = flat_bytes(items), len(self._bounds) // 8 - 1
+        self._bounds += (bounds[1:] + len(self._data)).tobytes()
+        self._data += data.tobytes()
+        return first + np.arange(len(items))
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self._bounds) // 8 - 1, buffers).take(numbers)

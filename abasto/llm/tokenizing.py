@@ -5,26 +5,30 @@ from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from abasto.llm.arrays import as_list, binary_array, bounds_of, flat_bytes
+from abasto.llm.arrays import IS_BLANK, as_list, binary_array, bounds_of, flat_bytes
 from abasto.llm.slice_cache import ID, SliceCache
 
 # The next-to-last UTF-8 bytes of the white space characters beyond ASCII.
 _MAY_END_WIDE_BLANK = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
+_IS_LETTER, _IS_PUNCTUATION = (np.isin(np.arange(256), list(kind.encode())) for kind in (ascii_letters, ".,;:!?#$%&*"))
 _TRIAL_TEXT = "It's one of the 12 345 tests,  in the end.\n\n  Größe: \t(très) , ' s ... 世界 and so on "
-_SLICES_PER_CALL = 8192
+_WORDS_PER_CALL = 256
 
 
 class CachingTokenizer:
     """Gives the tokenizer's own ids, but hands it each distinct word once instead of each text.
 
-    Texts are cut before each space that follows a visible character, which no token of the usual byte-level and word
-    tokenizers spans. A tokenizer that gives other ids for a trial text when it is cut so gets whole texts instead.
+    Texts are cut between a visible character and white space, and between a letter and punctuation, where the usual
+    byte-level and word tokenizers end a token anyway. A tokenizer that gives other ids for a trial text when it is cut
+    so gets whole texts instead.
     """
 
     def __init__(self, definition: str):
@@ -38,26 +42,40 @@ class CachingTokenizer:
         self._by_words = True
         whole = self._tokenizer.encode(_TRIAL_TEXT, add_special_tokens=False).ids
         self._by_words = self.encode(pa.array([_TRIAL_TEXT]), 0)[0].tolist() == [*whole, 0]
+        self._cache = SliceCache(self._encode_slices)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, each followed by ``end_id``, and their bounds."""
         data, bounds = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._by_words:
-            spaces = np.flatnonzero(data[1:] == ord(" ")) + 1
-            before = data[spaces - 1]
-            is_cut[spaces] = (before > ord(" ")) & ((before < 0x80) | ~_MAY_END_WIDE_BLANK[data[spaces - 2]])
+            blanks, marks = (np.flatnonzero(kind.take(data[1:])) + 1 for kind in (IS_BLANK, _IS_PUNCTUATION))
+            is_cut[blanks], is_cut[marks] = _is_visible_before(data, blanks), _IS_LETTER[data[marks - 1]]
         is_cut[bounds] = True
         ids, id_bounds = self._cache.ids(data, bounds, np.flatnonzero(is_cut[:-1]))
         return np.insert(ids, id_bounds[1:], end_id), id_bounds + np.arange(len(id_bounds))
 
-    def _encode_slices(self, slices: list[bytes]) -> list[bytes]:
-        packed = []
-        for first in range(0, len(slices), _SLICES_PER_CALL):
-            texts = [text.decode() for text in slices[first : first + _SLICES_PER_CALL]]
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            packed += as_list(binary_array(np.fromiter(chain.from_iterable(ids), ID), bounds_of(list(map(len, ids)))))
-        return packed
+    def _encode_slices(self, slices: pa.Array) -> pa.Array:
+        data, bounds = flat_bytes(slices)
+        is_word = IS_BLANK[data[bounds[:-1]]] & _is_visible_before(data, bounds[1:]) & self._by_words
+        words, others = slices.filter(is_word), as_list(slices.filter(~is_word).cast(pa.large_string()))
+        alone = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        parts = [pa.array([np.array(encoding.ids, ID).tobytes() for encoding in alone], pa.large_binary())]
+        parts += [self._encode_words(words[at : at + _WORDS_PER_CALL]) for at in range(0, len(words), _WORDS_PER_CALL)]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(is_word, kind="stable")))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words make a text that would be cut into these very words, and one call for it costs half as much."""
+        encoding = self._tokenizer.encode(flat_bytes(words)[0].tobytes().decode(), add_special_tokens=False)
+        starts = np.fromiter(chain.from_iterable(encoding.offsets), np.int64)[::2]
+        characters = bounds_of(pc.utf8_length(words.cast(pa.large_string())).to_numpy())
+        return binary_array(np.array(encoding.ids, ID), np.searchsorted(starts, characters))
+
+
+def _is_visible_before(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the character that ends at each place is certainly no white space."""
+    last = data[places - 1]
+    return (last > ord(" ")) & ((last < 0x80) | ~_MAY_END_WIDE_BLANK[data[places - 2]])
 
 
 def shared_tokenizer(spark: SparkSession, path: str | Path) -> Callable[[], CachingTokenizer]:

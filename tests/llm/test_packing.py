@@ -53,7 +53,7 @@ def test_caching_words_changes_no_id(caching, texts):
 
 
 def test_a_full_cache_changes_no_id(caching, monkeypatch):
-    monkeypatch.setattr(slice_cache, "_MAX_SLICES", 50)
+    monkeypatch.setattr(slice_cache, "_MAX_ENTRY_BYTES", 2000)
     name, tokenizer = caching
     for text in (prose(seed, 40) for seed in range(5)):
         assert tokenizer.encode(pa.array([text]), 7)[0].tolist() == [*token_ids(name, text), 7]
