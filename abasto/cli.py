@@ -21,6 +21,7 @@ from abasto.plans import (
     streams,
 )
 from abasto.session import build_session
+from abasto.sources.tables import OneTenant
 from abasto.streaming.runner import Pace
 
 _MODULES = (catalog, search, promotions, customers, cart_reports, cart_updates, back_office, chat, streams, models)
@@ -44,6 +45,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("source", help="folder of <table>.parquet, or the output of an earlier job")
         command.add_argument("--result", help="new folder for the result as Parquet; without it, rows are shown")
+        command.add_argument("--only-tenant", help="read and answer for this tenant alone")
+        command.add_argument("--checkpoint-dir", help="shared folder for intermediate tables; default: the session's")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 _add_option(command, parameter.name, parameter.default)
@@ -57,7 +60,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, source, result = options.pop("job"), options.pop("source"), options.pop("result")
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
-    rows = jobs()[name](build_session(f"abasto {name}"), source, **options)
+    if (tenant := options.pop("only_tenant")) is not None:
+        source = OneTenant(source, tenant)
+    settings = {"spark.checkpoint.dir": folder} if (folder := options.pop("checkpoint_dir")) else {}
+    rows = jobs()[name](build_session(f"abasto {name}", settings=settings), source, **options)
     if result:
         rows.write.parquet(result)
     else:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 _STANDARD_JSON = {
     "allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"
 }
-_SEAL = "_seal bigint"
+# As text, since a document may have a field of this name with a value of any type.
+_SEAL = "_seal string"
 
 
 def parse_object(text: Column, schema: str) -> Column:
@@ -18,8 +19,8 @@ def parse_object(text: Column, schema: str) -> Column:
 
     The result is a generator of one row. Filters on it are thus not pushed down with a copy of the parser each.
     """
-    seal = F.xxhash64(text)
-    envelope = F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
+    seal = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
 
     def opened(*fields: str) -> Column:
         return F.from_json(envelope, f"pair array<struct<{', '.join(fields)}>>, damage string", _STANDARD_JSON)

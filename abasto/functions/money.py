@@ -1,6 +1,8 @@
 """Exact decimal arithmetic and printing. Halves always round away from zero."""
 
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,12 +11,21 @@ MONEY = "decimal(18,4)"
 MONEY_SUM = "decimal(28,4)"
 CENTS = "decimal(18,2)"
 
+# The least amount that rounds to more digits than ``MONEY`` has, and the reason given for a call that leads to one.
+MONEY_LIMIT = Decimal("99999999999999.99995")
+TOO_LARGE = "amount_too_large"
+
 
 def money(value: Column | int) -> Column:
-    """Round to four places. An amount too large to store becomes null instead of stopping the job."""
+    """Round to four places. An amount that :func:`is_too_large` becomes null, so whoever stores it must ask first."""
     return F.lit(value).try_cast(MONEY)
 
 
+def is_too_large(*values: Column) -> Column:
+    """Whether any of the amounts cannot be stored. Never null."""
+    return reduce(or_, (value.isNotNull() & money(value).isNull() for value in values))
+
+
 def cents(value: Column) -> Column:
     """Round to two places."""
     return value.try_cast(CENTS)
@@ -36,7 +47,7 @@ def percent_of(amount: Column, pct: Column) -> Column:
 
 def price_text(amount: Column) -> Column:
     """Exactly two decimals: ``1234.50``."""
-    return cents(amount).cast("string")
+    return amount.cast("decimal(38,2)").cast("string")
 
 
 def whole_text(value: Column) -> Column:
@@ -46,4 +57,4 @@ def whole_text(value: Column) -> Column:
 
 def plain_text(value: Column) -> Column:
     """Without trailing decimal zeros: ``12.5``, ``10``."""
-    return F.regexp_replace(value.cast(MONEY).cast("string"), r"\.?0+\z", "")
+    return F.regexp_replace(value.cast(MONEY_SUM).cast("string"), r"\.?0+\z", "")

@@ -20,6 +20,11 @@ def months_before(moment: date, months: int) -> Column:
     return instant(moment) - F.make_ym_interval(F.lit(0), F.lit(months))
 
 
+def microseconds(timestamp: str) -> str:
+    """SQL for a timestamp without zone as a whole number that sorts the same way."""
+    return f"({timestamp} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '0.000001' SECOND"
+
+
 def holdout_period(moment: date, days: int) -> tuple[date, date]:
     """The last ``days`` whole days before the day of ``moment``: their first day, and the day after their last."""
     end = date(moment.year, moment.month, moment.day)

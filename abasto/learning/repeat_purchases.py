@@ -22,11 +22,15 @@ from abasto.sources.scratch import materialize
 # Counts and ages, all taken on a logarithmic scale.
 FEATURES = ["n_lines", "idle_days", "customer_lines", "customer_products", "customer_idle_days", "lines_per_buyer"]
 
-_STEPS_PER_UNIT = 4
+# How many values a feature can take per unit of its logarithm. A finer grid makes more training cells.
+GRID_STEPS = 4
+
 _SCORE_DECIMALS = 5
 
 
-def observations(sold: DataFrame, periods: Mapping[str, tuple[date, date]], months: int) -> DataFrame:
+def observations(
+    sold: DataFrame, periods: Mapping[str, tuple[date, date]], months: int, grid_steps: int = GRID_STEPS
+) -> DataFrame:
     """For each named ``period``, a row per customer and product bought in the ``months`` before it starts.
 
     The features look only at that earlier time, and ``bought_again`` at the period. All periods share one pass.
@@ -57,7 +61,7 @@ def observations(sold: DataFrame, periods: Mapping[str, tuple[date, date]], mont
         F.min("idle_days").alias("customer_idle_days"),
     )
     products = pairs.groupBy(*product).agg(F.avg("n_lines").alias("lines_per_buyer"))
-    on_grid = {name: F.rint(F.log1p(name) * _STEPS_PER_UNIT) / _STEPS_PER_UNIT for name in FEATURES}
+    on_grid = {name: F.rint(F.log1p(name) * grid_steps) / grid_steps for name in FEATURES}
     return skew_join(skew_join(pairs, customers, customer), products, product).withColumns(on_grid)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from abasto.functions.money import or_zero, total
 from abasto.functions.times import instant
-from abasto.operators.carts.state import ACTIVE, AMOUNTS, CartState, retotalled, with_line_sums
+from abasto.operators.carts.state import ACTIVE, AMOUNTS, CartState, overflowing_totals, retotalled, with_line_sums
 from abasto.operators.catalog.products import active_products
 from abasto.operators.changes import with_match
 from abasto.operators.joins import skew_join
@@ -39,8 +39,15 @@ def repaired(state: CartState, orphans: DataFrame, as_of: date) -> CartState:
     """Delete the orphan lines with their ledger rows, and retotal every active cart. Nothing is repriced."""
     lines = state.lines.join(orphans, LINE, "left_anti")
     is_active = F.col("status").eqNullSafe(ACTIVE)
-    carts = state.carts.where(~is_active).unionByName(retotalled(state.carts.where(is_active), lines, instant(as_of)))
-    return CartState(carts, lines, state.discounts.join(orphans, LINE, "left_anti"))
+    active = state.carts.where(is_active)
+    carts = state.carts.where(~is_active).unionByName(retotalled(active, lines, instant(as_of)))
+    overflows = (
+        state.overflows.where("line_id IS NOT NULL")
+        .join(orphans, LINE, "left_anti")
+        .unionByName(state.overflows.where("line_id IS NULL").join(active, "cart_id", "left_anti"))
+        .unionByName(overflowing_totals(lines).join(active, "cart_id", "left_semi"))
+    )
+    return CartState(carts, lines, state.discounts.join(orphans, LINE, "left_anti"), overflows)
 
 
 def total_mismatches(carts: DataFrame, lines: DataFrame) -> DataFrame:

@@ -2,21 +2,22 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from abasto.functions.money import money
+from abasto.functions.money import MONEY, TOO_LARGE, is_too_large, money, or_zero
 from abasto.functions.times import instant
+from abasto.operators.carts.state import AMOUNTS
 from abasto.operators.catalog.products import active_products
 from abasto.operators.changes import Revision, patched, with_match
 from abasto.operators.joins import skew_join
-from abasto.operators.ordering import id_block, numbered
+from abasto.operators.ordering import even_blocks, numbered
 from abasto.sources.schemas import CART, LINE, PRODUCT
 from abasto.sources.scratch import materialize
 
 PATCHABLE = ["sku", "qty", "unit_price", "line_subtotal", "line_discounts", "line_total"]
 
-_ITEM = ["cart_id", "sku"]
+_ITEM = ["cart_id", "sku", "line_type"]
 
 
 def validated(requests: DataFrame, carts: DataFrame, products: DataFrame) -> DataFrame:
@@ -26,51 +27,51 @@ def validated(requests: DataFrame, carts: DataFrame, products: DataFrame) -> Dat
     return checked.withColumn("reason", reason).drop("has_cart", "has_sku")
 
 
-def merge(lines: DataFrame, requests: DataFrame) -> Revision:
-    """Add validated requests to the cart's first SALE line of their SKU, or to a new line after the cart's last.
+def merge(lines: DataFrame, requests: DataFrame, **stamps: Column) -> Revision:
+    """Add validated requests to the cart's first line of their SKU and type, or to a new line after the cart's last.
 
     Quantities add up and the last price given prices the whole line, so all requests for one product of one cart
-    are combined before they meet the lines. Reports each call's ``line_id`` or ``reason``.
+    are combined before they meet the lines. A request is a SALE unless it has a ``line_type``, and one that makes a
+    line by itself keeps any amounts of its own. New lines also get the columns in ``stamps``.
+
+    Reports each request with its ``line_id`` or ``reason``. One whose amount is too large to store is refused, and so
+    are all requests for a line that would become too large by their sum.
     """
-    items = (
-        requests.where("reason IS NULL")
-        .groupBy(*_ITEM)
-        .agg(
-            F.min("call_id").alias("first_call"),
-            money(F.expr("IF(count(qty) = count(*), sum(qty), NULL)")).alias("added"),
-            F.expr("max_by(unit_price, IF(unit_price IS NULL, NULL, call_id)) AS new_price"),
-        )
+    absent = {"line_type": F.lit("SALE")} | dict.fromkeys(AMOUNTS.values(), F.lit(None).cast(MONEY))
+    requests = requests.withColumns(
+        {name: value for name, value in absent.items() if name not in requests.columns}
+        | {"reason": F.coalesce("reason", F.when(is_too_large(F.expr("qty * unit_price")), TOO_LARGE))}
     )
-    homes = lines.where("line_type = 'SALE'").groupBy(*_ITEM).agg(F.min("line_id").alias("line_id"))
-    items = materialize(items.join(homes, _ITEM, "left"), "merged-items")
+    items = materialize(_merged_items(lines, requests.where("reason IS NULL")), "merged-items")
+    grown = items.where("NOT overflows AND line_id IS NOT NULL")
 
+    homeless = items.where("NOT overflows AND line_id IS NULL")
+    homeless = numbered(homeless, ["cart_id"], even_blocks(homeless, ["cart_id"], "first_call"), ["first_call"])
     last_lines = lines.groupBy("cart_id").agg(F.max("line_id").alias("last_line"))
-    homeless = numbered(items.where("line_id IS NULL"), ["cart_id"], id_block("first_call"), ["first_call"])
-    new_items = skew_join(homeless, last_lines, ["cart_id"], "left").selectExpr(
-        *_ITEM, "coalesce(last_line, 0) + position AS line_id", "added AS qty", "coalesce(new_price, 0) AS unit_price"
-    )
-    new_items = materialize(new_items, "appended-items")
-    new_lines = new_items.withColumns({"line_type": F.lit("SALE"), "line_subtotal": money(F.expr("qty * unit_price"))})
-
-    qty, price = money(F.expr("qty + added")), F.coalesce("new_price", "unit_price")
-    merged = {"qty": qty, "unit_price": price, "line_subtotal": money(qty * price)}
-    grown = lines.join(items.drop("sku"), LINE, "left").withColumns(
-        {name: F.when(F.isnull("first_call"), F.col(name)).otherwise(value) for name, value in merged.items()}
+    appended = skew_join(homeless, last_lines, ["cart_id"], "left")
+    appended = appended.withColumn("line_id", F.expr("coalesce(last_line, 0) + position")).select(items.columns)
+    appended = materialize(appended, "appended-items")
+
+    placed = grown.union(appended).select(*_ITEM, "line_id")
+    outcomes = skew_join(requests, placed, _ITEM, "left").withColumns(
+        {
+            "line_id": F.expr("IF(reason IS NULL, line_id, NULL)"),
+            "reason": F.coalesce("reason", F.when(F.isnull("line_id"), TOO_LARGE)),
+        }
     )
-    placed = items.where("line_id IS NOT NULL").select(*_ITEM, "line_id").union(new_items.select(*_ITEM, "line_id"))
-    outcomes = skew_join(requests, placed, _ITEM, "left").selectExpr(
-        "call_id", "cart_id", "IF(reason IS NULL, line_id, NULL) AS line_id", "reason"
-    )
-    return Revision(grown.select(lines.columns).unionByName(new_lines, allowMissingColumns=True), outcomes)
+    stored = lines.join(grown, LINE, "left_anti").unionByName(grown.select(lines.columns))
+    new_lines = appended.select(lines.columns).withColumns(stamps)
+    return Revision(stored.unionByName(new_lines, allowMissingColumns=True), outcomes)
 
 
-def patch(lines: DataFrame, carts: DataFrame, patches: DataFrame, as_of: date) -> Revision:
-    """Merge the non-null fields of the patches into their lines, recomputing nothing. Reports ``rows_affected``."""
+def patch(
+    lines: DataFrame, carts: DataFrame, patches: DataFrame, as_of: date, applied: DataFrame | None = None
+) -> Revision:
+    """Merge the non-null fields of the patches into their lines, recomputing nothing, as headers are patched."""
     patches = with_match(patches, carts, CART, "has_cart")
-    outcomes = with_match(patches, lines, LINE, "has_line").selectExpr(
-        "call_id", "CAST(has_cart AND has_line AS int) AS rows_affected"
-    )
-    return Revision(patched(lines, patches.where("has_cart"), LINE, PATCHABLE, instant(as_of)), outcomes)
+    outcomes = with_match(patches, lines, LINE, "has_line")
+    outcomes = outcomes.withColumn("rows_affected", F.expr("int(has_cart AND has_line)")).drop("has_cart", "has_line")
+    return Revision(patched(lines, patches.where("has_cart"), LINE, PATCHABLE, instant(as_of), applied), outcomes)
 
 
 def remove(lines: DataFrame, carts: DataFrame, requests: DataFrame) -> Revision:
@@ -98,3 +99,35 @@ def remove(lines: DataFrame, carts: DataFrame, requests: DataFrame) -> Revision:
         "call_id", "cart_id", "ok", "coalesce(count, 0) AS rows_affected"
     )
     return Revision(lines.join(named, LINE, "left_anti"), outcomes)
+
+
+def _merged_items(lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """The line that each item's requests lead to, with their ``first_call`` and whether it ``overflows``.
+
+    ``line_id`` is null for a line that does not exist yet.
+    """
+    items = requests.groupBy(*_ITEM).agg(
+        F.min("call_id").alias("first_call"),
+        F.expr("count(*) = 1 AS is_alone"),
+        F.expr("IF(count(qty) = count(*), sum(qty), NULL) AS added"),
+        F.expr("max_by(unit_price, IF(unit_price IS NULL, NULL, call_id)) AS new_price"),
+        *(F.min_by(name, "call_id").alias(f"own_{name}") for name in AMOUNTS.values()),
+    )
+    homes = lines.groupBy(*_ITEM).agg(F.min("line_id").alias("line_id"))
+    found = skew_join(items.join(homes, _ITEM, "left"), lines.drop("sku", "line_type"), LINE, "left")
+
+    is_new = F.isnull("line_id")
+    qty = F.when(is_new, 0).otherwise(F.col("qty")) + F.col("added")
+    price = F.coalesce("new_price", "unit_price", F.when(is_new, money(0)))
+    discounts = F.when(is_new, or_zero("own_line_discounts")).otherwise(F.col("line_discounts"))
+
+    def own_or(name: str, computed: Column) -> Column:
+        return F.coalesce(F.when(is_new & F.col("is_alone"), F.col(f"own_{name}")), computed)
+
+    subtotal = own_or("line_subtotal", money(qty) * price)
+    total = own_or("line_total", money(subtotal) - or_zero(discounts))
+    values = {"qty": qty, "unit_price": price, **dict(zip(AMOUNTS.values(), (subtotal, discounts, total)))}
+    stored = {name: money(value) for name, value in values.items()}
+    return found.withColumns(stored | {"overflows": is_too_large(qty, subtotal, total)}).select(
+        *lines.columns, "first_call", "overflows"
+    )

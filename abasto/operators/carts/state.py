@@ -1,13 +1,17 @@
-"""The three tables that make up the carts, and what their statuses mean."""
+"""The tables that make up the carts, and what their statuses mean."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from abasto.functions.money import money, or_zero, total
+from abasto.functions.money import is_too_large, money, or_zero, total
+from abasto.operators.joins import skew_join
 from abasto.operators.ordering import first_per
 from abasto.sources.schemas import CUSTOMER
+from abasto.sources.scratch import materialize
+from abasto.sources.store import Change, Upsert, Version
 from abasto.sources.tables import Tables
 
 ACTIVE = "ACTIVE"
@@ -17,8 +21,7 @@ CANCELLED = "CANCELLED"
 PENDING = (ACTIVE, LINK_SENT)
 CANCELLABLE = (ACTIVE, "READY")
 
-# Line ids are consecutive, so their blocks can be shorter than those of call or event ids.
-LINE_BLOCK_BITS = 13
+CART_TABLES = ("carts", "cart_lines", "cart_discounts", "cart_overflows")
 
 # Each header amount and the line amount that it sums.
 AMOUNTS = {"subtotal": "line_subtotal", "discounts_total": "line_discounts", "total": "line_total"}
@@ -29,13 +32,32 @@ class CartState:
     carts: DataFrame
     lines: DataFrame
     discounts: DataFrame
+    overflows: DataFrame
 
     @classmethod
     def of(cls, tables: Tables) -> "CartState":
-        return cls(tables["carts"], tables["cart_lines"], tables["cart_discounts"])
+        return cls(*(tables[name] for name in CART_TABLES))
 
     def tables(self) -> dict[str, DataFrame]:
-        return {"carts": self.carts, "cart_lines": self.lines, "cart_discounts": self.discounts}
+        return dict(zip(CART_TABLES, (self.carts, self.lines, self.discounts, self.overflows)))
+
+    def without(self, carts: DataFrame) -> "CartState":
+        return CartState(*(skew_join(table, carts, ["cart_id"], "left_anti") for table in self.tables().values()))
+
+
+def cart_changes(
+    changes: Mapping[str, Change], touched: DataFrame, latest: Version, cluster_by: str | None = None
+) -> dict[str, Change]:
+    """Cut the cart tables among ``changes`` down to the carts in ``touched``, wherever ``latest`` has the others."""
+    tables = {name: rows for name, rows in changes.items() if name in CART_TABLES}
+    if any(name in latest for name in tables):
+        touched = materialize(touched.select("cart_id").dropna().distinct(), "touched-carts")
+
+    def upsert(name: str, rows: DataFrame) -> Upsert:
+        rows = skew_join(rows, touched, ["cart_id"], "left_semi") if name in latest else rows
+        return Upsert(rows, ["cart_id"], touched, cluster_by)
+
+    return {**changes, **{name: upsert(name, rows) for name, rows in tables.items()}}
 
 
 def is_pending() -> Column:
@@ -71,3 +93,9 @@ def retotalled(carts: DataFrame, lines: DataFrame, now: Column) -> DataFrame:
     """The headers, ready to store, with amounts that add up to ``lines``."""
     stored_amounts = {name: money(F.col(name)) for name in AMOUNTS}
     return with_line_sums(carts, lines).withColumns({**stored_amounts, "updated_at": now})
+
+
+def overflowing_totals(lines: DataFrame) -> DataFrame:
+    """A row of ``cart_overflows`` for each cart with a sum that its header cannot hold, and so has as null."""
+    sums = lines.groupBy("cart_id").agg(is_too_large(*map(F.sum, AMOUNTS.values())).alias("overflows"))
+    return sums.where("overflows").selectExpr("cart_id", "bigint(NULL) AS line_id", "'total_too_large' AS reason")

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from abasto.functions.money import cents, or_zero
 from abasto.functions.text import in_order
 from abasto.functions.times import instant
-from abasto.operators.carts.state import AMOUNTS, LINE_BLOCK_BITS, is_pending, is_unexpired, newest_per_customer
+from abasto.operators.carts.state import AMOUNTS, is_pending, is_unexpired, newest_per_customer
 from abasto.operators.catalog.products import active_products
 from abasto.operators.joins import skew_join
-from abasto.operators.ordering import id_block, numbered
+from abasto.operators.ordering import even_blocks, numbered
 from abasto.sources.schemas import CART, CUSTOMER, LINE, PRODUCT
 
 _LINE_FIELDS = ["line_id", "sku", "line_type", "qty", "unit_price", "line_total"]
 _SHOWN_LINE_FIELDS = ["line_id", "sku", "name", "line_type", "qty", "unit_price", "line_total"]
+_DISPLAY_ORDER = ["coalesce(bonus_origin_line, line_id)", "line_type != 'SALE'", "line_id"]
 
 
 def read_carts(requests: DataFrame, carts: DataFrame, lines: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def shown_amounts() -> dict[str, Column]:
 
 def display_order() -> Column:
     """Sorts a cart's lines so that free goods follow the line that earned them."""
-    return F.expr("struct(coalesce(bonus_origin_line, line_id) AS origin, line_type != 'SALE' AS follows, line_id)")
+    return F.expr(f"struct({', '.join(_DISPLAY_ORDER)})")
 
 
 def named_lines(carts: DataFrame, lines: DataFrame, products: DataFrame | None) -> DataFrame:
@@ -61,7 +62,7 @@ def with_delivery(carts: DataFrame, customers: DataFrame) -> DataFrame:
 
 def summary_rows(headers: DataFrame, lines: DataFrame, stored_lines: DataFrame) -> DataFrame:
     """One row per named line, in display order, beside its header; an empty cart gives one row at position 0."""
-    block = id_block(display_order()["origin"], LINE_BLOCK_BITS)
+    block = even_blocks(stored_lines, ["cart_id"], *_DISPLAY_ORDER)
     placed = numbered(lines, ["cart_id"], block, [display_order()]).select("cart_id", "position", *_SHOWN_LINE_FIELDS)
     return _with_lines(headers, placed, stored_lines).select(
         "cart_id",

@@ -1,50 +1,50 @@
 """Matching search text to products through an inverted index per store.
 
-Products are filed under every run of three characters of their text, and a search word looks under its first three.
-The few possible searches that are shorter than that look under the empty entry, which every product has. For misspelt
-searches, products are also filed under their sound code with one position blanked out, which two codes share exactly
-when they agree in three positions or more. Only entries that some search asks for are kept.
+Products are filed under every run of three characters of their words, and a search word looks under its first three.
+A search without a word that long looks under the empty entry, which every product has. For misspelt searches, products
+are also filed under their sound code with one position blanked out, which two codes share exactly when they agree in
+three positions or more.
+
+A product's entries are cut once, and only those that some search asks for go on to the stores that stock it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abasto.functions.text import SOUND_CODE_LENGTH, search_tokens, sound_code, sound_score
-from abasto.operators.catalog.shelves import OFFERED, SECTION, in_sections
-from abasto.operators.joins import is_small, on_all_cores, unfolded_join
-from abasto.sources.schemas import STORE
-from abasto.sources.scratch import materialize
+from abasto.operators.catalog.shelves import OFFERED, SECTION, Shelves, in_sections
+from abasto.operators.joins import skew_join, unfolded_join
+from abasto.sources.schemas import PRODUCT
 
 GRAM_LENGTH = 3
 # How much of a product's text its sound code is taken from.
 SOUND_SPAN = 60
 
-# Nothing is found twice: equal sound codes meet under their first entry only, and a word where it first occurs.
-_IS_MATCH = """
-    CASE WHEN term IS NULL THEN place = 1 OR sound != query_sound
-         WHEN entry = '' THEN contains(search_text, term)
-         ELSE instr(search_text, term) = place END
-"""
+# The entries that searches ask for are remembered by their hash, as one of this many slots, however many there are.
+_SLOT = "pmod(hash({entry}), 16384)"
 
+# Nothing is found twice: a product has each entry once, and equal sound codes meet under their first entry only.
+_IS_MATCH = "IF(term IS NULL, startswith(entry, '?') OR sound != query_sound, contains(words, term))"
 
-def candidates(searches: DataFrame, shelves: DataFrame, by_token: bool = True, by_sound: bool = True) -> DataFrame:
+
+def candidates(searches: DataFrame, shelves: Shelves, by_token: bool = True, by_sound: bool = True) -> DataFrame:
     """One row per search and product on offer to it that contains one of its words or sounds like it.
 
     ``searches`` has a ``search_id``, a context and a lower-case ``query``. ``hits`` counts the words found, repeats
     included; a query without words is looked for whole. ``score`` is the agreement of the sound codes, 0 to 4.
     """
-    queries = searches.select("query").distinct()
-    asked_for = materialize(_lookups(queries, by_token, by_sound).select("entry").distinct(), "search-entries")
-    shelves = on_all_cores(shelves.select(*STORE, "sku", "name", "stock", "lists", "profiles", "search_text"))
-    shelves, searches = in_sections(shelves, searches)
-    index = _index(shelves, by_token, by_sound)
-    if is_small(asked_for):
-        index = index.join(F.broadcast(asked_for), "entry", "left_semi")
+    asked_for = _lookups(searches.select("query"), by_token, by_sound)
+    (slots,) = asked_for.selectExpr(f"collect_set({_SLOT.format(entry='entry')})").first()
+    products = shelves.products.withColumn("sound", sound_code(F.left("search_text", F.lit(SOUND_SPAN))))
+    filed = products.select(*PRODUCT, "lists", "profiles", "sound", _postings(slots).alias("postings"))
+
+    shelf, searches = in_sections(skew_join(shelves.stock, filed, PRODUCT), searches)
+    index = shelf.select(*SECTION, "sku", "stock", "lists", "profiles", "sound", F.inline_outer("postings"))
     score = sound_score(F.col("sound"), F.col("query_sound")).alias("score")
     return (
         unfolded_join(index, _lookups(searches, by_token, by_sound), ["entry", *SECTION])
         .where(f"{_IS_MATCH} AND {OFFERED}")
-        .groupBy("search_id", "sku", "name", "stock", "n_tokens", score)
+        .groupBy("search_id", *PRODUCT, "stock", "n_tokens", score)
         .agg(F.count("term").cast("int").alias("hits"))
         .withColumn("is_exact", F.expr("hits > 0 AND hits = n_tokens"))
     )
@@ -52,30 +52,23 @@ def candidates(searches: DataFrame, shelves: DataFrame, by_token: bool = True, b
 
 def _lookups(searches: DataFrame, by_token: bool, by_sound: bool) -> DataFrame:
     """One row per ``entry`` that a search looks under, with the ``term`` to find there; null for a sound."""
-    gram = f"IF(length(term) < {GRAM_LENGTH}, '', left(term, {GRAM_LENGTH}))"
-    words = f"transform(IF(size(tokens) = 0, array(query), tokens), term -> struct({gram} AS entry, term))"
-    sounds = f"""transform(sequence(1, {SOUND_CODE_LENGTH}),
-                           place -> struct(overlay(query_sound, '?', place) AS entry, string(NULL) AS term))"""
+    words = f"""IF(size(tokens) = 0, array(struct('' AS entry, query AS term)),
+                   transform(tokens, term -> struct(left(term, {GRAM_LENGTH}) AS entry, term)))"""
+    sounds = f"transform({_blanked('query_sound')}, entry -> struct(entry, string(NULL) AS term))"
     probes = ", ".join(probe for probe, is_wanted in ((words, by_token), (sounds, by_sound)) if is_wanted)
     parsed = searches.withColumns({"tokens": search_tokens("query"), "query_sound": sound_code("query")})
     return parsed.selectExpr("*", "size(tokens) AS n_tokens", f"inline(concat({probes}))")
 
 
-def _index(shelves: DataFrame, by_token: bool, by_sound: bool) -> DataFrame:
-    """One row per shelf row and ``entry``, with the ``place`` where it starts or is blanked out.
+def _postings(slots: list[int]) -> Column:
+    """Those entries of a product that lie in one of the ``slots``, each with the ``words`` of its text that hold it."""
+    places = f"sequence(1, greatest(length(search_text) - {GRAM_LENGTH - 1}, 1))"
+    grams = f"transform({places}, place -> substring(search_text, place, {GRAM_LENGTH}))"
+    is_asked = f"{_SLOT.format(entry='entry')} IN ({', '.join(map(str, sorted(slots) or [-1]))})"
+    entries = f"array_distinct(filter(concat(array(''), {grams}, {_blanked('sound')}), entry -> {is_asked}))"
+    words = "array_join(filter(split(search_text, ' '), word -> contains(word, entry)), ' ')"
+    return F.expr(f"transform({entries}, entry -> struct(entry, {words} AS words))")
 
-    ``span`` is the entry's length: 0 for the empty entry, then that of a run of characters, then of a sound code.
-    """
-    spans = [0, GRAM_LENGTH] if by_token else []
-    if by_sound:
-        spans.append(SOUND_CODE_LENGTH)
-    places = f"""CASE span WHEN 0 THEN 1 WHEN {SOUND_CODE_LENGTH} THEN span
-                           ELSE greatest(length(search_text) - span + 1, 1) END"""
-    entry = f"IF(span = {SOUND_CODE_LENGTH}, overlay(sound, '?', place), substring(search_text, place, span)) AS entry"
-    sound = sound_code(F.left("search_text", F.lit(SOUND_SPAN))).alias("sound")
-    return (
-        shelves.select("*", sound)
-        .withColumn("span", F.explode(F.lit(spans)))
-        .selectExpr("*", f"explode(sequence(1, {places})) AS place")
-        .selectExpr("*", entry)
-    )
+
+def _blanked(sound: str) -> str:
+    return f"transform(sequence(1, {SOUND_CODE_LENGTH}), place -> overlay({sound}, '?', place))"

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from abasto.functions.text import in_order
 from abasto.operators.catalog.contexts import CONTEXT, customer_contexts
 from abasto.operators.catalog.matching import candidates
-from abasto.operators.catalog.products import described, with_list_price
-from abasto.operators.catalog.shelves import OFFERED, shelves
+from abasto.operators.catalog.products import with_list_price
+from abasto.operators.catalog.shelves import OFFERED, Shelves, in_stock, listable_products
 from abasto.operators.joins import join_settings, skew_join
-from abasto.operators.ordering import top_per
+from abasto.operators.ordering import top_or_all_per
 from abasto.operators.promotions.labels import Labeller
 from abasto.settings import DEFAULT_LIST, PAGE_SIZE
 from abasto.sources.schemas import CUSTOMER, PRODUCT, STOCK
-from abasto.sources.scratch import materialize
+from abasto.sources.scratch import materialize, side_by_side
 from abasto.sources.tables import Tables
 
 # How well a page matches its search: some product has every word, none has, or there is no page.
@@ -27,15 +27,21 @@ EXACT_MATCH = "exacta"
 SIMILAR_MATCH = "similar"
 NO_MATCH = "ninguna"
 
+# Hardly anyone reads further than this. A search that does is ranked by itself, in full.
+USUAL_PAGES = 20
+
 
 class ProductSearch:
     """The searches behind a table of requests with ``tenant``, ``customer_id``, ``store`` and ``input_text``.
 
     A known customer searches their route's store, their list and their portfolio; the requested store counts only if
-    no route has one. Anyone else searches the requested store on the company's base list.
+    no route has one. Anyone else searches the requested store on the company's base list. ``shelves`` are those of
+    ``tables``, if the caller has prepared them.
     """
 
-    def __init__(self, requests: DataFrame, tables: Tables, default_list: str = DEFAULT_LIST):
+    def __init__(
+        self, requests: DataFrame, tables: Tables, default_list: str = DEFAULT_LIST, shelves: Shelves | None = None
+    ):
         contexts = customer_contexts(tables["customer_master"], tables["companies"], default_list).selectExpr(
             *CUSTOMER, "store AS route_store", "profile_id", "catalog_list"
         )
@@ -52,16 +58,18 @@ class ProductSearch:
             .withColumn("search_id", _fingerprint("query", *CONTEXT))
             .drop("route_store", "catalog_list", "base_list", "input_text")
         )
-        self.requests = materialize(resolved, "search-requests")
-        self._tables = tables
+        self.requests, self._shelves = side_by_side(
+            tables.spark, lambda: materialize(resolved, "search-requests"), lambda: shelves or _shelves(tables)
+        )
+        self._companies = tables["companies"]
 
     def token_matches(self) -> DataFrame:
         """One row per request and product that contains one of its words."""
-        return skew_join(self.requests, self._candidates(by_sound=False), ["search_id"])
+        return skew_join(self.requests, self._candidates(by_sound=False), ["search_id", "tenant"])
 
     def sound_matches(self) -> DataFrame:
         """One row per request and product that sounds like it."""
-        return skew_join(self.requests, self._candidates(by_token=False), ["search_id"])
+        return skew_join(self.requests, self._candidates(by_token=False), ["search_id", "tenant"])
 
     def outcomes(self) -> DataFrame:
         """Every request with ``is_unmet`` (no word matched) and ``is_rescued`` (yet something sounds like it)."""
@@ -72,15 +80,16 @@ class ProductSearch:
 
     def pages(self) -> DataFrame:
         """The products on each request's integer ``page``. Sound matches count only when no word matches."""
-        matches = materialize(self._candidates().drop("n_tokens"), "search-matches")
+        named = skew_join(self._candidates(), self._shelves.products.select(*PRODUCT, "name"), PRODUCT)
+        matches = materialize(named.drop("tenant", "n_tokens"), "search-matches")
         # Word matches rank before sound matches, so a total that counts only the former cuts off the latter.
         total = F.expr("IF(max(hits) > 0, count_if(hits > 0), count(*))")
         order = [F.desc("hits"), F.desc("score"), "name", "sku"]
-        return _with_details(paginate(self.requests, matches, order, total), self._tables)
+        return _with_details(paginate(self.requests, matches, order, total), self._shelves, self._companies)
 
     def _candidates(self, **kinds: bool) -> DataFrame:
         searches = self.requests.select("search_id", "query", *CONTEXT).distinct()
-        return candidates(searches, shelves(self._tables), **kinds)
+        return candidates(searches, self._shelves, **kinds)
 
 
 def promotion_pages(
@@ -91,12 +100,15 @@ def promotion_pages(
         *CUSTOMER, "catalog_list AS list_id", "profile_id"
     )
     requests = skew_join(requests, contexts, CUSTOMER).withColumn("search_id", _fingerprint("store", *CUSTOMER))
-    requests = materialize(requests, "promotion-requests")
+    requests, shelves = side_by_side(
+        tables.spark, lambda: materialize(requests, "promotion-requests"), lambda: _shelves(tables)
+    )
     searches = requests.select("search_id", "customer_id", *CONTEXT).distinct()
     promoted = labeller.labelled_skus(searches, ["search_id", *CONTEXT])
-    matches = skew_join(promoted, shelves(tables), STOCK).where(OFFERED).select("search_id", "sku", "name", "stock")
+    offered = skew_join(skew_join(promoted, shelves.stock, STOCK), shelves.products, PRODUCT).where(OFFERED)
+    matches = offered.select("search_id", "sku", "name", "stock")
     pages = paginate(requests, materialize(matches.distinct(), "promotion-matches"), ["name", "sku"], F.count("*"))
-    return labeller.with_label(_with_details(pages, tables))
+    return labeller.with_label(_with_details(pages, shelves, tables["companies"]))
 
 
 def paginate(
@@ -104,13 +116,13 @@ def paginate(
 ) -> DataFrame:
     """The matches on each request's ``page``, with ``position``, ``total`` and ``has_more``; joined by ``search_id``.
 
-    Matches are ranked only as deep as the deepest page that exists and was asked for. That makes the ranking a top-k,
-    which Spark trims before the shuffle even if one search matches a huge shelf.
+    The usual pages are a top-k, which Spark trims before the shuffle even if one search matches a huge shelf. Only the
+    searches of which a deeper page is asked for are ranked beyond that.
     """
     totals = matches.groupBy("search_id").agg(total.alias("total"))
     answerable = skew_join(requests, totals, ["search_id"]).where(f"(page - 1L) * {size:d} < total")
-    deepest = answerable.agg(F.max("page")).first()[0] or 1
-    ranked = top_per(matches, ["search_id"], order, deepest * size).withColumn(
+    deep = requests.where(F.col("page") > USUAL_PAGES)
+    ranked = top_or_all_per(matches, ["search_id"], order, USUAL_PAGES * size, deep).withColumn(
         "page", F.expr(f"CAST((position - 1) DIV {size:d} + 1 AS int)")
     )
     return (
@@ -159,10 +171,13 @@ def _fingerprint(*columns: str) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 224))
 
 
-def _with_details(pages: DataFrame, tables: Tables) -> DataFrame:
-    details = described(tables["products"], tables["companies"]).select(
-        *PRODUCT, "category", "brand", "image", "prices"
-    )
-    detailed = with_list_price(skew_join(pages, details, PRODUCT), tables["companies"])
+def _shelves(tables: Tables) -> Shelves:
+    """A search needs the products several times: to match them, to rank them by name and to describe them."""
+    return Shelves(in_stock(tables["inventory"]), materialize(listable_products(tables), "listable-products"))
+
+
+def _with_details(pages: DataFrame, shelves: Shelves, companies: DataFrame) -> DataFrame:
+    details = shelves.products.select(*PRODUCT, "category", "brand", "image", "prices")
+    detailed = with_list_price(skew_join(pages, details, PRODUCT), companies)
     whole_stock = F.floor("stock").cast("bigint")
     return detailed.withColumn("stock", whole_stock).drop("search_id")

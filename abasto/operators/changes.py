@@ -29,15 +29,25 @@ def with_entries(table: DataFrame, additions: DataFrame, keys: Sequence[str], **
 
 
 def patched(
-    table: DataFrame, patches: DataFrame, keys: Sequence[str], fields: Sequence[str], stamp: Column
+    table: DataFrame,
+    patches: DataFrame,
+    keys: Sequence[str],
+    fields: Sequence[str],
+    stamp: Column,
+    applied: DataFrame | None = None,
 ) -> DataFrame:
     """Give each field the non-null value of the highest ``call_id``, and stamp ``updated_at`` on patched rows.
 
-    The patches of a row are combined by partial aggregation, so their number does not matter.
+    The patches of a row are combined by partial aggregation, so their number does not matter. Where one of the
+    patches ``applied`` earlier, with their ``rows_affected``, is still the highest, the field stays as it is.
     """
+    patches = patches.select(*keys, "call_id", *fields, F.lit(True).alias("is_new"))
+    if applied is not None:
+        earlier = applied.where("rows_affected > 0").withColumn("is_new", F.lit(False))
+        patches = patches.union(earlier.select(patches.columns))
     latest = patches.groupBy(*keys).agg(
-        F.lit(True).alias("_is_patched"),
-        *(F.expr(f"max_by({name}, IF({name} IS NULL, NULL, call_id)) AS _{name}") for name in fields),
+        F.bool_or("is_new").alias("_is_patched"),
+        *(F.expr(f"max_by(IF(is_new, {name}, NULL), nvl2({name}, call_id, NULL)) AS _{name}") for name in fields),
     )
     values = {name: F.coalesce(f"_{name}", name) for name in fields}
     values["updated_at"] = F.when(F.col("_is_patched"), stamp).otherwise(F.col("updated_at"))

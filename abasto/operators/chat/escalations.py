@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abasto.functions.text import non_empty
+from abasto.functions.times import microseconds
 from abasto.operators.joins import join_settings, skew_join
-from abasto.operators.ordering import id_block, numbered, over_earlier, top_per
+from abasto.operators.ordering import even_blocks, numbered, over_earlier, top_per
 from abasto.settings import SESSION_MEMORY
 from abasto.sources.schemas import SESSION
 from abasto.sources.scratch import materialize
@@ -18,7 +19,6 @@ _LAST_TICKET = rf"""
         filter(chat_context, e -> e.entry_key = '{TICKET_KEY}' AND e.entry_value RLIKE '\\A[0-9]+\\z'),
         e -> try_cast(e.entry_value AS int))) AS last_ticket
 """
-_TIME_BLOCK = "(moment - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL 5 MINUTES"
 
 
 def ticketed(escalations: DataFrame, companies: DataFrame, issued: DataFrame | None = None) -> DataFrame:
@@ -27,7 +27,8 @@ def ticketed(escalations: DataFrame, companies: DataFrame, issued: DataFrame | N
     if issued is not None:
         known = last_tickets.union(issued.select("tenant", "ticket"))
         last_tickets = known.groupBy("tenant").agg(F.max("last_ticket").alias("last_ticket"))
-    placed = numbered(escalations.where("tenant IS NOT NULL"), ["tenant"], id_block("call_id"), ["call_id"])
+    escalations = escalations.where("tenant IS NOT NULL")
+    placed = numbered(escalations, ["tenant"], even_blocks(escalations, ["tenant"], "call_id"), ["call_id"])
     return join_settings(placed, last_tickets).select(
         "call_id", "tenant", F.expr("coalesce(last_ticket, 0) + position AS ticket"),
         "handoff.phone", "handoff.message_id",
@@ -64,7 +65,7 @@ def remembered_histories(escalations: DataFrame, messages: DataFrame, memory: in
     timeline = over_earlier(
         timeline,
         SESSION,
-        F.expr(_TIME_BLOCK),
+        even_blocks(timeline, SESSION, microseconds("moment"), "call_id", "event_id"),
         ["moment", F.asc_nulls_first("call_id")],
         sums={"n_earlier": F.isnull("call_id").cast("int"), "asks_before": F.isnotnull("call_id").cast("int")},
     )

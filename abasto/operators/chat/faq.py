@@ -4,48 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abasto.functions.text import comparable
+from abasto.learning.wordings import DEFINING_WEIGHT, SPANISH, Vocabulary, likeliest_labels
+from abasto.operators.changes import with_match
 from abasto.operators.joins import join_settings, skew_join
 from abasto.operators.ordering import first_per
 from abasto.sources.faq_files import parse_faq_files
 from abasto.sources.scratch import materialize
 
-# Spanish words that say nothing about the topic of a question.
-STOP_WORDS = """
-    a al algo algun alguna buenas buenos como con cual cuales cuando cuanta cuanto de debo del donde el en es esa ese
-    esta estan este favor gracias hacen hacer hago hay hola la las le les lo los me mi mis no nos o para podria por
-    porfa puede pueden puedo que quiero quisiera se si son soy su sus te tengo tiene tienen tienes tu tus un una uno
-    usted ustedes y ya yo
-""".split()
-
-# Trade vocabulary: words that begin in any of these ways are taken to mean the same.
-SYNONYMS = {
-    "aceptar": ("acept", "admit", "recib"),
-    "bodega": ("almacen", "bodeg", "deposito"),
-    "cambiar": ("actualiz", "cambi", "correg", "modific", "mud", "traslad"),
-    "cancelar": ("anul", "cancel"),
-    "cobrar": ("cargo", "cobr", "cost", "cuest", "gratis"),
-    "credito": ("credit", "fiad", "fian", "fiar", "financi"),
-    "devolucion": ("devol", "devuel", "reembols"),
-    "direccion": ("direcc", "domicil", "local", "ubicac"),
-    "enfriador": ("congelador", "enfriador", "nevera", "refri"),
-    "envase": ("botell", "casco", "envas"),
-    "factura": ("comprobante", "factur"),
-    "falta": ("falt", "incomplet"),
-    "feriado": ("asueto", "feriad", "festiv"),
-    "flete": ("envio", "flete", "transport"),
-    "horario": ("abren", "atienden", "cierran", "horari"),
-    "pago": ("abon", "pag"),
-    "pedido": ("compr", "orden", "pedid", "pedir"),
-    "recoger": ("recog", "retir"),
-    "recuperar": ("extravi", "olvid", "perdi", "recuper"),
-    "reparto": ("despach", "entreg", "repart"),
-    "retornable": ("retorn", "vaci"),
-    "vendedor": ("asesor", "preventista", "vendedor"),
-}
-
+# An entry answers a question if it has this share of the question's votes, and this much more than any other meaning.
 MIN_SIMILARITY = 0.45
-# A word of an entry's answer counts for this much beside a word of its question.
-_ANSWER_WEIGHT = 0.3
+MIN_MARGIN = 0.2
+# A reviewer's label for a question that no FAQ entry answers.
+NO_ENTRY = "none"
+
 _ENTRY = ["entry", "tenant"]
 _QUESTION = ["wording", "tenant"]
 
@@ -73,65 +44,57 @@ def answer_by_wording(questions: DataFrame, companies: DataFrame) -> DataFrame:
     return join_settings(asked, faq_entries(companies), _QUESTION).fillna({"source": "none"})
 
 
-def answer_by_meaning(questions: DataFrame, companies: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """Add the closest FAQ ``question`` with its ``answer``, ``source`` and ``similarity``, or decline with nulls.
+def answer_by_meaning(
+    questions: DataFrame,
+    companies: DataFrame,
+    reviewed: DataFrame,
+    min_similarity: float = MIN_SIMILARITY,
+    min_margin: float = MIN_MARGIN,
+    vocabulary: Vocabulary = SPANISH,
+) -> DataFrame:
+    """Add the FAQ ``question`` that is meant with its ``answer``, ``source`` and ``similarity``, or decline with nulls.
 
-    Questions and entries are compared as sets of topics, weighted by how few of the tenant's entries share each. The
-    similarity is their cosine, with partial credit for topics that only the entry's answer mentions. Each distinct
-    wording is scored once, and only against entries with which it shares a topic.
+    Meanings are learned from the tenant's own FAQ questions and from all ``reviewed`` questions with a ``faq_label``.
+    A question is declined if it is unlike those, if two meanings are about as likely, or if the tenant has no answer to
+    the one that wins. Each distinct wording is judged once.
     """
     entries = materialize(faq_entries(companies).withColumnRenamed("wording", "entry"), "faq-entries")
-    postings = materialize(_weighted_topics(entries), "faq-topics")
-    rarity = postings.select("topic", "tenant", "rarity").distinct()
-    rarest = postings.groupBy("tenant").agg(F.max("rarity").alias("rarest"))
+    own = entries.select("tenant", "entry", vocabulary.topics("entry"), F.lit(DEFINING_WEIGHT))
+    shared = reviewed.where("faq_label IS NOT NULL").groupBy(comparable("input_text").alias("wording"), _meant())
+    shared = shared.count().select(F.lit(None), "meant", vocabulary.terms("wording"), "count")
+    examples = materialize(own.union(shared).toDF("tenant", "label", "terms", "weight"), "faq-examples")
 
     asked = questions.withColumn("wording", comparable("input_text"))
-    wordings = asked.select(*_QUESTION).distinct()
-    topics = join_settings(wordings.withColumn("topic", F.explode(_topics("wording"))), rarest, how="inner")
-    # A topic that the FAQ never mentions weighs as much as its rarest, and so speaks against every entry.
-    lengths = (
-        join_settings(topics, rarity, ["topic", "tenant"])
-        .groupBy(*_QUESTION)
-        .agg(F.expr("sqrt(sum(pow(coalesce(rarity, rarest), 2))) AS length"))
-    )
+    wordings = asked.select(*_QUESTION).distinct().withColumn("terms", vocabulary.terms("wording"))
     scores = (
-        join_settings(topics, postings, ["topic", "tenant"], "inner")
-        .groupBy(*_QUESTION, "entry")
-        .agg(F.expr("sum(rarity * weight) AS overlap"))
-        .join(lengths, _QUESTION)
-        .selectExpr(*_QUESTION, "entry", "least(round(overlap / length, 4), 1D) AS similarity")
+        likeliest_labels(wordings, _QUESTION, examples)
+        .where((F.col("share") >= min_similarity) & (F.col("margin") >= min_margin))
+        .selectExpr(*_QUESTION, "label AS entry", "share AS similarity")
         .unionByName(entries.selectExpr("entry AS wording", *_ENTRY, "1D AS similarity"))
-        .where(F.col("similarity") >= min_similarity)
     )
-    best = first_per(scores, _QUESTION, [F.desc("similarity"), F.expr("entry != wording"), "entry"])
-    return skew_join(asked, join_settings(best, entries, _ENTRY), _QUESTION, "left").fillna({"source": "none"})
-
+    best = first_per(scores, _QUESTION, [F.expr("entry != wording"), F.desc("similarity")])
+    return skew_join(asked, join_settings(best, entries, _ENTRY, "inner"), _QUESTION, "left").fillna({"source": "none"})
 
-def _topics(wording: str) -> Column:
-    """The distinct meaningful words of a comparable text, each as its synonym group or else without its ending."""
-    groups = " ".join(f"WHEN word RLIKE '^(?:{'|'.join(starts)})' THEN '{name}'" for name, starts in SYNONYMS.items())
-    stem = "regexp_replace(word, '(?<=.{3})(?:[aei]r|[ae]n|[aeo]s|[aeos])$', '')"
-    words = f"array_except(split({wording}, ' '), split('{' '.join(STOP_WORDS)}', ' '))"
-    return F.expr(f"array_distinct(transform({words}, word -> CASE {groups} ELSE {stem} END))")
 
+def matching_quality(answers: DataFrame, companies: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """Precision and recall of answers to labelled questions, by whether ``reviewed`` has the same wording.
 
-def _weighted_topics(entries: DataFrame) -> DataFrame:
-    """One row per entry and topic, with the topic's ``rarity`` and its ``weight`` in the entry's unit vector.
-
-    The windows hold the FAQ of one company, which fits in one row of the companies table.
+    A question is answerable if the tenant has an entry for its label. An answer to any other question is wrong.
     """
-    fields = F.array(
-        F.struct(F.col("entry").alias("words"), F.lit(1.0).alias("share")),
-        F.struct(comparable("answer").alias("words"), F.lit(_ANSWER_WEIGHT).alias("share")),
+    entries = faq_entries(companies).selectExpr("wording AS meant", "tenant")
+    seen = reviewed.select(comparable("input_text").alias("wording")).distinct()
+    judged = with_match(answers.select("*", _meant()), entries, ["meant", "tenant"], "is_answerable")
+    counts = with_match(judged, seen, ["wording"], "is_seen_wording").groupBy("is_seen_wording").agg(
+        F.count("*").alias("n_questions"),
+        F.count_if("is_answerable").alias("n_answerable"),
+        F.count("entry").alias("n_answered"),
+        F.expr("count_if(entry = meant) AS n_right"),
     )
-    return (
-        entries.selectExpr("*", "count(*) OVER (PARTITION BY tenant) AS n_entries")
-        .select(*_ENTRY, "n_entries", F.inline(fields))
-        .withColumn("topic", F.explode(_topics("words")))
-        .groupBy(*_ENTRY, "n_entries", "topic")
-        .agg(F.max("share").alias("share"))
-        .selectExpr("*", "ln(1 + n_entries / count(*) OVER (PARTITION BY tenant, topic)) AS rarity")
-        .selectExpr("*", "sqrt(sum(IF(share = 1, rarity * rarity, 0)) OVER (PARTITION BY tenant, entry)) AS length")
-        .where("length > 0")
-        .selectExpr(*_ENTRY, "topic", "rarity", "share * rarity / length AS weight")
+    return counts.selectExpr(
+        "*", "try_divide(n_right, n_answered) AS precision", "try_divide(n_right, n_answerable) AS recall"
     )
+
+
+def _meant() -> Column:
+    """The wording of the entry that a reviewer named; empty, as no entry's is, if they named none."""
+    return F.when(F.col("faq_label") == NO_ENTRY, "").otherwise(comparable("faq_label")).alias("meant")

@@ -1,39 +1,36 @@
 """From raw webhook deliveries to customer messages. Works alike on tables and on streams."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abasto.functions.json_text import parse_object
-from abasto.operators.joins import join_settings, on_all_cores
+from abasto.functions.text import plain_words
+from abasto.operators.joins import join_settings
 from abasto.operators.ordering import top_per
 from abasto.sources.schemas import SESSION
 
+MESSAGE_SCHEMA = "struct<`from`: string, id: string, type: string, text: struct<body: string>>"
 # Only the presence of ``statuses`` matters, so it is read as text, whatever it holds.
-PAYLOAD_SCHEMA = """
-    metadata struct<phone_number_id: string>,
-    messages array<struct<`from`: string, id: string, type: string, text: struct<body: string>>>,
-    statuses string
-"""
+PAYLOAD_SCHEMA = f"metadata struct<phone_number_id: string>, messages array<{MESSAGE_SCHEMA}>, statuses string"
 
 
 def inbound_messages(events: DataFrame) -> DataFrame:
     """Keep the events that carry a message from someone, and add its fields. Receipts and broken JSON are dropped."""
-    message = F.get("document.messages", 0)
     return (
-        on_all_cores(events)
-        .withColumn("document", parse_object(F.col("payload"), PAYLOAD_SCHEMA))
-        .where("document.statuses IS NULL")
-        .withColumns(
-            {
-                "phone_number_id": F.col("document.metadata.phone_number_id"),
-                "sender": message["from"],
-                "message_id": message["id"],
-                "message_type": message["type"],
-                "body": message["text"]["body"],
-            }
+        events.withColumn("document", parse_object(F.col("payload"), PAYLOAD_SCHEMA))
+        .where("document IS NOT NULL AND document.statuses IS NULL")
+        .withColumn("message", F.coalesce(F.get("document.messages", 0), _first_message_alone()))
+        .selectExpr(
+            *events.columns,
+            "document.metadata.phone_number_id",
+            "message.`from` AS sender",
+            "message.id AS message_id",
+            "message.type AS message_type",
+            "message.text.body",
         )
         .where("sender IS NOT NULL")
-        .drop("document")
     )
 
 
@@ -47,6 +44,19 @@ def routed_messages(events: DataFrame, companies: DataFrame) -> DataFrame:
     return join_settings(inbound_messages(events), routes, ["phone_number_id"], "inner").drop("phone_number_id")
 
 
+def reviewed_messages(companies: DataFrame, *logs: DataFrame) -> DataFrame:
+    """The typed messages of the chat logs that have an ``intent_label``, with their plain ``words``."""
+    events = reduce(DataFrame.unionByName, logs).where("intent_label IS NOT NULL")
+    typed = routed_messages(events, companies).where("body IS NOT NULL")
+    return typed.select("tenant", "received_at", plain_words("body").alias("words"), "intent_label")
+
+
 def latest_messages(messages: DataFrame, limit: int) -> DataFrame:
     """The ``limit`` messages with the highest event ids of each session."""
     return top_per(messages, SESSION, [F.desc("event_id")], limit, "_age").drop("_age")
+
+
+def _first_message_alone() -> Column:
+    """Spark gives up a whole list for one entry of another type. The first message is then read by its path."""
+    has_sender = F.get_json_object("payload", "$.messages[0].from").isNotNull()
+    return F.when(has_sender, F.from_json(F.get_json_object("payload", "$.messages[0]"), MESSAGE_SCHEMA))

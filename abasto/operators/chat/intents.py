@@ -10,16 +10,13 @@ from pyspark.sql import functions as F
 from abasto.functions.text import ACCENTED, UNACCENTED, fold_accents, non_empty, plain_words
 from abasto.operators.chat.model_output import with_transcript
 from abasto.operators.customers.identity import identified
-from abasto.operators.ordering import id_block, over_earlier
+from abasto.operators.ordering import even_blocks, over_earlier
 from abasto.sources.schemas import SESSION
 
 
 @dataclass(frozen=True)
 class Phrases:
-    """What customers write for each action, in lower case without accents. ``X`` stands for the product.
-
-    ``fillers`` are words that may come before or after any phrase.
-    """
+    """What customers write for each action, in lower case without accents. ``X`` stands for the product."""
 
     categories: tuple[str, ...] = ("que tienes", "que hay", "dejame ver")
     promotions: tuple[str, ...] = (
@@ -32,7 +29,6 @@ class Phrases:
     )
     search: tuple[str, ...] = ("busco X", "necesito X", "a ver tus X", "que X tienes")
     more: tuple[str, ...] = ("mas", "siguiente", "otras", "mas opciones")
-    fillers: tuple[str, ...] = ()
 
 
 FIXED_PHRASES = Phrases()
@@ -45,10 +41,6 @@ def with_text(messages: DataFrame) -> DataFrame:
 
 def classified(messages: DataFrame, customers: DataFrame, phrases: Phrases = FIXED_PHRASES) -> DataFrame:
     """Add ``customer_id``, ``intent``, ``search_query`` and ``page``, judging the ``words`` of each ``text`` alone."""
-    words = plain_words("text")
-    if phrases.fillers:
-        filler = "|".join(map(_ignoring_accents, phrases.fillers))
-        words = F.regexp_replace(words, rf"\A(?:(?:{filler}) ){{1,3}}|(?: (?:{filler})){{1,3}}\z", "")
     folded = fold_accents("words")
     intent = (
         F.when(F.isnull("customer_id"), "unidentified")
@@ -60,7 +52,7 @@ def classified(messages: DataFrame, customers: DataFrame, phrases: Phrases = FIX
     )
     return (
         identified(messages, "sender", customers)
-        .withColumn("words", words)
+        .withColumn("words", plain_words("text"))
         .withColumn("_product", _product(F.col("words"), phrases))
         .withColumn("intent", intent)
         .selectExpr(
@@ -78,7 +70,7 @@ def continued(requests: DataFrame, lists: Sequence[str] = ("search",)) -> DataFr
     """
     is_more = F.col("intent") == "more"
     turns = requests.where(F.col("intent").isin("more", *lists))
-    along_session = (SESSION, id_block("event_id"), ["event_id"])
+    along_session = (SESSION, even_blocks(turns, SESSION, "event_id"), ["event_id"])
     counted = over_earlier(turns, *along_session, sums={"n_more": is_more.cast("int")})
     opening = F.when(~is_more, F.struct("event_id", "intent", "search_query", "n_more"))
     continues = F.expr("""

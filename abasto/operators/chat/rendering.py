@@ -46,18 +46,27 @@ def product_cards() -> Column:
     return F.concat_ws("\n", F.lit(CARDS_OPEN), _lines("position", card), F.lit(CARDS_CLOSE))
 
 
-def receipts(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """The closing summary of every cart that has lines, from headers with a ``delivery`` and named lines."""
+def receipt_items() -> Column:
+    """Aggregate the named lines of one cart into their text, with each discount under its product."""
     shown = shown_amounts()
     item = F.format_string(
         RECEIPT_ITEM, plain_text(or_zero("qty")), _or_blank("name"), price_text(or_zero("line_total"))
     )
     note = F.when(shown["pct"] > 0, F.format_string(RECEIPT_DISCOUNT, shown["pct"], price_text(shown["discount"])))
-    bodies = lines.groupBy("cart_id").agg(_lines(display_order(), F.concat_ws("\n", item, note)).alias("items"))
+    return _lines(display_order(), F.concat_ws("\n", item, note))
+
+
+def receipt_total(total: str) -> Column:
+    return F.format_string(RECEIPT_TOTAL, price_text(or_zero(total)))
+
+
+def receipts(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """The closing summary of every cart that has lines, from headers with a ``delivery`` and named lines."""
+    bodies = lines.groupBy("cart_id").agg(receipt_items().alias("items"))
     message = F.concat_ws(
         "\n",
         F.lit(RECEIPT_TITLE), F.lit(RECEIPT_RULE), "items", F.lit(RECEIPT_RULE),
-        F.format_string(RECEIPT_TOTAL, price_text(or_zero("total"))),
+        receipt_total("total"),
         F.concat(F.lit(RECEIPT_DELIVERY), "delivery.address"),
     )
     return headers.join(bodies, "cart_id").select("cart_id", message.alias("message"))

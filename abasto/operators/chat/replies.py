@@ -1,33 +1,29 @@
 """Answering chat turns from the catalog."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abasto.functions.money import price_text
-from abasto.functions.text import fold_accents, in_order, plain_words, search_tokens
+from abasto.functions.text import in_order
 from abasto.operators.catalog.contexts import at_route_store
 from abasto.operators.catalog.search import ProductSearch, page_summaries, promotion_pages
-from abasto.operators.catalog.shelves import category_menus, listable_products
-from abasto.operators.changes import with_match
-from abasto.operators.chat.intents import FIXED_PHRASES, Phrases, classified, continued, with_text
+from abasto.operators.catalog.shelves import Shelves, category_menus, listable_products
+from abasto.operators.chat.intents import classified, continued, with_text
 from abasto.operators.chat.model_output import with_image_result
-from abasto.operators.chat.rendering import product_list
+from abasto.operators.chat.rendering import product_cards, product_list
+from abasto.operators.chat.understanding import understood
 from abasto.operators.customers.identity import identified
 from abasto.operators.promotions.eligibility import PromotionBook
 from abasto.operators.promotions.labels import COMPACT, DETAILED, Labeller
 from abasto.settings import CURRENCY_SIGN, DEFAULT_LIST
 from abasto.sources.schemas import CUSTOMER
-from abasto.sources.scratch import materialize
+from abasto.sources.scratch import materialize, side_by_side
 from abasto.sources.tables import Tables
 
-# The fixed phrases plus everyday variants, for an agent that has to answer every turn.
-EVERYDAY_PHRASES = Phrases(
-    categories=(*FIXED_PHRASES.categories, "catalogo", "categorias", "muestrame las secciones", "que lineas manejan"),
-    promotions=(*FIXED_PHRASES.promotions, "algo rebajado hoy", "hay ofertas", "hay promociones", "promos"),
-    search=(*FIXED_PHRASES.search, "ando viendo si hay X", "precio de X", "tendra X por ahi", "tendra X", "tienes X"),
-    more=(*FIXED_PHRASES.more, "otros", "sigue la lista", "ver mas", "y que otros"),
-    fillers=("buenas", "disculpa", "gracias", "hola", "oye", "por favor", "porfa"),
-)
+# Whoever orders goods by name, or asks about their stock or price, is shown their list to pick from.
+ABOUT_GOODS = ("cart", "stock", "price")
 
 # What the agent says around a list, and for each action when it has no list to show.
 PAGE_OPENING = "🛒 Opciones %s a %s de %s:"
@@ -43,15 +39,24 @@ FALLBACK_REPLIES = {
     "categories": "Por ahora no hay productos disponibles en tu catálogo.",
     "list_ended": "Ya no quedan más opciones en esa lista. ¿Buscas otro producto?",
     "more": "¿De qué producto quieres ver opciones?",
+    "cart": "Para pedir, escribe *dame*, la cantidad y el producto, o *del* y su número en la lista.",
+    "stock": "Escribe *cuánto hay del* y el número del producto en la lista.",
+    "price": "Escribe *precio del* y el número del producto en la lista.",
+    "faq": "Esa consulta no es del catálogo; la responde nuestro servicio de preguntas frecuentes.",
+    "escalate": "Esa gestión la atiende una persona de nuestro equipo.",
     "other": "Te ayudo con el catálogo: escribe *busco* y un producto, *qué hay* o *promociones*.",
 }
 
 
 def search_answers(
-    requests: DataFrame, tables: Tables, labeller: Labeller, default_list: str = DEFAULT_LIST
+    requests: DataFrame,
+    tables: Tables,
+    labeller: Labeller,
+    default_list: str = DEFAULT_LIST,
+    shelves: Shelves | None = None,
 ) -> DataFrame:
     """Add the paging state and the ``reply`` text to classified requests that have a ``search_query`` and ``page``."""
-    pages = labeller.with_label(_search_pages(requests, tables, default_list))
+    pages = labeller.with_label(search_pages(requests, tables, default_list, shelves))
     asked = requests.selectExpr("event_id", "tenant", "sender", "customer_id", "search_query", "page AS asked_page")
     return page_summaries(asked, pages, "event_id", product_list().alias("reply")).selectExpr(
         "event_id", "tenant", "sender", "customer_id", "search_query", "asked_page AS page",
@@ -66,48 +71,73 @@ def photo_matches(messages: DataFrame, tables: Tables, default_list: str = DEFAU
         .selectExpr("event_id", "tenant", "sender", "photo.search_query", "1 AS page")
         .where("search_query != ''")
     )
-    return _search_pages(identified(photos, "sender", tables["customer_master"]), tables, default_list)
+    return search_pages(identified(photos, "sender", tables["customer_master"]), tables, default_list)
 
 
 def agent_replies(
-    messages: DataFrame, tables: Tables, book: PromotionBook, default_list: str = DEFAULT_LIST
+    messages: DataFrame,
+    reviewed: DataFrame,
+    tables: Tables,
+    book: PromotionBook,
+    default_list: str = DEFAULT_LIST,
+    cards: bool = False,
 ) -> DataFrame:
     """A ``reply`` to every message, typed, spoken or photographed, with the ``action`` that was taken.
 
-    The session's memory is its last list: "more" turns the page of the latest search or list of promotions. Every
-    product and price in a reply comes from the customer's own catalog.
+    What a message asks for is learned from the ``reviewed`` ones. The session's memory is its last list: "more" turns
+    the page of the latest search or list of promotions, which with ``cards`` is sent as image cards. Every product and
+    price in a reply comes from the customer's own catalog.
     """
-    turns = _turns(messages, tables)
-    searches = _search_pages(turns.where("action = 'search'"), tables, default_list)
+    turns = _turns(messages, reviewed, tables)
     offers = turns.where("action = 'promotions'").selectExpr("event_id", *CUSTOMER, "page", "string(NULL) AS store")
     offers = at_route_store(offers, tables["customer_master"])
-    lists = (
-        _page_texts(Labeller(book, tables["products"], DETAILED).with_label(searches))
-        .union(_page_texts(promotion_pages(offers, tables, Labeller(book, tables["products"], COMPACT), default_list)))
-        .union(_menu_texts(turns.where("action = 'categories'"), tables, default_list))
+    detailed, compact = (Labeller(book, tables["products"], style) for style in (DETAILED, COMPACT))
+    found, offered = side_by_side(
+        tables.spark,
+        lambda: detailed.with_label(search_pages(turns.where("action = 'search'"), tables, default_list)),
+        lambda: promotion_pages(offers, tables, compact, default_list),
     )
+    menus = _menu_texts(turns.where("action = 'categories'"), tables, default_list)
+    lists = _page_texts(found, cards).union(_page_texts(offered, cards)).union(menus)
     fallbacks = F.create_map(*(F.lit(text) for pair in FALLBACK_REPLIES.items() for text in pair))
     return turns.join(lists, "event_id", "left").select(
         "event_id", "tenant", "sender", "customer_id", "intent", "action", "search_query", "page",
         F.expr("int(coalesce(n_listed, 0)) AS n_listed"),
-        F.coalesce("text", fallbacks[F.expr("IF(page > 1, 'list_ended', action)")]).alias("reply"),
+        F.coalesce("text", fallbacks[F.expr("IF(page > 1, 'list_ended', action)")], fallbacks["other"]).alias("reply"),
     )
 
 
-def _turns(messages: DataFrame, tables: Tables) -> DataFrame:
+def search_pages(
+    turns: DataFrame, tables: Tables, default_list: str, shelves: Shelves | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
+    """The products on the ``page`` of each turn's ``search_query``, in its customer's own store."""
+    requests = turns.selectExpr(
+        "event_id", "tenant", "nullif(customer_id, '') AS customer_id", "search_query", "page",
+        "search_query AS input_text", "string(NULL) AS store", *carried,
+    )
+    return ProductSearch(requests, tables, default_list, shelves).pages()
+
+
+def _turns(messages: DataFrame, reviewed: DataFrame, tables: Tables) -> DataFrame:
     """Every message with its ``intent`` and the ``action``, ``search_query`` and ``page`` that answer it."""
-    heard = classified(with_image_result(with_text(messages)), tables["customer_master"], EVERYDAY_PHRASES)
-    heard = with_match(
-        heard.withColumn("lead", _lead("words")), _catalog_leads(tables), ["lead", "tenant"], "names_goods"
+    heard = classified(with_image_result(with_text(messages)), tables["customer_master"]).selectExpr(
+        "event_id", "tenant", "sender", "customer_id", "words", "intent AS phrase", "search_query AS phrase_query",
+        "nullif(photo.search_query, '') AS photo_query",
     )
-    # A photo is a search too, and so is a message that simply starts with a product, category or brand.
-    implied = "IF(text IS NULL, nullif(photo.search_query, ''), IF(names_goods, words, NULL))"
-    turns = heard.withColumn("implied", F.expr(f"IF(intent = 'other', {implied}, NULL)")).selectExpr(
-        "event_id", "tenant", "sender", "customer_id",
-        """CASE WHEN implied IS NOT NULL THEN 'search'
-                WHEN intent = 'other' AND text IS NULL THEN 'unreadable' ELSE intent END AS intent""",
-        "coalesce(implied, search_query) AS search_query",
-        "IF(implied IS NULL, page, 1) AS page",
+    heard = understood(materialize(heard, "heard-messages"), reviewed, listable_products(tables))
+    # A fixed phrase is certain unless it has a free part: "necesito ..." need not be about goods.
+    intent = f"""
+        CASE WHEN phrase NOT IN ('search', 'other') THEN phrase
+             WHEN words IS NULL THEN nvl2(photo_query, 'search', 'unreadable')
+             WHEN names_goods AND meant IN {ABOUT_GOODS} THEN 'search'
+             WHEN meant = 'other' THEN phrase
+             ELSE meant END
+    """
+    sought = "CASE WHEN words IS NULL THEN photo_query WHEN names_goods THEN sought ELSE nvl(phrase_query, sought) END"
+    turns = heard.withColumn("intent", F.expr(intent)).selectExpr(
+        "event_id", "tenant", "sender", "customer_id", "intent",
+        f"IF(intent = 'search', {sought}, NULL) AS search_query",
+        "IF(intent IN ('search', 'promotions'), 1, NULL) AS page",
     )
     turns = materialize(turns, "chat-turns")
     follow_ups = continued(turns, ("search", "promotions")).withColumns(
@@ -121,28 +151,10 @@ def _turns(messages: DataFrame, tables: Tables) -> DataFrame:
     return materialize(direct.unionByName(follow_ups.drop("continues")), "chat-actions")
 
 
-def _lead(words: Column | str) -> Column:
-    return F.get(search_tokens(fold_accents(F.substring_index(words, " ", 1))), 0)
-
-
-def _catalog_leads(tables: Tables) -> DataFrame:
-    """The words that a tenant's product, category and brand names start with."""
-    names = listable_products(tables).selectExpr("tenant", "explode(array(name, category, brand)) AS label")
-    return names.select("tenant", _lead(plain_words("label")).alias("lead")).distinct()
-
-
-def _search_pages(turns: DataFrame, tables: Tables, default_list: str) -> DataFrame:
-    requests = turns.selectExpr(
-        "event_id", "tenant", "nullif(customer_id, '') AS customer_id", "search_query", "page",
-        "search_query AS input_text", "string(NULL) AS store",
-    )
-    return ProductSearch(requests, tables, default_list).pages()
-
-
-def _page_texts(pages: DataFrame) -> DataFrame:
+def _page_texts(pages: DataFrame, cards: bool) -> DataFrame:
     opening = F.format_string(PAGE_OPENING, F.min("position"), F.max("position"), F.max("total"))
     closing = F.when(F.bool_or("has_more"), PAGE_CLOSING_WITH_MORE).otherwise(PAGE_CLOSING)
-    return _texts(pages, opening, product_list(), closing)
+    return _texts(pages, opening, product_cards() if cards else product_list(), closing)
 
 
 def _menu_texts(turns: DataFrame, tables: Tables, default_list: str) -> DataFrame:

@@ -17,15 +17,17 @@ from abasto.operators.customers.purchases import (
     sold_lines,
 )
 from abasto.operators.joins import join_settings, skew_join
-from abasto.operators.ordering import top_per
+from abasto.operators.ordering import top_or_all_per, top_per
 from abasto.settings import HISTORY_MONTHS, RECOMMENDATIONS
 from abasto.sources.schemas import CART, CUSTOMER, PRODUCT, STOCK, STORE
-from abasto.sources.scratch import materialize
+from abasto.sources.scratch import materialize, side_by_side
 from abasto.sources.tables import Tables
 
 _SHOPPER = ["customer_id", "store", "list_id", "tenant"]
 # Requests that agree in all of these get the same answer. ``cart`` is a list of one id, or empty.
 _SITUATION = [*_SHOPPER, "cart"]
+# The history of a shopper with a fuller cart than this is ranked by itself, in full.
+USUAL_CART_LINES = 100
 
 
 def recommend(
@@ -39,8 +41,12 @@ def recommend(
     requests = materialize(_situated(requests, tables), "recommendation-requests")
     invoices = recent_invoices(tables["invoices"], as_of, months)
     invoices = skew_join(invoices, requests.select(*CUSTOMER).distinct(), CUSTOMER, "left_semi")
-    history = materialize(purchase_history(sold_lines(invoices, tables["invoice_lines"])), "purchase-history")
-    stock = materialize(in_stock(tables["inventory"]), "stock")
+    lots = skew_join(tables["inventory"], requests.select(*STORE).distinct(), STORE, "left_semi")
+    history, stock = side_by_side(
+        tables.spark,
+        lambda: materialize(purchase_history(sold_lines(invoices, tables["invoice_lines"])), "purchase-history"),
+        lambda: materialize(in_stock(lots), "stock"),
+    )
 
     known = _bought_and_stocked(requests.select(*_SHOPPER).distinct(), history, stock)
     offers = (
@@ -48,8 +54,8 @@ def recommend(
         .where("has_own_unit AND array_contains(lists, list_id)")
         .withColumn("price", price_on(F.col("prices"), F.col("list_id"))["price"])
     )
-    fullest_cart = requests.agg(F.max("n_in_cart")).first()[0] or 0
-    ranked = top_per(offers, _SHOPPER, most_bought_first(), top + fullest_cart, "rank")
+    with_full_carts = requests.where(F.col("n_in_cart") > USUAL_CART_LINES)
+    ranked = top_or_all_per(offers, _SHOPPER, most_bought_first(), top + USUAL_CART_LINES, with_full_carts, "rank")
 
     within_reach = skew_join(requests.select(*_SITUATION, "n_in_cart").distinct(), ranked, _SHOPPER)
     within_reach = within_reach.where(F.col("rank") <= F.col("n_in_cart") + top)

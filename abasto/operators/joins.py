@@ -1,11 +1,14 @@
 """Joins that hold up when one key owns a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
+MAX_PUSHED_VALUES = 2000
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -50,8 +53,13 @@ def join_settings(
     return skew_join(rows, settings, keys, how)
 
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out rows that come in fewer pieces than there are cores, ahead of a step that is costly per row."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    pieces = cores if rows.isStreaming else len(rows.inputFiles()) or rows.rdd.getNumPartitions()
-    return rows.repartition(cores) if pieces < cores else rows
+def narrowed(table: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
+    """At least those rows of ``table`` in which any of ``columns`` has a value of the one-column table ``wanted``.
+
+    A few values go into the scan as a filter, which skips the files and row groups without them. More values would
+    touch most of the table anyway, so it is then returned whole, for the join that follows to cut down.
+    """
+    values = [value for (value,) in wanted.dropna().distinct().take(MAX_PUSHED_VALUES + 1)]
+    if len(values) > MAX_PUSHED_VALUES:
+        return table
+    return table.where(reduce(or_, (F.col(column).isin(values) for column in columns)))

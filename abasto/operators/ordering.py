@@ -1,19 +1,37 @@
 """Ranks and running aggregates that never send all rows of a key to one task."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from abasto.operators.joins import key_hash
+from abasto.operators.joins import key_hash, skew_join
 
-# Ids are unique, so a block of 2**bits consecutive values holds at most that many rows.
-ID_BLOCK_BITS = 20
+ROWS_PER_BLOCK = 1 << 20
+# Blocks are found by a binary search of this many steps, which bounds their number. Beyond that, they grow.
+_SEARCH_STEPS = 14
+_LEAST = -(1 << 63)
 
 
-def id_block(ids: Column | str, bits: int = ID_BLOCK_BITS) -> Column:
-    """The block of consecutive ids that an id lies in."""
-    return F.shiftright(ids, bits)
+def even_blocks(rows: DataFrame, keys: Sequence[str], *order: str) -> Column | None:
+    """Blocks for :func:`over_earlier` of about ``ROWS_PER_BLOCK`` rows each; None if all rows make one block.
+
+    ``order`` are integer expressions, with nulls first. The bounds are rows drawn by their hash, so the blocks are
+    even whether ids are consecutive, sparse or random, and few keys besides the large ones are ever split.
+    """
+    steps = (F.nvl(F.expr(step).cast("long"), F.lit(_LEAST)) for step in order)
+    place = F.array(*([key_hash(keys)] if keys else []), *steps)
+    drawn = rows.select(place.alias("place")).where(F.pmod(F.xxhash64("place"), ROWS_PER_BLOCK) == 0)
+    bounds = drawn.orderBy(F.xxhash64("place")).take((1 << _SEARCH_STEPS) - 1)
+    if not bounds:
+        return None
+    listed = F.from_json(F.lit(json.dumps(sorted(bound for (bound,) in bounds))), "array<array<long>>")
+    return F.aggregate(
+        F.lit([1 << step for step in reversed(range(_SEARCH_STEPS))]),
+        F.lit(0),
+        lambda passed, step: F.when(F.get(listed, passed + step - 1) <= place, passed + step).otherwise(passed),
+    )
 
 
 def aggregated(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -32,6 +50,26 @@ def top_per(
     return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= limit)
 
 
+def top_or_all_per(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    limit: int,
+    unlimited: DataFrame,
+    rank: str = "position",
+) -> DataFrame:
+    """:func:`top_per`, and for the keys in ``unlimited`` all further rows too. ``order`` must leave no ties.
+
+    Only those keys are ranked in full, so one deep request does not cost all the others their trim.
+    """
+    top = top_per(rows, keys, order, limit, rank)
+    if unlimited.isEmpty():
+        return top
+    window = Window.partitionBy(key_hash(keys), *keys).orderBy(*order)
+    deep = skew_join(rows, unlimited.select(*keys), keys, "left_semi").withColumn(rank, F.row_number().over(window))
+    return top.unionByName(deep.where(F.col(rank) > limit))
+
+
 def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     return top_per(rows, keys, order, 1, "_rank").drop("_rank")
 
@@ -39,7 +77,7 @@ def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
 def over_earlier(
     rows: DataFrame,
     keys: Sequence[str],
-    block: Column,
+    block: Column | None,
     order: Sequence[Column | str],
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
@@ -52,8 +90,12 @@ def over_earlier(
     sums, maxima = sums or {}, maxima or {}
     aggregates = {name: (F.sum, value) for name, value in sums.items()}
     aggregates |= {name: (F.max, value) for name, value in maxima.items()}
-    rows = rows.withColumn("_block", block)
-    block_keys = [*keys, "_block"]
+    block_keys = list(keys) if block is None else [*keys, "_block"]
+    rows = rows if block is None else rows.withColumn("_block", block)
+    earlier = Window.partitionBy(*block_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = rows.withColumns({name: combine(value).over(earlier) for name, (combine, value) in aggregates.items()})
+    if block is None:
+        return within.withColumns({name: F.expr(f"coalesce({name}, 0)") for name in sums})
 
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -65,10 +107,8 @@ def over_earlier(
         )
         .dropna(how="all", subset=[f"_{name}" for name in aggregates])
     )
-    earlier_rows = Window.partitionBy(*block_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        rows.withColumns({name: combine(value).over(earlier_rows) for name, (combine, value) in aggregates.items()})
-        .join(carried, block_keys, "left")
+        within.join(carried, block_keys, "left")
         .withColumns(
             {name: F.expr(f"coalesce({name}, 0) + coalesce(_{name}, 0)") for name in sums}
             | {name: F.greatest(name, f"_{name}") for name in maxima}
@@ -78,7 +118,7 @@ def over_earlier(
 
 
 def numbered(
-    rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[Column | str], name: str = "position"
+    rows: DataFrame, keys: Sequence[str], block: Column | None, order: Sequence[Column | str], name: str = "position"
 ) -> DataFrame:
     """Number all rows of each key from 1, block by block as :func:`over_earlier` does."""
     return over_earlier(rows, keys, block, order, sums={name: F.lit(1)}).withColumn(name, F.col(name) + 1)

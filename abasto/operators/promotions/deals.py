@@ -58,25 +58,36 @@ def sale_lines(lines: DataFrame, carts: DataFrame, book: PromotionBook) -> DataF
     return skew_join(sales, shoppers, ["cart_id"])
 
 
+def with_ladders(located: DataFrame, book: PromotionBook, *details: str | Column) -> DataFrame:
+    """A row for each located row and eligible promotion of its SKU, with that promotion's ``ladder``."""
+    return book.eligible(located, F.expr(LADDER), *details, by_sku=True)
+
+
 def reached_tiers(located_lines: DataFrame, book: PromotionBook, *details: str | Column) -> DataFrame:
     """A row for each line, eligible promotion of its SKU and ``tier`` that it reaches; rows may repeat.
 
     ``pivot_value`` is the subtotal for a money tier and the quantity otherwise. ``tier_rank`` is 0 for the highest
     tier reached in the promotion. ``details`` are further columns of the promotion to carry along.
     """
-    return (
-        book.eligible(located_lines, F.expr(LADDER), *details, by_sku=True)
-        .selectExpr("*", _REACHED)
-        .withColumn("pivot_value", F.expr("IF(tier.is_monetary, line_subtotal, qty)"))
-    )
+    return _reached(with_ladders(located_lines, book, *details))
 
 
 def tier_offers(located_lines: DataFrame, book: PromotionBook, *details: str | Column) -> DataFrame:
     """:func:`reached_tiers` with what each tier gives: ``pct``, ``bonus_qty`` of ``bonus_sku``; null for nothing."""
-    gift = F.expr("IF(tier_rank = 0, tier.top_gift, tier.gift)")
-    units = free_units(F.col("pivot_value"), F.col("tier.per_each"), -gift["minus_qty"])
-    return reached_tiers(located_lines, book, F.col("name").alias("note"), *details).withColumns(
-        {"pct": F.col("tier.pct"), "bonus_sku": gift["sku"], "bonus_qty": F.when(units >= 1, units)}
+    return ladder_offers(with_ladders(located_lines, book, F.col("name").alias("note"), *details))
+
+
+def ladder_offers(lines: DataFrame) -> DataFrame:
+    """:func:`tier_offers` for lines that have their ladders. Free goods too many to store are flagged, not given."""
+    gift, pivot = F.expr("IF(tier_rank = 0, tier.top_gift, tier.gift)"), F.col("pivot_value")
+    units = free_units(pivot, F.col("tier.per_each"), -gift["minus_qty"])
+    return _reached(lines).withColumns(
+        {
+            "pct": F.col("tier.pct"),
+            "bonus_sku": gift["sku"],
+            "bonus_qty": F.when(units >= 1, units),
+            "is_bonus_too_large": gift.isNotNull() & (pivot > 0) & units.isNull(),
+        }
     )
 
 
@@ -92,7 +103,7 @@ def honouring_choices(offers: DataFrame, carts: DataFrame, book: PromotionBook)
     )
 
 
-def best_deals(offers: DataFrame, *carried: str) -> DataFrame:
+def best_deals(offers: DataFrame, *carried: str, **measures: Column) -> DataFrame:
     """One row per line with an offer: its winning ``discount`` and ``bonus``, either of which may be null.
 
     The highest percent wins, and the most free units, then the lowest free SKU. Ties go to the lowest promotion.
@@ -104,6 +115,7 @@ def best_deals(offers: DataFrame, *carried: str) -> DataFrame:
         [*LINE, *carried],
         F.expr(f"min(IF(pct IS NULL, NULL, {discount})) AS discount"),
         F.expr(f"min(IF(bonus_qty IS NULL, NULL, {bonus})) AS bonus"),
+        *(value.alias(name) for name, value in measures.items()),
     )
 
 
@@ -118,3 +130,7 @@ def discount_ledger(lines: DataFrame) -> DataFrame:
         "note",
         F.lit("P").alias("state"),
     )
+
+
+def _reached(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("*", _REACHED).withColumn("pivot_value", F.expr("IF(tier.is_monetary, line_subtotal, qty)"))

@@ -5,13 +5,14 @@ product to that customer.
 """
 
 from collections.abc import Sequence
+from copy import copy
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abasto.functions.money import plain_text, whole_text
-from abasto.operators.joins import on_all_cores, skew_join
+from abasto.operators.joins import skew_join
 from abasto.operators.ordering import aggregated
 from abasto.operators.promotions.deals import FREE_GOODS, PERCENT_OFF
 from abasto.operators.promotions.eligibility import PromotionBook, displayable_pairs
@@ -66,6 +67,12 @@ class Labeller:
         self._book = replace(book, promotions=book.promotions.join(items, "promo_id"))
         self._style = style
 
+    def prepared(self) -> "Labeller":
+        """The same labeller with its promotions' texts and its customers' places computed now, and only once."""
+        labeller, book = copy(self), self._book
+        labeller._book = PromotionBook(materialize(book.promotions, "texts"), materialize(book.audiences, "audiences"))
+        return labeller
+
     def all_labels(self) -> DataFrame:
         """``label`` for every customer and every product that has one for them.
 
@@ -80,14 +87,12 @@ class Labeller:
         )
         members = materialize(members, "promotion-circles")
         speakers = members.groupBy(*circle).agg(F.min("customer_id").alias("customer_id"))
-        shown = book.displayable(book.locate(speakers), "skus", "discounts", "bonuses")
-        labels = self._merged(on_all_cores(shown).withColumn("sku", F.explode("skus")), ["sku", *circle])
+        labels = self._merged(self._shown(speakers, circle, "discounts", "bonuses"), ["sku", *circle])
         return skew_join(labels, members, circle).select("tenant", "customer_id", "sku", "label")
 
     def labelled_skus(self, customers: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Each ``sku`` that has a label for a row of ``customers``, beside that row's ``keys``; rows may repeat."""
-        shown = self._book.displayable(self._book.locate(customers), "skus")
-        return shown.select(*keys, F.explode("skus").alias("sku"))
+        return self._shown(customers, keys)
 
     def with_label(self, rows: DataFrame) -> DataFrame:
         """Add ``promo_label`` for each row's customer and product, or null."""
@@ -96,12 +101,19 @@ class Labeller:
         labels = self._merged(self._book.displayable(asked, "discounts", "bonuses", by_sku=True), LABEL_KEY)
         return skew_join(rows, labels.withColumnRenamed("label", "promo_label"), LABEL_KEY, "left")
 
+    def _shown(self, customers: DataFrame, keys: Sequence[str], *details: str) -> DataFrame:
+        """``keys``, ``sku`` and ``details`` for each promotion shown, once however many of its targets match."""
+        book = self._book
+        reached = book.displayable(book.locate(customers)).select("promo_id", *keys).distinct()
+        described = skew_join(reached, book.promotions.select("promo_id", "skus", *details), ["promo_id"])
+        return described.select(*keys, F.explode(F.array_distinct("skus")).alias("sku"), *details)
+
     def _merged(self, shown: DataFrame, keys: Sequence[str]) -> DataFrame:
         style = self._style
         after_heading, between_items = ("\n", "\n") if style.detailed else (" ", ", ")
 
         def merged(items: str) -> Column:
-            return F.sort_array(F.array_distinct(F.flatten(F.collect_list(items)))).alias(items)
+            return F.sort_array(F.array_distinct(F.flatten(F.collect_set(items)))).alias(items)
 
         def section(heading: str, items: str, texts: Column) -> Column:
             return F.when(

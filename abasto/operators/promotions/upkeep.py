@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from abasto.functions.times import day
 from abasto.operators.changes import Revision
-from abasto.operators.ordering import first_per, id_block, numbered
+from abasto.operators.ordering import even_blocks, first_per, numbered
 from abasto.operators.promotions.deals import FREE_GOODS
 from abasto.operators.promotions.eligibility import GEOGRAPHY, SEGMENT
 from abasto.sources.schemas import PROMOTION
@@ -122,7 +122,7 @@ def create(promotions: DataFrame, definitions: DataFrame, start: date, end: date
 
 
 def _in_call_order(rows: DataFrame) -> DataFrame:
-    return numbered(rows, [], id_block("call_id"), ["call_id"], "serial")
+    return numbered(rows, [], even_blocks(rows, [], "call_id"), ["call_id"], "serial")
 
 
 def _highest(promotions: DataFrame, value: str) -> Column:

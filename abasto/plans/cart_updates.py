@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from abasto.operators.carts import audits, choices, headers, lines
-from abasto.operators.carts.commands import CommandDesk
+from abasto.operators.carts import audits, choices, headers, lines, stranded
+from abasto.operators.carts.commands import CommandDesk, Edits
 from abasto.operators.carts.replay import ADD, REMOVE, SET_STATUS
 from abasto.operators.carts.repricing import reprice
 from abasto.operators.carts.state import AMOUNTS, CartState, with_line_count
@@ -16,7 +16,7 @@ from abasto.plans.update import Update, updating
 from abasto.settings import AS_OF, DEFAULT_LIST
 from abasto.sources.schemas import CART, LINE
 from abasto.sources.scratch import materialize
-from abasto.sources.store import Version
+from abasto.sources.store import Append, Version
 from abasto.sources.tables import Source, Tables, named_customer
 
 
@@ -35,7 +35,7 @@ def apply_promotions(
     if carts is not None:
         carts = (carts if isinstance(carts, DataFrame) else spark.read.parquet(carts)).select("cart_id").distinct()
     with updating(spark, source, "apply_promotions", output) as update:
-        return _lines(update.publish(_repriced(update, as_of, carts)))
+        return _lines(update.publish(_repriced(update, as_of, carts), touched_carts=carts))
 
 
 def apply_chosen_promotions(
@@ -58,9 +58,9 @@ def add_to_cart(
 ) -> DataFrame:
     """Process add-to-cart requests in order: find the cart, check stock and product, merge the line and reprice."""
     with updating(spark, source, "add_to_cart", output, calls) as update:
-        state, outcomes = _edited(update, ADD, as_of, default_list)
+        state, outcomes, _ = _edited(update, ADD, as_of, default_list)
         columns = ["call_id", "outcome", "available", "in_cart", "qty", "line_id", "cart_discount", "cart_total"]
-        update.publish(state.tables(), outcomes.select(*columns, "cart_id"))
+        update.publish(state.tables(), outcomes.select(*columns, "cart_id"), touched_carts=outcomes)
         return update.outcomes().select(columns)
 
 
@@ -75,9 +75,9 @@ def remove_from_cart(
 ) -> DataFrame:
     """Remove a product, and the free goods that it earned, from each customer's pending cart, then reprice it."""
     with updating(spark, source, "remove_from_cart", output, calls) as update:
-        state, outcomes = _edited(update, REMOVE, as_of, default_list)
+        state, outcomes, _ = _edited(update, REMOVE, as_of, default_list)
         columns = ["call_id", "outcome != 'invalid' AS ok", "stored_cart_id", "rows_affected", "n_lines", "cart_total"]
-        update.publish(state.tables(), outcomes.selectExpr(*columns, "cart_id"))
+        update.publish(state.tables(), outcomes.selectExpr(*columns, "cart_id"), touched_carts=outcomes)
         return update.outcomes().drop("cart_id")
 
 
@@ -94,9 +94,8 @@ def start_carts(
     with updating(spark, source, "start_carts", output, calls) as update:
         requests = update.new_calls("start_cart", named_customer(), "store")
         carts, started = headers.start(update.tables["carts"], requests, update.tables, as_of, default_list)
-        update.publish(
-            {"carts": carts}, started.select("call_id", "outcome", "stored_cart_id", "created_by", "cart_id")
-        )
+        outcomes = started.select("call_id", "outcome", "stored_cart_id", "created_by", "cart_id")
+        update.publish({"carts": carts}, outcomes, touched_carts=outcomes)
         return update.outcomes()
 
 
@@ -114,7 +113,8 @@ def create_carts(
         arguments = ("customer_id", "store", "list_id", "status", "expires_at", *_amounts(*AMOUNTS))
         requests = update.new_calls("create_cart", *arguments).where("tenant IS NOT NULL")
         created = headers.new_headers(requests, update.tables, as_of, default_list)
-        update.publish({"carts": headers.appended(update.tables["carts"], created)}, created.drop("updated_at"))
+        carts = headers.appended(update.tables["carts"], created)
+        update.publish({"carts": carts}, created.drop("updated_at"), touched_carts=created)
         return update.outcomes()
 
 
@@ -131,8 +131,9 @@ def patch_carts(
         patches = update.new_calls(
             "patch_cart", "cart_id", "customer_id", "store", "status", "expires_at", *_amounts(*AMOUNTS)
         )
-        carts, outcomes = headers.patch(update.tables["carts"], patches, as_of)
-        return update.publish({"carts": carts}, outcomes).read("carts").select(*CART, *headers.PATCHABLE, "updated_at")
+        carts, outcomes = headers.patch(update.tables["carts"], patches, as_of, update.earlier_outcomes)
+        version = update.publish({"carts": carts}, outcomes, touched_carts=patches)
+        return version.read("carts").select(*CART, *headers.PATCHABLE, "updated_at")
 
 
 def set_cart_status(
@@ -147,7 +148,7 @@ def set_cart_status(
     with updating(spark, source, "set_cart_status", output, calls) as update:
         requests = update.new_calls(SET_STATUS, "cart_id", "status")
         carts, outcomes = headers.set_status(update.tables["carts"], requests, as_of)
-        update.publish({"carts": carts}, outcomes)
+        update.publish({"carts": carts}, outcomes, touched_carts=outcomes)
         return update.outcomes()
 
 
@@ -156,8 +157,9 @@ def delete_carts(
 ) -> DataFrame:
     """Delete the requested carts with their lines, choices and ledger rows. Returns the carts that remain."""
     with updating(spark, source, "delete_carts", output, calls) as update:
-        state, outcomes = headers.delete(CartState.of(update.tables), update.new_calls("delete_cart", "cart_id"))
-        version = update.publish(state.tables(), outcomes)
+        requests = update.new_calls("delete_cart", "cart_id")
+        state, outcomes = headers.delete(CartState.of(update.tables), requests)
+        version = update.publish(state.tables(), outcomes, touched_carts=requests)
     remaining = with_line_count(version.read("carts"), version.read("cart_lines"))
     return remaining.selectExpr(*CART, "status", "total", "n_lines", "bigint(size(choices)) AS n_choices")
 
@@ -181,7 +183,8 @@ def choose_promotions(
         chosen = choices.merged_choices(carts, requests.where("ok"))
         tables = _repriced(update, as_of, _cart_ids(requests.where("ok")))
         tables |= {"carts": choices.with_choices(tables["carts"], chosen), "cart_choices": chosen}
-        return update.publish(tables, requests.select("call_id", "ok", "cart_id", "reason")).read("cart_choices")
+        outcomes = requests.select("call_id", "ok", "cart_id", "reason")
+        return update.publish(tables, outcomes, touched_carts=outcomes).read("cart_choices")
 
 
 def merge_cart_lines(
@@ -198,8 +201,27 @@ def merge_cart_lines(
         requests = update.new_calls("add_line", "cart_id", "sku", "qty", "unit_price")
         requests = materialize(lines.validated(requests, tables["carts"], tables["products"]), "line-requests")
         merged, outcomes = lines.merge(tables["cart_lines"], requests)
-        changed = _cart_ids(requests.where("reason IS NULL"))
-        return _lines(update.publish(_repriced(update, as_of, changed, lines=merged), outcomes))
+        outcomes = materialize(outcomes.select("call_id", *LINE, "reason"), "line-outcomes")
+        changed = _cart_ids(outcomes.where("reason IS NULL"))
+        return _lines(update.publish(_repriced(update, as_of, changed, lines=merged), outcomes, touched_carts=changed))
+
+
+def merge_open_carts(
+    spark: SparkSession, source: Source, *, output: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Move the lines that are stranded in a customer's older open carts into the pending one, and reprice it.
+
+    The emptied carts are deleted, so a rerun moves nothing again. Returns the lines of the carts that took others in.
+    """
+    with updating(spark, source, "merge_open_carts", output) as update:
+        donors = materialize(stranded.donors(update.tables["carts"], as_of), "donor-carts")
+        state, moves = stranded.recovered(CartState.of(update.tables), donors, update.tables["products"], as_of)
+        targets = donors.selectExpr("target_id AS cart_id").distinct()
+        tables = reprice(state, PromotionBook.on(update.tables, as_of), as_of, targets).tables()
+        tables |= {"merged_carts": Append(donors), "moved_lines": Append(moves)}
+        version = update.publish(tables, touched_carts=targets.union(donors.select("cart_id")))
+    merged = version.read("merged_carts").selectExpr("target_id AS cart_id")
+    return _lines(version).join(merged, "cart_id", "left_semi")
 
 
 def patch_cart_lines(
@@ -213,8 +235,9 @@ def patch_cart_lines(
     """Merge partial updates into cart lines without recomputing anything. Returns all lines afterwards."""
     with updating(spark, source, "patch_cart_lines", output, calls) as update:
         patches = update.new_calls("patch_line", *LINE, "sku", "qty", "unit_price", *_amounts(*AMOUNTS.values()))
-        patched, outcomes = lines.patch(update.tables["cart_lines"], update.tables["carts"], patches, as_of)
-        return _lines(update.publish({"cart_lines": patched}, outcomes))
+        tables = update.tables
+        patched, outcomes = lines.patch(tables["cart_lines"], tables["carts"], patches, as_of, update.earlier_outcomes)
+        return _lines(update.publish({"cart_lines": patched}, outcomes, touched_carts=patches))
 
 
 def remove_cart_lines(
@@ -229,9 +252,9 @@ def remove_cart_lines(
     with updating(spark, source, "remove_cart_lines", output, calls) as update:
         requests = update.new_calls("remove_line", *LINE, "sku")
         remaining, outcomes = lines.remove(update.tables["cart_lines"], update.tables["carts"], requests)
-        return _lines(
-            update.publish(_repriced(update, as_of, _cart_ids(outcomes.where("ok")), lines=remaining), outcomes)
-        )
+        changed = _cart_ids(outcomes.where("ok"))
+        tables = _repriced(update, as_of, changed, lines=remaining)
+        return _lines(update.publish(tables, outcomes, touched_carts=changed))
 
 
 def repair_orphan_lines(
@@ -257,7 +280,7 @@ def _repriced(update: Update, as_of: date, cart_ids: DataFrame | None, **changed
     return reprice(state, PromotionBook.on(update.tables, as_of), as_of, cart_ids).tables()
 
 
-def _edited(update: Update, tool: str, as_of: date, default_list: str) -> tuple[CartState, DataFrame]:
+def _edited(update: Update, tool: str, as_of: date, default_list: str) -> Edits:
     commands = update.new_calls(tool, "tool", named_customer(), "store", "sku", "qty", "unit_price", "add_all")
     desk = CommandDesk(update.tables, PromotionBook.on(update.tables, as_of), as_of, default_list)
     return desk.edit(CartState.of(update.tables), tool, commands)

@@ -4,13 +4,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from abasto.operators.chat import escalations, faq, intake, model_output, replies, templates
+from abasto.operators.carts.commands import CommandDesk
+from abasto.operators.carts.headers import CHAT_CARTS
+from abasto.operators.carts.replay import ADD
+from abasto.operators.carts.state import CartState
+from abasto.operators.chat import cart_replies, escalations, faq, intake, mentions, model_output, replies, templates
 from abasto.operators.promotions.eligibility import PromotionBook
+from abasto.operators.promotions.labels import DETAILED, Labeller
 from abasto.plans.update import updating
 from abasto.settings import AS_OF, DEFAULT_LIST, SESSION_MEMORY
+from abasto.sources.applied import APPLIED_EVENTS
 from abasto.sources.faq_files import parse_faq_files, read_faq_folder
+from abasto.sources.schemas import SCHEMAS
+from abasto.sources.scratch import materialize
 from abasto.sources.store import Documents
-from abasto.sources.tables import Source, Tables
+from abasto.sources.tables import Source, Tables, named_customer
 
 
 def read_faq_file(spark: SparkSession, source: Source, *, folder: str | None = None) -> DataFrame:
@@ -33,10 +41,15 @@ def answer_faq_by_meaning(
     *,
     calls: str | DataFrame | None = None,
     min_similarity: float = faq.MIN_SIMILARITY,
+    min_margin: float = faq.MIN_MARGIN,
 ) -> DataFrame:
-    """Answer freely worded questions from the FAQ entry on the same topics, or decline."""
+    """Answer freely worded questions from the FAQ entry that means the same, or decline.
+
+    It learns from the reviewed questions in ``faq_questions``, if there is such a table.
+    """
     tables = Tables(spark, source, calls)
-    answers = faq.answer_by_meaning(tables.calls("ask_faq", "input_text"), tables["companies"], min_similarity)
+    questions = tables.calls("ask_faq", "input_text")
+    answers = faq.answer_by_meaning(questions, tables["companies"], tables["faq_questions"], min_similarity, min_margin)
     return answers.selectExpr("call_id", "input_text", "question AS matched_question", "answer", "source", "similarity")
 
 
@@ -85,11 +98,94 @@ def search_by_photo(spark: SparkSession, source: Source, *, default_list: str =
 
 
 def catalog_agent_replies(
-    spark: SparkSession, source: Source, *, as_of: date = AS_OF, default_list: str = DEFAULT_LIST
+    spark: SparkSession, source: Source, *, as_of: date = AS_OF, default_list: str = DEFAULT_LIST, cards: bool = False
+) -> DataFrame:
+    """Reply to every chat turn with a search, the categories or the promotions, remembering each session's list.
+
+    It learns what messages ask for from those with an ``intent_label``. With ``cards``, lists are sent as image cards.
+    """
+    tables = Tables(spark, source)
+    reviewed = intake.reviewed_messages(tables["companies"], tables["chat_events"], tables["catalog_chats"])
+    reviewed, book = materialize(reviewed, "reviewed"), PromotionBook.on(tables, as_of)
+    return replies.agent_replies(_messages(tables), reviewed, tables, book, default_list, cards)
+
+
+def answer_product_questions(
+    spark: SparkSession,
+    source: Source,
+    *,
+    events: str | DataFrame | None = None,
+    as_of: date = AS_OF,
+    default_list: str = DEFAULT_LIST,
 ) -> DataFrame:
-    """Reply to every chat turn with a search, the categories or the promotions, remembering each session's list."""
+    """Answer stock and price questions about the last list shown, one number in it, or a product named in words.
+
+    The chats are those of ``catalog_chats``, or of ``events``.
+    """
     tables = Tables(spark, source)
-    return replies.agent_replies(_messages(tables), tables, PromotionBook.on(tables, as_of), default_list)
+    labeller = Labeller(PromotionBook.on(tables, as_of), tables["products"], DETAILED)
+    return mentions.answered_questions(_messages(tables, events, "catalog_chats"), tables, labeller, default_list)
+
+
+def take_chat_orders(
+    spark: SparkSession,
+    source: Source,
+    *,
+    events: str | DataFrame | None = None,
+    output: str | None = None,
+    as_of: date = AS_OF,
+    default_list: str = DEFAULT_LIST,
+) -> DataFrame:
+    """Put the products that customers order in the chat, by list number or by name, into their carts.
+
+    Orders are applied in event order, at the price that was shown, and none twice. Returns the outcome of each.
+    """
+    with updating(spark, source, "take_chat_orders", output) as update:
+        tables = update.tables
+        orders = materialize(mentions.orders(_messages(tables, events), tables, default_list), "chat-orders")
+        orders = update.unapplied(orders.withColumnRenamed("event_id", "call_id"), APPLIED_EVENTS)
+        commands = orders.where("sku IS NOT NULL").selectExpr(
+            "*", f"'{ADD}' AS tool", "string(NULL) AS store", "false AS add_all"
+        )
+        desk = CommandDesk(tables, PromotionBook.on(tables, as_of), as_of, default_list, CHAT_CARTS)
+        state, results, _ = desk.edit(CartState.of(tables), ADD, commands)
+        outcomes = orders.join(results.drop("sku", "qty"), "call_id", "left").selectExpr(
+            "call_id AS event_id", "tenant", "customer_id", "qty", "coalesce(outcome, 'unresolved') AS outcome",
+            "sku", "unit_price", "line_id", "cart_total", "cart_id",
+        )
+        update.publish(state.tables(), outcomes, touched_carts=results)
+        return update.outcomes().drop("cart_id")
+
+
+def add_to_cart_replies(
+    spark: SparkSession,
+    source: Source,
+    *,
+    calls: str | DataFrame | None = None,
+    output: str | None = None,
+    as_of: date = AS_OF,
+    default_list: str = DEFAULT_LIST,
+) -> DataFrame:
+    """Answer every add-to-cart request with the cart as it stands right after it, or say why it was refused.
+
+    The answers are also published as JSON documents. No cart is changed; ``add_to_cart`` does that.
+    """
+    with updating(spark, source, "add_to_cart_replies", output) as update:
+        tables = Tables(spark, source, calls)
+        commands = tables.calls(ADD, "tool", named_customer(), "store", "sku", "qty", "unit_price", "add_all")
+        desk = CommandDesk(tables, PromotionBook.on(tables, as_of), as_of, default_list)
+        answers = cart_replies.add_answers(commands, desk.edit(CartState.of(tables), ADD, commands), tables["products"])
+        version = update.publish({"add_answers": Documents(answers, keep_nulls=False)})
+    return version.read("add_answers").select("call_id", "outcome", "message")
+
+
+def prepare_checkouts(
+    spark: SparkSession, source: Source, *, calls: str | DataFrame | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Close each chat order: its cart's link, repriced amounts and receipt, and usual products that it lacks."""
+    tables = Tables(spark, source, calls)
+    requests = tables.calls("checkout_link", named_customer(), "input_text")
+    return cart_replies.checkouts(requests, tables, PromotionBook.on(tables, as_of), as_of)
 
 
 def escalate_to_human(
@@ -115,5 +211,8 @@ def escalation_histories(
     return escalations.remembered_histories(tables.calls("escalate", "called_at", "handoff"), _messages(tables), memory)
 
 
-def _messages(tables: Tables) -> DataFrame:
-    return intake.routed_messages(tables["chat_events"], tables["companies"])
+def _messages(tables: Tables, events: str | DataFrame | None = None, log: str = "chat_events") -> DataFrame:
+    """The customers' messages among ``events``, a table or its path, or else among those of the source's ``log``."""
+    if not isinstance(events, DataFrame):
+        events = tables.spark.read.schema(SCHEMAS[log]).parquet(str(events)) if events else tables[log]
+    return intake.routed_messages(events, tables["companies"])

@@ -1,7 +1,8 @@
 """Jobs that train a model, save it, and test it on the latest days, which it has not seen.
 
-Each logs the model's quality and publishes it beside the predictions, in a version whose ``model`` note is the path of
-the saved model. Given that path as ``model``, a later run scores new data without training again.
+The learning jobs log a model's quality and publish it beside the predictions, in a version whose ``model`` note is the
+path of the saved model. Given that path as ``model``, a later run scores new data without training again. The backtests
+measure the chat jobs that learn as they run.
 """
 
 import logging
@@ -14,12 +15,16 @@ from pyspark.sql import functions as F
 
 from abasto.functions.times import holdout_period, instant
 from abasto.learning import intents, repeat_purchases
-from abasto.operators.chat.intake import routed_messages
+from abasto.operators.catalog.shelves import listable_products
+from abasto.operators.changes import with_match
+from abasto.operators.chat import faq
+from abasto.operators.chat.intake import reviewed_messages, routed_messages
+from abasto.operators.chat.understanding import understood
 from abasto.operators.customers.purchases import sold_lines
 from abasto.plans.update import Update, updating
 from abasto.settings import AS_OF, HISTORY_MONTHS, HOLDOUT_DAYS, INTENT_HOLDOUT_DAYS
 from abasto.sources.scratch import materialize
-from abasto.sources.tables import Source
+from abasto.sources.tables import Source, Tables
 
 logger = logging.getLogger(__name__)
 
@@ -56,19 +61,52 @@ def learn_repeat_purchases(
     as_of: date = AS_OF,
     holdout_days: int = HOLDOUT_DAYS,
     months: int = HISTORY_MONTHS,
+    grid_steps: int = repeat_purchases.GRID_STEPS,
 ) -> DataFrame:
-    """Learn how likely each customer is to buy a past product again. Returns the scores beside what happened."""
+    """Learn how likely each customer is to buy a past product again. Returns the scores beside what happened.
+
+    The features' logarithms are rounded to ``1 / grid_steps``, so that equal examples train as one weighted row.
+    """
     with updating(spark, source, "learn_repeat_purchases", output) as update:
         sold = sold_lines(update.tables["invoices"], update.tables["invoice_lines"])
         held_out = holdout_period(as_of, holdout_days)
         periods = {"held_out": held_out} | ({} if model else {"training": holdout_period(held_out[0], holdout_days)})
-        examples = repeat_purchases.observations(sold, periods, months)
+        examples = repeat_purchases.observations(sold, periods, months, grid_steps)
         fitted = PipelineModel.load(model) if model else repeat_purchases.train(examples.where("period = 'training'"))
         scores = materialize(repeat_purchases.score(fitted, examples.where("period = 'held_out'")), "repeat-scores")
         quality = repeat_purchases.area_under_roc(scores)
         return _publish(update, "repeat", scores, quality, model or _save(fitted, update))
 
 
+def faq_matching_backtest(
+    spark: SparkSession, source: Source, *, as_of: date = AS_OF, holdout_days: int = INTENT_HOLDOUT_DAYS
+) -> DataFrame:
+    """Measure how well FAQ answers by meaning agree with the reviewers on the latest days, on seen and new wordings."""
+    tables = Tables(spark, source)
+    is_held_out = F.col("asked_at") >= instant(holdout_period(as_of, holdout_days)[0])
+    labelled = tables["faq_questions"].where("faq_label IS NOT NULL")
+    answers = faq.answer_by_meaning(labelled.where(is_held_out), tables["companies"], labelled.where(~is_held_out))
+    return faq.matching_quality(answers, tables["companies"], labelled.where(~is_held_out))
+
+
+def agent_intent_backtest(
+    spark: SparkSession, source: Source, *, as_of: date = AS_OF, holdout_days: int = INTENT_HOLDOUT_DAYS
+) -> DataFrame:
+    """Measure how often the catalog agent understands the latest days' messages as the reviewers did, per intent."""
+    tables = Tables(spark, source)
+    is_held_out = F.col("received_at") >= instant(holdout_period(as_of, holdout_days)[0])
+    reviewed = reviewed_messages(tables["companies"], tables["chat_events"], tables["catalog_chats"])
+    reviewed = materialize(reviewed, "reviewed")
+    earlier = reviewed.where(~is_held_out)
+    judged = understood(reviewed.where(is_held_out), earlier, listable_products(tables))
+    return (
+        with_match(judged, earlier.select("words").distinct(), ["words"], "is_seen_wording")
+        .groupBy("intent_label", "is_seen_wording")
+        .agg(F.count("*").alias("n_messages"), F.expr("count_if(meant = intent_label) AS n_right"))
+        .withColumn("accuracy", F.expr("n_right / n_messages"))
+    )
+
+
 def _save(fitted: PipelineModel | None, update: Update) -> str | None:
     if fitted is None:
         return None

@@ -11,6 +11,7 @@ from abasto.operators.chat import rendering
 from abasto.operators.promotions.eligibility import PromotionBook
 from abasto.operators.promotions.labels import COMPACT, DETAILED, Labeller
 from abasto.settings import AS_OF, DEFAULT_LIST
+from abasto.sources.scratch import side_by_side
 from abasto.sources.tables import Source, Tables, named_customer
 
 
@@ -24,8 +25,12 @@ def search_products(
 ) -> DataFrame:
     """Answer every search with a ranked page of the customer's catalog, with taxed prices, stock and labels."""
     tables = Tables(spark, source, calls)
-    labeller = Labeller(PromotionBook.on(tables, as_of), tables["products"], DETAILED)
-    return labeller.with_label(_search(tables, default_list).pages()).select(
+    labeller, pages = side_by_side(
+        spark,
+        lambda: Labeller(PromotionBook.on(tables, as_of), tables["products"], DETAILED).prepared(),
+        lambda: _search(tables, default_list).pages(),
+    )
+    return labeller.with_label(pages).select(
         "call_id", "position", "page", "total", "sku", "name", "category", "brand", "unit", "gross_price",
         "stock", "image", "promo_label", "hits", "is_exact",
     )

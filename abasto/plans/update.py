@@ -5,16 +5,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from abasto.operators.carts.state import cart_changes
+from abasto.sources.applied import APPLIED_CALLS, AppliedLog
 from abasto.sources.scratch import new_folder, scratch_scope
 from abasto.sources.store import Append, Change, Store, Version
-from abasto.sources.tables import Source, Tables, source_note
+from abasto.sources.tables import Source, Tables
 
 
 class Update:
     """One run of a job against the latest version under ``output``, with ``source`` supplying unchanged tables.
 
-    The outcome of every call is published in the same version as its effect. A call that has an outcome is never
-    handed out again, so a restart, or a rerun over a longer table of calls, applies no call twice.
+    Every call is logged, with its outcome, in the same version as its effect. A logged call is never handed out again,
+    to this job or another, so a restart, or a rerun over a longer table of calls, applies no call twice.
     """
 
     def __init__(
@@ -23,36 +25,50 @@ class Update:
         self.output = str(output or new_folder(spark, job))
         self._store = Store(spark, self.output)
         self._version = self._store.latest()
-        if self._version.notes.get("is_snapshot"):
-            raise ValueError(f"{self.output} holds snapshots, which never change; give it as the source instead")
         self.tables = Tables(spark, source, calls, changed=self._version)
-        self._source = self._version.notes.get("source") or source_note(spark, source)
-        self._log = f"{job}_outcomes"
-        self.earlier_outcomes = self.tables.published(self._log)
+        self._notes = self.tables.notes_for(self._version)
+        self._job, self._outcomes = job, f"{job}_outcomes"
+        self.earlier_outcomes = self.tables.published(self._outcomes)
         self._new_calls: DataFrame | None = None
+        self._log = AppliedLog(self.tables)
 
     def new_calls(self, tools: str | Sequence[str], *arguments: str | Column) -> DataFrame:
-        """The distinct calls of ``tools`` that have no outcome yet."""
-        self._new_calls = self.tables.calls(tools, *arguments)
-        if self.earlier_outcomes is not None:
-            self._new_calls = self._new_calls.join(self.earlier_outcomes, "call_id", "left_anti")
+        """The distinct calls of ``tools`` that have not been applied yet."""
+        return self.unapplied(self.tables.calls(tools, *arguments))
+
+    def unapplied(self, calls: DataFrame, log: str = APPLIED_CALLS) -> DataFrame:
+        """The rows whose ``call_id`` is not in ``log``. Publishing their outcomes puts them there."""
+        self._log = AppliedLog(self.tables, log)
+        self._new_calls = self._log.unapplied(calls)
         return self._new_calls
 
-    def publish(self, changes: Mapping[str, Change], outcomes: DataFrame | None = None, **notes: object) -> Version:
-        """Publish the changes, and the ``outcomes`` of the new calls, as the next version. No new call, no version."""
+    def publish(
+        self,
+        changes: Mapping[str, Change],
+        outcomes: DataFrame | None = None,
+        touched_carts: DataFrame | None = None,
+        **notes: object,
+    ) -> Version:
+        """Publish the changes, and the ``outcomes`` of the new calls, as the next version. No new call, no version.
+
+        Of the cart tables that the output already holds, only the rows of ``touched_carts`` are written.
+        """
         if outcomes is not None:
-            if self._log in self._version:
+            if self._outcomes in self._version:
                 if self._new_calls.isEmpty():
                     return self._version
             elif self.earlier_outcomes is not None:
                 outcomes = outcomes.unionByName(self.earlier_outcomes)
-            changes = {**changes, self._log: Append(outcomes)}
-        self._version = self._store.publish(self._version, changes, source=self._source, **notes)
+            logged = self._log.entry(self._new_calls, self._job, self._version)
+            changes = {**changes, **logged, self._outcomes: Append(outcomes)}
+        if touched_carts is not None:
+            changes = cart_changes(changes, touched_carts, self._version)
+        self._version = self._store.publish(self._version, changes, **self._notes, **notes)
         return self._version
 
     def outcomes(self) -> DataFrame:
         """After publishing: the outcomes of all calls that this job has applied, in this run or an earlier one."""
-        return self._version.read(self._log)
+        return self._version.read(self._outcomes)
 
 
 @contextmanager

@@ -28,6 +28,10 @@ class Location:
         """The entries of this folder; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

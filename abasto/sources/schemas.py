@@ -98,6 +98,10 @@ SCHEMAS = {
         cart_id string, line_id bigint, discount_seq int, promo_id string, pct decimal(9,4), amount decimal(18,4),
         note string, state string
     """,
+    # Amounts that repricing could not store, one row per line or, with a null ``line_id``, per header.
+    "cart_overflows": "cart_id string, line_id bigint, reason string",
+    # Freely worded questions. A reviewer's ``faq_label`` is the FAQ question that is meant, or ``none``.
+    "faq_questions": "question_id bigint, asked_at timestamp_ntz, tenant string, input_text string, faq_label string",
     # Raw webhook deliveries, ordered by ``event_id``, with what the media models answered and a label to learn from.
     "chat_events": """
         event_id bigint, received_at timestamp_ntz, payload string, image_response string, audio_response string,
@@ -117,5 +121,8 @@ SCHEMAS = {
     """,
 }
 
-# Tables that the jobs create. They read as empty until they exist.
-OPTIONAL_TABLES = {"cart_discounts"}
+# A second chat log, in which customers browse the catalog. It numbers its events by itself.
+SCHEMAS["catalog_chats"] = SCHEMAS["chat_events"]
+
+# Tables that the jobs create, or that not every installation has. They read as empty until they exist.
+OPTIONAL_TABLES = {"cart_discounts", "cart_overflows", "faq_questions", "catalog_chats"}

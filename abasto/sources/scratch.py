@@ -4,16 +4,21 @@ A written table survives the loss of executors, is computed once however often i
 its true size. Only folders that :func:`materialize` itself created in this run are ever removed.
 """
 
-import tempfile
+import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from abasto.sources.files import Location
 
+# The environment variable that stands in for ``spark.checkpoint.dir`` in a local session that was started without it.
+LOCAL_FOLDER_VARIABLE = "ABASTO_CHECKPOINT_DIR"
+
 
 class _ScratchFolder(Location):
     """A folder under a fresh, random name. It cannot be pointed at anything else, and only it can be removed."""
@@ -32,15 +37,14 @@ _made_in_scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("made_in_sc
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. The library never picks one by itself."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not folder and context.master.partition("[")[0] == "local":
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE)
+    if not folder:
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="abasto-"))
-    return context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -75,3 +79,10 @@ def scratch_scope() -> Iterator[None]:
         _made_in_scope.reset(token)
         for folder in made:
             folder.remove()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time, in the caller's scratch scope and job group, and return their results."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -12,20 +12,19 @@ import json
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
-from functools import reduce
+from dataclasses import dataclass, field, replace
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from abasto.sources.files import Location
+from abasto.sources.scratch import side_by_side
 
 logger = logging.getLogger(__name__)
 
-# A table that has grown to this many increments is rewritten in one piece by its next change.
+# With this many increments, a table's next change is merged with its latest small ones. Large ones stay as they are.
 MAX_INCREMENTS = 16
 
 _JSON_TIME = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -54,9 +53,10 @@ class Documents:
 
 @dataclass(frozen=True)
 class Append:
-    """Rows to add to a table."""
+    """Rows to add to a table. ``cluster_by`` names a column by which a few of them can later be read cheaply."""
 
     rows: DataFrame
+    cluster_by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -69,6 +69,7 @@ class Upsert:
     rows: DataFrame
     keys: Sequence[str]
     scope: DataFrame | None = None
+    cluster_by: str | None = None
 
 
 Change = DataFrame | Replace | Documents | Append | Upsert
@@ -101,24 +102,37 @@ class Version:
 
     def read(self, name: str) -> DataFrame:
         """The table's increments, less the rows that a later upsert replaced."""
-        table = self.tables[name]
-        schema = StructType.fromJson(table["schema"])
-
-        def load(path: str) -> DataFrame:
-            rows = self.spark.read.load(f"{self.root}/{path}", table["format"], schema, **_JSON_TIME)
-            return rows.select(schema.names)
-
-        def stacked(part: str) -> list[DataFrame]:
-            increments = enumerate(table["increments"])
-            return [load(paths[part]).withColumn("_increment", F.lit(n)) for n, paths in increments if part in paths]
-
-        rows = reduce(DataFrame.unionByName, stacked("rows")).alias("kept")
-        if scopes := stacked("scope"):
-            replaced = [F.col(f"kept.{key}") == F.col(f"later.{key}") for key in table["keys"]]
+        rows = reduce(DataFrame.unionByName, self._increments(name, "rows")).alias("kept")
+        if scopes := self._increments(name, "scope"):
+            replaced = [F.col(f"kept.{key}") == F.col(f"later.{key}") for key in self.tables[name]["keys"]]
             replaced.append(F.col("kept._increment") < F.col("later._increment"))
             rows = rows.join(reduce(DataFrame.unionByName, scopes).alias("later"), replaced, "left_anti")
         return rows.drop("_increment")
 
+    def merged_with(self, name: str, first: int, change: Append | Upsert) -> Append | Upsert:
+        """One change that does what the table's increments from ``first`` on do, followed by ``change``."""
+        table = self.tables[name]
+        tail = replace(self, tables={name: table | {"increments": table["increments"][first:]}})
+        rows, scopes, keys = tail.read(name), tail._increments(name, "scope"), table.get("keys")
+        if isinstance(change, Upsert):
+            scopes, keys = [*scopes, change.scope or change.rows], list(change.keys)
+            rows = rows.join(scopes[-1], keys, "left_anti")
+        rows = change.rows.unionByName(rows, allowMissingColumns=True)
+        if not scopes:
+            return Append(rows, change.cluster_by)
+        scope = reduce(DataFrame.union, (scope.select(*keys) for scope in scopes)).distinct()
+        return Upsert(rows, keys, scope, change.cluster_by)
+
+    def _increments(self, name: str, part: str) -> list[DataFrame]:
+        table = self.tables[name]
+        schema = StructType.fromJson(table["schema"])
+        load = partial(self.spark.read.load, format=table["format"], schema=schema, **_JSON_TIME)
+        return [
+            load(f"{self.root}/{paths[part]}").select(*schema.names, F.lit(number).alias("_increment"))
+            for number, paths in enumerate(table["increments"])
+            if part in paths
+        ]
+
 
 class Store:
     """A folder of versioned tables."""
@@ -143,15 +157,8 @@ class Store:
         """Write ``changes`` side by side and publish the version after ``base``; other tables carry over."""
         number = base.number + 1
         attempt = f"{number:08d}-{uuid.uuid4().hex}"
-        with ThreadPoolExecutor() as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self._write), base, attempt, name, change)
-                for name, change in changes.items()
-            }
-        manifest = {
-            "tables": {**base.tables, **{name: write.result() for name, write in writes.items()}},
-            "notes": {**base.notes, **notes},
-        }
+        entries = side_by_side(self.spark, *(partial(self._write, base, attempt, *item) for item in changes.items()))
+        manifest = {"tables": {**base.tables, **dict(zip(changes, entries))}, "notes": {**base.notes, **notes}}
         draft = Location(self.spark, f"{self.root}/data/{attempt}/manifest")
         draft.create(json.dumps(manifest))
         self._manifests.make_folder()
@@ -167,14 +174,17 @@ class Store:
         earlier = base.tables[name]["increments"] if name in base else []
         if isinstance(change, DataFrame):
             change = Replace(change)
-        elif isinstance(change, Append | Upsert) and not 0 < len(earlier) < MAX_INCREMENTS:
-            change = Replace(_merged(base.get(name), change))
+        elif isinstance(change, Append | Upsert) and len(earlier) >= MAX_INCREMENTS:
+            earlier = self._without_small_tail(earlier)
+            change = base.merged_with(name, len(earlier), change)
 
         rows = change.rows
         file_format = "json" if isinstance(change, Documents) else "parquet"
         paths = {"rows": f"data/{attempt}/{name}.{file_format}"}
         entry = {"format": file_format, "schema": rows.schema.jsonValue(), "increments": [paths]}
         writer = rows.write
+        if isinstance(change, Append | Upsert) and change.cluster_by:
+            writer = _clustered_writer(rows, change.cluster_by)
         match change:
             case Replace(split_by=str(column)):
                 entry["split_by"] = column
@@ -182,9 +192,9 @@ class Store:
             case Documents(keep_nulls=keep_nulls, append=append):
                 writer = writer.options(ignoreNullFields=not keep_nulls, **_JSON_TIME)
                 entry["increments"] = [*earlier, paths] if append else [paths]
-            case Append():
+            case Append() if earlier:
                 entry.update(keys=base.tables[name].get("keys"), increments=[*earlier, paths])
-            case Upsert(keys=keys, scope=scope):
+            case Upsert(keys=keys, scope=scope) if earlier:
                 entry.update(keys=list(keys), increments=[*earlier, paths])
                 paths["scope"] = paths["rows"] if scope is None else f"data/{attempt}/{name}.scope"
                 if scope is not None:
@@ -192,10 +202,16 @@ class Store:
         writer.save(f"{self.root}/{paths['rows']}", file_format)
         return entry
 
+    def _without_small_tail(self, increments: list[dict]) -> list[dict]:
+        """An increment is rewritten only with half as many newer bytes, so a row is rewritten only a few times."""
+        sizes = [Location(self.spark, f"{self.root}/{paths['rows']}").size() for paths in increments]
+        merged = sizes.pop()
+        while sizes and sizes[-1] <= 2 * merged:
+            merged += sizes.pop()
+        return increments[: len(sizes)]
+
 
-def _merged(stored: DataFrame | None, change: Append | Upsert) -> DataFrame:
-    if stored is None:
-        return change.rows
-    if isinstance(change, Upsert):
-        stored = stored.join(change.rows if change.scope is None else change.scope, list(change.keys), "left_anti")
-    return change.rows.unionByName(stored)
+def _clustered_writer(rows: DataFrame, column: str) -> DataFrameWriter:
+    """Each value's rows lie together in one file, whose Bloom filters tell a reader which row groups hold it."""
+    filters = {f"parquet.bloom.filter.enabled#{column}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+    return rows.hint("rebalance", column).sortWithinPartitions(column).write.options(**filters)

@@ -1,6 +1,8 @@
 """The business tables of one run, read with their declared schemas."""
 
 from collections.abc import Mapping, Sequence
+from copy import copy
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +13,17 @@ from abasto.sources.flags import restore_flags
 from abasto.sources.schemas import OPTIONAL_TABLES, SCHEMAS
 from abasto.sources.store import Store, Version
 
+
+@dataclass(frozen=True)
+class OneTenant:
+    """A source of which jobs see one tenant's rows only. Of a snapshot, they read only that tenant's folders."""
+
+    source: str | Mapping[str, str | DataFrame]
+    tenant: str
+
+
 # A folder of ``<table>.parquet``, the output folder of an earlier job, or a path or DataFrame for each table.
-Source = str | Mapping[str, str | DataFrame]
+Source = str | Mapping[str, str | DataFrame] | OneTenant
 
 
 class SchemaError(ValueError):
@@ -35,6 +46,8 @@ class Tables:
         self, spark: SparkSession, source: Source, calls: str | DataFrame | None = None, changed: Version | None = None
     ):
         self.spark = spark
+        source, self.tenant = (source.source, source.tenant) if isinstance(source, OneTenant) else (source, None)
+        self._source = source
         self._versions = [changed] if changed else []
         self._folder = None if isinstance(source, Mapping) else self._follow(str(source))
         self._given = dict(source) if self._folder is None else {}
@@ -45,11 +58,33 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._loaded:
             found = self._find(name)
-            self._loaded[name] = (
-                found if isinstance(found, DataFrame) else self.spark.read.schema(SCHEMAS[name]).parquet(found)
-            )
+            table = found if isinstance(found, DataFrame) else self.spark.read.schema(SCHEMAS[name]).parquet(found)
+            self._loaded[name] = self.in_scope(table)
         return self._loaded[name]
 
+    def with_table(self, name: str, rows: DataFrame) -> "Tables":
+        """These tables, with other rows in place of one of them."""
+        changed = copy(self)
+        changed._loaded = self._loaded | {name: rows}
+        return changed
+
+    def in_scope(self, rows: DataFrame) -> DataFrame:
+        """With :class:`OneTenant`, that tenant's rows. Chat events have no tenant until they are routed."""
+        if self.tenant is not None and "tenant" in rows.columns:
+            return rows.where(F.col("tenant") == self.tenant)
+        if self.tenant is not None and "cart_id" in rows.columns:
+            return rows.join(self["carts"], "cart_id", "left_semi")
+        return rows
+
+    def notes_for(self, version: Version) -> dict[str, str | None]:
+        """What the version after ``version`` must record: where its unchanged tables lie, and whose rows it holds."""
+        if version.notes.get("is_snapshot"):
+            raise ValueError(f"{version.root} holds snapshots, which never change; give it as the source instead")
+        if version.number and version.notes.get("tenant") != self.tenant:
+            raise ValueError(f"{version.root} was written for other tenants than this run sees")
+        source = None if isinstance(self._source, Mapping) else str(Location(self.spark, self._source))
+        return {"source": version.notes.get("source") or source, "tenant": self.tenant}
+
     def checked(self, name: str) -> DataFrame:
         """The table, after making sure that its files hold every declared column with the declared type."""
         found = self._find(name)
@@ -74,7 +109,8 @@ class Tables:
         version = next((version for version in self._versions if name in version), None)
         if version is None:
             return None
-        table = version.read(name)
+        is_split = self.tenant is not None and version.tables[name].get("split_by") == "tenant"
+        table = version.read_folder(name, self.tenant) if is_split else version.read(name)
         return restore_flags(table, StructType.fromDDL(SCHEMAS[name])) if version.notes.get("is_snapshot") else table
 
     def _follow(self, folder: str) -> str:
@@ -83,6 +119,7 @@ class Tables:
         while folder not in visited and (version := Store(self.spark, folder).latest()).number:
             visited.add(folder)
             self._versions.append(version)
+            self.tenant = version.notes.get("tenant") if self.tenant is None else self.tenant
             folder = version.notes.get("source") or folder
         return folder
 
@@ -112,11 +149,6 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).selectExpr(*columns).limit(0)
 
 
-def source_note(spark: SparkSession, source: Source) -> str | None:
-    """How a published version records where its unchanged tables lie."""
-    return None if isinstance(source, Mapping) else str(Location(spark, source))
-
-
 def _differences(declared: DataType, stored: DataType, where: str) -> list[str]:
     if isinstance(declared, ArrayType) and isinstance(stored, ArrayType):
         return _differences(declared.elementType, stored.elementType, where)

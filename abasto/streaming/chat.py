@@ -1,14 +1,15 @@
-"""Per-batch steps over the chat event stream. Each recomputes and writes only the sessions that its batch touches."""
+"""Per-batch steps over the chat event stream. Each reads and writes only the sessions that its batch touches."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from abasto.operators.catalog.shelves import Shelves
 from abasto.operators.chat.intake import latest_messages, routed_messages
 from abasto.operators.chat.intents import classified, continued, with_text
 from abasto.operators.chat.replies import search_answers
-from abasto.operators.joins import skew_join
+from abasto.operators.joins import narrowed, skew_join
 from abasto.operators.promotions.labels import Labeller
 from abasto.sources.schemas import SESSION
 from abasto.sources.scratch import materialize
@@ -31,11 +32,11 @@ class RememberSessions:
         entries = routed_messages(events, self.tables["companies"]).select(*SESSION, "event_id", "message_type", "body")
         if MEMORY in latest:
             entries = materialize(latest_messages(entries, self.limit), "new-entries")
-            remembered = latest.read(MEMORY).join(entries, SESSION, "left_semi")
-            entries = entries.unionByName(remembered.drop("position"))
+            remembered = narrowed(latest.read(MEMORY), entries.select("sender"), "sender")
+            entries = entries.unionByName(remembered.join(entries, SESSION, "left_semi").drop("position"))
         oldest_first = Window.partitionBy(*SESSION).orderBy("event_id")
         memory = latest_messages(entries, self.limit).withColumn("position", F.row_number().over(oldest_first))
-        return {MEMORY: Upsert(memory, SESSION)}
+        return {MEMORY: Upsert(memory, SESSION, cluster_by="sender")}
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class ClassifyRequests:
     tables: Tables
 
     def __call__(self, events: DataFrame, latest: Version) -> dict[str, Upsert]:
-        return {REQUESTS: Upsert(self.changed_requests(events, latest), ["event_id"])}
+        return {REQUESTS: _stored_requests(self.changed_requests(events, latest))}
 
     def changed_requests(self, events: DataFrame, latest: Version) -> DataFrame:
         messages = with_text(routed_messages(events, self.tables["companies"])).where("text IS NOT NULL")
@@ -55,8 +56,7 @@ class ClassifyRequests:
         fresh = materialize(fresh, "new-requests")
         sessions = fresh.withColumn("is_fresh", F.lit(True))
         if REQUESTS in latest:
-            touched = fresh.where("intent IN ('search', 'more')").select(*SESSION).distinct()
-            earlier = skew_join(latest.read(REQUESTS), touched, SESSION, "left_semi")
+            earlier = materialize(_since_last_search(latest.read(REQUESTS), fresh), "open-lists")
             sessions = sessions.unionByName(earlier.withColumn("is_fresh", F.lit(False)))
         follow_ups = (
             continued(sessions)
@@ -71,12 +71,28 @@ class AnswerSearches:
     """Answers new and corrected searches into an outbox, published together with the requests that they answer."""
 
     tables: Tables
+    shelves: Shelves
     labeller: Labeller
     default_list: str
 
     def __call__(self, events: DataFrame, latest: Version) -> dict[str, Upsert]:
         requests = materialize(ClassifyRequests(self.tables).changed_requests(events, latest), "changed-requests")
         answers = search_answers(
-            requests.where("search_query IS NOT NULL"), self.tables, self.labeller, self.default_list
+            requests.where("search_query IS NOT NULL"), self.tables, self.labeller, self.default_list, self.shelves
         )
-        return {REQUESTS: Upsert(requests, ["event_id"]), OUTBOX: Upsert(answers, ["event_id"])}
+        return {REQUESTS: _stored_requests(requests), OUTBOX: Upsert(answers, ["event_id"])}
+
+
+def _stored_requests(requests: DataFrame) -> Upsert:
+    """With ``sender`` among the keys, a filter on it also reaches the scan for replaced rows."""
+    return Upsert(requests, ["sender", "event_id"], cluster_by="sender")
+
+
+def _since_last_search(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The stored requests that new ones can continue or change: those from the last search before the first new one."""
+    turns_pages = "intent IN ('search', 'more')"
+    touched = fresh.where(turns_pages).groupBy(*SESSION).agg(F.min("event_id").alias("first_new"))
+    sessions = skew_join(narrowed(stored.where(turns_pages), touched.select("sender"), "sender"), touched, SESSION)
+    last_search = "max(IF(intent = 'search' AND event_id < first_new, event_id, NULL))"
+    starts = sessions.groupBy(*SESSION).agg(F.expr(f"coalesce({last_search}, min(first_new)) AS start"))
+    return skew_join(sessions, starts, SESSION).where("event_id >= start").select(stored.columns)

@@ -1,50 +1,73 @@
-"""The per-batch step that keeps the purchase history current as invoice lines arrive."""
+"""Keeping the purchase history current as invoice lines arrive and as old sales leave its period."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abasto.functions.money import MONEY_SUM
+from abasto.functions.times import instant
 from abasto.operators.changes import with_match
-from abasto.operators.customers.purchases import PURCHASE, sold_lines
+from abasto.operators.customers.purchases import PURCHASE, purchase_history, sold_lines
+from abasto.operators.joins import narrowed
 from abasto.sources.scratch import materialize
-from abasto.sources.store import Append, Change, Upsert, Version
+from abasto.sources.store import Append, Change, Store, Upsert, Version
 
 HISTORY = "purchase_history"
-# Which transactions have been counted for each customer and product, since one invoice may span several batches.
-COUNTED = "counted_transactions"
+# What each transaction added for a customer and product: an invoice may span batches, and one day it expires.
+SALES = "counted_sales"
+# The note that holds the start of the period.
+SINCE = "history_since"
 
 _TRANSACTION = ["tx_no", *PURCHASE]
 
 
 @dataclass(frozen=True)
 class UpdateHistory:
-    """Adds a batch of lines of ``invoices`` to the history, writing only the rows that change."""
+    """Adds a batch of lines of the ``invoices`` issued from ``since`` on, reading and writing only what it touches."""
 
     invoices: DataFrame
+    since: datetime
 
     def __call__(self, lines: DataFrame, latest: Version) -> dict[str, Change]:
-        sales = (
-            sold_lines(self.invoices, lines)
-            .groupBy(*_TRANSACTION)
-            .agg(F.sum("qty").alias("qty"), F.max("issued_at").alias("last_purchase"))
-        )
+        invoices = narrowed(self._in_period(self.invoices), lines.select("tx_no"), "tx_no")
+        sales = sold_lines(invoices, lines).groupBy(*_TRANSACTION, "issued_at").agg(F.sum("qty").alias("qty"))
         sales = materialize(sales, "new-sales")
-        if HISTORY in latest:
-            counted = latest.read(COUNTED).join(sales, _TRANSACTION, "left_semi")
-            sales = materialize(with_match(sales, counted, _TRANSACTION, "is_counted"), "checked-sales")
-        else:
-            sales = sales.withColumn("is_counted", F.lit(False))
 
-        parts = sales.selectExpr(*PURCHASE, "qty", "IF(is_counted, 0L, 1L) AS n_purchases", "last_purchase")
         if HISTORY in latest:
-            parts = parts.unionByName(
-                latest.read(HISTORY).join(sales.select(PURCHASE).distinct(), PURCHASE, "left_semi")
+            counted = narrowed(latest.read(SALES), sales.select("tx_no"), "tx_no").select(_TRANSACTION).distinct()
+            checked = with_match(sales, counted, _TRANSACTION, "is_counted")
+            added = purchase_history(checked.withColumn("tx_no", F.expr("IF(is_counted, NULL, tx_no)")))
+            stored = narrowed(latest.read(HISTORY), sales.select("customer_id"), "customer_id")
+            history = (
+                added.unionByName(stored.join(sales.select(PURCHASE).distinct(), PURCHASE, "left_semi"))
+                .groupBy("tenant", "customer_id", "sku")
+                .agg(
+                    F.sum("qty").cast(MONEY_SUM).alias("qty"),
+                    F.sum("n_purchases").alias("n_purchases"),
+                    F.max("last_purchase").alias("last_purchase"),
+                )
             )
-        history = parts.groupBy("tenant", "customer_id", "sku").agg(
-            F.sum("qty").cast(MONEY_SUM).alias("qty"),
-            F.sum("n_purchases").alias("n_purchases"),
-            F.max("last_purchase").alias("last_purchase"),
-        )
-        return {HISTORY: Upsert(history, PURCHASE), COUNTED: Append(sales.where("NOT is_counted").select(_TRANSACTION))}
+        else:
+            history = purchase_history(sales)
+        return {HISTORY: Upsert(history, PURCHASE, cluster_by="customer_id"), SALES: Append(sales, cluster_by="tx_no")}
+
+    def expire(self, store: Store) -> None:
+        """If the period has moved on since the last run, publish a version without the sales that it left behind."""
+        latest = store.latest()
+        before = datetime.fromisoformat(latest.notes.get(SINCE, self.since.isoformat()))
+        if self.since < before:
+            raise ValueError(f"{store.root} no longer has the sales before {before}")
+        if self.since > before:
+            sales = latest.read(SALES)
+            shrunk = sales.where(F.col("issued_at") < instant(self.since)).select(PURCHASE).distinct()
+            left = self._in_period(sales).join(shrunk, PURCHASE, "left_semi")
+            changes = {
+                HISTORY: Upsert(purchase_history(left), PURCHASE, shrunk, cluster_by="customer_id"),
+                SALES: Upsert(left, PURCHASE, shrunk, cluster_by="tx_no"),
+            }
+            store.publish(latest, changes, **{SINCE: self.since.isoformat()})
+
+    def _in_period(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("issued_at") >= instant(self.since))

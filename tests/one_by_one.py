@@ -102,6 +102,43 @@ class Shop:
                 return {"outcome": "status_set"}
         return {"outcome": "unknown_cart"}
 
+    def merge_open_carts(self) -> set[str]:
+        """Move every donor's lines one by one, and return the ids of the carts that took them."""
+        targets = set()
+        open_carts = [cart for cart in self.carts if cart["customer_id"] and cart["status"] in ("ACTIVE", "LINK_SENT")]
+        for donor in sorted(open_carts, key=lambda cart: (cart["created_at"], cart["cart_id"])):
+            own = [c for c in open_carts if (c["tenant"], c["customer_id"]) == (donor["tenant"], donor["customer_id"])]
+            target = min(own, key=lambda cart: (datetime.max - cart["created_at"], cart["cart_id"]))
+            if donor is not target and (donor["expires_at"] or datetime.max) > datetime(2026, 6, 30, 12):
+                targets.add(target["cart_id"])
+                self.carts.remove(donor)
+                for line in sorted(donor["lines"], key=lambda line: line["line_id"]):
+                    is_active = self.products.get((donor["tenant"], line["sku"]), {}).get("active") == "S"
+                    if is_active and line["line_type"] != "BONUS":
+                        self.insert(target["lines"], line)
+        for cart in self.carts:
+            if cart["cart_id"] in targets:
+                self.reprice(cart)
+        return targets
+
+    @staticmethod
+    def insert(lines, moved):
+        homes = [line for line in lines if (line["sku"], line["line_type"]) == (moved["sku"], moved["line_type"])]
+        if homes:
+            line = min(homes, key=lambda line: line["line_id"])
+            line["qty"] = None if None in (line["qty"], moved["qty"]) else line["qty"] + moved["qty"]
+            line["unit_price"] = line["unit_price"] if moved["unit_price"] is None else moved["unit_price"]
+            line.update(line_subtotal=None, line_total=None)
+        else:
+            line_id = max((line["line_id"] for line in lines), default=0) + 1
+            line = moved | {"line_id": line_id, "bonus_origin_line": None}
+            line.update(unit_price=line["unit_price"] or ZERO, line_discounts=line["line_discounts"] or ZERO)
+            lines.append(line)
+        if line["line_subtotal"] is None:
+            line["line_subtotal"] = times(line["qty"], line["unit_price"])
+        if line["line_total"] is None and line["line_subtotal"] is not None:
+            line["line_total"] = line["line_subtotal"] - (line["line_discounts"] or 0)
+
     def pending_cart(self, call):
         owner = {"tenant": call["tenant"], "customer_id": call["customer_id"]}
         pending = [c for c in self.carts if owner.items() <= c.items() and c["status"] in ("ACTIVE", "LINK_SENT")]

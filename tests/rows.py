@@ -80,6 +80,21 @@ def bonus(line_id: int, sku: str, qty, origin: int, cart_id: str = "k") -> dict:
     return line(line_id, sku, qty, cart_id, line_type="BONUS", bonus_origin_line=origin, **no_charge)
 
 
+def sale(
+    tx_no: int, issued_at: str | None, *lines: tuple, customer_id: str | None = "c", **fields
+) -> tuple[dict, list]:
+    """An invoice and its lines, each a SKU, a quantity and any further fields."""
+    key = {"tx_no": tx_no, "tenant": "t", "store": "main", "register": fields.pop("register", "1")}
+    sold = [key | {"sku": sku, "qty": qty, "price": 1, "status": "V", **dict(*more)} for sku, qty, *more in lines]
+    return key | {"customer_id": customer_id, "issued_at": issued_at, "status": "V", **fields}, sold
+
+
+def sales(*invoices: tuple[dict, list]) -> dict[str, list[dict]]:
+    return {
+        "invoices": [header for header, _ in invoices], "invoice_lines": [row for _, rows in invoices for row in rows]
+    }
+
+
 def call(call_id: int, tool: str, **arguments) -> dict:
     return {"call_id": call_id, "called_at": "2026-06-30", "tool": tool, "tenant": "t", "customer_id": "c", **arguments}
 

@@ -25,7 +25,7 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
-    for name in TABLES:
+    for name in {*TABLES, *tables}:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 

@@ -1,12 +1,17 @@
 """Adds, removals and status changes in bulk give what applying them one at a time gives."""
 
+import time
+from decimal import Decimal
+
 import pytest
 
-from abasto.plans.cart_updates import add_to_cart, remove_from_cart
+from abasto.operators.carts import commands
+from abasto.operators.carts.replay import edit_cart, fold_by_key
+from abasto.plans.cart_updates import add_to_cart, merge_open_carts, remove_from_cart
 from abasto.plans.streams import stream_cart_state
 from abasto.sources.store import Store
 from abasto.streaming.carts import OUTCOMES
-from tests.one_by_one import Shop, assert_published_carts_match
+from tests.one_by_one import LINE_FIELDS, Shop, assert_published_carts_match
 from tests.rows import TREES, call, cart, customer, free, line, lot, product, promotion, tier
 from tests.support import assert_same_rows, by_key
 
@@ -52,3 +57,59 @@ def test_one_cart_with_more_calls_than_fit_in_a_batch(spark, shop):
     )
     outcomes = add_to_cart(spark, source).groupBy("outcome").count()
     assert by_key(outcomes, "outcome", "count") == {"added": 12_000, "too_few": 13_000}
+
+
+def test_lines_that_no_command_can_touch_stay_out_of_the_fold(spark, shop, monkeypatch):
+    def counting_fold(events, *arguments):
+        folded.append(events.count())
+        return fold_by_key(events, *arguments)
+
+    folded = []
+    monkeypatch.setattr(commands, "fold_by_key", counting_fold)
+    source = shop(
+        carts=[cart()],
+        cart_lines=[line(n, f"s{n}", 1) for n in range(5000)],
+        tool_calls=[call(1, "remove_product", sku="s7")],
+    )
+    assert by_key(remove_from_cart(spark, source), "call_id", "n_lines", "cart_total") == {1: (4999, 49_990)}
+    assert folded == [3]
+
+
+def test_removing_a_gift_again_and_again_takes_linear_time():
+    def seconds(size: int) -> float:
+        plain = {"cart_id": "k", "tool": None, "line_type": "SALE", "line_qty": Decimal(1), "bonus_sku": "cup"}
+        lines = [plain | {"line_id": n, "sku": f"s{n}", "bonus_qty": 1, "bonus_origin_line": 0} for n in range(size)]
+        calls = [{"cart_id": "k", "tool": "remove_product", "call_id": n, "sku": "cup"} for n in range(size)]
+        start = time.thread_time()
+        # The first call only reprices, which is when the free cups appear.
+        assert [row["rows_affected"] for row in edit_cart(iter(lines + calls))] == [0] + [size] * (size - 1)
+        return time.thread_time() - start
+
+    assert min(seconds(32_000) for _ in range(2)) < 4 * 16 * seconds(2000)
+
+
+def test_merging_open_carts_equals_moving_one_line_at_a_time(spark, source, tmp_path):
+    shop = Shop(source)
+    targets = shop.merge_open_carts()
+    expected = [
+        {"cart_id": row["stored_cart_id"], **{name: row[name] for name in LINE_FIELDS}}
+        for row in shop.lines()
+        if row["stored_cart_id"] in targets
+    ]
+    assert expected
+    assert_same_rows(merge_open_carts(spark, source, output=tmp_path), expected)
+    assert_published_carts_match(spark, source, tmp_path, shop)
+
+
+def test_a_second_merge_of_open_carts_moves_nothing(spark, shop, tmp_path):
+    source = shop(
+        products=[product("tea")],
+        carts=[cart("old"), cart("new", created_at="2026-06-02")],
+        cart_lines=[line(4, "tea", 1, "old"), line(5, "ghost", 1, "old")],
+    )
+    for _ in range(2):
+        assert by_key(merge_open_carts(spark, source, output=tmp_path), "line_id", "cart_id", "qty") == {1: ("new", 1)}
+    latest = Store(spark, tmp_path).latest()
+    moves = by_key(latest.read("moved_lines"), "donor_line_id", "line_id", "reason")
+    assert moves == {4: (1, None), 5: (None, "unknown_sku")}
+    assert str(latest.read("cart_lines").first()["created_at"]) == "2026-06-30 12:00:00"

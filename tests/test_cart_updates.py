@@ -167,3 +167,62 @@ def test_cart_documents_put_each_bonus_after_its_origin(spark, tea_shop, tmp_pat
     )
     assert documents["k"]["address"] == {"address": "Calle 1", "municipality": None, "province": None}
     assert documents["sent"]["header"]["status"] == "LINK_SENT"
+
+
+def test_a_late_patch_gives_what_a_fresh_run_gives_and_is_logged_as_late(spark, tea_shop, tmp_path):
+    new = [call(9, "patch_cart", cart_id="k", store="new"), call(8, "patch_line", cart_id="k", line_id=1, qty=9)]
+    late = [
+        call(3, "patch_cart", cart_id="k", store="old", status="READY"),
+        call(2, "patch_line", cart_id="k", line_id=1, qty=3, unit_price=7),
+    ]
+    for source in (tea_shop(*new), tea_shop(*late)):
+        carts = cart_updates.patch_carts(spark, source, output=tmp_path)
+        lines = cart_updates.patch_cart_lines(spark, source, output=tmp_path)
+    assert by_key(carts, "cart_id", "store", "status")["k"] == ("new", "READY")
+    assert by_key(lines.where("cart_id = 'k'"), "line_id", "qty", "unit_price")[1] == (9, 7)
+    log = published(spark, tmp_path, "applied_calls")
+    assert by_key(log, "call_id", "is_late") == {9: False, 8: False, 3: True, 2: True}
+
+
+def test_a_second_run_writes_only_the_carts_that_it_changes(spark, tea_shop, tmp_path):
+    source = tea_shop(call(1, "add_product", customer_id="other", store="main", sku="rice", qty=1))
+    cart_updates.apply_promotions(spark, source, output=tmp_path)
+    cart_updates.add_to_cart(spark, source, output=tmp_path)
+    latest = Store(spark, tmp_path).latest()
+    for table in ("carts", "cart_lines"):
+        written = spark.read.parquet(f"{tmp_path}/{latest.tables[table]['increments'][-1]['rows']}")
+        assert [row["cart_id"] for row in written.collect()] == ["sent"]
+    assert by_key(latest.read("carts"), "cart_id", "subtotal") == {"k": 50, "sent": 30}
+
+
+def test_calls_whose_amounts_cannot_be_stored_are_refused(spark, tea_shop, tmp_path):
+    source = tea_shop(
+        call(1, "add_line", cart_id="k", sku="rice", qty=10**9, unit_price=10**6),
+        call(2, "add_line", cart_id="k", sku="rice", qty=2, unit_price=1),
+        call(3, "add_line", cart_id="sent", sku="rice", qty=10**13),
+        call(4, "add_product", sku="rice", qty=10, unit_price=10**13),
+        call(5, "add_product", sku="rice", qty=9, unit_price=10**13),
+    )
+    lines = cart_updates.merge_cart_lines(spark, source, output=tmp_path)
+    assert by_key(lines.where("sku = 'rice'"), "cart_id", "qty", "line_total") == {"k": (2, 2), "sent": (2, 20)}
+    reasons = by_key(published(spark, tmp_path, "merge_cart_lines_outcomes"), "call_id", "reason")
+    assert reasons == {1: "amount_too_large", 2: None, 3: "amount_too_large"}
+    assert by_key(cart_updates.add_to_cart(spark, source), "call_id", "outcome") == {4: "amount_too_large", 5: "added"}
+
+
+def test_repricing_reports_what_it_cannot_store(spark, shop, tmp_path):
+    huge = 6 * 10**12
+    source = shop(
+        customer_master=[customer()],
+        hierarchy_nodes=TREES,
+        promotions=[
+            promotion("1", "tea", [tier(1, None, 1)], [free(100, "cup")]),
+            promotion("2", "rice", [tier(1, None)], [percent(500)]),
+        ],
+        carts=[cart(), cart("fine")],
+        cart_lines=[line(1, "tea", huge), line(2, "rice", huge), line(1, "tea", 1, "fine")],
+    )
+    cart_updates.apply_promotions(spark, source, output=tmp_path)
+    assert by_key(published(spark, tmp_path, "cart_overflows"), "reason", "cart_id", "line_id") == {
+        "bonus_too_large": ("k", 1), "discount_too_large": ("k", 2), "total_too_large": ("k", None)
+    }

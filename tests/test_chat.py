@@ -3,7 +3,7 @@
 import json
 
 from abasto.operators.chat.replies import FALLBACK_REPLIES
-from abasto.plans import chat, streams_sql
+from abasto.plans import chat, models, streams_sql
 from tests.rows import TREES, call, company, customer, lot, message, percent, product, promotion, tier
 from tests.support import by_key, records, run_sql
 
@@ -34,6 +34,11 @@ def test_reworded_questions_are_answered_and_unrelated_ones_declined(spark, shop
         "puedo devolver algo": "Solo por defectos.",
         "cuando pasan los preventistas": "Cada martes.",
         "cuánto tardan en despachar": "Dos días.",
+        "a que hora abre la tienda": "De 7 a 18.",
+        "cuando llega mi pedido": "Dos días.",
+        "cual es su pagina": None,
+        "no comprendo": None,
+        "donde esta mi pedido": None,
         "venden llantas": None,
         "quiero trabajar de vendedor en su empresa": None,
         "hola": None,
@@ -92,6 +97,68 @@ def test_the_agent_follows_a_conversation(spark, shop):
     assert replies[5]["reply"] == FALLBACK_REPLIES["list_ended"]
 
 
+def test_reviewed_questions_teach_new_wordings_and_what_not_to_answer(spark, shop):
+    labels = {
+        "reciben billetes grandes": "¿Cómo pago mi pedido?",
+        "dan crédito o fiado": "¿Dan crédito?",
+        "horario del tren": "none",
+    }
+    reviewed = [
+        {"question_id": 100 * n + copy, "tenant": "another", "input_text": text, "faq_label": label}
+        for n, (text, label) in enumerate(labels.items())
+        for copy in range(3)
+    ]
+    expected = {"hola, ¿y con billetes?": "En efectivo al recibirlo.", "hay fiado": None, "el horario del tren": None}
+    source = shop(
+        companies=[company(faq=[{"question": question, "answer": answer} for question, answer in FAQ.items()])],
+        faq_questions=reviewed,
+        tool_calls=[call(n, "ask_faq", input_text=text) for n, text in enumerate(expected)],
+    )
+    assert by_key(chat.answer_faq_by_meaning(spark, source), "input_text", "answer") == expected
+
+
+def test_held_out_questions_in_new_wordings_are_mostly_answered_right(spark, sample):
+    quality = models.faq_matching_backtest(spark, sample).where("NOT is_seen_wording").first()
+    assert quality["precision"] > 0.85 and quality["recall"] > 0.7
+
+
+def test_held_out_messages_in_new_wordings_are_mostly_understood(spark, sample):
+    rows = [row for row in records(models.agent_intent_backtest(spark, sample)) if not row["is_seen_wording"]]
+    assert sum(row["n_right"] for row in rows) > 0.8 * sum(row["n_messages"] for row in rows) > 0
+
+
+def test_the_agent_needs_no_fixed_phrase(spark, shop):
+    expected = {
+        "hola buenas oye disculpa mire fíjese busco tisanas": ("search", "tisana", 1),
+        "té verde": ("search", "té verde", 1),
+        "algo que sea VERDE": ("search", "verde", 1),
+        "quiero tisanas": ("search", "tisana", 1),
+        "dame 2 tisanas": ("search", "tisana", 1),
+        "tendrán cafes": ("search", "café", 1),
+        "busco tizana": ("search", "tizana", 1),
+        "que promociones hay": ("promotions", None, 1),
+        "tienes ofertas": ("promotions", None, 1),
+        "que ofertas tienes": ("promotions", None, 1),
+        "necesito hablar con un asesor": ("escalate", None, 0),
+        # Known only from the reviewed chats below.
+        "y las gangas?": ("promotions", None, 1),
+    }
+    names = ["Tisana", "Té verde", "Café"]
+    source = shop(
+        companies=[company()],
+        customer_master=[customer()],
+        hierarchy_nodes=TREES,
+        products=[product(name) for name in names],
+        inventory=[lot(name, 1) for name in names],
+        promotions=[promotion("1", "Café", [tier(1, 9)], [percent(5)])],
+        chat_events=[message(n, text) for n, text in enumerate(expected)],
+        catalog_chats=[message(n, "alguna ganga hoy", intent_label="promotions") for n in range(3)],
+    )
+    replies = chat.catalog_agent_replies(spark, source, cards=True).toArrow()
+    assert by_key(replies, "event_id", "action", "search_query", "n_listed") == dict(enumerate(expected.values()))
+    assert "[SEND_PRODUCTS]\nTisana|Tisana|11.20||\n[/SEND_PRODUCTS]" in by_key(replies, "event_id", "reply")[0]
+
+
 def test_the_agent_answers_every_turn(spark, messy_tables):
     replies = by_key(chat.catalog_agent_replies(spark, messy_tables), "event_id", "reply")
     assert sorted(replies) == sorted(

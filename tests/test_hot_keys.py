@@ -4,11 +4,30 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from abasto.operators import joins
+from abasto.operators import joins, ordering
 from abasto.operators.catalog import shelves
-from abasto.operators.ordering import id_block, over_earlier, top_per
-from abasto.plans import catalog, catalog_sql, search, search_sql
-from tests.support import assert_same_rows, run_sql
+from abasto.operators.chat.intake import routed_messages
+from abasto.operators.ordering import even_blocks, over_earlier, top_per
+from abasto.plans import (
+    back_office,
+    back_office_sql,
+    cart_reports,
+    cart_reports_sql,
+    cart_updates,
+    cart_updates_sql,
+    catalog,
+    catalog_sql,
+    chat,
+    chat_sql,
+    customers,
+    search,
+    search_sql,
+)
+from abasto.sources.tables import Tables
+from tests.one_by_one import Shop
+from tests.rows import call, cart, company, customer, line, lot, product, sale
+from tests.rows import sales as invoiced
+from tests.support import assert_same_rows, by_key, run_sql
 
 # Thresholds under which a few thousand rows behave as a large table does.
 AS_IF_LARGE = {
@@ -57,18 +76,76 @@ def test_a_top_k_is_trimmed_before_the_shuffle(sales):
     assert "row_number(), 3, Partial" in executed_plan(top_per(sales, ["key"], ["note"], 3))
 
 
-def test_running_aggregates_by_block_equal_one_window(sales):
+def test_running_aggregates_by_block_equal_one_window(sales, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", 256)
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     rare_note = F.expr("IF(id % 700 = 0, note, NULL)")
     expected = sales.withColumns(
         {"total": F.coalesce(F.sum("id").over(earlier), F.lit(0)), "top": F.max(rare_note).over(earlier)}
     )
-    by_block = over_earlier(
-        sales, ["key"], id_block("id", 8), ["id"], sums={"total": F.col("id")}, maxima={"top": rare_note}
-    )
+    blocks = even_blocks(sales, ["key"], "id")
+    by_block = over_earlier(sales, ["key"], blocks, ["id"], sums={"total": F.col("id")}, maxima={"top": rare_note})
     assert_same_rows(by_block, expected)
 
 
+@pytest.mark.parametrize("ids", ["id", "id * 1000000007", "xxhash64(id)"])
+def test_blocks_split_a_large_key_evenly_however_sparse_its_ids_are(sales, monkeypatch, ids):
+    monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", 250)
+    sizes = [row["count"] for row in sales.where("key = 0").groupBy(even_blocks(sales, ["key"], ids)).count().collect()]
+    assert 20 < len(sizes) < 80 and max(sizes) < 2000
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (chat.escalate_to_human, chat_sql.ESCALATE_TO_HUMAN_SQL),
+        (chat.escalation_histories, chat_sql.ESCALATION_HISTORIES_SQL),
+        (back_office.create_promotions, back_office_sql.CREATE_PROMOTIONS_SQL),
+        (cart_updates.set_cart_status, cart_updates_sql.SET_CART_STATUS_SQL),
+        (cart_reports.cart_summary, cart_reports_sql.CART_SUMMARY_SQL),
+        (cart_updates.add_to_cart, None),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_results_are_the_same_in_tiny_blocks(spark, messy_tables, monkeypatch, job, expected):
+    monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", 3)
+    rows = run_sql(messy_tables, expected) if expected else Shop(messy_tables).run("add_product")
+    assert_same_rows(job(spark, messy_tables), rows)
+
+
+def test_a_deep_page_or_a_huge_cart_leaves_the_others_their_trim(spark, shop):
+    names = [f"Vaso {n:04d}" for n in range(1003)]
+    source = shop(
+        companies=[company()],
+        customer_master=[customer(), customer("d")],
+        products=[product(name) for name in names],
+        inventory=[lot(name, 1) for name in names],
+        carts=[cart(store="main")],
+        cart_lines=[line(n, name, 1) for n, name in enumerate(names[:1002])],
+        **invoiced(
+            sale(1, "2026-06-01", *((name, 1) for name in names)), sale(2, "2026-06-01", (names[7], 1), customer_id="d")
+        ),
+        tool_calls=[
+            call(1, "search_products", input_text="vasos", page="201"),
+            call(2, "search_products", input_text="0007"),
+            call(3, "recommend", cart_id="k"),
+            call(4, "recommend", customer_id="d", store="main"),
+        ],
+    )
+    pages, recommended = search.search_result_pages(spark, source), customers.recommend_products(spark, source)
+    assert by_key(pages, "call_id", "skus") == {1: names[1000:], 2: [names[7]]}
+    assert by_key(recommended, "call_id", "sku") == {3: names[1002], 4: names[7]}
+    assert "row_number(), 100, Partial" in executed_plan(pages)
+    assert "row_number(), 105, Partial" in executed_plan(recommended)
+
+
+def test_raw_events_and_shelves_are_not_dealt_out_again(spark, messy_tables):
+    tables = Tables(spark, messy_tables)
+    messages = routed_messages(tables["chat_events"], tables["companies"])
+    for rows in (messages, search.token_matches(spark, messy_tables)):
+        assert "RoundRobinPartitioning" not in executed_plan(rows)
+
+
 @pytest.mark.parametrize(
     ("job", "expected"),
     [

@@ -1,12 +1,13 @@
 """Versions, increments and intermediate tables."""
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
 from abasto.sources import store
-from abasto.sources.scratch import materialize, scratch_scope, shared_folder
+from abasto.sources.scratch import LOCAL_FOLDER_VARIABLE, materialize, scratch_scope, shared_folder
 from abasto.sources.store import Append, Store, Upsert
 from tests.support import records
 
@@ -66,3 +67,25 @@ def test_a_scope_removes_its_own_tables_only(spark):
         assert inside.is_relative_to(urlparse(shared_folder(spark)).path)
     assert outside.exists()
     assert not inside.exists()
+
+
+def test_small_increments_are_merged_without_rewriting_a_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_INCREMENTS", 3)
+    folder = Store(spark, tmp_path)
+    large = spark.range(50_000).selectExpr("string(id) AS key", "0 AS value")
+    first = folder.publish(folder.latest(), {"table": large})
+    for step in range(1, 6):
+        # Each step changes one key and deletes another.
+        scope = pairs(spark, (f"{step}", 0), (f"{step}0", 0))
+        latest = folder.publish(folder.latest(), {"table": Upsert(pairs(spark, (f"{step}", step)), ["key"], scope)})
+        assert len(latest.tables["table"]["increments"]) <= 3
+    assert latest.tables["table"]["increments"][0] == first.tables["table"]["increments"][0]
+    assert tuple(latest.read("table").selectExpr("count(*)", "sum(value)").first()) == (50_000 - 5, 15)
+
+
+@pytest.mark.parametrize(("master", "variable"), [("local[2]", ""), ("yarn", "/on/one/machine")])
+def test_no_folder_is_picked_for_the_caller(monkeypatch, master, variable):
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, variable)
+    unset = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(unset)
