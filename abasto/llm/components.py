@@ -12,7 +12,7 @@ from abasto.operators.joins import skew_join
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
-    """For links between the nodes ``a`` and ``b``: each ``node`` that reaches a smaller one, and the smallest ``root``."""
+    """For links between ``a`` and ``b``: each ``node`` that reaches a smaller one, and the smallest as ``root``."""
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     edges = settle(edges.distinct(), "links")
     while not _are_stars(edges):

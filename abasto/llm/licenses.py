@@ -117,7 +117,7 @@ def _hits(docs: DataFrame, grams: dict[int, list[dict]]) -> DataFrame:
     """``doc_id``, ``position`` and ``words`` of each gram in a text, with each template gram of the same hash."""
     words = F.regexp_extract_all(F.translate(whole_text(), ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
     # Up to the filter this is one generated loop, in which a text's words are shared by its rows and never copied.
-    places = docs.select("doc_id", words.alias("text")).select("*", F.posexplode_outer("text").alias("position", "word"))
+    places = docs.select("doc_id", words.alias("text")).selectExpr("*", "posexplode_outer(text) AS (position, word)")
     for size, of_size in grams.items():
         rolling = F.xxhash64(*(F.get("text", F.col("position") + ahead) for ahead in range(size)))
         index = _gram_index(docs.sparkSession, size, of_size)
@@ -140,7 +140,7 @@ def _gram_index(spark: SparkSession, size: int, grams: list[dict]) -> DataFrame:
 def _template_grams(
     templates: Sequence[Template], gram_words: int, max_drift: int, min_coverage: float
 ) -> dict[int, list[dict]]:
-    """By their number of words, all grams of the templates: the ``expected`` words, their ``place`` and ``template``."""
+    """All grams of the templates, by their size: the ``expected`` words, their ``place`` and ``template``."""
     lower = str.maketrans(ascii_uppercase, ascii_lowercase)
     wordings = {template: re.findall(WORD, template.text.translate(lower)) for template in templates}
     if not wordings or not all(wordings.values()) or sum(map(len, wordings.values())) > MAX_TEMPLATE_WORDS:

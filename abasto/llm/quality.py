@@ -1,7 +1,7 @@
 """Quality filtering: two fixed rules, then gradient-boosted trees over the statistics of the whole text.
 
-The trees learn from reviewed documents. They are constrained so that more symbols, shouting or repetition can never
-raise a score, and more words can never lower it, which keeps them sensible on texts unlike any that was reviewed.
+The trees learn from labelled documents. They are constrained so that more symbols, shouting or repetition can never
+raise a score, and more words can never lower it, which keeps them sensible on texts unlike any that was labelled.
 Scoring is one pass without a shuffle.
 """
 
@@ -50,7 +50,7 @@ FEATURES = (
     ("n_repeat_words", "n_words", -1),
 )
 
-_VERDICT_SCHEMA = ", ".join([*(f"{name} long" for name in STATISTICS), "base_failed boolean, score double, kept boolean"])
+_STATISTICS_SCHEMA = ", ".join(f"{name} long" for name in STATISTICS)
 
 
 def _byte_kinds() -> np.ndarray:
@@ -90,7 +90,7 @@ class QualityRules:
         return identified(docs).where(self._verdict()["kept"])
 
     def _verdict(self) -> Column:
-        @F.arrow_udf(_VERDICT_SCHEMA)
+        @F.arrow_udf(f"{_STATISTICS_SCHEMA}, base_failed boolean, score double, kept boolean")
         def verdict(texts: pa.Array) -> pa.Array:
             batches = small_batches([pa.record_batch({"bytes": texts})])
             return pa.concat_arrays([self._judge(batch["bytes"]) for batch in batches])
@@ -114,13 +114,13 @@ def learn_quality(
     At most ``max_labels`` documents, picked by a hash of their id, are used; only their statistics leave the cluster.
     Other label values are ignored, and a document with both counts as bad. Without labels, only the fixed rules reject.
     """
-    reviewed = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id")
-    sample = reviewed.agg(F.min("quality").cast("int").alias("label")).orderBy(F.xxhash64("doc_id")).limit(max_labels)
+    labelled = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id")
+    sample = labelled.agg(F.min("quality").cast("int").alias("label")).orderBy(F.xxhash64("doc_id")).limit(max_labels)
 
     def describe(batch: pa.RecordBatch) -> Columns:
         return batch["doc_id"], batch["label"], *text_statistics(batch["bytes"]).values()
 
-    schema = ", ".join(["doc_id long", "label int", *(f"{name} long" for name in STATISTICS)])
+    schema = f"doc_id long, label int, {_STATISTICS_SCHEMA}"
     rows = map_texts(utf8_texts(docs).join(F.broadcast(sample), "doc_id"), describe, schema).toArrow().sort_by("doc_id")
     features = feature_matrix({name: rows[name].to_numpy() for name in STATISTICS})
     return QualityRules(fit_forest(features, rows["label"].to_numpy(), [way for _, _, way in FEATURES], boosting))

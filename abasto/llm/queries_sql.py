@@ -38,7 +38,8 @@ triples AS (
     SELECT doc_id, place, word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS content
     FROM places WINDOW text AS (PARTITION BY doc_id ORDER BY place)),
 repeated AS (
-    SELECT doc_id, place FROM triples WHERE content IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1),
+    SELECT doc_id, place FROM triples WHERE content IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1),
 repeats AS (
     SELECT doc_id, count(DISTINCT covered) AS n
     FROM (SELECT doc_id, unnest([place, place + 1, place + 2]) AS covered FROM repeated) GROUP BY doc_id),

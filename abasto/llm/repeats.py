@@ -129,7 +129,8 @@ def _match_window_by_window(pieces: DataFrame, matcher: Matcher) -> DataFrame:
 
 def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     """``anchor``, ``digest``, ``copies`` and the ``bytes`` of each piece. A text is sent once for all its pieces."""
-    wanted = pieces.groupBy("doc_id").agg(F.collect_list(F.struct(*_PIECE, "copies", "start", "length")).alias("wanted"))
+    place = F.struct(*_PIECE, "copies", "start", "length")
+    wanted = pieces.groupBy("doc_id").agg(F.collect_list(place).alias("wanted"))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in small_batches(batches):

@@ -2,7 +2,7 @@
 
 A fingerprint is split into blocks. If two differ in at most ``d`` bits, at most ``d`` blocks differ, so they agree on
 all the others. For each choice of ``d`` blocks to ignore, fingerprints meet on the remaining bits, and those that meet
-have their Hamming distance verified. See Manku, Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling" (2007).
+have their Hamming distance verified. See Manku and others, "Detecting Near-Duplicates for Web Crawling" (2007).
 
 Only distinct fingerprints meet, so a bucket is bounded by the ignored bits and not by the corpus: with the defaults it
 has a 48-bit key and at most 2**16 members. It emits one link per member at most, never its pairs.

@@ -144,7 +144,7 @@ class Shard:
 def _write_shard(
     stream: pa.NativeFile, encoded: Iterable[_Encoded], id_bytes: int, shard_tokens: int
 ) -> tuple[int, int, int, int]:
-    """Take documents until the shard is full. Returns its first and last doc id, and its counts of documents and ids."""
+    """Take documents until the shard is full. Returns its first and last doc id, documents and ids."""
     id_parts, length_parts, n_docs, n_tokens = [], [], 0, 0
     for doc_ids, ids, bounds in encoded:
         stream.write(ids.astype(f"<u{id_bytes}").tobytes())

@@ -84,5 +84,5 @@ def _tokenizer(name: str) -> Tokenizer:
 
 
 def _frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    ids, texts = (pa.array([row[column] for row in rows], kind) for column, kind in enumerate((pa.int64(), pa.string())))
+    ids, texts = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.string())
     return spark.createDataFrame(pa.table({"doc_id": ids, "text": texts})).coalesce(3)

@@ -20,12 +20,14 @@ def test_odd_tables(corpus):
 
 
 def test_names_must_stand_word_for_word(spark):
+    no_names = (0, None, None, [])
     cases = {
         "MIT_license, mit\nLICENSE; the Apache-License": (7, 3, 0, 5, ["apache", "mit"], ["apache", "mit"]),
         "GNU General Public License, version 3": (6, 1, 1, 1, ["gpl"], ["gpl", "gpl-3.0"]),
         "Apache License Version 2 1": (5, 1, 0, 0, ["apache"], ["apache"]),
-        "submit license, mit licenses, mit the license, mit\xa0license, MİT license, general public": (12, 0, None, None, [], []),
-        "Licensed under CC BY-NC 4.0. All rights reserved.": (10, 0, None, None, [], ["all-rights-reserved", "cc-by-nc-4.0"]),
+        "submit license, mit licenses, mit the license": (7, *no_names, []),
+        "mit\xa0license, MİT license, general public": (5, *no_names, []),
+        "Licensed under CC BY-NC 4.0. All rights reserved.": (10, *no_names, ["all-rights-reserved", "cc-by-nc-4.0"]),
     }
     found = by_id(scan_licenses(documents(spark, list(cases))).drop("score"))
     assert [tuple(found[doc_id].values()) for doc_id in range(len(cases))] == list(cases.values())

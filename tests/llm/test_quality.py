@@ -83,7 +83,8 @@ def test_odd_tables_with_odd_labels(spark, corpus):
 
     kept = rules.keep(docs)
     assert kept.columns == docs.columns
-    assert by_id(kept).keys() == {doc_id for doc_id in found if found[doc_id]["kept"]} == {4, 5, 6, 2**63 - 1} & set(texts)
+    assert by_id(kept).keys() == {doc_id for doc_id in found if found[doc_id]["kept"]}
+    assert by_id(kept).keys() == {4, 5, 6, 2**63 - 1} & set(texts)
 
 
 def test_without_labels_the_rules_alone_decide_at_their_very_edges(spark):

@@ -73,7 +73,7 @@ def test_wide_ids_random_access_and_leftovers_of_a_lost_task(spark, tmp_path):
 
     # A deliberately broken file, as a task that died while writing would leave it.
     (folder / "shard-5-lost.tokens").write_bytes(b"\1\0")
-    assert {doc_id: row["start"] for doc_id, row in by_id(read_token_files(spark, str(folder))).items()} == {5: 0, 900: 3}
+    assert dict(read_token_files(spark, str(folder)).select("doc_id", "start").collect()) == {5: 0, 900: 3}
     with pa.OSFile(str(folder / "shard-5-lost.tokens")) as file, pytest.raises(ValueError):
         Shard(file)
     with pytest.raises(FileExistsError):

@@ -86,7 +86,8 @@ def test_odd_tables_keep_their_rows_columns_and_words(corpus, untrained):
     assert parsed.columns == [*docs.drop("text").columns, "turns"]
     rows = parsed.toArrow().to_pylist()
     assert len(rows) == docs.count()
-    assert all(" ".join(turn["text"] for turn in row["turns"]).split() == (row["original"] or "").split() for row in rows)
+    for row in rows:
+        assert " ".join(turn["text"] for turn in row["turns"]).split() == (row["original"] or "").split()
 
 
 def test_rendering_is_canonical_and_cannot_be_forged(spark, untrained):
