@@ -1,4 +1,4 @@
-"""Telling from reviewed examples what a short text means, or that it is unlike all of them.
+"""Telling from labelled examples what a short text means, or that it is unlike all of them.
 
 Each word, and each pair of neighbouring words, votes for the labels of the examples that have it. A term that comes
 with many labels, such as a greeting, has almost no say. A word that no example has counts against every label, which is
@@ -23,7 +23,7 @@ STOP_WORDS = """
     usted ustedes y ya yo
 """
 
-# Everyday trade words that mean the same, a group per line. They help until there are reviewed examples.
+# Everyday trade words that mean the same, a group per line. They help until there are labelled examples.
 SYNONYMS = """
     pedido orden ordenes encargo
     cancelar anular
@@ -36,7 +36,7 @@ SYNONYMS = """
 # What a stem lacks: the ending of an infinitive, a plural verb, a plural or a gender.
 _ENDING = "(?<=.{3})(?:[aei]r|[ae]n|[aeo]s|[aeos])$"
 _UNKNOWN_WORD_WEIGHT = 0.7
-# An example that is right by definition, such as an FAQ's own question, counts as this many reviewed ones.
+# An example that is right by definition, such as an FAQ's own question, counts as this many labelled ones.
 DEFINING_WEIGHT = 5
 
 

@@ -14,7 +14,7 @@ from abasto.sources.scratch import materialize
 # An entry answers a question if it has this share of the question's votes, and this much more than any other meaning.
 MIN_SIMILARITY = 0.45
 MIN_MARGIN = 0.2
-# A reviewer's label for a question that no FAQ entry answers.
+# The label for a question that no FAQ entry answers.
 NO_ENTRY = "none"
 
 _ENTRY = ["entry", "tenant"]
@@ -47,20 +47,20 @@ def answer_by_wording(questions: DataFrame, companies: DataFrame) -> DataFrame:
 def answer_by_meaning(
     questions: DataFrame,
     companies: DataFrame,
-    reviewed: DataFrame,
+    labelled: DataFrame,
     min_similarity: float = MIN_SIMILARITY,
     min_margin: float = MIN_MARGIN,
     vocabulary: Vocabulary = SPANISH,
 ) -> DataFrame:
     """Add the FAQ ``question`` that is meant with its ``answer``, ``source`` and ``similarity``, or decline with nulls.
 
-    Meanings are learned from the tenant's own FAQ questions and from all ``reviewed`` questions with a ``faq_label``.
+    Meanings are learned from the tenant's own FAQ questions and from all ``labelled`` questions with a ``faq_label``.
     A question is declined if it is unlike those, if two meanings are about as likely, or if the tenant has no answer to
     the one that wins. Each distinct wording is judged once.
     """
     entries = materialize(faq_entries(companies).withColumnRenamed("wording", "entry"), "faq-entries")
     own = entries.select("tenant", "entry", vocabulary.topics("entry"), F.lit(DEFINING_WEIGHT))
-    shared = reviewed.where("faq_label IS NOT NULL").groupBy(comparable("input_text").alias("wording"), _meant())
+    shared = labelled.where("faq_label IS NOT NULL").groupBy(comparable("input_text").alias("wording"), _meant())
     shared = shared.count().select(F.lit(None), "meant", vocabulary.terms("wording"), "count")
     examples = materialize(own.union(shared).toDF("tenant", "label", "terms", "weight"), "faq-examples")
 
@@ -76,13 +76,13 @@ def answer_by_meaning(
     return skew_join(asked, join_settings(best, entries, _ENTRY, "inner"), _QUESTION, "left").fillna({"source": "none"})
 
 
-def matching_quality(answers: DataFrame, companies: DataFrame, reviewed: DataFrame) -> DataFrame:
-    """Precision and recall of answers to labelled questions, by whether ``reviewed`` has the same wording.
+def matching_quality(answers: DataFrame, companies: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Precision and recall of answers to labelled questions, by whether ``labelled`` has the same wording.
 
     A question is answerable if the tenant has an entry for its label. An answer to any other question is wrong.
     """
     entries = faq_entries(companies).selectExpr("wording AS meant", "tenant")
-    seen = reviewed.select(comparable("input_text").alias("wording")).distinct()
+    seen = labelled.select(comparable("input_text").alias("wording")).distinct()
     judged = with_match(answers.select("*", _meant()), entries, ["meant", "tenant"], "is_answerable")
     counts = with_match(judged, seen, ["wording"], "is_seen_wording").groupBy("is_seen_wording").agg(
         F.count("*").alias("n_questions"),
@@ -96,5 +96,5 @@ def matching_quality(answers: DataFrame, companies: DataFrame, reviewed: DataFra
 
 
 def _meant() -> Column:
-    """The wording of the entry that a reviewer named; empty, as no entry's is, if they named none."""
+    """The wording of the entry that a label names; empty, as no entry's is, if it names none."""
     return F.when(F.col("faq_label") == NO_ENTRY, "").otherwise(comparable("faq_label")).alias("meant")

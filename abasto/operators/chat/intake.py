@@ -44,7 +44,7 @@ def routed_messages(events: DataFrame, companies: DataFrame) -> DataFrame:
     return join_settings(inbound_messages(events), routes, ["phone_number_id"], "inner").drop("phone_number_id")
 
 
-def reviewed_messages(companies: DataFrame, *logs: DataFrame) -> DataFrame:
+def labelled_messages(companies: DataFrame, *logs: DataFrame) -> DataFrame:
     """The typed messages of the chat logs that have an ``intent_label``, with their plain ``words``."""
     events = reduce(DataFrame.unionByName, logs).where("intent_label IS NOT NULL")
     typed = routed_messages(events, companies).where("body IS NOT NULL")

@@ -76,7 +76,7 @@ def photo_matches(messages: DataFrame, tables: Tables, default_list: str = DEFAU
 
 def agent_replies(
     messages: DataFrame,
-    reviewed: DataFrame,
+    labelled: DataFrame,
     tables: Tables,
     book: PromotionBook,
     default_list: str = DEFAULT_LIST,
@@ -84,11 +84,11 @@ def agent_replies(
 ) -> DataFrame:
     """A ``reply`` to every message, typed, spoken or photographed, with the ``action`` that was taken.
 
-    What a message asks for is learned from the ``reviewed`` ones. The session's memory is its last list: "more" turns
+    What a message asks for is learned from the ``labelled`` ones. The session's memory is its last list: "more" turns
     the page of the latest search or list of promotions, which with ``cards`` is sent as image cards. Every product and
     price in a reply comes from the customer's own catalog.
     """
-    turns = _turns(messages, reviewed, tables)
+    turns = _turns(messages, labelled, tables)
     offers = turns.where("action = 'promotions'").selectExpr("event_id", *CUSTOMER, "page", "string(NULL) AS store")
     offers = at_route_store(offers, tables["customer_master"])
     detailed, compact = (Labeller(book, tables["products"], style) for style in (DETAILED, COMPACT))
@@ -118,13 +118,13 @@ def search_pages(
     return ProductSearch(requests, tables, default_list, shelves).pages()
 
 
-def _turns(messages: DataFrame, reviewed: DataFrame, tables: Tables) -> DataFrame:
+def _turns(messages: DataFrame, labelled: DataFrame, tables: Tables) -> DataFrame:
     """Every message with its ``intent`` and the ``action``, ``search_query`` and ``page`` that answer it."""
     heard = classified(with_image_result(with_text(messages)), tables["customer_master"]).selectExpr(
         "event_id", "tenant", "sender", "customer_id", "words", "intent AS phrase", "search_query AS phrase_query",
         "nullif(photo.search_query, '') AS photo_query",
     )
-    heard = understood(materialize(heard, "heard-messages"), reviewed, listable_products(tables))
+    heard = understood(materialize(heard, "heard-messages"), labelled, listable_products(tables))
     # A fixed phrase is certain unless it has a free part: "necesito ..." need not be about goods.
     intent = f"""
         CASE WHEN phrase NOT IN ('search', 'other') THEN phrase

@@ -16,7 +16,7 @@ from abasto.sources.scratch import materialize
 # Stands for goods, as it does in the fixed phrases. No lower-case message has it.
 _GOODS = "X"
 
-# What is known before any chat has been reviewed.
+# What is known before any chat has been labelled.
 STARTER_EXAMPLES = {
     "categories": (*FIXED_PHRASES.categories, "catalogo", "categorias"),
     "promotions": FIXED_PHRASES.promotions,
@@ -33,18 +33,18 @@ _WORDING = ["words", "tenant"]
 
 
 def understood(
-    messages: DataFrame, reviewed: DataFrame, products: DataFrame, vocabulary: Vocabulary = SPANISH
+    messages: DataFrame, labelled: DataFrame, products: DataFrame, vocabulary: Vocabulary = SPANISH
 ) -> DataFrame:
     """Add to messages with plain ``words`` the intent that is ``meant`` and, for a search, the words ``sought``.
 
-    ``reviewed`` are messages with ``words`` and an ``intent_label``; ``products`` have a ``search_text``. A message
+    ``labelled`` are messages with ``words`` and an ``intent_label``; ``products`` have a ``search_text``. A message
     that ``names_goods`` seeks those, in the catalog's spelling. Any other seeks its words that are not part of asking.
     """
-    reviewed = reviewed.where("intent_label IS NOT NULL").groupBy(*_WORDING, "intent_label").count()
-    wordings = messages.select(*_WORDING).union(reviewed.select(*_WORDING)).dropna().distinct()
+    labelled = labelled.where("intent_label IS NOT NULL").groupBy(*_WORDING, "intent_label").count()
+    wordings = messages.select(*_WORDING).union(labelled.select(*_WORDING)).dropna().distinct()
     parsed = materialize(_parsed(wordings, products, vocabulary), "parsed-wordings")
 
-    examples = skew_join(reviewed, parsed, _WORDING).selectExpr("intent_label AS label", "terms", "count AS weight")
+    examples = skew_join(labelled, parsed, _WORDING).selectExpr("intent_label AS label", "terms", "count AS weight")
     examples = examples.unionByName(_starters(messages.sparkSession, vocabulary))
     for_all_tenants = examples.selectExpr("*", "string(NULL) AS tenant")
     labels = likeliest_labels(parsed, _WORDING, for_all_tenants).where(F.col("share") >= MIN_SHARE)

@@ -45,7 +45,7 @@ def answer_faq_by_meaning(
 ) -> DataFrame:
     """Answer freely worded questions from the FAQ entry that means the same, or decline.
 
-    It learns from the reviewed questions in ``faq_questions``, if there is such a table.
+    It learns from the labelled questions in ``faq_questions``, if there is such a table.
     """
     tables = Tables(spark, source, calls)
     questions = tables.calls("ask_faq", "input_text")
@@ -105,9 +105,9 @@ def catalog_agent_replies(
     It learns what messages ask for from those with an ``intent_label``. With ``cards``, lists are sent as image cards.
     """
     tables = Tables(spark, source)
-    reviewed = intake.reviewed_messages(tables["companies"], tables["chat_events"], tables["catalog_chats"])
-    reviewed, book = materialize(reviewed, "reviewed"), PromotionBook.on(tables, as_of)
-    return replies.agent_replies(_messages(tables), reviewed, tables, book, default_list, cards)
+    labelled = intake.labelled_messages(tables["companies"], tables["chat_events"], tables["catalog_chats"])
+    labelled, book = materialize(labelled, "labelled"), PromotionBook.on(tables, as_of)
+    return replies.agent_replies(_messages(tables), labelled, tables, book, default_list, cards)
 
 
 def answer_product_questions(

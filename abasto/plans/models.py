@@ -18,7 +18,7 @@ from abasto.learning import intents, repeat_purchases
 from abasto.operators.catalog.shelves import listable_products
 from abasto.operators.changes import with_match
 from abasto.operators.chat import faq
-from abasto.operators.chat.intake import reviewed_messages, routed_messages
+from abasto.operators.chat.intake import labelled_messages, routed_messages
 from abasto.operators.chat.understanding import understood
 from abasto.operators.customers.purchases import sold_lines
 from abasto.plans.update import Update, updating
@@ -81,7 +81,7 @@ def learn_repeat_purchases(
 def faq_matching_backtest(
     spark: SparkSession, source: Source, *, as_of: date = AS_OF, holdout_days: int = INTENT_HOLDOUT_DAYS
 ) -> DataFrame:
-    """Measure how well FAQ answers by meaning agree with the reviewers on the latest days, on seen and new wordings."""
+    """Measure how well FAQ answers by meaning agree with the labels on the latest days, on seen and new wordings."""
     tables = Tables(spark, source)
     is_held_out = F.col("asked_at") >= instant(holdout_period(as_of, holdout_days)[0])
     labelled = tables["faq_questions"].where("faq_label IS NOT NULL")
@@ -92,13 +92,13 @@ def faq_matching_backtest(
 def agent_intent_backtest(
     spark: SparkSession, source: Source, *, as_of: date = AS_OF, holdout_days: int = INTENT_HOLDOUT_DAYS
 ) -> DataFrame:
-    """Measure how often the catalog agent understands the latest days' messages as the reviewers did, per intent."""
+    """Measure how often the catalog agent understands the latest days' messages as they were labelled, per intent."""
     tables = Tables(spark, source)
     is_held_out = F.col("received_at") >= instant(holdout_period(as_of, holdout_days)[0])
-    reviewed = reviewed_messages(tables["companies"], tables["chat_events"], tables["catalog_chats"])
-    reviewed = materialize(reviewed, "reviewed")
-    earlier = reviewed.where(~is_held_out)
-    judged = understood(reviewed.where(is_held_out), earlier, listable_products(tables))
+    labelled = labelled_messages(tables["companies"], tables["chat_events"], tables["catalog_chats"])
+    labelled = materialize(labelled, "labelled")
+    earlier = labelled.where(~is_held_out)
+    judged = understood(labelled.where(is_held_out), earlier, listable_products(tables))
     return (
         with_match(judged, earlier.select("words").distinct(), ["words"], "is_seen_wording")
         .groupBy("intent_label", "is_seen_wording")

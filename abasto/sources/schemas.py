@@ -100,7 +100,7 @@ SCHEMAS = {
     """,
     # Amounts that repricing could not store, one row per line or, with a null ``line_id``, per header.
     "cart_overflows": "cart_id string, line_id bigint, reason string",
-    # Freely worded questions. A reviewer's ``faq_label`` is the FAQ question that is meant, or ``none``.
+    # Freely worded questions. The ``faq_label`` is the FAQ question that is meant, or ``none``.
     "faq_questions": "question_id bigint, asked_at timestamp_ntz, tenant string, input_text string, faq_label string",
     # Raw webhook deliveries, ordered by ``event_id``, with what the media models answered and a label to learn from.
     "chat_events": """

@@ -97,13 +97,13 @@ def test_the_agent_follows_a_conversation(spark, shop):
     assert replies[5]["reply"] == FALLBACK_REPLIES["list_ended"]
 
 
-def test_reviewed_questions_teach_new_wordings_and_what_not_to_answer(spark, shop):
+def test_labelled_questions_teach_new_wordings_and_what_not_to_answer(spark, shop):
     labels = {
         "reciben billetes grandes": "¿Cómo pago mi pedido?",
         "dan crédito o fiado": "¿Dan crédito?",
         "horario del tren": "none",
     }
-    reviewed = [
+    labelled = [
         {"question_id": 100 * n + copy, "tenant": "another", "input_text": text, "faq_label": label}
         for n, (text, label) in enumerate(labels.items())
         for copy in range(3)
@@ -111,7 +111,7 @@ def test_reviewed_questions_teach_new_wordings_and_what_not_to_answer(spark, sho
     expected = {"hola, ¿y con billetes?": "En efectivo al recibirlo.", "hay fiado": None, "el horario del tren": None}
     source = shop(
         companies=[company(faq=[{"question": question, "answer": answer} for question, answer in FAQ.items()])],
-        faq_questions=reviewed,
+        faq_questions=labelled,
         tool_calls=[call(n, "ask_faq", input_text=text) for n, text in enumerate(expected)],
     )
     assert by_key(chat.answer_faq_by_meaning(spark, source), "input_text", "answer") == expected
@@ -140,7 +140,7 @@ def test_the_agent_needs_no_fixed_phrase(spark, shop):
         "tienes ofertas": ("promotions", None, 1),
         "que ofertas tienes": ("promotions", None, 1),
         "necesito hablar con un asesor": ("escalate", None, 0),
-        # Known only from the reviewed chats below.
+        # Known only from the labelled chats below.
         "y las gangas?": ("promotions", None, 1),
     }
     names = ["Tisana", "Té verde", "Café"]
