@@ -39,9 +39,14 @@ def unfolded_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
     return skew_join(rows.hint("merge"), table, keys)
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """A table's size, going by that of the files behind it."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small(table: DataFrame) -> bool:
-    """Whether a table is safe to broadcast, going by the size of the files behind it."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= BROADCAST_LIMIT_BYTES
+    """Whether a table is safe to broadcast."""
+    return estimated_bytes(table) <= BROADCAST_LIMIT_BYTES
 
 
 def join_settings(

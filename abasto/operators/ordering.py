@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from abasto.operators.joins import key_hash, skew_join
+from abasto.operators.joins import estimated_bytes, key_hash, skew_join
 
 ROWS_PER_BLOCK = 1 << 20
 # Blocks are found by a binary search of this many steps, which bounds their number. Beyond that, they grow.
@@ -20,6 +20,8 @@ def even_blocks(rows: DataFrame, keys: Sequence[str], *order: str) -> Column | N
     ``order`` are integer expressions, with nulls first. The bounds are rows drawn by their hash, so the blocks are
     even whether ids are consecutive, sparse or random, and few keys besides the large ones are ever split.
     """
+    if estimated_bytes(rows) <= ROWS_PER_BLOCK:
+        return None
     steps = (F.nvl(F.expr(step).cast("long"), F.lit(_LEAST)) for step in order)
     place = F.array(*([key_hash(keys)] if keys else []), *steps)
     drawn = rows.select(place.alias("place")).where(F.pmod(F.xxhash64("place"), ROWS_PER_BLOCK) == 0)

@@ -91,8 +91,8 @@ class Labeller:
         return skew_join(labels, members, circle).select("tenant", "customer_id", "sku", "label")
 
     def labelled_skus(self, customers: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Each ``sku`` that has a label for a row of ``customers``, beside that row's ``keys``; rows may repeat."""
-        return self._shown(customers, keys)
+        """Each ``sku`` that has a label for a row of ``customers``, once beside that row's ``keys``."""
+        return self._shown(customers, keys).distinct()
 
     def with_label(self, rows: DataFrame) -> DataFrame:
         """Add ``promo_label`` for each row's customer and product, or null."""
@@ -102,11 +102,14 @@ class Labeller:
         return skew_join(rows, labels.withColumnRenamed("label", "promo_label"), LABEL_KEY, "left")
 
     def _shown(self, customers: DataFrame, keys: Sequence[str], *details: str) -> DataFrame:
-        """``keys``, ``sku`` and ``details`` for each promotion shown, once however many of its targets match."""
-        book = self._book
-        reached = book.displayable(book.locate(customers)).select("promo_id", *keys).distinct()
-        described = skew_join(reached, book.promotions.select("promo_id", "skus", *details), ["promo_id"])
-        return described.select(*keys, F.explode(F.array_distinct("skus")).alias("sku"), *details)
+        """``keys``, ``sku`` and ``details`` for each promotion shown, once however many of its targets match.
+
+        One customer sees few promotions, so rows are shuffled by ``keys`` before their SKUs are unfolded and never
+        after. The number of partitions is stated, or Spark would merge them by their size before unfolding.
+        """
+        book, partitions = self._book, int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        reached = book.displayable(book.locate(customers), "skus", *details).select(*keys, "skus", *details)
+        return reached.repartition(partitions, *keys).distinct().select(*keys, F.explode("skus").alias("sku"), *details)
 
     def _merged(self, shown: DataFrame, keys: Sequence[str]) -> DataFrame:
         style = self._style
