@@ -3,16 +3,18 @@
 Column-wise construction (:mod:`abasto.llm.bwt`) takes a round for each byte of the longest string, and rewrites the
 collection in each. So the corpus is first dealt into many small collections of short strings, in such a way that no
 repeat is lost: a window's *anchor* is the least hash of the grams in it, equal windows have equal anchors, and a run of
-windows with one anchor is one string. Spark shuffles the strings by anchor (:mod:`abasto.llm.repeats`), and tasks
+windows with one anchor is one piece. Spark shuffles the pieces by anchor (:mod:`abasto.llm.repeats`), and tasks
 build the transform, common prefixes and suffix array of each collection. A window is repeated if the suffixes that
 share its bytes stand for two places or more.
 """
 
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,15 +46,25 @@ from abasto.llm.tasks import Columns, map_texts, settle
 from abasto.sources.files import Location
 from abasto.sources.scratch import shared_folder
 
+# A string of a collection has up to this many windows, and so about twice as many columns.
+_BAND_WINDOWS = 34
 # UTF-8 never holds this byte.
-_GRAM_MARK = 0xFE
+_CORE_MARK = 0xFE
+
+
+class _Collection(NamedTuple):
+    data: np.ndarray
+    bounds: np.ndarray
+    window: int  # the symbols of a window in these strings
+    piece: np.ndarray  # for each string, the piece that it was cut from
+    start: np.ndarray  # and where in that piece
 
 
 def remove_repeated_bytes(
     docs: DataFrame,
     min_bytes: int = 200,
     whole_characters: bool = False,
-    collection_strings: int = 768,
+    collection_pieces: int = 1536,
     work_folder: str | None = None,
 ) -> DataFrame:
     """Remove every byte in a string of ``min_bytes`` that also starts at another place, in any document.
@@ -70,7 +82,7 @@ def remove_repeated_bytes(
     folder = str(Location(spark, work_folder or shared_folder(spark)))
 
     sites = settle(map_texts(texts, partial(_sites, min_bytes), SITE_SCHEMA), "sites")
-    matcher = Matcher(partial(_repeated_part, min_bytes, folder), partial(_windows, min_bytes), collection_strings)
+    matcher = Matcher(partial(_repeated_part, min_bytes, folder), partial(_windows, min_bytes), collection_pieces)
     marked = with_repeats(texts, texts, settle(with_shared_anchor(sites), "shared-sites"), matcher)
 
     @F.arrow_udf("removed array<struct<start: long, end: long>>, kept binary")
@@ -114,42 +126,56 @@ def _sites(window: int, rows: pa.RecordBatch) -> Columns:
     return anchors, digests(data, starts, ends), rows["doc_id"].take(text), starts - bounds[text], ends - starts
 
 
-def _repeated_part(window: int, folder: str, strings: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """From the first to the last repeated window of each string of a collection."""
-    (data, bounds), copies = flat_bytes(strings["bytes"]), strings["copies"].to_numpy()
-    lengths, gram = np.diff(bounds), _gram_bytes(window)
-    short_data, saved = _abbreviated(data, bounds, gram)
+def _repeated_part(window: int, folder: str, pieces: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """From the first to the last repeated window of each piece, read off the suffix array of their collection."""
+    data, bounds = flat_bytes(pieces["bytes"])
+    strings = _collection(data, bounds, window)
     with round_files(folder) as files:
-        index = build_index(short_data, bounds_of(lengths - saved), window - saved, files)
-    starts_window = index.offset + window <= lengths[index.string]
+        index = build_index(strings.data, strings.bounds, strings.window, files)
+    starts_window = index.offset + strings.window <= np.diff(strings.bounds)[index.string]
     string, offset = index.string[starts_window], index.offset[starts_window]
-    interval = np.cumsum(index.common_prefix[starts_window] < window - saved)
-    is_repeated = np.bincount(interval, copies[string])[interval] > 1
+    piece, place = strings.piece[string], strings.start[string] + offset
+    interval = np.cumsum(index.common_prefix[starts_window] < strings.window)
+    is_repeated = np.bincount(interval, pieces["copies"].to_numpy()[piece])[interval] > 1
 
-    starts, ends = lengths.astype(np.int32), np.zeros(len(lengths), np.int32)
-    np.minimum.at(starts, string[is_repeated], offset[is_repeated])
-    np.maximum.at(ends, string[is_repeated], offset[is_repeated] + window)
+    starts, ends = np.diff(bounds), np.zeros(len(pieces), np.int64)
+    np.minimum.at(starts, piece[is_repeated], place[is_repeated])
+    np.maximum.at(ends, piece[is_repeated], place[is_repeated] + window)
     return starts, ends
 
 
-def _abbreviated(data: np.ndarray, bounds: np.ndarray, gram: int) -> tuple[np.ndarray, int]:
-    """The strings with a mark and a number in place of their anchor's gram, and the bytes that this saves in each.
+def _collection(data: np.ndarray, bounds: np.ndarray, window: int) -> _Collection:
+    """Make short strings of the pieces, since the construction's work grows with the square of their length.
 
-    Every window of a string holds that gram, so windows are equal afterwards exactly if they were before. A third
-    fewer columns is less than half the work.
+    Equal windows start equally far before their anchor, so a piece is cut into bands by that distance. All windows of
+    a band hold one stretch of bytes, its core, for which a mark and the number of those very bytes stand in. Windows
+    are equal afterwards exactly if they were before.
     """
+    gram, width = _gram_bytes(window), min(_BAND_WINDOWS, window)
     hashes = rolling_hashes(data, gram)
-    places = np.array([first + hashes[first : end - gram + 1].argmin() for first, end in pairwise(bounds)])
-    covered = ranges(places, np.full(len(places), gram))
-    numbers = classes(binary_array(data[covered], gram * np.arange(len(places) + 1)))
-    digits = [numbers >> shift & 0x7F for shift in range(0, len(places).bit_length(), 7)]
-    tags = np.column_stack([np.full(len(places), _GRAM_MARK), *digits])
-    gaps = np.repeat(places - gram * np.arange(len(places)), tags.shape[1])
-    return np.insert(np.delete(data, covered), gaps, tags.ravel()), gram - tags.shape[1]
+    anchors = np.array([first + hashes[first : end - gram + 1].argmin() for first, end in pairwise(bounds)])
+    nearest, farthest = (anchors - (bounds[1:] - window)) // width, (anchors - bounds[:-1]) // width
+    piece, band = owners(farthest - nearest + 1), ranges(nearest, farthest - nearest + 1)
+
+    core_starts = anchors[piece] - band * width
+    core_ends = core_starts + window - width + 1
+    cores = sliding_window_view(data, window - width + 1)[core_starts]
+    numbers = classes(binary_array(cores.ravel(), cores.shape[1] * np.arange(len(piece) + 1)))
+    digits = [numbers >> shift & 0x7F for shift in range(0, len(piece).bit_length(), 7)]
+    tags = np.column_stack([np.full(len(piece), _CORE_MARK), *digits]).astype(np.uint8)
+
+    # Each string is three stretches: the bytes before its core, its tag, and the bytes after its core.
+    starts = np.maximum(core_starts - width + 1, bounds[piece])
+    ends = np.minimum(core_starts + window, bounds[piece + 1])
+    sources = np.column_stack([starts, len(data) + tags.shape[1] * np.arange(len(piece)), core_ends])
+    lengths = np.column_stack([core_starts - starts, np.full(len(piece), tags.shape[1]), ends - core_ends])
+    content = np.append(data, tags)[ranges(sources.ravel(), lengths.ravel())]
+    short_window = width - 1 + tags.shape[1]
+    return _Collection(content, bounds_of(lengths.sum(axis=1)), short_window, piece, starts - bounds[piece])
 
 
 def _gram_bytes(window: int) -> int:
-    """Longer grams make more strings; shorter ones bring together more strings that repeat nothing."""
+    """Longer grams make more pieces; shorter ones bring together more pieces that repeat nothing."""
     return -(-window // 3)
 
 

@@ -107,9 +107,10 @@ def test_bytes_at_the_edges_of_the_rule(spark):
     assert [len(text) - len(found[n]["kept"]) for n, text in enumerate(texts)] == [200, 200, 0, 0, 0, 201, 202, 0, 0, 0]
 
 
-def test_bytes_around_a_crowded_anchor(spark):
-    texts = tangled_texts(1, ["a", "b", "é"], 60, 14)
-    assert_bytes_removed(documents(spark, texts), texts, 12, collection_strings=4)
+@pytest.mark.parametrize(("window", "alphabet"), [(12, ["a", "b", "é"]), (120, ["abcdefghij", "abcdefghiJ", "é" * 9])])
+def test_bytes_around_a_crowded_anchor(spark, window, alphabet):
+    texts = tangled_texts(1, alphabet, 60, 14)
+    assert_bytes_removed(documents(spark, texts), texts, window, collection_pieces=4)
 
 
 @pytest.mark.parametrize("window", [6, 7])
@@ -135,8 +136,8 @@ def test_repeated_bytes_of_the_sample(spark, sample, sample_texts):
     expected = {}
     for doc_id, spans in repeated_spans(contents, 200).items():
         size, kept = len(contents[doc_id]), b"".join(kept_parts(contents[doc_id], spans))
-        digest = sha256(kept).hexdigest()
-        expected[doc_id] = {"n_bytes": size, "n_removed": size - len(kept), "n_spans": len(spans), "kept_sha256": digest}
+        counts = {"n_bytes": size, "n_removed": size - len(kept), "n_spans": len(spans)}
+        expected[doc_id] = counts | {"kept_sha256": sha256(kept).hexdigest()}
     assert by_id(queries.repeated_bytes_removed(spark, sample)) == expected
 
 
