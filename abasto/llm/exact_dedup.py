@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abasto.llm.arrays import flat_bytes
-from abasto.llm.corpus import utf8_texts
+from abasto.llm.corpus import per_document, utf8_texts
 from abasto.llm.tasks import Columns, map_texts, settle
 from abasto.operators.joins import skew_join, unfolded_join
 
@@ -80,7 +80,7 @@ def fingerprints(texts: DataFrame, chunk_bytes: int = 1 << 16, polynomials: Poly
 
 def _unlike_their_leader(texts: DataFrame, suspects: DataFrame, chunk_bytes: int) -> DataFrame:
     """The suspects with a chunk that differs from the same chunk of their ``keep_id``, whose length is the same."""
-    chunks = settle(_chunks(texts.join(suspects, "doc_id"), chunk_bytes), "suspected-chunks")
+    chunks = settle(_chunks(texts.join(per_document(suspects), "doc_id"), chunk_bytes), "suspected-chunks")
     leaders = chunks.where("doc_id = keep_id").select("keep_id", "start", F.col("bytes").alias("expected"))
     pairs = unfolded_join(chunks.where("doc_id <> keep_id"), leaders, ["keep_id", "start"])
     return pairs.where("bytes <> expected").select("doc_id", *_PRINT).distinct()
