@@ -64,7 +64,13 @@ def narrowed(table: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
     A few values go into the scan as a filter, which skips the files and row groups without them. More values would
     touch most of the table anyway, so it is then returned whole, for the join that follows to cut down.
     """
-    values = [value for (value,) in wanted.dropna().distinct().take(MAX_PUSHED_VALUES + 1)]
-    if len(values) > MAX_PUSHED_VALUES:
+    values = few_values(wanted)
+    if values is None:
         return table
     return table.where(reduce(or_, (F.col(column).isin(values) for column in columns)))
+
+
+def few_values(wanted: DataFrame) -> list | None:
+    """The distinct non-null values of a one-column table; None if they are too many to push into a scan."""
+    values = [value for (value,) in wanted.dropna().distinct().take(MAX_PUSHED_VALUES + 1)]
+    return values if len(values) <= MAX_PUSHED_VALUES else None
