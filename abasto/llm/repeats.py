@@ -10,7 +10,7 @@ has its pieces cut into single windows, each under an anchor of its own.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -50,6 +50,8 @@ class Matcher:
     windows: Callable[[pa.RecordBatch], Windows]
     # A matcher sees about this many pieces at once. An anchor with several times as many is crowded.
     batch_pieces: int
+    # Rewrites texts into the form in which their sites are counted, if that is not the stored one.
+    normalise: Callable[[pa.Array], pa.Array] | None = None
 
 
 def digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -63,9 +65,9 @@ def with_shared_anchor(sites: DataFrame) -> DataFrame:
     return skew_join(sites, shared, ["anchor"], "left_semi")
 
 
-def with_repeats(texts: DataFrame, matched_texts: DataFrame, sites: DataFrame, matcher: Matcher) -> DataFrame:
-    """Add to ``texts`` the ``repeats`` that the matcher finds in ``matched_texts``, for :func:`spans_of` to unpack."""
-    spans = _repeated_spans(matched_texts, sites.withColumn("copies", F.lit(1)), matcher)
+def with_repeats(texts: DataFrame, sites: DataFrame, matcher: Matcher) -> DataFrame:
+    """Add to ``texts`` the ``repeats`` that the matcher finds at their sites, for :func:`spans_of` to unpack."""
+    spans = _repeated_spans(texts, sites.withColumn("copies", F.lit(1)), matcher)
     packed = spans.groupBy("doc_id").agg(F.expr("collect_list(shiftleft(CAST(start AS long), 32) | end) AS repeats"))
     merged = map_partitions(packed, lambda batches: map(_merge_repeats, batches), "doc_id long, repeats array<long>")
     return texts.join(per_document(settle(merged, "repeats")), "doc_id", "left")
@@ -92,10 +94,10 @@ def _repeated_spans(texts: DataFrame, sites: DataFrame, matcher: Matcher) -> Dat
     crowded = pieces.groupBy("anchor").count().where(F.col("count") > _CROWDED_BATCHES * matcher.batch_pieces)
     crowded = settle(crowded.select("anchor"), "crowded-anchors")
 
-    found = _match(_with_bytes(skew_join(pieces, crowded, ["anchor"], "left_anti"), texts), matcher)
+    found = _match(_with_bytes(skew_join(pieces, crowded, ["anchor"], "left_anti"), texts, matcher), matcher)
     if not crowded.isEmpty():
-        in_crowds = _with_bytes(skew_join(pieces, crowded, ["anchor"], "left_semi"), texts)
-        found = found.unionByName(_match_window_by_window(in_crowds, matcher))
+        in_crowds = _with_bytes(skew_join(pieces, crowded, ["anchor"], "left_semi"), texts, matcher)
+        found = found.unionByName(_match_window_by_window(in_crowds, replace(matcher, normalise=None)))
     placed = skew_join(sites, settle(found, "repeated-parts"), _PIECE)
     return placed.selectExpr("doc_id", "start + part_start AS start", "start + part_end AS end")
 
@@ -127,14 +129,14 @@ def _match_window_by_window(pieces: DataFrame, matcher: Matcher) -> DataFrame:
     return texts.join(parts, "doc_id").select(*_PIECE, "part_start", "part_end")
 
 
-def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_bytes(pieces: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:
     """``anchor``, ``digest``, ``copies`` and the ``bytes`` of each piece. A text is sent once for all its pieces."""
     place = F.struct(*_PIECE, "copies", "start", "length")
     wanted = pieces.groupBy("doc_id").agg(F.collect_list(place).alias("wanted"))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in small_batches(batches):
-            data, bounds = flat_bytes(rows["bytes"])
+            data, bounds = flat_bytes(matcher.normalise(rows["bytes"]) if matcher.normalise else rows["bytes"])
             *known, start, length = rows["wanted"].flatten().flatten()
             starts = bounds[owners(rows["wanted"].value_lengths().to_numpy())] + start.to_numpy()
             ends = starts + length.to_numpy()

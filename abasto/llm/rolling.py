@@ -1,13 +1,16 @@
-"""Hashes and minima of every window of an array."""
+"""Hashes and minima of the windows and spans of an array."""
 
 from functools import lru_cache
 
 import numpy as np
 
+from abasto.llm.arrays import bounds_of, owners, ranges
+
 # Windows per step, so that the working arrays stay in the processor's cache.
 STEP = 1 << 16
 
 _BASE = 0x9E3779B97F4A7C15
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
@@ -22,6 +25,23 @@ def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of all the bytes of each span, read eight at a time. It suits many short spans, such as words."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=1)
+
+    def cells(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """The next eight of the bytes that are left, mixed with their number, so that their place counts too."""
+        return _mixed(_mixed(eight_from[at] & _LOW_BYTES.take(left, mode="clip")) + left.astype(np.uint64))
+
+    lengths = ends - starts
+    hashes, long = cells(starts, lengths), np.flatnonzero(lengths > 8)
+    n_more = (lengths[long] - 1) >> 3
+    span, skipped = long[owners(n_more)], 8 * ranges(1, n_more)
+    hashes[long] += np.add.reduceat(cells(starts[span] + skipped, lengths[span] - skipped), bounds_of(n_more)[:-1])
+    return hashes
+
+
 def rolling_minima(values: np.ndarray, width: int) -> np.ndarray:
     """The least of each run of ``width`` values, by doubling the width that is covered."""
     covered = 1
@@ -31,6 +51,11 @@ def rolling_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = values * np.uint64(_BASE)
+    return values ^ values >> 32
+
+
 @lru_cache(maxsize=4)
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """``base**(i + 1)`` and ``base**-i``."""

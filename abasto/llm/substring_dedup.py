@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from abasto.llm.arrays import (
     as_list,
@@ -34,11 +33,13 @@ from abasto.llm.arrays import (
 )
 from abasto.llm.corpus import utf8_texts
 from abasto.llm.repeats import SITE_SCHEMA, Matcher, Windows, digests, span_lists, spans_of, with_repeats
-from abasto.llm.rolling import rolling_hashes
-from abasto.llm.tasks import map_texts, settle, ship_library, small_batches
+from abasto.llm.rolling import rolling_hashes, span_hashes
+from abasto.llm.tasks import settle, ship_library, small_batches
 
 _MIN_GROUPS = 128
 _KEY = np.dtype("<u4")
+# Most runs hit nothing, which a table of the low bits of the keys that did hit tells without a search.
+_SIEVE_BITS = (1 << 20) - 1
 _PROBES_SCHEMA = "group long, bucket long, blocks binary, probes binary"
 
 
@@ -68,8 +69,7 @@ def remove_repeated_words(
     answered = by_group().cogroup(hits.groupBy("group"))
     sites = settle(answered.applyInArrow(lambda group, keys: anchors.sites(group, keys), SITE_SCHEMA), "block-hits")
 
-    spaced = map_texts(texts, lambda rows: (rows["doc_id"], anchors.spaced(rows["bytes"])), "doc_id long, bytes binary")
-    marked = with_repeats(texts, spaced, sites, Matcher(anchors.extend, anchors.windows, hits_per_step))
+    marked = with_repeats(texts, sites, Matcher(anchors.extend, anchors.windows, hits_per_step, anchors.spaced))
 
     @F.arrow_udf("n_words long, removed array<struct<start: long, end: long>>, text string")
     def cut(contents: pa.Array, repeats: pa.Array) -> pa.Array:
@@ -82,7 +82,7 @@ def remove_repeated_words(
 
 @dataclass(frozen=True)
 class _BlockAnchors:
-    """The steps that run in tasks. They work on *spaced* texts, in which each word is followed by one space.
+    """The steps that run in tasks. Hits are placed in *spaced* texts, in which each word is followed by one space.
 
     A spaced text has ``reach`` empty words at either end, so every hit has a context of the same number of words.
     """
@@ -123,15 +123,21 @@ class _BlockAnchors:
     def sites(self, texts: pa.Table, hits: pa.Table) -> pa.Table:
         """The context of every run of words in a group whose key hit."""
         wanted, found = np.sort(_unpacked(hits["bucket"], hits["keys"])), []
+        may_hit = np.zeros(_SIEVE_BITS + 1, bool)
+        may_hit[wanted & _SIEVE_BITS] = True
         for runs in self._runs(texts):
-            hit = np.flatnonzero(is_among(runs.keys, wanted))
-            text, word = runs.text[hit], runs.word[hit]
-            starts, ends = runs.word_bounds[word - self.reach], runs.word_bounds[word + self.window]
+            hit = np.flatnonzero(may_hit[runs.keys & _SIEVE_BITS])
+            hit = hit[is_among(runs.keys[hit], wanted)]
+            with_hits, text = np.unique(runs.text[hit], return_inverse=True)
+            data, bounds = flat_bytes(self.spaced(runs.rows["bytes"].take(with_hits)))
+            word_bounds = np.append(0, np.flatnonzero(data == ord(" ")) + 1)
+            first = np.searchsorted(word_bounds, bounds)[text] + runs.place[hit]
+            starts, ends = word_bounds[first], word_bounds[first + self.reach + self.window]
             site = {
                 "anchor": runs.hashes[hit].view(np.int64),
-                "digest": digests(runs.data, starts, ends),
-                "doc_id": runs.doc_ids.take(text),
-                "start": (starts - runs.bounds[text]).astype(np.int32),
+                "digest": digests(data, starts, ends),
+                "doc_id": runs.rows["doc_id"].take(runs.text[hit]),
+                "start": (starts - bounds[text]).astype(np.int32),
                 "length": (ends - starts).astype(np.int32),
             }
             found.append(pa.record_batch(site))
@@ -184,17 +190,16 @@ class _BlockAnchors:
 
     def _runs(self, texts: pa.Table) -> Iterator["_Runs"]:
         for rows in small_batches(texts.to_batches()):
-            data, bounds = flat_bytes(self.spaced(rows["bytes"]))
-            word_bounds = np.append(0, np.flatnonzero(data == ord(" ")) + 1)
-            words = binary_array(data, word_bounds).dictionary_encode()
-            distinct = np.fromiter(map(xxh3_64_intdigest, as_list(words.dictionary)), np.uint64)
-            first_words = np.searchsorted(word_bounds, bounds)
-            counts = np.maximum(0, np.diff(first_words) - 2 * self.reach - self.block + 1)
+            data, bounds = flat_bytes(rows["bytes"])
+            # With a space after each text, no word runs on into the next.
+            data, bounds = np.insert(data, bounds[1:], ord(" ")), bounds + np.arange(len(bounds))
+            starts, ends = word_edges(data)
+            first_words = np.searchsorted(starts, bounds)
+            counts = np.maximum(0, np.diff(first_words) - self.block + 1)
             text, place = owners(counts), ranges(0, counts)
-            word = first_words[text] + self.reach + place
-            hashes = rolling_hashes(distinct[words.indices.to_numpy()], self.block)[word]
-            keys = ((hashes >> 32) % self.n_buckets << 32 | hashes & 0xFFFFFFFF).view(np.int64)
-            yield _Runs(rows["doc_id"], data, bounds, word_bounds, text, place, word, hashes, keys)
+            hashes = rolling_hashes(span_hashes(data, starts, ends), self.block)[first_words[text] + place]
+            keys = ((hashes >> 32) * self.n_buckets >> 32 << 32 | hashes & 0xFFFFFFFF).view(np.int64)
+            yield _Runs(rows, text, place, hashes, keys)
 
     @staticmethod
     def _context_edges(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -205,15 +210,11 @@ class _BlockAnchors:
 
 @dataclass(frozen=True)
 class _Runs:
-    """A batch of spaced texts, and every run of a block's length in them."""
+    """A batch of texts, and every run of a block's length in them."""
 
-    doc_ids: pa.Array
-    data: np.ndarray
-    bounds: np.ndarray
-    word_bounds: np.ndarray
+    rows: pa.RecordBatch
     text: np.ndarray
     place: np.ndarray  # the run's first word, counted in its text
-    word: np.ndarray  # the same, counted in the batch
     hashes: np.ndarray
     keys: np.ndarray  # the bucket, then 32 bits of the hash
 

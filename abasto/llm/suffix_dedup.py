@@ -83,7 +83,7 @@ def remove_repeated_bytes(
 
     sites = settle(map_texts(texts, partial(_sites, min_bytes), SITE_SCHEMA), "sites")
     matcher = Matcher(partial(_repeated_part, min_bytes, folder), partial(_windows, min_bytes), collection_pieces)
-    marked = with_repeats(texts, texts, settle(with_shared_anchor(sites), "shared-sites"), matcher)
+    marked = with_repeats(texts, settle(with_shared_anchor(sites), "shared-sites"), matcher)
 
     @F.arrow_udf("removed array<struct<start: long, end: long>>, kept binary")
     def cut(contents: pa.Array, repeats: pa.Array) -> pa.Array:
