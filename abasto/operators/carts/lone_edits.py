@@ -1,0 +1,82 @@
+"""Adds and removals that are the only command of their cart.
+
+Such a command sees the cart just as it is stored, so joins and partial aggregates decide it. However many lines the
+cart has, they stay in the JVM and are never gathered in one task.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from abasto.functions.money import MONEY_SUM, TOO_LARGE, is_too_large, money, or_zero, total
+from abasto.operators.carts.replay import ADD, REMOVE
+from abasto.operators.joins import skew_join
+from abasto.sources.schemas import LINE
+
+_ITEM = ["cart_id", "sku"]
+# The line into which an add is merged: the first SALE line of its product.
+_HOME = "min(IF(line_type = 'SALE', struct(line_id, qty, unit_price, bonus_origin_line), NULL)) AS home"
+_SHORTAGE = "CASE WHEN NOT add_all <=> true THEN 'too_few' WHEN available <= 0 THEN 'no_stock' ELSE 'all_in_cart' END"
+
+
+def decide_lone_edits(calls: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows of :data:`abasto.operators.carts.replay.EDIT_SCHEMA` for checked ``calls``, at most one per cart."""
+    adds = _adds(calls.where(F.col("tool") == ADD), lines)
+    removals = calls.where(F.col("tool") == REMOVE).select(*_ITEM, "call_id")
+    removed = _removed_lines(removals, lines)
+    removals = removals.join(removed.groupBy("cart_id").count(), "cart_id", "left").selectExpr(
+        *_ITEM, "call_id", "'removed' AS outcome", "coalesce(count, 0) AS rows_affected", "1L AS step"
+    )
+
+    # An accepted command ends the lines that it changes, and the stored free goods, which repricing grants anew.
+    added = adds.where("outcome = 'added'")
+    changed = added.select("cart_id").union(removals.select("cart_id"))
+    free_goods = skew_join(lines.where("line_type = 'BONUS'"), changed, ["cart_id"], "left_semi")
+    ended = (
+        added.where("is_merged").select(*LINE)
+        .union(removed.where("line_type != 'BONUS'").select(*LINE))
+        .union(free_goods.select(*LINE))
+        .selectExpr(*LINE, "0L AS since", "1L AS step")
+    )
+    outcomes = adds.drop("is_merged").unionByName(removals, allowMissingColumns=True)
+    return outcomes.unionByName(ended, allowMissingColumns=True)
+
+
+def _adds(calls: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each add's ``outcome`` and, if it is accepted, its line afterwards and whether that ``is_merged`` or new."""
+    held = lines.groupBy(*_ITEM).agg(total("qty").alias("in_cart"), F.expr(_HOME))
+    last_lines = lines.groupBy("cart_id").agg(F.max("line_id").alias("last_line"))
+    wanted = F.expr("IF(add_all, greatest(available - in_cart, 0), coalesce(qty, 0))")
+    asked = (
+        calls.join(held, _ITEM, "left")
+        .join(last_lines, "cart_id", "left")
+        .withColumn("in_cart", or_zero("in_cart"))
+        .withColumn("qty", wanted.cast(MONEY_SUM))
+    )
+
+    line_qty = F.expr("IF(home IS NULL, qty, home.qty + qty)")
+    price = F.expr("coalesce(unit_price, IF(home IS NULL, 0, home.unit_price))")
+    outcome = (
+        F.when(F.expr("qty <= 0 OR in_cart + qty > available"), F.expr(_SHORTAGE))
+        .when(~F.col("is_product"), "unknown_sku")
+        .when(is_too_large(line_qty, money(line_qty) * price), TOO_LARGE)
+        .otherwise("added")
+    )
+    line = {
+        "step": F.lit(1).cast("long"),
+        "is_merged": F.isnotnull("home"),
+        "line_id": F.expr("coalesce(home.line_id, last_line + 1, 1)"),
+        "line_qty": money(line_qty),
+        "unit_price": price,
+        "bonus_origin_line": F.col("home.bonus_origin_line"),
+    }
+    described = (F.when(F.col("outcome") == "added", value).alias(name) for name, value in line.items())
+    decided = asked.withColumn("outcome", outcome)
+    return decided.select(*_ITEM, "call_id", "outcome", "available", "in_cart", "qty", *described)
+
+
+def _removed_lines(calls: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of each removed product, and those that name one of them as their origin."""
+    named = skew_join(lines, calls.select(*_ITEM), _ITEM, "left_semi").select(*LINE, "line_type")
+    origins = named.selectExpr("cart_id", "line_id AS bonus_origin_line")
+    tied = skew_join(lines, origins, ["cart_id", "bonus_origin_line"], "left_semi")
+    return named.union(tied.select(*LINE, "line_type")).distinct()

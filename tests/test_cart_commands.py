@@ -59,7 +59,8 @@ def test_one_cart_with_more_calls_than_fit_in_a_batch(spark, shop):
     assert by_key(outcomes, "outcome", "count") == {"added": 12_000, "too_few": 13_000}
 
 
-def test_lines_that_no_command_can_touch_stay_out_of_the_fold(spark, shop, monkeypatch):
+@pytest.mark.parametrize(("n_calls", "n_folded"), [(1, 0), (2, 4)])
+def test_lone_commands_and_untouched_lines_stay_out_of_the_fold(spark, shop, monkeypatch, n_calls, n_folded):
     def counting_fold(events, *arguments):
         folded.append(events.count())
         return fold_by_key(events, *arguments)
@@ -69,10 +70,11 @@ def test_lines_that_no_command_can_touch_stay_out_of_the_fold(spark, shop, monke
     source = shop(
         carts=[cart()],
         cart_lines=[line(n, f"s{n}", 1) for n in range(5000)],
-        tool_calls=[call(1, "remove_product", sku="s7")],
+        tool_calls=[call(n, "remove_product", sku="s7") for n in range(n_calls)],
     )
-    assert by_key(remove_from_cart(spark, source), "call_id", "n_lines", "cart_total") == {1: (4999, 49_990)}
-    assert folded == [3]
+    totals = by_key(remove_from_cart(spark, source), "call_id", "n_lines", "cart_total")
+    assert totals == dict.fromkeys(range(n_calls), (4999, 49_990))
+    assert folded == [n_folded]
 
 
 def test_removing_a_gift_again_and_again_takes_linear_time():

@@ -1,0 +1,61 @@
+"""A cart's only command is decided by joins exactly as the fold would decide it."""
+
+import random
+from collections import Counter
+from decimal import Decimal
+
+from pyspark.sql.types import StructType
+
+from abasto.functions.money import TOO_LARGE
+from abasto.operators.carts.lone_edits import decide_lone_edits
+from abasto.operators.carts.replay import ADD, EDIT_SCHEMA, REMOVE, edit_cart
+
+LINES = """cart_id string, line_id long, sku string, line_type string, qty decimal(18,4), unit_price decimal(18,4),
+           bonus_origin_line long"""
+CALLS = """cart_id string, call_id long, tool string, sku string, qty decimal(18,4), unit_price decimal(18,4),
+           add_all boolean, available decimal(28,4), is_product boolean"""
+AMOUNTS = [None, *map(Decimal, ["-1", "0", "0.0001", "0.5", "2", "7", "10000000", "99999999999999.9999"])]
+
+
+def made_up_cart(number: int) -> tuple[list[dict], dict]:
+    """Random lines and one call, rich in nulls, repeated products, stray origins and amounts that overflow."""
+    dice = random.Random(number)
+
+    def item(*skus: str | None) -> dict:
+        qty, price = dice.choices(AMOUNTS, k=2)
+        return {"cart_id": str(number), "sku": dice.choice(skus), "qty": qty, "unit_price": price}
+
+    lines = [
+        item("tea", "cup", None)
+        | {"line_id": line_id, "line_type": dice.choice(["SALE", "SALE", "BONUS", "FEE"])}
+        | {"bonus_origin_line": dice.choice([None, None, 1, 2, 3])}
+        for line_id in sorted(dice.sample(range(-1, 6), dice.randrange(5)))
+    ]
+    call = {"call_id": number, "tool": REMOVE, "add_all": None, "available": None, "is_product": None}
+    if number % 4 == 0:
+        return lines, call | item("tea", "salt") | {"qty": None, "unit_price": None}
+    return lines, call | item("tea", "tea", "salt", None) | {
+        "tool": ADD,
+        "add_all": dice.choice([None, False, True]),
+        "available": Decimal(dice.choice([-1, 0, 2, 9, 10**15])),
+        "is_product": dice.random() < 0.9,
+    }
+
+
+def test_joins_decide_a_lone_command_as_the_fold_does(spark):
+    carts, columns = [made_up_cart(number) for number in range(4000)], StructType.fromDDL(EDIT_SCHEMA).names
+    expected = Counter()
+    for lines, call in carts:
+        call["is_product"] = call["is_product"] and call["sku"] is not None
+        stored = [line | {"tool": None, "line_qty": line["qty"], "bonus_qty": None} for line in lines]
+        events = [*stored, call | {"bonus_origin_line": None}]
+        expected.update(tuple(map(row.get, columns)) for row in edit_cart(iter(events)))
+
+    calls = spark.createDataFrame([call for _, call in carts], CALLS)
+    lines = spark.createDataFrame([line for lines, _ in carts for line in lines], LINES)
+    decided = decide_lone_edits(calls, lines).select(columns)
+    rows = decided.collect()
+    assert Counter(map(tuple, rows)) == expected
+    assert decided.schema.simpleString() == StructType.fromDDL(EDIT_SCHEMA).simpleString()
+    outcomes = {None, "added", "removed", "too_few", "no_stock", "all_in_cart", "unknown_sku", TOO_LARGE}
+    assert {row["outcome"] for row in rows} == outcomes
