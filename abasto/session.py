@@ -18,6 +18,10 @@ RECOMMENDED_SETTINGS = {
     # Jobs and stream batches repeat the same stages; compile each of them once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # The plan is described anew for the event log after every stage.
+    "spark.sql.ui.explainMode": "simple",
+    # With a large heap, Spark would clear a 64 MB page for every sort, aggregate and broadcast, however small.
+    "spark.buffer.pageSize": "4m",
 }
 
 
