@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +35,17 @@ def unfolded_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
     """A :func:`skew_join` of sides whose lists were unfolded into rows, which is never broadcast.
 
     Spark estimates such a side at its size before unfolding, and would broadcast many times what it reckons with.
+
+    Unfolded rows repeat their keys, and a sort by several keys compares all of them at every tie. So the sides are
+    merged on the hash alone, which Spark sorts by radix, and the keys are compared once for each pair that meets.
     """
-    return skew_join(rows.hint("merge"), table, keys)
+    has_keys = reduce(and_, map(F.isnotnull, keys))
+    left, right = (side.where(has_keys).withColumn("_key_hash", key_hash(keys)) for side in (rows, table))
+    twins = {key: f"_twin_{key}" for key in keys}
+    # A bare equality would be made a sort key again.
+    is_match = F.coalesce(reduce(and_, (F.col(key) == F.col(twin) for key, twin in twins.items())), F.lit(False))
+    pairs = left.hint("merge").join(right.withColumnsRenamed(twins), "_key_hash")
+    return pairs.where(is_match).drop("_key_hash", *twins.values())
 
 
 def estimated_bytes(table: DataFrame) -> int:
