@@ -24,3 +24,14 @@ def test_colliding_hashes_and_null_keys_pair_nothing(spark, monkeypatch):
     monkeypatch.setattr(joins, "key_hash", lambda keys: F.xxhash64(*keys) % 2)
     left, right = side(spark, "id AS a"), side(spark, "id AS b")
     assert_same_rows(joins.unfolded_join(left, right, KEYS), left.join(right, KEYS))
+
+
+def test_a_hot_key_of_unfolded_sides_is_split(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    rows = session.range(100_000, numPartitions=8).selectExpr("string(IF(id < 100, id, 0)) AS word", "id AS a")
+    table = session.range(100).selectExpr("string(id) AS word", "id AS b")
+    total = joins.unfolded_join(rows, table, ["word"]).selectExpr("count(*)", "sum(a)")
+    assert total.collect() == [(100_000, sum(range(100_000)))]
+    assert "skew=true" in total._jdf.queryExecution().executedPlan().toString()
