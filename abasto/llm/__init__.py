@@ -5,12 +5,15 @@
 ``licenses``           License notices, found by voting on the diagonals of k-gram hits
 ``exact_dedup``        Equal texts, by composable polynomial fingerprints and chunkwise comparison
 ``simhash``            Near copies, by SimHash fingerprints that meet on pigeonhole blocks
+``minmax_hash``        Near copies by Jaccard similarity, from banded min-max hash signatures
 ``suffix_dedup``       Repeated byte strings, by column-wise Burrows-Wheeler construction
 ``substring_dedup``    Repeated word sequences, by fixed-block anchors
+``periodic_runs``      Stretches that repeat themselves, by internal pattern matching
 ``bpe``                Byte-level BPE with a pre-tokeniser that needs no regular expression
 ``packing``            Sequences of a fixed capacity, by minimum bin slack
 ``token_files``        Binary id files with Elias-Fano document boundaries
 ``transcripts``        Chat turns from raw transcripts, by a hidden Markov model
+``whitening``          Decorrelated embeddings, by pivoted Cholesky and one-sided Jacobi
 =====================  ==============================================================================
 
 Documents are rows with ``doc_id`` and ``text``. Every operator reads them through :func:`abasto.llm.corpus.identified`

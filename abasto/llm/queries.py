@@ -12,13 +12,16 @@ from abasto.llm import bpe
 from abasto.llm.corpus import read_table, utf8_texts
 from abasto.llm.exact_dedup import exact_duplicates
 from abasto.llm.licenses import scan_licenses
+from abasto.llm.minmax_hash import similar_documents
 from abasto.llm.packing import cut_pieces, pack
+from abasto.llm.periodic_runs import collapse_runs
 from abasto.llm.quality import learn_quality
 from abasto.llm.simhash import near_duplicates
 from abasto.llm.substring_dedup import remove_repeated_words
 from abasto.llm.suffix_dedup import remove_repeated_bytes
 from abasto.llm.tasks import tokenizer_file
 from abasto.llm.token_files import read_token_files, write_token_files
+from abasto.llm.whitening import fit_whitening, moments
 from abasto.sources.scratch import new_folder
 
 SEQUENCE_TOKENS = 1024
@@ -26,6 +29,11 @@ SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 REPEAT_BYTES = 200
 REPEAT_WORDS = 35
+WHITENED_COMPONENTS = 32
+RUN_PERIODS = 4
+RUN_WORDS = 6
+MIN_JACCARD = 0.85
+JACCARD_SHINGLE_WORDS = 5
 
 
 def packed_sequences(spark: SparkSession, source: str, *, tokenizer_dir: str | None = None) -> DataFrame:
@@ -96,9 +104,8 @@ def exact_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
 
 def repeated_words_removed(spark: SparkSession, source: str) -> DataFrame:
     """What each document loses when every repeated run of 35 words goes."""
-    single_spaced = F.trim(F.regexp_replace("text", r" [\x09-\x0D ]+|[\x09-\x0D][\x09-\x0D ]*", " "))
     return remove_repeated_words(read_table(spark, source, "documents"), REPEAT_WORDS).select(
-        "doc_id", "n_words", _covered("removed").alias("n_removed"), F.sha2(single_spaced, 256).alias("kept_sha256")
+        "doc_id", "n_words", _covered("removed").alias("n_removed"), _words_digest().alias("kept_sha256")
     )
 
 
@@ -116,5 +123,52 @@ def license_findings(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def similar_document_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's number of shingles, and the smallest ``doc_id`` of its group of near copies, which is kept."""
+    groups = similar_documents(read_table(spark, source, "documents"), MIN_JACCARD, JACCARD_SHINGLE_WORDS)
+    return groups.withColumn("kept", F.expr("doc_id = component_id"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the one with the most periods, and digests of all and of the words left.
+
+    Of runs with exactly as many periods, the first counts. A document without runs has nulls for it.
+    """
+    tightest = "aggregate(runs, get(runs, 0), (a, b) -> IF(b.length * a.period > a.length * b.period, b, a))"
+    listed = "array_join(transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, chr(10))), '')"
+    return collapse_runs(docs, RUN_PERIODS, RUN_WORDS).withColumn("run", F.expr(tightest)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "run.*",
+        F.expr("1000 * run.length DIV run.period AS exponent_milli"),
+        F.sha2(F.expr(listed), 256).alias("runs_sha256"),
+        _words_digest().alias("collapsed_sha256"),
+    )
+
+
+def whitening_report(embeddings: DataFrame) -> DataFrame:
+    """A row for each usable ``embedding`` and leading ``component``, numbered from 1, with the row's other columns.
+
+    It has the ``whitened`` coordinate, the share of the variance ``explained`` by the component, and the
+    ``identity_error``: how far the covariance of all whitened vectors, measured anew, is from the identity.
+    """
+    fitted = fit_whitening(embeddings, max_components=WHITENED_COMPONENTS)
+    whitened = fitted.apply(embeddings).drop("embedding")
+    error = moments(whitened, "whitened").distance_from_white()
+    shares = F.lit(fitted.explained.tolist()).cast("array<double>")
+    place = F.col("_coordinate")
+    return (
+        whitened.select("*", F.posexplode("whitened").alias("_coordinate", "_value"))
+        .withColumns({"whitened": F.col("_value"), "component": place + 1, "explained": shares[place]})
+        .withColumn("identity_error", F.lit(error))
+        .drop("_coordinate", "_value")
+    )
+
+
+def _words_digest() -> Column:
+    """The digest of the words of ``text``, joined by single spaces."""
+    return F.sha2(F.trim(F.regexp_replace("text", r" [\x09-\x0D ]+|[\x09-\x0D][\x09-\x0D ]*", " ")), 256)
+
+
 def _covered(spans: str) -> Column:
     return F.expr(f"aggregate({spans}, 0L, (total, span) -> total + span.end - span.start)")
