@@ -45,6 +45,12 @@ def percent_of(amount: Column, pct: Column) -> Column:
     return money(amount * pct * F.lit(Decimal("0.01")))
 
 
+def exact_product(amount: Column, qty: Column) -> Column:
+    """A product of up to 38 digits, rounded once to four places. Spark would first round so wide a one to six."""
+    fraction = (qty % 1).cast("decimal(4,4)")
+    return (amount * (qty - fraction).cast("decimal(14,0)") + F.round(amount * fraction, 4)).cast("decimal(38,4)")
+
+
 def price_text(amount: Column) -> Column:
     """Exactly two decimals: ``1234.50``."""
     return amount.cast("decimal(38,2)").cast("string")

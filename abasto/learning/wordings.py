@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abasto.operators.joins import skew_join
-from abasto.sources.scratch import materialize
 
 # Spanish words that by themselves say nothing about a topic.
 STOP_WORDS = """
@@ -67,20 +66,25 @@ class Vocabulary:
 SPANISH = Vocabulary()
 
 
-def likeliest_labels(texts: DataFrame, keys: Sequence[str], examples: DataFrame) -> DataFrame:
-    """For each text, the ``label`` with the most votes, its ``share`` of them and its ``margin`` over the next.
+def term_tallies(examples: DataFrame) -> DataFrame:
+    """The model: for each ``term`` and ``tenant``, the weight of its examples by label.
 
-    ``texts`` have ``terms`` and are unique in ``keys``, which include ``tenant``. ``examples`` have ``terms``, a
-    ``label``, a ``weight`` and a ``tenant``, which is null if they hold for all. Unknown texts get no row.
+    ``examples`` have ``terms``, a ``label``, a ``weight`` and a ``tenant``, which is null if they hold for all.
     """
-    tallies = (
+    return (
         examples.select("tenant", "label", "weight", F.explode("terms").alias("term"))
         .groupBy("term", "tenant", "label")
         .agg(F.sum("weight").alias("n"))
         .groupBy("term", "tenant")
         .agg(F.expr("map_from_entries(collect_list(struct(label, n))) AS own"))
     )
-    tallies = materialize(tallies, "term-tallies")
+
+
+def likeliest_labels(texts: DataFrame, keys: Sequence[str], tallies: DataFrame) -> DataFrame:
+    """For each text, the ``label`` with the most votes, its ``share`` of them and its ``margin`` over the next.
+
+    ``texts`` have ``terms`` and are unique in ``keys``, which include ``tenant``. Unknown texts get no row.
+    """
     shared = tallies.where("tenant IS NULL").selectExpr("term", "own AS shared")
     terms = texts.select(*keys, F.explode_outer("terms").alias("term"))
     weight = f"""IF(n = 0, IF(contains(term, ' '), 0, {_UNKNOWN_WORD_WEIGHT}),

@@ -5,13 +5,24 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from abasto.functions.money import or_zero, total
+from abasto.functions.money import exact_product, or_zero, total
 from abasto.functions.times import instant
-from abasto.operators.carts.state import ACTIVE, AMOUNTS, CartState, overflowing_totals, retotalled, with_line_sums
-from abasto.operators.catalog.products import active_products
+from abasto.operators.carts.state import (
+    ACTIVE,
+    AMOUNTS,
+    UNFINISHED,
+    CartState,
+    overflowing_totals,
+    retotalled,
+    with_line_sums,
+)
+from abasto.operators.catalog.contexts import customer_contexts
+from abasto.operators.catalog.products import active_products, list_prices
 from abasto.operators.changes import with_match
-from abasto.operators.joins import skew_join
-from abasto.sources.schemas import CART, LINE, PRODUCT
+from abasto.operators.joins import join_settings, skew_join
+from abasto.settings import DEFAULT_LIST
+from abasto.sources.schemas import CART, CUSTOMER, LINE, PRODUCT
+from abasto.sources.tables import Tables, named_customer
 
 
 def _checked_lines(carts: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -64,3 +75,29 @@ def total_mismatches(carts: DataFrame, lines: DataFrame) -> DataFrame:
             "cart_id", "IF(has_header, 'stale_totals', 'no_header') AS problem", "n_lines", *AMOUNTS, *AMOUNTS.values()
         )
     )
+
+
+def price_findings(tables: Tables, default_list: str = DEFAULT_LIST) -> DataFrame:
+    """The SALE lines of unfinished orders whose price is not the taxed price on their customer's catalog list.
+
+    Each has the first ``finding`` that applies and the ``gap``: what the customer pays too much, or too little.
+    """
+    companies = tables["companies"]
+    lists = customer_contexts(tables["customer_master"], companies, default_list).select(*CUSTOMER, "catalog_list")
+    carts = tables["carts"].where(F.col("status").isin(*UNFINISHED)).select(*CART, named_customer())
+    carts = join_settings(skew_join(carts, lists, CUSTOMER, "left"), companies.select("tenant", "base_list"))
+    carts = carts.selectExpr(*CART, "coalesce(catalog_list, base_list) AS list_id")
+    sales = skew_join(tables["cart_lines"].where("line_type = 'SALE'"), carts, ["cart_id"])
+    finding = """
+        CASE WHEN price IS NULL THEN 'not_listed'
+             WHEN coalesce(unit_price, 0) <= 0 THEN 'unpriced'
+             WHEN unit_price = price THEN 'tax_missing'
+             WHEN unit_price < gross_price THEN 'too_low'
+             ELSE 'too_high' END AS finding
+    """
+    return (
+        skew_join(sales, list_prices(tables["products"], companies), [*PRODUCT, "list_id"], "left")
+        .where("coalesce(unit_price != gross_price, true)")
+        .selectExpr(*LINE, "tenant", "sku", "qty", "unit_price", "list_id", "gross_price", finding)
+        .withColumn("gap", exact_product(F.expr("unit_price - gross_price"), F.col("qty")))
+    )

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from abasto.functions.money import MONEY, TOO_LARGE, is_too_large, money, or_zero
+from abasto.functions.money import MONEY, MONEY_LIMIT, TOO_LARGE, is_too_large, money, or_zero
 from abasto.functions.times import instant
+from abasto.operators.carts.replay import fold_by_key, oversized_requests
 from abasto.operators.carts.state import AMOUNTS
 from abasto.operators.catalog.products import active_products
 from abasto.operators.changes import Revision, patched, with_match
@@ -34,14 +35,12 @@ def merge(lines: DataFrame, requests: DataFrame, **stamps: Column) -> Revision:
     are combined before they meet the lines. A request is a SALE unless it has a ``line_type``, and one that makes a
     line by itself keeps any amounts of its own. New lines also get the columns in ``stamps``.
 
-    Reports each request with its ``line_id`` or ``reason``. One whose amount is too large to store is refused, and so
-    are all requests for a line that would become too large by their sum.
+    Reports each request with its ``line_id`` or ``reason``. One that would make its line too large to store,
+    after the requests before it, is refused by itself and changes nothing.
     """
     absent = {"line_type": F.lit("SALE")} | dict.fromkeys(AMOUNTS.values(), F.lit(None).cast(MONEY))
-    requests = requests.withColumns(
-        {name: value for name, value in absent.items() if name not in requests.columns}
-        | {"reason": F.coalesce("reason", F.when(is_too_large(F.expr("qty * unit_price")), TOO_LARGE))}
-    )
+    requests = requests.withColumns({name: value for name, value in absent.items() if name not in requests.columns})
+    requests = _refusing_oversized(lines, requests)
     items = materialize(_merged_items(lines, requests.where("reason IS NULL")), "merged-items")
     grown = items.where("NOT overflows AND line_id IS NOT NULL")
 
@@ -101,6 +100,29 @@ def remove(lines: DataFrame, carts: DataFrame, requests: DataFrame) -> Revision:
     return Revision(lines.join(named, LINE, "left_anti"), outcomes)
 
 
+def _refusing_oversized(lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """Give a ``reason`` to the requests that do not fit their line.
+
+    All its units at its highest price bound a line from above. Only the rare line that comes near the limit that way
+    has its requests followed one by one.
+    """
+    valid = requests.where("reason IS NULL").select(*_ITEM, "call_id", "qty", "unit_price")
+    amounts = valid.drop("call_id").unionByName(lines.select(*_ITEM, "qty", "unit_price"))
+    bound = F.expr("sum(abs(double(qty))) * greatest(max(abs(double(unit_price))), 1) AS bound")
+    risky = amounts.groupBy(*_ITEM).agg(bound).where(F.col("bound") > float(MONEY_LIMIT) / 2)
+    risky = materialize(risky.select(*_ITEM), "large-items")
+    if risky.isEmpty():
+        return requests
+    homes = lines.join(risky, _ITEM).groupBy(*_ITEM).agg(F.expr("min(struct(line_id, qty, unit_price)) AS home"))
+    events = skew_join(valid, risky.join(homes, _ITEM, "left"), _ITEM).selectExpr(
+        f"struct({', '.join(_ITEM)}) AS item", "cart_id", "call_id", "qty", "unit_price",
+        "nvl2(home, home.qty, 0) AS line_qty", "nvl2(home, home.unit_price, 0) AS line_price",
+    )
+    refused = fold_by_key(events, "item", ["call_id"], oversized_requests, "cart_id string, call_id long")
+    marked = with_match(requests, materialize(refused, "oversized-requests"), refused.columns, "is_oversized")
+    return marked.withColumn("reason", F.expr(f"IF(is_oversized, '{TOO_LARGE}', reason)")).drop("is_oversized")
+
+
 def _merged_items(lines: DataFrame, requests: DataFrame) -> DataFrame:
     """The line that each item's requests lead to, with their ``first_call`` and whether it ``overflows``.
 
@@ -128,6 +150,6 @@ def _merged_items(lines: DataFrame, requests: DataFrame) -> DataFrame:
     total = own_or("line_total", money(subtotal) - or_zero(discounts))
     values = {"qty": qty, "unit_price": price, **dict(zip(AMOUNTS.values(), (subtotal, discounts, total)))}
     stored = {name: money(value) for name, value in values.items()}
-    return found.withColumns(stored | {"overflows": is_too_large(qty, subtotal, total)}).select(
-        *lines.columns, "first_call", "overflows"
-    )
+    # Repricing gives a SALE line its total anew.
+    overflows = is_too_large(qty, subtotal, F.when(F.expr("line_type != 'SALE'"), total))
+    return found.withColumns(stored | {"overflows": overflows}).select(*lines.columns, "first_call", "overflows")

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from abasto.functions.money import is_too_large, money, or_zero, total
 from abasto.operators.joins import skew_join
 from abasto.operators.ordering import first_per
 from abasto.sources.schemas import CUSTOMER
-from abasto.sources.scratch import materialize
+from abasto.sources.scratch import materialize, side_by_side
 from abasto.sources.store import Change, Upsert, Version
 from abasto.sources.tables import Tables
 
@@ -20,6 +21,7 @@ CANCELLED = "CANCELLED"
 # A customer keeps editing a pending cart. Once the checkout link is out, it can no longer be cancelled.
 PENDING = (ACTIVE, LINK_SENT)
 CANCELLABLE = (ACTIVE, "READY")
+UNFINISHED = (*PENDING, "READY")
 
 CART_TABLES = ("carts", "cart_lines", "cart_discounts", "cart_overflows")
 
@@ -41,6 +43,10 @@ class CartState:
     def tables(self) -> dict[str, DataFrame]:
         return dict(zip(CART_TABLES, (self.carts, self.lines, self.discounts, self.overflows)))
 
+    def materialized(self) -> "CartState":
+        steps = (partial(materialize, rows, name) for name, rows in self.tables().items())
+        return CartState(*side_by_side(self.carts.sparkSession, *steps))
+
     def without(self, carts: DataFrame) -> "CartState":
         return CartState(*(skew_join(table, carts, ["cart_id"], "left_anti") for table in self.tables().values()))
 

@@ -83,11 +83,15 @@ def documents(headers: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def live_carts(carts: DataFrame, as_of: date) -> DataFrame:
+    """Each customer's newest cart that is pending, has not expired and costs something."""
+    return newest_per_customer(carts.where(is_pending() & (F.col("total") > 0) & is_unexpired(instant(as_of))))
+
+
 def checkout_links(requests: DataFrame, carts: DataFrame, as_of: date) -> DataFrame:
     """Find the live cart behind each checkout URL in ``input_text``, and make the URL open that cart for changes."""
-    live = newest_per_customer(carts.where(is_pending() & (F.col("total") > 0) & is_unexpired(instant(as_of))))
     return (
-        skew_join(requests, live.select(*CUSTOMER, "cart_id"), CUSTOMER, "left")
+        skew_join(requests, live_carts(carts, as_of).select(*CUSTOMER, "cart_id"), CUSTOMER, "left")
         .selectExpr("call_id", "IF(input_text != '', cart_id, NULL) AS cart_id", "nullif(input_text, '') AS url")
         .selectExpr(
             "call_id",

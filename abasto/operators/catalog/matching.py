@@ -1,48 +1,47 @@
-"""Matching search text to products through an inverted index per store.
+"""Matching search text to products through the search index.
 
-Products are filed under every run of three characters of their words, and a search word looks under its first three.
-A search without a word that long looks under the empty entry, which every product has. For misspelt searches, products
-are also filed under their sound code with one position blanked out, which two codes share exactly when they agree in
-three positions or more.
+A word can only be in a product that has all its runs of three characters, so it looks under the rarest of them, and
+nowhere if one is unknown. A search without a word that long looks under the empty entry, which every product has. For
+misspellings, a search also looks under the entries of its sound code.
 
-A product's entries are cut once, and only those that some search asks for go on to the stores that stock it.
+Only the postings that some search looks under go on to the stores that stock their product, and they meet the searches
+store by store. So a search costs what its own store has of that entry, however large the tenant's catalog is.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from abasto.functions.text import SOUND_CODE_LENGTH, search_tokens, sound_code, sound_score
-from abasto.operators.catalog.shelves import OFFERED, SECTION, Shelves, in_sections
+from abasto.functions.text import search_tokens, sound_code, sound_score
+from abasto.operators.catalog.index import ENTRY, SearchIndex, grams, sound_entries
+from abasto.operators.catalog.shelves import OFFERED, SECTION, in_sections
 from abasto.operators.joins import skew_join, unfolded_join
+from abasto.operators.ordering import aggregated
 from abasto.sources.schemas import PRODUCT
+from abasto.sources.scratch import materialize
 
-GRAM_LENGTH = 3
-# How much of a product's text its sound code is taken from.
-SOUND_SPAN = 60
-
-# The entries that searches ask for are remembered by their hash, as one of this many slots, however many there are.
-_SLOT = "pmod(hash({entry}), 16384)"
-
+_TERM = ["term", "tenant"]
 # Nothing is found twice: a product has each entry once, and equal sound codes meet under their first entry only.
-_IS_MATCH = "IF(term IS NULL, startswith(entry, '?') OR sound != query_sound, contains(words, term))"
+_IS_MATCH = "IF(term IS NULL, startswith(entry, '?') OR sound != query_sound, contains(search_text, term))"
 
 
-def candidates(searches: DataFrame, shelves: Shelves, by_token: bool = True, by_sound: bool = True) -> DataFrame:
+def candidates(searches: DataFrame, index: SearchIndex, by_token: bool = True, by_sound: bool = True) -> DataFrame:
     """One row per search and product on offer to it that contains one of its words or sounds like it.
 
     ``searches`` has a ``search_id``, a context and a lower-case ``query``. ``hits`` counts the words found, repeats
     included; a query without words is looked for whole. ``score`` is the agreement of the sound codes, 0 to 4.
     """
-    asked_for = _lookups(searches.select("query"), by_token, by_sound)
-    (slots,) = asked_for.selectExpr(f"collect_set({_SLOT.format(entry='entry')})").first()
-    products = shelves.products.withColumn("sound", sound_code(F.left("search_text", F.lit(SOUND_SPAN))))
-    filed = products.select(*PRODUCT, "lists", "profiles", "sound", _postings(slots).alias("postings"))
-
-    shelf, searches = in_sections(skew_join(shelves.stock, filed, PRODUCT), searches)
-    index = shelf.select(*SECTION, "sku", "stock", "lists", "profiles", "sound", F.inline_outer("postings"))
+    asked = materialize(lookups(searches, index, by_token, by_sound), "lookups")
+    entries = asked.select(*ENTRY).distinct()
+    postings = skew_join(index.under("postings", entries), entries, ENTRY, "left_semi")
+    filed = postings.groupBy(*PRODUCT).agg(F.collect_list("entry").alias("entries"))
+    described = ["lists", "profiles", "sound", "search_text"]
+    filed = filed.join(index.products.select(*PRODUCT, *described), PRODUCT)
+
+    shelf, asked = in_sections(skew_join(index.stock, filed, PRODUCT), asked)
+    by_store = shelf.select(*SECTION, "sku", "stock", *described, F.explode_outer("entries").alias("entry"))
     score = sound_score(F.col("sound"), F.col("query_sound")).alias("score")
     return (
-        unfolded_join(index, _lookups(searches, by_token, by_sound), ["entry", *SECTION])
+        unfolded_join(by_store, asked, ["entry", *SECTION])
         .where(f"{_IS_MATCH} AND {OFFERED}")
         .groupBy("search_id", *PRODUCT, "stock", "n_tokens", score)
         .agg(F.count("term").cast("int").alias("hits"))
@@ -50,25 +49,28 @@ def candidates(searches: DataFrame, shelves: Shelves, by_token: bool = True, by_
     )
 
 
-def _lookups(searches: DataFrame, by_token: bool, by_sound: bool) -> DataFrame:
+def lookups(searches: DataFrame, index: SearchIndex, by_token: bool = True, by_sound: bool = True) -> DataFrame:
     """One row per ``entry`` that a search looks under, with the ``term`` to find there; null for a sound."""
-    words = f"""IF(size(tokens) = 0, array(struct('' AS entry, query AS term)),
-                   transform(tokens, term -> struct(left(term, {GRAM_LENGTH}) AS entry, term)))"""
-    sounds = f"transform({_blanked('query_sound')}, entry -> struct(entry, string(NULL) AS term))"
-    probes = ", ".join(probe for probe, is_wanted in ((words, by_token), (sounds, by_sound)) if is_wanted)
+    words = F.expr("""IF(size(tokens) = 0, array(struct('' AS entry, query AS term)),
+                         transform(tokens, term -> struct(string(NULL) AS entry, term)))""")
+    sounds = F.expr("transform(sound_entries, entry -> struct(entry, string(NULL) AS term))")
+    probes = F.concat(*(probe for probe, is_wanted in ((words, by_token), (sounds, by_sound)) if is_wanted))
     parsed = searches.withColumns({"tokens": search_tokens("query"), "query_sound": sound_code("query")})
-    return parsed.selectExpr("*", "size(tokens) AS n_tokens", f"inline(concat({probes}))")
-
-
-def _postings(slots: list[int]) -> Column:
-    """Those entries of a product that lie in one of the ``slots``, each with the ``words`` of its text that hold it."""
-    places = f"sequence(1, greatest(length(search_text) - {GRAM_LENGTH - 1}, 1))"
-    grams = f"transform({places}, place -> substring(search_text, place, {GRAM_LENGTH}))"
-    is_asked = f"{_SLOT.format(entry='entry')} IN ({', '.join(map(str, sorted(slots) or [-1]))})"
-    entries = f"array_distinct(filter(concat(array(''), {grams}, {_blanked('sound')}), entry -> {is_asked}))"
-    words = "array_join(filter(split(search_text, ' '), word -> contains(word, entry)), ' ')"
-    return F.expr(f"transform({entries}, entry -> struct(entry, {words} AS words))")
-
-
-def _blanked(sound: str) -> str:
-    return f"transform(sequence(1, {SOUND_CODE_LENGTH}), place -> overlay({sound}, '?', place))"
+    asked = (
+        parsed.withColumn("sound_entries", sound_entries("query_sound"))
+        .select(*searches.columns, "query_sound", F.size("tokens").alias("n_tokens"), F.inline_outer(probes))
+        .drop("query")
+    )
+    if by_token:
+        terms = parsed.select("tenant", F.explode_outer("tokens").alias("term")).distinct()
+        asked = skew_join(asked, _rarest_grams(terms, index), _TERM, "left")
+        asked = asked.withColumn("entry", F.coalesce("entry", "rarest")).drop("rarest")
+    return asked.where("entry IS NOT NULL")
+
+
+def _rarest_grams(terms: DataFrame, index: SearchIndex) -> DataFrame:
+    """The ``rarest`` gram of each term whose grams are all in the tenant's vocabulary. A null count sorts first."""
+    cut = terms.select(*_TERM, F.explode_outer(grams("term")).alias("entry"))
+    counted = skew_join(cut, index.under("vocabulary", cut).hint("shuffle_hash"), ENTRY, "left")
+    least = aggregated(counted, _TERM, F.expr("min(struct(n_products, entry)) AS least"))
+    return least.where("least.n_products > 0").selectExpr(*_TERM, "least.entry AS rarest")

@@ -4,22 +4,21 @@ Requests for the same text in the same context are one *search*, which is matche
 and promotion labels are attached only to the rows that end up on a page.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abasto.functions.text import in_order
 from abasto.operators.catalog.contexts import CONTEXT, customer_contexts
+from abasto.operators.catalog.index import SearchIndex, index_for
 from abasto.operators.catalog.matching import candidates
+from abasto.operators.catalog.paging import paginate
 from abasto.operators.catalog.products import with_list_price
-from abasto.operators.catalog.shelves import OFFERED, Shelves, in_stock, listable_products
+from abasto.operators.catalog.shelves import OFFERED
 from abasto.operators.joins import join_settings, skew_join
-from abasto.operators.ordering import top_or_all_per
 from abasto.operators.promotions.labels import Labeller
-from abasto.settings import DEFAULT_LIST, PAGE_SIZE
+from abasto.settings import DEFAULT_LIST
 from abasto.sources.schemas import CUSTOMER, PRODUCT, STOCK
-from abasto.sources.scratch import materialize, side_by_side
+from abasto.sources.scratch import materialize
 from abasto.sources.tables import Tables
 
 # How well a page matches its search: some product has every word, none has, or there is no page.
@@ -27,20 +26,17 @@ EXACT_MATCH = "exacta"
 SIMILAR_MATCH = "similar"
 NO_MATCH = "ninguna"
 
-# Hardly anyone reads further than this. A search that does is ranked by itself, in full.
-USUAL_PAGES = 20
-
 
 class ProductSearch:
     """The searches behind a table of requests with ``tenant``, ``customer_id``, ``store`` and ``input_text``.
 
     A known customer searches their route's store, their list and their portfolio; the requested store counts only if
-    no route has one. Anyone else searches the requested store on the company's base list. ``shelves`` are those of
-    ``tables``, if the caller has prepared them.
+    no route has one. Anyone else searches the requested store on the company's base list. Products and stock come
+    from a stored ``index``, if one is given, and else from ``tables``; either way only those of the stores that ask.
     """
 
     def __init__(
-        self, requests: DataFrame, tables: Tables, default_list: str = DEFAULT_LIST, shelves: Shelves | None = None
+        self, requests: DataFrame, tables: Tables, default_list: str = DEFAULT_LIST, index: SearchIndex | None = None
     ):
         contexts = customer_contexts(tables["customer_master"], tables["companies"], default_list).selectExpr(
             *CUSTOMER, "store AS route_store", "profile_id", "catalog_list"
@@ -58,9 +54,8 @@ class ProductSearch:
             .withColumn("search_id", _fingerprint("query", *CONTEXT))
             .drop("route_store", "catalog_list", "base_list", "input_text")
         )
-        self.requests, self._shelves = side_by_side(
-            tables.spark, lambda: materialize(resolved, "search-requests"), lambda: shelves or _shelves(tables)
-        )
+        self.requests = materialize(resolved, "search-requests")
+        self._index = index_for(self.requests, tables, index)
         self._companies = tables["companies"]
 
     def token_matches(self) -> DataFrame:
@@ -80,56 +75,38 @@ class ProductSearch:
 
     def pages(self) -> DataFrame:
         """The products on each request's integer ``page``. Sound matches count only when no word matches."""
-        named = skew_join(self._candidates(), self._shelves.products.select(*PRODUCT, "name"), PRODUCT)
+        named = skew_join(self._candidates(), self._index.products.select(*PRODUCT, "name"), PRODUCT)
         matches = materialize(named.drop("tenant", "n_tokens"), "search-matches")
         # Word matches rank before sound matches, so a total that counts only the former cuts off the latter.
         total = F.expr("IF(max(hits) > 0, count_if(hits > 0), count(*))")
-        order = [F.desc("hits"), F.desc("score"), "name", "sku"]
-        return _with_details(paginate(self.requests, matches, order, total), self._shelves, self._companies)
+        order = ["-hits", "-score", "name", "sku"]
+        return _with_details(paginate(self.requests, matches, order, total), self._index, self._companies)
 
     def _candidates(self, **kinds: bool) -> DataFrame:
         searches = self.requests.select("search_id", "query", *CONTEXT).distinct()
-        return candidates(searches, self._shelves, **kinds)
+        return candidates(searches, self._index, **kinds)
 
 
 def promotion_pages(
-    requests: DataFrame, tables: Tables, labeller: Labeller, default_list: str = DEFAULT_LIST
+    requests: DataFrame,
+    tables: Tables,
+    labeller: Labeller,
+    default_list: str = DEFAULT_LIST,
+    index: SearchIndex | None = None,
 ) -> DataFrame:
     """The labelled products, by name, on each request's integer ``page``, as sold in the request's own ``store``."""
     contexts = customer_contexts(tables["customer_master"], tables["companies"], default_list).selectExpr(
         *CUSTOMER, "catalog_list AS list_id", "profile_id"
     )
     requests = skew_join(requests, contexts, CUSTOMER).withColumn("search_id", _fingerprint("store", *CUSTOMER))
-    requests, shelves = side_by_side(
-        tables.spark, lambda: materialize(requests, "promotion-requests"), lambda: _shelves(tables)
-    )
+    requests = materialize(requests, "promotion-requests")
+    index = index_for(requests, tables, index)
     searches = requests.select("search_id", "customer_id", *CONTEXT).distinct()
     promoted = labeller.labelled_skus(searches, ["search_id", *CONTEXT])
-    offered = skew_join(skew_join(promoted, shelves.stock, STOCK), shelves.products, PRODUCT).where(OFFERED)
+    offered = skew_join(skew_join(promoted, index.stock, STOCK), index.products, PRODUCT).where(OFFERED)
     matches = offered.select("search_id", "sku", "name", "stock")
     pages = paginate(requests, materialize(matches, "promotion-matches"), ["name", "sku"], F.count("*"))
-    return labeller.with_label(_with_details(pages, shelves, tables["companies"]))
-
-
-def paginate(
-    requests: DataFrame, matches: DataFrame, order: Sequence[Column | str], total: Column, size: int = PAGE_SIZE
-) -> DataFrame:
-    """The matches on each request's ``page``, with ``position``, ``total`` and ``has_more``; joined by ``search_id``.
-
-    The usual pages are a top-k, which Spark trims before the shuffle even if one search matches a huge shelf. Only the
-    searches of which a deeper page is asked for are ranked beyond that.
-    """
-    totals = matches.groupBy("search_id").agg(total.alias("total"))
-    answerable = skew_join(requests, totals, ["search_id"]).where(f"(page - 1L) * {size:d} < total")
-    deep = requests.where(F.col("page") > USUAL_PAGES)
-    ranked = top_or_all_per(matches, ["search_id"], order, USUAL_PAGES * size, deep).withColumn(
-        "page", F.expr(f"CAST((position - 1) DIV {size:d} + 1 AS int)")
-    )
-    return (
-        skew_join(answerable, ranked, ["search_id", "page"])
-        .where("position <= total")
-        .withColumn("has_more", F.expr(f"page * {size:d}L < total"))
-    )
+    return labeller.with_label(_with_details(pages, index, tables["companies"]))
 
 
 def page_summaries(requests: DataFrame, pages: DataFrame, key: str, *extras: Column) -> DataFrame:
@@ -171,13 +148,8 @@ def _fingerprint(*columns: str) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 224))
 
 
-def _shelves(tables: Tables) -> Shelves:
-    """A search needs the products several times: to match them, to rank them by name and to describe them."""
-    return Shelves(in_stock(tables["inventory"]), materialize(listable_products(tables), "listable-products"))
-
-
-def _with_details(pages: DataFrame, shelves: Shelves, companies: DataFrame) -> DataFrame:
-    details = shelves.products.select(*PRODUCT, "category", "brand", "image", "prices")
+def _with_details(pages: DataFrame, index: SearchIndex, companies: DataFrame) -> DataFrame:
+    details = index.products.select(*PRODUCT, "category", "brand", "image", "prices")
     detailed = with_list_price(skew_join(pages, details, PRODUCT), companies)
     whole_stock = F.floor("stock").cast("bigint")
     return detailed.withColumn("stock", whole_stock).drop("search_id")

@@ -4,8 +4,6 @@ A shelf row carries the product's price lists and portfolios as short lists, so
 store and no context builds a catalog of its own.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from abasto.operators.catalog.products import described, stock_levels, with_list
 from abasto.operators.joins import skew_join
 from abasto.settings import DEFAULT_LIST
 from abasto.sources.schemas import CUSTOMER, PRODUCT, STOCK, STORE
-from abasto.sources.scratch import materialize
 from abasto.sources.tables import Tables
 
 LISTABLE = "active = 'S' AND has_category AND has_brand"
@@ -36,22 +33,6 @@ def listable_products(tables: Tables) -> DataFrame:
     return products.withColumn("lists", F.array_distinct("prices.list_id"))
 
 
-@dataclass(frozen=True)
-class Shelves:
-    """The two sides of :func:`shelves`, for work that is done once per product instead of once per store."""
-
-    stock: DataFrame
-    products: DataFrame
-
-    @classmethod
-    def of(cls, tables: Tables) -> "Shelves":
-        return cls(in_stock(tables["inventory"]), listable_products(tables))
-
-    def prepared(self) -> "Shelves":
-        """Computed once, for a stream that searches them in every batch."""
-        return Shelves(materialize(self.stock, "stock"), materialize(self.products, "listable-products"))
-
-
 def shelves(tables: Tables) -> DataFrame:
     """One row per store and listable product that it has in stock."""
     return skew_join(in_stock(tables["inventory"]), listable_products(tables), PRODUCT)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from abasto.functions.money import MONEY_SUM, plain_text, total
 from abasto.functions.text import in_order
 from abasto.operators.carts import views
-from abasto.operators.carts.commands import Edits
 from abasto.operators.carts.repricing import discounted, with_bonus_lines, with_deals
 from abasto.operators.carts.state import with_line_sums
 from abasto.operators.chat.rendering import receipt_items, receipt_total, receipts
@@ -27,11 +26,21 @@ TOO_FEW = "Solo hay %s unidad(es) disponibles de %s%s. Ajusta la cantidad o elig
 ALREADY_HELD = " y ya tienes %s en el carrito"
 NOT_ADDED = "Error al agregar"
 
+# What a reply needs to know of how its add fared.
+ADD_OUTCOME = [
+    "call_id", "outcome", "available", "in_cart", "qty", "cart_id", "line_id", "cart_discount", "cart_total",
+    "run", "step",
+]
+_CART_IN_RUN = ["cart_id", "run"]
 
-def add_answers(commands: DataFrame, edits: Edits, products: DataFrame) -> DataFrame:
-    """Each add's ``outcome`` and ``message``, and the ``cart`` right after it or the ``stock`` that refused it."""
-    results = edits.outcomes.join(commands.select("call_id", "tenant"), "call_id")
-    results = results.join(_carts_after(results.where("outcome = 'added'"), edits.history, products), "call_id", "left")
+
+def add_answers(commands: DataFrame, outcomes: DataFrame, history: DataFrame, products: DataFrame) -> DataFrame:
+    """Each add's ``outcome`` and ``message``, and the ``cart`` right after it or the ``stock`` that refused it.
+
+    ``outcomes`` and ``history`` are those of :class:`abasto.operators.carts.commands.Edits`, of any number of runs.
+    """
+    results = materialize(outcomes.join(commands.select("call_id", "tenant", "sku"), "call_id"), "add-outcomes")
+    results = results.join(_carts_after(results.where("outcome = 'added'"), history, products), "call_id", "left")
 
     outcome, sku = F.col("outcome"), F.expr("coalesce(sku, '')")
     qty, available, in_cart = (plain_text(F.col(name)) for name in ("qty", "available", "in_cart"))
@@ -77,15 +86,16 @@ def _carts_after(accepted: DataFrame, history: DataFrame, products: DataFrame) -
 
     A line's state is unfolded over the steps at which it held, so the work is that of the answers themselves.
     """
-    last_steps = accepted.groupBy("cart_id").agg(F.max("step").alias("last_step"))
+    last_steps = accepted.groupBy(*_CART_IN_RUN).agg(F.max("step").alias("last_step"))
     states = (
-        skew_join(history, last_steps, ["cart_id"])
-        .where("coalesce(until > 1, true)")
-        .withColumn("step", F.expr("explode(sequence(greatest(since, 1), coalesce(until - 1, last_step)))"))
+        skew_join(history, last_steps, _CART_IN_RUN)
+        .selectExpr("*", "greatest(since, 1) AS held_from", "least(until - 1, last_step) AS held_to")
+        .where("held_from <= held_to")
+        .withColumn("step", F.expr("explode(sequence(held_from, held_to))"))
     )
     # From here on, the cart after each call is a cart of its own, which has that call's id.
-    moments = accepted.selectExpr("cart_id", "step", "call_id", "line_id AS added_line")
-    lines = skew_join(states, moments, ["cart_id", "step"]).withColumn("cart_id", F.col("call_id")).drop("call_id")
+    moments = accepted.selectExpr(*_CART_IN_RUN, "step", "call_id", "line_id AS added_line")
+    lines = skew_join(states, moments, [*_CART_IN_RUN, "step"]).withColumn("cart_id", F.col("call_id")).drop("call_id")
     carts = accepted.selectExpr("call_id AS cart_id", "tenant")
     named = views.named_lines(carts, with_bonus_lines(materialize(lines, "carts-after-calls")), products)
 

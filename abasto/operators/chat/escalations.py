@@ -21,16 +21,21 @@ _LAST_TICKET = rf"""
 """
 
 
-def ticketed(escalations: DataFrame, companies: DataFrame, issued: DataFrame | None = None) -> DataFrame:
-    """Give each tenant's escalations consecutive tickets, in call order, after the highest on record or ``issued``."""
+def with_tickets(queued: DataFrame, companies: DataFrame, issued: DataFrame | None = None) -> DataFrame:
+    """Add ``ticket``: each row's ``position`` in its tenant's queue, after the highest on record or ``issued``."""
     last_tickets = companies.selectExpr("tenant", _LAST_TICKET)
     if issued is not None:
         known = last_tickets.union(issued.select("tenant", "ticket"))
         last_tickets = known.groupBy("tenant").agg(F.max("last_ticket").alias("last_ticket"))
+    return join_settings(queued, last_tickets).withColumn("ticket", F.expr("coalesce(last_ticket, 0) + position"))
+
+
+def ticketed(escalations: DataFrame, companies: DataFrame, issued: DataFrame | None = None) -> DataFrame:
+    """Give each tenant's escalations consecutive tickets, in call order."""
     escalations = escalations.where("tenant IS NOT NULL")
-    placed = numbered(escalations, ["tenant"], even_blocks(escalations, ["tenant"], "call_id"), ["call_id"])
-    return join_settings(placed, last_tickets).select(
-        "call_id", "tenant", F.expr("coalesce(last_ticket, 0) + position AS ticket"),
+    queued = numbered(escalations, ["tenant"], even_blocks(escalations, ["tenant"], "call_id"), ["call_id"])
+    return with_tickets(queued, companies, issued).select(
+        "call_id", "tenant", "ticket",
         "handoff.phone", "handoff.message_id",
         F.lit("TEXT").alias("message_type"),
         F.col("input_text").alias("message_text"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abasto.functions.text import comparable
-from abasto.learning.wordings import DEFINING_WEIGHT, SPANISH, Vocabulary, likeliest_labels
+from abasto.learning.wordings import DEFINING_WEIGHT, SPANISH, Vocabulary, likeliest_labels, term_tallies
 from abasto.operators.changes import with_match
 from abasto.operators.joins import join_settings, skew_join
 from abasto.operators.ordering import first_per
@@ -14,11 +14,14 @@ from abasto.sources.scratch import materialize
 # An entry answers a question if it has this share of the question's votes, and this much more than any other meaning.
 MIN_SIMILARITY = 0.45
 MIN_MARGIN = 0.2
+# Labelled questions also teach what else customers ask, so an entry that has some needs only this share of both.
+TAUGHT_ALLOWANCE = 0.55
 # The label for a question that no FAQ entry answers.
 NO_ENTRY = "none"
 
 _ENTRY = ["entry", "tenant"]
 _QUESTION = ["wording", "tenant"]
+_EXAMPLE = ["tenant", "label", "terms", "weight"]
 
 
 def faq_entries(companies: DataFrame) -> DataFrame:
@@ -44,31 +47,39 @@ def answer_by_wording(questions: DataFrame, companies: DataFrame) -> DataFrame:
     return join_settings(asked, faq_entries(companies), _QUESTION).fillna({"source": "none"})
 
 
+def learn_questions(labelled: DataFrame, vocabulary: Vocabulary = SPANISH) -> DataFrame:
+    """What questions with a ``faq_label`` teach all tenants, as a table to keep for :func:`answer_by_meaning`."""
+    counted = labelled.where("faq_label IS NOT NULL").groupBy(comparable("input_text").alias("wording"), _meant())
+    examples = counted.count().select(F.expr("string(NULL)"), "meant", vocabulary.terms("wording"), "count")
+    return materialize(term_tallies(examples.toDF(*_EXAMPLE)), "faq-terms")
+
+
 def answer_by_meaning(
     questions: DataFrame,
     companies: DataFrame,
-    labelled: DataFrame,
+    learned: DataFrame,
     min_similarity: float = MIN_SIMILARITY,
     min_margin: float = MIN_MARGIN,
     vocabulary: Vocabulary = SPANISH,
 ) -> DataFrame:
     """Add the FAQ ``question`` that is meant with its ``answer``, ``source`` and ``similarity``, or decline with nulls.
 
-    Meanings are learned from the tenant's own FAQ questions and from all ``labelled`` questions with a ``faq_label``.
+    Meanings are known from the tenant's own FAQ questions as they are today, and from what was ``learned``.
     A question is declined if it is unlike those, if two meanings are about as likely, or if the tenant has no answer to
     the one that wins. Each distinct wording is judged once.
     """
     entries = materialize(faq_entries(companies).withColumnRenamed("wording", "entry"), "faq-entries")
     own = entries.select("tenant", "entry", vocabulary.topics("entry"), F.lit(DEFINING_WEIGHT))
-    shared = labelled.where("faq_label IS NOT NULL").groupBy(comparable("input_text").alias("wording"), _meant())
-    shared = shared.count().select(F.lit(None), "meant", vocabulary.terms("wording"), "count")
-    examples = materialize(own.union(shared).toDF("tenant", "label", "terms", "weight"), "faq-examples")
+    tallies = materialize(term_tallies(own.toDF(*_EXAMPLE)), "entry-terms").unionByName(learned)
+    taught = learned.select(F.explode(F.map_keys("own")).alias("label")).distinct()
 
     asked = questions.withColumn("wording", comparable("input_text"))
-    wordings = asked.select(*_QUESTION).distinct().withColumn("terms", vocabulary.terms("wording"))
+    wordings = asked.where("wording != ''").select(*_QUESTION).distinct()
+    labels = likeliest_labels(wordings.withColumn("terms", vocabulary.terms("wording")), _QUESTION, tallies)
+    needed = F.when(F.col("is_taught"), TAUGHT_ALLOWANCE).otherwise(1)
     scores = (
-        likeliest_labels(wordings, _QUESTION, examples)
-        .where((F.col("share") >= min_similarity) & (F.col("margin") >= min_margin))
+        with_match(labels, taught, ["label"], "is_taught")
+        .where((F.col("share") >= needed * min_similarity) & (F.col("margin") >= needed * min_margin))
         .selectExpr(*_QUESTION, "label AS entry", "share AS similarity")
         .unionByName(entries.selectExpr("entry AS wording", *_ENTRY, "1D AS similarity"))
     )

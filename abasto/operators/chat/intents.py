@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,11 @@ class Phrases:
     search: tuple[str, ...] = ("busco X", "necesito X", "a ver tus X", "que X tienes")
     more: tuple[str, ...] = ("mas", "siguiente", "otras", "mas opciones")
 
+    def lists(self, words: Column) -> Column:
+        """Whether plain words are one of the phrases, accents aside."""
+        patterns = (".+".join(map(re.escape, phrase.split("X"))) for action in astuple(self) for phrase in action)
+        return fold_accents(words).rlike(rf"\A(?:{'|'.join(patterns)})\z")
+
 
 FIXED_PHRASES = Phrases()
 
@@ -41,18 +46,29 @@ def with_text(messages: DataFrame) -> DataFrame:
 
 def classified(messages: DataFrame, customers: DataFrame, phrases: Phrases = FIXED_PHRASES) -> DataFrame:
     """Add ``customer_id``, ``intent``, ``search_query`` and ``page``, judging the ``words`` of each ``text`` alone."""
+    return of_customers(phrased(messages, phrases), customers)
+
+
+def of_customers(requests: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add each sender's ``customer_id``. Whatever anyone else asks for, they are only ``unidentified``."""
+    refused = {"intent": "'unidentified'", "search_query": "NULL", "page": "NULL"}
+    return identified(requests, "sender", customers).withColumns(
+        {name: F.expr(f"nvl2(customer_id, {name}, {value})") for name, value in refused.items()}
+    )
+
+
+def phrased(messages: DataFrame, phrases: Phrases = FIXED_PHRASES, text: str = "text") -> DataFrame:
+    """Add the plain ``words`` of each ``text``, and the ``intent``, ``search_query`` and ``page`` that they ask for."""
     folded = fold_accents("words")
     intent = (
-        F.when(F.isnull("customer_id"), "unidentified")
-        .when(folded.isin(*phrases.categories), "categories")
+        F.when(folded.isin(*phrases.categories), "categories")
         .when(folded.isin(*phrases.promotions), "promotions")
         .when(folded.isin(*phrases.more), "more")
         .when(F.isnotnull("_product"), "search")
         .otherwise("other")
     )
     return (
-        identified(messages, "sender", customers)
-        .withColumn("words", plain_words("text"))
+        messages.withColumn("words", plain_words(text))
         .withColumn("_product", _product(F.col("words"), phrases))
         .withColumn("intent", intent)
         .selectExpr(
@@ -64,18 +80,17 @@ def classified(messages: DataFrame, customers: DataFrame, phrases: Phrases = FIX
     )
 
 
-def continued(requests: DataFrame, lists: Sequence[str] = ("search",)) -> DataFrame:
-    """The "more" requests, each with what it ``continues``: the ``intent``, ``search_query`` and next ``page`` of the
-    session's latest earlier request with an intent in ``lists``. It is null when there is none.
+def continued(requests: DataFrame, session: Sequence[str] = tuple(SESSION)) -> DataFrame:
+    """The "more" requests, each with what it ``continues``: the ``search_query`` and next ``page`` of the session's
+    latest earlier search. It is null when there is none.
     """
     is_more = F.col("intent") == "more"
-    turns = requests.where(F.col("intent").isin("more", *lists))
-    along_session = (SESSION, even_blocks(turns, SESSION, "event_id"), ["event_id"])
+    turns = requests.where("intent IN ('search', 'more')")
+    along_session = (session, even_blocks(turns, session, "event_id"), ["event_id"])
     counted = over_earlier(turns, *along_session, sums={"n_more": is_more.cast("int")})
-    opening = F.when(~is_more, F.struct("event_id", "intent", "search_query", "n_more"))
+    opening = F.when(~is_more, F.struct("event_id", "search_query", "page", "n_more"))
     continues = F.expr("""
-        IF(opening IS NULL, NULL,
-           struct(opening.intent, opening.search_query, CAST(n_more - opening.n_more + 2 AS int) AS page))
+        IF(opening IS NULL, NULL, struct(opening.search_query, int(opening.page + n_more - opening.n_more + 1) AS page))
     """)
     opened = over_earlier(counted, *along_session, maxima={"opening": opening})
     return opened.where(is_more).select(*requests.columns, continues.alias("continues"))

@@ -1,5 +1,7 @@
 """Messages that point at products, by their number in the last list shown or by name: questions and orders."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,8 @@ PRICE_REPLY = f"*%s* cuesta {CURRENCY_SIGN}%s, con impuesto."
 NO_PRODUCT_REPLY = "No ubico ese producto. Escribe *busco* y su nombre, y luego pregúntame por su número."
 ONE_AT_A_TIME = "Atendí solo tu primera consulta; envíame la otra en un mensaje aparte."
 
-_AND = " y "
+AND = " y "
+_POINTER = rf"(?:^| )(?:del|el|numero) ([0-9]+|{'|'.join(ORDINALS)})(?: |$)"
 _QUESTION = rf"\A(?:dame el )?({'|'.join(STOCK_QUESTIONS + PRICE_QUESTIONS)})(?: del ([0-9]+)| de (.+))?\z"
 _ORDER = rf"\A(?:{'|'.join(ORDER_VERBS)}) ([0-9]{{1,9}}) (?:del ([0-9]+|{'|'.join(ORDINALS)})|(?:de )?(.+))\z"
 
@@ -39,13 +42,11 @@ def answered_questions(
 
     A question without number or name means the whole last list. Of two requests in a message, the first is served.
     """
-    first_request = F.substring_index("words", _AND, 1)
-    questions, products = _resolved(messages, _mention(first_request, _QUESTION), tables, default_list)
+    questions, products = _resolved(messages, question(F.col("words")), tables, default_list)
     rows = questions.join(labeller.with_label(products).drop(*CUSTOMER), "event_id", "left")
 
-    is_stock, name = F.col("asked").isin(*STOCK_QUESTIONS), F.coalesce("name", "sku")
-    price = F.concat_ws("\n", F.format_string(PRICE_REPLY, name, price_text(F.col("gross_price"))), "promo_label")
-    answer = F.when(F.isnull("sku"), NO_PRODUCT_REPLY).when(is_stock, F.format_string(STOCK_REPLY, name, "stock"))
+    is_stock = F.col("asked").isin(*STOCK_QUESTIONS)
+    answer = F.when(F.isnull("sku"), NO_PRODUCT_REPLY).otherwise(answer_text(is_stock))
     return rows.select(
         "event_id",
         F.expr("coalesce(place, 0) AS position"),
@@ -54,7 +55,7 @@ def answered_questions(
         "name",
         F.when(is_stock, F.col("stock")).alias("stock"),
         *(F.when(~is_stock, F.col(column)).alias(column) for column in ("gross_price", "promo_label")),
-        F.concat_ws("\n", answer.otherwise(price), F.when(F.col("words").contains(_AND), ONE_AT_A_TIME)).alias("reply"),
+        F.concat_ws("\n", answer, F.when(F.col("words").contains(AND), ONE_AT_A_TIME)).alias("reply"),
     )
 
 
@@ -71,13 +72,62 @@ def orders(messages: DataFrame, tables: Tables, default_list: str = DEFAULT_LIST
     )
 
 
+def question(words: Column) -> Column:
+    """The mention in a message whose first request is a listed stock or price question; else null."""
+    return _mention(F.substring_index(words, AND, 1), _QUESTION)
+
+
+def loose_mention(words: Column, name: Column) -> Column:
+    """The mention in a freely worded question: the number that it points at anywhere, or else ``name``."""
+    number = _number(non_empty(F.regexp_extract(fold_accents(words), _POINTER, 1)))
+    return F.struct(words.alias("asked"), number.alias("number"), F.when(number.isNull(), name).alias("name"))
+
+
+def answer_text(is_stock: Column) -> Column:
+    """A product's stock, or else its price and promotions."""
+    name = F.coalesce("name", "sku")
+    price = F.concat_ws("\n", F.format_string(PRICE_REPLY, name, price_text(F.col("gross_price"))), "promo_label")
+    return F.when(is_stock, F.format_string(STOCK_REPLY, name, "stock")).otherwise(price)
+
+
+def meant_products(mentions: DataFrame, pages: DataFrame, log: Sequence[str] = ()) -> DataFrame:
+    """The products that each message with a ``mention`` means, with their ``place`` on the page that they come from.
+
+    That is the message's own page if it gives a name, and else the session's last page that ``is_shown``. The columns
+    in ``log`` tell apart logs that have sessions and event ids of their own.
+    """
+    session = [*SESSION, *log]
+    shown = pages.where("is_shown").select("event_id", *session).distinct()
+    asking = mentions.select("event_id", *session, "customer_id", "mention")
+    timeline = asking.unionByName(shown, allowMissingColumns=True)
+    last_list = {"last_list": F.expr("IF(mention IS NULL, event_id, NULL)")}
+    pointers = (
+        over_earlier(timeline, session, even_blocks(timeline, session, "event_id"), ["event_id"], maxima=last_list)
+        .where("mention IS NOT NULL")
+        .selectExpr(
+            "event_id", *log, *CUSTOMER, "mention.number", "mention.name IS NOT NULL AS is_named",
+            "nvl2(mention.name, event_id, last_list) AS page_id",
+        )
+    )
+    listed = pages.selectExpr(
+        "event_id AS page_id", *log, f"(position - 1) % {PAGE_SIZE} + 1 AS place",
+        "sku", "name", "stock", "gross_price", "is_exact",
+    )
+    return skew_join(pointers, listed, ["page_id", *log]).where("coalesce(number = place, true)")
+
+
 def _mention(words: Column, pattern: str) -> Column:
     """What is ``asked`` and the ``number`` or ``name``, from the pattern's three groups; null if it does not match."""
     asked, number, name = (non_empty(F.regexp_extract(fold_accents(words), pattern, group)) for group in (1, 2, 3))
-    # A number too large to read is in no list, like 0. A name is cut out with its own accents.
-    number = F.coalesce(number.try_cast("int"), F.array_position(F.lit(list(ORDINALS)), number))
+    # A name is cut out with its own accents.
     name = F.when(name.isNotNull(), F.right(words, F.length(name)))
-    return F.when(asked.isNotNull(), F.struct(asked.alias("asked"), number.alias("number"), name.alias("name")))
+    mention = F.struct(asked.alias("asked"), _number(number).alias("number"), name.alias("name"))
+    return F.when(asked.isNotNull(), mention)
+
+
+def _number(written: Column) -> Column:
+    """Digits or an ordinal. A number too large to read is in no list, like 0."""
+    return F.coalesce(written.try_cast("int"), F.array_position(F.lit(list(ORDINALS)), written))
 
 
 def _resolved(messages: DataFrame, mention: Column, tables: Tables, default_list: str) -> tuple[DataFrame, DataFrame]:
@@ -98,21 +148,4 @@ def _resolved(messages: DataFrame, mention: Column, tables: Tables, default_list
         .where("search_query IS NOT NULL")
     )
     pages = materialize(search_pages(searches, tables, default_list, carried=["sender", "is_shown"]), "chat-pages")
-
-    shown = pages.where("is_shown").select("event_id", *SESSION).distinct()
-    timeline = mentions.select(*asker, "mention").unionByName(shown, allowMissingColumns=True)
-    last_list = {"last_list": F.expr("IF(mention IS NULL, event_id, NULL)")}
-    pointers = (
-        over_earlier(timeline, SESSION, even_blocks(turns, SESSION, "event_id"), ["event_id"], maxima=last_list)
-        .where("mention IS NOT NULL")
-        .selectExpr(
-            "event_id", *CUSTOMER, "mention.number", "mention.name IS NOT NULL AS is_named",
-            "nvl2(mention.name, event_id, last_list) AS page_id",
-        )
-    )
-    listed = pages.selectExpr(
-        "event_id AS page_id", f"(position - 1) % {PAGE_SIZE} + 1 AS place",
-        "sku", "name", "stock", "gross_price", "is_exact",
-    )
-    products = skew_join(pointers, listed, ["page_id"]).where("coalesce(number = place, true)")
-    return mentions.select("event_id", *CUSTOMER, "words", "mention.asked"), products
+    return mentions.select("event_id", *CUSTOMER, "words", "mention.asked"), meant_products(mentions, pages)

@@ -1,62 +1,28 @@
-"""Answering chat turns from the catalog."""
+"""Searching the catalog for chat turns."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from abasto.functions.money import price_text
-from abasto.functions.text import in_order
-from abasto.operators.catalog.contexts import at_route_store
-from abasto.operators.catalog.search import ProductSearch, page_summaries, promotion_pages
-from abasto.operators.catalog.shelves import Shelves, category_menus, listable_products
-from abasto.operators.chat.intents import classified, continued, with_text
+from abasto.operators.catalog.index import SearchIndex
+from abasto.operators.catalog.search import ProductSearch, page_summaries
 from abasto.operators.chat.model_output import with_image_result
-from abasto.operators.chat.rendering import product_cards, product_list
-from abasto.operators.chat.understanding import understood
+from abasto.operators.chat.rendering import product_list
 from abasto.operators.customers.identity import identified
-from abasto.operators.promotions.eligibility import PromotionBook
-from abasto.operators.promotions.labels import COMPACT, DETAILED, Labeller
-from abasto.settings import CURRENCY_SIGN, DEFAULT_LIST
-from abasto.sources.schemas import CUSTOMER
-from abasto.sources.scratch import materialize, side_by_side
+from abasto.operators.promotions.labels import Labeller
+from abasto.settings import DEFAULT_LIST
 from abasto.sources.tables import Tables
 
-# Whoever orders goods by name, or asks about their stock or price, is shown their list to pick from.
-ABOUT_GOODS = ("cart", "stock", "price")
-
-# What the agent says around a list, and for each action when it has no list to show.
-PAGE_OPENING = "🛒 Opciones %s a %s de %s:"
-PAGE_CLOSING = "Responde con el número del producto que quieres."
-PAGE_CLOSING_WITH_MORE = "Responde con el número del producto, o escribe *más* para seguir viendo."
-MENU_OPENING = "Estas son las categorías que tengo para ti (precios sin impuesto):"
-MENU_ITEM = f"%s. *%s* (%s) — de {CURRENCY_SIGN}%s a {CURRENCY_SIGN}%s"
-FALLBACK_REPLIES = {
-    "unidentified": "Para atenderte necesito tu código de cliente. ¿Me lo compartes?",
-    "unreadable": "No logré entender tu mensaje. ¿Me escribes qué producto buscas?",
-    "search": "No encontré ese producto en tu catálogo. Escribe *qué hay* para ver las categorías.",
-    "promotions": "Por ahora no hay promociones en tu catálogo.",
-    "categories": "Por ahora no hay productos disponibles en tu catálogo.",
-    "list_ended": "Ya no quedan más opciones en esa lista. ¿Buscas otro producto?",
-    "more": "¿De qué producto quieres ver opciones?",
-    "cart": "Para pedir, escribe *dame*, la cantidad y el producto, o *del* y su número en la lista.",
-    "stock": "Escribe *cuánto hay del* y el número del producto en la lista.",
-    "price": "Escribe *precio del* y el número del producto en la lista.",
-    "faq": "Esa consulta no es del catálogo; la responde nuestro servicio de preguntas frecuentes.",
-    "escalate": "Esa gestión la atiende una persona de nuestro equipo.",
-    "other": "Te ayudo con el catálogo: escribe *busco* y un producto, *qué hay* o *promociones*.",
-}
-
 
 def search_answers(
     requests: DataFrame,
     tables: Tables,
     labeller: Labeller,
     default_list: str = DEFAULT_LIST,
-    shelves: Shelves | None = None,
+    index: SearchIndex | None = None,
 ) -> DataFrame:
     """Add the paging state and the ``reply`` text to classified requests that have a ``search_query`` and ``page``."""
-    pages = labeller.with_label(search_pages(requests, tables, default_list, shelves))
+    pages = labeller.with_label(search_pages(requests, tables, default_list, index))
     asked = requests.selectExpr("event_id", "tenant", "sender", "customer_id", "search_query", "page AS asked_page")
     return page_summaries(asked, pages, "event_id", product_list().alias("reply")).selectExpr(
         "event_id", "tenant", "sender", "customer_id", "search_query", "asked_page AS page",
@@ -74,95 +40,12 @@ def photo_matches(messages: DataFrame, tables: Tables, default_list: str = DEFAU
     return search_pages(identified(photos, "sender", tables["customer_master"]), tables, default_list)
 
 
-def agent_replies(
-    messages: DataFrame,
-    labelled: DataFrame,
-    tables: Tables,
-    book: PromotionBook,
-    default_list: str = DEFAULT_LIST,
-    cards: bool = False,
-) -> DataFrame:
-    """A ``reply`` to every message, typed, spoken or photographed, with the ``action`` that was taken.
-
-    What a message asks for is learned from the ``labelled`` ones. The session's memory is its last list: "more" turns
-    the page of the latest search or list of promotions, which with ``cards`` is sent as image cards. Every product and
-    price in a reply comes from the customer's own catalog.
-    """
-    turns = _turns(messages, labelled, tables)
-    offers = turns.where("action = 'promotions'").selectExpr("event_id", *CUSTOMER, "page", "string(NULL) AS store")
-    offers = at_route_store(offers, tables["customer_master"])
-    detailed, compact = (Labeller(book, tables["products"], style) for style in (DETAILED, COMPACT))
-    found, offered = side_by_side(
-        tables.spark,
-        lambda: detailed.with_label(search_pages(turns.where("action = 'search'"), tables, default_list)),
-        lambda: promotion_pages(offers, tables, compact, default_list),
-    )
-    menus = _menu_texts(turns.where("action = 'categories'"), tables, default_list)
-    lists = _page_texts(found, cards).union(_page_texts(offered, cards)).union(menus)
-    fallbacks = F.create_map(*(F.lit(text) for pair in FALLBACK_REPLIES.items() for text in pair))
-    return turns.join(lists, "event_id", "left").select(
-        "event_id", "tenant", "sender", "customer_id", "intent", "action", "search_query", "page",
-        F.expr("int(coalesce(n_listed, 0)) AS n_listed"),
-        F.coalesce("text", fallbacks[F.expr("IF(page > 1, 'list_ended', action)")], fallbacks["other"]).alias("reply"),
-    )
-
-
 def search_pages(
-    turns: DataFrame, tables: Tables, default_list: str, shelves: Shelves | None = None, carried: Sequence[str] = ()
+    turns: DataFrame, tables: Tables, default_list: str, index: SearchIndex | None = None, carried: Sequence[str] = ()
 ) -> DataFrame:
     """The products on the ``page`` of each turn's ``search_query``, in its customer's own store."""
     requests = turns.selectExpr(
         "event_id", "tenant", "nullif(customer_id, '') AS customer_id", "search_query", "page",
         "search_query AS input_text", "string(NULL) AS store", *carried,
     )
-    return ProductSearch(requests, tables, default_list, shelves).pages()
-
-
-def _turns(messages: DataFrame, labelled: DataFrame, tables: Tables) -> DataFrame:
-    """Every message with its ``intent`` and the ``action``, ``search_query`` and ``page`` that answer it."""
-    heard = classified(with_image_result(with_text(messages)), tables["customer_master"]).selectExpr(
-        "event_id", "tenant", "sender", "customer_id", "words", "intent AS phrase", "search_query AS phrase_query",
-        "nullif(photo.search_query, '') AS photo_query",
-    )
-    heard = understood(materialize(heard, "heard-messages"), labelled, listable_products(tables))
-    # A fixed phrase is certain unless it has a free part: "necesito ..." need not be about goods.
-    intent = f"""
-        CASE WHEN phrase NOT IN ('search', 'other') THEN phrase
-             WHEN words IS NULL THEN nvl2(photo_query, 'search', 'unreadable')
-             WHEN names_goods AND meant IN {ABOUT_GOODS} THEN 'search'
-             WHEN meant = 'other' THEN phrase
-             ELSE meant END
-    """
-    sought = "CASE WHEN words IS NULL THEN photo_query WHEN names_goods THEN sought ELSE nvl(phrase_query, sought) END"
-    turns = heard.withColumn("intent", F.expr(intent)).selectExpr(
-        "event_id", "tenant", "sender", "customer_id", "intent",
-        f"IF(intent = 'search', {sought}, NULL) AS search_query",
-        "IF(intent IN ('search', 'promotions'), 1, NULL) AS page",
-    )
-    turns = materialize(turns, "chat-turns")
-    follow_ups = continued(turns, ("search", "promotions")).withColumns(
-        {
-            "action": F.coalesce("continues.intent", "intent"),
-            "search_query": F.col("continues.search_query"),
-            "page": F.col("continues.page"),
-        }
-    )
-    direct = turns.where("intent != 'more'").withColumn("action", F.col("intent"))
-    return materialize(direct.unionByName(follow_ups.drop("continues")), "chat-actions")
-
-
-def _page_texts(pages: DataFrame, cards: bool) -> DataFrame:
-    opening = F.format_string(PAGE_OPENING, F.min("position"), F.max("position"), F.max("total"))
-    closing = F.when(F.bool_or("has_more"), PAGE_CLOSING_WITH_MORE).otherwise(PAGE_CLOSING)
-    return _texts(pages, opening, product_cards() if cards else product_list(), closing)
-
-
-def _menu_texts(turns: DataFrame, tables: Tables, default_list: str) -> DataFrame:
-    menus = category_menus(turns.select("event_id", *CUSTOMER), tables, default_list)
-    prices = (price_text(F.col(name)) for name in ("min_price", "max_price"))
-    item = F.format_string(MENU_ITEM, "position", "category", "n_products", *prices)
-    return _texts(menus, F.lit(MENU_OPENING), in_order("position", item))
-
-
-def _texts(rows: DataFrame, *parts: Column) -> DataFrame:
-    return rows.groupBy("event_id").agg(F.count("*").alias("n_listed"), F.concat_ws("\n", *parts).alias("text"))
+    return ProductSearch(requests, tables, default_list, index).pages()

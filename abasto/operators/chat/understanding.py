@@ -4,14 +4,21 @@ Every word is looked up in the tenant's own catalog. The words found there make
 placeholder before the intent is learned or told, so what is learned about one product holds for all.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abasto.functions.text import fold_accents, plain_words
-from abasto.learning.wordings import DEFINING_WEIGHT, SPANISH, Vocabulary, likeliest_labels
+from abasto.learning.wordings import DEFINING_WEIGHT, SPANISH, likeliest_labels, term_tallies
+from abasto.operators.catalog.shelves import listable_products
+from abasto.operators.changes import with_match
+from abasto.operators.chat.faq import faq_entries
 from abasto.operators.chat.intents import FIXED_PHRASES
 from abasto.operators.joins import skew_join
 from abasto.sources.scratch import materialize
+from abasto.sources.store import Version
+from abasto.sources.tables import Tables
 
 # Stands for goods, as it does in the fixed phrases. No lower-case message has it.
 _GOODS = "X"
@@ -22,68 +29,104 @@ STARTER_EXAMPLES = {
     "promotions": FIXED_PHRASES.promotions,
     "search": (*FIXED_PHRASES.search, _GOODS),
     "more": FIXED_PHRASES.more,
+    "stock": ("stock", "existencia"),
+    "price": ("precio", "cuesta"),
     "cart": ("mi carrito",),
     "escalate": ("hablar con un vendedor",),
 }
 
 # Below this share of the votes, a message is a search if it names goods and otherwise not understood.
 MIN_SHARE = 0.25
+# A word that stood beside goods in this many wordings is part of asking, and no misspelt product.
+MIN_ASKING_WORDINGS = 3
 
 _WORDING = ["words", "tenant"]
+# Compared with accents, so that "té" is goods although "te" is not.
+_NOT_GOODS = sorted({"", *SPANISH.stop_words, *" ".join(map(" ".join, STARTER_EXAMPLES.values())).split()})
+_SAVED = ("intent_terms", "asking_words")
+
+
+@dataclass(frozen=True)
+class IntentModel:
+    """What was learned, as the ``tallies`` of terms and the ``asking_words``, beside today's ``catalog`` of words."""
+
+    tallies: DataFrame
+    asking_words: DataFrame
+    catalog: DataFrame
+
+    @classmethod
+    def learned(cls, labelled: DataFrame, tables: Tables) -> "IntentModel":
+        """From messages with plain ``words`` and an ``intent_label``, the tenants' FAQ questions and the starters."""
+        catalog = _catalog_words(tables)
+        questions = faq_entries(tables["companies"]).select(plain_words("question"), "tenant", F.lit("faq"))
+        counted = labelled.select(*_WORDING, "intent_label").union(questions).groupBy(*_WORDING, "intent_label").count()
+        counted = materialize(counted.dropna(), "labelled-wordings")
+        parsed = materialize(_parsed(counted.select(*_WORDING).distinct(), catalog), "parsed-wordings")
+
+        examples = skew_join(counted, parsed, _WORDING).selectExpr("intent_label AS label", "terms", "count AS weight")
+        examples = examples.unionByName(_starters(tables.spark)).selectExpr("*", "string(NULL) AS tenant")
+        beside_goods = parsed.where("names_goods").select(F.explode("others").alias("word")).groupBy("word").count()
+        asking_words = beside_goods.where(F.col("count") >= MIN_ASKING_WORDINGS).select("word")
+        return cls(materialize(term_tallies(examples), "intent-terms"), asking_words, catalog)
+
+    @classmethod
+    def loaded(cls, version: Version, tables: Tables) -> "IntentModel":
+        return cls(*map(version.read, _SAVED), _catalog_words(tables))
+
+    def saved(self) -> dict[str, DataFrame]:
+        """The tables to publish for :meth:`loaded`."""
+        return dict(zip(_SAVED, (self.tallies, self.asking_words)))
+
+    def understood(self, messages: DataFrame) -> DataFrame:
+        """Add to messages with plain ``words`` the intent that is ``meant`` and, for a search, the words ``sought``.
+
+        A message that ``names_goods`` seeks those, in the catalog's spelling. Any other seeks its words that are not
+        part of asking.
+        """
+        wordings = materialize(messages.select(*_WORDING).dropna().distinct(), "wordings")
+        parsed = materialize(_parsed(wordings, self.catalog, self.asking_words), "parsed-wordings")
+        labels = likeliest_labels(parsed, _WORDING, self.tallies).where(F.col("share") >= MIN_SHARE)
+        meanings = parsed.join(labels, _WORDING, "left").selectExpr(
+            *_WORDING, "coalesce(label, IF(names_goods, 'search', 'other')) AS meant", "names_goods", "sought"
+        )
+        return skew_join(messages, meanings, _WORDING, "left")
 
 
-def understood(
-    messages: DataFrame, labelled: DataFrame, products: DataFrame, vocabulary: Vocabulary = SPANISH
-) -> DataFrame:
-    """Add to messages with plain ``words`` the intent that is ``meant`` and, for a search, the words ``sought``.
-
-    ``labelled`` are messages with ``words`` and an ``intent_label``; ``products`` have a ``search_text``. A message
-    that ``names_goods`` seeks those, in the catalog's spelling. Any other seeks its words that are not part of asking.
-    """
-    labelled = labelled.where("intent_label IS NOT NULL").groupBy(*_WORDING, "intent_label").count()
-    wordings = messages.select(*_WORDING).union(labelled.select(*_WORDING)).dropna().distinct()
-    parsed = materialize(_parsed(wordings, products, vocabulary), "parsed-wordings")
-
-    examples = skew_join(labelled, parsed, _WORDING).selectExpr("intent_label AS label", "terms", "count AS weight")
-    examples = examples.unionByName(_starters(messages.sparkSession, vocabulary))
-    for_all_tenants = examples.selectExpr("*", "string(NULL) AS tenant")
-    labels = likeliest_labels(parsed, _WORDING, for_all_tenants).where(F.col("share") >= MIN_SHARE)
-    meanings = parsed.join(labels, _WORDING, "left").selectExpr(
-        *_WORDING, "coalesce(label, IF(names_goods, 'search', 'other')) AS meant", "names_goods", "sought"
-    )
-    return skew_join(messages, meanings, _WORDING, "left")
-
-
-def _parsed(wordings: DataFrame, products: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each wording with its ``terms``, whether it ``names_goods``, and the words ``sought``."""
-    asking = {word for texts in STARTER_EXAMPLES.values() for text in texts for word in text.split()}
-    # Compared with accents, so that "té" is goods although "te" is not.
-    not_goods = sorted({"", *asking, *vocabulary.stop_words})
-    catalog = (
-        products.select("tenant", F.explode(F.split(plain_words("search_text"), " ")).alias("word"))
-        .where(~F.col("word").isin(not_goods) & ~F.col("word").rlike(r"\A[0-9]+\z"))
+def _catalog_words(tables: Tables) -> DataFrame:
+    """The shortest ``spelling`` of each ``form`` of a word in a tenant's products."""
+    spellings = (
+        listable_products(tables)
+        .select("tenant", F.explode(F.split(plain_words("search_text"), " ")).alias("word"))
+        .where(~F.col("word").isin(_NOT_GOODS) & ~F.col("word").rlike(r"\A[0-9]+\z"))
         .groupBy(_base_form("word").alias("form"), "tenant")
         .agg(F.expr("min(struct(length(word), word)).word AS spelling"))
     )
+    return materialize(spellings, "catalog-words")
+
+
+def _parsed(wordings: DataFrame, catalog: DataFrame, asking_words: DataFrame | None = None) -> DataFrame:
+    """Each wording with its ``terms``, whether it ``names_goods``, the ``others`` of its words and those ``sought``."""
     words = wordings.select(*_WORDING, F.posexplode(F.split("words", " ")).alias("place", "word"))
-    words = words.where(~F.col("word").isin(not_goods)).select(
-        F.sha2("words", 224).alias("digest"), "tenant", "place", _base_form("word").alias("form")
+    words = words.where(~F.col("word").isin(_NOT_GOODS)).select(
+        F.sha2("words", 224).alias("digest"), "tenant", "place", "word", _base_form("word").alias("form")
+    )
+    words, is_other = skew_join(words, catalog, ["form", "tenant"], "left"), ~fold_accents("word").isin(_NOT_GOODS)
+    if asking_words is not None:
+        words, is_other = with_match(words, asking_words, ["word"], "asks"), is_other & ~F.col("asks")
+    sorted_out = words.where(F.isnotnull("spelling") | is_other).groupBy("digest", "tenant").agg(
+        F.expr("sort_array(collect_list(nvl2(spelling, struct(place, spelling), NULL))) AS goods"),
+        F.expr("sort_array(collect_list(nvl2(spelling, NULL, struct(place, word)))).word AS others"),
     )
-    goods = skew_join(words, catalog, ["form", "tenant"]).groupBy("digest", "tenant")
-    goods = goods.agg(F.expr("sort_array(collect_list(struct(place, spelling))) AS goods"))
 
     masked = F.expr(f"transform(split(words, ' '), (word, n) -> IF(array_contains(goods.place, n), '{_GOODS}', word))")
     masked = F.regexp_replace(fold_accents(F.array_join(masked, " ")), f"{_GOODS}[{_GOODS} ]*{_GOODS}", _GOODS)
-    others = F.filter(F.split("words", " "), lambda word: ~fold_accents(word).isin(not_goods))
     return (
         wordings.withColumn("digest", F.sha2("words", 224))
-        .join(goods, ["digest", "tenant"], "left")
-        .withColumn("masked", masked)
+        .join(sorted_out, ["digest", "tenant"], "left")
+        .withColumns({"masked": masked, "names_goods": F.expr("coalesce(size(goods) > 0, false)")})
         .select(
-            *_WORDING,
-            vocabulary.terms("masked").alias("terms"),
-            F.isnotnull("goods").alias("names_goods"),
-            F.array_join(F.array_distinct(F.coalesce("goods.spelling", others)), " ").alias("sought"),
+            *_WORDING, SPANISH.terms("masked").alias("terms"), "names_goods", "others",
+            F.expr("concat_ws(' ', array_distinct(IF(names_goods, goods.spelling, others))) AS sought"),
         )
     )
 
@@ -93,8 +136,8 @@ def _base_form(word: str) -> Column:
     return F.regexp_replace(fold_accents(word), r"(?<=..)(?:es|e|s)\z", "")
 
 
-def _starters(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
+def _starters(spark: SparkSession) -> DataFrame:
     pairs = [[label, text] for label, texts in STARTER_EXAMPLES.items() for text in texts]
     listed = spark.range(1, numPartitions=1).select(F.explode(F.lit(pairs)).alias("pair"))
-    label, terms = F.col("pair")[0], vocabulary.terms(F.col("pair")[1])
+    label, terms = F.col("pair")[0], SPANISH.terms(F.col("pair")[1])
     return listed.select(label.alias("label"), terms.alias("terms"), F.lit(DEFINING_WEIGHT).alias("weight"))

@@ -1,10 +1,10 @@
 """Ranks and running aggregates that never send all rows of a key to one task."""
 
-import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from abasto.operators.joins import estimated_bytes, key_hash, skew_join
 
@@ -23,14 +23,25 @@ def even_blocks(rows: DataFrame, keys: Sequence[str], *order: str) -> Column | N
     if estimated_bytes(rows) <= ROWS_PER_BLOCK:
         return None
     steps = (F.nvl(F.expr(step).cast("long"), F.lit(_LEAST)) for step in order)
-    place = F.array(*([key_hash(keys)] if keys else []), *steps)
-    drawn = rows.select(place.alias("place")).where(F.pmod(F.xxhash64("place"), ROWS_PER_BLOCK) == 0)
-    bounds = drawn.orderBy(F.xxhash64("place")).take((1 << _SEARCH_STEPS) - 1)
+    return _range_number(rows, F.array(*([key_hash(keys)] if keys else []), *steps), ROWS_PER_BLOCK)
+
+
+def even_ranges(rows: DataFrame, place: Column, size: int) -> Column:
+    """A number that never decreases along ``place``, a struct or list, and that about ``size`` rows share."""
+    number = _range_number(rows, place, size)
+    return F.lit(0) if number is None else number
+
+
+def _range_number(rows: DataFrame, place: Column, size: int) -> Column | None:
+    """How many bounds a row has passed, where every ``size``-th row by hash is a bound; None if no row is."""
+    drawn = rows.select(place.alias("place")).where(F.pmod(F.xxhash64("place"), size) == 0)
+    bounds = drawn.orderBy(F.xxhash64("place")).select(F.to_json("place")).take((1 << _SEARCH_STEPS) - 1)
     if not bounds:
         return None
-    listed = F.from_json(F.lit(json.dumps(sorted(bound for (bound,) in bounds))), "array<array<long>>")
+    document = f"[{','.join(bound for (bound,) in bounds)}]"
+    listed = F.sort_array(F.from_json(F.lit(document), ArrayType(drawn.schema["place"].dataType)))
     return F.aggregate(
-        F.lit([1 << step for step in reversed(range(_SEARCH_STEPS))]),
+        F.lit([1 << step for step in reversed(range(len(bounds).bit_length()))]),
         F.lit(0),
         lambda passed, step: F.when(F.get(listed, passed + step - 1) <= place, passed + step).otherwise(passed),
     )

@@ -47,8 +47,8 @@ _REACHED = """
 
 
 def free_units(pivot: Column, per_each: Column, free_qty: Column) -> Column:
-    """``free_qty`` for every full ``per_each``: 2 free per 6 gives 4 at 13."""
-    return money(F.floor(F.try_divide(pivot, per_each)) * free_qty)
+    """``free_qty`` for every full ``per_each``: 2 free per 6 gives 4 at 13. The type holds any result."""
+    return (F.floor(F.try_divide(pivot, per_each)) * free_qty).cast("decimal(38,4)")
 
 
 def sale_lines(lines: DataFrame, carts: DataFrame, book: PromotionBook) -> DataFrame:
@@ -73,21 +73,16 @@ def reached_tiers(located_lines: DataFrame, book: PromotionBook, *details: str |
 
 
 def tier_offers(located_lines: DataFrame, book: PromotionBook, *details: str | Column) -> DataFrame:
-    """:func:`reached_tiers` with what each tier gives: ``pct``, ``bonus_qty`` of ``bonus_sku``; null for nothing."""
+    """:func:`reached_tiers` with what each tier gives: ``pct``, ``bonus_units`` of ``bonus_sku``; null if none."""
     return ladder_offers(with_ladders(located_lines, book, F.col("name").alias("note"), *details))
 
 
 def ladder_offers(lines: DataFrame) -> DataFrame:
-    """:func:`tier_offers` for lines that have their ladders. Free goods too many to store are flagged, not given."""
+    """:func:`tier_offers` for lines that have their ladders."""
     gift, pivot = F.expr("IF(tier_rank = 0, tier.top_gift, tier.gift)"), F.col("pivot_value")
     units = free_units(pivot, F.col("tier.per_each"), -gift["minus_qty"])
     return _reached(lines).withColumns(
-        {
-            "pct": F.col("tier.pct"),
-            "bonus_sku": gift["sku"],
-            "bonus_qty": F.when(units >= 1, units),
-            "is_bonus_too_large": gift.isNotNull() & (pivot > 0) & units.isNull(),
-        }
+        {"pct": F.col("tier.pct"), "bonus_sku": gift["sku"], "bonus_units": F.when(units >= 1, units)}
     )
 
 
@@ -103,22 +98,26 @@ def honouring_choices(offers: DataFrame, carts: DataFrame, book: PromotionBook)
     )
 
 
-def best_deals(offers: DataFrame, *carried: str, **measures: Column) -> DataFrame:
+def best_deals(offers: DataFrame, *carried: str) -> DataFrame:
     """One row per line with an offer: its winning ``discount`` and ``bonus``, either of which may be null.
 
     The highest percent wins, and the most free units, then the lowest free SKU. Ties go to the lowest promotion.
     """
     discount = "struct(-pct AS rank, promo_id, pct, note)"
-    bonus = "struct(-bonus_qty AS rank, bonus_sku, promo_id, bonus_qty)"
+    bonus = "struct(-bonus_units AS rank, bonus_sku, promo_id, bonus_units)"
     return aggregated(
         offers,
         [*LINE, *carried],
         F.expr(f"min(IF(pct IS NULL, NULL, {discount})) AS discount"),
-        F.expr(f"min(IF(bonus_qty IS NULL, NULL, {bonus})) AS bonus"),
-        *(value.alias(name) for name, value in measures.items()),
+        F.expr(f"min(IF(bonus_units IS NULL, NULL, {bonus})) AS bonus"),
     )
 
 
+def bonus_qty() -> Column:
+    """The units of a line's winning ``bonus`` as a line's quantity: null if they are too many for one."""
+    return money(F.col("bonus.bonus_units")).alias("bonus_qty")
+
+
 def discount_ledger(lines: DataFrame) -> DataFrame:
     """The ledger rows of the lines that won a ``pct`` from ``promo_id``. State ``P`` means pending."""
     return lines.where("pct IS NOT NULL").select(

@@ -36,7 +36,7 @@ def preview_offers(
             *keys,
             "promo_id", "kind", "pct", "bonus_sku", "free_qty", "description",
             "tier.min_value", "tier.max_value", "tier.per_each",
-            bonus_qty.otherwise(money(0)).alias("bonus_qty"),
+            money(bonus_qty.otherwise(0)).alias("bonus_qty"),
             discount.otherwise(money(0)).alias("discount_amount"),
         )
         .distinct()
@@ -77,7 +77,8 @@ def preview_gaps(located_lines: DataFrame, book: PromotionBook) -> DataFrame:
             best(F.array_max(previewed(PERCENT_OFF, "pct")), "preview_pct"),
             best("pct", "applied_pct"),
             best(F.array_max(free), "preview_bonus"),
-            best("bonus_qty", "applied_bonus"),
+            best("bonus_units", "applied_bonus"),
         )
         .where("preview_pct != applied_pct OR preview_bonus != applied_bonus")
+        .withColumns({name: money(F.col(name)) for name in ("preview_bonus", "applied_bonus")})
     )

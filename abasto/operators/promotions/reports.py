@@ -13,7 +13,7 @@ from abasto.sources.scratch import materialize
 def cost_report(located_lines: DataFrame, book: PromotionBook) -> DataFrame:
     """Per promotion in force: the lines it matches, and what it gives away on those that it wins."""
     offers = tier_offers(located_lines, book).select(
-        *LINE, "customer_id", "line_subtotal", "promo_id", "pct", "note", "bonus_sku", "bonus_qty"
+        *LINE, "customer_id", "line_subtotal", "promo_id", "pct", "note", "bonus_sku", "bonus_units"
     )
     offers = materialize(offers, "tier-offers")
     contests = (
@@ -33,7 +33,7 @@ def cost_report(located_lines: DataFrame, book: PromotionBook) -> DataFrame:
         F.count("discount").alias("n_discounted"),
         F.sum(percent_of(F.col("line_subtotal"), F.col("discount.pct"))).alias("discount_total"),
         F.count("bonus").alias("n_bonused"),
-        F.sum("bonus.bonus_qty").alias("free_units"),
+        F.sum("bonus.bonus_units").alias("free_units"),
     )
     measures = per_cart.columns[3:]
     sums = [F.sum(name).alias(name) for name in measures]
@@ -45,7 +45,7 @@ def cost_report(located_lines: DataFrame, book: PromotionBook) -> DataFrame:
         .agg(*sums, F.sum("n_carts").alias("n_carts"), F.count_if(has_win).alias("n_customers"))
     )
     report = _for_every_promotion(book, per_promotion)
-    return report.withColumns({name: F.col(name).cast(MONEY_SUM) for name in ("discount_total", "free_units")})
+    return report.withColumns({name: F.col(name).try_cast(MONEY_SUM) for name in ("discount_total", "free_units")})
 
 
 def reach_report(book: PromotionBook, purchases: DataFrame) -> DataFrame:

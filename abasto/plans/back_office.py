@@ -5,23 +5,29 @@ its own output changes nothing.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from abasto.functions.times import instant
+from abasto.operators.carts.repricing import settle, with_deals
+from abasto.operators.carts.state import CartState, is_pending, is_unexpired
 from abasto.operators.catalog import upkeep as catalog
 from abasto.operators.changes import Revision
 from abasto.operators.chat.capabilities import MEDIA_CAPABILITIES, MIGRATION_USER, make_editable
 from abasto.operators.joins import skew_join
+from abasto.operators.promotions import releases
 from abasto.operators.promotions import upkeep as promotions
+from abasto.operators.promotions.eligibility import PromotionBook, in_force
 from abasto.plans.update import Update, updating
 from abasto.settings import AS_OF, DEFAULT_LIST
 from abasto.sources import relational
 from abasto.sources.flags import normalise_flags
 from abasto.sources.schemas import CART
-from abasto.sources.scratch import new_folder
+from abasto.sources.scratch import materialize, new_folder
 from abasto.sources.store import Replace, Store, Version
 from abasto.sources.tables import Source, Tables
 
@@ -136,6 +142,38 @@ def create_promotions(
         return _publish(update, "promotions", revision, "created_promotions")
 
 
+def release_promotion_changes(
+    spark: SparkSession,
+    source: Source,
+    *,
+    calls: str | DataFrame | None = None,
+    output: str | None = None,
+    as_of: date = AS_OF,
+    start_date: date = YEAR_START,
+    end_date: date = YEAR_END,
+) -> DataFrame:
+    """Release new, relinked, reassigned and extended promotions at once, and reprice the open carts with them.
+
+    Promotions and carts change in one version; other carts stay as they are. Returns what each open cart costs and
+    earns before and after the latest release.
+    """
+    with updating(spark, source, "release_promotion_changes", output, calls) as update:
+        requests = update.new_calls(releases.TOOLS, "tool", "promo_id", F.expr("input_text AS name"), "sku", "setup.*")
+        requests = materialize(requests, "release-calls")
+        changed = releases.released(update.tables["promotions"], requests, start_date, end_date)
+        changed = materialize(changed, "released-promotions")
+
+        state, book = CartState.of(update.tables), PromotionBook.on(update.tables, as_of)
+        carts = state.carts.where(is_pending() & is_unexpired(instant(as_of)))
+        after = with_deals(state.lines, carts, replace(book, promotions=in_force(changed, as_of)))
+        after = materialize(after, "priced-lines")
+        changes = settle(state, after, as_of, carts.select("cart_id")).tables() | {
+            "promotions": changed,
+            "release_effects": releases.cart_effects(carts, with_deals(state.lines, carts, book), after),
+        }
+        return update.publish(changes, requests.select("call_id", "tool"), touched_carts=carts).read("release_effects")
+
+
 def enable_capabilities(
     spark: SparkSession,
     source: Source,

@@ -8,7 +8,7 @@ from abasto.operators.carts import audits, lines, repricing, state, stock, views
 from abasto.operators.chat import rendering
 from abasto.operators.promotions.eligibility import PromotionBook
 from abasto.plans.update import updating
-from abasto.settings import AS_OF
+from abasto.settings import AS_OF, DEFAULT_LIST
 from abasto.sources.schemas import CART, LINE
 from abasto.sources.store import Documents
 from abasto.sources.tables import Source, Tables, named_customer
@@ -98,6 +98,14 @@ def cart_total_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     return audits.total_mismatches(tables["carts"], tables["cart_lines"])
 
 
+def audit_cart_prices(spark: SparkSession, source: Source, *, default_list: str = DEFAULT_LIST) -> DataFrame:
+    """Find lines of unfinished orders that are not priced as the customer's catalog is, with the money at stake.
+
+    Adding to a cart takes the caller's price unchecked, so this is where a wrong one shows.
+    """
+    return audits.price_findings(Tables(spark, source), default_list)
+
+
 def _shown_carts(tables: Tables, named: bool) -> tuple[DataFrame, DataFrame]:
     headers = views.with_delivery(tables["carts"], tables["customer_master"])
     return headers, views.named_lines(tables["carts"], tables["cart_lines"], tables["products"] if named else None)

@@ -1,7 +1,7 @@
 """The results of the jobs that read carts, in DuckDB SQL."""
 
 from abasto.plans.cart_updates_sql import APPLY_PROMOTIONS_SQL, IS_ON_SALE, PENDING_CARTS, newest_carts
-from abasto.plans.catalog_sql import CUSTOMER_CONTEXTS_SQL, STOCK_ON_HAND_SQL
+from abasto.plans.catalog_sql import CUSTOMER_CONTEXTS_SQL, LIST_PRICES_SQL, STOCK_ON_HAND_SQL
 from abasto.plans.promotions_sql import BEST_DISCOUNTS_SQL
 from abasto.plans.shared_sql import NOW, calls, entries, wide
 
@@ -99,12 +99,14 @@ FROM ({CART_SUMMARY_SQL}) JOIN ({LINE_DISCOUNT_VIEW_SQL}) USING (cart_id, line_i
 GROUP BY cart_id, total, address
 """
 
+LIVE_CARTS = newest_carts(f"total > 0 AND {_IS_OPEN}")
+
 CHECKOUT_LINKS_SQL = f"""
 SELECT r.call_id, c.cart_id IS NOT NULL AS has_cart, c.cart_id,
        nullif(r.input_text, '')
            || CASE WHEN has_cart AND NOT contains(r.input_text, 'mode=') THEN '&mode=modify' ELSE '' END AS url
 FROM ({calls("checkout_link")}) r
-LEFT JOIN ({newest_carts(f"total > 0 AND {_IS_OPEN}")}) c
+LEFT JOIN ({LIVE_CARTS}) c
        ON c.tenant = r.tenant AND c.customer_id = r.customer_id AND r.input_text <> ''
 """
 
@@ -146,3 +148,19 @@ ORPHAN_LINES_SQL = f"""
 SELECT cart_id, l.line_id, c.tenant, c.customer_id, l.sku, l.qty, l.unit_price, l.line_total
 FROM carts c JOIN cart_lines l USING (cart_id) WHERE c.status = 'ACTIVE' AND NOT {IS_ON_SALE}
 """
+
+AUDIT_CART_PRICES_SQL = f"""
+SELECT cart_id, line_id, tenant, sku, qty, unit_price, list_id, gross_price,
+       CASE WHEN price IS NULL THEN 'not_listed' WHEN unit_price IS NULL OR unit_price <= 0 THEN 'unpriced'
+            WHEN unit_price = price THEN 'tax_missing' WHEN unit_price < gross_price THEN 'too_low'
+            ELSE 'too_high' END AS finding,
+       round(({wide("unit_price")} - gross_price) * qty, 4) AS gap
+FROM (SELECT c.cart_id, c.tenant, coalesce(x.catalog_list, o.base_list) AS list_id
+      FROM carts c
+      LEFT JOIN ({CUSTOMER_CONTEXTS_SQL}) x ON x.tenant = c.tenant AND x.customer_id = nullif(c.customer_id, '')
+      LEFT JOIN companies o ON o.tenant = c.tenant
+      WHERE c.status IN ('ACTIVE', 'LINK_SENT', 'READY'))
+JOIN cart_lines USING (cart_id)
+LEFT JOIN ({LIST_PRICES_SQL}) USING (tenant, sku, list_id)
+WHERE line_type = 'SALE' AND (unit_price = gross_price) IS NOT TRUE
+"""

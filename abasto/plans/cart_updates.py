@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abasto.operators.carts import audits, choices, headers, lines, stranded
-from abasto.operators.carts.commands import CommandDesk, Edits
+from abasto.operators.carts.commands import LINE_HISTORY, CommandDesk, Edits
 from abasto.operators.carts.replay import ADD, REMOVE, SET_STATUS
 from abasto.operators.carts.repricing import reprice
 from abasto.operators.carts.state import AMOUNTS, CartState, with_line_count
@@ -58,9 +58,10 @@ def add_to_cart(
 ) -> DataFrame:
     """Process add-to-cart requests in order: find the cart, check stock and product, merge the line and reprice."""
     with updating(spark, source, "add_to_cart", output, calls) as update:
-        state, outcomes, _ = _edited(update, ADD, as_of, default_list)
+        state, outcomes, history = _edited(update, ADD, as_of, default_list)
         columns = ["call_id", "outcome", "available", "in_cart", "qty", "line_id", "cart_discount", "cart_total"]
-        update.publish(state.tables(), outcomes.select(*columns, "cart_id"), touched_carts=outcomes)
+        changes = state.tables() | {LINE_HISTORY: Append(history)}
+        update.publish(changes, outcomes.select(*columns, "cart_id", "run", "step"), touched_carts=outcomes)
         return update.outcomes().select(columns)
 
 

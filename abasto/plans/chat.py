@@ -1,24 +1,52 @@
-"""Batch jobs around the chat: questions, templates, photos, voice notes, replies and hand-offs."""
+"""Batch jobs around the chat: questions, templates, photos, voice notes, replies and hand-offs.
 
+The jobs that understand free text learn from the labels given before their ``cutoff``, and publish what they learned
+beside their result. Given such an output as ``model``, a later run uses that and does not train.
+"""
+
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from abasto.operators.carts.commands import CommandDesk
+from abasto.functions.times import instant
+from abasto.operators.carts.commands import LINE_HISTORY, CommandDesk
 from abasto.operators.carts.headers import CHAT_CARTS
 from abasto.operators.carts.replay import ADD
 from abasto.operators.carts.state import CartState
-from abasto.operators.chat import cart_replies, escalations, faq, intake, mentions, model_output, replies, templates
+from abasto.operators.catalog.index import open_index
+from abasto.operators.chat import (
+    agent,
+    cart_replies,
+    escalations,
+    faq,
+    handoffs,
+    intake,
+    mentions,
+    model_output,
+    replies,
+    templates,
+)
+from abasto.operators.chat.reminders import READY, REMINDER_TEMPLATE, cart_reminders
+from abasto.operators.chat.understanding import IntentModel
 from abasto.operators.promotions.eligibility import PromotionBook
 from abasto.operators.promotions.labels import DETAILED, Labeller
 from abasto.plans.update import updating
-from abasto.settings import AS_OF, DEFAULT_LIST, SESSION_MEMORY
+from abasto.settings import AS_OF, DEFAULT_LIST, SESSION_MEMORY, TRAINING_CUTOFF
 from abasto.sources.applied import APPLIED_EVENTS
 from abasto.sources.faq_files import parse_faq_files, read_faq_folder
 from abasto.sources.schemas import SCHEMAS
 from abasto.sources.scratch import materialize
-from abasto.sources.store import Documents
+from abasto.sources.store import Append, Documents, Store
 from abasto.sources.tables import Source, Tables, named_customer
+from abasto.streaming import rewinding
+
+CHAT_LOGS = ("chat_events", "catalog_chats")
+
+_FAQ_TERMS = "faq_terms"
+_HANDED_TURNS = "handed_turns"
 
 
 def read_faq_file(spark: SparkSession, source: Source, *, folder: str | None = None) -> DataFrame:
@@ -40,17 +68,29 @@ def answer_faq_by_meaning(
     source: Source,
     *,
     calls: str | DataFrame | None = None,
+    questions: str | DataFrame | None = None,
+    output: str | None = None,
+    model: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
     min_similarity: float = faq.MIN_SIMILARITY,
     min_margin: float = faq.MIN_MARGIN,
 ) -> DataFrame:
     """Answer freely worded questions from the FAQ entry that means the same, or decline.
 
-    It learns from the labelled questions in ``faq_questions``, if there is such a table.
+    It answers the calls and the rows of ``faq_questions``, or of ``questions``. Without any labelled question, it goes
+    by the words of the FAQs alone.
     """
-    tables = Tables(spark, source, calls)
-    questions = tables.calls("ask_faq", "input_text")
-    answers = faq.answer_by_meaning(questions, tables["companies"], tables["faq_questions"], min_similarity, min_margin)
-    return answers.selectExpr("call_id", "input_text", "question AS matched_question", "answer", "source", "similarity")
+    with updating(spark, source, "answer_faq_by_meaning", output, calls) as update:
+        tables, learned = update.tables, _faq_terms(update.tables, model, cutoff)
+        written = _given(tables, questions, "faq_questions").select("question_id", "tenant", "input_text")
+        asked = (
+            tables.calls("ask_faq", "input_text", F.lit("call"))
+            .union(written.withColumn("origin", F.lit("question")))
+            .toDF("request_id", "tenant", "input_text", "origin")
+        )
+        answers = faq.answer_by_meaning(asked, tables["companies"], learned, min_similarity, min_margin)
+        answers = answers.selectExpr("origin", "request_id", "tenant", "question AS faq_question", "answer", "source")
+        return update.publish({"faq_answers": answers, _FAQ_TERMS: learned}).read("faq_answers")
 
 
 def get_templates(spark: SparkSession, source: Source, *, calls: str | DataFrame | None = None) -> DataFrame:
@@ -98,16 +138,59 @@ def search_by_photo(spark: SparkSession, source: Source, *, default_list: str =
 
 
 def catalog_agent_replies(
-    spark: SparkSession, source: Source, *, as_of: date = AS_OF, default_list: str = DEFAULT_LIST, cards: bool = False
+    spark: SparkSession,
+    source: Source,
+    *,
+    logs: Sequence[str] = CHAT_LOGS,
+    output: str | None = None,
+    model: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
+    as_of: date = AS_OF,
+    default_list: str = DEFAULT_LIST,
+    cards: bool = False,
+    index: str | None = None,
 ) -> DataFrame:
-    """Reply to every chat turn with a search, the categories or the promotions, remembering each session's list.
+    """Reply to every typed or spoken turn: a search, categories, promotions, or the stock or price of what was listed.
 
-    It learns what messages ask for from those with an ``intent_label``. With ``cards``, lists are sent as image cards.
+    ``logs`` are tables of chat events, by name or by path. With ``cards``, lists are sent as image cards.
     """
-    tables = Tables(spark, source)
-    labelled = intake.labelled_messages(tables["companies"], tables["chat_events"], tables["catalog_chats"])
-    labelled, book = materialize(labelled, "labelled"), PromotionBook.on(tables, as_of)
-    return replies.agent_replies(_messages(tables), labelled, tables, book, default_list, cards)
+    with updating(spark, source, "catalog_agent_replies", output) as update:
+        tables, book = update.tables, PromotionBook.on(update.tables, as_of)
+        turns, learned = _heard(tables, logs, model, cutoff)
+        answered = agent.agent_replies(turns, tables, book, default_list, cards, open_index(spark, index))
+        return update.publish({"agent_replies": answered, **learned.saved()}).read("agent_replies")
+
+
+def hand_off_chat_turns(
+    spark: SparkSession,
+    source: Source,
+    *,
+    logs: Sequence[str] = CHAT_LOGS,
+    output: str | None = None,
+    model: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
+    memory: int = SESSION_MEMORY,
+) -> DataFrame:
+    """Answer the chat's business questions from the FAQ, and give each request for a person a ticket.
+
+    Turns are understood as the catalog agent understands them, also those of unknown senders. The replies go to
+    ``faq_replies`` and a JSON document per ticket to ``chat_handoffs``. A later run under the same ``output`` takes up
+    only new turns, and numbers their tickets on from all that it and ``escalate_to_human`` have given there.
+    """
+    with updating(spark, source, "hand_off_chat_turns", output) as update:
+        tables, faq_terms = update.tables, _faq_terms(update.tables, model, cutoff)
+        turns, learned = _heard(tables, logs, model, cutoff)
+        fresh = turns
+        for earlier in tables.logged(_HANDED_TURNS):
+            fresh = fresh.join(earlier, agent.TURN, "left_anti")
+        handed = handoffs.handed_off(fresh, turns, tables["companies"], faq_terms, _issued_tickets(tables), memory)
+        handed = materialize(handed, "handed-turns")
+        changes = {
+            _HANDED_TURNS: Append(handed.drop("message_id")),
+            "faq_replies": Append(handoffs.faq_replies(handed)),
+            "chat_handoffs": Documents(handoffs.ticket_documents(handed), keep_nulls=False, append=True),
+        }
+        return update.publish(changes | learned.saved() | {_FAQ_TERMS: faq_terms}).read(_HANDED_TURNS)
 
 
 def answer_product_questions(
@@ -168,13 +251,18 @@ def add_to_cart_replies(
 ) -> DataFrame:
     """Answer every add-to-cart request with the cart as it stands right after it, or say why it was refused.
 
-    The answers are also published as JSON documents. No cart is changed; ``add_to_cart`` does that.
+    A call that ``add_to_cart`` or the cart stream has applied is answered from what they recorded. Any other is
+    answered as ``add_to_cart`` would now apply it, but no cart is changed. The answers are also published as JSON.
     """
-    with updating(spark, source, "add_to_cart_replies", output) as update:
-        tables = Tables(spark, source, calls)
+    with updating(spark, source, "add_to_cart_replies", output, calls) as update:
+        tables = update.tables
         commands = tables.calls(ADD, "tool", named_customer(), "store", "sku", "qty", "unit_price", "add_all")
         desk = CommandDesk(tables, PromotionBook.on(tables, as_of), as_of, default_list)
-        answers = cart_replies.add_answers(commands, desk.edit(CartState.of(tables), ADD, commands), tables["products"])
+        trial = desk.edit(CartState.of(tables), ADD, update.unapplied(commands))
+        logs = (trial.outcomes, tables.published("add_to_cart_outcomes"), *tables.logged(rewinding.OUTCOMES))
+        outcomes = reduce(DataFrame.union, (log.select(cart_replies.ADD_OUTCOME) for log in logs if log is not None))
+        history = reduce(DataFrame.union, tables.logged(LINE_HISTORY), trial.history)
+        answers = cart_replies.add_answers(commands, outcomes, history, tables["products"])
         version = update.publish({"add_answers": Documents(answers, keep_nulls=False)})
     return version.read("add_answers").select("call_id", "outcome", "message")
 
@@ -188,6 +276,29 @@ def prepare_checkouts(
     return cart_replies.checkouts(requests, tables, PromotionBook.on(tables, as_of), as_of)
 
 
+def send_cart_reminders(
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    as_of: date = AS_OF,
+    template: str = REMINDER_TEMPLATE,
+) -> DataFrame:
+    """Prepare a template message for every customer with an unfinished cart, or say why none can go.
+
+    Ready messages are queued in ``reminder_outbox``, once per cart and template however often the job runs, and the
+    others are listed in ``reminders_held_back``. Nothing is delivered.
+    """
+    with updating(spark, source, "send_cart_reminders", output) as update:
+        reminders = materialize(cart_reminders(update.tables, as_of, template), "reminders")
+        ready = reminders.where(F.col("outcome") == READY).drop("outcome")
+        for queued in update.tables.logged("reminder_outbox"):
+            ready = ready.join(queued, ["cart_id", "template_id"], "left_anti").select(ready.columns)
+        held_back = reminders.where(F.col("outcome") != READY).drop("vars", "message", "marker")
+        changes = {"cart_reminders": reminders, "reminder_outbox": Append(ready), "reminders_held_back": held_back}
+        return update.publish(changes).read("cart_reminders")
+
+
 def escalate_to_human(
     spark: SparkSession, source: Source, *, calls: str | DataFrame | None = None, output: str | None = None
 ) -> DataFrame:
@@ -197,7 +308,7 @@ def escalate_to_human(
     """
     with updating(spark, source, "escalate_to_human", output, calls) as update:
         requests = update.new_calls("escalate", "input_text", "handoff")
-        tickets = escalations.ticketed(requests, update.tables["companies"], issued=update.earlier_outcomes)
+        tickets = escalations.ticketed(requests, update.tables["companies"], _issued_tickets(update.tables))
         documents = Documents(escalations.handoff_documents(tickets), keep_nulls=False, append=True)
         update.publish({"handoffs": documents}, tickets)
         return update.outcomes()
@@ -213,6 +324,33 @@ def escalation_histories(
 
 def _messages(tables: Tables, events: str | DataFrame | None = None, log: str = "chat_events") -> DataFrame:
     """The customers' messages among ``events``, a table or its path, or else among those of the source's ``log``."""
-    if not isinstance(events, DataFrame):
-        events = tables.spark.read.schema(SCHEMAS[log]).parquet(str(events)) if events else tables[log]
-    return intake.routed_messages(events, tables["companies"])
+    return intake.routed_messages(_given(tables, events, log), tables["companies"])
+
+
+def _given(tables: Tables, rows: str | DataFrame | None, name: str) -> DataFrame:
+    """The source's table of that name, unless other ``rows`` or their path are given in its place."""
+    if isinstance(rows, DataFrame):
+        return rows
+    return tables.spark.read.schema(SCHEMAS[name]).parquet(str(rows)) if rows else tables[name]
+
+
+def _heard(tables: Tables, logs: Sequence[str], model: str | None, cutoff: date) -> tuple[DataFrame, IntentModel]:
+    """The turns of the logs with their intents, and the model that told them."""
+    events = {log: tables[log] if log in CHAT_LOGS else _given(tables, log, "chat_events") for log in logs}
+    if model:
+        learned = IntentModel.loaded(Store(tables.spark, model).latest(), tables)
+    else:
+        labelled = intake.labelled_messages(tables["companies"], *events.values())
+        learned = IntentModel.learned(labelled.where(F.col("received_at") < instant(cutoff)), tables)
+    return agent.heard_turns(events, tables, learned), learned
+
+
+def _faq_terms(tables: Tables, model: str | None, cutoff: date) -> DataFrame:
+    if model:
+        return Store(tables.spark, model).latest().read(_FAQ_TERMS)
+    return faq.learn_questions(tables["faq_questions"].where(F.col("asked_at") < instant(cutoff)))
+
+
+def _issued_tickets(tables: Tables) -> DataFrame | None:
+    logs = [*tables.logged("escalate_to_human_outcomes"), *tables.logged(_HANDED_TURNS)]
+    return reduce(DataFrame.union, (log.select("tenant", "ticket") for log in logs)) if logs else None

@@ -1,5 +1,6 @@
 """The results of the batch chat jobs, in DuckDB SQL."""
 
+from abasto.plans.cart_reports_sql import LIVE_CARTS
 from abasto.plans.customers_sql import DIRECTORY
 from abasto.plans.search_sql import search_pages
 from abasto.plans.shared_sql import calls, entries, folded
@@ -151,3 +152,35 @@ FROM (SELECT call_id, event_id, body, row_number() OVER (PARTITION BY call_id OR
       LEFT JOIN ({MESSAGES}) m ON m.tenant = r.tenant AND m.sender = r.handoff.phone AND m.received_at <= r.called_at)
 GROUP BY call_id
 """
+
+_VARIABLE = r"'\{\{([^{}]*)\}\}'"
+
+SEND_CART_REMINDERS_SQL = f"""
+WITH bodies AS (
+    SELECT tenant, template_id, first(text_content ORDER BY sort_order NULLS FIRST, component_id) AS body
+    FROM ({_COMPONENTS}) WHERE component_type = 'BODY' GROUP BY ALL),
+chosen AS (
+    SELECT tenant, template_id, name AS template_name, language, body
+    FROM ({entries("companies", "templates", "tenant")}) JOIN bodies USING (tenant, template_id)
+    WHERE active AND NOT is_deleted AND contains(lower(name), 'saldo') AND body <> ''
+    QUALIFY row_number() OVER (PARTITION BY tenant ORDER BY name, template_id) = 1),
+due AS (
+    SELECT *, coalesce(nullif(phone1, ''), nullif(phone2, ''), nullif(phone3, '')) AS phone,
+           list_transform(regexp_extract_all(body, {_VARIABLE}, 1), lambda variable: CASE variable
+               WHEN 'nombre' THEN coalesce(name, legal_name)
+               WHEN 'monto' THEN round(total, 2)::VARCHAR
+               WHEN 'fecha' THEN strftime(expires_at, '%Y-%m-%d')
+               WHEN 'ruta' THEN list_min(list_transform(routes, lambda route: route.route_id))::VARCHAR END) AS filled,
+           CASE WHEN template_id IS NULL THEN 'no_template' WHEN phone IS NULL THEN 'no_phone'
+                WHEN list_count(filled) < len(filled) OR list_contains(filled, '') THEN 'missing_value'
+                ELSE 'ready' END AS outcome
+    FROM customer_master JOIN ({LIVE_CARTS}) USING (tenant, customer_id) LEFT JOIN chosen USING (tenant)),
+ready AS (
+    SELECT cart_id, filled AS vars,
+           array_to_string(flatten(list_transform(
+               regexp_split_to_array(body, {_VARIABLE}), lambda part, n: [part, filled[n]])), '') AS message,
+           '[SEND_TEMPLATE:' || json_object('name', template_name, 'lang', language, 'vars', filled) || ']' AS marker
+    FROM due WHERE outcome = 'ready')
+SELECT tenant, customer_id, cart_id, phone, template_id, outcome, vars, message, marker
+FROM due LEFT JOIN ready USING (cart_id)
+"""

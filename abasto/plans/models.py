@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from abasto.functions.times import holdout_period, instant
 from abasto.learning import intents, repeat_purchases
-from abasto.operators.catalog.shelves import listable_products
 from abasto.operators.changes import with_match
 from abasto.operators.chat import faq
 from abasto.operators.chat.intake import labelled_messages, routed_messages
-from abasto.operators.chat.understanding import understood
+from abasto.operators.chat.understanding import IntentModel
 from abasto.operators.customers.purchases import sold_lines
 from abasto.plans.update import Update, updating
 from abasto.settings import AS_OF, HISTORY_MONTHS, HOLDOUT_DAYS, INTENT_HOLDOUT_DAYS
@@ -85,7 +84,8 @@ def faq_matching_backtest(
     tables = Tables(spark, source)
     is_held_out = F.col("asked_at") >= instant(holdout_period(as_of, holdout_days)[0])
     labelled = tables["faq_questions"].where("faq_label IS NOT NULL")
-    answers = faq.answer_by_meaning(labelled.where(is_held_out), tables["companies"], labelled.where(~is_held_out))
+    learned = faq.learn_questions(labelled.where(~is_held_out))
+    answers = faq.answer_by_meaning(labelled.where(is_held_out), tables["companies"], learned)
     return faq.matching_quality(answers, tables["companies"], labelled.where(~is_held_out))
 
 
@@ -98,7 +98,7 @@ def agent_intent_backtest(
     labelled = labelled_messages(tables["companies"], tables["chat_events"], tables["catalog_chats"])
     labelled = materialize(labelled, "labelled")
     earlier = labelled.where(~is_held_out)
-    judged = understood(labelled.where(is_held_out), earlier, listable_products(tables))
+    judged = IntentModel.learned(earlier, tables).understood(labelled.where(is_held_out))
     return (
         with_match(judged, earlier.select("words").distinct(), ["words"], "is_seen_wording")
         .groupBy("intent_label", "is_seen_wording")

@@ -55,9 +55,12 @@ def best_discounts(spark: SparkSession, source: Source, *, as_of: date = AS_OF)
 
 
 def best_bonuses(spark: SparkSession, source: Source, *, as_of: date = AS_OF) -> DataFrame:
-    """Work out the free goods that each cart line earns from its best offer."""
-    offers = deals.tier_offers(*_sale_lines(Tables(spark, source), as_of)).where("bonus_qty IS NOT NULL")
-    return deals.best_deals(offers).select(*LINE, "bonus.promo_id", "bonus.bonus_sku", "bonus.bonus_qty")
+    """Work out the free goods that each cart line earns from its best offer.
+
+    A line that earns more units than a quantity can hold keeps its row, with a null ``bonus_qty``.
+    """
+    offers = deals.tier_offers(*_sale_lines(Tables(spark, source), as_of)).where("bonus_units IS NOT NULL")
+    return deals.best_deals(offers).select(*LINE, "bonus.promo_id", "bonus.bonus_sku", deals.bonus_qty())
 
 
 def preview_cart_promotions(spark: SparkSession, source: Source, *, as_of: date = AS_OF) -> DataFrame:

@@ -1,20 +1,42 @@
-"""Jobs that answer product and promotion searches, render their pages and report on what was not found."""
+"""Jobs that answer product and promotion searches, render their pages and report on what was not found.
+
+A job indexes the products of the stores that ask. Given the output of :func:`build_search_index` as ``index``, it reads
+their part of that instead, and so sees products and stock as they were when that was built.
+"""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abasto.functions import text
+from abasto.operators.catalog.index import FOLDER_KEYS, SearchIndex, open_index, publish_index
 from abasto.operators.catalog.search import ProductSearch, page_summaries, promotion_pages, unmet_terms
 from abasto.operators.chat import rendering
 from abasto.operators.promotions.eligibility import PromotionBook
 from abasto.operators.promotions.labels import COMPACT, DETAILED, Labeller
 from abasto.settings import AS_OF, DEFAULT_LIST
-from abasto.sources.scratch import side_by_side
+from abasto.sources.scratch import new_folder, scratch_scope, side_by_side
+from abasto.sources.store import Store
 from abasto.sources.tables import Source, Tables, named_customer
 
 
+def build_search_index(
+    spark: SparkSession, source: Source, *, output: str | None = None, folders: int = 0, stock_only: bool = False
+) -> DataFrame:
+    """Store the search index of all stores, for searches and streams to share. Returns its sizes by table and tenant.
+
+    Each table lies in as many ``folders``; 0 chooses by the size of the inventory. With ``stock_only``, the stock of
+    the index under ``output`` is brought up to date and its products stay as they are.
+    """
+    with scratch_scope():
+        store = Store(spark, output or new_folder(spark, "search-index"))
+        index = SearchIndex.stored(publish_index(Tables(spark, source), store, folders, stock_only))
+    rows = (getattr(index, name).select(F.lit(name).alias("table_name"), "tenant") for name in FOLDER_KEYS)
+    return reduce(DataFrame.union, rows).groupBy("table_name", "tenant").agg(F.count("*").alias("n_rows"))
+
+
 def search_products(
     spark: SparkSession,
     source: Source,
@@ -22,13 +44,14 @@ def search_products(
     calls: str | DataFrame | None = None,
     as_of: date = AS_OF,
     default_list: str = DEFAULT_LIST,
+    index: str | None = None,
 ) -> DataFrame:
     """Answer every search with a ranked page of the customer's catalog, with taxed prices, stock and labels."""
     tables = Tables(spark, source, calls)
     labeller, pages = side_by_side(
         spark,
         lambda: Labeller(PromotionBook.on(tables, as_of), tables["products"], DETAILED).prepared(),
-        lambda: _search(tables, default_list).pages(),
+        lambda: _search(tables, default_list, index).pages(),
     )
     return labeller.with_label(pages).select(
         "call_id", "position", "page", "total", "sku", "name", "category", "brand", "unit", "gross_price",
@@ -43,12 +66,13 @@ def search_promotions(
     calls: str | DataFrame | None = None,
     as_of: date = AS_OF,
     default_list: str = DEFAULT_LIST,
+    index: str | None = None,
 ) -> DataFrame:
     """List, page by page, the products on promotion that each asking customer can buy."""
     tables = Tables(spark, source, calls)
     requests = tables.calls("search_promotions", named_customer(), "store", text.page_number("page").alias("page"))
     labeller = Labeller(PromotionBook.on(tables, as_of), tables["products"], COMPACT)
-    return promotion_pages(requests, tables, labeller, default_list).select(
+    return promotion_pages(requests, tables, labeller, default_list, open_index(spark, index)).select(
         "call_id", "position", "page", "total", "has_more", "sku", "name", "unit", "gross_price", "stock",
         "image", "promo_label",
     )
@@ -61,25 +85,41 @@ def search_tokens(spark: SparkSession, source: Source, *, calls: str | DataFrame
 
 
 def token_matches(
-    spark: SparkSession, source: Source, *, calls: str | DataFrame | None = None, default_list: str = DEFAULT_LIST
+    spark: SparkSession,
+    source: Source,
+    *,
+    calls: str | DataFrame | None = None,
+    default_list: str = DEFAULT_LIST,
+    index: str | None = None,
 ) -> DataFrame:
     """Match every search against the customer's catalog by its words, in any order."""
-    matches = _search(Tables(spark, source, calls), default_list).token_matches()
+    matches = _search(Tables(spark, source, calls), default_list, index).token_matches()
     return matches.select("call_id", "sku", "n_tokens", "hits", "is_exact")
 
 
 def phonetic_matches(
-    spark: SparkSession, source: Source, *, calls: str | DataFrame | None = None, default_list: str = DEFAULT_LIST
+    spark: SparkSession,
+    source: Source,
+    *,
+    calls: str | DataFrame | None = None,
+    default_list: str = DEFAULT_LIST,
+    index: str | None = None,
 ) -> DataFrame:
     """Find the catalog products that sound like each search, which rescues misspelt ones."""
-    return _search(Tables(spark, source, calls), default_list).sound_matches().select("call_id", "sku", "score")
+    matches = _search(Tables(spark, source, calls), default_list, index).sound_matches()
+    return matches.select("call_id", "sku", "score")
 
 
 def search_result_pages(
-    spark: SparkSession, source: Source, *, calls: str | DataFrame | None = None, default_list: str = DEFAULT_LIST
+    spark: SparkSession,
+    source: Source,
+    *,
+    calls: str | DataFrame | None = None,
+    default_list: str = DEFAULT_LIST,
+    index: str | None = None,
 ) -> DataFrame:
     """Give every search one record with its paging state and match quality, also when it found nothing."""
-    search = _search(Tables(spark, source, calls), default_list)
+    search = _search(Tables(spark, source, calls), default_list, index)
     return page_summaries(search.requests.select("call_id"), search.pages(), "call_id").select(
         "call_id", "n_found", "total", "page", "has_more", "next_page", "match_kind", "skus"
     )
@@ -92,31 +132,41 @@ def render_product_lists(
     calls: str | DataFrame | None = None,
     as_of: date = AS_OF,
     default_list: str = DEFAULT_LIST,
+    index: str | None = None,
 ) -> DataFrame:
     """Render each search page as a numbered chat list, with the promotions under each product."""
-    pages = search_products(spark, source, calls=calls, as_of=as_of, default_list=default_list)
+    pages = search_products(spark, source, calls=calls, as_of=as_of, default_list=default_list, index=index)
     return pages.groupBy("call_id").agg(rendering.product_list().alias("message"))
 
 
 def render_product_cards(
-    spark: SparkSession, source: Source, *, calls: str | DataFrame | None = None, default_list: str = DEFAULT_LIST
+    spark: SparkSession,
+    source: Source,
+    *,
+    calls: str | DataFrame | None = None,
+    default_list: str = DEFAULT_LIST,
+    index: str | None = None,
 ) -> DataFrame:
     """Render each search page as the block from which image cards are sent."""
-    pages = _search(Tables(spark, source, calls), default_list).pages()
+    pages = _search(Tables(spark, source, calls), default_list, index).pages()
     return pages.groupBy("call_id").agg(
         F.count("*").cast("int").alias("n_cards"), rendering.product_cards().alias("message")
     )
 
 
 def unmet_searches(
-    spark: SparkSession, source: Source, *, calls: str | DataFrame | None = None, default_list: str = DEFAULT_LIST
+    spark: SparkSession,
+    source: Source,
+    *,
+    calls: str | DataFrame | None = None,
+    default_list: str = DEFAULT_LIST,
+    index: str | None = None,
 ) -> DataFrame:
     """Report what customers search for and do not find in their catalog."""
-    return unmet_terms(_search(Tables(spark, source, calls), default_list).outcomes())
+    return unmet_terms(_search(Tables(spark, source, calls), default_list, index).outcomes())
 
 
-def _search(tables: Tables, default_list: str) -> ProductSearch:
+def _search(tables: Tables, default_list: str, index: str | None) -> ProductSearch:
     page = text.page_number("page").alias("page")
-    return ProductSearch(
-        tables.calls("search_products", named_customer(), "store", "input_text", page), tables, default_list
-    )
+    requests = tables.calls("search_products", named_customer(), "store", "input_text", page)
+    return ProductSearch(requests, tables, default_list, open_index(tables.spark, index))

@@ -21,3 +21,5 @@ CART_LIFETIME_DAYS = 7
 # How many of the latest days are held back to test purchase predictions and intent predictions on.
 HOLDOUT_DAYS = 90
 INTENT_HOLDOUT_DAYS = 7
+# The chat jobs learn from the labels of messages and questions before this time.
+TRAINING_CUTOFF = datetime(2026, 6, 23)

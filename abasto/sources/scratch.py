@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A written table survives the loss of executors, is computed once however often it is read, and gives the planner
-its true size. Only folders that :func:`materialize` itself created in this run are ever removed.
+its true size. Only folders that this module itself created in this run are ever removed.
 """
 
 import os
@@ -52,20 +52,32 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/abasto/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` now and return them as a table without lineage.
+def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` now and return them as a table without lineage, in their own session or in ``spark``.
 
     The table lives until the enclosing :func:`scratch_scope` ends or, outside any, until the application does.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = _ScratchFolder(spark, label)
     rows.write.parquet(str(folder))
+    _remove_later(folder)
+    return spark.read.schema(rows.schema).parquet(str(folder))
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder that lives as long as a table of :func:`materialize` does."""
+    folder = _ScratchFolder(spark, label)
+    folder.make_folder()
+    _remove_later(folder)
+    return str(folder)
+
+
+def _remove_later(folder: _ScratchFolder) -> None:
     made = _made_in_scope.get()
     if made is None:
         folder.remove_on_exit()
     else:
         made.append(folder)
-    return spark.read.schema(rows.schema).parquet(str(folder))
 
 
 @contextmanager

@@ -91,14 +91,17 @@ class Version:
     def get(self, name: str) -> DataFrame | None:
         return self.read(name) if name in self else None
 
+    def read_split(self, name: str) -> DataFrame:
+        """A split table with its ``<split_by>_folder`` column, by which filters and joins skip whole folders."""
+        table = self.tables[name]
+        schema = StructType.fromJson(table["schema"]).add(f"{table['split_by']}_folder", "string")
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{table['increments'][0]['rows']}")
+
     def read_folder(self, name: str, value: str) -> DataFrame:
         """The rows of a split table that have one value in its ``split_by`` column, reading no other folder."""
-        table = self.tables[name]
-        column, (paths,) = table["split_by"], table["increments"]
-        schema = StructType.fromJson(table["schema"]).add(f"{column}_folder", "string")
-        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{paths['rows']}")
+        column = self.tables[name]["split_by"]
         in_folder = F.col(f"{column}_folder").eqNullSafe(value or None)
-        return rows.where(in_folder & (F.col(column) == value)).drop(f"{column}_folder")
+        return self.read_split(name).where(in_folder & (F.col(column) == value)).drop(f"{column}_folder")
 
     def read(self, name: str) -> DataFrame:
         """The table's increments, less the rows that a later upsert replaced."""

@@ -113,6 +113,11 @@ class Tables:
         table = version.read_folder(name, self.tenant) if is_split else version.read(name)
         return restore_flags(table, StructType.fromDDL(SCHEMAS[name])) if version.notes.get("is_snapshot") else table
 
+    def logged(self, name: str) -> list[DataFrame]:
+        """A log of which each store holds only what was added to it: the part of every store that has one."""
+        stores = {str(Location(self.spark, version.root)): version for version in reversed(self._versions)}
+        return [version.read(name) for version in stores.values() if name in version]
+
     def _follow(self, folder: str) -> str:
         """Pin the latest version of each store on the way back to the original tables, and return their folder."""
         visited = set()

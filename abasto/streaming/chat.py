@@ -1,13 +1,13 @@
-"""Per-batch steps over the chat event stream. Each reads and writes only the sessions that its batch touches."""
+"""The steps over the chat event stream. Each has a part that runs on the stream, and one that runs on each batch."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from abasto.operators.catalog.shelves import Shelves
-from abasto.operators.chat.intake import latest_messages, routed_messages
-from abasto.operators.chat.intents import classified, continued, with_text
+from abasto.operators.catalog.index import SearchIndex
+from abasto.operators.chat.intake import routed_messages
+from abasto.operators.chat.intents import continued, of_customers, phrased, with_text
 from abasto.operators.chat.replies import search_answers
 from abasto.operators.joins import narrowed, skew_join
 from abasto.operators.promotions.labels import Labeller
@@ -15,49 +15,58 @@ from abasto.sources.schemas import SESSION
 from abasto.sources.scratch import materialize
 from abasto.sources.store import Upsert, Version
 from abasto.sources.tables import Tables
+from abasto.streaming.sessions import memories, open_searches
 
 MEMORY = "session_memory"
 REQUESTS = "chat_requests"
 OUTBOX = "outbox"
 
+_TURNS_PAGES = "intent IN ('search', 'more')"
+
 
 @dataclass(frozen=True)
 class RememberSessions:
-    """Keeps the ``limit`` newest messages of each session. A late message takes its place by event id."""
+    """Keeps the ``limit`` newest messages of each session. A late message takes its place by event id.
+
+    The memory lives in the state store. The published table only receives the sessions that changed.
+    """
 
     tables: Tables
     limit: int
 
-    def __call__(self, events: DataFrame, latest: Version) -> dict[str, Upsert]:
-        entries = routed_messages(events, self.tables["companies"]).select(*SESSION, "event_id", "message_type", "body")
-        if MEMORY in latest:
-            entries = materialize(latest_messages(entries, self.limit), "new-entries")
-            remembered = narrowed(latest.read(MEMORY), entries.select("sender"), "sender")
-            entries = entries.unionByName(remembered.join(entries, SESSION, "left_semi").drop("position"))
-        oldest_first = Window.partitionBy(*SESSION).orderBy("event_id")
-        memory = latest_messages(entries, self.limit).withColumn("position", F.row_number().over(oldest_first))
-        return {MEMORY: Upsert(memory, SESSION, cluster_by="sender")}
+    def with_state(self, events: DataFrame) -> DataFrame:
+        return memories(routed_messages(events, self.tables["companies"]), self.limit)
+
+    def __call__(self, changed: DataFrame, latest: Version) -> dict[str, Upsert]:
+        return {MEMORY: Upsert(changed, SESSION, cluster_by="sender")}
 
 
 @dataclass(frozen=True)
 class ClassifyRequests:
-    """Classifies new messages, and corrects the stored "more" requests whose search or page a late message changes."""
+    """Classifies new messages, and corrects the stored "more" requests whose search or page a late message changes.
 
-    tables: Tables
+    New messages continue from their session's open search in the state store, and are numbered in blocks like any
+    table. The log of requests is read only for the sessions in which a search or a "more" came late.
+    """
 
-    def __call__(self, events: DataFrame, latest: Version) -> dict[str, Upsert]:
-        return {REQUESTS: _stored_requests(self.changed_requests(events, latest))}
+    tables: Tables
 
-    def changed_requests(self, events: DataFrame, latest: Version) -> DataFrame:
+    def with_state(self, events: DataFrame) -> DataFrame:
+        """The messages, and as rows without an ``intent``, the open searches that they meet."""
         messages = with_text(routed_messages(events, self.tables["companies"])).where("text IS NOT NULL")
-        fresh = classified(messages, self.tables["customer_master"]).select(
-            "event_id", *SESSION, "customer_id", "intent", "search_query", "page"
-        )
+        requests = phrased(messages).select("event_id", *SESSION, "intent", "search_query", "page")
+        return requests.unionByName(open_searches(requests), allowMissingColumns=True)
+
+    def __call__(self, batch: DataFrame, latest: Version) -> dict[str, Upsert]:
+        return {REQUESTS: _stored_requests(self.changed_requests(batch, latest))}
+
+    def changed_requests(self, batch: DataFrame, latest: Version) -> DataFrame:
+        fresh = of_customers(batch.where("intent IS NOT NULL"), self.tables["customer_master"])
         fresh = materialize(fresh, "new-requests")
         sessions = fresh.withColumn("is_fresh", F.lit(True))
         if REQUESTS in latest:
-            earlier = materialize(_since_last_search(latest.read(REQUESTS), fresh), "open-lists")
-            sessions = sessions.unionByName(earlier.withColumn("is_fresh", F.lit(False)))
+            earlier = _continued_from(fresh, batch.where("intent IS NULL"), latest)
+            sessions = sessions.unionByName(earlier.withColumn("is_fresh", F.lit(False)), allowMissingColumns=True)
         follow_ups = (
             continued(sessions)
             .where("is_fresh OR NOT (search_query <=> continues.search_query AND page <=> continues.page)")
@@ -67,18 +76,17 @@ class ClassifyRequests:
 
 
 @dataclass(frozen=True)
-class AnswerSearches:
+class AnswerSearches(ClassifyRequests):
     """Answers new and corrected searches into an outbox, published together with the requests that they answer."""
 
-    tables: Tables
-    shelves: Shelves
+    index: SearchIndex
     labeller: Labeller
     default_list: str
 
-    def __call__(self, events: DataFrame, latest: Version) -> dict[str, Upsert]:
-        requests = materialize(ClassifyRequests(self.tables).changed_requests(events, latest), "changed-requests")
+    def __call__(self, batch: DataFrame, latest: Version) -> dict[str, Upsert]:
+        requests = materialize(self.changed_requests(batch, latest), "changed-requests")
         answers = search_answers(
-            requests.where("search_query IS NOT NULL"), self.tables, self.labeller, self.default_list, self.shelves
+            requests.where("search_query IS NOT NULL"), self.tables, self.labeller, self.default_list, self.index
         )
         return {REQUESTS: _stored_requests(requests), OUTBOX: Upsert(answers, ["event_id"])}
 
@@ -88,11 +96,22 @@ def _stored_requests(requests: DataFrame) -> Upsert:
     return Upsert(requests, ["sender", "event_id"], cluster_by="sender")
 
 
-def _since_last_search(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The stored requests that new ones can continue or change: those from the last search before the first new one."""
-    turns_pages = "intent IN ('search', 'more')"
-    touched = fresh.where(turns_pages).groupBy(*SESSION).agg(F.min("event_id").alias("first_new"))
-    sessions = skew_join(narrowed(stored.where(turns_pages), touched.select("sender"), "sender"), touched, SESSION)
+def _continued_from(fresh: DataFrame, searches: DataFrame, latest: Version) -> DataFrame:
+    """The earlier requests that new ones continue or change: the open search or, after a late message, the log."""
+    touched = fresh.where(_TURNS_PAGES).groupBy(*SESSION).agg(F.min("event_id").alias("first_new"))
+    met = materialize(searches.join(touched, SESSION), "open-searches")
+    needs_log = F.expr("first_new < event_id OR search_query IS NOT NULL AND page IS NULL")
+    in_order = met.where(~needs_log & F.isnotnull("page")).withColumn("intent", F.lit("search")).drop("first_new")
+    late = met.where(needs_log).select(*SESSION, "first_new")
+    if late.isEmpty():
+        return in_order
+    logged = _since_last_search(latest.read(REQUESTS), late).select(in_order.columns)
+    return in_order.union(materialize(logged, "open-lists"))
+
+
+def _since_last_search(stored: DataFrame, late: DataFrame) -> DataFrame:
+    """The stored requests of the ``late`` sessions, from the last search before their ``first_new`` message on."""
+    sessions = skew_join(narrowed(stored.where(_TURNS_PAGES), late.select("sender"), "sender"), late, SESSION)
     last_search = "max(IF(intent = 'search' AND event_id < first_new, event_id, NULL))"
     starts = sessions.groupBy(*SESSION).agg(F.expr(f"coalesce({last_search}, min(first_new)) AS start"))
-    return skew_join(sessions, starts, SESSION).where("event_id >= start").select(stored.columns)
+    return skew_join(sessions, starts, SESSION).where("event_id >= start")

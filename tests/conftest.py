@@ -45,6 +45,13 @@ def source(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def places(tmp_path) -> dict[str, Path]:
+    """The locations of a streaming job."""
+    (tmp_path / "in").mkdir()
+    return {"stream": tmp_path / "in", "output": tmp_path / "out", "restart": tmp_path / "restart"}
+
+
 @pytest.fixture
 def shop(spark, tmp_path_factory):
     """Writes the given rows as a folder of tables, with all other tables empty."""

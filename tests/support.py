@@ -30,6 +30,11 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def deliver(places: dict[str, Path], rows: pa.Table) -> None:
+    """Add a file to the folder that a stream reads."""
+    pq.write_table(rows, places["stream"] / f"{len(list(places['stream'].iterdir()))}.parquet")
+
+
 def table_paths(folder: str) -> dict[str, str]:
     return {name: f"{folder}/{name}.parquet" for name in TABLES}
 

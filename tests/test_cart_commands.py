@@ -10,7 +10,7 @@ from abasto.operators.carts.replay import edit_cart, fold_by_key
 from abasto.plans.cart_updates import add_to_cart, merge_open_carts, remove_from_cart
 from abasto.plans.streams import stream_cart_state
 from abasto.sources.store import Store
-from abasto.streaming.carts import OUTCOMES
+from abasto.streaming.rewinding import OUTCOMES
 from tests.one_by_one import LINE_FIELDS, Shop, assert_published_carts_match
 from tests.rows import TREES, call, cart, customer, free, line, lot, product, promotion, tier
 from tests.support import assert_same_rows, by_key
@@ -59,14 +59,36 @@ def test_one_cart_with_more_calls_than_fit_in_a_batch(spark, shop):
     assert by_key(outcomes, "outcome", "count") == {"added": 12_000, "too_few": 13_000}
 
 
-@pytest.mark.parametrize(("n_calls", "n_folded"), [(1, 0), (2, 4)])
-def test_lone_commands_and_untouched_lines_stay_out_of_the_fold(spark, shop, monkeypatch, n_calls, n_folded):
+@pytest.fixture
+def folded(monkeypatch) -> list[int]:
+    """How many rows each fold sends to Python workers."""
+
     def counting_fold(events, *arguments):
-        folded.append(events.count())
+        counts.append(events.count())
         return fold_by_key(events, *arguments)
 
-    folded = []
+    counts = []
     monkeypatch.setattr(commands, "fold_by_key", counting_fold)
+    return counts
+
+
+def test_a_cart_with_many_adds_and_no_gift_reaches_no_python_worker(spark, shop, folded):
+    adds = [call(n, "add_product", sku=["tea", "rice", "ghost"][n % 3], qty=2, unit_price=n) for n in range(300)]
+    source = shop(
+        customer_master=[customer()],
+        products=[product("tea"), product("rice")],
+        inventory=[lot("tea", 201), lot("rice", 200)],
+        carts=[cart()],
+        cart_lines=[line(4, "tea", 1)],
+        tool_calls=adds,
+    )
+    carts = stream_cart_state(spark, source)
+    assert by_key(carts, "stored_cart_id", "n_lines", "total") == {"k": (2, 201 * 297 + 200 * 298)}
+    assert sum(folded) == 0
+
+
+@pytest.mark.parametrize(("n_calls", "n_folded"), [(1, 0), (2, 4)])
+def test_lone_commands_and_untouched_lines_stay_out_of_the_fold(spark, shop, folded, n_calls, n_folded):
     source = shop(
         carts=[cart()],
         cart_lines=[line(n, f"s{n}", 1) for n in range(5000)],
@@ -74,7 +96,7 @@ def test_lone_commands_and_untouched_lines_stay_out_of_the_fold(spark, shop, mon
     )
     totals = by_key(remove_from_cart(spark, source), "call_id", "n_lines", "cart_total")
     assert totals == dict.fromkeys(range(n_calls), (4999, 49_990))
-    assert folded == [n_folded]
+    assert sum(folded) == n_folded
 
 
 def test_removing_a_gift_again_and_again_takes_linear_time():

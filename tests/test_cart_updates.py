@@ -210,6 +210,18 @@ def test_calls_whose_amounts_cannot_be_stored_are_refused(spark, tea_shop, tmp_p
     assert by_key(cart_updates.add_to_cart(spark, source), "call_id", "outcome") == {4: "amount_too_large", 5: "added"}
 
 
+def test_of_a_lines_calls_only_those_that_do_not_fit_are_refused(spark, tea_shop, tmp_path):
+    most = 9 * 10**13
+    asked = [(most, 1), (most, None), (5, 2), (-most, None), (5, 2)]
+    source = tea_shop(
+        *(call(n, "add_line", cart_id="k", sku="rice", qty=qty, unit_price=at) for n, (qty, at) in enumerate(asked))
+    )
+    lines = cart_updates.merge_cart_lines(spark, source, output=tmp_path)
+    assert by_key(lines.where("sku = 'rice'"), "cart_id", "qty", "line_total")["k"] == (5, 10)
+    reasons = by_key(published(spark, tmp_path, "merge_cart_lines_outcomes"), "call_id", "reason")
+    assert reasons == {0: None, 1: "amount_too_large", 2: "amount_too_large", 3: None, 4: None}
+
+
 def test_repricing_reports_what_it_cannot_store(spark, shop, tmp_path):
     huge = 6 * 10**12
     source = shop(

@@ -1,11 +1,10 @@
-"""Questions, replies and hand-offs. All chat turns, questions and model responses here are made up."""
+"""Questions and tickets. All questions and complaints here are made up."""
 
 import json
 
-from abasto.operators.chat.replies import FALLBACK_REPLIES
-from abasto.plans import chat, models, streams_sql
-from tests.rows import TREES, call, company, customer, lot, message, percent, product, promotion, tier
-from tests.support import by_key, records, run_sql
+from abasto.plans import chat, models
+from tests.rows import call, company
+from tests.support import by_key, records, table_paths
 
 FAQ = {
     "¿Cuál es el horario de atención?": "De 7 a 18.",
@@ -48,73 +47,49 @@ def test_reworded_questions_are_answered_and_unrelated_ones_declined(spark, shop
         companies=[company(faq=[{"question": question, "answer": answer} for question, answer in FAQ.items()])],
         tool_calls=[call(n, "ask_faq", input_text=text) for n, text in enumerate(expected)],
     )
-    assert by_key(chat.answer_faq_by_meaning(spark, source), "input_text", "answer") == expected
+    answers = chat.answer_faq_by_meaning(spark, source)
+    assert by_key(answers, "request_id", "answer") == dict(enumerate(expected.values()))
 
 
 def test_matching_by_meaning_keeps_every_literal_answer(spark, source):
     literal = by_key(chat.answer_faq(spark, source), "call_id", "answer")
-    by_meaning = by_key(chat.answer_faq_by_meaning(spark, source), "call_id", "answer")
+    by_meaning = by_key(chat.answer_faq_by_meaning(spark, source).where("origin = 'call'"), "request_id", "answer")
     assert by_meaning.keys() == literal.keys()
     assert all(by_meaning[call_id] == answer for call_id, answer in literal.items() if answer)
 
 
-def test_the_agent_follows_a_conversation(spark, shop):
-    teas = [f"Tisana {n}" for n in range(1, 8)]
-    turns = [
-        (message(1, "más"), ("more", None, 0)),
-        (message(2, "Hola, busco tisanas porfa"), ("search", 1, 5)),
-        (message(3, "¿Qué hay?"), ("categories", None, 1)),
-        (message(4, None, audio_response='{"text": "Siguiente"}'), ("search", 2, 2)),
-        (message(5, "más"), ("search", 3, 0)),
-        (message(6, "ofertas"), ("promotions", 1, 5)),
-        (message(7, "más"), ("promotions", 2, 1)),
-        (message(8, None, image_response='{"tipo_producto": "Tisana"}'), ("search", 1, 5)),
-        (message(9, None, audio_response='{"text": "[SIN_VOZ]"}'), ("unreadable", None, 0)),
-        (message(10, "tisanas"), ("search", 1, 5)),
-        (message(11, "jaja"), ("other", None, 0)),
-        (message(12, "busco tisanas", sender="stranger"), ("unidentified", None, 0)),
-    ]
-    source = shop(
-        companies=[company()],
-        customer_master=[customer()],
-        hierarchy_nodes=TREES,
-        products=[product(name) for name in teas],
-        inventory=[lot(name, 1) for name in teas],
-        promotions=[promotion("1", tiers=[tier(1, 9)], benefits=[percent(5)], skus=teas[:6])],
-        chat_events=[event for event, _ in turns],
-    )
-    replies = {row["event_id"]: row for row in records(chat.catalog_agent_replies(spark, source))}
-    actions = {event_id: (row["action"], row["page"], row["n_listed"]) for event_id, row in replies.items()}
-    assert actions == {event["event_id"]: action for event, action in turns}
-    assert replies[4]["reply"].splitlines()[:-1] == [
-        "🛒 Opciones 6 a 7 de 7:",
-        "1. *Tisana 6* — Unidad — *Q11.20*",
-        "   🎁 Descuentos:",
-        "      - 5% (1-9 u)",
-        "2. *Tisana 7* — Unidad — *Q11.20*",
-    ]
-    assert "*Abarrotes* (7)" in replies[3]["reply"]
-    assert replies[5]["reply"] == FALLBACK_REPLIES["list_ended"]
-
-
-def test_labelled_questions_teach_new_wordings_and_what_not_to_answer(spark, shop):
+def test_labelled_questions_teach_new_wordings_and_what_not_to_answer(spark, shop, tmp_path):
     labels = {
         "reciben billetes grandes": "¿Cómo pago mi pedido?",
         "dan crédito o fiado": "¿Dan crédito?",
         "horario del tren": "none",
+        "aceptan cheques": "¿Cómo pago mi pedido?",
     }
     labelled = [
         {"question_id": 100 * n + copy, "tenant": "another", "input_text": text, "faq_label": label}
+        | {"asked_at": "2026-06-23" if "cheques" in text else "2026-06-22"}
         for n, (text, label) in enumerate(labels.items())
         for copy in range(3)
     ]
     expected = {"hola, ¿y con billetes?": "En efectivo al recibirlo.", "hay fiado": None, "el horario del tren": None}
-    source = shop(
-        companies=[company(faq=[{"question": question, "answer": answer} for question, answer in FAQ.items()])],
-        faq_questions=labelled,
-        tool_calls=[call(n, "ask_faq", input_text=text) for n, text in enumerate(expected)],
-    )
-    assert by_key(chat.answer_faq_by_meaning(spark, source), "input_text", "answer") == expected
+    expected["cheques"] = None
+    companies = [company(faq=[{"question": question, "answer": answer} for question, answer in FAQ.items()])]
+    chat.answer_faq_by_meaning(spark, shop(companies=companies, faq_questions=labelled), output=tmp_path)
+    calls = [call(n, "ask_faq", input_text=text) for n, text in enumerate(expected)]
+    answers = chat.answer_faq_by_meaning(spark, shop(companies=companies, tool_calls=calls), model=tmp_path)
+    assert by_key(answers, "request_id", "answer") == dict(enumerate(expected.values()))
+
+
+def test_held_out_questions_get_the_answer_of_their_label_or_are_declined(spark, sample):
+    tables = table_paths(sample) | {"faq_questions": f"{sample}/faq_questions.parquet"}
+    later = spark.read.parquet(tables["faq_questions"]).where("asked_at >= '2026-06-23' AND faq_label IS NOT NULL")
+    labels = later.selectExpr("question_id AS call_id", "tenant", "'ask_faq' AS tool", "faq_label AS input_text")
+    wanted = by_key(chat.answer_faq(spark, tables, calls=labels), "call_id", "answer")
+    given = by_key(chat.answer_faq_by_meaning(spark, tables).where("origin = 'question'"), "request_id", "answer")
+    for is_answerable, least in ((True, 0.8), (False, 0.85)):
+        is_right = [given[number] == answer for number, answer in wanted.items() if bool(answer) == is_answerable]
+        print(f"answerable {is_answerable}: {sum(is_right)} of {len(is_right)} right")
+        assert sum(is_right) >= least * len(is_right) > 0
 
 
 def test_held_out_questions_in_new_wordings_are_mostly_answered_right(spark, sample):
@@ -127,46 +102,6 @@ def test_held_out_messages_in_new_wordings_are_mostly_understood(spark, sample):
     assert sum(row["n_right"] for row in rows) > 0.8 * sum(row["n_messages"] for row in rows) > 0
 
 
-def test_the_agent_needs_no_fixed_phrase(spark, shop):
-    expected = {
-        "hola buenas oye disculpa mire fíjese busco tisanas": ("search", "tisana", 1),
-        "té verde": ("search", "té verde", 1),
-        "algo que sea VERDE": ("search", "verde", 1),
-        "quiero tisanas": ("search", "tisana", 1),
-        "dame 2 tisanas": ("search", "tisana", 1),
-        "tendrán cafes": ("search", "café", 1),
-        "busco tizana": ("search", "tizana", 1),
-        "que promociones hay": ("promotions", None, 1),
-        "tienes ofertas": ("promotions", None, 1),
-        "que ofertas tienes": ("promotions", None, 1),
-        "necesito hablar con un asesor": ("escalate", None, 0),
-        # Known only from the labelled chats below.
-        "y las gangas?": ("promotions", None, 1),
-    }
-    names = ["Tisana", "Té verde", "Café"]
-    source = shop(
-        companies=[company()],
-        customer_master=[customer()],
-        hierarchy_nodes=TREES,
-        products=[product(name) for name in names],
-        inventory=[lot(name, 1) for name in names],
-        promotions=[promotion("1", "Café", [tier(1, 9)], [percent(5)])],
-        chat_events=[message(n, text) for n, text in enumerate(expected)],
-        catalog_chats=[message(n, "alguna ganga hoy", intent_label="promotions") for n in range(3)],
-    )
-    replies = chat.catalog_agent_replies(spark, source, cards=True).toArrow()
-    assert by_key(replies, "event_id", "action", "search_query", "n_listed") == dict(enumerate(expected.values()))
-    assert "[SEND_PRODUCTS]\nTisana|Tisana|11.20||\n[/SEND_PRODUCTS]" in by_key(replies, "event_id", "reply")[0]
-
-
-def test_the_agent_answers_every_turn(spark, messy_tables):
-    replies = by_key(chat.catalog_agent_replies(spark, messy_tables), "event_id", "reply")
-    assert sorted(replies) == sorted(
-        run_sql(messy_tables, streams_sql.ROUTE_INBOUND_MESSAGES_SQL)["event_id"].to_pylist()
-    )
-    assert all(replies.values())
-
-
 def test_tickets_are_kept_and_continued_by_later_runs(spark, shop, tmp_path):
     on_record = [{"entry_key": "customer_code", "entry_value": value} for value in ("7", "abc", "41")]
     first = call(
