@@ -4,6 +4,7 @@ import io
 import os
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import quote
 from weakref import WeakSet
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from abasto.llm.arrays import flat_bytes, stretches
 from abasto.sources.files import Location
-from abasto.sources.scratch import materialize, new_folder
+from abasto.sources.scratch import materialize, new_folder, scratch_folder, scratch_scope
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
@@ -60,7 +61,7 @@ def map_partitions(
     return rows.mapInArrow(run, schema)
 
 
-def map_texts(texts: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_texts(texts: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str | StructType) -> DataFrame:
     """Apply ``work`` to the rows of a table with a ``bytes`` column, a small batch of whole texts at a time."""
     return map_partitions(texts, lambda batches: map(work, small_batches(batches)), schema)
 
@@ -96,13 +97,28 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def settle(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder, and give back the disk of the shuffles that nothing can need again."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_DROP_SHUFFLE_FILES)
-    conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with _dropping_shuffle_files(rows.sparkSession):
         return materialize(rows, label)
+
+
+def settle_step(spark: SparkSession, step: Callable[[], DataFrame], label: str) -> DataFrame:
+    """:func:`settle` what ``step`` returns, and remove the intermediate tables that it made on the way."""
+    folder = f"{scratch_folder(spark, label)}/rows"
+    with scratch_scope():
+        rows = step()
+        with _dropping_shuffle_files(spark):
+            rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
     finally:
-        conf.set(_DROP_SHUFFLE_FILES, before)
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
 
 
 def file_system(location: str) -> tuple[FileSystem, str]:

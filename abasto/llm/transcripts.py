@@ -1,41 +1,47 @@
 """Chat formatting for raw transcripts: recover who says what with a hidden Markov model, then render it canonically.
 
 Transcripts mark their speakers in many ways, by names that say nothing of the role, or now and then not at all. Each
-line has a hidden state: its speaker's role, and whether it opens a turn. What is seen is its speaker marker and a few
-other features, which are taken as independent given the state. Spark computes the features and, for training, counts
-them over all labelled lines. Tasks find the likeliest states by the Viterbi algorithm, for many transcripts at once.
+line has a hidden state: its speaker's role, and how the line stands in the turn. What is seen are the features of
+:mod:`abasto.llm.transcript_lines`, which are taken as independent given the state. For training, tasks count them and
+Spark adds up the counts. Tasks find the likeliest states by the Viterbi algorithm, for many transcripts at once.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from abasto.llm.arrays import bounds_of
+from abasto.llm.arrays import as_list, bounds_of
 from abasto.llm.corpus import whole_text
-from abasto.llm.tasks import Columns, map_partitions
-
-# The roles, and the words by which transcripts commonly name them.
-SPEAKERS = {
-    "system": ("system", "instructions", "context", "sistema"),
-    "user": ("user", "human", "customer", "question", "q", "usuario", "cliente"),
-    "assistant": ("assistant", "ai", "bot", "agent", "answer", "response", "a", "asistente"),
-}
-ROLES = tuple(SPEAKERS)
+from abasto.llm.tasks import Columns, map_texts
+from abasto.llm.transcript_lines import (
+    ASSISTANT,
+    FEATURE_SIZES,
+    FENCED,
+    FURTHER,
+    N_STARTS,
+    OPENER,
+    ROLES,
+    STRAY,
+    SYSTEM,
+    TOOL,
+    UNMARKED,
+    USER,
+    line_features,
+    marker_of,
+)
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
-# State 2 * role opens a turn of that role, and the state after it continues one.
-_N_STATES = 2 * len(ROLES)
-_NAMED, _UNMARKED = len(ROLES), len(ROLES) + 1
-_N_MARKERS, _N_LENGTHS = len(ROLES) + 2, 12
-# How many values each feature of :func:`_line_features` has.
-_FEATURE_SIZES = (2 * _N_MARKERS, 4, _N_LENGTHS, 4)
+# How a line stands in its turn: it opens it with a marker, after another role or after its own; it opens it without
+# one; or it goes on with it. A state is ``role * _N_PHASES + phase``.
+_N_PHASES = 4
+_TAKES_OVER, _SPEAKS_AGAIN, _OPENS_UNMARKED, _GOES_ON = range(_N_PHASES)
+_N_STATES = _N_PHASES * len(ROLES)
 # What a model believes before training counts as this many lines.
 _PRIOR_LINES = 20
 _TURNS_SCHEMA = "turns array<struct<role: string, text: string>>"
@@ -73,63 +79,41 @@ class SpeakerModel:
 
 
 def learn_speakers(labelled: DataFrame) -> SpeakerModel:
-    """Count a model from transcripts with a ``text`` and, for each line, ``labels`` of ``role`` and ``opens``.
+    """Count a model from transcripts with a ``text`` and ``labels``: for each line its ``role``, whether it ``opens`` a
+    turn, and whether that turn ``is_marked``.
 
-    Lines without a label or with an unknown role are skipped. With no lines at all, the model trusts speaker markers
-    and expects user and assistant to take turns.
+    Lines without a label or with an unknown role are skipped. With no lines at all, the model trusts words for roles,
+    takes the first of two names for the user, and keeps any other word before a colon as part of what is said.
     """
     role = f"nullif(array_position(array({', '.join(map(repr, ROLES))}), label.role), 0) - 1"
-    states = F.expr(f"transform(labels, label -> CAST(2 * ({role}) + CAST(NOT label.opens AS int) AS int))")
-    lines = _with_features(labelled.select(whole_text().alias("text"), states.alias("states")))
-    # Table -1 counts the states that come before a state; the start of a transcript is one more of those.
-    counts = (
-        lines.select("states", F.posexplode_outer("features").alias("line", "seen"))
-        .selectExpr("get(states, line) AS state", f"IF(line = 0, {_N_STATES}, get(states, line - 1)) AS before", "seen")
-        .select("state", F.posexplode(F.concat(F.array("before"), "seen")).alias("table", "value"))
-        .dropna()
-        .groupBy((F.col("table") - 1).alias("table"), "state", "value")
-        .count()
-    )
+    phase = f"IF(label.opens, IF(label.is_marked, {_TAKES_OVER}, {_OPENS_UNMARKED}), {_GOES_ON})"
+    states = F.expr(f"transform(labels, label -> int(nvl({_N_PHASES} * ({role}) + {phase}, -1))) AS states")
+    rows = labelled.select(whole_text().cast("binary").alias("bytes"), states)
+    counts = map_texts(rows, _count_batch, "table long, state long, value long, count long")
     tables = _prior_counts()
-    for table, state, value, count in counts.collect():
-        tables[table][state, value] += count
-
-    steps = tables.pop().T
-    # A turn can be continued only after a line of the same role.
-    before, after = np.indices(steps.shape)
-    steps[(after % 2 == 1) & (before // 2 != after // 2)] = 0
-    steps = _log_shares(steps)
+    for table, state, value, count in counts.groupBy("table", "state", "value").sum("count").collect():
+        tables[table][state, value] += count * (tables[table][state, value] > 0)
+    steps = _log_shares(tables.pop().T)
     return SpeakerModel(steps[-1], steps[:-1], tuple(map(_log_shares, tables)))
 
 
 def parse_transcripts(transcripts: DataFrame, model: SpeakerModel) -> DataFrame:
-    """Replace each row's ``text`` by its ``turns``, each a ``role`` and a ``text`` without marker or outer blanks.
+    """Replace each row's ``text`` by its ``turns``, each a ``role`` and a ``text`` without outer blanks.
 
-    Rows are parsed one by one, repeated ones too, and their other columns are carried along unless they are named
-    ``turns``. Text before any marker is a turn like another. A null, empty or blank transcript has no turns.
+    Only a marker that the model takes for a speaker's is cut off; every other word is kept. A transcript of any length
+    is one path. Rows are parsed one by one, repeated ones too, and their other columns are carried along unless they
+    are named ``turns``. Text before any marker is a turn like another. A null, empty or blank transcript has no turns.
     """
     others = [f"`{name.replace('`', '``')}`" for name in transcripts.drop("text", "turns").columns]
-    rows = transcripts.select(F.struct(*others or [F.lit(0)]).alias("others"), whole_text().alias("text"))
-    lines = _with_features(rows).select("others", "lines", "features")
-
-    def cut_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            bounds = bounds_of(batch["lines"].value_lengths().to_numpy())
-            features = batch["features"].flatten().flatten().to_numpy().reshape(-1, len(_FEATURE_SIZES))
-            states = model.likeliest_states(features, bounds)
-            openings = np.flatnonzero(states % 2 == 0)
-            spoken = pa.ListArray.from_arrays(np.append(openings, len(states)), batch["lines"].flatten())
-            turns = {"role": pa.array(ROLES).take(states[openings] // 2), "text": pc.binary_join(spoken, "\n")}
-            flat = pa.record_batch(turns).to_struct_array()
-            yield batch["others"], pa.ListArray.from_arrays(np.searchsorted(openings, bounds), flat)
+    rows = transcripts.select(F.struct(*others or [F.lit(0)]), whole_text().cast("binary")).toDF("others", "bytes")
 
-    def without_marker(turn: Column) -> Column:
-        text = F.regexp_replace(turn["text"], _marker(_ANY_SPEAKER), "")
-        return turn.withField("text", F.btrim(text, F.lit(" \t\r\n")))
+    def cut_turns(batch: pa.RecordBatch) -> Columns:
+        texts, features, bounds = _seen(batch)
+        paths = np.split(model.likeliest_states(features, bounds), bounds[1:-1])
+        return batch["others"], list(map(_turns, texts, paths))
 
-    parsed = map_partitions(lines, cut_turns, StructType([lines.schema["others"], *StructType.fromDDL(_TURNS_SCHEMA)]))
-    turns = F.transform(F.filter("turns", lambda turn: turn["text"].rlike(r"\S")), without_marker)
-    return parsed.select(*["others.*"] * bool(others), turns.alias("turns"))
+    parsed = map_texts(rows, cut_turns, StructType([rows.schema["others"], *StructType.fromDDL(_TURNS_SCHEMA)]))
+    return parsed.select(*["others.*"] * bool(others), "turns")
 
 
 def rendered(turns: Column | str) -> Column:
@@ -142,63 +126,65 @@ def rendered(turns: Column | str) -> Column:
     return F.array_join(F.transform(turns, render), "")
 
 
-def _marker(speaker: str) -> str:
-    """The start of a line such as ``Name:``, ``### Name:``, ``**Name:**``, ``[Name]`` or ``<Name>``, after any time."""
-    time = r"(?:\[?\d{1,2}:\d\d(?::\d\d)?\]? )?"
-    return rf"\A{time}(?:(?:#{{1,4}} )?\**(?:{speaker})\**:\**|\[(?:{speaker})\]:?|<\|?(?:{speaker})\|?>)(?=\s|\z)"
-
-
-def _any_of(words: tuple[str, ...]) -> str:
-    return f"(?i:{'|'.join(words)})"
-
-
-_ANY_SPEAKER = "|".join([*map(_any_of, SPEAKERS.values()), r"\p{Lu}[\p{L}\d_]{1,19}(?: [\p{Lu}\d][\p{L}\d]{0,19})?"])
+def _seen(batch: pa.RecordBatch) -> tuple[list[list[str]], np.ndarray, np.ndarray]:
+    """Each transcript's lines, the features of all lines, and the bounds of each transcript among them."""
+    texts = [text.decode().replace("\r\n", "\n").split("\n") for text in as_list(batch["bytes"])]
+    features = np.array(list(chain.from_iterable(map(line_features, texts))), np.int8)
+    return texts, features, bounds_of(list(map(len, texts)))
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    """Add the ``lines`` of ``text`` and their ``features``."""
+def _turns(lines: list[str], states: np.ndarray) -> list[tuple[str, str]]:
+    turns = []
+    for first, end in pairwise([*np.flatnonzero(states % _N_PHASES != _GOES_ON), len(lines)]):
+        role, phase = divmod(states[first], _N_PHASES)
+        cut = marker_of(lines[first]).end if phase != _OPENS_UNMARKED else 0
+        if (said := "\n".join(lines[first:end])[cut:].strip()) or cut:
+            turns.append((ROLES[role], said))
+    return turns
 
-    def marker_of(line: Column) -> Column:
-        kind = F.when(~line.rlike(_marker(_ANY_SPEAKER)), _UNMARKED)
-        for role, words in enumerate(SPEAKERS.values()):
-            kind = kind.when(line.rlike(_marker(_any_of(words))), role)
-        return kind.otherwise(_NAMED)
 
-    # A generator is computed once per row, where a projection might be inlined and computed again for every line.
-    split = rows.select("*", F.inline(F.array(F.struct(F.split("text", r"\r?\n").alias("lines")))))
-    marked = split.select("*", F.inline(F.array(F.struct(F.transform("lines", marker_of).alias("markers")))))
-    habits = F.struct(
-        (F.array_min("markers") < _NAMED).cast("int").alias("names_roles"),
-        F.array_contains("lines", "").cast("int").alias("has_gaps"),
-    )
-    return marked.select("*", F.inline(F.array(habits))).withColumn("features", F.transform("lines", _line_features))
+def _count_batch(batch: pa.RecordBatch) -> Columns:
+    """How often each state comes with each value of each feature and, as the last table, after each state."""
+    _, features, bounds = _seen(batch)
+    states = np.full(len(features), -1)
+    for (first, end), labels in zip(pairwise(bounds), batch["states"].to_pylist()):
+        labels = (labels or [])[: end - first]
+        states[first : first + len(labels)] = labels
+    states[(states % _N_PHASES == _TAKES_OVER) & (features[:, 0] >= 2 * UNMARKED)] += _OPENS_UNMARKED
 
+    def before() -> np.ndarray:
+        earlier = np.roll(states, 1)
+        earlier[bounds[:-1]] = _N_STATES
+        return earlier
 
-def _line_features(line: Column, number: Column) -> Column:
-    """A line's marker and whether a gap precedes it, each beside the transcript's habit; its length; its ending."""
-    after_gap = (F.nvl(F.get("lines", number - 1), F.lit("")) == "").cast("int")
-    ending = F.when(line.endswith("?"), 1).when(line.endswith("."), 2).when(line.endswith(":"), 3).otherwise(0)
-    return F.array(
-        2 * F.get("markers", number) + F.col("names_roles"),
-        2 * after_gap + F.col("has_gaps"),
-        F.least(F.log2(F.length(line) + 1).cast("int"), F.lit(_N_LENGTHS - 1)),
-        ending,
-    )
+    states[(states % _N_PHASES == _TAKES_OVER) & (before() // _N_PHASES == states // _N_PHASES)] += _SPEAKS_AGAIN
+    values = np.column_stack([features, before()])
+    line, table = np.nonzero((states[:, None] >= 0) & (values >= 0))
+    counts = np.zeros((values.shape[1], _N_STATES, values.max() + 1), np.int64)
+    np.add.at(counts, (table, states[line], values[line, table]), 1)
+    return *np.nonzero(counts), counts[counts > 0]
 
 
 def _prior_counts() -> list[np.ndarray]:
-    """By state, the counts of each feature's values and, last, of the states before it."""
-    tables = [np.full((_N_STATES, size), 0.1) for size in (*_FEATURE_SIZES, _N_STATES + 1)]
-    markers, before = tables[0].reshape(_N_STATES, _N_MARKERS, 2), tables[-1]
-    for role in range(len(ROLES)):
-        # Where roles are named outright, any other name before a colon is most likely part of what is said.
-        markers[2 * role, role, 1] = markers[2 * role, _NAMED, 0] = _PRIOR_LINES
-        markers[2 * role + 1, _UNMARKED], markers[2 * role + 1, _NAMED, 1] = _PRIOR_LINES, _PRIOR_LINES / 10
-        before[2 * role] = _PRIOR_LINES / 10
-        before[2 * role + 1, 2 * role : 2 * role + 2] = _PRIOR_LINES
-    system, user, assistant = (2 * ROLES.index(role) for role in ("system", "user", "assistant"))
-    before[user, [system, system + 1, assistant, assistant + 1, _N_STATES]] = _PRIOR_LINES
-    before[assistant, [user, user + 1]] = _PRIOR_LINES
+    """By state, the counts of each feature's values and, last, of the states before it. Zero rules a thing out."""
+    tables = [np.full((_N_STATES, size), 0.1) for size in (*FEATURE_SIZES, _N_STATES + 1)]
+    starts = tables[0].reshape(len(ROLES), _N_PHASES, N_STARTS, 2)
+    steps = tables[-1].reshape(len(ROLES), _N_PHASES, _N_STATES + 1)
+    # The start of a transcript counts as one more role.
+    role_before, start = np.arange(_N_STATES + 1) // _N_PHASES, len(ROLES)
+    usually_after = {SYSTEM: [], USER: [start, SYSTEM, ASSISTANT], ASSISTANT: [USER, TOOL], TOOL: []}
+
+    starts[:, :_OPENS_UNMARKED, UNMARKED:] = starts[:, _OPENS_UNMARKED, FENCED] = 0
+    starts[:, _OPENS_UNMARKED:, UNMARKED, 0] = _PRIOR_LINES
+    starts[:, _OPENS_UNMARKED:, [FURTHER, STRAY], 0] = starts[:, _GOES_ON, FENCED, 0] = _PRIOR_LINES / 10
+    for role, earlier_roles in usually_after.items():
+        is_own, is_usual = role_before == role, np.isin(role_before, earlier_roles)
+        for own_start in (role, OPENER + role):
+            starts[role, _TAKES_OVER, own_start, 0] = starts[role, _SPEAKS_AGAIN, own_start, 1] = _PRIOR_LINES
+            starts[role, _SPEAKS_AGAIN, own_start, 0] = _PRIOR_LINES / 4
+        steps[role, _TAKES_OVER] = ~is_own * np.where(is_usual, _PRIOR_LINES, _PRIOR_LINES / 10)
+        steps[role, _OPENS_UNMARKED] += steps[role, _TAKES_OVER] / 10
+        steps[role, _SPEAKS_AGAIN], steps[role, _GOES_ON] = is_own * _PRIOR_LINES / 4, is_own * _PRIOR_LINES
     return tables
 
 

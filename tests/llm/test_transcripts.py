@@ -14,7 +14,7 @@ from tests.llm.corpora import by_id, documents, prose
 
 @pytest.fixture(scope="module")
 def untrained(spark) -> SpeakerModel:
-    labels = "CAST(NULL AS array<struct<role: string, opens: boolean>>) AS labels"
+    labels = "CAST(NULL AS array<struct<role: string, opens: boolean, is_marked: boolean>>) AS labels"
     return learn_speakers(spark.sql(f"SELECT '' AS text, {labels} LIMIT 0"))
 
 
@@ -31,8 +31,24 @@ def chat(seed: int) -> dict:
         role, n_lines, n_words, ending = [("user", 1, 5, "?"), ("assistant", chance.randint(1, 3), 30, ".")][turn % 2]
         said = [" ".join(prose(chance.getrandbits(30), n_words).split()) + ending for _ in range(n_lines)]
         turns.append((role, "\n".join(said)))
-        lines += [f"{names[turn % 2]}: " * (chance.random() > 1 / 3) + said[0], *said[1:], ""]
-        labels += [{"role": role, "opens": line == 0} for line in range(n_lines + 1)]
+        is_marked = chance.random() > 1 / 3
+        lines += [f"{names[turn % 2]}: " * is_marked + said[0], *said[1:], ""]
+        labels += [{"role": role, "opens": line == 0, "is_marked": is_marked} for line in range(n_lines + 1)]
+    return {"text": "\n".join(lines), "labels": labels, "turns": turns}
+
+
+def agent_session(seed: int, markers: dict[str, str]) -> dict:
+    """Speakers who take two turns in a row, tool results, code with marker-like lines, and words before colons."""
+    chance, role, lines, labels, turns = random.Random(seed), "user", [], [], []
+    follows = {"user": ["user", *["assistant"] * 4], "assistant": ["user"] * 3 + ["assistant", "tool"]}
+    for _ in range(chance.randint(8, 14)):
+        said = [" ".join(prose(chance.getrandbits(30), chance.randint(3, 30)).split())]
+        remark = f"{chance.choice(['Note', 'Warning', 'Tip'])}: {said[0]}"
+        said += chance.choice([[remark], ["```yaml", "User: bob", "a: 1", "```"], *[[]] * 6])
+        turns.append((role, "\n".join(said)))
+        lines += [markers[role] + said[0], *said[1:]]
+        labels += [{"role": role, "opens": line == 0, "is_marked": True} for line in range(len(said))]
+        role = chance.choice(follows.get(role, ["assistant"]))
     return {"text": "\n".join(lines), "labels": labels, "turns": turns}
 
 
@@ -61,6 +77,13 @@ def test_markers_of_many_styles_need_no_training(spark, untrained):
         "Sam: hi\nRobin: hello\nthere\nSam: hi": [question, answer, question],
         "hi\nAI: hello\nthere": [question, answer],
         "Q: hi\nQ: hi\nA: see\nNote: this": [question, question, ("assistant", "see\nNote: this")],
+        "Sam: hi\nSam: hi\nKim: hello\nthere\nKim: hello\nthere\nSam: hi": [question] * 2 + [answer] * 2 + [question],
+        "sam: hi\nrobin: hello\nthere\nsam: hi": [question, answer, question],
+        "User: hi\nAssistant: calling\nTool: 42": [question, ("assistant", "calling"), ("tool", "42")],
+        "User: hi\nAI: ```\nUser: bob\n```\nUser: hi": [question, ("assistant", "```\nUser: bob\n```"), question],
+        "User: ```\nAI: hello\nthere": [("user", "```"), answer],
+        "Warning: my disk is full, what now?": [("user", "Warning: my disk is full, what now?")],
+        "Error: 404\nBot: hello\nthere": [("user", "Error: 404"), answer],
         "Assistant:": [("assistant", "")],
         " \n": [],
         "": [],
@@ -71,7 +94,7 @@ def test_markers_of_many_styles_need_no_training(spark, untrained):
 
 def test_training_recovers_turns_whose_markers_are_lost(spark):
     # Labels that are missing, too few or of an unknown role teach nothing and harm nothing.
-    odd = [{"text": None, "labels": None}, {"text": "a\nb", "labels": [{"role": "tool", "opens": True}]}]
+    odd = [{"text": None, "labels": None}, {"text": "a\nb", "labels": [{"role": "narrator", "opens": True}]}]
     training = [{name: made[name] for name in ("text", "labels")} for made in map(chat, range(300))]
     model = learn_speakers(spark.createDataFrame(pa.Table.from_pylist(training + odd)))
     held_out = [chat(seed) for seed in range(1000, 1200)]
@@ -79,6 +102,23 @@ def test_training_recovers_turns_whose_markers_are_lost(spark):
     assert np.mean([turns == made["turns"] for turns, made in zip(found, held_out)]) >= 0.98
 
 
+def test_a_style_that_training_never_showed(spark):
+    known = [("User: ", "Assistant: ", "Tool: "), ("[10:41] Sam: ", "[10:42] Robin: ", "[10:42] Function: ")]
+    styles = [dict(zip(("user", "assistant", "tool"), style)) for style in (*known, ("<noa> ", "<kim_2> ", "<tool> "))]
+    training = [agent_session(seed, styles[seed % 2]) | {"turns": None} for seed in range(300)]
+    model = learn_speakers(spark.createDataFrame(pa.Table.from_pylist(training).drop_columns("turns")))
+    held_out = [agent_session(seed, styles[2]) for seed in range(1000, 1200)]
+    found = turns_of(spark, model, [made["text"] for made in held_out])
+    share = np.mean([turns == made["turns"] for turns, made in zip(found, held_out)])
+    print(f"sessions of an unseen style recovered exactly: {share:.3f}")
+    assert share >= 0.95
+
+
+def test_a_long_conversation_is_one_chat(spark, untrained):
+    (turns,) = turns_of(spark, untrained, ["System: be brief\n" + "Sam: hi\nRobin: hello\n" * 1000])
+    assert turns == [("system", "be brief"), *[("user", "hi"), ("assistant", "hello")] * 1000]
+
+
 def test_odd_tables_keep_their_rows_columns_and_words(corpus, untrained):
     docs, _ = corpus
     docs = docs.selectExpr("*", "text AS original", "1 AS lines", "2 AS features")
