@@ -78,8 +78,11 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, its ``n_tokens`` and the ``pieces`` in it, which attention masks need."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "ids")))
+    """One row per sequence: its ``ids``, its ``n_tokens`` and the ``pieces`` in it, which attention masks need.
+
+    A piece has its ``offset`` in the sequence, and its ``start`` among the ids of its document.
+    """
+    parts = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids")))
     return (
         packed.groupBy("sequence_id")
         .agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
@@ -87,7 +90,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             "sequence_id",
             "n_tokens",
             "aggregate(parts.ids, X'', (joined, ids) -> concat(joined, ids)) AS ids",
-            "transform(parts, p -> struct(p.doc_id AS doc_id, p.offset AS offset, p.length AS length)) AS pieces",
+            "transform(parts, p -> struct(p.doc_id, p.start, p.offset, p.length)) AS pieces",
         )
     )
 

@@ -43,10 +43,15 @@ def packed_sequences(spark: SparkSession, source: str, *, tokenizer_dir: str | N
 
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """:func:`packed_sequences` for any documents. The ids give way to their checksum before anything is shuffled."""
-    pieces = cut_pieces(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), SEQUENCE_TOKENS, end_id=2)
+    pieces = token_pieces(docs, tokenizer_dir)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' ids, each followed by the end id, in pieces that fit a sequence."""
+    return cut_pieces(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), SEQUENCE_TOKENS, end_id=2)
+
+
 def bpe_round_trip(spark: SparkSession, source: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again: its number of tokens, and digests of the ids and the decoded bytes."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)

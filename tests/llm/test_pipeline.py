@@ -1,10 +1,18 @@
 """The corpus pipeline, stage by stage, on made-up documents with one planted case for each stage."""
 
+from collections import defaultdict
+from pathlib import Path
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from abasto.llm.tasks import tokenizer_file
+from abasto.sources.scratch import shared_folder
 from tests.llm.corpora import by_id, odd_documents, prose, token_ids
+from tests.support import read_table
 
 PASSAGE = prose(9, 80)
 TEXTS = {
@@ -48,6 +56,23 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, tmp_path):
 
 
 @pytest.mark.parametrize("texts", [{}, {1: TEXTS[1], 2: None}])
-def test_a_whole_run(spark, tmp_path, texts):
+def test_a_whole_run_leaves_only_the_stages_results(spark, tmp_path, texts):
+    scratch = Path(shared_folder(spark)) / "abasto" / "scratch"
+    before = set(scratch.glob("*"))
     pieces = corpus_pipeline.run(spark, tables(spark, tmp_path, texts))
     assert {row["doc_id"] for row in pieces.collect()} == {1} & set(texts)
+    left = [folder.name.rpartition("-")[0] for folder in set(scratch.glob("*")) - before]
+    assert sorted(left) == sorted(name for name, _ in corpus_pipeline.STAGES)
+
+
+def test_the_written_sequences_decode_to_the_cleaned_texts_without_spark(spark, tmp_path):
+    corpus_pipeline.write_training_data(spark, tables(spark, tmp_path, TEXTS), f"{tmp_path}/training")
+    pieces = defaultdict(list)
+    for sequence in read_table(tmp_path / "training", "sequences"):
+        ids = np.frombuffer(sequence["ids"], "<u4").tolist()
+        for piece in sequence["pieces"]:
+            pieces[piece["doc_id"]].append((piece["start"], ids[piece["offset"] :][: piece["length"]]))
+    tokenizer = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
+    decoded = {n: tokenizer.decode([i for _, ids in sorted(parts) for i in ids][:-1]) for n, parts in pieces.items()}
+    assert decoded == {row["doc_id"]: row["text"] for row in read_table(tmp_path / "training", "documents")}
+    assert decoded == {doc_id: TEXTS[doc_id].replace(PASSAGE, "") for doc_id in (1, 6, 7, 9, 10, 12)}
