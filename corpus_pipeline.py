@@ -4,21 +4,30 @@ Each stage takes a session, the documents that the stage before it kept, and the
 return the columns that they were given. Odd rows are read as :mod:`abasto.llm` describes: a null text is empty, a row
 without ``doc_id`` goes, and rows that share one are a single document.
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///work corpus_pipeline.py hdfs:///corpus hdfs:///packed
+    spark-submit --conf spark.checkpoint.dir=hdfs:///work corpus_pipeline.py hdfs:///corpus hdfs:///training
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abasto.llm.corpus import identified, only, per_document, read_table
 from abasto.llm.exact_dedup import exact_duplicates
+from abasto.llm.packing import assemble_sequences, pack
 from abasto.llm.quality import learn_quality
-from abasto.llm.queries import MAX_BIT_DISTANCE, REPEAT_BYTES, SHINGLE_WORDS, packing_layout
+from abasto.llm.queries import (
+    MAX_BIT_DISTANCE,
+    REPEAT_BYTES,
+    SEQUENCE_TOKENS,
+    SHINGLE_WORDS,
+    packing_layout,
+    token_pieces,
+)
 from abasto.llm.simhash import near_duplicates
 from abasto.llm.suffix_dedup import remove_repeated_bytes
-from abasto.llm.tasks import settle
+from abasto.llm.tasks import settle_step
 from abasto.session import build_session
 
 
@@ -64,15 +73,29 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next stage."""
+    return _through(STAGES, spark, sf_dir)
+
+
+def write_training_data(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Write the cleaned ``documents.parquet`` and, with their token ids, the packed ``sequences.parquet``.
+
+    The sequences are those whose layout :func:`run` returns.
+    """
+    docs = _through(STAGES[:-1], spark, sf_dir)
+    docs.write.parquet(f"{output}/documents.parquet")
+    assemble_sequences(pack(token_pieces(docs), SEQUENCE_TOKENS)).write.parquet(f"{output}/sequences.parquet")
+
+
+def _through(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name)
+    for name, stage in stages:
+        docs = settle_step(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
     parser.add_argument("source", help="folder of documents.parquet and labels.parquet")
-    parser.add_argument("result", help="new folder for the packed pieces as Parquet")
+    parser.add_argument("output", help="new folder for the cleaned documents and the packed sequences")
     options = parser.parse_args()
-    run(build_session("corpus pipeline"), options.source).write.parquet(options.result)
+    write_training_data(build_session("corpus pipeline"), options.source, options.output)
