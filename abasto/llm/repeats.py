@@ -6,7 +6,7 @@ matcher, which sees all pieces of an anchor together, and hands its findings bac
 
 Hot content is split in two ways. Equal pieces travel once, with their number of ``copies``; they are recognised by
 anchor and a 64-bit digest. And an anchor that is still crowded, because many texts differ around one popular passage,
-has its pieces cut into single windows, each under an anchor of its own.
+has its pieces cut into single windows, each under an anchor of its own: a second digest, independent of the first.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh64_intdigest
 
 from abasto.llm.arrays import flat_bytes, merged_spans, owners
 from abasto.llm.corpus import per_document
@@ -54,9 +54,9 @@ class Matcher:
     normalise: Callable[[pa.Array], pa.Array] | None = None
 
 
-def digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, digest: Callable = xxh3_64_intdigest) -> np.ndarray:
     """The digest of each stretch of bytes."""
-    return np.fromiter(map(xxh3_64_intdigest, _cut(data, starts, ends)), np.uint64, len(starts)).view(np.int64)
+    return np.fromiter(map(digest, _cut(data, starts, ends)), np.uint64, len(starts)).view(np.int64)
 
 
 def with_shared_anchor(sites: DataFrame) -> DataFrame:
@@ -120,7 +120,8 @@ def _match_window_by_window(pieces: DataFrame, matcher: Matcher) -> DataFrame:
         data, bounds = flat_bytes(rows["bytes"])
         piece, starts, ends, alignment = matcher.windows(rows)
         digest, (doc_id, copies) = digests(data, starts, ends), rows.select(["doc_id", "copies"]).take(piece).columns
-        return digest ^ alignment, digest, doc_id, starts - bounds[piece], ends - starts, copies
+        anchor = digests(data, starts, ends, xxh64_intdigest) ^ alignment
+        return anchor, digest, doc_id, starts - bounds[piece], ends - starts, copies
 
     sites = settle(map_texts(texts, window_sites, f"{SITE_SCHEMA}, copies long"), "window-sites")
     shared = sites.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor")
