@@ -1,63 +1,153 @@
-"""The wordings that :mod:`abasto.llm.licenses` looks for by default."""
+"""The wordings that :mod:`abasto.llm.licenses` looks for by default, labelled by SPDX identifier where there is one.
 
+Short licenses are here in full, and long ones by the header that they ask authors to use. :func:`read_templates` adds
+whole texts from a folder, such as that of the SPDX license list.
+"""
+
+from pathlib import Path
 from typing import NamedTuple
 
+# How surely a finding puts a text under a license: a whole copy has the weight 1.
+MENTION_WEIGHT = 0.4
+NOTICE_WEIGHT = 0.9
+
 
 class Template(NamedTuple):
-    """A ``name`` must stand in a text word for word. Any other template may have been edited a little."""
+    """A name, or a template that ``is_verbatim``, must stand in a text word for word. Any other may be edited."""
 
     label: str
     text: str
     is_name: bool = False
+    is_verbatim: bool = False
+    weight: float = 1.0
+
+
+def read_templates(folder: str | Path) -> list[Template]:
+    """A template for each file of a local folder, labelled by its lower-case name without ``.txt``."""
+    files = sorted(path for path in Path(folder).iterdir() if path.is_file())
+    return [Template(path.name.lower().removesuffix(".txt"), path.read_text("utf-8")) for path in files]
 
 
 # The names of the common license families.
-NAMES = (
-    Template("mit", "MIT License", is_name=True),
-    Template("apache", "Apache License", is_name=True),
-    Template("gpl", "General Public License", is_name=True),
+NAMES = tuple(
+    Template(label, name, is_name=True, weight=MENTION_WEIGHT)
+    for label, name in (("mit", "MIT License"), ("apache", "Apache License"), ("gpl", "General Public License"))
+)
+
+# Short ways to name one license.
+MENTIONS = tuple(
+    Template(label, text, is_verbatim=True, weight=MENTION_WEIGHT)
+    for label, text in (
+        ("all-rights-reserved", "All rights reserved"),
+        ("apache-2.0", "Apache License, Version 2.0"),
+        ("gpl-2.0", "General Public License, version 2"),
+        ("gpl-3.0", "General Public License, version 3"),
+        ("lgpl", "GNU Lesser General Public License"),
+        ("lgpl-2.1", "GNU Lesser General Public License, version 2.1"),
+        ("lgpl-3.0", "GNU Lesser General Public License, version 3"),
+        ("agpl", "GNU Affero General Public License"),
+        ("agpl-3.0", "GNU Affero General Public License, version 3"),
+        ("mpl-1.1", "Mozilla Public License Version 1.1"),
+        ("mpl-2.0", "Mozilla Public License Version 2.0"),
+        ("artistic", "The Artistic License"),
+        ("cc0-1.0", "CC0 1.0"),
+        ("cc-by-4.0", "CC BY 4.0"),
+        ("cc-by-4.0", "Creative Commons Attribution 4.0"),
+        ("cc-by-sa-4.0", "CC BY-SA 4.0"),
+        ("cc-by-sa-4.0", "Creative Commons Attribution-ShareAlike 4.0"),
+        ("cc-by-nc-4.0", "CC BY-NC 4.0"),
+        ("cc-by-nc-4.0", "Creative Commons Attribution-NonCommercial 4.0"),
+        ("cc-by-nd-4.0", "CC BY-ND 4.0"),
+        ("cc-by-nc-sa-4.0", "CC BY-NC-SA 4.0"),
+        ("cc-by-nc-nd-4.0", "CC BY-NC-ND 4.0"),
+    )
+)
+
+# The identifiers whose SPDX tags are looked for.
+TAGGED = """
+    0BSD AGPL-3.0 Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-4.0 CC-BY-SA-4.0 CC0-1.0 EPL-2.0
+    GPL-2.0 GPL-3.0 ISC LGPL-2.1 LGPL-3.0 MIT MIT-0 MPL-2.0 Unlicense Zlib
+"""
+TAGS = tuple(
+    Template(identifier.lower(), f"SPDX-License-Identifier: {identifier}", is_verbatim=True, weight=NOTICE_WEIGHT)
+    for identifier in TAGGED.split()
+)
+
+# The standard headers of the long public licenses, and the opening sentences of the short ones.
+_GNU_HEADER = """
+    is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published
+    by the Free Software Foundation, either version {} of the License, or (at your option) any later version."""
+_APACHE_GRANT = """
+    Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
+    the License."""
+_APACHE_DISCLAIMER = """
+    Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on
+    an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""
+_MPL_1_HEADER = """
+    The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use
+    this file except in compliance with the License."""
+_MIT_GRANT = """
+    Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+    documentation files (the "Software"), to deal in the Software without restriction"""
+_BSD_GRANT = """
+    Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+    following conditions are met"""
+_ISC_GRANT = """
+    Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+    granted, provided that the above copyright notice and this permission notice appear in all copies."""
+HEADERS = tuple(
+    Template(label, text, weight=NOTICE_WEIGHT)
+    for label, text in (
+        ("gpl-2.0", _GNU_HEADER.format("General", 2)),
+        ("gpl-3.0", _GNU_HEADER.format("General", 3)),
+        ("lgpl-2.1", _GNU_HEADER.format("Lesser General", 2.1)),
+        ("lgpl-3.0", _GNU_HEADER.format("Lesser General", 3)),
+        ("agpl-3.0", _GNU_HEADER.format("Affero General", 3)),
+        ("apache-2.0", _APACHE_GRANT),
+        ("apache-2.0", _APACHE_DISCLAIMER),
+        ("mpl-1.1", _MPL_1_HEADER),
+        ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+        ("unlicense", "This is free and unencumbered software released into the public domain."),
+        ("mit", _MIT_GRANT),
+        ("bsd", _BSD_GRANT),
+        ("isc", _ISC_GRANT),
+    )
 )
 
-# Short notices, and the opening sentences of the public license texts, labelled by SPDX identifier where there is one.
-NOTICES = (
-    Template("all-rights-reserved", "All rights reserved"),
-    Template("apache-2.0", "Apache License, Version 2.0"),
-    Template(
-        "apache-2.0",
-        "Unless required by applicable law or agreed to in writing, software distributed under the License is "
-        'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
-    ),
-    Template("gpl-2.0", "General Public License, version 2"),
-    Template("gpl-3.0", "General Public License, version 3"),
-    Template("lgpl", "GNU Lesser General Public License"),
-    Template("agpl", "GNU Affero General Public License"),
-    Template(
-        "mit",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction',
-    ),
-    Template(
-        "bsd",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
-    ),
-    Template(
-        "isc",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    ),
-    Template("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    Template("unlicense", "This is free and unencumbered software released into the public domain."),
-    Template("cc0-1.0", "CC0 1.0"),
-    Template("cc-by-4.0", "CC BY 4.0"),
-    Template("cc-by-4.0", "Creative Commons Attribution 4.0"),
-    Template("cc-by-sa-4.0", "CC BY-SA 4.0"),
-    Template("cc-by-sa-4.0", "Creative Commons Attribution-ShareAlike 4.0"),
-    Template("cc-by-nc-4.0", "CC BY-NC 4.0"),
-    Template("cc-by-nc-4.0", "Creative Commons Attribution-NonCommercial 4.0"),
-    Template("cc-by-nd-4.0", "CC BY-ND 4.0"),
-    Template("cc-by-nc-sa-4.0", "CC BY-NC-SA 4.0"),
-    Template("cc-by-nc-nd-4.0", "CC BY-NC-ND 4.0"),
+# The short public licenses in full, without their copyright lines.
+_MIT = f"""{_MIT_GRANT}, including without limitation the rights to use, copy, modify, merge, publish, distribute,
+    sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so,
+    subject to the following conditions: The above copyright notice and this permission notice shall be included in all
+    copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND,
+    EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE
+    AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+    LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+    SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+_ISC = f"""{_ISC_GRANT} THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+    SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR
+    ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA
+    OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION
+    WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+_BSD_CONDITIONS = """
+    1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+    disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and
+    the following disclaimer in the documentation and/or other materials provided with the distribution."""
+_BSD_THIRD_CONDITION = """
+    3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+    products derived from this software without specific prior written permission."""
+_BSD_DISCLAIMER = """
+    THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+    INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+    DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+    SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+    SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+    WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+    OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+TEXTS = (
+    Template("mit", _MIT),
+    Template("isc", _ISC),
+    Template("bsd-2-clause", f"{_BSD_GRANT}:{_BSD_CONDITIONS}{_BSD_DISCLAIMER}"),
+    Template("bsd-3-clause", f"{_BSD_GRANT}:{_BSD_CONDITIONS}{_BSD_THIRD_CONDITION}{_BSD_DISCLAIMER}"),
 )
 
-TEMPLATES = NAMES + NOTICES
+TEMPLATES = NAMES + MENTIONS + TAGS + HEADERS + TEXTS

@@ -9,7 +9,7 @@ Only the hits are shuffled, once.
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from abasto.llm.corpus import identified, whole_text
 from abasto.llm.license_templates import TEMPLATES, Template
+from abasto.llm.tasks import settle
 
 # Words are runs of digits, letters and anything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -26,26 +27,23 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # The templates are broadcast. This many words take some tens of megabytes, and hold every well-known license in full.
 MAX_TEMPLATE_WORDS = 200_000
 
-# In a shorter template every word matters, such as the number of a version.
-_MIN_WORDS_FOR_EDITS = 10
-
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, **matching: float) -> DataFrame:
     """A row for every document, which sums up what :func:`find_licenses` finds with the same arguments.
 
     ``n_names``, ``first_name_word``, ``last_name_word`` and ``name_labels`` describe the places of names; ``labels``
-    also has those of the other templates, and ``score`` is the best coverage, or 0. A null or empty text has no words.
+    also has those of the other templates, and ``score`` is the best of all, or 0. A null or empty text has no words.
     """
-    docs = identified(docs)
-    found = _spans(docs, templates, **matching).groupBy("doc_id").agg(
+    hits = _hits(identified(docs), _template_grams(templates, **matching))
+    found = _spans(hits).groupBy("doc_id").agg(
         F.count_if("is_name").alias("n_names"),
         F.expr("min(start) FILTER (WHERE is_name) AS first_name_word"),
         F.expr("max(start) FILTER (WHERE is_name) AS last_name_word"),
         F.expr("collect_set(label) FILTER (WHERE is_name) AS name_labels"),
         F.collect_set("label").alias("labels"),
-        F.max("coverage").alias("score"),
+        F.max("score").alias("score"),
     )
-    sizes = docs.select("doc_id", F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("n_words"))
+    sizes = identified(docs).select("doc_id", F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("n_words"))
     return sizes.join(found, "doc_id", "left").selectExpr(
         "doc_id",
         "n_words",
@@ -59,20 +57,19 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, **
 
 
 def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, **matching: float) -> DataFrame:
-    """A row for each place of a template: ``doc_id``, ``label``, ``is_name``, words ``[start, end)`` and ``coverage``.
+    """A row per place of a template: ``doc_id``, ``label``, ``is_name``, words ``[start, end)``, ``coverage``, and as
+    ``score`` the coverage times the template's weight.
 
     Case in A to Z and ASCII punctuation do not matter. ``gram_words`` (3) is ``k``; a shorter template is one gram.
-    A template of ten words or more that is no name may drift by ``max_drift`` (4) words at each edit, and is found if
-    matching grams cover ``min_coverage`` (0.7) of it. Odd rows are read as :mod:`abasto.llm` describes.
+    A template that need not be verbatim may drift by ``max_drift`` (4) words at each edit, and is found if matching
+    grams cover ``min_coverage`` (0.7) of it. Where templates overlap, the best fit stays, so a license is not taken for
+    its near twin or for those that it cites. Names always stay. Odd rows are read as :mod:`abasto.llm` describes.
     """
-    return _spans(identified(docs), templates, **matching)
+    return _spans(_hits(identified(docs), _template_grams(templates, **matching)))
 
 
-def _spans(
-    docs: DataFrame, templates: Sequence[Template], gram_words: int = 3, max_drift: int = 4, min_coverage: float = 0.7
-) -> DataFrame:
-    grams = _template_grams(templates, gram_words, max_drift, min_coverage)
-    hits = _hits(docs, grams).repartition("doc_id").withColumn("diagonal", F.col("position") - F.col("place"))
+def _spans(hits: DataFrame) -> DataFrame:
+    hits = hits.where("place IS NOT NULL").repartition("doc_id").withColumn("diagonal", F.expr("position - place"))
     match = ["doc_id", "template"]
 
     votes = hits.groupBy(*match, "diagonal").agg(
@@ -91,7 +88,7 @@ def _spans(
     in_text_order = Window.partitionBy(*match, "band").orderBy("position", "place")
     advance = F.least(*(F.col(axis) - F.lag(axis).over(in_text_order) for axis in ("position", "place")))
     new_words = F.expr("IF(advance > 0, least(advance, template.gram_words), template.gram_words)")
-    return (
+    spans = (
         _numbered_runs(verified.withColumn("advance", advance), F.col("advance") > 0, in_text_order, "span")
         .groupBy(*match, "band", "span")
         .agg(F.min("position").alias("first"), F.max("position").alias("last"), F.sum(new_words).alias("covered"))
@@ -103,8 +100,21 @@ def _spans(
             "CAST(first AS long) AS start",
             "CAST(last + template.gram_words AS long) AS end",
             "covered / template.n_words AS coverage",
+            "covered / template.n_words * template.weight AS score",
+            "2 * covered - template.n_words AS fit",
         )
     )
+    return _without_beaten(spans).drop("fit")
+
+
+def _without_beaten(spans: DataFrame) -> DataFrame:
+    """In each chain of overlapping spans, drop those that lie mostly within the one that fits best, and fit worse."""
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end", "label")
+    overlaps = F.col("start") < F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    best = F.max(F.struct("fit", "start", "end")).over(Window.partitionBy("doc_id", "chain"))
+    chained = _numbered_runs(spans, overlaps, in_order, "chain").withColumn("best", best)
+    is_apart = "2 * (least(end, best.end) - greatest(start, best.start)) <= end - start"
+    return chained.where(f"is_name OR fit = best.fit OR {is_apart}").select(spans.columns)
 
 
 def _numbered_runs(rows: DataFrame, continues: Column, order: Window, name: str) -> DataFrame:
@@ -114,7 +124,10 @@ def _numbered_runs(rows: DataFrame, continues: Column, order: Window, name: str)
 
 
 def _hits(docs: DataFrame, grams: dict[int, list[dict]]) -> DataFrame:
-    """``doc_id``, ``position`` and ``words`` of each gram in a text, with each template gram of the same hash."""
+    """``doc_id``, ``position`` and ``words`` of each gram in a text, with each template gram of the same hash.
+
+    Every row also has its text's ``n_words``, and a text's first word gives a row even without a hit.
+    """
     words = F.regexp_extract_all(F.translate(whole_text(), ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
     # Up to the filter this is one generated loop, in which a text's words are shared by its rows and never copied.
     places = docs.select("doc_id", words.alias("text")).selectExpr("*", "posexplode_outer(text) AS (position, word)")
@@ -123,12 +136,14 @@ def _hits(docs: DataFrame, grams: dict[int, list[dict]]) -> DataFrame:
         index = _gram_index(docs.sparkSession, size, of_size)
         places = places.withColumn("hash", rolling).join(F.broadcast(index), "hash", "left")
     lists = [f"grams_{size}" for size in grams]
-    return (
-        places.where(F.coalesce(*lists).isNotNull())
-        .select("doc_id", "position", F.slice("text", F.col("position") + 1, max(grams)).alias("words"), *lists)
-        .select("doc_id", "position", "words", F.inline(F.concat(*(F.nvl(name, F.array()) for name in lists))))
-        .withColumn("words", F.slice("words", 1, F.size("expected")))
+    seen = F.slice("text", F.col("position") + 1, max(grams)).alias("words")
+    hits = (
+        places.where(F.coalesce(*lists).isNotNull() | F.expr("nvl(position, 0) = 0"))
+        .select("doc_id", F.expr("bigint(size(text)) AS n_words"), "position", seen, *lists)
+        .select("*", F.inline_outer(F.concat(*(F.nvl(name, F.array()) for name in lists))))
+        .withColumn("words", F.slice("words", 1, F.array_size("expected")))
     )
+    return settle(hits.drop(*lists), "license-hits")
 
 
 def _gram_index(spark: SparkSession, size: int, grams: list[dict]) -> DataFrame:
@@ -138,9 +153,13 @@ def _gram_index(spark: SparkSession, size: int, grams: list[dict]) -> DataFrame:
 
 
 def _template_grams(
-    templates: Sequence[Template], gram_words: int, max_drift: int, min_coverage: float
+    templates: Sequence[Template], gram_words: int = 3, max_drift: int = 4, min_coverage: float = 0.7
 ) -> dict[int, list[dict]]:
-    """All grams of the templates, by their size: the ``expected`` words, their ``place`` and ``template``."""
+    """The grams of the templates, by their size: the ``expected`` words, their ``place`` and ``template``.
+
+    A gram that a template repeats would vote for wrong diagonals and tie their bands together. So where diagonals are
+    merged, only the others are used, and coverage is of the words that those hold.
+    """
     lower = str.maketrans(ascii_uppercase, ascii_lowercase)
     wordings = {template: re.findall(WORD, template.text.translate(lower)) for template in templates}
     if not wordings or not all(wordings.values()) or sum(map(len, wordings.values())) > MAX_TEMPLATE_WORDS:
@@ -148,16 +167,20 @@ def _template_grams(
     grams = defaultdict(list)
     for number, (template, words) in enumerate(wordings.items()):
         size = min(gram_words, len(words))
-        is_verbatim = template.is_name or len(words) < _MIN_WORDS_FOR_EDITS
+        is_verbatim = template.is_name or template.is_verbatim
+        runs = [tuple(words[place : place + size]) for place in range(len(words) - size + 1)]
+        counts = Counter(runs)
+        places = [place for place, run in enumerate(runs) if is_verbatim or counts[run] == 1] or range(len(runs))
         about = {
             "number": number,
             "label": template.label,
             "is_name": template.is_name,
-            "n_words": len(words),
+            "weight": float(template.weight),
+            "n_words": len({place + ahead for place in places for ahead in range(size)}),
             "gram_words": size,
             "max_drift": 0 if is_verbatim else max_drift,
             "min_coverage": 1.0 if is_verbatim else float(min_coverage),
         }
-        for place in range(len(words) - size + 1):
+        for place in places:
             grams[size].append({"expected": words[place : place + size], "place": place, "template": about})
     return grams

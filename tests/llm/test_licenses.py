@@ -1,12 +1,14 @@
 """License scanning on hand-worked texts, all made up, and against SQL for the names."""
 
+import random
+
 import pytest
 
 from abasto.llm import queries
-from abasto.llm.license_templates import Template
+from abasto.llm.license_templates import HEADERS, MENTION_WEIGHT, TEMPLATES, TEXTS, Template, read_templates
 from abasto.llm.licenses import find_licenses, scan_licenses
 from abasto.llm.queries_sql import LICENSE_NAMES_SQL
-from tests.llm.corpora import by_id, documents, documents_sql
+from tests.llm.corpora import by_id, documents, documents_sql, prose
 from tests.support import assert_same_rows
 
 
@@ -14,7 +16,7 @@ def test_odd_tables(corpus):
     docs, texts = corpus
     found = by_id(scan_licenses(docs))
     assert {doc_id: (row["n_names"], row["labels"], row["score"]) for doc_id, row in found.items()} == {
-        doc_id: (2, ["mit"], 1.0) if doc_id == 9 else (0, [], 0.0) for doc_id in texts
+        doc_id: (2, ["mit"], MENTION_WEIGHT) if doc_id == 9 else (0, [], 0.0) for doc_id in texts
     }
     assert all(found[doc_id]["n_words"] == 0 for doc_id, text in texts.items() if not text.strip())
 
@@ -51,6 +53,49 @@ def test_edits_move_votes_to_neighbouring_diagonals(spark):
     assert sorted(map(tuple, found.collect())) == [(n, *span) for n, (_, spans) in enumerate(cases) for span in spans]
 
 
+def test_whole_texts_headers_and_tags_are_told_from_their_twins_and_outscore_a_mention(spark):
+    quoted = [*TEXTS, *HEADERS, Template("bsd-3-clause", "// SPDX-License-Identifier: BSD-3-Clause")]
+    docs = documents(spark, [f"{prose(n, 30)}\n{template.text}\n{prose(n, 9)}" for n, template in enumerate(quoted)])
+    found = by_id(find_licenses(docs).where("NOT is_name"))
+    assert [found[n]["label"] for n in range(len(quoted))] == [template.label for template in quoted]
+    assert all(row["coverage"] == 1 and row["score"] > 2 * MENTION_WEIGHT for row in found.values())
+
+
+def test_it_is_the_template_that_says_whether_edits_are_allowed(spark):
+    templates = [Template("loose", "a b c d e f"), Template("strict", "g h i j k l m n o p q r", is_verbatim=True)]
+    found = find_licenses(documents(spark, ["a b c x d e f, g h i j k l x m n o p q r"]), templates)
+    assert [row["label"] for row in found.collect()] == ["loose"]
+
+
+def test_edited_copies_of_a_long_license_agree_with_an_alignment(spark, tmp_path):
+    def aligned_words(text: list[str]) -> int:
+        """The length of the longest common subsequence with the license."""
+        row = [0] * (len(terms) + 1)
+        for word in text:
+            above, row = row, [0]
+            for place, term in enumerate(terms):
+                row.append(above[place] + 1 if word == term else max(above[place + 1], row[-1]))
+        return row[-1]
+
+    # Like a real license, this one keeps repeating its phrases and cites another.
+    clauses = (f"{prose(n, 14)} under the terms of this license" for n in range(20))
+    terms = f"{' '.join(clauses)} or the GNU Affero General Public License {prose(99, 9)}".split()
+    (tmp_path / "Made-Up-1.0.txt").write_text(" ".join(terms))
+    chance, copies = random.Random(1), []
+    for n_edits in range(0, 24, 2):
+        copy = terms[: chance.choice([len(terms), 350, 200])]
+        for place in sorted(chance.sample(range(5, len(copy) - 5), n_edits), reverse=True):
+            copy[place : place + chance.randrange(3)] = ["edit"] * chance.randrange(3)
+        copies.append(copy)
+
+    docs = documents(spark, list(map(" ".join, copies)))
+    found = by_id(find_licenses(docs, [*TEMPLATES, *read_templates(tmp_path)]).where("NOT is_name"))
+    shares = {n: aligned_words(copy) / len(terms) for n, copy in enumerate(copies)}
+    assert {row["label"] for row in found.values()} == {"made-up-1.0"}
+    assert found.keys() == {n for n, share in shares.items() if share > 0.7} != shares.keys()
+    assert all(row["coverage"] == pytest.approx(shares[n], abs=0.05) for n, row in found.items())
+
+
 def test_a_template_without_words_is_refused(spark):
     with pytest.raises(ValueError):
         find_licenses(documents(spark, ["text"]), [Template("none", "...")])
