@@ -5,7 +5,7 @@ for its *diagonal*, the place in the text less the place in the template. A verb
 diagonal, and an inserted or dropped word moves the rest to a neighbouring one, so neighbours are merged into bands.
 Bands with enough votes are verified: the words behind the hashes must be equal and in the template's order.
 
-Only the hits are shuffled, once.
+A text is split into words once, and only its hits are kept and shuffled.
 """
 
 import re
@@ -43,7 +43,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, **
         F.collect_set("label").alias("labels"),
         F.max("score").alias("score"),
     )
-    sizes = identified(docs).select("doc_id", F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("n_words"))
+    sizes = hits.select("doc_id", "n_words").distinct()
     return sizes.join(found, "doc_id", "left").selectExpr(
         "doc_id",
         "n_words",
