@@ -37,9 +37,7 @@ def encode(docs: DataFrame, ranks_path: str | Path) -> DataFrame:
     vocabulary = _shared_vocabulary(docs.sparkSession, ranks_path)
 
     def encode_batch(batch: pa.RecordBatch) -> Columns:
-        ids, bounds = vocabulary().encode(*flat_bytes(batch["bytes"]))
-        lists = (ids, vocabulary().offsets(ids, bounds))
-        return batch["doc_id"], *(pa.ListArray.from_arrays(bounds, values.astype(np.int32)) for values in lists)
+        return batch["doc_id"], *_ids_and_offsets(vocabulary(), batch["bytes"])
 
     return map_texts(utf8_texts(docs), encode_batch, "doc_id long, ids array<int>, offsets array<int>")
 
@@ -64,6 +62,20 @@ def decode(tokens: DataFrame, ranks_path: str | Path) -> DataFrame:
     return map_partitions(tokens, decode_batches, StructType([*carried, StructField("decoded", BinaryType())]))
 
 
+def round_trip(docs: DataFrame, ranks_path: str | Path) -> DataFrame:
+    """``doc_id``, the ``ids`` that :func:`encode` gives, and the bytes that they are ``decoded`` to.
+
+    Both directions run in one pass, which takes half the Python workers and never sends ids back to them.
+    """
+    vocabulary = _shared_vocabulary(docs.sparkSession, ranks_path)
+
+    def there_and_back(batch: pa.RecordBatch) -> Columns:
+        ids, offsets = _ids_and_offsets(vocabulary(), batch["bytes"])
+        return batch["doc_id"], ids, vocabulary().decode(ids, offsets)
+
+    return map_texts(utf8_texts(docs), there_and_back, "doc_id long, ids array<int>, decoded binary")
+
+
 class Vocabulary:
     """Byte strings by rank. Of the neighbours that make a token, the lowest rank merges first, then the leftmost."""
 
@@ -177,6 +189,11 @@ class Vocabulary:
         return keys, merged
 
 
+def _ids_and_offsets(vocabulary: Vocabulary, texts: pa.Array) -> list[pa.ListArray]:
+    ids, bounds = vocabulary.encode(*flat_bytes(texts))
+    return [pa.ListArray.from_arrays(bounds, flat.astype(np.int32)) for flat in (ids, vocabulary.offsets(ids, bounds))]
+
+
 def _lengths_and_values(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """A null list counts as empty, and a null value as -1."""
     return lists.value_lengths().fill_null(0).to_numpy(), lists.flatten().fill_null(-1).to_numpy()

@@ -55,14 +55,12 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 def bpe_round_trip(spark: SparkSession, source: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again: its number of tokens, and digests of the ids and the decoded bytes."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, source, "documents"), ranks).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256),
-        }
+    return bpe.round_trip(read_table(spark, source, "documents"), ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    decoded = bpe.decode(encoded, ranks)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
