@@ -4,8 +4,8 @@ The fingerprint of the bytes ``b`` is ``sum(b[i] * base**i)`` modulo a prime. Th
 ``x`` plus ``base**len(x)`` times that of ``y``, so the chunks of a huge document are hashed in different tasks, shifted
 by the length before them, and added up in any order.
 
-Documents with equal fingerprints are then compared with their group's leader chunk by chunk, in a join that Spark can
-split. No task holds a group, and a collision costs another pass instead of a document.
+Documents with equal fingerprints are then compared with their group's leader chunk by chunk, in a salted join. Only
+their texts are shuffled, no task holds a group, and a collision costs another pass instead of a document.
 """
 
 from collections.abc import Sequence
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from abasto.llm.arrays import flat_bytes
 from abasto.llm.corpus import per_document, utf8_texts
+from abasto.llm.groups import probably_among, with_group_totals
 from abasto.llm.tasks import Columns, map_texts, settle
-from abasto.operators.joins import skew_join, unfolded_join
+from abasto.operators.joins import skew_join
 
 # Two pairs of a base and a prime below 2**31. A fingerprint is the two residues side by side.
 POLYNOMIALS = ((911_382_323, 2_147_483_647), (972_663_749, 2_147_483_629))
@@ -80,9 +81,9 @@ def fingerprints(texts: DataFrame, chunk_bytes: int = 1 << 16, polynomials: Poly
 
 def _unlike_their_leader(texts: DataFrame, suspects: DataFrame, chunk_bytes: int) -> DataFrame:
     """The suspects with a chunk that differs from the same chunk of their ``keep_id``, whose length is the same."""
-    chunks = settle(_chunks(texts.join(per_document(suspects), "doc_id"), chunk_bytes), "suspected-chunks")
-    leaders = chunks.where("doc_id = keep_id").select("keep_id", "start", F.col("bytes").alias("expected"))
-    pairs = unfolded_join(chunks.where("doc_id <> keep_id"), leaders, ["keep_id", "start"])
+    suspected = probably_among(texts, suspects, "doc_id").join(per_document(suspects), "doc_id")
+    chunks = settle(_chunks(suspected, chunk_bytes), "suspected-chunks")
+    pairs = with_group_totals(chunks, ["keep_id", "start"], "doc_id", "max_by(bytes, doc_id) AS expected")
     return pairs.where("bytes <> expected").select("doc_id", *_PRINT).distinct()
 
 
