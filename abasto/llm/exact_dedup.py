@@ -20,7 +20,6 @@ from abasto.llm.arrays import flat_bytes
 from abasto.llm.corpus import per_document, utf8_texts
 from abasto.llm.groups import probably_among, with_group_totals
 from abasto.llm.tasks import Columns, map_texts, settle
-from abasto.operators.joins import skew_join
 
 # Two pairs of a base and a prime below 2**31. A fingerprint is the two residues side by side.
 POLYNOMIALS = ((911_382_323, 2_147_483_647), (972_663_749, 2_147_483_629))
@@ -41,12 +40,12 @@ def exact_duplicates(docs: DataFrame, chunk_bytes: int = 1 << 16, polynomials: P
     prints = settle(fingerprints(texts, chunk_bytes, polynomials), "fingerprints")
     copies, undecided = prints.selectExpr("doc_id", "doc_id AS keep_id").limit(0), prints
     while not undecided.isEmpty():
-        groups = undecided.groupBy(*_PRINT).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("n"))
-        suspects = settle(skew_join(undecided, groups.where("n > 1").drop("n"), _PRINT), "suspected-copies")
+        led = with_group_totals(undecided, _PRINT, "doc_id", "max(doc_id) AS keep_id", "count(*) AS n", having="n > 1")
+        suspects = settle(led.drop("n"), "suspected-copies")
         undecided = settle(_unlike_their_leader(texts, suspects, chunk_bytes), "collisions")
         copies = copies.unionByName(suspects.join(undecided, "doc_id", "left_anti").select("doc_id", "keep_id"))
 
-    sized = skew_join(copies, copies.groupBy("keep_id").count(), ["keep_id"])
+    sized = with_group_totals(copies, ["keep_id"], "doc_id", "count(*) AS count")
     return prints.join(sized, "doc_id", "left").selectExpr(
         "doc_id",
         "coalesce(keep_id, doc_id) AS keep_id",
