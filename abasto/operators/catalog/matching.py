@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from abasto.functions.text import search_tokens, sound_code, sound_score
 from abasto.operators.catalog.index import ENTRY, SearchIndex, grams, sound_entries
 from abasto.operators.catalog.shelves import OFFERED, SECTION, in_sections
-from abasto.operators.joins import skew_join, unfolded_join
+from abasto.operators.joins import before_unfolding, skew_join, unfolded_join
 from abasto.operators.ordering import aggregated
-from abasto.sources.schemas import PRODUCT
+from abasto.sources.schemas import PRODUCT, STOCK
 from abasto.sources.scratch import materialize
 
 _TERM = ["term", "tenant"]
@@ -38,6 +38,7 @@ def candidates(searches: DataFrame, index: SearchIndex, by_token: bool = True, b
     filed = filed.join(index.products.select(*PRODUCT, *described), PRODUCT)
 
     shelf, asked = in_sections(skew_join(index.stock, filed, PRODUCT), asked)
+    shelf = before_unfolding(shelf, STOCK)
     by_store = shelf.select(*SECTION, "sku", "stock", *described, F.explode_outer("entries").alias("entry"))
     score = sound_score(F.col("sound"), F.col("query_sound")).alias("score")
     return (

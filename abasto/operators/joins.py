@@ -48,6 +48,11 @@ def unfolded_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
     return pairs.where(is_match).drop("_key_hash", *twins.values())
 
 
+def before_unfolding(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by ``keys`` into the full number of partitions, which Spark would else merge by their present size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def estimated_bytes(table: DataFrame) -> int:
     """A table's size, going by that of the files behind it."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

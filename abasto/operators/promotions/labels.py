@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abasto.functions.money import plain_text, whole_text
-from abasto.operators.joins import skew_join
+from abasto.operators.joins import before_unfolding, skew_join
 from abasto.operators.ordering import aggregated
 from abasto.operators.promotions.deals import FREE_GOODS, PERCENT_OFF
 from abasto.operators.promotions.eligibility import PromotionBook, displayable_pairs
@@ -104,12 +104,11 @@ class Labeller:
     def _shown(self, customers: DataFrame, keys: Sequence[str], *details: str) -> DataFrame:
         """``keys``, ``sku`` and ``details`` for each promotion shown, once however many of its targets match.
 
-        One customer sees few promotions, so rows are shuffled by ``keys`` before their SKUs are unfolded and never
-        after. The number of partitions is stated, or Spark would merge them by their size before unfolding.
+        One customer sees few promotions, so rows are shuffled by ``keys`` before their SKUs are unfolded, not after.
         """
-        book, partitions = self._book, int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        book = self._book
         reached = book.displayable(book.locate(customers), "skus", *details).select(*keys, "skus", *details)
-        return reached.repartition(partitions, *keys).distinct().select(*keys, F.explode("skus").alias("sku"), *details)
+        return before_unfolding(reached, keys).distinct().select(*keys, F.explode("skus").alias("sku"), *details)
 
     def _merged(self, shown: DataFrame, keys: Sequence[str]) -> DataFrame:
         style = self._style

@@ -105,8 +105,8 @@ def _continued_from(fresh: DataFrame, searches: DataFrame, latest: Version) -> D
     late = met.where(needs_log).select(*SESSION, "first_new")
     if late.isEmpty():
         return in_order
-    logged = _since_last_search(latest.read(REQUESTS), late).select(in_order.columns)
-    return in_order.union(materialize(logged, "open-lists"))
+    logged = _since_last_search(latest.read(REQUESTS), late).select(fresh.columns)
+    return materialize(logged, "open-lists").unionByName(in_order, allowMissingColumns=True)
 
 
 def _since_last_search(stored: DataFrame, late: DataFrame) -> DataFrame:
