@@ -6,9 +6,8 @@
 3. **Extend.** The hits of a block are extended together, word by word to the left and right, and part ways where their
    words differ. What stays together for a window's length is a repeat, and overlapping repeats merge into maximal ones.
 
-The index grows with the corpus, so it is split into buckets and never broadcast. Texts are dealt into groups, and a
-group sends each bucket its probes as one packed array, at four bytes each and without positions. A probe is sent twice
-at most, so a popular passage weighs no more than any other. The answer lists the keys that hit, and the group finds
+The index grows with the corpus, so it is never broadcast. Texts are dealt into groups, whose probes travel packed and
+without positions, as :mod:`abasto.llm.probe_routing` describes. The answer lists the keys that hit, and the group finds
 their places again by itself.
 """
 
@@ -32,19 +31,17 @@ from abasto.llm.arrays import (
     word_edges,
 )
 from abasto.llm.corpus import utf8_texts
+from abasto.llm.probe_routing import CELL_SCHEMA, Route, hit_keys
 from abasto.llm.repeats import SITE_SCHEMA, Matcher, Windows, digests, span_lists, spans_of, with_repeats
 from abasto.llm.rolling import rolling_hashes, span_hashes
 from abasto.llm.tasks import settle, ship_library, small_batches
 
-_MIN_GROUPS = 128
-_KEY = np.dtype("<u4")
 # Most runs hit nothing, which a table of the low bits of the keys that did hit tells without a search.
 _SIEVE_BITS = (1 << 20) - 1
-_PROBES_SCHEMA = "group long, bucket long, blocks binary, probes binary"
 
 
 def remove_repeated_words(
-    docs: DataFrame, min_words: int = 35, group_bytes: int = 16 << 20, hits_per_step: int = 2048
+    docs: DataFrame, min_words: int = 35, group_bytes: int = 4 << 20, hits_per_step: int = 2048
 ) -> DataFrame:
     """Remove every word in a run of ``min_words`` words that also starts at another place, in any document.
 
@@ -59,13 +56,13 @@ def remove_repeated_words(
     ship_library(docs.sparkSession)
     texts = utf8_texts(docs)
     total_bytes = texts.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
-    anchors = _BlockAnchors(min_words, max(_MIN_GROUPS, total_bytes // group_bytes))
+    n_groups = total_bytes // group_bytes + 1
+    anchors = _BlockAnchors(min_words, Route.of(n_groups))
 
     def by_group() -> DataFrame:
-        return texts.withColumn("group", F.pmod(F.xxhash64("doc_id"), anchors.n_buckets)).groupBy("group")
+        return texts.withColumn("group", F.pmod(F.xxhash64("doc_id"), n_groups)).groupBy("group")
 
-    probes = by_group().applyInArrow(lambda group: anchors.probes(group), _PROBES_SCHEMA)
-    hits = probes.groupBy("bucket").applyInArrow(_hits, "group long, bucket long, keys binary")
+    hits = anchors.route.answers(by_group().applyInArrow(lambda group: anchors.probes(group), CELL_SCHEMA))
     answered = by_group().cogroup(hits.groupBy("group"))
     sites = settle(answered.applyInArrow(lambda group, keys: anchors.sites(group, keys), SITE_SCHEMA), "block-hits")
 
@@ -88,7 +85,7 @@ class _BlockAnchors:
     """
 
     window: int
-    n_buckets: int
+    route: Route
 
     @property
     def block(self) -> int:
@@ -109,20 +106,11 @@ class _BlockAnchors:
         for runs in self._runs(texts):
             keys.append(runs.keys)
             block_keys.append(runs.keys[runs.place % self.block == 0])
-        probes = _at_most(2, np.concatenate(keys))
-        buckets = _at_most(1, probes >> 32)
-        return pa.table(
-            {
-                "group": pa.repeat(texts["group"][0], len(buckets)),
-                "bucket": buckets,
-                "blocks": _packed_by_prefix(_at_most(1, np.concatenate(block_keys)), buckets),
-                "probes": _packed_by_prefix(probes, buckets),
-            }
-        )
+        return self.route.cells(texts["group"][0], np.concatenate(block_keys), np.concatenate(keys))
 
     def sites(self, texts: pa.Table, hits: pa.Table) -> pa.Table:
         """The context of every run of words in a group whose key hit."""
-        wanted, found = np.sort(_unpacked(hits["bucket"], hits["keys"])), []
+        wanted, found = hit_keys(hits), []
         may_hit = np.zeros(_SIEVE_BITS + 1, bool)
         may_hit[wanted & _SIEVE_BITS] = True
         for runs in self._runs(texts):
@@ -198,8 +186,7 @@ class _BlockAnchors:
             counts = np.maximum(0, np.diff(first_words) - self.block + 1)
             text, place = owners(counts), ranges(0, counts)
             hashes = rolling_hashes(span_hashes(data, starts, ends), self.block)[first_words[text] + place]
-            keys = ((hashes >> 32) * self.n_buckets >> 32 << 32 | hashes & 0xFFFFFFFF).view(np.int64)
-            yield _Runs(rows, text, place, hashes, keys)
+            yield _Runs(rows, text, place, hashes, self.route.keys(hashes))
 
     @staticmethod
     def _context_edges(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -216,37 +203,4 @@ class _Runs:
     text: np.ndarray
     place: np.ndarray  # the run's first word, counted in its text
     hashes: np.ndarray
-    keys: np.ndarray  # the bucket, then 32 bits of the hash
-
-
-def _hits(cells: pa.Table) -> pa.Table:
-    """For one bucket, tell each group which of its keys are those of a block and occur in two places or more."""
-    asked = _unpacked(cells["group"], cells["probes"])
-    keys = asked.astype(_KEY)
-    blocks = np.sort(flat_bytes(cells["blocks"].combine_chunks())[0].view(_KEY))
-    ordered = np.sort(keys)
-    repeated = ordered[1:][ordered[1:] == ordered[:-1]]
-    answers = _at_most(1, asked[is_among(keys, _at_most(1, repeated[is_among(repeated, blocks)]))])
-    groups = _at_most(1, answers >> 32)
-    bucket = pa.repeat(cells["bucket"][0], len(groups))
-    return pa.table({"group": groups, "bucket": bucket, "keys": _packed_by_prefix(answers, groups)})
-
-
-def _at_most(times: int, values: np.ndarray) -> np.ndarray:
-    """The values in order, none of them more often than this."""
-    values = np.sort(values)
-    stays = np.ones(len(values), bool)
-    stays[times:] = values[times:] != values[:-times]
-    return values[stays]
-
-
-def _packed_by_prefix(ordered: np.ndarray, prefixes: np.ndarray) -> pa.Array:
-    """For each prefix, the low halves of the sorted values that have it as their high half."""
-    bounds = np.append(np.searchsorted(ordered, prefixes << 32), len(ordered))
-    return binary_array(ordered.astype(_KEY), bounds).cast(pa.binary())
-
-
-def _unpacked(prefixes: pa.ChunkedArray, packed: pa.ChunkedArray) -> np.ndarray:
-    """Each row's packed low halves behind its prefix."""
-    data, bounds = flat_bytes(packed.combine_chunks())
-    return np.repeat(prefixes.to_numpy() << 32, np.diff(bounds) // _KEY.itemsize) | data.view(_KEY)
+    keys: np.ndarray
