@@ -133,7 +133,7 @@ def _with_first_request(messages: DataFrame) -> DataFrame:
     words = plain_words("text")
     wish = F.trim(F.regexp_replace(words, _BOTH_PRICES, ""))
     second = F.regexp_extract(wish, f"{mentions.AND}(?:(?:el|la|los|las) )?(.*)", 1)
-    asks_twice = FIXED_PHRASES.lists(second) | mentions.question(second).isNotNull()
+    asks_twice = FIXED_PHRASES.lists(second) | mentions.is_question(second)
     first = F.when(F.col("asks_twice"), F.substring_index(wish, mentions.AND, 1)).otherwise(wish)
     marked = messages.withColumns({"asks_twice": asks_twice, "wants_both_prices": wish != words})
     return marked.withColumn("request", F.when(FIXED_PHRASES.lists(words), words).otherwise(first))

@@ -77,6 +77,10 @@ def question(words: Column) -> Column:
     return _mention(F.substring_index(words, AND, 1), _QUESTION)
 
 
+def is_question(words: Column) -> Column:
+    return fold_accents(F.substring_index(words, AND, 1)).rlike(_QUESTION)
+
+
 def loose_mention(words: Column, name: Column) -> Column:
     """The mention in a freely worded question: the number that it points at anywhere, or else ``name``."""
     number = _number(non_empty(F.regexp_extract(fold_accents(words), _POINTER, 1)))

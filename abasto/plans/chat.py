@@ -190,7 +190,8 @@ def hand_off_chat_turns(
             "faq_replies": Append(handoffs.faq_replies(handed)),
             "chat_handoffs": Documents(handoffs.ticket_documents(handed), keep_nulls=False, append=True),
         }
-        return update.publish(changes | learned.saved() | {_FAQ_TERMS: faq_terms}).read(_HANDED_TURNS)
+        version = update.publish(changes | learned.saved() | {_FAQ_TERMS: faq_terms})
+    return reduce(DataFrame.union, Tables(spark, source, changed=version).logged(_HANDED_TURNS))
 
 
 def answer_product_questions(

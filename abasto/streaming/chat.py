@@ -54,6 +54,8 @@ class ClassifyRequests:
     def with_state(self, events: DataFrame) -> DataFrame:
         """The messages, and as rows without an ``intent``, the open searches that they meet."""
         messages = with_text(routed_messages(events, self.tables["companies"])).where("text IS NOT NULL")
+        # Behind a generator, the text is worked out once instead of once for every phrase that a filter tries.
+        messages = messages.withColumn("text", F.explode_outer(F.array("text")))
         requests = phrased(messages).select("event_id", *SESSION, "intent", "search_query", "page")
         return requests.unionByName(open_searches(requests), allowMissingColumns=True)
 
