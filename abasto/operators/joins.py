@@ -1,14 +1,19 @@
 """Joins that hold up when one key owns a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from abasto.sources.scratch import materialize
+
 BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
 MAX_PUSHED_VALUES = 2000
+# A Bloom filter has a cell of 64 bits for each value, but never more than this many. A value sets a few bits of one.
+MAX_FILTER_CELLS = BROADCAST_LIMIT_BYTES // 8
+_BITS_PER_VALUE = 4
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -73,18 +78,41 @@ def join_settings(
 
 
 def narrowed(table: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
-    """At least those rows of ``table`` in which any of ``columns`` has a value of the one-column table ``wanted``.
+    """The rows of ``table`` in which any of ``columns`` passes the :func:`membership` test of ``wanted``."""
+    return table.where(reduce(or_, map(membership(wanted), columns)))
+
 
-    A few values go into the scan as a filter, which skips the files and row groups without them. More values would
-    touch most of the table anyway, so it is then returned whole, for the join that follows to cut down.
+def membership(wanted: DataFrame) -> Callable[[str], Column]:
+    """A test for columns of the type of a one-column table. It passes all values of that table, and hardly any other.
+
+    Unlike a semi-join, a test moves below the joins and unions that a table is made of, so the rows that it rejects are
+    never shuffled. A few values also go into the scan, which skips the files and row groups without them. More would
+    touch most files anyway, and are looked up in a Bloom filter. Beyond some million values, that lets more rows pass.
     """
     values = few_values(wanted)
     if values is None:
-        return table
-    return table.where(reduce(or_, (F.col(column).isin(values) for column in columns)))
+        return _bloom_filter(wanted.toDF("value").dropna())
+    return lambda column: F.col(column).isin(values)
 
 
 def few_values(wanted: DataFrame) -> list | None:
     """The distinct non-null values of a one-column table; None if they are too many to push into a scan."""
     values = [value for (value,) in wanted.dropna().distinct().take(MAX_PUSHED_VALUES + 1)]
     return values if len(values) <= MAX_PUSHED_VALUES else None
+
+
+def _bloom_filter(values: DataFrame) -> Callable[[str], Column]:
+    n_cells = min(values.count(), MAX_FILTER_CELLS)
+
+    def cell(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), n_cells).cast("int")
+
+    def bits(column: str) -> Column:
+        """A shift goes by the six low bits of its distance."""
+        return F.expr(" | ".join(f"shiftleft(1L, hash({seed}, {column}))" for seed in range(_BITS_PER_VALUE)))
+
+    blank = values.sparkSession.range(n_cells).selectExpr("int(id) AS cell", "0L AS bits")
+    cells = blank.union(values.select(cell("value"), bits("value"))).groupBy("cell").agg(F.bit_or("bits").alias("bits"))
+    listed = cells.selectExpr("sort_array(collect_list(struct(cell, bits))).bits AS cells")
+    bitmap = materialize(listed, "bloom-filter").scalar()
+    return lambda column: bits(column).bitwiseAND(F.bitwise_not(F.get(bitmap, cell(column)))) == 0

@@ -2,9 +2,11 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from abasto.operators import joins
+from abasto.sources.store import Store, Upsert
 from tests.support import assert_same_rows
 
 KEYS = ["word", "tenant"]
@@ -35,3 +37,22 @@ def test_a_hot_key_of_unfolded_sides_is_split(spark):
     total = joins.unfolded_join(rows, table, ["word"]).selectExpr("count(*)", "sum(a)")
     assert total.collect() == [(100_000, sum(range(100_000)))]
     assert "skew=true" in total._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(("max_cells", "most_rows"), [(joins.MAX_FILTER_CELLS, 5200), (500, 20_000)])
+def test_many_wanted_keys_are_picked_out_before_anything_is_joined(spark, tmp_path, monkeypatch, max_cells, most_rows):
+    def every(step: int):
+        return spark.range(0, 200_000, step).selectExpr("string(id) AS key", f"{step} AS value")
+
+    monkeypatch.setattr(joins, "MAX_FILTER_CELLS", max_cells)
+    store = Store(spark, tmp_path)
+    for step in (1, 3):
+        store.publish(store.latest(), {"state": Upsert(every(step), ["key"])})
+    rows = joins.narrowed(store.latest().read("state"), every(40).select("key"), "key")
+    found = dict(rows.collect())
+    assert found.items() >= {str(key): 1 if key % 3 else 3 for key in range(0, 200_000, 40)}.items()
+    assert len(found) < most_rows
+
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    above, _, below = plan.partition("Join LeftAnti")
+    assert "Filter" not in above and len(re.findall("Filter.*scalar-subquery", below)) == 3
