@@ -87,11 +87,11 @@ def test_a_cart_with_many_adds_and_no_gift_reaches_no_python_worker(spark, shop,
     assert sum(folded) == 0
 
 
-@pytest.mark.parametrize(("n_calls", "n_folded"), [(1, 0), (2, 4)])
-def test_lone_commands_and_untouched_lines_stay_out_of_the_fold(spark, shop, folded, n_calls, n_folded):
+@pytest.mark.parametrize(("n_calls", "stray_origin", "n_folded"), [(1, -1, 0), (300, None, 0), (2, -1, 5)])
+def test_plain_removals_and_untouched_lines_stay_out_of_the_fold(spark, shop, folded, n_calls, stray_origin, n_folded):
     source = shop(
         carts=[cart()],
-        cart_lines=[line(n, f"s{n}", 1) for n in range(5000)],
+        cart_lines=[line(n, f"s{n}", 1, bonus_origin_line=None if n else stray_origin) for n in range(5000)],
         tool_calls=[call(n, "remove_product", sku="s7") for n in range(n_calls)],
     )
     totals = by_key(remove_from_cart(spark, source), "call_id", "n_lines", "cart_total")
