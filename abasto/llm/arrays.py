@@ -1,5 +1,6 @@
 """Ragged arrays as flat values with ``bounds``: item ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -7,6 +8,10 @@ import pyarrow as pa
 
 # The bytes that separate words: space, tab, line feed, vertical tab, form feed and carriage return.
 IS_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_BLANK = re.compile(rb"\s")
+
+# Array code needs some tens of bytes for each byte of text, so tasks work on about this much text at a time.
+WORKING_BYTES = 1 << 20
 
 
 def bounds_of(lengths: np.ndarray | list[int]) -> np.ndarray:
@@ -43,6 +48,31 @@ def stretches(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         first = end
 
 
+def steps(length: int) -> Iterator[slice]:
+    """Cut so many flat values, wherever their items end, into parts of the working size."""
+    for first in range(0, length, WORKING_BYTES):
+        yield slice(first, min(first + WORKING_BYTES, length))
+
+
+def bounds_within(bounds: np.ndarray, step: slice) -> np.ndarray:
+    """The bounds of what each item has in a part of the flat values. Most have nothing there."""
+    return np.clip(bounds, step.start, step.stop) - step.start
+
+
+def starts_within(bounds: np.ndarray, step: slice) -> np.ndarray:
+    """The places in a part of the flat values at which an item starts."""
+    return bounds[(bounds >= step.start) & (bounds < step.stop)] - step.start
+
+
+def word_sections(text: bytes) -> Iterator[bytes]:
+    """A text in parts of about the working size, cut only before blanks."""
+    first = 0
+    while blank := _BLANK.search(text, first + WORKING_BYTES):
+        yield text[first : blank.start()]
+        first = blank.start()
+    yield text[first:]
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and bounds of an Arrow string or binary array, without copying the bytes."""
     if not len(texts):
@@ -55,7 +85,7 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Each item's values as one Arrow binary, without copying them."""
-    offsets = pa.py_buffer(bounds.astype(np.int64) * values.itemsize)
+    offsets = pa.py_buffer(np.multiply(bounds, values.itemsize, dtype=np.int64))
     data = pa.py_buffer(np.ascontiguousarray(values))
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, offsets, data])
 

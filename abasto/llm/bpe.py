@@ -1,13 +1,16 @@
 """Byte-level BPE encoding and decoding, from a file of ranks in the ``.tiktoken`` format.
 
 :mod:`abasto.llm.pretokenizer` slices a batch of texts at once. Each distinct slice is merged once and then cached, and
-the slices that are new to the cache are merged side by side. Neither direction shuffles anything.
+the slices that are new to the cache are merged side by side. Neither direction shuffles anything, and both work
+through a long text, or a long word, a part at a time.
 """
 
+from array import array
 from base64 import b64decode
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, lru_cache
 from heapq import heappop, heappush
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from abasto.llm.arrays import as_list, binary_array, bounds_of, flat_bytes, owners, stretches, take_items
+from abasto.llm.arrays import (
+    as_list,
+    binary_array,
+    bounds_of,
+    bounds_within,
+    flat_bytes,
+    owners,
+    steps,
+    stretches,
+    take_items,
+)
 from abasto.llm.corpus import utf8_texts
 from abasto.llm.pretokenizer import slice_starts
 from abasto.llm.slice_cache import ID, SliceCache
@@ -24,6 +37,9 @@ from abasto.llm.tasks import Columns, map_partitions, map_texts
 
 # Merging side by side takes a pass per merge, which would be quadratic for longer slices. Those use a heap.
 _SHORT_SLICE_BYTES = 48
+# A heap takes so many new bytes of a slice at a time, together with the last few tokens before them.
+_HEAP_BYTES = 1 << 12
+_REDONE_TOKENS = 8
 _IDS_PER_STEP = 1 << 19
 _NO_MERGE = (1 << 31) - 1
 
@@ -87,7 +103,7 @@ class Vocabulary:
         for token, rank in ranks.items():
             by_rank[rank] = token
         self._spelling = np.frombuffer(b"".join(by_rank), np.uint8)
-        self._lengths = np.array(list(map(len, by_rank)))
+        self._lengths = np.array(list(map(len, by_rank)), np.int32)
         self._cache = SliceCache(self._merge)
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,23 +111,28 @@ class Vocabulary:
 
     def offsets(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The byte at which each token starts in its own text."""
-        starts = bounds_of(self._lengths[ids])
-        return starts[:-1] - np.repeat(starts[bounds[:-1]], np.diff(bounds))
+        starts = np.zeros(len(ids) + 1, np.int32)
+        np.cumsum(self._lengths[ids], dtype=np.int32, out=starts[1:])
+        starts[:-1] -= np.repeat(starts[bounds[:-1]], np.diff(bounds))
+        return starts[:-1]
 
     def decode(self, id_lists: pa.ListArray, offset_lists: pa.ListArray | None) -> pa.Array:
-        n_ids, ids = _lengths_and_values(id_lists)
-        ids = np.where((ids >= 0) & (ids < len(self._lengths)), ids, len(self._lengths) - 1)
-        bounds, row = bounds_of(n_ids), owners(n_ids)
-        is_sound = np.array(id_lists.is_valid())
-        is_sound[row[self._lengths[ids] == 0]] = False
-        if offset_lists is not None:
-            n_offsets, retained = _lengths_and_values(offset_lists)
-            is_sound &= n_offsets == n_ids
-            compared = is_sound[row]
-            is_misplaced = self.offsets(ids, bounds)[compared] != retained[np.repeat(is_sound, n_offsets)]
-            is_sound[row[compared][is_misplaced]] = False
-        data, token_bounds = take_items(self._spelling, bounds_of(self._lengths), ids)
-        return pc.if_else(is_sound, binary_array(data, token_bounds[bounds]), None)
+        n_ids, all_ids = _lengths_and_values(id_lists)
+        n_offsets, retained = (n_ids, []) if offset_lists is None else _lengths_and_values(offset_lists)
+        bounds, shifts, unknown = bounds_of(n_ids), bounds_of(n_offsets - n_ids), len(self._lengths) - 1
+        is_sound = np.array(id_lists.is_valid()) & (n_offsets == n_ids)
+        decoded, byte_bounds = bytearray(), np.zeros_like(bounds)
+        for step in steps(len(all_ids)):
+            ids, within = np.where(all_ids[step] < 0, unknown, all_ids[step]), bounds_within(bounds, step)
+            data, starts = take_items(self._spelling, bounds_of(self._lengths), np.minimum(ids, unknown))
+            row, is_wrong = owners(np.diff(within)), starts[1:] == starts[:-1]
+            byte_bounds += starts[within]
+            if len(retained):
+                offsets = retained.take(np.arange(step.start, step.stop) + shifts[row], mode="clip")
+                is_wrong |= byte_bounds[row] + offsets != len(decoded) + starts[:-1]
+            is_sound[row[is_wrong]] = False
+            decoded += data.tobytes()
+        return pc.if_else(is_sound, binary_array(np.frombuffer(decoded, np.uint8), byte_bounds), None)
 
     def _merge(self, new: pa.Array) -> pa.Array:
         slices, ranks = as_list(new), self._ranks
@@ -145,10 +166,27 @@ class Vocabulary:
                 merges[left] = self._pair_ranks(ids[left], ids.take(left + 1, mode="wrap"))
         return packed.tolist()
 
-    def _merge_one(self, text: bytes) -> list[int]:
+    def _merge_one(self, text: bytes) -> Sequence[int]:
+        """Tokens are those of the whole slice if every two neighbours, merged by themselves, come out as they are.
+
+        For the first merge across a seam would also be made in that pair alone. So each part is merged by itself, and
+        starts further back until its seam holds.
+        """
+        if text in self._ranks:
+            return [self._ranks[text]]
+        ids, size, merged = array("I"), self._lengths.item, lru_cache(maxsize=4)(self._merge_by_heap)
+        for first in range(0, len(text), _HEAP_BYTES):
+            seam = first
+            for attempt in count():
+                seam -= sum(size(ids.pop()) for _ in range(min(len(ids), _REDONE_TOKENS << attempt)))
+                part = merged(text[seam : first + _HEAP_BYTES])
+                if not ids or merged(text[seam - size(ids[-1]) : seam + size(part[0])]) == [ids[-1], part[0]]:
+                    break
+            ids.extend(part)
+        return ids
+
+    def _merge_by_heap(self, text: bytes) -> list[int]:
         ranks = self._ranks
-        if text in ranks:
-            return [ranks[text]]
         # The parts form a linked list: the part that starts at i ends at ends[i], or is gone if that is 0.
         ends, previous, heap = list(range(1, len(text) + 1)), list(range(-1, len(text))), []
 
@@ -191,7 +229,7 @@ class Vocabulary:
 
 def _ids_and_offsets(vocabulary: Vocabulary, texts: pa.Array) -> list[pa.ListArray]:
     ids, bounds = vocabulary.encode(*flat_bytes(texts))
-    return [pa.ListArray.from_arrays(bounds, flat.astype(np.int32)) for flat in (ids, vocabulary.offsets(ids, bounds))]
+    return [pa.ListArray.from_arrays(bounds, flat.view(np.int32)) for flat in (ids, vocabulary.offsets(ids, bounds))]
 
 
 def _lengths_and_values(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

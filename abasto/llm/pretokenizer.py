@@ -6,9 +6,11 @@ The cuts are those of this pattern, which is never run::
 
 Each code point gets a class, refined by the two that follow it, which settles the pattern's look-aheads. What is left
 is an automaton of eight states. A class is a function from state to state, and composing functions is associative, so
-a prefix scan gives the state at every position in a logarithmic number of array steps.
+a prefix scan gives the state at every position in a logarithmic number of array steps. A long text is scanned a part at a
+time, each starting from the state in which the one before it ended.
 """
 
+from collections.abc import Iterator
 from enum import IntEnum
 from functools import cache
 from typing import NamedTuple
@@ -17,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from abasto.llm.arrays import binary_array
+from abasto.llm.arrays import binary_array, starts_within, steps
 
 # The code points with the Unicode property White_Space.
 _WHITE_SPACE = [
@@ -26,6 +28,8 @@ _WHITE_SPACE = [
 # What may follow an apostrophe in a contraction.
 _SHORT_ENDINGS = ("s", "t", "m", "d")
 _LONG_ENDINGS = ("re", "ve", "ll")
+# Enough for the rest of a character, the two after it, and the first byte of the next.
+_AHEAD_BYTES = 12
 
 
 class _Class(IntEnum):
@@ -73,26 +77,35 @@ class _Automaton(NamedTuple):
 
     composed: np.ndarray  # [first, second] is the number of "first, then second"
     restart: int  # the function that forgets the state, as at the start of a text
-    final_state: np.ndarray  # [function] is where it leads from the start
+    final_state: np.ndarray  # [state, function] is where it leads from that state
     starts_slice: np.ndarray  # [state * len(_Class) + class]
 
 
-def slice_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The byte positions at which slices start, in UTF-8 texts that lie one after the other."""
-    if not len(data):
-        return np.empty(0, np.int64)
-    positions = _character_starts(data)
-    is_first = np.zeros(len(positions) + 1, bool)
-    is_first[np.searchsorted(positions, bounds)] = True
-    found = _classify(np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4"), is_first)
-    firsts = np.flatnonzero(is_first[:-1])
-
-    automaton = _automaton()
-    functions = found.astype(np.intp)
-    functions[firsts] = automaton.composed[automaton.restart, found[firsts]]
-    before = np.roll(automaton.final_state.take(_scan(functions, automaton.composed)), 1)
-    before[firsts] = _State.BETWEEN
-    return positions[automaton.starts_slice.take(before * len(_Class) + found)]
+def slice_starts(data: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """The byte positions at which slices start, a part at a time, in UTF-8 texts that lie one after the other."""
+    automaton, state = _automaton(), _State.BETWEEN
+    for step in steps(len(data)):
+        positions, found, is_first = _characters(data, bounds, step)
+        if len(positions):
+            functions = found.astype(np.intp)
+            functions[is_first] = automaton.composed[automaton.restart, found[is_first]]
+            before = np.roll(automaton.final_state[state].take(_scan(functions, automaton.composed)), 1)
+            before[0], state = state, before[0]
+            before[is_first] = _State.BETWEEN
+            yield positions[automaton.starts_slice.take(before * len(_Class) + found)]
+
+
+def _characters(data: np.ndarray, bounds: np.ndarray, step: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the characters that start in a part of the bytes: where, their classes, and which are a text's first."""
+    seen = slice(step.start, step.stop + _AHEAD_BYTES)
+    edges = _character_starts(data[seen])
+    if seen.stop >= len(data):
+        edges = np.append(edges, len(data) - step.start)
+    is_first = np.zeros(len(edges), bool)
+    is_first[np.searchsorted(edges[:-1], starts_within(bounds, seen))] = is_first[-1] = True
+    points = np.frombuffer(data[seen][edges[0] : edges[-1]].tobytes().decode().encode("utf-32-le"), "<u4")
+    own = slice(np.searchsorted(edges, step.stop - step.start))
+    return step.start + edges[own], _classify(points, is_first)[own], is_first[own]
 
 
 def _scan(functions: np.ndarray, composed: np.ndarray) -> np.ndarray:
@@ -156,6 +169,6 @@ def _automaton() -> _Automaton:
     return _Automaton(
         np.array([[number[compose(first, second)] for second in functions] for first in functions]),
         len(_Class),
-        np.array([function[_State.BETWEEN] for function in functions], np.uint8),
+        np.array(functions, np.uint8).T.copy(),
         np.array([_step(state, found)[1] for state in _State for found in _Class]),
     )

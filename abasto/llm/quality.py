@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from abasto.llm.arrays import IS_BLANK, binary_array, classes, flat_bytes, owners, word_edges
+from abasto.llm.arrays import IS_BLANK, binary_array, bounds_within, classes, flat_bytes, is_among, owners, steps
 from abasto.llm.boosting import Boosting, Forest, fit_forest
 from abasto.llm.corpus import identified, utf8_texts, whole_text
 from abasto.llm.tasks import Columns, map_texts, ship_library, small_batches
+from abasto.llm.words import Words
 
 SYMBOLS = "#*$%&|<>"
 
@@ -132,51 +133,65 @@ def feature_matrix(counts: Mapping[str, np.ndarray]) -> np.ndarray:
 
 def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     """The ``STATISTICS`` of a batch of UTF-8 texts, in that order."""
-    data, bounds = flat_bytes(texts)
-    # With a line feed after each text, no word or line runs on into the next.
-    data, bounds = np.insert(data, bounds[1:], ord("\n")), bounds + np.arange(len(bounds))
-    n_texts = len(texts)
-
-    def per_text(text_of_item: np.ndarray) -> np.ndarray:
-        return np.bincount(text_of_item, minlength=n_texts)
-
-    def distinct_per_text(text_of_item: np.ndarray, kinds: np.ndarray) -> np.ndarray:
-        pairs = np.sort(kinds * n_texts + text_of_item)
-        return per_text(pairs[np.diff(pairs, prepend=-1) != 0] % n_texts)
-
-    by_kind = np.bincount(6 * owners(np.diff(bounds)) + _BYTE_KINDS.take(data), minlength=6 * n_texts).reshape(-1, 6)
+    by_kind, words = _count_kinds(texts), Words.of(texts)
+    line, line_bounds = _lines(texts, words)
+    word = _apart_by_text(words.numbers(), words.bounds)
 
-    starts, ends = word_edges(data)
-    n_words = np.diff(np.searchsorted(starts, bounds))
-    text_of_word = owners(n_words)
-    word = _classes_of_spans(data, starts, ends)
-
-    first = np.flatnonzero(text_of_word[:-2] == text_of_word[2:])
-    pair = classes(word[first] * len(word) + word[first + 1])
-    triple = classes((pair * len(word) + word[first + 2]) * n_texts + text_of_word[first])
-    is_repeated = np.zeros(len(word), bool)
-    is_repeated[first[np.bincount(triple)[triple] > 1][:, None] + np.arange(3)] = True
-
-    line_bounds = np.append(0, np.flatnonzero(data == ord("\n")) + 1)
-    has_word = np.diff(np.searchsorted(starts, line_bounds)) > 0
-    text_of_line = np.searchsorted(bounds, line_bounds[:-1][has_word], "right") - 1
-    line = classes(binary_array(data, line_bounds))[has_word]
+    def per_text(is_counted: np.ndarray) -> np.ndarray:
+        return np.diff(np.searchsorted(np.flatnonzero(is_counted), words.bounds))
 
     return {
-        "n_words": n_words,
+        "n_words": np.diff(words.bounds),
         "word_chars": by_kind[:, 1:].sum(axis=1),
         "n_symbols": by_kind[:, 4],
-        "n_dup_lines": per_text(text_of_line) - distinct_per_text(text_of_line, line),
-        "n_repeat_words": per_text(text_of_word[is_repeated]),
-        "n_lines": per_text(text_of_line),
-        "n_distinct_words": distinct_per_text(text_of_word, word),
-        "n_short_words": per_text(text_of_word[ends - starts <= 3]),
+        "n_dup_lines": np.diff(line_bounds) - _count_distinct(line, line_bounds),
+        "n_repeat_words": per_text(_in_repeated_triple(word)),
+        "n_lines": np.diff(line_bounds),
+        "n_distinct_words": _count_distinct(word, words.bounds),
+        "n_short_words": per_text(np.diff(words.edges) <= 3),
         "n_capitals": by_kind[:, 3],
         "n_digits": by_kind[:, 2],
         "n_punctuation": by_kind[:, 1],
     }
 
 
-def _classes_of_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    spans_and_gaps = binary_array(data, np.append(np.column_stack([starts, ends]), len(data)))
-    return classes(spans_and_gaps.take(2 * np.arange(len(starts))))
+def _count_kinds(texts: pa.Array) -> np.ndarray:
+    (data, bounds), counts = flat_bytes(texts), np.zeros(6 * len(texts), np.int64)
+    for step in steps(len(data)):
+        text = owners(np.diff(bounds_within(bounds, step)))
+        counts += np.bincount(6 * text + _BYTE_KINDS.take(data[step]), minlength=len(counts))
+    return counts.reshape(-1, 6)
+
+
+def _lines(texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The lines that have a word, numbered as :func:`_apart_by_text` does, and the bounds of each text's lines."""
+    data, bounds = flat_bytes(texts)
+    # With a line feed after each text, no line runs on into the next.
+    data, bounds = np.insert(data, bounds[1:], ord("\n")), bounds + np.arange(len(bounds))
+    edges = np.append(0, np.flatnonzero(data == ord("\n")) + 1)
+    unshifted = edges - np.searchsorted(bounds[1:], edges, "right")
+    has_word = np.diff(np.searchsorted(words.starts, unshifted.astype(np.int32))) > 0
+    line_bounds = np.searchsorted(edges[:-1][has_word], bounds)
+    return _apart_by_text(classes(classes(binary_array(data, edges))[has_word]), line_bounds), line_bounds
+
+
+def _apart_by_text(numbers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Items are numbered in the order in which they first appear. Keep that so, but let no two texts share a number."""
+    return numbers if len(bounds) == 2 else classes(owners(np.diff(bounds)) << 32 | numbers)
+
+
+def _count_distinct(numbers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return np.diff(np.maximum.accumulate(np.insert(numbers, 0, -1))[bounds]).astype(np.int64)
+
+
+def _in_repeated_triple(word: np.ndarray) -> np.ndarray:
+    """No two texts share a word's number, so three words that span two texts never come twice."""
+    base = int(word.max(initial=0)) + 1
+    triples = word[:-2] * np.int64(base) + word[1:-1]
+    triples = (classes(triples) if base**3 >> 63 else triples) * base + word[2:]
+    repeated = np.sort(triples)
+    repeated = repeated[1:][repeated[1:] == repeated[:-1]]
+    is_repeated = np.zeros(len(word), bool)
+    for step in steps(len(triples)):
+        is_repeated[step.start + np.flatnonzero(is_among(triples[step], repeated))[:, None] + np.arange(3)] = True
+    return is_repeated

@@ -8,6 +8,7 @@ Only distinct fingerprints meet, so a bucket is bounded by the ignored bits and
 has a 48-bit key and at most 2**16 members. It emits one link per member at most, never its pairs.
 """
 
+from collections.abc import Iterator
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from abasto.llm.arrays import as_list
+from abasto.llm.arrays import as_list, word_sections
 from abasto.llm.components import smallest_reachable
 from abasto.llm.corpus import utf8_texts
 from abasto.llm.tasks import Columns, map_texts, map_whole_keys, settle
@@ -62,15 +63,25 @@ def block_masks(max_distance: int, blocks: int) -> list[int]:
 
 def _simhash(text: bytes, shingle_words: int) -> bytes:
     """The bits that are set in the hashes of over half the shingles. A text with fewer words is one shingle."""
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, skipped, None) for skipped in range(width))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
-    votes = np.zeros(64, np.int64)
-    for first in range(0, len(hashes), _SHINGLES_PER_STEP):
-        bits = np.unpackbits(hashes[first : first + _SHINGLES_PER_STEP].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return np.packbits(2 * votes > len(hashes)).tobytes()
+    votes, n_shingles = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
+        n_shingles += len(hashes)
+        for first in range(0, len(hashes), _SHINGLES_PER_STEP):
+            bits = np.unpackbits(hashes[first : first + _SHINGLES_PER_STEP].view(np.uint8))
+            votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+    return np.packbits(2 * votes > n_shingles).tobytes()
+
+
+def _shingles(text: bytes, width: int) -> Iterator[Iterator[bytes]]:
+    """For each section of a text, the shingles that end in it."""
+    words, n_words = [], 0
+    for section in word_sections(text):
+        new = section.lower().split()
+        words, n_words = words[max(0, len(words) - width + 1) :] + new, n_words + len(new)
+        yield map(b" ".join, zip(*(islice(words, skipped, None) for skipped in range(width))))
+    if 0 < n_words < width:
+        yield iter([b" ".join(words)])
 
 
 def _close_links(distinct: DataFrame, max_distance: int, blocks: int) -> DataFrame:

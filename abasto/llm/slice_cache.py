@@ -1,6 +1,7 @@
 """Token ids for slices of text, worked out once for each distinct slice."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,21 @@ class SliceCache:
         self._encode = encode
         self._clear()
 
-    def ids(self, data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and their bounds for texts that are sliced at ``cuts``, which hold every text's start."""
-        slices = binary_array(data, np.append(cuts, len(data))).dictionary_encode()
-        packed, packed_bounds = flat_bytes(self._look_up(slices.dictionary))
-        ids, by_slice = take_items(packed.view(ID), packed_bounds // ID.itemsize, slices.indices)
-        return ids, by_slice[np.searchsorted(cuts, bounds)]
+    def ids(self, data: np.ndarray, bounds: np.ndarray, cuts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and their bounds for texts that are sliced at ``cuts``, which hold every text's start.
+
+        The cuts come in order, a part at a time, so nothing but its ids takes memory in proportion to a long text.
+        """
+        found, id_bounds, edges = bytearray(), np.zeros_like(bounds), bounds[:0]
+        for part in chain(cuts, [bounds[-1:]]):
+            edges = np.append(edges[-1:], part)
+            if len(edges) > 1:
+                slices = binary_array(data, edges).dictionary_encode()
+                packed, packed_bounds = flat_bytes(self._look_up(slices.dictionary))
+                ids, by_slice = take_items(packed.view(ID), packed_bounds // ID.itemsize, slices.indices)
+                found += ids.tobytes()
+                id_bounds += by_slice[np.searchsorted(edges[:-1], bounds)]
+        return np.frombuffer(found, ID), id_bounds
 
     def _look_up(self, slices: pa.Array) -> pa.Array:
         if self._texts.nbytes + self._ids.nbytes > _MAX_ENTRY_BYTES:

@@ -1,7 +1,7 @@
 """Documents as token ids, by a tokenizer of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from abasto.llm.arrays import IS_BLANK, as_list, binary_array, bounds_of, flat_bytes
+from abasto.llm.arrays import IS_BLANK, as_list, binary_array, bounds_of, flat_bytes, starts_within, steps
 from abasto.llm.slice_cache import ID, SliceCache
 
 # The next-to-last UTF-8 bytes of the white space characters beyond ASCII.
@@ -47,14 +47,19 @@ class CachingTokenizer:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, each followed by ``end_id``, and their bounds."""
         data, bounds = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_words:
-            blanks, marks = (np.flatnonzero(kind.take(data[1:])) + 1 for kind in (IS_BLANK, _IS_PUNCTUATION))
-            is_cut[blanks], is_cut[marks] = _is_visible_before(data, blanks), _IS_LETTER[data[marks - 1]]
-        is_cut[bounds] = True
-        ids, id_bounds = self._cache.ids(data, bounds, np.flatnonzero(is_cut[:-1]))
+        ids, id_bounds = self._cache.ids(data, bounds, self._cuts(data, bounds))
         return np.insert(ids, id_bounds[1:], end_id), id_bounds + np.arange(len(id_bounds))
 
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        for step in steps(len(data)):
+            is_cut = np.zeros(len(data[step]), bool)
+            if self._by_words:
+                blanks, marks = (np.flatnonzero(kind.take(data[step])) for kind in (IS_BLANK, _IS_PUNCTUATION))
+                is_cut[blanks] = _is_visible_before(data, step.start + blanks)
+                is_cut[marks] = _IS_LETTER[data[step.start + marks - 1]]
+            is_cut[starts_within(bounds, step)] = True
+            yield step.start + np.flatnonzero(is_cut)
+
     def _encode_slices(self, slices: pa.Array) -> pa.Array:
         data, bounds = flat_bytes(slices)
         is_word = IS_BLANK[data[bounds[:-1]]] & _is_visible_before(data, bounds[1:]) & self._by_words
@@ -75,7 +80,7 @@ class CachingTokenizer:
 def _is_visible_before(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Whether the character that ends at each place is certainly no white space."""
     last = data[places - 1]
-    return (last > ord(" ")) & ((last < 0x80) | ~_MAY_END_WIDE_BLANK[data[places - 2]])
+    return (last > ord(" ")) & ((last < 0x80) | ~_MAY_END_WIDE_BLANK[data.take(places - 2, mode="clip")])
 
 
 def shared_tokenizer(spark: SparkSession, path: str | Path) -> Callable[[], CachingTokenizer]:

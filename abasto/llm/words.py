@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from abasto.llm.arrays import binary_array, bounds_of, flat_bytes
+from abasto.llm.arrays import IS_BLANK, binary_array, flat_bytes, starts_within, steps
 from abasto.llm.rolling import STEP, span_hashes
 
 
@@ -26,14 +26,19 @@ class Words:
     def of(cls, texts: pa.Array, lower_case: bool = False) -> "Words":
         """With ``lower_case``, A to Z are read as a to z."""
         data, text_bounds = flat_bytes(texts)
-        is_letter = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
-        goes_on = np.zeros(len(data) + 1, bool)
-        goes_on[1:-1] = is_letter[:-1] & is_letter[1:]
-        goes_on[text_bounds] = False
-        starts = np.flatnonzero(is_letter > goes_on[:-1])
-        edges = bounds_of(np.flatnonzero(is_letter > goes_on[1:]) + 1 - starts)
-        letters = np.frombuffer(data[is_letter].tobytes().lower(), np.uint8) if lower_case else data[is_letter]
-        return cls(letters, edges, starts, np.searchsorted(starts, text_bounds))
+        letters, starts, edges = bytearray(), bytearray(), bytearray()
+        for step in steps(len(data)):
+            part, firsts = data[step], starts_within(text_bounds, step)
+            is_letter = (part != ord(" ")) & ((part < ord("\t")) | (part > ord("\r")))
+            opens = is_letter & np.append(IS_BLANK[data[step.start - 1]], ~is_letter[:-1])
+            opens[firsts] = is_letter[firsts]
+            starts += (step.start + np.flatnonzero(opens)).astype(np.int32).tobytes()
+            edges += (len(letters) + np.flatnonzero(opens[is_letter])).astype(np.int32).tobytes()
+            letters += part[is_letter].tobytes().lower() if lower_case else part[is_letter].tobytes()
+        edges += np.int32(len(letters)).tobytes()
+        starts, edges = np.frombuffer(starts, np.int32), np.frombuffer(edges, np.int32)
+        bounds = np.searchsorted(starts, text_bounds.astype(np.int32))
+        return cls(np.frombuffer(letters, np.uint8), edges, starts, bounds)
 
     def numbers(self) -> np.ndarray:
         """Numbers from 0 that are equal exactly where the words are. They hold within this batch only."""

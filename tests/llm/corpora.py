@@ -3,14 +3,18 @@
 import random
 import struct
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from functools import cache
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from abasto.llm import arrays
 from abasto.llm.tasks import tokenizer_file
 
 # Names that the operators use for columns of their own.
@@ -19,6 +23,13 @@ CLASHING = (
     "wanted_id", "verdict", "label", "words", "_rank", "_key_hash", "odd.name",
 )
 
+working_sizes = st.just(arrays.WORKING_BYTES) | st.integers(1, 9)
+
+
+def working_on(n_bytes: int) -> AbstractContextManager:
+    """Within this block, this process takes texts in parts of so many bytes, as it does with very long ones."""
+    return patch.object(arrays, "WORKING_BYTES", n_bytes)
+
 
 def prose(seed: int, n_words: int) -> str:
     """Sentences of invented words, in which hardly any three words come twice."""

@@ -4,6 +4,8 @@ import random
 from collections import defaultdict
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -12,8 +14,8 @@ from abasto.llm.components import smallest_reachable
 from abasto.llm.corpus import utf8_texts
 from abasto.llm.exact_dedup import POLYNOMIALS, exact_duplicates, fingerprints
 from abasto.llm.queries_sql import EXACT_DUPLICATE_GROUPS_SQL
-from abasto.llm.simhash import block_masks, near_duplicates
-from tests.llm.corpora import by_id, documents, documents_sql, prose
+from abasto.llm.simhash import _simhash, block_masks, near_duplicates
+from tests.llm.corpora import by_id, documents, documents_sql, prose, working_on, working_sizes
 from tests.support import assert_same_rows
 
 
@@ -81,6 +83,12 @@ def test_near_copies_in_odd_tables(corpus):
     assert_close_groups(*corpus)
 
 
+@given(st.text("aAé  \n", max_size=30), working_sizes)
+def test_shingles_run_on_across_the_parts_of_a_text(text, size):
+    with working_on(size):
+        assert int.from_bytes(_simhash(text.encode(), 3), "little") == simhash(text)
+
+
 def test_any_two_bits_leave_some_mask_untouched():
     masks = [mask % 2**64 for mask in block_masks(2, 8)]
     assert all(any(not mask & (1 << one | 1 << other) for mask in masks) for one in range(64) for other in range(64))

@@ -15,7 +15,7 @@ from abasto.llm import queries, slice_cache
 from abasto.llm.packing import assemble_sequences, cut_pieces, fullest_subset, minimum_slack_patterns, pack
 from abasto.llm.tasks import tokenizer_file
 from abasto.llm.tokenizing import CachingTokenizer
-from tests.llm.corpora import packed_ids, prose, token_ids
+from tests.llm.corpora import packed_ids, prose, token_ids, working_on, working_sizes
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 
@@ -52,6 +52,15 @@ def test_caching_words_changes_no_id(caching, texts):
     assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == [[*token_ids(name, t), 7] for t in texts]
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("a's  \n\xa0　é1.🙂", max_size=20), max_size=3), working_sizes)
+def test_taking_texts_in_parts_changes_no_id(caching, texts, size):
+    name, tokenizer = caching
+    with working_on(size):
+        ids, bounds = tokenizer.encode(pa.array(texts, pa.string()), 7)
+    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == [[*token_ids(name, t), 7] for t in texts]
+
+
 def test_a_full_cache_changes_no_id(caching, monkeypatch):
     monkeypatch.setattr(slice_cache, "_MAX_ENTRY_BYTES", 2000)
     name, tokenizer = caching

@@ -13,7 +13,7 @@ from abasto.llm.boosting import Boosting, fit_forest
 from abasto.llm.corpus import read_table
 from abasto.llm.quality import learn_quality, text_statistics
 from abasto.llm.queries_sql import QUALITY_STATISTICS_SQL
-from tests.llm.corpora import by_id, documents, documents_sql
+from tests.llm.corpora import by_id, documents, documents_sql, working_on, working_sizes
 from tests.support import assert_same_rows
 
 
@@ -30,6 +30,7 @@ def counted(text: str) -> dict[str, int]:
         "n_repeat_words": len({at + n for at, triple in enumerate(triples) if times[triple] > 1 for n in range(3)}),
         "n_lines": len(lines),
         "n_distinct_words": len(set(words)),
+        "n_short_words": sum(len(word.encode()) <= 3 for word in words),
         "n_capitals": len(re.findall("[A-Z]", text)),
     }
 
@@ -38,13 +39,19 @@ def labelled(spark, rows: str = "(1, 1) AS labels(doc_id, quality) LIMIT 0"):
     return spark.sql(f"SELECT * FROM VALUES {rows}")
 
 
-@given(st.lists(st.text("aaB   \n\n\r\xa0é🙂#<.", max_size=40), min_size=1, max_size=5))
-def test_statistics_are_those_of_each_text_alone(texts):
-    found = text_statistics(pa.array(texts))
+@given(st.lists(st.text("aaB   \n\n\r\xa0é🙂#<.", max_size=40), min_size=1, max_size=5), working_sizes)
+def test_statistics_are_those_of_each_text_alone(texts, size):
+    with working_on(size):
+        found = text_statistics(pa.array(texts))
     for place, expected in enumerate(map(counted, texts)):
         assert {name: found[name][place] for name in expected} == expected
 
 
+def test_repeats_among_more_different_words_than_three_numbers_of_21_bits_can_name():
+    found = text_statistics(pa.array([" ".join(map(str, [*range(2_200_000), 5, 6, 7, 9]))]))
+    assert (found["n_distinct_words"][0], found["n_repeat_words"][0]) == (2_200_000, 6)
+
+
 def test_constrained_features_move_the_score_one_way_whatever_the_labels_say():
     chance = np.random.default_rng(1)
     features = chance.random((3000, 3))
