@@ -4,7 +4,6 @@ import io
 import os
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import quote
 from weakref import WeakSet
@@ -17,15 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from abasto.llm.arrays import flat_bytes, stretches
+from abasto.llm.arrays import WORKING_BYTES, flat_bytes, stretches
 from abasto.sources.files import Location
 from abasto.sources.scratch import materialize, new_folder, scratch_folder, scratch_scope
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
-# Array code needs some tens of bytes for each byte of text, so tasks work on about this much text at a time.
-WORKING_BYTES = 1 << 20
-
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _has_library: WeakSet[SparkContext] = WeakSet()
 
@@ -97,8 +93,7 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def settle(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder, and give back the disk of the shuffles that nothing can need again."""
-    with _dropping_shuffle_files(rows.sparkSession):
-        return materialize(rows, label)
+    return materialize(_dropping_shuffle_files(rows), label, rows.sparkSession)
 
 
 def settle_step(spark: SparkSession, step: Callable[[], DataFrame], label: str) -> DataFrame:
@@ -106,19 +101,17 @@ def settle_step(spark: SparkSession, step: Callable[[], DataFrame], label: str)
     folder = f"{scratch_folder(spark, label)}/rows"
     with scratch_scope():
         rows = step()
-        with _dropping_shuffle_files(spark):
-            rows.write.parquet(folder)
+        _dropping_shuffle_files(rows).write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-@contextmanager
-def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+def _dropping_shuffle_files(rows: DataFrame) -> DataFrame:
+    """The same plan in a copy of its session, so that the setting reaches no job that runs beside it."""
+    spark = rows.sparkSession
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set(_DROP_SHUFFLE_FILES, "true")
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(dataset.ofRows(copy._jsparkSession, rows._jdf.logicalPlan()), copy)
 
 
 def file_system(location: str) -> tuple[FileSystem, str]:
