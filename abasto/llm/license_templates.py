@@ -150,4 +150,20 @@ TEXTS = (
     Template("bsd-3-clause", f"{_BSD_GRANT}:{_BSD_CONDITIONS}{_BSD_THIRD_CONDITION}{_BSD_DISCLAIMER}"),
 )
 
-TEMPLATES = NAMES + MENTIONS + TAGS + HEADERS + TEXTS
+# The clauses in which long public licenses cite others. They fit better than the mentions in them, which so give way.
+_MPL_SECONDARY_LICENSES = """
+    "Secondary License" means either the GNU General Public License, Version 2.0, the GNU Lesser General Public License,
+    Version 2.1, the GNU Affero General Public License, Version 3.0"""
+CITATIONS = tuple(
+    Template(label, text, is_verbatim=True, weight=MENTION_WEIGHT)
+    for label, text in (
+        ("gpl", "use the GNU Lesser General Public License instead of this License"),
+        ("gpl-2.0", "Free Software Foundation software is covered by the GNU Lesser General Public License instead"),
+        ("gpl-3.0", "13. Use with the GNU Affero General Public License"),
+        ("gpl-3.0", "covered work with a work licensed under version 3 of the GNU Affero General Public License"),
+        ("gpl-3.0", "the special requirements of the GNU Affero General Public License, section 13"),
+        ("mpl-2.0", _MPL_SECONDARY_LICENSES),
+    )
+)
+
+TEMPLATES = NAMES + MENTIONS + TAGS + HEADERS + TEXTS + CITATIONS

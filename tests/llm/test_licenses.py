@@ -5,7 +5,7 @@ import random
 import pytest
 
 from abasto.llm import queries
-from abasto.llm.license_templates import HEADERS, MENTION_WEIGHT, TEMPLATES, TEXTS, Template, read_templates
+from abasto.llm.license_templates import CITATIONS, HEADERS, MENTION_WEIGHT, TEMPLATES, TEXTS, Template, read_templates
 from abasto.llm.licenses import find_licenses, scan_licenses
 from abasto.llm.queries_sql import LICENSE_NAMES_SQL
 from tests.llm.corpora import by_id, documents, documents_sql, prose
@@ -61,6 +61,14 @@ def test_whole_texts_headers_and_tags_are_told_from_their_twins_and_outscore_a_m
     assert all(row["coverage"] == 1 and row["score"] > 2 * MENTION_WEIGHT for row in found.values())
 
 
+def test_a_license_is_not_taken_for_those_that_it_cites(spark):
+    texts = [f"{prose(n, 9)} {clause.text}. {prose(n, 9)}" for n, clause in enumerate(CITATIONS)]
+    texts.append(f"{CITATIONS[-1].text}. The server is under the GNU Affero General Public License.")
+    found = find_licenses(documents(spark, texts)).where("NOT is_name").select("doc_id", "label").collect()
+    own = [(n, clause.label) for n, clause in enumerate(CITATIONS)]
+    assert sorted(found) == [*own, (len(own), "agpl"), (len(own), "mpl-2.0")]
+
+
 def test_it_is_the_template_that_says_whether_edits_are_allowed(spark):
     templates = [Template("loose", "a b c d e f"), Template("strict", "g h i j k l m n o p q r", is_verbatim=True)]
     found = find_licenses(documents(spark, ["a b c x d e f, g h i j k l x m n o p q r"]), templates)
