@@ -107,12 +107,6 @@ def is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
 
 
-def word_edges(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the runs of bytes other than blanks start and end."""
-    edges = np.flatnonzero(np.diff(IS_BLANK.take(data), prepend=True, append=True))
-    return edges[0::2], edges[1::2]
-
-
 def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maximal runs that the spans ``[start, end)`` cover, in order."""
     order = np.argsort(starts)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from abasto.llm.arrays import binary_array, bounds_of, flat_bytes, is_among, owners
@@ -49,7 +49,7 @@ class Route:
     def answers(self, cells: DataFrame) -> DataFrame:
         """For each ``group``, those of its probes that are a block's key and occur twice; see :func:`hit_keys`."""
         if not self.relays:
-            return cells.groupBy("bucket").applyInArrow(lambda met: self._judge(met), _ANSWER_SCHEMA)
+            return dealt_evenly(cells, "bucket").applyInArrow(lambda met: self._judge(met), _ANSWER_SCHEMA)
         onward = Route(self.relays - 1)
 
         def merge(met: pa.Table) -> pa.Table:
@@ -97,6 +97,15 @@ class Route:
         return keys.view(np.uint8).reshape(-1, 8)[:, : self._width]
 
 
+def dealt_evenly(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a column of consecutive numbers, which go to the partitions in turn.
+
+    A partition gets only a few of these large groups. By their hash, some would get several times their share.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn("turn", F.col(number).cast("int")).repartitionById(partitions, "turn").groupBy("turn")
+
+
 def hit_keys(answers: pa.Table) -> np.ndarray:
     """The keys of some answers, in order."""
     return np.sort(flat_bytes(answers["keys"].combine_chunks())[0].view(np.int64))

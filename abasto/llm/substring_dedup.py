@@ -13,28 +13,30 @@ their places again by itself.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from abasto.llm.arrays import (
     as_list,
     binary_array,
+    bounds_of,
     classes,
     flat_bytes,
     is_among,
-    owners,
     ranges,
     without_spans,
-    word_edges,
+    word_sections,
 )
 from abasto.llm.corpus import utf8_texts
-from abasto.llm.probe_routing import CELL_SCHEMA, Route, hit_keys
+from abasto.llm.probe_routing import CELL_SCHEMA, Route, dealt_evenly, hit_keys
 from abasto.llm.repeats import SITE_SCHEMA, Matcher, Windows, digests, span_lists, spans_of, with_repeats
-from abasto.llm.rolling import rolling_hashes, span_hashes
+from abasto.llm.rolling import rolling_hashes
 from abasto.llm.tasks import settle, ship_library, small_batches
+from abasto.llm.words import Words
 
 # Most runs hit nothing, which a table of the low bits of the keys that did hit tells without a search.
 _SIEVE_BITS = (1 << 20) - 1
@@ -59,18 +61,19 @@ def remove_repeated_words(
     n_groups = total_bytes // group_bytes + 1
     anchors = _BlockAnchors(min_words, Route.of(n_groups))
 
-    def by_group() -> DataFrame:
-        return texts.withColumn("group", F.pmod(F.xxhash64("doc_id"), n_groups)).groupBy("group")
+    def by_group() -> GroupedData:
+        return dealt_evenly(texts.withColumn("group", F.pmod(F.xxhash64("doc_id"), n_groups)), "group")
 
     hits = anchors.route.answers(by_group().applyInArrow(lambda group: anchors.probes(group), CELL_SCHEMA))
-    answered = by_group().cogroup(hits.groupBy("group"))
+    answered = by_group().cogroup(dealt_evenly(hits, "group"))
     sites = settle(answered.applyInArrow(lambda group, keys: anchors.sites(group, keys), SITE_SCHEMA), "block-hits")
 
-    marked = with_repeats(texts, sites, Matcher(anchors.extend, anchors.windows, hits_per_step, anchors.spaced))
+    matcher = Matcher(anchors.extend, anchors.windows, hits_per_step, anchors.spaced)
+    marked = with_repeats(texts, sites.withColumn("reach", F.lit(0)), matcher)
 
     @F.arrow_udf("n_words long, removed array<struct<start: long, end: long>>, text string")
     def cut(contents: pa.Array, repeats: pa.Array) -> pa.Array:
-        n_words, spans, kept = zip(*map(anchors.cut, as_list(contents), repeats))
+        n_words, spans, kept = zip(*anchors.cut(contents, repeats))
         columns = {"n_words": n_words, "removed": span_lists(spans), "text": pa.array(kept, pa.string())}
         return pa.record_batch(columns).to_struct_array()
 
@@ -97,15 +100,19 @@ class _BlockAnchors:
         return self.window - self.block
 
     def spaced(self, texts: pa.Array) -> pa.Array:
-        margin = [b""] * self.reach
-        return pa.array([b" ".join([*margin, *text.split(), *margin, b""]) for text in as_list(texts)], pa.binary())
+        def spaced(text: bytes) -> bytes:
+            return b"".join([margin, *(b" ".join([*part.split(), b""]) for part in word_sections(text)), margin])
+
+        margin = b" " * self.reach
+        return pa.array(list(map(spaced, as_list(texts))), pa.binary())
 
     def probes(self, texts: pa.Table) -> pa.Table:
         """For one group of texts, the keys of its blocks and of all its runs of words, by bucket."""
         keys, block_keys = [], []
         for runs in self._runs(texts):
+            n_blocks = -(-np.diff(runs.bounds) // self.block)
             keys.append(runs.keys)
-            block_keys.append(runs.keys[runs.place % self.block == 0])
+            block_keys.append(runs.keys[np.repeat(runs.bounds[:-1], n_blocks) + self.block * ranges(0, n_blocks)])
         return self.route.cells(texts["group"][0], np.concatenate(block_keys), np.concatenate(keys))
 
     def sites(self, texts: pa.Table, hits: pa.Table) -> pa.Table:
@@ -116,15 +123,16 @@ class _BlockAnchors:
         for runs in self._runs(texts):
             hit = np.flatnonzero(may_hit[runs.keys & _SIEVE_BITS])
             hit = hit[is_among(runs.keys[hit], wanted)]
-            with_hits, text = np.unique(runs.text[hit], return_inverse=True)
+            row = np.searchsorted(runs.bounds, hit, "right") - 1
+            with_hits, text = np.unique(row, return_inverse=True)
             data, bounds = flat_bytes(self.spaced(runs.rows["bytes"].take(with_hits)))
             word_bounds = np.append(0, np.flatnonzero(data == ord(" ")) + 1)
-            first = np.searchsorted(word_bounds, bounds)[text] + runs.place[hit]
+            first = np.searchsorted(word_bounds, bounds)[text] + hit - runs.bounds[row]
             starts, ends = word_bounds[first], word_bounds[first + self.reach + self.window]
             site = {
                 "anchor": runs.hashes[hit].view(np.int64),
                 "digest": digests(data, starts, ends),
-                "doc_id": runs.rows["doc_id"].take(runs.text[hit]),
+                "doc_id": runs.rows["doc_id"].take(row),
                 "start": (starts - bounds[text]).astype(np.int32),
                 "length": (ends - starts).astype(np.int32),
             }
@@ -166,27 +174,26 @@ class _BlockAnchors:
         hit, first = np.nonzero(is_word[:, : self.reach + 1] & is_word[:, self.window - 1 :])
         return Windows(hit, edges[hit, first], edges[hit, first + self.window], alignment=first)
 
-    def cut(self, text: bytes, repeats: pa.ListScalar) -> tuple[int, tuple[np.ndarray, np.ndarray], bytes]:
-        """A text's number of words, its repeats in words, and the text without them and the blanks after them."""
-        starts, ends = word_edges(np.frombuffer(text, np.uint8))
-        if not repeats.is_valid:
-            return len(starts), spans_of(repeats), text
-        spaced_starts = np.cumsum(np.append(self.reach, ends - starts + 1))
-        first, end = (np.searchsorted(spaced_starts, edge) for edge in spans_of(repeats))
-        edges = np.append(starts, len(text))
-        return len(starts), (first, end), without_spans(text, edges[first], edges[end])
+    def cut(self, texts: pa.Array, repeats: pa.Array) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray], bytes]]:
+        """Each text's number of words, its repeats in words, and the text without them and the blanks after them."""
+        words, offsets = Words.of(texts), flat_bytes(texts)[1]
+        for text, found, offset, (low, high) in zip(as_list(texts), repeats, offsets, pairwise(words.bounds)):
+            first, end = spans_of(found)
+            if found.is_valid:
+                spaced_starts = np.cumsum(np.append(self.reach, np.diff(words.edges[low : high + 1]) + 1))
+                first, end = np.searchsorted(spaced_starts, first), np.searchsorted(spaced_starts, end)
+                edges = np.append(words.starts[low:high] - offset, len(text))
+                text = without_spans(text, edges[first], edges[end])
+            yield high - low, (first, end), text
 
     def _runs(self, texts: pa.Table) -> Iterator["_Runs"]:
-        for rows in small_batches(texts.to_batches()):
-            data, bounds = flat_bytes(rows["bytes"])
-            # With a space after each text, no word runs on into the next.
-            data, bounds = np.insert(data, bounds[1:], ord(" ")), bounds + np.arange(len(bounds))
-            starts, ends = word_edges(data)
-            first_words = np.searchsorted(starts, bounds)
-            counts = np.maximum(0, np.diff(first_words) - self.block + 1)
-            text, place = owners(counts), ranges(0, counts)
-            hashes = rolling_hashes(span_hashes(data, starts, ends), self.block)[first_words[text] + place]
-            yield _Runs(rows, text, place, hashes, self.route.keys(hashes))
+        def of_batch(rows: pa.RecordBatch) -> _Runs:
+            words = Words.of(rows["bytes"])
+            counts = np.maximum(0, np.diff(words.bounds) - self.block + 1)
+            hashes = rolling_hashes(words.hashes(), self.block)[ranges(words.bounds[:-1], counts)]
+            return _Runs(rows, bounds_of(counts), hashes, self.route.keys(hashes))
+
+        return map(of_batch, small_batches(texts.to_batches()))
 
     @staticmethod
     def _context_edges(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -200,7 +207,6 @@ class _Runs:
     """A batch of texts, and every run of a block's length in them."""
 
     rows: pa.RecordBatch
-    text: np.ndarray
-    place: np.ndarray  # the run's first word, counted in its text
+    bounds: np.ndarray  # of each text's runs
     hashes: np.ndarray
     keys: np.ndarray
