@@ -7,11 +7,12 @@ hold ``c``. Its common prefix with a neighbour ``c + t`` is one more than the le
 never compared. See Cox, Garofalo, Rosone and Sciortino, "Lightweight LCP construction for very large collections of
 strings" (2016).
 
-The work is the collection's size times its longest string, which suits many short strings.
+The work is the collection's size times its longest string, which suits many short strings. Several collections go
+through the rounds together: each is a block of the round's one file, and only one block is in memory at a time.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -34,21 +35,26 @@ class SuffixIndex(NamedTuple):
 
 
 class RoundFiles:
-    """The file that one round writes and the next one reads. A row is its common prefix times 256 plus its byte."""
+    """The files that one round writes and the next one reads."""
 
     def __init__(self, files: FileSystem, folder: str):
-        self._files, self._folder, self._round = files, folder, 0
+        self._files, self._folder, self.count = files, folder, 0
 
-    def write(self, rows: np.ndarray) -> None:
-        self._round += 1
-        with self._files.open_output_stream(f"{self._folder}/{self._round}", compression=None) as stream:
-            stream.write(rows.data)
+    def write(self, blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+        """Write the blocks into a new file now. The result reads them back one by one, and then deletes that file."""
+        self.count += 1
+        path, layout = f"{self._folder}/{self.count}", []
+        with self._files.open_output_stream(path, compression=None) as stream:
+            for block in blocks:
+                stream.write(block.data)
+                layout.append((block.nbytes, block.dtype))
+        return self._consume(path, layout)
 
-    def consume(self, row_type: type) -> np.ndarray:
-        with self._files.open_input_file(f"{self._folder}/{self._round}") as stream:
-            rows = np.frombuffer(stream.read_buffer(), row_type)
-        self._files.delete_file(f"{self._folder}/{self._round}")
-        return rows
+    def _consume(self, path: str, layout: list[tuple[int, np.dtype]]) -> Iterator[np.ndarray]:
+        with self._files.open_input_stream(path, compression=None) as stream:
+            for n_bytes, row_type in layout:
+                yield np.frombuffer(stream.read_buffer(n_bytes), row_type)
+        self._files.delete_file(path)
 
 
 @contextmanager
@@ -63,29 +69,51 @@ def round_files(parent: str) -> Iterator[RoundFiles]:
         files.delete_dir(folder)
 
 
-def build_index(data: np.ndarray, bounds: np.ndarray, prefix_limit: int, files: RoundFiles) -> SuffixIndex:
-    """Index strings of bytes other than 0xFF. Common prefixes are counted up to ``prefix_limit``."""
-    row_type = np.uint16 if prefix_limit < 255 else np.uint32
-    lengths = np.diff(bounds)
-    # Each string behind a start mark, so that column j of all strings is at ``last - j``.
-    marked, last = np.insert(data, bounds[:-1], _START), bounds[1:] + np.arange(len(lengths))
-
-    # The strings that are still growing, in the order of their newest suffixes, and the rows of those.
-    strings = np.flatnonzero(lengths)
-    newest = strings
-    files.write(marked[last].astype(row_type))
-    for column in range(1, lengths.max(initial=0) + 1):
-        rows = files.consume(row_type)
-        order, newest, above, below = _place_suffixes(rows, newest, len(lengths))
-        strings = strings[order]
-        inserted = np.minimum(above, prefix_limit) << 8 | marked[last[strings] - column]
-        files.write(_insert_rows(rows, newest, inserted, np.minimum(below, prefix_limit)))
-        grows = lengths[strings] > column
-        strings, newest = strings[grows], newest[grows]
-
-    rows = files.consume(row_type)
-    transform = rows.astype(np.uint8)
-    return SuffixIndex(*_suffixes_of(transform, lengths), rows >> 8, transform)
+def build_indexes(
+    collections: Iterable[tuple[np.ndarray, np.ndarray]], prefix_limit: int, files: RoundFiles
+) -> Iterator[SuffixIndex]:
+    """Index each collection of strings, given as its bytes other than 0xFF and their bounds.
+
+    Common prefixes are counted up to ``prefix_limit``. There is a file per round, however many collections there are.
+    """
+    builders = [_Builder(data, bounds, prefix_limit) for data, bounds in collections]
+    blocks = files.write(builder.first_rows() for builder in builders)
+    while not all(builder.is_done for builder in builders):
+        blocks = files.write(builder.next_rows(rows) for builder, rows in zip(builders, blocks, strict=True))
+    return (builder.index(rows) for builder, rows in zip(builders, blocks, strict=True))
+
+
+class _Builder:
+    """What one collection needs between rounds. A row is its common prefix times 256 plus its byte."""
+
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, prefix_limit: int):
+        self._lengths, self._limit, self._column = np.diff(bounds), prefix_limit, 0
+        # Each string behind a start mark, so that column j of all strings is at ``last - j``.
+        self._marked, self._last = np.insert(data, bounds[:-1], _START), bounds[1:] + np.arange(len(self._lengths))
+        # The strings that are still growing, in the order of their newest suffixes, and the rows of those.
+        self._strings = self._newest = np.flatnonzero(self._lengths)
+
+    @property
+    def is_done(self) -> bool:
+        return not len(self._strings)
+
+    def first_rows(self) -> np.ndarray:
+        return self._marked[self._last].astype(np.uint16 if self._limit < 255 else np.uint32)
+
+    def next_rows(self, rows: np.ndarray) -> np.ndarray:
+        if self.is_done:
+            return rows
+        self._column += 1
+        order, newest, above, below = _place_suffixes(rows, self._newest, len(self._lengths))
+        strings = self._strings[order]
+        inserted = np.minimum(above, self._limit) << 8 | self._marked[self._last[strings] - self._column]
+        grows = self._lengths[strings] > self._column
+        self._strings, self._newest = strings[grows], newest[grows]
+        return _insert_rows(rows, newest, inserted, np.minimum(below, self._limit))
+
+    def index(self, rows: np.ndarray) -> SuffixIndex:
+        transform = rows.astype(np.uint8)
+        return SuffixIndex(*_suffixes_of(transform, self._lengths), rows >> 8, transform)
 
 
 def _place_suffixes(rows: np.ndarray, newest: np.ndarray, n_strings: int) -> tuple[np.ndarray, ...]:

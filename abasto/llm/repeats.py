@@ -2,7 +2,8 @@
 
 Both operators that remove repeated passages describe their candidates as *sites*: a short ``piece`` of a text, given
 by ``start`` and ``length`` in bytes, under an ``anchor`` that equal windows share. This module moves the pieces to a
-matcher, which sees all pieces of an anchor together, and hands its findings back to the texts.
+matcher, which sees all pieces of an anchor together, and hands its findings back to the texts. Where equal pieces follow
+each other without a gap, the first may stand for all, and its ``reach`` says how much later the last one starts.
 
 Hot content is split in two ways. Equal pieces travel once, with their number of ``copies``; they are recognised by
 anchor and a 64-bit digest. And an anchor that is still crowded, because many texts differ around one popular passage,
@@ -11,6 +12,7 @@ has its pieces cut into single windows, each under an anchor of its own: a secon
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh64_intdigest
 
-from abasto.llm.arrays import flat_bytes, merged_spans, owners
+from abasto.llm.arrays import flat_bytes, merged_spans, owners, steps
 from abasto.llm.corpus import per_document
 from abasto.llm.tasks import Columns, map_partitions, map_texts, map_whole_keys, settle, small_batches
 from abasto.operators.joins import skew_join
@@ -27,6 +29,8 @@ from abasto.operators.joins import skew_join
 SITE_SCHEMA = "anchor long, digest long, doc_id long, start int, length int"
 
 _PIECE = ["anchor", "digest"]
+# It only matters whether a piece has more than one.
+_COPIES = "IF(reach > 0, 2, 1)"
 _PIECES_PER_CUT = 1 << 14
 _CROWDED_BATCHES = 8
 
@@ -48,10 +52,12 @@ class Matcher:
     # Gives each piece's repeated bytes as ``[start, end)``; none if the end is 0.
     repeated_part: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
     windows: Callable[[pa.RecordBatch], Windows]
-    # A matcher sees about this many pieces at once. An anchor with several times as many is crowded.
+    # A matcher works on about this many pieces at once. An anchor with several times as many is crowded.
     batch_pieces: int
     # Rewrites texts into the form in which their sites are counted, if that is not the stored one.
     normalise: Callable[[pa.Array], pa.Array] | None = None
+    # How many such batches ``repeated_part`` is handed together.
+    batches_per_call: int = 1
 
 
 def digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, digest: Callable = xxh3_64_intdigest) -> np.ndarray:
@@ -61,13 +67,13 @@ def digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, digest: Call
 
 def with_shared_anchor(sites: DataFrame) -> DataFrame:
     """Without the sites that are alone under their anchor, since nothing can repeat them."""
-    shared = sites.groupBy("anchor").count().where("count > 1").select("anchor")
+    shared = sites.groupBy("anchor").agg(F.expr(f"sum({_COPIES}) AS n")).where("n > 1").select("anchor")
     return skew_join(sites, shared, ["anchor"], "left_semi")
 
 
 def with_repeats(texts: DataFrame, sites: DataFrame, matcher: Matcher) -> DataFrame:
     """Add to ``texts`` the ``repeats`` that the matcher finds at their sites, for :func:`spans_of` to unpack."""
-    spans = _repeated_spans(texts, sites.withColumn("copies", F.lit(1)), matcher)
+    spans = _repeated_spans(texts, sites.withColumn("copies", F.expr(_COPIES)), matcher)
     packed = spans.groupBy("doc_id").agg(F.expr("collect_list(shiftleft(CAST(start AS long), 32) | end) AS repeats"))
     merged = map_partitions(packed, lambda batches: map(_merge_repeats, batches), "doc_id long, repeats array<long>")
     return texts.join(per_document(settle(merged, "repeats")), "doc_id", "left")
@@ -99,7 +105,7 @@ def _repeated_spans(texts: DataFrame, sites: DataFrame, matcher: Matcher) -> Dat
         in_crowds = _with_bytes(skew_join(pieces, crowded, ["anchor"], "left_semi"), texts, matcher)
         found = found.unionByName(_match_window_by_window(in_crowds, replace(matcher, normalise=None)))
     placed = skew_join(sites, settle(found, "repeated-parts"), _PIECE)
-    return placed.selectExpr("doc_id", "start + part_start AS start", "start + part_end AS end")
+    return placed.selectExpr("doc_id", "start + part_start AS start", "start + reach + part_end AS end")
 
 
 def _match(pieces: DataFrame, matcher: Matcher) -> DataFrame:
@@ -109,7 +115,7 @@ def _match(pieces: DataFrame, matcher: Matcher) -> DataFrame:
         return rows["anchor"].take(found), rows["digest"].take(found), starts[found], ends[found]
 
     schema = "anchor long, digest long, part_start int, part_end int"
-    return map_whole_keys(pieces, "anchor", matcher.batch_pieces, match, schema)
+    return map_whole_keys(pieces, "anchor", matcher.batch_pieces * matcher.batches_per_call, match, schema)
 
 
 def _match_window_by_window(pieces: DataFrame, matcher: Matcher) -> DataFrame:
@@ -125,7 +131,8 @@ def _match_window_by_window(pieces: DataFrame, matcher: Matcher) -> DataFrame:
 
     sites = settle(map_texts(texts, window_sites, f"{SITE_SCHEMA}, copies long"), "window-sites")
     shared = sites.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor")
-    spans = _repeated_spans(texts.select("doc_id", "bytes"), skew_join(sites, shared, ["anchor"], "left_semi"), matcher)
+    sites = skew_join(sites, shared, ["anchor"], "left_semi").withColumn("reach", F.lit(0))
+    spans = _repeated_spans(texts.select("doc_id", "bytes"), sites, matcher)
     parts = spans.groupBy("doc_id").agg(F.min("start").alias("part_start"), F.max("end").alias("part_end"))
     return texts.join(parts, "doc_id").select(*_PIECE, "part_start", "part_end")
 
@@ -155,4 +162,5 @@ def _merge_repeats(rows: pa.RecordBatch) -> Columns:
 
 
 def _cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[memoryview]:
-    return map(data.data.__getitem__, map(slice, starts.tolist(), ends.tolist()))
+    spans = (map(slice, starts[step].tolist(), ends[step].tolist()) for step in steps(len(starts)))
+    return map(data.data.__getitem__, chain.from_iterable(spans))

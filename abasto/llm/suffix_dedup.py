@@ -8,6 +8,7 @@ build the transform, common prefixes and suffix array of each collection. A wind
 share its bytes stand for two places or more.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -22,14 +23,17 @@ from abasto.llm.arrays import (
     as_list,
     binary_array,
     bounds_of,
+    bounds_within,
     classes,
     flat_bytes,
     merged_spans,
     owners,
     ranges,
+    steps,
+    stretches,
     without_spans,
 )
-from abasto.llm.bwt import build_index, round_files
+from abasto.llm.bwt import SuffixIndex, build_indexes, round_files
 from abasto.llm.corpus import utf8_texts
 from abasto.llm.repeats import (
     SITE_SCHEMA,
@@ -42,7 +46,7 @@ from abasto.llm.repeats import (
     with_shared_anchor,
 )
 from abasto.llm.rolling import STEP, rolling_hashes, rolling_minima
-from abasto.llm.tasks import Columns, map_texts, settle
+from abasto.llm.tasks import Columns, map_partitions, settle, small_batches
 from abasto.sources.files import Location
 from abasto.sources.scratch import shared_folder
 
@@ -50,6 +54,8 @@ from abasto.sources.scratch import shared_folder
 _BAND_WINDOWS = 34
 # UTF-8 never holds this byte.
 _CORE_MARK = 0xFE
+# Collections that share the files of the construction. Each is small enough for the processor's cache.
+_COLLECTIONS_PER_FILE = 32
 
 
 class _Collection(NamedTuple):
@@ -81,8 +87,9 @@ def remove_repeated_bytes(
     spark, texts = docs.sparkSession, utf8_texts(docs)
     folder = str(Location(spark, work_folder or shared_folder(spark)))
 
-    sites = settle(map_texts(texts, partial(_sites, min_bytes), SITE_SCHEMA), "sites")
-    matcher = Matcher(partial(_repeated_part, min_bytes, folder), partial(_windows, min_bytes), collection_pieces)
+    sites = settle(map_partitions(texts, partial(_sites, min_bytes), f"{SITE_SCHEMA}, reach int"), "sites")
+    repeated_part = partial(_repeated_part, min_bytes, collection_pieces, folder)
+    matcher = Matcher(repeated_part, partial(_windows, min_bytes), collection_pieces, None, _COLLECTIONS_PER_FILE)
     marked = with_repeats(texts, settle(with_shared_anchor(sites), "shared-sites"), matcher)
 
     @F.arrow_udf("removed array<struct<start: long, end: long>>, kept binary")
@@ -100,9 +107,25 @@ def remove_repeated_bytes(
     )
 
 
-def _sites(window: int, rows: pa.RecordBatch) -> Columns:
-    """Cut the windows of each text into runs whose first least gram is the very same. No two in a run are equal."""
-    data, bounds = flat_bytes(rows["bytes"])
+def _sites(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The sites of the windows that start in each part of a batch. Equal ones in a row, as in "=====", become one."""
+    for rows in small_batches(batches):
+        data, bounds = flat_bytes(rows["bytes"])
+        for step in steps(len(data)):
+            seen = slice(step.start, step.stop + window - 1)
+            anchors, text, starts, ends = _anchored_runs(window, data[seen], bounds_within(bounds, seen))
+            digest, opens = digests(data[seen], starts, ends), np.ones(len(starts), bool)
+            opens[1:] = np.diff([text, anchors, digest]).any(axis=0)
+            reach = starts[np.roll(opens, -1)] - starts[opens]
+            anchors, digest, text, starts, ends = (values[opens] for values in (anchors, digest, text, starts, ends))
+            yield anchors, digest, rows["doc_id"].take(text), step.start + starts - bounds[text], ends - starts, reach
+
+
+def _anchored_runs(window: int, data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """Cut the windows of each text into runs whose first least gram is the very same. No two in a run are equal.
+
+    Returns the anchor and the text of each run, and where its bytes start and end.
+    """
     gram = _gram_bytes(window)
     window_ends = np.maximum(bounds[1:] - window + 1, bounds[:-1])
     is_edge = np.zeros(len(data) + 1, bool)
@@ -122,26 +145,33 @@ def _sites(window: int, rows: pa.RecordBatch) -> Columns:
     starts, anchors = np.concatenate(run_parts), np.concatenate(anchor_parts).view(np.int64)
     text = np.searchsorted(bounds, starts, "right") - 1
     ends = np.minimum(np.append(starts, len(data))[1:], window_ends[text]) + window - 1
-    anchors, text, starts, ends = (values[starts < window_ends[text]] for values in (anchors, text, starts, ends))
-    return anchors, digests(data, starts, ends), rows["doc_id"].take(text), starts - bounds[text], ends - starts
+    return [values[starts < window_ends[text]] for values in (anchors, text, starts, ends)]
 
 
-def _repeated_part(window: int, folder: str, pieces: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """From the first to the last repeated window of each piece, read off the suffix array of their collection."""
-    data, bounds = flat_bytes(pieces["bytes"])
-    strings = _collection(data, bounds, window)
+def _repeated_part(window: int, size: int, folder: str, pieces: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """From the first to the last repeated window of each piece. Whole anchors make collections of about ``size``."""
+    by_anchor = bounds_of(np.unique(pieces["anchor"], return_counts=True)[1])
+    parts = [pieces[by_anchor[first] : by_anchor[end]] for first, end in stretches(by_anchor, size)]
+    collections = [_collection(*flat_bytes(part["bytes"]), window) for part in parts]
+    longest = max(strings.window for strings in collections)
     with round_files(folder) as files:
-        index = build_index(strings.data, strings.bounds, strings.window, files)
+        indexes = build_indexes(((strings.data, strings.bounds) for strings in collections), longest, files)
+        starts, ends = np.hstack(list(map(_read_off, indexes, collections, parts, [window] * len(parts))))
+    return starts, ends
+
+
+def _read_off(index: SuffixIndex, strings: _Collection, pieces: pa.RecordBatch, window: int) -> np.ndarray:
+    """The starts and ends of the repeated parts of one collection's pieces, as two rows."""
     starts_window = index.offset + strings.window <= np.diff(strings.bounds)[index.string]
     string, offset = index.string[starts_window], index.offset[starts_window]
     piece, place = strings.piece[string], strings.start[string] + offset
     interval = np.cumsum(index.common_prefix[starts_window] < strings.window)
     is_repeated = np.bincount(interval, pieces["copies"].to_numpy()[piece])[interval] > 1
 
-    starts, ends = np.diff(bounds), np.zeros(len(pieces), np.int64)
+    starts, ends = np.diff(flat_bytes(pieces["bytes"])[1]), np.zeros(len(pieces), np.int64)
     np.minimum.at(starts, piece[is_repeated], place[is_repeated])
     np.maximum.at(ends, piece[is_repeated], place[is_repeated] + window)
-    return starts, ends
+    return np.stack([starts, ends])
 
 
 def _collection(data: np.ndarray, bounds: np.ndarray, window: int) -> _Collection:

@@ -12,11 +12,11 @@ from hypothesis import strategies as st
 
 from abasto.llm import queries
 from abasto.llm.arrays import flat_bytes
-from abasto.llm.bwt import build_index, round_files
+from abasto.llm.bwt import build_indexes, round_files
 from abasto.llm.queries_sql import REPEATED_WORDS_REMOVED_SQL
 from abasto.llm.substring_dedup import remove_repeated_words
-from abasto.llm.suffix_dedup import remove_repeated_bytes
-from tests.llm.corpora import by_id, documents, documents_sql, prose
+from abasto.llm.suffix_dedup import _sites, remove_repeated_bytes
+from tests.llm.corpora import by_id, documents, documents_sql, prose, working_on, working_sizes
 from tests.support import assert_same_rows
 
 
@@ -73,19 +73,45 @@ def tangled_texts(seed: int, alphabet: list[str], longest: int, shared: int) ->
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("ab\0é", max_size=12), min_size=1, max_size=6), st.sampled_from([1, 4, 300]))
-def test_the_index_is_that_of_the_sorted_suffixes(tmp_path_factory, texts, limit):
-    folder, strings = tmp_path_factory.getbasetemp(), [text.encode() for text in texts]
+@given(
+    st.lists(st.lists(st.text("ab\0é", max_size=12).map(str.encode), min_size=1, max_size=6), min_size=1, max_size=4),
+    st.sampled_from([1, 4, 300]),
+)
+def test_each_index_is_that_of_the_sorted_suffixes_and_all_share_a_file_per_round(tmp_path_factory, collections, limit):
+    folder = tmp_path_factory.getbasetemp()
     with round_files(f"file:{folder}") as files:
-        index = build_index(*flat_bytes(pa.array(strings)), limit, files)
-    rows = sorted((text[at:], number, at) for number, text in enumerate(strings) for at in range(len(text) + 1))
-    assert list(zip(index.string, index.offset)) == [row[1:] for row in rows]
-    assert index.transform.tolist() == [strings[number][at - 1] if at else 0xFF for _, number, at in rows]
-    shared = [min(limit, len(os.path.commonprefix([above[0], row[0]]))) for above, row in zip(rows, rows[1:])]
-    assert index.common_prefix.tolist() == [0, *shared]
+        indexes = list(build_indexes((flat_bytes(pa.array(strings)) for strings in collections), limit, files))
+        assert not list(folder.glob("bwt-*/*"))
+    for strings, index in zip(collections, indexes, strict=True):
+        rows = sorted((text[at:], number, at) for number, text in enumerate(strings) for at in range(len(text) + 1))
+        assert list(zip(index.string, index.offset)) == [row[1:] for row in rows]
+        assert index.transform.tolist() == [strings[number][at - 1] if at else 0xFF for _, number, at in rows]
+        shared = [min(limit, len(os.path.commonprefix([above[0], row[0]]))) for above, row in zip(rows, rows[1:])]
+        assert index.common_prefix.tolist() == [0, *shared]
+    assert files.count == 1 + max(len(text) for strings in collections for text in strings)
     assert not list(folder.glob("bwt-*"))
 
 
+def site_rows(texts: list[str], window: int) -> list[tuple]:
+    batch = pa.record_batch({"doc_id": range(len(texts)), "bytes": pa.array(texts, pa.string())})
+    return [row for columns in _sites(window, [batch]) for row in zip(*(column.tolist() for column in columns[2:]))]
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("aaab", max_size=30), min_size=1, max_size=3), st.sampled_from([1, 6]), working_sizes)
+def test_every_window_lies_in_one_site(texts, window, size):
+    with working_on(size):
+        sites = site_rows(texts, window)
+    held = [(doc_id, start + n) for doc_id, start, length, reach in sites for n in range(length + reach - window + 1)]
+    assert held == [(doc_id, start) for doc_id, text in enumerate(texts) for start in range(len(text) - window + 1)]
+
+
+def test_a_long_run_of_one_byte_is_a_few_sites_and_goes_whole(spark):
+    text = f"<{'=' * 1_500_000}>"
+    assert len(site_rows([text], 200)) < 6
+    assert by_id(remove_repeated_bytes(documents(spark, [text])))[0]["kept"] == b"<>"
+
+
 def test_bytes_in_odd_tables(corpus):
     assert_bytes_removed(*corpus, 200)
 
