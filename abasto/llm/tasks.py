@@ -4,6 +4,7 @@ import io
 import os
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import quote
 from weakref import WeakSet
@@ -93,7 +94,8 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def settle(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder, and give back the disk of the shuffles that nothing can need again."""
-    return materialize(_dropping_shuffle_files(rows), label, rows.sparkSession)
+    with _dropping_shuffle_files(rows.sparkSession):
+        return materialize(rows, label)
 
 
 def settle_step(spark: SparkSession, step: Callable[[], DataFrame], label: str) -> DataFrame:
@@ -101,17 +103,19 @@ def settle_step(spark: SparkSession, step: Callable[[], DataFrame], label: str)
     folder = f"{scratch_folder(spark, label)}/rows"
     with scratch_scope():
         rows = step()
-        _dropping_shuffle_files(rows).write.parquet(folder)
+        with _dropping_shuffle_files(spark):
+            rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def _dropping_shuffle_files(rows: DataFrame) -> DataFrame:
-    """The same plan in a copy of its session, so that the setting reaches no job that runs beside it."""
-    spark = rows.sparkSession
-    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    copy.conf.set(_DROP_SHUFFLE_FILES, "true")
-    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
-    return DataFrame(dataset.ofRows(copy._jsparkSession, rows._jdf.logicalPlan()), copy)
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
 
 
 def file_system(location: str) -> tuple[FileSystem, str]:

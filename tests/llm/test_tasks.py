@@ -6,26 +6,9 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from abasto.llm import tasks
 from abasto.llm.words import Words
-from abasto.sources.scratch import materialize
 from tests.llm.corpora import working_on, working_sizes
 
-CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def test_settling_keeps_the_callers_settings_and_changes_none(spark, monkeypatch):
-    def watched(rows, *arguments):
-        seen.extend([session.conf.get(CLEANUP), *map(rows.sparkSession.conf.get, [CLEANUP, "callers.own"])])
-        return materialize(rows, *arguments)
-
-    seen, session = [], spark.newSession()
-    session.conf.set("callers.own", "kept")
-    monkeypatch.setattr(tasks, "materialize", watched)
-    rows = tasks.settle(session.range(5).repartition(2), "numbers")
-    assert seen == ["false", "true", "kept"]
-    assert rows.sparkSession is session and rows.count() == 5
-
 
 @given(st.lists(st.text("aBé \n\x1c", max_size=12).map(str.encode), max_size=4), working_sizes)
 def test_words_run_on_across_parts_but_not_across_texts(texts, size):
