@@ -5,6 +5,7 @@ runs can be compared without keeping their texts or ids. Vocabulary files are re
 the folder that ``TOKENIZER_DIR`` names.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,10 +56,12 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 def bpe_round_trip(spark: SparkSession, source: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again: its number of tokens, and digests of the ids and the decoded bytes."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
-    return bpe.round_trip(read_table(spark, source, "documents"), ranks).select(
+    tokens = bpe.round_trip(read_table(spark, source, "documents"), ranks)
+    # A list that is cast as a whole is written into one buffer, as "[1, 2]", and not into a string for each id.
+    return tokens.withColumn("listed", F.expr("binary(replace(string(ids), ','))")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(F.expr("substring(listed, 2, length(listed) - 2)"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -157,7 +160,7 @@ def whitening_report(embeddings: DataFrame) -> DataFrame:
     """
     fitted = fit_whitening(embeddings, max_components=WHITENED_COMPONENTS)
     whitened = fitted.apply(embeddings).drop("embedding")
-    error = moments(whitened, "whitened").distance_from_white()
+    error = moments(whitened, "whitened", np.zeros_like(fitted.variances)).distance_from_white()
     shares = F.lit(fitted.explained.tolist()).cast("array<double>")
     place = F.col("_coordinate")
     return (

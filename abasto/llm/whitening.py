@@ -1,7 +1,10 @@
 """Whitening embeddings: a linear map after which they have mean zero and the identity as their covariance.
 
 Spark sums the vectors, and then the products of their differences from the mean, so a large offset costs no digits.
-Only that scatter matrix reaches the driver, where :mod:`abasto.llm.eigen` finds its eigenvectors; its size depends on
+The second pass also sums those differences, which gives back the digits that rounding the mean lost; see Chan, Golub
+and LeVeque, "Algorithms for Computing the Sample Variance" (1983).
+
+Only the scatter matrix reaches the driver, where :mod:`abasto.llm.eigen` finds its eigenvectors; its size depends on
 the number of dimensions alone.
 
 A vector is *usable* if it is not null, has only finite entries and no null one, and is as long as most such vectors
@@ -26,15 +29,19 @@ from abasto.llm.tasks import Columns, map_partitions, ship_library
 
 @dataclass(frozen=True)
 class Moments:
-    """How many vectors there are, their ``mean``, and the sum of the outer products of their differences from it."""
+    """How many vectors there are, their mean, and the sum of the outer products of their differences from it.
+
+    The mean is the ``centre`` plus a small ``residual``. Added up, they would lose digits.
+    """
 
     count: int
-    mean: np.ndarray
+    centre: np.ndarray
+    residual: np.ndarray
     scatter: np.ndarray
 
     def distance_from_white(self) -> float:
         """The largest absolute entry of the covariance minus the identity."""
-        return float(np.abs(self.scatter / max(self.count, 1) - np.eye(len(self.mean))).max(initial=0))
+        return float(np.abs(self.scatter / max(self.count, 1) - np.eye(len(self.centre))).max(initial=0))
 
 
 @dataclass(frozen=True)
@@ -42,7 +49,8 @@ class Whitening:
     """The principal ``components`` of some vectors, as unit columns by falling ``variances``."""
 
     count: int
-    mean: np.ndarray
+    centre: np.ndarray
+    residual: np.ndarray
     components: np.ndarray
     variances: np.ndarray
     total_variance: float
@@ -55,16 +63,16 @@ class Whitening:
     def apply(self, rows: DataFrame, column: str = "embedding", output: str = "whitened") -> DataFrame:
         """All rows, with each vector's coordinates along the components, in standard deviations, as ``output``."""
         ship_library(rows.sparkSession)
-        mean, projection = self.mean, self.components / np.sqrt(self.variances)
+        centre, residual, projection = self.centre, self.residual, self.components / np.sqrt(self.variances)
 
         @F.arrow_udf("array<double>")
         def whiten(vectors: pa.Array) -> pa.Array:
             is_missing = vectors.is_null()
-            coordinates = (_matrix(vectors.drop_null(), len(mean)) - mean) @ projection
+            coordinates = (_matrix(vectors.drop_null(), len(centre)) - centre - residual) @ projection
             bounds = bounds_of(np.where(is_missing, 0, projection.shape[1]))
             return pa.ListArray.from_arrays(bounds.astype(np.int32), coordinates.ravel(), mask=is_missing)
 
-        return rows.withColumn(output, whiten(_usable(column, len(mean))))
+        return rows.withColumn(output, whiten(_usable(column, len(centre))))
 
 
 def fit_whitening(rows: DataFrame, column: str = "embedding", max_components: int | None = None) -> Whitening:
@@ -73,42 +81,53 @@ def fit_whitening(rows: DataFrame, column: str = "embedding", max_components: in
     values, vectors = eigenpairs(found.scatter)
     n = max(found.count, 1)
     total = float(np.trace(found.scatter)) / n
-    return Whitening(found.count, found.mean, vectors[:, :max_components], values[:max_components] / n, total)
+    leading = vectors[:, :max_components], values[:max_components] / n
+    return Whitening(found.count, found.centre, found.residual, *leading, total)
 
 
-def moments(rows: DataFrame, column: str = "embedding") -> Moments:
-    """The moments of the usable vectors. Each task adds up its own products, and Spark sums the cells over tasks."""
-    width, count = usual_width(rows, column)
-    if not count:
-        return Moments(0, np.zeros(0), np.zeros((0, 0)))
-    vectors = rows.select(_usable(column, width).alias("vector"))
-    mean = _mean(vectors)
+def moments(rows: DataFrame, column: str = "embedding", centre: np.ndarray | None = None) -> Moments:
+    """The moments of the usable vectors. Each task adds up its own products, and Spark sums the cells over tasks.
+
+    A ``centre`` that is known to be about their mean saves the first pass, and says how long the vectors are.
+    """
+    centre = rounded_mean(rows, column) if centre is None else centre
+    width = len(centre)
+    if not width:
+        return Moments(0, centre, centre, np.zeros((0, 0)))
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        total = np.zeros((width, width))
+        """With a one after each vector, the last column of the products holds the sums and the count."""
+        total = np.zeros((width + 1, width + 1))
         for batch in batches:
-            centred = _matrix(batch["vector"].drop_null(), width) - mean
+            centred = np.insert(_matrix(batch["vector"].drop_null(), width) - centre, width, 1, axis=1)
             total += centred.T @ centred
-        upper = np.triu_indices(width)
+        upper = np.nonzero(np.triu(total))
         yield *upper, total[upper]
 
-    cells = map_partitions(vectors, products, "i long, j long, product double").groupBy("i", "j").sum("product")
-    i, j, sums = (values.to_numpy() for values in cells.toArrow().columns)
-    scatter = np.zeros((width, width))
-    scatter[i, j] = scatter[j, i] = sums
-    return Moments(count, mean, scatter)
+    cells = map_partitions(rows.select(_usable(column, width).alias("vector")), products, "i long, j long, x double")
+    i, j, sums = (values.to_numpy() for values in cells.groupBy("i", "j").sum("x").toArrow().columns)
+    total = np.zeros((width + 1, width + 1))
+    total[i, j] = total[j, i] = sums
+    count = int(total[-1, -1])
+    residual = total[-1, :-1] / max(count, 1)
+    return Moments(count, centre, residual, total[:-1, :-1] - count * np.outer(residual, residual))
+
 
+def rounded_mean(rows: DataFrame, column: str = "embedding") -> np.ndarray:
+    """The usable vectors' mean, held within each dimension's range, so that a constant one has no variance."""
+    return np.array(per_dimension(rows.select(_finite(column)), "least(greatest(avg(x), min(x)), max(x))")[1], float)
 
-def usual_width(rows: DataFrame, column: str = "embedding") -> tuple[int, int]:
-    """The length that most finite vectors have, the longer on a tie, and how many have it. Zeros if there is none."""
-    lengths = rows.select(F.array_size(_finite(column)).alias("width")).where("width > 0").groupBy("width").count()
-    return tuple(lengths.orderBy(F.desc("count"), F.desc("width")).first() or (0, 0))
 
+def per_dimension(vectors: DataFrame, aggregate: str) -> tuple[int, list]:
+    """How many of a one-column table's vectors have the most usual length, and an aggregate of each of their entries.
 
-def _mean(vectors: DataFrame) -> np.ndarray:
-    """Held within each dimension's range, so that rounding gives a constant dimension no variance."""
-    mean = F.expr("least(greatest(avg(col), min(col)), max(col)) AS mean")
-    return vectors.select(F.posexplode("vector")).groupBy("pos").agg(mean).toArrow().sort_by("pos")["mean"].to_numpy()
+    Of equally usual lengths, the longer counts. The ``aggregate`` calls an entry ``x``. It all takes one pass.
+    """
+    entries = vectors.toDF("vector").selectExpr("size(vector) AS width", "posexplode_outer(vector) AS (place, x)")
+    cells = entries.groupBy("width", "place").agg(F.expr("count(place) AS n"), F.expr(f"{aggregate} AS value"))
+    listed = F.expr("sort_array(collect_list(struct(place, value))).value")
+    usual = cells.where("n > 0").groupBy("n", "width").agg(listed).orderBy(F.desc("n"), F.desc("width"))
+    return tuple(usual.drop("width").first() or (0, []))
 
 
 def _finite(column: str) -> Column:

@@ -62,14 +62,14 @@ def test_equal_eigenvalues_get_orthogonal_components():
 def test_a_large_offset_and_repeated_rows_cost_no_accuracy(spark):
     near_origin = np.floor(8 * correlated(2, 400, 12, 12))
     near_origin = np.vstack([near_origin, np.repeat(near_origin[:1], 200, axis=0)])
-    rows = embeddings(spark, (near_origin + 1e9).tolist())
+    rows = embeddings(spark, (near_origin + 1e12).tolist())
     fitted = fit_whitening(rows, max_components=5)
 
     values, components = np.linalg.eigh(np.cov(near_origin.T, bias=True))
     expected = ((near_origin - near_origin.mean(axis=0)) @ components / np.sqrt(values))[:, :-6:-1]
     found = by_key(fitted.apply(rows), "vec_id", "whitened")
     found = np.array([found[row] for row in range(600)])
-    np.testing.assert_allclose(found * np.sign(found[0] * expected[0]), expected, atol=1e-7)
+    np.testing.assert_allclose(found * np.sign(found[0] * expected[0]), expected, atol=1e-11)
     np.testing.assert_allclose(fitted.explained, values[:-6:-1] / values.sum(), rtol=1e-11)
 
 
@@ -86,6 +86,16 @@ def test_unusable_vectors_stay_out_of_the_fit_and_are_whitened_to_null(spark):
     assert [found[row] for row in range(4, len(found))] == [None] * len(unusable)
 
 
+def test_of_equally_usual_lengths_the_longer_is_fitted(spark):
+    found = moments(embeddings(spark, [[1.0], [2.0], [0.0, 1], [2.0, 1], [nan], [], [], []]))
+    assert (found.count, found.centre.tolist(), found.scatter.tolist()) == (2, [1, 1], [[2, 0], [0, 0]])
+
+
+def test_a_centre_that_is_off_changes_no_moment(spark):
+    found = moments(embeddings(spark, [[0.0, 1], [2.0, 5], [7.0]]), centre=np.array([0.5, 0]))
+    assert (found.count, found.residual.tolist(), found.scatter.tolist()) == (2, [0.5, 3], [[2, 4], [4, 8]])
+
+
 def test_constant_and_dependent_dimensions_add_no_component(spark):
     free = correlated(3, 70, 2, 2)
     rows = embeddings(spark, np.column_stack([free, np.full(70, 0.1), free.sum(axis=1)]).tolist())
