@@ -13,8 +13,9 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from abasto.llm.arrays import flat_bytes
 from abasto.llm.corpus import per_document, utf8_texts
@@ -31,14 +32,18 @@ _PRINT = ["n_bytes", "fingerprint"]
 Polynomials = Sequence[tuple[int, int]]
 
 
-def exact_duplicates(docs: DataFrame, chunk_bytes: int = 1 << 16, polynomials: Polynomials = POLYNOMIALS) -> DataFrame:
+def exact_duplicates(
+    docs: DataFrame, chunk_bytes: int = 1 << 16, polynomials: Polynomials = POLYNOMIALS, **measures: Column
+) -> DataFrame:
     """``doc_id``, ``keep_id`` (the largest id with the same text), ``group_size`` and ``kept`` for every document.
 
+    ``measures`` are further columns, computed from a text's ``bytes`` in the scan that takes its fingerprint.
+
     Null and empty texts are equal. Other odd rows are read as :mod:`abasto.llm` describes.
     """
     texts = utf8_texts(docs)
-    prints = settle(fingerprints(texts, chunk_bytes, polynomials), "fingerprints")
-    copies, undecided = prints.selectExpr("doc_id", "doc_id AS keep_id").limit(0), prints
+    prints = settle(fingerprints(texts.withColumns(measures), chunk_bytes, polynomials), "fingerprints")
+    copies, undecided = prints.selectExpr("doc_id", "doc_id AS keep_id").limit(0), prints.drop(*measures)
     while not undecided.isEmpty():
         led = with_group_totals(undecided, _PRINT, "doc_id", "max(doc_id) AS keep_id", "count(*) AS n", having="n > 1")
         suspects = settle(led.drop("n"), "suspected-copies")
@@ -51,13 +56,15 @@ def exact_duplicates(docs: DataFrame, chunk_bytes: int = 1 << 16, polynomials: P
         "coalesce(keep_id, doc_id) AS keep_id",
         "coalesce(count, 1) AS group_size",
         "coalesce(keep_id = doc_id, true) AS kept",
+        *measures,
     )
 
 
 def fingerprints(texts: DataFrame, chunk_bytes: int = 1 << 16, polynomials: Polynomials = POLYNOMIALS) -> DataFrame:
-    """``doc_id``, ``n_bytes`` and ``fingerprint`` of rows with ``bytes``. They do not depend on ``chunk_bytes``."""
+    """The documents with ``n_bytes`` and ``fingerprint`` in place of ``bytes``, the same for any ``chunk_bytes``."""
     if not 0 < chunk_bytes <= _MAX_CHUNK_BYTES:
         raise ValueError(f"chunk_bytes must be between 1 and {_MAX_CHUNK_BYTES}")
+    others = texts.drop("bytes").schema
 
     def hash_chunks(batch: pa.RecordBatch) -> Columns:
         data, bounds = flat_bytes(batch["bytes"])
@@ -67,15 +74,15 @@ def fingerprints(texts: DataFrame, chunk_bytes: int = 1 << 16, polynomials: Poly
             powers = _powers(base, prime, chunk_bytes)
             hashes = (int(powers[: len(chunk)].dot(chunk)) for chunk in chunks)
             terms.append([value * pow(base, shift, prime) % prime for value, shift in zip(hashes, before)])
-        return batch["doc_id"], np.diff(bounds), *terms
+        return *batch.select(others.names).columns, np.diff(bounds), *terms
 
-    schema = "doc_id long, n_bytes long, high long, low long"
+    schema = StructType([*others, *StructType.fromDDL("n_bytes long, high long, low long")])
     is_huge = F.octet_length("bytes") > chunk_bytes
     ordinary = map_texts(texts.where(~is_huge).withColumn("start", F.lit(0)), hash_chunks, schema)
     spread = _chunks(texts.where(is_huge), chunk_bytes).repartition("doc_id", "start")
     sums = (F.pmod(F.sum(part), prime).alias(part) for part, (_, prime) in zip(("high", "low"), polynomials))
-    huge = map_texts(spread, hash_chunks, schema).groupBy("doc_id").agg(F.sum("n_bytes").alias("n_bytes"), *sums)
-    return ordinary.unionByName(huge).selectExpr("doc_id", "n_bytes", "shiftleft(high, 31) | low AS fingerprint")
+    huge = map_texts(spread, hash_chunks, schema).groupBy(others.names).agg(F.sum("n_bytes").alias("n_bytes"), *sums)
+    return ordinary.unionByName(huge).selectExpr(*others.names, "n_bytes", "shiftleft(high, 31) | low AS fingerprint")
 
 
 def _unlike_their_leader(texts: DataFrame, suspects: DataFrame, chunk_bytes: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abasto.llm import bpe
-from abasto.llm.corpus import read_table, utf8_texts
+from abasto.llm.corpus import read_table
 from abasto.llm.exact_dedup import exact_duplicates
 from abasto.llm.licenses import scan_licenses
 from abasto.llm.minmax_hash import similar_documents
@@ -103,9 +103,7 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """For each document, the copy of its text that stays, the number of copies and the text's digest."""
-    docs = read_table(spark, source, "documents")
-    digests = utf8_texts(docs).select("doc_id", F.sha2("bytes", 256).alias("text_sha256"))
-    return exact_duplicates(docs).join(digests, "doc_id")
+    return exact_duplicates(read_table(spark, source, "documents"), text_sha256=F.sha2("bytes", 256))
 
 
 def repeated_words_removed(spark: SparkSession, source: str) -> DataFrame:

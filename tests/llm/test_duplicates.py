@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from hashlib import sha256
 
 import pytest
 from hypothesis import given
@@ -59,6 +60,15 @@ def test_exact_copies_in_odd_tables(corpus):
     assert by_id(exact_duplicates(docs)) == equal_groups(texts)
 
 
+def test_measures_see_whole_texts_even_where_those_are_hashed_in_chunks(spark):
+    texts = dict(enumerate(["", "short", prose(1, 30), prose(1, 30), prose(2, 30)]))
+    found = by_id(exact_duplicates(documents(spark, list(texts.values())), 16, digest=F.sha2("bytes", 256)))
+    assert found == {
+        doc_id: group | {"digest": sha256(texts[doc_id].encode()).hexdigest()}
+        for doc_id, group in equal_groups(texts).items()
+    }
+
+
 @pytest.mark.parametrize("chunk_bytes", [1, 7, 4096])
 def test_chunk_hashes_add_up_to_the_polynomial_of_the_whole_text(spark, chunk_bytes):
     texts = ["", "1234567", prose(1, 30)]
