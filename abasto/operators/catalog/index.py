@@ -28,6 +28,7 @@ SOUND_SPAN = 60
 ENTRY = ["entry", "tenant"]
 # The tables of a stored index, each with the key that decides a row's folder.
 FOLDER_KEYS = {"stock": STORE, "products": PRODUCT, "postings": ENTRY, "vocabulary": ENTRY}
+_STORED_NAMES = {name: f"search_{name}" for name in FOLDER_KEYS}
 
 MIN_FOLDERS = 4
 MAX_FOLDERS = 4096
@@ -68,7 +69,7 @@ class SearchIndex:
     def stored(cls, version: Version) -> "SearchIndex":
         if _FOLDERS not in version.notes:
             raise ValueError(f"{version.root} holds no search index")
-        return cls(*(version.read_split(f"search_{name}") for name in FOLDER_KEYS), version.notes[_FOLDERS])
+        return cls(*map(version.read_split, _STORED_NAMES.values()), version.notes[_FOLDERS])
 
     def under(self, name: str, wanted: DataFrame) -> DataFrame:
         """At least the rows of one of the tables whose key is in ``wanted``. Of a stored one, only their folders."""
@@ -117,7 +118,7 @@ def publish_index(tables: Tables, store: Store, folders: int = 0, stock_only: bo
         dealt = rows.select("*", _bucket(name, folders)).hint("rebalance", "bucket")
         return Replace(dealt, split_by="bucket")
 
-    changes = {f"search_{name}": in_folders(name, rows) for name, rows in parts.items()}
+    changes = {_STORED_NAMES[name]: in_folders(name, rows) for name, rows in parts.items()}
     return store.publish(latest, changes, **tables.notes_for(latest), **{_FOLDERS: folders})
 
 
@@ -126,9 +127,31 @@ def open_index(spark: SparkSession, folder: str | None) -> SearchIndex | None:
     return SearchIndex.stored(Store(spark, folder).latest()) if folder else None
 
 
-def scratch_index(tables: Tables) -> SearchIndex:
-    """A stored index that lasts as long as other intermediate tables do."""
-    return SearchIndex.stored(publish_index(tables, Store(tables.spark, scratch_folder(tables.spark, "search-index"))))
+class CurrentIndex:
+    """A stored index for a job that runs on while the index is refreshed.
+
+    A table has thousands of folders, which are listed when it is opened. So only changed tables are opened anew.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._store = Store(spark, folder)
+        self._version = self._store.latest()
+        self._index = SearchIndex.stored(self._version)
+
+    def latest(self) -> SearchIndex:
+        version = self._store.latest()
+        reopened = {
+            name: version.read_split(table)
+            for name, table in _STORED_NAMES.items()
+            if version.tables[table] != self._version.tables[table]
+        }
+        self._version, self._index = version, replace(self._index, **reopened, folders=version.notes[_FOLDERS])
+        return self._index
+
+
+def scratch_index(tables: Tables) -> str:
+    """Store an index that lasts as long as other intermediate tables do, and return its folder."""
+    return publish_index(tables, Store(tables.spark, scratch_folder(tables.spark, "search-index"))).root
 
 
 def _with_sound(tables: Tables) -> DataFrame:

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from abasto.operators.joins import skew_join
+from abasto.operators.joins import narrowed, skew_join
 from abasto.operators.ordering import aggregated
 
+_IDENTIFIERS = ("customer_id", "phone1", "phone2", "phone3")
+
 
 def identified(rows: DataFrame, identifier: str, customers: DataFrame) -> DataFrame:
     """Add the ``customer_id`` whose code or phone is exactly the row's ``identifier``, or null.
@@ -14,8 +16,13 @@ def identified(rows: DataFrame, identifier: str, customers: DataFrame) -> DataFr
     identifiers turns what would be an OR join into an equi-join, with one candidate per identifier.
     """
     keys = [identifier, "tenant"]
-    listings = customers.selectExpr(
-        "tenant", "customer_id", f"posexplode(array(customer_id, phone1, phone2, phone3)) AS (place, {identifier})"
+    listings = customers.select(
+        "tenant", "customer_id", F.posexplode(F.array(*_IDENTIFIERS)).alias("place", identifier)
     ).where(F.col(identifier) != "")
     directory = aggregated(listings, keys, F.expr("min(struct(place > 0, customer_id)).customer_id AS customer_id"))
     return skew_join(rows, directory, keys, "left")
+
+
+def known_by(customers: DataFrame, identifiers: DataFrame) -> DataFrame:
+    """All customers whose code or phone is in a one-column table, and hardly any other. None is shuffled for this."""
+    return narrowed(customers, identifiers, *_IDENTIFIERS)

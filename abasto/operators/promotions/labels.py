@@ -73,6 +73,12 @@ class Labeller:
         labeller._book = PromotionBook(materialize(book.promotions, "texts"), materialize(book.audiences, "audiences"))
         return labeller
 
+    def for_customers(self, is_wanted: Column) -> "Labeller":
+        """The same labeller, which looks up only the customers who pass a test of their ``customer_id``."""
+        labeller = copy(self)
+        labeller._book = replace(self._book, audiences=self._book.audiences.where(is_wanted))
+        return labeller
+
     def all_labels(self) -> DataFrame:
         """``label`` for every customer and every product that has one for them.
 

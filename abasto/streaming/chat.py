@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from abasto.operators.catalog.index import SearchIndex
+from abasto.operators.catalog.index import CurrentIndex
 from abasto.operators.chat.intake import routed_messages
 from abasto.operators.chat.intents import continued, of_customers, phrased, with_text
 from abasto.operators.chat.replies import search_answers
-from abasto.operators.joins import narrowed, skew_join
+from abasto.operators.customers.identity import known_by
+from abasto.operators.joins import membership, narrowed, skew_join
 from abasto.operators.promotions.labels import Labeller
 from abasto.sources.schemas import SESSION
 from abasto.sources.scratch import materialize
@@ -46,7 +47,8 @@ class ClassifyRequests:
     """Classifies new messages, and corrects the stored "more" requests whose search or page a late message changes.
 
     New messages continue from their session's open search in the state store, and are numbered in blocks like any
-    table. The log of requests is read only for the sessions in which a search or a "more" came late.
+    table. The log of requests is read only for the sessions in which a search or a "more" came late, and of the
+    customers, only those who may be the batch's senders are shuffled.
     """
 
     tables: Tables
@@ -63,8 +65,8 @@ class ClassifyRequests:
         return {REQUESTS: _stored_requests(self.changed_requests(batch, latest))}
 
     def changed_requests(self, batch: DataFrame, latest: Version) -> DataFrame:
-        fresh = of_customers(batch.where("intent IS NOT NULL"), self.tables["customer_master"])
-        fresh = materialize(fresh, "new-requests")
+        customers = known_by(self.tables["customer_master"], batch.select("sender"))
+        fresh = materialize(of_customers(batch.where("intent IS NOT NULL"), customers), "new-requests")
         sessions = fresh.withColumn("is_fresh", F.lit(True))
         if REQUESTS in latest:
             earlier = _continued_from(fresh, batch.where("intent IS NULL"), latest)
@@ -79,18 +81,25 @@ class ClassifyRequests:
 
 @dataclass(frozen=True)
 class AnswerSearches(ClassifyRequests):
-    """Answers new and corrected searches into an outbox, published together with the requests that they answer."""
+    """Answers new and corrected searches into an outbox, published together with the requests that they answer.
 
-    index: SearchIndex
+    A batch sees one version of the index, the latest, and works out stores and promotions only for those who search.
+    """
+
+    index: CurrentIndex
     labeller: Labeller
     default_list: str
 
     def __call__(self, batch: DataFrame, latest: Version) -> dict[str, Upsert]:
         requests = materialize(self.changed_requests(batch, latest), "changed-requests")
-        answers = search_answers(
-            requests.where("search_query IS NOT NULL"), self.tables, self.labeller, self.default_list, self.index
-        )
-        return {REQUESTS: _stored_requests(requests), OUTBOX: Upsert(answers, ["event_id"])}
+        changes, searches = {REQUESTS: _stored_requests(requests)}, requests.where("search_query IS NOT NULL")
+        if OUTBOX in latest and searches.isEmpty():
+            return changes
+        is_asking = membership(searches.select("customer_id"))("customer_id")
+        tables = self.tables.with_table("customer_master", self.tables["customer_master"].where(is_asking))
+        labeller = self.labeller.for_customers(is_asking)
+        answers = search_answers(searches, tables, labeller, self.default_list, self.index.latest())
+        return changes | {OUTBOX: Upsert(answers, ["event_id"])}
 
 
 def _stored_requests(requests: DataFrame) -> Upsert:
