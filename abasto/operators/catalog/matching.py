@@ -5,7 +5,7 @@ nowhere if one is unknown. A search without a word that long looks under the emp
 misspellings, a search also looks under the entries of its sound code.
 
 Only the postings that some search looks under go on to the stores that stock their product, and they meet the searches
-store by store. So a search costs what its own store has of that entry, however large the tenant's catalog is.
+in that store's tiles. So a search costs what its own store has of that entry, however large the tenant's catalog is.
 """
 
 from pyspark.sql import DataFrame
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from abasto.functions.text import search_tokens, sound_code, sound_score
 from abasto.operators.catalog.index import ENTRY, SearchIndex, grams, sound_entries
-from abasto.operators.catalog.shelves import OFFERED, SECTION, in_sections
-from abasto.operators.joins import before_unfolding, skew_join, unfolded_join
+from abasto.operators.catalog.shelves import OFFERED
+from abasto.operators.catalog.tiles import SEARCH_IN_TILE, Tiling
+from abasto.operators.joins import skew_join
 from abasto.operators.ordering import aggregated
-from abasto.sources.schemas import PRODUCT, STOCK
+from abasto.sources.schemas import PRODUCT
 from abasto.sources.scratch import materialize
 
 _TERM = ["term", "tenant"]
@@ -24,27 +25,24 @@ _TERM = ["term", "tenant"]
 _IS_MATCH = "IF(term IS NULL, startswith(entry, '?') OR sound != query_sound, contains(search_text, term))"
 
 
-def candidates(searches: DataFrame, index: SearchIndex, by_token: bool = True, by_sound: bool = True) -> DataFrame:
+def candidates(tiling: Tiling, index: SearchIndex, by_token: bool = True, by_sound: bool = True) -> DataFrame:
     """One row per search and product on offer to it that contains one of its words or sounds like it.
 
-    ``searches`` has a ``search_id``, a context and a lower-case ``query``. ``hits`` counts the words found, repeats
-    included; a query without words is looked for whole. ``score`` is the agreement of the sound codes, 0 to 4.
+    The tiling's searches have a context and a lower-case ``query``. ``hits`` counts the words found, repeats included;
+    a query without words is looked for whole. ``score`` is the agreement of the sound codes, 0 to 4.
     """
-    asked = materialize(lookups(searches, index, by_token, by_sound), "lookups")
-    entries = asked.select(*ENTRY).distinct()
+    asked = lookups(tiling.searches, index, by_token, by_sound)
+    entries = materialize(asked.select(*ENTRY).distinct(), "asked-entries")
     postings = skew_join(index.under("postings", entries), entries, ENTRY, "left_semi")
     filed = postings.groupBy(*PRODUCT).agg(F.collect_list("entry").alias("entries"))
-    described = ["lists", "profiles", "sound", "search_text"]
-    filed = filed.join(index.products.select(*PRODUCT, *described), PRODUCT)
+    filed = filed.join(index.products.select(*PRODUCT, "name", "lists", "profiles", "sound", "search_text"), PRODUCT)
 
-    shelf, asked = in_sections(skew_join(index.stock, filed, PRODUCT), asked)
-    shelf = before_unfolding(shelf, STOCK)
-    by_store = shelf.select(*SECTION, "sku", "stock", *described, F.explode_outer("entries").alias("entry"))
+    shelf = skew_join(index.stock, filed, PRODUCT)
     score = sound_score(F.col("sound"), F.col("query_sound")).alias("score")
     return (
-        unfolded_join(by_store, asked, ["entry", *SECTION])
+        tiling.pairs(shelf, asked.withColumn("entries", F.array("entry")).drop("entry"))
         .where(f"{_IS_MATCH} AND {OFFERED}")
-        .groupBy("search_id", *PRODUCT, "stock", "n_tokens", score)
+        .groupBy(*SEARCH_IN_TILE, *PRODUCT, "name", "stock", "n_tokens", score)
         .agg(F.count("term").cast("int").alias("hits"))
         .withColumn("is_exact", F.expr("hits > 0 AND hits = n_tokens"))
     )
@@ -64,7 +62,7 @@ def lookups(searches: DataFrame, index: SearchIndex, by_token: bool = True, by_s
     )
     if by_token:
         terms = parsed.select("tenant", F.explode_outer("tokens").alias("term")).distinct()
-        asked = skew_join(asked, _rarest_grams(terms, index), _TERM, "left")
+        asked = skew_join(asked, materialize(_rarest_grams(terms, index), "rarest-grams"), _TERM, "left")
         asked = asked.withColumn("entry", F.coalesce("entry", "rarest")).drop("rarest")
     return asked.where("entry IS NOT NULL")
 

@@ -40,8 +40,13 @@ def paginate(
     if not deep.isEmpty():
         beyond = ranked_around(deep, materialize(_matches_of(deep, matches), "deep-matches"), order, size)
         ranked = ranked.unionByName(beyond.where(F.col("position") > USUAL_PAGES * size))
+    return on_pages(answerable, ranked, size)
+
+
+def on_pages(requests: DataFrame, ranked: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
+    """Each request with the matches whose ``position`` is on its ``page``. Either side has the search's ``total``."""
     return (
-        skew_join(answerable, ranked.withColumn("page", _page_of("position", size)), ["search_id", "page"])
+        skew_join(requests, ranked.withColumn("page", _page_of("position", size)), ["search_id", "page"])
         .where("position <= total")
         .withColumn("has_more", F.expr(f"page * {size:d}L < total"))
     )

@@ -11,14 +11,14 @@ from abasto.functions.text import in_order
 from abasto.operators.catalog.contexts import CONTEXT, customer_contexts
 from abasto.operators.catalog.index import SearchIndex, index_for
 from abasto.operators.catalog.matching import candidates
-from abasto.operators.catalog.paging import paginate
 from abasto.operators.catalog.products import with_list_price
 from abasto.operators.catalog.shelves import OFFERED
+from abasto.operators.catalog.tiles import SEARCH_IN_TILE, Tiling, distinct_searches
 from abasto.operators.joins import join_settings, skew_join
 from abasto.operators.promotions.labels import Labeller
 from abasto.settings import DEFAULT_LIST
-from abasto.sources.schemas import CUSTOMER, PRODUCT, STOCK
-from abasto.sources.scratch import materialize
+from abasto.sources.schemas import CUSTOMER, PRODUCT
+from abasto.sources.scratch import materialize, side_by_side
 from abasto.sources.tables import Tables
 
 # How well a page matches its search: some product has every word, none has, or there is no page.
@@ -55,7 +55,7 @@ class ProductSearch:
             .drop("route_store", "catalog_list", "base_list", "input_text")
         )
         self.requests = materialize(resolved, "search-requests")
-        self._index = index_for(self.requests, tables, index)
+        self._index, self._tiling = _prepared(self.requests, "query", tables, index)
         self._companies = tables["companies"]
 
     def token_matches(self) -> DataFrame:
@@ -75,16 +75,12 @@ class ProductSearch:
 
     def pages(self) -> DataFrame:
         """The products on each request's integer ``page``. Sound matches count only when no word matches."""
-        named = skew_join(self._candidates(), self._index.products.select(*PRODUCT, "name"), PRODUCT)
-        matches = materialize(named.drop("tenant", "n_tokens"), "search-matches")
-        # Word matches rank before sound matches, so a total that counts only the former cuts off the latter.
-        total = F.expr("IF(max(hits) > 0, count_if(hits > 0), count(*))")
-        order = ["-hits", "-score", "name", "sku"]
-        return _with_details(paginate(self.requests, matches, order, total), self._index, self._companies)
+        matches = self._candidates().drop("tenant", "n_tokens")
+        pages = self._tiling.pages(self.requests, matches, ["-hits", "-score", "name", "sku"], is_prime="hits > 0")
+        return _with_details(pages, self._index, self._companies)
 
     def _candidates(self, **kinds: bool) -> DataFrame:
-        searches = self.requests.select("search_id", "query", *CONTEXT).distinct()
-        return candidates(searches, self._index, **kinds)
+        return candidates(self._tiling, self._index, **kinds)
 
 
 def promotion_pages(
@@ -100,12 +96,11 @@ def promotion_pages(
     )
     requests = skew_join(requests, contexts, CUSTOMER).withColumn("search_id", _fingerprint("store", *CUSTOMER))
     requests = materialize(requests, "promotion-requests")
-    index = index_for(requests, tables, index)
-    searches = requests.select("search_id", "customer_id", *CONTEXT).distinct()
-    promoted = labeller.labelled_skus(searches, ["search_id", *CONTEXT])
-    offered = skew_join(skew_join(promoted, index.stock, STOCK), index.products, PRODUCT).where(OFFERED)
-    matches = offered.select("search_id", "sku", "name", "stock")
-    pages = paginate(requests, materialize(matches, "promotion-matches"), ["name", "sku"], F.count("*"))
+    index, tiling = _prepared(requests, "customer_id", tables, index)
+    shelf = skew_join(index.stock, index.products.select(*PRODUCT, "name", "lists", "profiles"), PRODUCT)
+    promoted = labeller.labelled_skus(tiling.searches).withColumnRenamed("skus", "entries").drop("customer_id")
+    offered = tiling.pairs(shelf.withColumn("entries", F.array("sku")), promoted).where(OFFERED)
+    pages = tiling.pages(requests, offered.select(*SEARCH_IN_TILE, "sku", "name", "stock").distinct(), ["name", "sku"])
     return labeller.with_label(_with_details(pages, index, tables["companies"]))
 
 
@@ -148,8 +143,21 @@ def _fingerprint(*columns: str) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 224))
 
 
+def _prepared(
+    requests: DataFrame, subject: str, tables: Tables, stored: SearchIndex | None
+) -> tuple[SearchIndex, Tiling]:
+    """The index and the tiles for requests whose searches are defined by a context and the column ``subject``."""
+    index, searches = side_by_side(
+        tables.spark,
+        lambda: index_for(requests, tables, stored),
+        lambda: distinct_searches(requests, subject, *CONTEXT),
+    )
+    return index, Tiling(searches, index.stock)
+
+
 def _with_details(pages: DataFrame, index: SearchIndex, companies: DataFrame) -> DataFrame:
-    details = index.products.select(*PRODUCT, "category", "brand", "image", "prices")
-    detailed = with_list_price(skew_join(pages, details, PRODUCT), companies)
+    # The name is looked up again, which costs less than taking it through the shuffles before.
+    details = index.products.select(*PRODUCT, "name", "category", "brand", "image", "prices")
+    detailed = with_list_price(skew_join(pages.drop("search_id", "name"), details, PRODUCT), companies)
     whole_stock = F.floor("stock").cast("bigint")
-    return detailed.withColumn("stock", whole_stock).drop("search_id")
+    return detailed.withColumn("stock", whole_stock)

@@ -4,7 +4,7 @@ A shelf row carries the product's price lists and portfolios as short lists, so
 store and no context builds a catalog of its own.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from abasto.operators.catalog.contexts import CONTEXT, customer_contexts
@@ -38,14 +38,19 @@ def shelves(tables: Tables) -> DataFrame:
     return skew_join(in_stock(tables["inventory"]), listable_products(tables), PRODUCT)
 
 
-def in_sections(shelf: DataFrame, contexts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def crowding() -> Column:
+    """An aggregate over a store's contexts: whether it ``is_crowded`` with portfolios."""
+    return (F.approx_count_distinct("profile_id") > MAX_SHARING_PORTFOLIOS).alias("is_crowded")
+
+
+def in_sections(shelf: DataFrame, contexts: DataFrame, stores: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Shelf rows and contexts, each with the ``section`` of their store in which they meet.
 
     Most stores have a single section. One that serves many portfolios gets a section for each, plus one with
     everything for contexts without a portfolio, so that it never pairs every portfolio with all of its stock.
+    ``stores`` has the :func:`crowding` of each store, if that is known already. Both sides get its columns.
     """
-    is_crowded = F.approx_count_distinct("profile_id") > MAX_SHARING_PORTFOLIOS
-    stores = contexts.groupBy(*STORE).agg(is_crowded.alias("is_crowded"))
+    stores = contexts.groupBy(*STORE).agg(crowding()) if stores is None else stores
     shelf_sections = "array_union(array(''), IF(is_crowded, CAST(profiles AS array<string>), array()))"
     context_section = "IF(is_crowded AND profile_id IS NOT NULL, string(profile_id), '')"
     return (

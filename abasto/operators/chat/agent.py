@@ -25,7 +25,7 @@ from abasto.operators.chat.replies import search_pages
 from abasto.operators.chat.understanding import IntentModel
 from abasto.operators.customers.identity import identified
 from abasto.operators.promotions.eligibility import PromotionBook
-from abasto.operators.promotions.labels import COMPACT, DETAILED, Labeller
+from abasto.operators.promotions.labels import COMPACT, DETAILED, LABEL_KEY, Labeller
 from abasto.settings import CURRENCY_SIGN, DEFAULT_LIST
 from abasto.sources.schemas import CUSTOMER, SESSION
 from abasto.sources.scratch import materialize, side_by_side
@@ -110,8 +110,8 @@ def agent_replies(
     requests = materialize(requests.where("intent != 'more'").unionByName(turned), "chat-requests")
 
     menus = category_menus(requests.where("intent = 'categories'").select(*TURN, *CUSTOMER), tables, default_list)
-    products = _shown_products(requests, tables, book, default_list, index)
-    texts = _page_texts(products.where("is_shown"), cards).unionByName(_answer_texts(products.where("NOT is_shown")))
+    pages, meant = _shown_products(requests, tables, book, default_list, index)
+    texts = _page_texts(pages, cards).unionByName(_answer_texts(meant))
     texts = texts.unionByName(_menu_texts(menus), allowMissingColumns=True)
 
     strangers = turns.where("customer_id IS NULL").selectExpr(*TURN, "'unidentified' AS intent")
@@ -141,8 +141,8 @@ def _with_first_request(messages: DataFrame) -> DataFrame:
 
 def _shown_products(
     requests: DataFrame, tables: Tables, book: PromotionBook, default_list: str, index: SearchIndex | None
-) -> DataFrame:
-    """The labelled products of each turn: a page that ``is_shown`` as a list, or those that a question means."""
+) -> tuple[DataFrame, DataFrame]:
+    """The labelled products of the pages that are shown as lists, and those that questions mean."""
     asker = [*TURN, *SESSION, "customer_id"]
     questions = requests.where("mention IS NOT NULL")
     searches = (
@@ -154,15 +154,28 @@ def _shown_products(
     offers = at_route_store(offers.withColumn("store", F.expr("string(NULL)")), tables["customer_master"])
     detailed, compact = (Labeller(book, tables["products"], style) for style in (DETAILED, COMPACT))
     carried = ["log", "sender", "is_shown"]
+    kept = [*asker, "is_shown", "position", "total", "has_more", "sku", "name", "unit", "gross_price", "stock", "image"]
+
+    def settled(pages: DataFrame, *extras: str) -> DataFrame:
+        return materialize(pages.select(*kept, *extras), "turn-pages")
+
     found, offered = side_by_side(
         tables.spark,
-        lambda: materialize(search_pages(searches, tables, default_list, index, carried), "found"),
-        lambda: materialize(promotion_pages(offers, tables, compact, default_list, index), "offered"),
+        lambda: settled(search_pages(searches, tables, default_list, index, carried), "is_exact"),
+        lambda: settled(promotion_pages(offers, tables, compact, default_list, index), "promo_label"),
+    )
+    pages = found.unionByName(offered, allowMissingColumns=True)
+    meant = mentions.meant_products(questions, pages, ["log"]).join(questions.select(*TURN, "intent"), TURN)
+    meant = materialize(meant, "meant-products")
+
+    # Labels are brought to their turn, so that its products are shuffled only once, to where its text is written.
+    unlabelled = found.where("is_shown").unionByName(meant, allowMissingColumns=True)
+    labels = materialize(detailed.labels_per(unlabelled, TURN), "turn-labels")
+    label = F.try_element_at("labels", F.struct(*LABEL_KEY))
+    return (
+        pages.where("is_shown").join(labels, TURN, "left").withColumn("promo_label", F.coalesce("promo_label", label)),
+        meant.join(labels, TURN, "left").withColumn("promo_label", label),
     )
-    meant = mentions.meant_products(questions, found.unionByName(offered, allowMissingColumns=True), ["log"])
-    meant = meant.join(questions.select(*TURN, "intent"), TURN).withColumn("is_shown", F.lit(False))
-    searched = detailed.with_label(found.where("is_shown").unionByName(meant, allowMissingColumns=True))
-    return materialize(searched.unionByName(offered, allowMissingColumns=True), "shown-products")
 
 
 def _page_texts(pages: DataFrame, cards: bool) -> DataFrame:

@@ -9,7 +9,7 @@ from abasto.functions.money import money, price_text
 from abasto.functions.text import fold_accents, non_empty
 from abasto.operators.chat.intents import classified, continued, with_text
 from abasto.operators.chat.replies import search_pages
-from abasto.operators.joins import skew_join
+from abasto.operators.joins import narrowed, skew_join
 from abasto.operators.ordering import even_blocks, over_earlier
 from abasto.operators.promotions.labels import Labeller
 from abasto.settings import CURRENCY_SIGN, DEFAULT_LIST, PAGE_SIZE
@@ -113,7 +113,8 @@ def meant_products(mentions: DataFrame, pages: DataFrame, log: Sequence[str] = (
             "nvl2(mention.name, event_id, last_list) AS page_id",
         )
     )
-    listed = pages.selectExpr(
+    pointers = materialize(pointers, "page-pointers")
+    listed = narrowed(pages, pointers.select("page_id"), "event_id").selectExpr(
         "event_id AS page_id", *log, f"(position - 1) % {PAGE_SIZE} + 1 AS place",
         "sku", "name", "stock", "gross_price", "is_exact",
     )

@@ -15,7 +15,7 @@ from abasto.operators.catalog.shelves import listable_products
 from abasto.operators.changes import with_match
 from abasto.operators.chat.faq import faq_entries
 from abasto.operators.chat.intents import FIXED_PHRASES
-from abasto.operators.joins import skew_join
+from abasto.operators.joins import before_unfolding, skew_join
 from abasto.sources.scratch import materialize
 from abasto.sources.store import Version
 from abasto.sources.tables import Tables
@@ -85,7 +85,9 @@ class IntentModel:
         """
         wordings = materialize(messages.select(*_WORDING).dropna().distinct(), "wordings")
         parsed = materialize(_parsed(wordings, self.catalog, self.asking_words), "parsed-wordings")
-        labels = likeliest_labels(parsed, _WORDING, self.tallies).where(F.col("share") >= MIN_SHARE)
+        # Once wordings are dealt out, the votes of their terms add up where they are.
+        dealt = before_unfolding(parsed, _WORDING)
+        labels = likeliest_labels(dealt, _WORDING, self.tallies).where(F.col("share") >= MIN_SHARE)
         meanings = parsed.join(labels, _WORDING, "left").selectExpr(
             *_WORDING, "coalesce(label, IF(names_goods, 'search', 'other')) AS meant", "names_goods", "sought"
         )
@@ -106,9 +108,10 @@ def _catalog_words(tables: Tables) -> DataFrame:
 
 def _parsed(wordings: DataFrame, catalog: DataFrame, asking_words: DataFrame | None = None) -> DataFrame:
     """Each wording with its ``terms``, whether it ``names_goods``, the ``others`` of its words and those ``sought``."""
+    digest = F.unhex(F.sha2("words", 224))
     words = wordings.select(*_WORDING, F.posexplode(F.split("words", " ")).alias("place", "word"))
     words = words.where(~F.col("word").isin(_NOT_GOODS)).select(
-        F.sha2("words", 224).alias("digest"), "tenant", "place", "word", _base_form("word").alias("form")
+        digest.alias("digest"), "tenant", "place", "word", _base_form("word").alias("form")
     )
     words, is_other = skew_join(words, catalog, ["form", "tenant"], "left"), ~fold_accents("word").isin(_NOT_GOODS)
     if asking_words is not None:
@@ -121,7 +124,7 @@ def _parsed(wordings: DataFrame, catalog: DataFrame, asking_words: DataFrame | N
     masked = F.expr(f"transform(split(words, ' '), (word, n) -> IF(array_contains(goods.place, n), '{_GOODS}', word))")
     masked = F.regexp_replace(fold_accents(F.array_join(masked, " ")), f"{_GOODS}[{_GOODS} ]*{_GOODS}", _GOODS)
     return (
-        wordings.withColumn("digest", F.sha2("words", 224))
+        wordings.withColumn("digest", digest)
         .join(sorted_out, ["digest", "tenant"], "left")
         .withColumns({"masked": masked, "names_goods": F.expr("coalesce(size(goods) > 0, false)")})
         .select(

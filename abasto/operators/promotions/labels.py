@@ -96,17 +96,28 @@ class Labeller:
         labels = self._merged(self._shown(speakers, circle, "discounts", "bonuses"), ["sku", *circle])
         return skew_join(labels, members, circle).select("tenant", "customer_id", "sku", "label")
 
-    def labelled_skus(self, customers: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Each ``sku`` that has a label for a row of ``customers``, once beside that row's ``keys``."""
-        return self._shown(customers, keys).distinct()
+    def labelled_skus(self, customers: DataFrame) -> DataFrame:
+        """Each row of ``customers``, repeated with lists of ``skus`` that have a label for it. They may overlap."""
+        return self._book.displayable(self._book.locate(customers), "skus").select(*customers.columns, "skus")
+
+    def labels_per(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The ``labels`` of each small group of rows, such as a page, in a map by the struct of ``LABEL_KEY``."""
+        rows = rows.select(*keys, *LABEL_KEY)
+        labels = self._merged(self._items_of(rows).repartition(*keys), rows.columns)
+        entries = F.collect_list(F.struct(F.struct(*LABEL_KEY), "label"))
+        return labels.groupBy(*keys).agg(F.map_from_entries(entries).alias("labels"))
 
     def with_label(self, rows: DataFrame) -> DataFrame:
         """Add ``promo_label`` for each row's customer and product, or null."""
         rows = materialize(rows, "rows-to-label")
-        asked = self._book.locate(rows.select(*LABEL_KEY).distinct())
-        labels = self._merged(self._book.displayable(asked, "discounts", "bonuses", by_sku=True), LABEL_KEY)
+        labels = self._merged(self._items_of(rows.select(*LABEL_KEY).distinct()), LABEL_KEY)
         return skew_join(rows, labels.withColumnRenamed("label", "promo_label"), LABEL_KEY, "left")
 
+    def _items_of(self, rows: DataFrame) -> DataFrame:
+        """The rows with the texts of each promotion that shows their product to their customer."""
+        book = self._book
+        return book.displayable(book.locate(book.with_sieve(rows)), "discounts", "bonuses", by_sku=True)
+
     def _shown(self, customers: DataFrame, keys: Sequence[str], *details: str) -> DataFrame:
         """``keys``, ``sku`` and ``details`` for each promotion shown, once however many of its targets match.
 

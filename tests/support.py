@@ -70,6 +70,23 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: DataFrame | p
     assert not surplus + missing, f"{len(surplus)} surplus: {surplus[:2]}\n{len(missing)} missing: {missing[:2]}"
 
 
+def shuffles(rows: DataFrame) -> list[tuple[int, int]]:
+    """Run a plan and return the numbers of rows and of partitions of each of its shuffles."""
+    rows.toArrow()
+    found, nodes = [], [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name, children = node.nodeName(), node.children()
+        nodes.extend(children.apply(n) for n in range(children.size()))
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif name == "Exchange":
+            found.append((node.metrics().apply("shuffleRecordsWritten").value(), node.numPartitions()))
+    return found
+
+
 def _frozen(value):
     if isinstance(value, dict):
         return tuple((name, _frozen(value[name])) for name in sorted(value))
