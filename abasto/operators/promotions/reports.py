@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abasto.functions.money import MONEY_SUM, or_zero, percent_of
+from abasto.operators.joins import before_unfolding
 from abasto.operators.promotions.deals import best_deals, tier_offers
 from abasto.operators.promotions.eligibility import PromotionBook
 from abasto.sources.schemas import CUSTOMER, LINE
 from abasto.sources.scratch import materialize
 
+# How many pairs of customer and promotion one task rids of repeats.
+PAIRS_PER_TASK = 1 << 19
+
 
 def cost_report(located_lines: DataFrame, book: PromotionBook) -> DataFrame:
     """Per promotion in force: the lines it matches, and what it gives away on those that it wins."""
@@ -49,12 +53,16 @@ def cost_report(located_lines: DataFrame, book: PromotionBook) -> DataFrame:
 
 
 def reach_report(book: PromotionBook, purchases: DataFrame) -> DataFrame:
-    """Per promotion in force: its eligible customers, and those of them with a row in ``purchases`` for its SKUs."""
+    """Per promotion in force: its eligible customers, and those of them with a row in ``purchases`` for its SKUs.
+
+    There are far more pairs than customers or promotions, and they compress well, so Spark would give a few tasks
+    millions of them each. They are counted first, and dealt to as many tasks as they need.
+    """
     reach = book.eligible(book.audiences).selectExpr("customer_id", "promo_id", "false AS buys")
-    bought = book.locate(purchases.select("sku", *CUSTOMER).distinct())
+    bought = book.locate(book.with_sieve(purchases.select("sku", *CUSTOMER).distinct()))
     buyers = book.eligible(bought, by_sku=True).selectExpr("customer_id", "promo_id", "true AS buys")
     counts = (
-        reach.unionByName(buyers)
+        before_unfolding(reach.unionByName(buyers), ["customer_id", "promo_id"], reach.count() // PAIRS_PER_TASK + 1)
         .groupBy("customer_id", "promo_id")
         .agg(F.bool_or("buys").alias("buys"))
         .groupBy("promo_id")
