@@ -81,3 +81,7 @@ def test_pages_are_the_same_when_a_store_has_many_slices_and_batches(spark, shop
         ],
     )
     assert_same_rows(search.search_result_pages(spark, source), run_sql(source, search_sql.SEARCH_RESULT_PAGES_SQL))
+
+
+def test_product_pages_shuffle_no_matches(assert_shuffles_no_matches):
+    assert_shuffles_no_matches(search.search_products, search_sql.SEARCH_PRODUCTS_SQL)
