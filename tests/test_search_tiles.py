@@ -85,3 +85,7 @@ def test_pages_are_the_same_when_a_store_has_many_slices_and_batches(spark, shop
 
 def test_product_pages_shuffle_no_matches(assert_shuffles_no_matches):
     assert_shuffles_no_matches(search.search_products, search_sql.SEARCH_PRODUCTS_SQL)
+
+
+def test_product_lists_shuffle_no_matches(assert_shuffles_no_matches):
+    assert_shuffles_no_matches(search.render_product_lists, search_sql.RENDER_PRODUCT_LISTS_SQL)
