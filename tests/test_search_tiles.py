@@ -89,3 +89,7 @@ def test_product_pages_shuffle_no_matches(assert_shuffles_no_matches):
 
 def test_product_lists_shuffle_no_matches(assert_shuffles_no_matches):
     assert_shuffles_no_matches(search.render_product_lists, search_sql.RENDER_PRODUCT_LISTS_SQL)
+
+
+def test_product_cards_shuffle_no_matches(assert_shuffles_no_matches):
+    assert_shuffles_no_matches(search.render_product_cards, search_sql.RENDER_PRODUCT_CARDS_SQL)
