@@ -93,3 +93,7 @@ def test_product_lists_shuffle_no_matches(assert_shuffles_no_matches):
 
 def test_product_cards_shuffle_no_matches(assert_shuffles_no_matches):
     assert_shuffles_no_matches(search.render_product_cards, search_sql.RENDER_PRODUCT_CARDS_SQL)
+
+
+def test_page_summaries_shuffle_no_matches(assert_shuffles_no_matches):
+    assert_shuffles_no_matches(search.search_result_pages, search_sql.SEARCH_RESULT_PAGES_SQL)
