@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from abasto.functions.text import SOUND_CODE_LENGTH, sound_code
 from abasto.operators.catalog.shelves import in_stock, listable_products
-from abasto.operators.joins import estimated_bytes, key_hash, skew_join
+from abasto.operators.joins import estimated_bytes, is_small, key_hash, sifted, skew_join
 from abasto.sources.schemas import PRODUCT, STORE
-from abasto.sources.scratch import materialize, scratch_folder, side_by_side
+from abasto.sources.scratch import materialize, scratch_folder
 from abasto.sources.store import Replace, Store, Version
 from abasto.sources.tables import Tables
 
@@ -89,15 +89,9 @@ def index_for(requests: DataFrame, tables: Tables, stored: SearchIndex | None =
         stock = materialize(skew_join(stored.under("stock", stores), stores, STORE, "left_semi"), "stock")
         products = skew_join(stored.under("products", stock), stock.select(*PRODUCT).distinct(), PRODUCT, "left_semi")
         return replace(stored, stock=stock, products=materialize(products, "stocked-products"))
-    lots = skew_join(tables["inventory"], stores, STORE, "left_semi")
-    stocked = skew_join(tables["products"], lots.select(*PRODUCT).distinct(), PRODUCT, "left_semi")
-    return SearchIndex.of(
-        *side_by_side(
-            tables.spark,
-            lambda: materialize(in_stock(lots), "stock"),
-            lambda: materialize(_with_sound(tables.with_table("products", stocked)), "stocked-products"),
-        )
-    )
+    stock = materialize(in_stock(skew_join(tables["inventory"], stores, STORE, "left_semi")), "stock")
+    stocked = tables.with_table("products", _stocked(tables["products"], stock))
+    return SearchIndex.of(stock, materialize(_with_sound(stocked), "stocked-products"))
 
 
 def publish_index(tables: Tables, store: Store, folders: int = 0, stock_only: bool = False) -> Version:
@@ -154,6 +148,13 @@ def scratch_index(tables: Tables) -> str:
     return publish_index(tables, Store(tables.spark, scratch_folder(tables.spark, "search-index"))).root
 
 
+def _stocked(products: DataFrame, stock: DataFrame) -> DataFrame:
+    """The products in ``stock``. A large catalog is sifted in place; the few others that stay reach no shelf."""
+    if is_small(products):
+        return skew_join(products, stock.select(*PRODUCT).distinct(), PRODUCT, "left_semi")
+    return sifted(products, stock, PRODUCT)[0]
+
+
 def _with_sound(tables: Tables) -> DataFrame:
     return listable_products(tables).withColumn("sound", sound_code(F.left("search_text", F.lit(SOUND_SPAN))))
 

@@ -31,16 +31,18 @@ def candidates(tiling: Tiling, index: SearchIndex, by_token: bool = True, by_sou
     The tiling's searches have a context and a lower-case ``query``. ``hits`` counts the words found, repeats included;
     a query without words is looked for whole. ``score`` is the agreement of the sound codes, 0 to 4.
     """
-    asked = lookups(tiling.searches, index, by_token, by_sound)
-    entries = materialize(asked.select(*ENTRY).distinct(), "asked-entries")
+    listed = F.when(F.isnull("term"), sound_entries("entry")).otherwise(F.array("entry"))
+    asked = lookups(tiling.searches, index, by_token, by_sound).withColumn("entries", listed).drop("entry")
+    entries = materialize(asked.select(F.explode("entries").alias("entry"), "tenant").distinct(), "asked-entries")
     postings = skew_join(index.under("postings", entries), entries, ENTRY, "left_semi")
     filed = postings.groupBy(*PRODUCT).agg(F.collect_list("entry").alias("entries"))
     filed = filed.join(index.products.select(*PRODUCT, "name", "lists", "profiles", "sound", "search_text"), PRODUCT)
 
-    shelf = skew_join(index.stock, filed, PRODUCT)
+    # Stock has a product once per store, so no key is hot, and the products can stay where they were filed.
+    shelf = index.stock.join(filed, PRODUCT)
     score = sound_score(F.col("sound"), F.col("query_sound")).alias("score")
     return (
-        tiling.pairs(shelf, asked.withColumn("entries", F.array("entry")).drop("entry"))
+        tiling.pairs(shelf, asked)
         .where(f"{_IS_MATCH} AND {OFFERED}")
         .groupBy(*SEARCH_IN_TILE, *PRODUCT, "name", "stock", "n_tokens", score)
         .agg(F.count("term").cast("int").alias("hits"))
@@ -49,17 +51,17 @@ def candidates(tiling: Tiling, index: SearchIndex, by_token: bool = True, by_sou
 
 
 def lookups(searches: DataFrame, index: SearchIndex, by_token: bool = True, by_sound: bool = True) -> DataFrame:
-    """One row per ``entry`` that a search looks under, with the ``term`` to find there; null for a sound."""
+    """One row per ``term`` of a search, with the ``entry`` to look under, and one without a term for its sound.
+
+    The entry of that row is the whole sound code, which stands for all of its :func:`sound_entries`.
+    """
     words = F.expr("""IF(size(tokens) = 0, array(struct('' AS entry, query AS term)),
                          transform(tokens, term -> struct(string(NULL) AS entry, term)))""")
-    sounds = F.expr("transform(sound_entries, entry -> struct(entry, string(NULL) AS term))")
+    sounds = F.expr("array(struct(query_sound AS entry, string(NULL) AS term))")
     probes = F.concat(*(probe for probe, is_wanted in ((words, by_token), (sounds, by_sound)) if is_wanted))
     parsed = searches.withColumns({"tokens": search_tokens("query"), "query_sound": sound_code("query")})
-    asked = (
-        parsed.withColumn("sound_entries", sound_entries("query_sound"))
-        .select(*searches.columns, "query_sound", F.size("tokens").alias("n_tokens"), F.inline_outer(probes))
-        .drop("query")
-    )
+    n_tokens = F.size("tokens").alias("n_tokens")
+    asked = parsed.select(*searches.columns, "query_sound", n_tokens, F.inline_outer(probes)).drop("query")
     if by_token:
         terms = parsed.select("tenant", F.explode_outer("tokens").alias("term")).distinct()
         asked = skew_join(asked, materialize(_rarest_grams(terms, index), "rarest-grams"), _TERM, "left")

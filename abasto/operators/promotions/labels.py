@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abasto.functions.money import plain_text, whole_text
-from abasto.operators.joins import before_unfolding, skew_join
+from abasto.operators.joins import before_unfolding, is_small, sifted, skew_join
 from abasto.operators.ordering import aggregated
 from abasto.operators.promotions.deals import FREE_GOODS, PERCENT_OFF
 from abasto.operators.promotions.eligibility import PromotionBook, displayable_pairs
@@ -108,10 +108,20 @@ class Labeller:
         return labels.groupBy(*keys).agg(F.map_from_entries(entries).alias("labels"))
 
     def with_label(self, rows: DataFrame) -> DataFrame:
-        """Add ``promo_label`` for each row's customer and product, or null."""
+        """Add ``promo_label`` for each row's customer and product, or null.
+
+        Of a large table, hardly any row is shuffled whole unless it gets a label.
+        """
         rows = materialize(rows, "rows-to-label")
-        labels = self._merged(self._items_of(rows.select(*LABEL_KEY).distinct()), LABEL_KEY)
-        return skew_join(rows, labels.withColumnRenamed("label", "promo_label"), LABEL_KEY, "left")
+        items = self._items_of(rows.select(*LABEL_KEY).distinct()).repartition(*LABEL_KEY)
+        labels = self._merged(items, LABEL_KEY).withColumnRenamed("label", "promo_label")
+        if is_small(rows):
+            return skew_join(rows, labels, LABEL_KEY, "left")
+        labels = materialize(labels, "labels")
+        promoted, plain = sifted(rows, labels, LABEL_KEY)
+        # Files hold a repeated text only once, so Spark would broadcast many times what it reckons with.
+        labelled = skew_join(promoted, labels.hint("merge"), LABEL_KEY, "left")
+        return labelled.unionByName(plain, allowMissingColumns=True)
 
     def _items_of(self, rows: DataFrame) -> DataFrame:
         """The rows with the texts of each promotion that shows their product to their customer."""

@@ -53,6 +53,8 @@ def search_products(
         lambda: Labeller(PromotionBook.on(tables, as_of), tables["products"], DETAILED).prepared(),
         lambda: _search(tables, default_list, index).pages(),
     )
+    # Labelling stores the rows that it gets, so Spark cannot see that these columns go unused.
+    pages = pages.drop("query", "store", "list_id", "profile_id", "score", "has_more")
     return labeller.with_label(pages).select(
         "call_id", "position", "page", "total", "sku", "name", "category", "brand", "unit", "gross_price",
         "stock", "image", "promo_label", "hits", "is_exact",

@@ -72,6 +72,15 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: DataFrame | p
 
 def shuffles(rows: DataFrame) -> list[tuple[int, int]]:
     """Run a plan and return the numbers of rows and of partitions of each of its shuffles."""
+    return [(n_rows, node.numPartitions()) for n_rows, node in _exchanges(rows)]
+
+
+def shuffled_values(rows: DataFrame) -> Counter:
+    """Run a plan and return, by column name, how many values went through its shuffles."""
+    return sum((Counter(dict.fromkeys(node.schema().fieldNames(), n)) for n, node in _exchanges(rows)), Counter())
+
+
+def _exchanges(rows: DataFrame) -> list[tuple]:
     rows.toArrow()
     found, nodes = [], [rows._jdf.queryExecution().executedPlan()]
     while nodes:
@@ -83,7 +92,7 @@ def shuffles(rows: DataFrame) -> list[tuple[int, int]]:
         elif name.endswith("QueryStage"):
             nodes.append(node.plan())
         elif name == "Exchange":
-            found.append((node.metrics().apply("shuffleRecordsWritten").value(), node.numPartitions()))
+            found.append((node.metrics().apply("shuffleRecordsWritten").value(), node))
     return found
 
 
