@@ -7,7 +7,7 @@ reach into a wanted page are ranked. A page past the end is told from the total
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from abasto.operators.joins import key_hash, skew_join
@@ -52,6 +52,15 @@ def on_pages(requests: DataFrame, ranked: DataFrame, size: int = PAGE_SIZE) -> D
     )
 
 
+def per_page(pages: DataFrame, key: str) -> GroupedData:
+    """The rows of pages, shuffled as they are and then grouped by the ``key`` of their request.
+
+    A page's rows lie apart, each with its product. Aggregating them before the shuffle, as Spark would, combines hardly
+    any and sends each one as a list of its own.
+    """
+    return pages.repartition(key).groupBy(key)
+
+
 def ranked_around(requests: DataFrame, matches: DataFrame, order: Sequence[str], size: int = PAGE_SIZE) -> DataFrame:
     """The matches of those ranges that reach into a requested ``page``, with their ``position`` in the whole search."""
     place = F.struct(key_hash(_SEARCH), *map(F.expr, order))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from abasto.functions import text
 from abasto.operators.catalog.index import FOLDER_KEYS, SearchIndex, open_index, publish_index
+from abasto.operators.catalog.paging import per_page
 from abasto.operators.catalog.search import ProductSearch, page_summaries, promotion_pages, unmet_terms
 from abasto.operators.chat import rendering
 from abasto.operators.promotions.eligibility import PromotionBook
@@ -138,7 +139,7 @@ def render_product_lists(
 ) -> DataFrame:
     """Render each search page as a numbered chat list, with the promotions under each product."""
     pages = search_products(spark, source, calls=calls, as_of=as_of, default_list=default_list, index=index)
-    return pages.groupBy("call_id").agg(rendering.product_list().alias("message"))
+    return per_page(pages, "call_id").agg(rendering.product_list().alias("message"))
 
 
 def render_product_cards(

@@ -84,3 +84,10 @@ def test_a_search_shuffles_neither_raw_products_nor_rows_without_a_label(shuffle
     assert N_SHOWN <= n_filed <= len(NAMES)
     # A search goes to its tile once for its word and once for its sound.
     assert earlier["tile"] == n_filed + 2 * N_CALLS
+
+
+def test_product_lists_are_written_after_their_rows_have_met(shuffled_by):
+    _, last = shuffled_by(search.render_product_lists, search_sql.RENDER_PRODUCT_LISTS_SQL)
+    # "buf" is Spark's name for a partly collected list.
+    assert last["buf"] == 0
+    assert N_SHOWN <= last["gross_price"] < 1.2 * N_SHOWN
