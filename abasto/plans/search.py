@@ -152,7 +152,7 @@ def render_product_cards(
 ) -> DataFrame:
     """Render each search page as the block from which image cards are sent."""
     pages = _search(Tables(spark, source, calls), default_list, index).pages()
-    return pages.groupBy("call_id").agg(
+    return per_page(pages, "call_id").agg(
         F.count("*").cast("int").alias("n_cards"), rendering.product_cards().alias("message")
     )
 

@@ -91,3 +91,8 @@ def test_product_lists_are_written_after_their_rows_have_met(shuffled_by):
     # "buf" is Spark's name for a partly collected list.
     assert last["buf"] == 0
     assert N_SHOWN <= last["gross_price"] < 1.2 * N_SHOWN
+
+
+def test_product_cards_are_written_after_their_rows_have_met(shuffled_by):
+    _, last = shuffled_by(search.render_product_cards, search_sql.RENDER_PRODUCT_CARDS_SQL)
+    assert (last["buf"], last["gross_price"]) == (0, N_SHOWN)
