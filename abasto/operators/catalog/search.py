@@ -11,6 +11,7 @@ from abasto.functions.text import in_order
 from abasto.operators.catalog.contexts import CONTEXT, customer_contexts
 from abasto.operators.catalog.index import SearchIndex, index_for
 from abasto.operators.catalog.matching import candidates
+from abasto.operators.catalog.paging import per_page
 from abasto.operators.catalog.products import with_list_price
 from abasto.operators.catalog.shelves import OFFERED
 from abasto.operators.catalog.tiles import SEARCH_IN_TILE, Tiling, distinct_searches
@@ -109,7 +110,7 @@ def page_summaries(requests: DataFrame, pages: DataFrame, key: str, *extras: Col
 
     A request without rows, whether nothing matched or its page is past the end, reports an empty first page.
     """
-    summaries = pages.groupBy(key).agg(
+    summaries = per_page(pages, key).agg(
         F.count("*").cast("int").alias("n_found"),
         *(F.max(name).alias(name) for name in ("total", "page", "has_more")),
         F.when(F.bool_or("is_exact"), EXACT_MATCH).otherwise(SIMILAR_MATCH).alias("match_kind"),

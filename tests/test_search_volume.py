@@ -96,3 +96,8 @@ def test_product_lists_are_written_after_their_rows_have_met(shuffled_by):
 def test_product_cards_are_written_after_their_rows_have_met(shuffled_by):
     _, last = shuffled_by(search.render_product_cards, search_sql.RENDER_PRODUCT_CARDS_SQL)
     assert (last["buf"], last["gross_price"]) == (0, N_SHOWN)
+
+
+def test_pages_are_summed_up_after_their_rows_have_met(shuffled_by):
+    _, last = shuffled_by(search.search_result_pages, search_sql.SEARCH_RESULT_PAGES_SQL)
+    assert last["buf"] == 0
