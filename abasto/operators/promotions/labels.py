promo_labels_detailed: hand labels out where they are written

Symptom: promo_labels_detailed shuffled 443 MB for about 0.01 GB of tables.
Evidence: 264 MB of that was one stage, which sent 3.4 million finished labels to the customers who share them, although the labels already lay together by circle.
Fix: The customers are sent to the labels instead. A large circle is cut into parts of about 512 customers and the number of tasks follows the number of customers, so no task grows with a popular circle. Repeated matches are left to the merge, which drops them anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1147 -> 1085 s, shuffle 4.30 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.18 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 5958 -> 4675 s, shuffle 31.13 -> 14.01 GB, spill 18.23 -> 10.59 GB, read 1.01 -> 1.07 GB, longest task 60 -> 38 s, peak JVM execution memory of a task 2387 -> 1227 MB; with hot keys, at 1 GB of input CPU 1197 -> 978 s, shuffle 3.20 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.17 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 1561 -> 839 MB.

@@ -21,6 +21,10 @@ from abasto.sources.scratch import materialize
 
 LABEL_KEY = ["customer_id", "sku", "tenant"]
 
+# A task writes the labels of about this many customers at most, and a circle is cut into parts well below that.
+MEMBERS_PER_TASK = 8192
+MEMBERS_PER_PART = 512
+
 # A discount's text travels behind digits that sort the highest percent first; plain text merges faster than structs.
 _RANK_DIGITS = 9
 _RANK = f"lpad(bigint((100000 - pct) * 10000), {_RANK_DIGITS}, '0')"
@@ -83,18 +87,21 @@ class Labeller:
         """``label`` for every customer and every product that has one for them.
 
         Customers who see the same promotions form a *circle*, known by a 128-bit sum over those promotions. Labels are
-        written for one member of each circle and handed to the others.
+        written for one member of each part of a circle. The others join them there, so no label is ever shuffled.
         """
-        book, circle = self._book, ["circle", "tenant"]
+        book, part = self._book, ["circle", "part", "tenant"]
         members = (
             displayable_pairs(book)
             .groupBy(*CUSTOMER)
             .agg(F.expr("struct(bit_xor(xxhash64(1, promo_id)), bit_xor(xxhash64(2, promo_id))) AS circle"))
         )
         members = materialize(members, "promotion-circles")
-        speakers = members.groupBy(*circle).agg(F.min("customer_id").alias("customer_id"))
-        labels = self._merged(self._shown(speakers, circle, "discounts", "bonuses"), ["sku", *circle])
-        return skew_join(labels, members, circle).select("tenant", "customer_id", "sku", "label")
+        n_tasks = members.count() // MEMBERS_PER_TASK + 1
+        members = _in_parts(members)
+        speakers = members.groupBy(*part).agg(F.min("customer_id").alias("customer_id"))
+        labels = self._merged(self._shown(speakers, part, n_tasks, "discounts", "bonuses"), ["sku", *part])
+        # A task has few members, and looking them up spares it the sorting of its labels.
+        return labels.join(members.hint("shuffle_hash"), part).select("tenant", "customer_id", "sku", "label")
 
     def labelled_skus(self, customers: DataFrame) -> DataFrame:
         """Each row of ``customers``, repeated with lists of ``skus`` that have a label for it. They may overlap."""
@@ -128,14 +135,14 @@ class Labeller:
         book = self._book
         return book.displayable(book.locate(book.with_sieve(rows)), "discounts", "bonuses", by_sku=True)
 
-    def _shown(self, customers: DataFrame, keys: Sequence[str], *details: str) -> DataFrame:
-        """``keys``, ``sku`` and ``details`` for each promotion shown, once however many of its targets match.
+    def _shown(self, customers: DataFrame, keys: Sequence[str], n_tasks: int, *details: str) -> DataFrame:
+        """``keys``, ``sku`` and ``details`` for each promotion shown and target that matches, in at least ``n_tasks``.
 
         One customer sees few promotions, so rows are shuffled by ``keys`` before their SKUs are unfolded, not after.
         """
         book = self._book
         reached = book.displayable(book.locate(customers), "skus", *details).select(*keys, "skus", *details)
-        return before_unfolding(reached, keys).distinct().select(*keys, F.explode("skus").alias("sku"), *details)
+        return before_unfolding(reached, keys, n_tasks).select(*keys, F.explode("skus").alias("sku"), *details)
 
     def _merged(self, shown: DataFrame, keys: Sequence[str]) -> DataFrame:
         style = self._style
@@ -158,6 +165,14 @@ class Labeller:
         return aggregated(shown, keys, merged("discounts"), merged("bonuses")).select(*keys, label.alias("label"))
 
 
+def _in_parts(members: DataFrame) -> DataFrame:
+    """Add each member's ``part`` of their circle. Only a circle of more than ``MEMBERS_PER_PART`` has several."""
+    circle = ["circle", "tenant"]
+    large = members.groupBy(*circle).agg(F.ceil(F.count("*") / MEMBERS_PER_PART).alias("n_parts")).where("n_parts > 1")
+    sized = skew_join(members, materialize(large, "large-circles"), circle, "left")
+    return sized.selectExpr(*members.columns, "pmod(xxhash64(customer_id), coalesce(n_parts, 1)) AS part")
+
+
 def _items(promotions: DataFrame, products: DataFrame, style: LabelStyle) -> DataFrame:
     """The texts of the ``discounts`` and ``bonuses`` of each promotion that has any."""
     lo, pct = F.col("lo"), F.col("pct")
