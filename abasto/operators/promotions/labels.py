promo_labels_compact: find circles without shuffling every pair

Symptom: promo_labels_compact still shuffled 191 MB for about 0.01 GB of tables once its labels stayed in place.
Evidence: Finding the customers who see the same promotions took two shuffles of 37 and 13 MB. The first carried 4.1 million customer and promotion pairs, only to make them distinct, and needed 172 MB in a task.
Fix: One promotion now stands for all that have the same targets, and each customer's promotions are gathered as a set before a single shuffle. The circles are the same as before; promo_labels_detailed shares the step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1176 -> 1088 s, shuffle 4.55 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.18 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 6146 -> 4779 s, shuffle 32.61 -> 14.96 GB, spill 23.92 -> 10.71 GB, read 1.01 -> 1.07 GB, longest task 59 -> 34 s, peak JVM execution memory of a task 3024 -> 2420 MB; with hot keys, at 1 GB of input CPU 1062 -> 970 s, shuffle 3.42 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.17 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 1661 -> 839 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from abasto.functions.money import plain_text, whole_text
 from abasto.operators.joins import before_unfolding, is_small, sifted, skew_join
-from abasto.operators.ordering import aggregated
+from abasto.operators.ordering import aggregated, first_per
 from abasto.operators.promotions.deals import FREE_GOODS, PERCENT_OFF
 from abasto.operators.promotions.eligibility import PromotionBook, displayable_pairs
 from abasto.sources.schemas import CUSTOMER, PRODUCT
@@ -86,16 +86,11 @@ class Labeller:
     def all_labels(self) -> DataFrame:
         """``label`` for every customer and every product that has one for them.
 
-        Customers who see the same promotions form a *circle*, known by a 128-bit sum over those promotions. Labels are
-        written for one member of each part of a circle. The others join them there, so no label is ever shuffled.
+        Customers who see the same promotions form a *circle*, which is cut into parts if it is large. Labels are
+        written for one member of each part. The others join them there, so no label is ever shuffled.
         """
         book, part = self._book, ["circle", "part", "tenant"]
-        members = (
-            displayable_pairs(book)
-            .groupBy(*CUSTOMER)
-            .agg(F.expr("struct(bit_xor(xxhash64(1, promo_id)), bit_xor(xxhash64(2, promo_id))) AS circle"))
-        )
-        members = materialize(members, "promotion-circles")
+        members = materialize(_in_circles(book), "promotion-circles")
         n_tasks = members.count() // MEMBERS_PER_TASK + 1
         members = _in_parts(members)
         speakers = members.groupBy(*part).agg(F.min("customer_id").alias("customer_id"))
@@ -165,6 +160,23 @@ class Labeller:
         return aggregated(shown, keys, merged("discounts"), merged("bonuses")).select(*keys, label.alias("label"))
 
 
+def _in_circles(book: PromotionBook) -> DataFrame:
+    """Every customer who is shown a promotion, with their ``circle``: a 128-bit hash of what they are shown.
+
+    Promotions with the same targets are shown to the same customers, so the first stands for them all. An id that has
+    several rows stands only for itself.
+    """
+    targets = {
+        "nodes": F.expr("array_sort(array_distinct(flatten(assignments.targets).node_id))"),
+        "repeated_id": F.expr("IF(count(*) OVER (PARTITION BY promo_id) > 1, promo_id, NULL)"),
+    }
+    firsts = first_per(book.promotions.withColumns(targets), [*targets, "territory", *CUSTOMER], ["promo_id"])
+    # A set ignores repeats, so Spark does not shuffle the pairs one by one to make them distinct.
+    shown = F.sort_array(F.collect_set("promo_id")).alias("shown")
+    customers = aggregated(displayable_pairs(replace(book, promotions=firsts)), CUSTOMER, shown)
+    return customers.selectExpr(*CUSTOMER, "struct(xxhash64(1, shown), xxhash64(2, shown)) AS circle")
+
+
 def _in_parts(members: DataFrame) -> DataFrame:
     """Add each member's ``part`` of their circle. Only a circle of more than ``MEMBERS_PER_PART`` has several."""
     circle = ["circle", "tenant"]

@@ -1,11 +1,12 @@
 """What writing the labels of all customers shuffles, and how that work is shared out."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from abasto.operators.promotions import labels
 from abasto.plans import promotions, promotions_sql
 from tests.rows import TREES, assignment, customer, percent, promotion, tier
-from tests.support import assert_same_rows, records, run_sql, shuffled_values
+from tests.support import assert_same_rows, by_key, records, run_sql, shuffled_values
 
 N_CUSTOMERS = 300
 JOBS = {
@@ -47,6 +48,45 @@ def test_a_large_circle_is_spread_over_more_tasks_as_it_grows(spark, one_circle,
     assert len(sizes) > 20 and max(sizes) < sum(sizes) / 8
 
 
+def test_circles_are_found_without_shuffling_each_customer_with_each_promotion(spark, shop, monkeypatch):
+    offer = {"tiers": [tier(1, 9)], "benefits": [percent(5)]}
+    targeted = [promotion(str(n), **offer, assignments=[assignment("country", f"segment{n % 20}")]) for n in range(40)]
+    customers = [customer(f"c{n}") for n in range(N_CUSTOMERS)]
+    source = shop(customer_master=customers, hierarchy_nodes=TREES, promotions=targeted)
+    counts, write = [], DataFrameWriter.parquet
+
+    def counting(writer, path):
+        counts.append(shuffled_values(writer._df)["promo_id"])
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    assert promotions.promo_labels_compact(spark, source).count() == N_CUSTOMERS
+    assert sum(counts) < 2 * N_CUSTOMERS
+
+
+def test_promotions_with_one_target_are_told_apart_by_territory_customer_and_repeated_id(spark, shop):
+    def offer(promo_id: str, pct: int, **fields) -> dict:
+        return promotion(promo_id, "tea", [], [percent(pct)], **fields)
+
+    in_bars = {"assignments": [assignment(None, "bars")]}
+    source = shop(
+        customer_master=[
+            customer(), customer("north", territory="north"), customer("named"), customer("bar", segment_node="bars")
+        ],
+        hierarchy_nodes=TREES,
+        promotions=[
+            offer("1", 1), offer("1", 1, **in_bars), offer("2", 2, **in_bars),
+            offer("3", 3, territory="north"), offer("4", 4, customer_id="named"), offer("5", 5),
+        ],
+    )
+    assert by_key(promotions.promo_labels_compact(spark, source), "customer_id", "label") == {
+        "c": "Descuentos: 5%, 1%",
+        "bar": "Descuentos: 5%, 2%, 1%",
+        "north": "Descuentos: 5%, 3%, 1%",
+        "named": "Descuentos: 5%, 4%, 1%",
+    }
+
+
 @pytest.mark.parametrize("style", JOBS)
 def test_odd_rows_get_the_same_labels_when_circles_are_cut(spark, messy_tables, monkeypatch, style):
     monkeypatch.setattr(labels, "MEMBERS_PER_PART", 1)
