@@ -145,12 +145,22 @@ def _resolved(messages: DataFrame, mention: Column, tables: Tables, default_list
     mentions = turns.where("mention IS NOT NULL")
 
     asker = ["event_id", *SESSION, "customer_id"]
+    lists = turns.where("intent = 'search'").select(*asker, "search_query", "page")
+    lists = lists.union(continued(turns).select(*asker, "continues.search_query", "continues.page"))
     searches = (
-        turns.where("intent = 'search'")
+        _before_a_pointer(lists, mentions)
         .selectExpr(*asker, "search_query", "page", "true AS is_shown")
-        .union(continued(turns).selectExpr(*asker, "continues.search_query", "continues.page", "true"))
         .union(mentions.selectExpr(*asker, "mention.name", "1", "false"))
         .where("search_query IS NOT NULL")
     )
-    pages = materialize(search_pages(searches, tables, default_list, carried=["sender", "is_shown"]), "chat-pages")
+    pages = search_pages(searches, tables, default_list, carried=["sender", "is_shown"]).select(
+        "event_id", *SESSION, "is_shown", "position", "sku", "name", "stock", "gross_price", "is_exact"
+    )
+    pages = materialize(pages, "chat-pages")
     return mentions.select("event_id", *CUSTOMER, "words", "mention.asked"), meant_products(mentions, pages)
+
+
+def _before_a_pointer(lists: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The requests for lists that a message can mean: those up to their session's last mention without a name."""
+    pointers = mentions.where("mention.name IS NULL").groupBy(*SESSION).agg(F.max("event_id").alias("last_pointer"))
+    return skew_join(lists, pointers, SESSION).where("event_id <= last_pointer").drop("last_pointer")

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from abasto.operators.chat import mentions
 from abasto.operators.chat.mentions import ONE_AT_A_TIME
 from abasto.plans import cart_updates, chat
 from abasto.sources.store import Store
@@ -76,6 +77,35 @@ def test_questions_are_about_the_last_list_that_had_products(spark, tea_house):
     assert [event_id for event_id, reply in replies.items() if ONE_AT_A_TIME in reply] == [7]
 
 
+def test_only_lists_that_a_question_can_mean_are_searched(spark, tea_house, monkeypatch):
+    searched, search_pages = [], mentions.search_pages
+
+    def recording(requests, *arguments, **options):
+        searched.extend(row["event_id"] for row in records(requests))
+        return search_pages(requests, *arguments, **options)
+
+    monkeypatch.setattr(mentions, "search_pages", recording)
+    # These chats are made up for the test.
+    chats = {
+        "c": ["busco tisanas", "más", "busco zzz", "stock del 1", "busco café", "más"],
+        "d": ["busco tisanas", "precio de café"],
+    }
+    turns = [(sender, text) for sender, texts in chats.items() for text in texts]
+    events = [message(n, text, sender) for n, (sender, text) in enumerate(turns)]
+    rows = chat.answer_product_questions(spark, tea_house(catalog_chats=events))
+    assert by_key(rows, "event_id", "sku") == {3: TEAS[5], 7: "coffee"}
+    assert sorted(searched) == [0, 1, 2, 7]
+
+
+def test_questions_are_answered_among_repeated_empty_and_broken_events(spark, tea_house):
+    # These chats and the broken payload are made up for the test.
+    search = message(2, "busco café")
+    odd = [message(3, None), message(4, ""), message(5, "busco vaso", sender=None), message(6, None, payload="{")]
+    events = [message(1, "stock"), search, search, *odd, message(7, "stock del 1"), message(8, "busco vaso")]
+    rows = records(chat.answer_product_questions(spark, tea_house(catalog_chats=events)))
+    assert {(row["event_id"], row["sku"], row["stock"]) for row in rows} == {(1, None, None), (7, "coffee", 5)}
+
+
 def test_orders_go_into_the_cart_once(spark, tea_house, tmp_path):
     conversation = {
         "dame 1 del 1": ("unresolved", None, None, None),
